@@ -1,0 +1,24 @@
+"""Keeping a costly expression from being evaluated once for every place that uses it."""
+
+from collections.abc import Callable
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+
+def bind(value: Column, body: Callable[[Column], Column]) -> Column:
+    """`body(value)`, with `value` evaluated once, even inside a filter or a `when` branch."""
+    return F.transform(F.array(value), body)[0]
+
+
+def with_columns_once(rows: DataFrame, columns: dict[str, Column]) -> DataFrame:
+    """Like `withColumns`, but a later filter on the new columns doesn't compute them again.
+
+    Spark moves a filter below a projection by copying the projected expressions into it. It
+    can't move one below the generator that yields the columns here.
+    """
+    computed = F.struct(*(column.alias(name) for name, column in columns.items()))
+    others = [name for name in rows.columns if name not in columns]
+    return rows.select(*others, computed.alias("_computed")).select(
+        *others, F.inline(F.array("_computed"))
+    )

@@ -1,0 +1,16 @@
+"""Building structs, and rows from structs."""
+
+from collections.abc import Iterable
+
+from pyspark.sql import Column
+from pyspark.sql import functions as F
+
+
+def record(**fields: Column | str | int | float | None) -> Column:
+    """A struct with the given fields. Anything that is not a Column is taken as a literal."""
+    return F.struct(*(F.lit(value).alias(name) for name, value in fields.items()))
+
+
+def row_per_record(records: Iterable[Column]) -> Column:
+    """A generator of one row for each struct that is not null."""
+    return F.inline(F.array_compact(F.array(*records)))

@@ -1,0 +1,139 @@
+"""Each symbol's standing closes, kept in Spark's state store.
+
+A micro-batch looks up only the symbols that it touches, so its cost doesn't grow with the number
+of symbols stored. The state is one small record per symbol and day. This module only maintains
+it; averages, trends and signals come from the same operators as in the batch jobs.
+"""
+
+from collections.abc import Iterable, Iterator
+from functools import partial
+from itertools import islice
+
+import numpy as np
+import pandas as pd
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
+
+from trendmill.functions.dates import epoch_micros
+from trendmill.functions.numbers import from_cents, to_cents
+from trendmill.operators.deliveries import has_key
+from trendmill.operators.keyed import INSERTED, UPDATED
+from trendmill.session import ship_with_tasks
+
+ship_with_tasks(__name__)
+
+_CLOSE = np.dtype([("day", "<i4"), ("loaded", "<i8"), ("update_id", "<i8"), ("cents", "<i8")])
+
+# The least bigint stands for a missing close, and for a load time before any delivery.
+_NOTHING = -(2**63)
+
+_ARROW_BATCHES_PER_CHUNK = 100
+_CHANGED_HISTORY = (
+    "stock_code string, changed_from int, day array<int>, cents array<bigint>, "
+    "former_cents array<bigint>, was_known array<boolean>"
+)
+
+
+def changed_histories(
+    updates: DataFrame, history: DataFrame | None = None, rows_before: int | None = None
+) -> DataFrame:
+    """A stream with one packed row for each symbol whose closes a micro-batch changed.
+
+    `history` is a stream of stored bars, which any delivery overrides. `rows_before` is how many
+    rows ahead of the first change the consumer needs; None gives the whole history.
+    """
+    closes = _as_numbers(
+        updates.where(has_key()), epoch_micros(F.col("loaded_at")), F.col("update_id")
+    )
+    if history is not None:
+        closes = closes.union(_as_numbers(history, F.lit(_NOTHING), F.lit(_NOTHING)))
+    return (
+        closes.mapInArrow(_combine, "stock_code string, closes binary")
+        .groupBy("stock_code")
+        .applyInPandasWithState(
+            partial(_merge_into_state, rows_before),
+            outputStructType=_CHANGED_HISTORY,
+            stateStructType="closes binary",
+            outputMode="update",
+            timeoutConf=GroupStateTimeout.NoTimeout,
+        )
+    )
+
+
+def unpack(histories: DataFrame) -> DataFrame:
+    """A batch of `changed_histories` as a corrected history, with the day it `changed_from`."""
+
+    def price(cents: str) -> Column:
+        return from_cents(F.nullif(cents, F.lit(_NOTHING)))
+
+    days = F.inline(F.arrays_zip("day", "cents", "former_cents", "was_known"))
+    return (
+        histories.repartition("stock_code")
+        .select("stock_code", "changed_from", days)
+        .select(
+            "stock_code",
+            F.date_from_unix_date("day").alias("trade_date"),
+            price("cents").alias("close_price"),
+            price("former_cents").alias("former_close"),
+            F.when(F.col("was_known"), UPDATED).otherwise(INSERTED).alias("merge_action"),
+            F.date_from_unix_date("changed_from").alias("changed_from"),
+        )
+    )
+
+
+def _as_numbers(bars: DataFrame, loaded: Column, update_id: Column) -> DataFrame:
+    return bars.select(
+        "stock_code",
+        F.unix_date("trade_date").alias("day"),
+        loaded.alias("loaded"),
+        update_id.alias("update_id"),
+        F.coalesce(to_cents(F.col("close_price")), F.lit(_NOTHING)).alias("cents"),
+    )
+
+
+def _standing(closes: np.ndarray) -> np.ndarray:
+    """The last delivery of each day, oldest day first."""
+    closes = closes[np.lexsort((closes["update_id"], closes["loaded"], closes["day"]))]
+    return closes[np.append(np.diff(closes["day"]) != 0, True)]
+
+
+def _combine(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Drop superseded deliveries before the shuffle, so a much-resent symbol floods no task."""
+    while chunk := list(islice(batches, _ARROW_BATCHES_PER_CHUNK)):
+        table = pa.Table.from_batches(chunk)
+        closes = np.empty(len(table), _CLOSE)
+        for field in _CLOSE.names:
+            closes[field] = table[field].to_numpy()
+        codes = table["stock_code"].combine_chunks().dictionary_encode()
+        symbols = codes.indices.to_numpy()
+        by_symbol = np.split(closes[np.argsort(symbols)], np.cumsum(np.bincount(symbols))[:-1])
+        packed = [_standing(part).tobytes() for part in by_symbol]
+        yield pa.record_batch({"stock_code": codes.dictionary, "closes": packed})
+
+
+def _merge_into_state(
+    rows_before: int | None, key: tuple[str], frames: Iterable[pd.DataFrame], state: GroupState
+) -> Iterator[pd.DataFrame]:
+    known = closes = np.frombuffer(state.get[0] if state.exists else b"", _CLOSE)
+    for frame in frames:
+        closes = _standing(np.append(closes, np.frombuffer(b"".join(frame["closes"]), _CLOSE)))
+    state.update((closes.tobytes(),))
+
+    was_known = np.isin(closes["day"], known["day"])
+    former_cents = np.full(len(closes), _NOTHING)
+    former_cents[was_known] = known["cents"]
+    changed = np.flatnonzero(~was_known | (former_cents != closes["cents"]))
+    if changed.size:
+        start = 0 if rows_before is None else max(changed[0] - rows_before, 0)
+        yield pd.DataFrame(
+            {
+                "stock_code": key,
+                "changed_from": closes["day"][changed[:1]],
+                "day": [closes["day"][start:].copy()],
+                "cents": [closes["cents"][start:].copy()],
+                "former_cents": [former_cents[start:]],
+                "was_known": [was_known[start:]],
+            }
+        )
