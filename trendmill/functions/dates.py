@@ -3,27 +3,28 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from trendmill.functions.binding import bind
-from trendmill.functions.text import strip
+from trendmill.functions.text import WHITE_SPACE, strip
 
 # Year 1 of the Republic of China calendar is 1912.
 ROC_YEAR_OFFSET = 1911
 LAST_YEAR = 9999
 
-_ROC_DATE = r"^0*[0-9]{1,4}/0*[0-9]{1,2}/0*[0-9]{1,2}\z"
-_ISO_DATE = r"^(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2}\z"
+_COMMON_ROC_DATE = r"^\d{3}/\d\d/\d\d\z"
+_ROC_DATE = r"^\d+/\d+/\d+\z"
+_ISO_DATE = r"^(?!0000)\d{4}-\d\d-\d\d\z"
 
 
-def roc_date(text: Column | str) -> Column:
+def roc_date(text: str) -> Column:
     """The date written y/m/d in the Republic of China calendar: '113/5/6' is 2024-05-06."""
-
-    def assemble(parts: Column) -> Column:
-        year = parts[0] + ROC_YEAR_OFFSET
-        written = F.concat_ws("-", year, parts[1], parts[2])
-        return F.when(year <= LAST_YEAR, written.try_cast("date"))
-
-    well_formed = F.regexp_extract(strip(text), _ROC_DATE, 0)
-    return bind(F.split(well_formed, "/").try_cast("array<int>"), assemble)
+    well_formed = f"regexp_extract(btrim({text}, '{WHITE_SPACE}'), r'{_ROC_DATE}', 0)"
+    return F.expr(
+        f"""try_cast(CASE WHEN {text} RLIKE r'{_COMMON_ROC_DATE}'
+            THEN concat(int(left({text}, 3)) + {ROC_YEAR_OFFSET}, replace(substr({text}, 4), '/', '-'))
+            ELSE transform(array(try_cast(split({well_formed}, '/') AS ARRAY<INT>)), part ->
+                CASE WHEN part[0] <= {LAST_YEAR - ROC_YEAR_OFFSET}
+                    THEN concat(part[0] + {ROC_YEAR_OFFSET}, '-', part[1], '-', part[2]) END)[0]
+        END AS DATE)"""
+    )
 
 
 def iso_date(text: Column | str) -> Column:
@@ -31,7 +32,7 @@ def iso_date(text: Column | str) -> Column:
     return F.regexp_extract(strip(text), _ISO_DATE, 0).try_cast("date")
 
 
-def epoch_micros(moment: Column) -> Column:
+def epoch_micros(moment: str) -> Column:
     """Microseconds from 1970 to a timestamp without zone, whatever the session's time zone."""
-    seconds = (moment - F.expr("TIMESTAMP_NTZ '1970-01-01 00:00:00'")).cast("decimal(20,6)")
-    return (seconds * 1_000_000).cast("bigint")
+    elapsed = f"{moment} - TIMESTAMP_NTZ '1970-01-01 00:00:00'"
+    return F.expr(f"bigint(CAST({elapsed} AS DECIMAL(20, 6)) * 1000000)")

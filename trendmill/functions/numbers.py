@@ -4,95 +4,87 @@ Whole-number columns truncate toward zero and decimal columns round half-even to
 from the digits as written. Text that is no number, or too large for the type, gives null.
 """
 
-from collections.abc import Callable
 from dataclasses import dataclass
-from decimal import Decimal
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql.types import DataType, DecimalType
 
-from trendmill.functions.binding import bind
-from trendmill.functions.text import strip
+from trendmill.functions.text import WHITE_SPACE, strip
 
-_NUMBER = r"^[+-]?([0-9]++\.?[0-9]*+|\.[0-9]++)([eE][+-]?[0-9]++)?\z"
-_SMALL_INTEGER = r"^[+-]?[0-9]{1,9}\z"
-
-# Decimals kept when a long number is shortened, and whole digits that overflow every column type.
-_KEPT_DECIMALS = 4
-_TOO_MANY_DIGITS = 21
+_NUMBER = r"^[+-]?+(\d++\.?\d*+|\.\d++)([eE][+-]?\d++)?\z"
+_CENTS = r"^[+-]?+\d++(?:\.\d\d?+)?+\z"
+_CENTS_WITH_COMMAS = r"^[+-]?+\d[\d,]*+(?:\.\d\d?+)?+\z"
+_SMALL_INTEGER = r"^[+-]?\d{1,9}\z"
 
 
 @dataclass(frozen=True)
 class Notation:
     """How a source writes numbers.
 
-    `clean` removes its decoration. `common` matches the cells that need no rounding and no
-    cleaning beyond dropping commas. Nearly all do, and they take a single cast.
+    Cleaning strips a cell, turns the first of `marks` into `replacements` and deletes the others.
+    `common` matches the cells that need no rounding and no cleaning beyond dropping commas. Nearly
+    all do, and they take a single cast. Cells are given as SQL expressions.
     """
 
     common: str
-    clean: Callable[[Column], Column]
+    marks: str = ""
+    replacements: str = ""
 
-    def read(self, cell: Column, data_type: DataType) -> Column:
-        """The cell's value as bigint or as a decimal with two places."""
-        type_name = data_type.simpleString()
-        common = _without_commas(cell)
-        unusual = bind(self.clean(cell), lambda text: F.when(text.rlike(_NUMBER), _shortened(text)))
+    def read(self, cell: str, data_type: DataType) -> Column:
+        """The cell's value as a bigint or as a decimal with two places."""
+        target = data_type.simpleString()
         if isinstance(data_type, DecimalType):
-            unusual = F.bround(unusual, data_type.scale)
+            direct, rounded = "{}", "bround({}, 2)"
         else:
-            common = F.substring_index(common, ".", 1)
-        return F.when(cell.rlike(self.common), common.try_cast(type_name)).otherwise(
-            unusual.try_cast(type_name)
+            direct, rounded = "substring_index({}, '.', 1)", "{}"
+        return F.expr(
+            f"""CASE WHEN {cell} RLIKE r'{self.common}'
+                THEN try_cast({direct.format(f"replace({cell}, ',')")} AS {target})
+                ELSE transform(array({self._cleaned(cell)}), text -> CASE
+                    WHEN text RLIKE r'{_CENTS}' THEN try_cast({direct.format("text")} AS {target})
+                    WHEN text RLIKE r'{_NUMBER}'
+                        THEN try_cast({rounded.format(_shortened("text"))} AS {target})
+                END)[0]
+            END"""
         )
 
-    def overflows(self, cell: Column, value: Column) -> Column:
+    def overflows(self, cell: str, value: str) -> Column:
         """Whether `value`, as read from `cell`, is null only because the number is too large."""
-        return value.isNull() & self.clean(cell).rlike(_NUMBER)
-
-
-def _without_commas(cell: Column) -> Column:
-    return F.replace(cell, F.lit(","))
-
-
-def _without_feed_marks(cell: Column) -> Column:
-    # Falling arrows are minus signs. Rising arrows, plus signs, commas and spaces mean nothing.
-    return F.translate(strip(cell), "▼▽▲△+, ", "--")
+        return F.expr(f"{value} IS NULL AND {self._cleaned(cell)} RLIKE r'{_NUMBER}'")
 
+    def _cleaned(self, cell: str) -> str:
+        return f"translate(btrim({cell}, '{WHITE_SPACE}'), '{self.marks}', '{self.replacements}')"
 
-_WITH_COMMAS = r"^[+-]?[0-9][0-9,]{0,24}(\.[0-9]{1,2})?\z"
-_WITHOUT_COMMAS = r"^[+-]?[0-9]{1,19}(\.[0-9]{1,2})?\z"
 
-FEED = Notation(_WITH_COMMAS, _without_feed_marks)
-GROUPED = Notation(_WITH_COMMAS, lambda cell: _without_commas(strip(cell)))
-PLAIN = Notation(_WITHOUT_COMMAS, strip)
+# In the feed, falling arrows are minus signs. Rising arrows, plus, comma and space mean nothing.
+FEED = Notation(_CENTS_WITH_COMMAS, marks="▼▽▲△+, ", replacements="--")
+GROUPED = Notation(_CENTS_WITH_COMMAS, marks=",")
+PLAIN = Notation(_CENTS)
 
 
-def _shortened(number: Column) -> Column:
-    """A short decimal that rounds, truncates and overflows just as the number text does.
+def _shortened(number: str) -> str:
+    """A decimal with five places that rounds, truncates and overflows as the number text does.
 
     A direct cast would round long fractions once before `bround` does, and stalls on exponents
-    like e-999999999. So the point is moved in the text, and all digits beyond the kept decimals
-    are folded into one that says whether any was non-zero.
+    like e-999999999. So the point is moved in the text, no further than any column type could
+    notice, and all digits after the fourth place become one that says whether any was non-zero.
     """
-    digits = F.regexp_replace(number, r"^[-+0.]+|\.|[eE].*", "")
-    decimals = F.length(F.regexp_extract(number, r"\.([0-9]*)", 1))
-    exponent = F.coalesce(F.regexp_extract(number, "[eE](.*)", 1).try_cast("double"), F.lit(0))
-    point = clamp(F.length(digits) - decimals + exponent, -_KEPT_DECIMALS, _TOO_MANY_DIGITS)
-    point = point.cast("int")
-    kept = point + _KEPT_DECIMALS
-    return F.concat(
-        F.when(number.startswith("-"), "-0.").otherwise("0."),
-        F.substring(digits, 1, kept),
-        F.when(F.substr(digits, kept + 1).rlike("[1-9]"), "1e").otherwise("0e"),
-        point.cast("string"),
-    ).cast(f"decimal(38,{_KEPT_DECIMALS + 1})")
+    digits = rf"regexp_replace({number}, r'^[-+0.]+|\.|[eE].*', '')"
+    places = rf"length(regexp_extract({number}, r'\.(\d*)', 1))"
+    exponent = f"zeroifnull(double(nullif(regexp_extract({number}, '[eE](.*)', 1), '')))"
+    point = f"int(least(greatest(length({digits}) - {places} + {exponent}, -4), 21))"
+    return f"""CAST(concat(
+        if(startswith({number}, '-'), '-0.', '0.'),
+        left({digits}, {point} + 4),
+        if(substr({digits}, {point} + 5) RLIKE '[1-9]', '1e', '0e'),
+        {point}) AS DECIMAL(38, 5))"""
 
 
 def small_integer(text: Column | str) -> Column:
     """The value of an optional sign and one to nine digits; null for any other text."""
-    return F.regexp_extract(strip(text), _SMALL_INTEGER, 0).try_cast("int")
+    stripped = strip(text)
+    return F.when(stripped.rlike(_SMALL_INTEGER), stripped).cast("int")
 
 
 def clamp(value: Column, low: float, high: float) -> Column:
@@ -100,18 +92,18 @@ def clamp(value: Column, low: float, high: float) -> Column:
     return F.least(F.greatest(value, F.lit(low)), F.lit(high))
 
 
-def to_cents(price: Column) -> Column:
+def to_cents(price: str) -> Column:
     """A price as a whole number of cents."""
-    return (price * 100).cast("bigint")
+    return F.expr(f"bigint(({price}) * 100)")
 
 
-def from_cents(cents: Column) -> Column:
+def from_cents(cents: str) -> Column:
     """A whole number of cents as a price."""
-    return (cents.cast("bigint").cast("decimal(10,0)") * Decimal("0.01")).cast("decimal(10,2)")
+    return F.expr(f"CAST(CAST(bigint({cents}) AS DECIMAL(10, 0)) * 0.01 AS DECIMAL(10, 2))")
 
 
 def divide_half_even(dividend: Column, divisor: Column) -> Column:
     """The exact quotient of two non-negative bigints, rounded half-even to a bigint."""
     quotient = F.call_function("div", dividend, divisor)
-    rounds_up = 2 * (dividend % divisor) + quotient % 2 > divisor
-    return quotient + rounds_up.cast("int")
+    goes_up = 2 * (dividend % divisor) + quotient % 2 > divisor
+    return quotient + goes_up.cast("int")

@@ -3,7 +3,7 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from trendmill.functions.binding import bind
+from trendmill.functions.columns import bind
 
 NO_ANSWER = "no_answer"
 HTTP_ERROR = "http_error"
@@ -17,7 +17,7 @@ USABLE = (REFUSED, OK)
 _STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 _END_MARK = "end of body"
 _ROWS = "array<array<string>>"
-_BEYOND_DOUBLE_PRECISION = r"[0-9.]{17}"
+_UNQUOTED_FRACTION = r"\.\d++[,\]\seE]"
 
 
 def response_status(http_status: Column, body: Column) -> Column:
@@ -45,9 +45,9 @@ def data_rows(body: Column) -> Column:
     """The body's `data` as rows of text cells. An element that is no list becomes a null row.
 
     Typed parsing is several times faster than going through a variant, but it gives up on the
-    whole list at one odd element and reads JSON numbers as doubles. Only bodies for which either
-    could matter take the variant.
+    whole list at one odd element and reads unquoted fractions as doubles. Only bodies for which
+    either could matter take the variant.
     """
     typed = F.from_json(body, f"data {_ROWS}", _STRICT_JSON)["data"]
     lenient = F.try_variant_get(F.from_json(body, "data variant", _STRICT_JSON)["data"], "$", _ROWS)
-    return F.coalesce(F.when(~body.rlike(_BEYOND_DOUBLE_PRECISION), typed), lenient)
+    return F.coalesce(F.when(~body.rlike(_UNQUOTED_FRACTION), typed), lenient)

@@ -2,45 +2,56 @@
 
 A history holds one row per day, so the calendar bounds every window here however large the table
 grows. Feeds that can repeat a bar are reduced to one row per day before they reach a window.
+
+Operators that generate many columns write them as SQL text, which Spark parses in one call, where
+the Column API would take a dozen calls to the JVM for every operation.
 """
 
 from pyspark.sql import Column, Window, WindowSpec
 from pyspark.sql import functions as F
 
 
-def by_date(*variants: str) -> WindowSpec:
-    """Each symbol's rows, oldest first. `variants` tell several series of one symbol apart."""
-    return Window.partitionBy("stock_code", *variants).orderBy("trade_date")
+def series_sql(*variants: str, order: str = "trade_date") -> str:
+    """The SQL window of each symbol's rows. `variants` tell several series of a symbol apart."""
+    return f"PARTITION BY {', '.join(['stock_code', *variants])} ORDER BY {order}"
 
 
-def so_far(series: WindowSpec) -> WindowSpec:
-    """The frame from the first row of a series to the current one."""
-    return series.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+BY_DATE = series_sql()
 
 
-def before(series: WindowSpec) -> WindowSpec:
-    """The frame of all rows of a series before the current one."""
-    return series.rowsBetween(Window.unboundedPreceding, -1)
+def earlier_sql(value: str, rows_back: int = 1, series: str = BY_DATE) -> str:
+    """The value some rows back, counting only rows on which it is not null.
 
+    Skipping nulls lets several sub-series of one table share a single sort.
+    """
+    return f"lag({value}, {rows_back}) IGNORE NULLS OVER ({series})"
 
-def whole(series: WindowSpec) -> WindowSpec:
-    """The frame of all rows of a series."""
-    return series.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
 
+def compare_sql(left: str, right: str) -> str:
+    """1, -1 or 0 as `left` is above, below or equal to `right`; null if either is null."""
+    return f"(int({left} > {right}) - int({left} < {right}))"
 
-def earlier(column: str, rows_back: int, series: WindowSpec) -> Column:
-    """The column's value some rows back, counting only rows on which it is not null.
 
-    Skipping nulls lets several sub-series of one table share a single sort.
-    """
-    return F.expr(f"lag(`{column}`, {rows_back}) IGNORE NULLS").over(series)
+def by_date() -> WindowSpec:
+    """Each symbol's rows, oldest first."""
+    return Window.partitionBy("stock_code").orderBy("trade_date")
 
 
-def compare(left: Column, right: Column) -> Column:
-    """1, -1 or 0 as `left` is above, below or equal to `right`; null if either is null."""
-    return (left > right).cast("int") - (left < right).cast("int")
+def so_far(window: WindowSpec) -> WindowSpec:
+    """The frame from the first row to the current one."""
+    return window.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+
+
+def before(window: WindowSpec) -> WindowSpec:
+    """The frame of all rows before the current one."""
+    return window.rowsBetween(Window.unboundedPreceding, -1)
+
+
+def whole(window: WindowSpec) -> WindowSpec:
+    """The frame of all rows."""
+    return window.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
 
 
-def relative_change(new: Column, old: Column) -> Column:
+def relative_change(new: str, old: str) -> Column:
     """`new` over `old`, minus 1, as a double; null unless both prices are positive."""
-    return F.when((new > 0) & (old > 0), new.cast("double") / old.cast("double") - 1)
+    return F.expr(f"CASE WHEN {new} > 0 AND {old} > 0 THEN double({new}) / double({old}) - 1 END")

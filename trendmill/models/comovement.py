@@ -11,7 +11,7 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from trendmill.models.components import connected_components
+from trendmill.models.components import connected_components, star_edges
 from trendmill.models.returns import as_series, daily_returns
 from trendmill.operators.skew import salted_join, with_running_total
 from trendmill.session import checkpointed, ship_with_tasks
@@ -98,9 +98,8 @@ def _link_tile(tile: pd.DataFrame, min_correlation: float, min_days: int) -> pd.
     tile = tile.sort_values("stock_code", ignore_index=True)
     left, right = (tile[tile["block"] == block] for block in tile["block"].agg(["min", "max"]))
     rows, columns = np.nonzero(_correlations(left, right, min_days) >= min_correlation)
-    roots = _least_connected(len(tile), left.index.to_numpy()[rows], right.index.to_numpy()[columns])
-    codes = tile["stock_code"].to_numpy()
-    return pd.DataFrame({"member": codes, "root": codes[roots]})[roots != tile.index]
+    ends, other_ends = left.index.to_numpy()[rows], right.index.to_numpy()[columns]
+    return star_edges(tile["stock_code"].to_numpy(), ends, other_ends)
 
 
 def _correlations(left: pd.DataFrame, right: pd.DataFrame, min_days: int) -> np.ndarray:
@@ -142,14 +141,3 @@ def _centred_correlation(one: pd.Series, other: pd.Series) -> float:
     _, here, there = np.intersect1d(one["days"], other["days"], return_indices=True)
     x, y = one["values"][here], other["values"][there]
     return np.corrcoef(x, y)[0, 1] if np.ptp(x) and np.ptp(y) else np.nan
-
-
-def _least_connected(size: int, ends: np.ndarray, other_ends: np.ndarray) -> np.ndarray:
-    """For each node of a small graph, the least node connected to it."""
-    roots = np.arange(size)
-    while (roots[ends] != roots[other_ends]).any():
-        least = np.minimum(roots[ends], roots[other_ends])
-        np.minimum.at(roots, ends, least)
-        np.minimum.at(roots, other_ends, least)
-        roots = roots[roots]
-    return roots

@@ -4,21 +4,48 @@ This is the alternating star algorithm of Kiveris et al., "Connected Components
 Beyond" (2014). It needs a few passes even for long chains, and never adds to the number of edges.
 """
 
+from collections.abc import Iterator
+
+import numpy as np
+import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from trendmill.operators.skew import salted_join
-from trendmill.session import checkpointed
+from trendmill.session import checkpointed, ship_with_tasks
+
+ship_with_tasks(__name__)
 
 
 def connected_components(links: DataFrame) -> DataFrame:
-    """From edges of `member` and a lesser `root`, one edge per member to its component's least node."""
-    edges = checkpointed(links.select("member", "root").distinct())
+    """Turn edges from a `member` to a lesser `root` into one edge to each component's least node.
+
+    Every task first contracts the edges that it happens to hold, which often leaves nothing to do.
+    """
+    contracted = links.hint("rebalance", "root").mapInPandas(_contract_batches, links.schema)
+    edges = checkpointed(contracted.distinct())
     while not _are_stars(edges):
         edges = checkpointed(_link_lesser_neighbours(checkpointed(_link_greater_neighbours(edges))))
     return edges
 
 
+def star_edges(nodes: np.ndarray, ends: np.ndarray, other_ends: np.ndarray) -> pd.DataFrame:
+    """The components of a task-sized graph as edges. Ends are positions among the sorted `nodes`."""
+    roots = np.arange(len(nodes))
+    while (roots[ends] != roots[other_ends]).any():
+        one, other = roots[ends], roots[other_ends]
+        np.minimum.at(roots, np.maximum(one, other), np.minimum(one, other))
+        while (roots != roots[roots]).any():
+            roots = roots[roots]
+    return pd.DataFrame({"member": nodes, "root": nodes[roots]})[roots != np.arange(len(nodes))]
+
+
+def _contract_batches(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    for edges in batches:
+        nodes, ends = np.unique(edges[["member", "root"]].to_numpy().T, return_inverse=True)
+        yield star_edges(nodes, *ends.reshape(2, -1))
+
+
 def _are_stars(edges: DataFrame) -> bool:
     """Whether no node that hangs from a root has any other edge."""
     ends = edges.select(F.posexplode(F.array("root", "member")).alias("hangs", "node"))

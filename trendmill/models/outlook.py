@@ -3,12 +3,11 @@
 from collections.abc import Sequence
 from functools import reduce
 from itertools import product
-from operator import add
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from trendmill.functions.records import record
+from trendmill.functions.columns import with_sql
 from trendmill.functions.series import by_date
 from trendmill.labels import DOWN, FLAT, TRENDS, UP
 
@@ -23,12 +22,13 @@ def trend_outlook(bars: DataFrame, horizons: Sequence[int] = HORIZONS) -> DataFr
     if min(horizons) < 1:
         raise ValueError("a horizon must be at least one day")
     chains = reduce(_with_power, horizons, _one_step_chances(bars))
-    outlooks = (
-        record(horizon_days=days, **{f"p_{end}": _from_current(days, end) for end in _STATES})
-        for days in horizons
+    outlooks = ", ".join(
+        ", ".join([str(days), *(_from_current(days, end) for end in _STATES)]) for days in horizons
     )
-    return chains.select("stock_code", "current_trend", F.inline(F.array(*outlooks))).select(
-        "stock_code", "horizon_days", "current_trend", *(f"p_{end}" for end in _STATES)
+    chances = [f"p_{end}" for end in _STATES]
+    rows = f"stack({len(horizons)}, {outlooks}) AS (horizon_days, {', '.join(chances)})"
+    return chains.selectExpr("stock_code", "current_trend", rows).select(
+        "stock_code", "horizon_days", "current_trend", *chances
     )
 
 
@@ -40,9 +40,8 @@ def _one_step_chances(bars: DataFrame) -> DataFrame:
     """The transition matrix as nine columns. A label that was never left stays as it is."""
 
     def share(start: str, end: str) -> Column:
-        arrives = (F.col("trend") == _STATES[end]).cast("int")
-        observed = F.avg(F.when(F.col("previous") == _STATES[start], arrives))
-        return F.coalesce(observed, F.lit(float(start == end))).alias(_chance(1, start, end))
+        observed = f"avg(int(trend = '{_STATES[end]}')) FILTER (WHERE previous = '{_STATES[start]}')"
+        return F.expr(f"coalesce({observed}, {int(start == end)}) AS {_chance(1, start, end)}")
 
     return (
         bars.where(F.col("trend").isin(*TRENDS))
@@ -58,21 +57,14 @@ def _with_power(chains: DataFrame, steps: int) -> DataFrame:
         return chains
     first, second = steps // 2, steps - steps // 2
 
-    def via(start: str, middle: str, end: str) -> Column:
-        return F.col(_chance(first, start, middle)) * F.col(_chance(second, middle, end))
+    def by_any_route(start: str, end: str) -> str:
+        routes = (f"{_chance(first, start, via)} * {_chance(second, via, end)}" for via in _STATES)
+        return " + ".join(routes)
 
-    return _with_power(_with_power(chains, first), second).withColumns(
-        {
-            _chance(steps, start, end): reduce(add, (via(start, middle, end) for middle in _STATES))
-            for start, end in _MOVES
-        }
-    )
+    halves = _with_power(_with_power(chains, first), second)
+    return with_sql(halves, {_chance(steps, *move): by_any_route(*move) for move in _MOVES})
 
 
-def _from_current(steps: int, end: str) -> Column:
-    return F.coalesce(
-        *(
-            F.when(F.col("current_trend") == label, F.col(_chance(steps, start, end)))
-            for start, label in _STATES.items()
-        )
-    )
+def _from_current(steps: int, end: str) -> str:
+    rows = (f"WHEN '{label}' THEN {_chance(steps, start, end)}" for start, label in _STATES.items())
+    return f"CASE current_trend {' '.join(rows)} END"

@@ -37,7 +37,7 @@ _ROWS_PER_PRODUCT = 500
 
 def chart_patterns(prices: DataFrame, length: int = PATTERN_ROWS) -> DataFrame:
     """Each symbol's newest deviations of the close from `ma20`, oldest first, if it has enough."""
-    deviation = relative_change(F.col("close_price"), F.col("ma20"))
+    deviation = relative_change("close_price", "ma20")
     newest = latest_window(prices.withColumn("deviation", deviation), "deviation", length)
     series = as_series(newest, "deviation").where(F.size("values") == length)
     return series.select("stock_code", F.col("values").alias("pattern"))

@@ -13,10 +13,10 @@ def daily_returns(bars: DataFrame) -> DataFrame:
 
     Dividing whole cents gives equal ratios the very same double, so constant series stay constant.
     """
-    cents = F.col("_cents")
     return (
-        bars.withColumn("_cents", to_cents(F.col("close_price")))
-        .select(*BAR_KEY, relative_change(cents, F.lag(cents).over(by_date())).alias("daily_return"))
+        bars.withColumn("_cents", to_cents("close_price"))
+        .withColumn("_previous", F.lag("_cents").over(by_date()))
+        .select(*BAR_KEY, relative_change("_cents", "_previous").alias("daily_return"))
         .where("daily_return IS NOT NULL")
     )
 

@@ -8,7 +8,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from trendmill.functions.numbers import clamp
-from trendmill.functions.series import relative_change
 from trendmill.models.training import (
     DEFAULT_TEST_START,
     TEST,
@@ -18,7 +17,7 @@ from trendmill.models.training import (
     load_model,
     momentum,
     save_predictions,
-    squashed,
+    stretch,
 )
 from trendmill.operators.averages import with_ma20
 from trendmill.operators.outcomes import forward_returns, is_buy
@@ -80,7 +79,7 @@ def score_signals(bars: DataFrame, location: str) -> DataFrame:
 def _with_features(bars: DataFrame) -> DataFrame:
     """The kind of signal, and how the price had moved in its direction up to its day."""
     moves = {f"_move{rows}": momentum(rows) for rows in MOMENTUM_ROWS}
-    moves["_stretch"] = squashed(relative_change(F.col("close_price"), F.col("ma20")), 10)
+    moves["_stretch"] = stretch()
     direction = F.when(is_buy(), 1.0).otherwise(-1.0)
     features = F.array(
         direction,

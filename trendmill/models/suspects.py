@@ -5,16 +5,16 @@ spread of these are learned from the store, which shrugs off the store's own fau
 score is the largest number of spreads by which one of its measures misses the median.
 """
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from trendmill.functions.records import record
-from trendmill.functions.series import by_date, earlier
-from trendmill.operators.deliveries import has_key, latest_deliveries
+from trendmill.functions.columns import with_sql
+from trendmill.functions.series import earlier_sql
+from trendmill.operators.deliveries import has_key
 from trendmill.operators.keyed import upsert
 from trendmill.operators.skew import salted_join
 from trendmill.schemas import BAR_KEY
-from trendmill.session import checkpointed
+from trendmill.session import written
 
 SUSPECT_SCORE = 10.0
 
@@ -24,116 +24,103 @@ MIN_PROFILE_ROWS = 20
 # The least spread of each measure, so that a symbol that barely moves isn't flagged for one tick.
 MIN_SPREADS = {
     "close_jump": 0.015,
-    "day_range": 0.01,
+    "day_range": 0.015,
     "outside_range": 0.0002,
-    "money_per_share": 0.01,
+    "money_per_share": 0.015,
     "shares": 0.5,
     "trades": 0.5,
 }
 
 # The interquartile range of a normal distribution, in standard deviations.
 _NORMAL_IQR = 1.349
-_QUARTILE_ACCURACY = 200
+_QUARTILE_ACCURACY = 100
 
 
-def suspect_scores(bars: DataFrame, updates: DataFrame, threshold: float = SUSPECT_SCORE) -> DataFrame:
+def _log_ratio(amount: str, base: str) -> str:
+    """Amounts below a cent count as a tenth of one, so that zero and negative ones lie far out."""
+    top, bottom = (f"if({value} < 0.01, 0.001D, double({value}))" for value in (amount, base))
+    return f"ln({top} / {bottom})"
+
+
+_OVERSHOOT = """greatest(double(greatest(open_price, close_price)) - double(high_price),
+    double(low_price) - double(least(open_price, close_price)))"""
+_OWN_MEASURES = {
+    "day_range": _log_ratio("high_price", "low_price"),
+    "outside_range": f"try_divide(greatest({_OVERSHOOT}, 0), abs(double(close_price)))",
+    "money_per_share": _log_ratio("try_divide(double(volume), capacity)", "close_price"),
+    "shares": "asinh(nullifzero(capacity))",
+    "trades": "asinh(nullifzero(trade_count))",
+}
+_JUMP = {"close_jump": f"{_log_ratio('close_price', 'recent_close')} / sqrt(days_since)"}
+
+
+def suspect_scores(
+    bars: DataFrame, updates: DataFrame, threshold: float = SUSPECT_SCORE
+) -> DataFrame:
     """One row per distinct keyed delivery, with its `score`, the measure behind it and a verdict."""
-    levels = checkpointed(_price_levels(bars, updates))
-    profiles = checkpointed(_profiles(bars.join(levels, list(BAR_KEY))))
-    context = levels.join(profiles, "stock_code", "left")
-    deliveries = salted_join(updates.where(has_key()).distinct(), context, BAR_KEY, "update_id")
-
-    typical = profiles.select(
-        record(
-            **{
-                name: record(
-                    centre=F.percentile_approx(f"{name}.centre", 0.5),
-                    spread=F.percentile_approx(f"{name}.spread", 0.5),
-                )
-                for name in MIN_SPREADS
-            }
-        )
-    ).scalar()
+    deliveries = _measured(updates.where(has_key()), "update_id")
+    days = written(_with_recent_close(_measured(bars), deliveries))
+    profiles = written(_profiles(days.where("is_stored")))
+    typical = ", ".join(
+        f"""struct(percentile_approx({name}.centre, 0.5) AS centre,
+            percentile_approx({name}.spread, 0.5) AS spread) AS {name}"""
+        for name in MIN_SPREADS
+    )
 
-    def miss(name: str, measure: Column) -> Column:
-        usual = F.coalesce(F.col(name), F.col("_typical")[name])
-        return record(score=F.abs(measure - usual["centre"]) / usual["spread"], measure=name)
+    def miss(name: str) -> str:
+        usual = f"coalesce(own.{name}, market.{name})"
+        return f"struct(abs({name} - {usual}.centre) / {usual}.spread AS score, '{name}' AS measure)"
 
-    worst = F.greatest(*(miss(name, measure) for name, measure in _measures().items()))
-    score = F.col("_worst.score")
+    recent = days.select(*BAR_KEY, "recent_close", "days_since")
+    own = profiles.select("stock_code", F.struct(*MIN_SPREADS).alias("own"))
     return (
-        deliveries.withColumn("_typical", typical)
-        .withColumn("_worst", worst)
-        .select(
+        salted_join(deliveries, recent.join(own, "stock_code", "left"), BAR_KEY, "update_id")
+        .withColumn("market", profiles.selectExpr(f"struct({typical})").scalar())
+        .transform(with_sql, _JUMP)
+        .transform(with_sql, {"worst": f"greatest({', '.join(map(miss, MIN_SPREADS))})"})
+        .selectExpr(
             "update_id",
             *BAR_KEY,
             "close_price",
             "recent_close",
-            score,
-            F.when(score.isNotNull(), F.col("_worst.measure")).alias("oddest_measure"),
-            F.coalesce(score > threshold, F.lit(False)).alias("is_suspect"),
+            "worst.score",
+            "if(worst.score IS NULL, NULL, worst.measure) AS oddest_measure",
+            f"coalesce(worst.score > {float(threshold)}, false) AS is_suspect",
         )
+        .distinct()
     )
 
 
-def _measures() -> dict[str, Column]:
-    open_price, high, low, close = (
-        F.col(f"{name}_price").cast("double") for name in ("open", "high", "low", "close")
-    )
-    shares = F.col("capacity").cast("double")
-    outside = F.greatest(F.greatest(open_price, close) - high, low - F.least(open_price, close))
-    return {
-        "close_jump": _log_ratio(close, F.col("recent_close")) / F.sqrt("days_since"),
-        "day_range": _log_ratio(high, low),
-        "outside_range": F.try_divide(F.when(outside < 0, 0).otherwise(outside), F.abs(close)),
-        "money_per_share": F.when(shares != 0, _log_ratio(F.col("volume") / shares, close)),
-        "shares": F.when(shares != 0, F.asinh(shares)),
-        "trades": F.when(F.col("trade_count") != 0, F.asinh("trade_count")),
-    }
-
-
-def _log_ratio(price: Column, base: Column) -> Column:
-    """Amounts below a cent count as a tenth of one, so that zero and negative ones lie far out."""
-
-    def floored(amount: Column) -> Column:
-        return F.when(amount < 0.01, 0.001).otherwise(amount)
+def _measured(bars: DataFrame, *columns: str) -> DataFrame:
+    return with_sql(bars, _OWN_MEASURES).select(*columns, *BAR_KEY, "close_price", *_OWN_MEASURES)
 
-    return F.log(floored(price) / floored(base))
 
+def _with_recent_close(stored: DataFrame, deliveries: DataFrame) -> DataFrame:
+    """Each stored or delivered day, with the `recent_close` before it and the `days_since` then.
 
-def _price_levels(bars: DataFrame, updates: DataFrame) -> DataFrame:
-    """For each stored or delivered day, the `recent_close` before it and the `days_since` then.
-
-    It is the median of the last three closes, so one bad bar doesn't cast doubt on the next.
+    That is the median of the last three closes, so one bad bar doesn't cast doubt on the next.
     Delivered closes stand in only for days that the store lacks.
     """
-    columns = [*BAR_KEY, "close_price"]
-    days = upsert(latest_deliveries(updates).select(*columns), bars.select(*columns), BAR_KEY)
-    positive = F.col("close_price") > 0
-    closes = days.select(
-        *BAR_KEY,
-        F.when(positive, F.col("close_price")).alias("close"),
-        F.when(positive, F.col("trade_date")).alias("day"),
-    )
-    recent = F.array_compact(F.array(*(earlier("close", back, by_date()) for back in (1, 2, 3))))
-    return closes.select(
-        *BAR_KEY,
-        F.sort_array(recent).alias("recent"),
-        F.coalesce(*(earlier("day", back, by_date()) for back in (2, 1))).alias("since"),
-    ).select(
-        *BAR_KEY,
-        F.get("recent", (F.size("recent") / 2).cast("int")).alias("recent_close"),
-        F.datediff("trade_date", "since").alias("days_since"),
+    delivered = deliveries.groupBy(*BAR_KEY).agg(F.max("close_price").alias("close_price"))
+    days = upsert(delivered, stored.withColumn("is_stored", F.lit(True)), BAR_KEY)
+    closes = {f"close{back}": earlier_sql("if(close_price > 0, close_price, NULL)", back) for back in (1, 2, 3)}
+    dates = (earlier_sql("if(close_price > 0, trade_date, NULL)", back) for back in (2, 1))
+    median = "greatest(least(close1, close2), least(greatest(close1, close2), close3))"
+    return (
+        with_sql(days, {**closes, "days_since": f"datediff(trade_date, coalesce({', '.join(dates)}))"})
+        .transform(with_sql, {"recent_close": median})
+        .transform(with_sql, _JUMP)
+        .drop("merge_action", *closes)
     )
 
 
-def _profiles(bars: DataFrame) -> DataFrame:
+def _profiles(measured: DataFrame) -> DataFrame:
     """Per symbol, a struct of `centre` and `spread` for each measure that it has enough of."""
 
-    def profile(name: str) -> Column:
-        quartiles = F.percentile_approx(name, [0.25, 0.5, 0.75], _QUARTILE_ACCURACY)
-        spread = F.greatest((quartiles[2] - quartiles[0]) / _NORMAL_IQR, F.lit(MIN_SPREADS[name]))
-        learned = record(centre=quartiles[1], spread=spread)
-        return F.when(F.count(name) >= MIN_PROFILE_ROWS, learned).alias(name)
+    def profile(name: str) -> str:
+        quartile = f"percentile_approx({name}, array(0.25, 0.5, 0.75), {_QUARTILE_ACCURACY})"
+        spread = f"greatest(({quartile}[2] - {quartile}[0]) / {_NORMAL_IQR}, {MIN_SPREADS[name]})"
+        return f"""CASE WHEN count({name}) >= {MIN_PROFILE_ROWS}
+            THEN struct({quartile}[1] AS centre, {spread} AS spread) END AS {name}"""
 
-    return bars.withColumns(_measures()).groupBy("stock_code").agg(*map(profile, MIN_SPREADS))
+    return measured.groupBy("stock_code").agg(*(F.expr(profile(name)) for name in MIN_SPREADS))

@@ -11,7 +11,7 @@ from pyspark.ml.classification import LogisticRegression, LogisticRegressionMode
 from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
-from trendmill.functions.series import by_date, relative_change
+from trendmill.functions.series import BY_DATE
 from trendmill.sources.tables import read_files
 
 log = logging.getLogger(__name__)
@@ -32,16 +32,23 @@ class Training:
     report: dict[str, float | None]
 
 
-def squashed(change: Column, rows: int) -> Column:
-    """A relative change over some rows as a feature from -1 to 1, on which no faulty price weighs
-    much. A missing change is 0."""
-    return F.zeroifnull(F.tanh(change / (_DAILY_MOVE * rows**0.5)))
+def _close_against(base: str, rows: int) -> Column:
+    """The close relative to a price of some rows ago, as a feature from -1 to 1.
+
+    No faulty price weighs much on that scale, and a missing one counts as no change.
+    """
+    change = f"try_divide(double(close_price), double({base})) - 1"
+    return F.expr(f"zeroifnull(tanh(({change}) / ({_DAILY_MOVE} * sqrt({rows}))))")
 
 
 def momentum(rows: int) -> Column:
     """The feature for the change of the close over the last rows."""
-    close = F.col("close_price")
-    return squashed(relative_change(close, F.lag(close, rows).over(by_date())), rows)
+    return _close_against(f"lag(close_price, {rows}) OVER ({BY_DATE})", rows)
+
+
+def stretch() -> Column:
+    """The feature for the close's distance from `ma20`, which trails it by about ten rows."""
+    return _close_against("ma20", 10)
 
 
 def fit_and_save(

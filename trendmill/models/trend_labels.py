@@ -7,7 +7,6 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from trendmill.functions.series import relative_change
 from trendmill.labels import DOWN, TRENDS, UP
 from trendmill.models.training import (
     DEFAULT_TEST_START,
@@ -18,7 +17,7 @@ from trendmill.models.training import (
     load_model,
     momentum,
     save_predictions,
-    squashed,
+    stretch,
 )
 from trendmill.operators.averages import with_ma20
 from trendmill.operators.trend import with_trend
@@ -67,7 +66,7 @@ def _with_features(bars: DataFrame) -> DataFrame:
     closes = bars.select(*BAR_KEY, "close_price", F.col("trend").alias("stored_trend"))
     features = [
         *(momentum(rows) for rows in MOMENTUM_ROWS),
-        squashed(relative_change(F.col("close_price"), F.col("ma20")), 10),
+        stretch(),
         (F.col("trend") == UP).cast("double"),
         (F.col("trend") == DOWN).cast("double"),
     ]

@@ -3,19 +3,19 @@
 from collections.abc import Sequence
 from itertools import pairwise
 
-from pyspark.sql import Column, DataFrame, Window, WindowSpec
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from trendmill.functions.numbers import from_cents, to_cents
-from trendmill.functions.records import record, row_per_record
-from trendmill.functions.series import by_date, compare, earlier, so_far
+from trendmill.functions.columns import with_sql
+from trendmill.functions.numbers import from_cents
+from trendmill.functions.series import BY_DATE, compare_sql, earlier_sql, series_sql
 from trendmill.schemas import BAR_KEY, SPANS
 
 WEEKLY_SPANS = (5, 10, 20)
 
 
 def with_moving_averages(
-    bars: DataFrame, spans: Sequence[int] = SPANS, series: WindowSpec | None = None
+    bars: DataFrame, spans: Sequence[int] = SPANS, series: str = BY_DATE
 ) -> DataFrame:
     """Add `ma<span>`: the mean of the last `span` closes, or null unless all of them are present.
 
@@ -23,21 +23,18 @@ def with_moving_averages(
     Totals are whole cents, few enough for a double to hold every half cent of the quotient
     exactly. `rint` therefore rounds half-even just as decimal arithmetic would.
     """
-    series = series or by_date()
-    cents = F.coalesce(to_cents(F.col("close_price")), F.lit(0))
-    totals = bars.withColumns(
-        {
-            "_cents": F.sum(cents).over(so_far(series)),
-            "_closes": F.count("close_price").over(so_far(series)),
-        }
-    )
+    so_far = f"{series} ROWS UNBOUNDED PRECEDING"
+    totals = {
+        "_cents": f"sum(zeroifnull(bigint(close_price * 100))) OVER ({so_far})",
+        "_closes": f"count(close_price) OVER ({so_far})",
+    }
 
     def mean(span: int) -> Column:
-        closes = F.col("_closes") - F.lag("_closes", span, 0).over(series)
-        total = F.col("_cents") - F.lag("_cents", span, 0).over(series)
-        return F.when(closes == span, from_cents(F.rint(total / span)))
+        cents, closes = (f"({name} - lag({name}, {span}, 0) OVER ({series}))" for name in totals)
+        return from_cents(f"CASE WHEN {closes} = {span} THEN rint({cents} / {span}) END")
 
-    return totals.withColumns({f"ma{span}": mean(span) for span in spans}).drop("_cents", "_closes")
+    averages = {f"ma{span}": mean(span) for span in spans}
+    return with_sql(bars, totals).withColumns(averages).drop(*totals)
 
 
 def with_ma20(bars: DataFrame) -> DataFrame:
@@ -47,8 +44,10 @@ def with_ma20(bars: DataFrame) -> DataFrame:
 
 def row_per_average(prices: DataFrame, *columns: str) -> DataFrame:
     """Turn the six average columns into rows of `span` and `ma_value`, leaving out the nulls."""
-    averages = F.array(*(record(span=span, ma_value=F.col(f"ma{span}")) for span in SPANS))
-    return prices.select(*BAR_KEY, *columns, F.inline(averages)).where("ma_value IS NOT NULL")
+    averages = ", ".join(f"struct({span} AS span, ma{span} AS ma_value)" for span in SPANS)
+    return prices.selectExpr(*BAR_KEY, *columns, f"inline(array({averages}))").where(
+        "ma_value IS NOT NULL"
+    )
 
 
 def crossovers(prices: DataFrame) -> DataFrame:
@@ -58,29 +57,22 @@ def crossovers(prices: DataFrame) -> DataFrame:
     returning is no crossing.
     """
     pairs = {f"_order{fast}": (fast, slow) for fast, slow in pairwise(SPANS)}
-    ordered = prices.withColumns(
-        {
-            name: F.nullifzero(compare(F.col(f"ma{fast}"), F.col(f"ma{slow}")))
-            for name, (fast, slow) in pairs.items()
-        }
-    )
-    flipped = ordered.withColumns(
-        {name: F.when(F.col(name) != earlier(name, 1, by_date()), F.col(name)) for name in pairs}
-    )
-    crossings = (
-        F.when(
-            F.col(name).isNotNull(),
-            record(
-                fast_days=fast,
-                slow_days=slow,
-                fast_ma=F.col(f"ma{fast}"),
-                slow_ma=F.col(f"ma{slow}"),
-                cross_kind=F.when(F.col(name) > 0, "golden").otherwise("death"),
-            ),
-        )
+    orders = {
+        name: f"nullifzero({compare_sql(f'ma{fast}', f'ma{slow}')})"
+        for name, (fast, slow) in pairs.items()
+    }
+    flips = {name: f"CASE WHEN {name} <> {earlier_sql(name)} THEN {name} END" for name in pairs}
+    crossings = ", ".join(
+        f"{fast}, {slow}, ma{fast}, ma{slow}, decode({name}, 1, 'golden', -1, 'death')"
         for name, (fast, slow) in pairs.items()
     )
-    return flipped.where(F.coalesce(*pairs).isNotNull()).select(*BAR_KEY, row_per_record(crossings))
+    columns = "fast_days, slow_days, fast_ma, slow_ma, cross_kind"
+    return (
+        with_sql(with_sql(prices, orders), flips)
+        .where(F.coalesce(*pairs).isNotNull())
+        .selectExpr(*BAR_KEY, f"stack({len(pairs)}, {crossings}) AS ({columns})")
+        .where("cross_kind IS NOT NULL")
+    )
 
 
 def weekly_bars(bars: DataFrame) -> DataFrame:
@@ -99,5 +91,4 @@ def weekly_bars(bars: DataFrame) -> DataFrame:
         F.sum("volume").alias("volume"),
         F.sum(F.col("trade_count").cast("decimal(20,0)")).alias("trade_count"),
     )
-    by_week = Window.partitionBy("stock_code").orderBy("week_start")
-    return with_moving_averages(weeks, WEEKLY_SPANS, by_week)
+    return with_moving_averages(weeks, WEEKLY_SPANS, series_sql(order="week_start"))

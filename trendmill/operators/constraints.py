@@ -6,7 +6,7 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from trendmill.functions.records import record, row_per_record
+from trendmill.functions.columns import record, row_per_record
 from trendmill.operators.skew import salted_join
 from trendmill.schemas import MAX_CODE_LENGTH
 

@@ -8,8 +8,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from trendmill.arguments import DEFAULT_TREND, TrendSettings
-from trendmill.functions.records import record
-from trendmill.functions.series import by_date
+from trendmill.functions.columns import record
+from trendmill.functions.series import series_sql
 from trendmill.operators.deliveries import latest_deliveries
 from trendmill.operators.keyed import INSERTED, upsert
 from trendmill.operators.signals import all_signals
@@ -50,7 +50,7 @@ def signal_changes(corrected: DataFrame, settings: TrendSettings = DEFAULT_TREND
         record(is_new=False, close_price=F.col("former_close")),
         record(is_new=True, close_price=F.col("close_price")),
     )
-    is_new, series = F.col("is_new"), by_date("is_new")
+    is_new, series = F.col("is_new"), series_sql("is_new")
     closes = corrected.select(*BAR_KEY, "merge_action", F.inline(versions)).where(
         is_new | (F.col("merge_action") != INSERTED)
     )

@@ -49,7 +49,7 @@ def failures_and_fallbacks(responses: DataFrame) -> DataFrame:
     return (
         with_status(responses.where(rank.isin(FIRST_ENDPOINT, FALLBACK_ENDPOINT)))
         .where(is_usable() == (rank == FALLBACK_ENDPOINT))
-        .select("response_id", *MONTH_KEY, rank, epoch_micros(F.col("fetched_at")).alias("micros"))
+        .select("response_id", *MONTH_KEY, rank, epoch_micros("fetched_at").alias("micros"))
         .distinct()
     )
 

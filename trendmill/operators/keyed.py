@@ -1,13 +1,12 @@
 """Choosing, merging and checking rows by key."""
 
 from collections.abc import Sequence
-from functools import reduce
-from operator import and_, or_
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from trendmill.arguments import checked_code
+from trendmill.functions.columns import with_sql
 
 UPDATED = "updated"
 INSERTED = "inserted"
@@ -50,21 +49,20 @@ def upsert(stored: DataFrame, incoming: DataFrame, key: tuple[str, str]) -> Data
     both = stored.withColumn("_incoming", F.lit(False)).unionByName(
         incoming.withColumn("_incoming", F.lit(True)), allowMissingColumns=True
     )
-    neighbours = Window.partitionBy(symbol).orderBy(day, "_incoming")
-    replaces = F.lag(day).over(neighbours) == F.col(day)
-    merged = both.withColumns(
-        {
-            **{
-                name: F.when(replaces, F.lag(name).over(neighbours)).otherwise(F.col(name))
-                for name in retained
-            },
-            "merge_action": (
-                F.when(replaces, UPDATED).when(F.col("_incoming"), INSERTED).otherwise(KEPT)
-            ),
-            "_replaced": F.lead(day).over(neighbours).eqNullSafe(F.col(day)),
-        }
+    neighbours = f"PARTITION BY {symbol} ORDER BY {day}, _incoming"
+    earlier = {f"_earlier_{name}": f"lag({name}) OVER ({neighbours})" for name in retained}
+    matches = {
+        "_replaces": f"lag({day}) OVER ({neighbours}) <=> {day}",
+        "_replaced": f"lead({day}) OVER ({neighbours}) <=> {day}",
+    }
+    merged = {name: f"if(_replaces, _earlier_{name}, {name})" for name in retained}
+    action = f"CASE WHEN _replaces THEN '{UPDATED}' WHEN _incoming THEN '{INSERTED}' ELSE '{KEPT}' END"
+    return (
+        with_sql(both, earlier | matches)
+        .where("NOT _replaced")
+        .transform(with_sql, {**merged, "merge_action": action})
+        .drop("_incoming", *earlier, *matches)
     )
-    return merged.where(~F.col("_replaced")).drop("_incoming", "_replaced")
 
 
 def key_checked(rows: DataFrame, key: Sequence[str]) -> DataFrame:
@@ -73,12 +71,12 @@ def key_checked(rows: DataFrame, key: Sequence[str]) -> DataFrame:
     The check rides on the pass that consumes the rows, so it costs no scan of its own.
     """
     rest = key[1:] or key
-    in_order = Window.partitionBy(key[0]).orderBy(*rest)
-    repeated = reduce(and_, (F.lag(name).over(in_order).eqNullSafe(F.col(name)) for name in rest))
-    incomplete = reduce(or_, (F.col(name).isNull() for name in key))
-    complaint = F.concat(F.lit("null or repeated key "), F.struct(*key).cast("string"))
+    in_order = f"PARTITION BY {key[0]} ORDER BY {', '.join(rest)}"
+    repeated = " AND ".join(f"lag({name}) OVER ({in_order}) <=> {name}" for name in rest)
+    incomplete = " OR ".join(f"{name} IS NULL" for name in key)
+    complaint = f"'null or repeated key ' || string(struct({', '.join(key)}))"
     return (
-        rows.withColumn("_bad_key", incomplete | repeated)
-        .where(F.assert_true(~F.col("_bad_key"), complaint).isNull())
+        with_sql(rows, {"_bad_key": f"{incomplete} OR ({repeated})"})
+        .where(f"assert_true(NOT _bad_key, {complaint}) IS NULL")
         .drop("_bad_key")
     )

@@ -11,7 +11,7 @@ from trendmill.functions.series import by_date, relative_change, so_far
 from trendmill.labels import DOWN, FLAT, UP
 from trendmill.operators.constituents import latest_name
 from trendmill.operators.keyed import top_rows
-from trendmill.operators.signals import side, with_leading_signal
+from trendmill.operators.signals import SIDE, with_leading_signal
 
 QUANTILES = {"p01": 0.01, "p05": 0.05, "p50": 0.5, "p95": 0.95, "p99": 0.99}
 
@@ -26,7 +26,7 @@ def market_breadth(prices: DataFrame) -> DataFrame:
     """
     change, trend = F.col("price_change"), F.col("trend")
     advancers, decliners = F.count_if(change > 0), F.count_if(change < 0)
-    above = F.count_if(side() > 0)
+    above = F.count_if(F.expr(SIDE) > 0)
     return prices.groupBy("trade_date").agg(
         F.count("*").alias("symbol_count"),
         advancers.alias("advancers"),
@@ -34,7 +34,7 @@ def market_breadth(prices: DataFrame) -> DataFrame:
         F.sum(advancers - decliners).over(so_far(Window.orderBy("trade_date"))).alias("advance_line"),
         F.count("ma20").alias("with_ma20"),
         above.alias("above_ma20"),
-        F.count_if(side() < 0).alias("below_ma20"),
+        F.count_if(F.expr(SIDE) < 0).alias("below_ma20"),
         F.try_divide(above, F.count("ma20")).alias("above_share"),
         F.count_if(trend == UP).alias("up_count"),
         F.count_if(trend == DOWN).alias("down_count"),
@@ -44,10 +44,9 @@ def market_breadth(prices: DataFrame) -> DataFrame:
 
 def deviation_leaders(prices: DataFrame, count: int = REPORT_ROWS) -> DataFrame:
     """Per day, the symbols stretched furthest above and furthest below their average."""
-    close, average = F.col("close_price"), F.col("ma20")
-    millionths = divide_half_even(to_cents(F.abs(close - average)) * 1_000_000, to_cents(average))
-    stretched = prices.where((close > 0) & (average > 0) & (close != average)).withColumns(
-        {"_side": side(), "_millionths": millionths}
+    millionths = divide_half_even(to_cents("abs(close_price - ma20)") * 1_000_000, to_cents("ma20"))
+    stretched = prices.where("close_price > 0 AND ma20 > 0 AND close_price <> ma20").withColumns(
+        {"_side": F.expr(SIDE), "_millionths": millionths}
     )
     order = [F.desc("_millionths"), "stock_code"]
     percent = F.col("_side") * F.col("_millionths") * Decimal("0.0001")
@@ -66,7 +65,7 @@ def deviation_quantiles(prices: DataFrame) -> DataFrame:
     """Approximate quantiles of the close's distance from its average, per month and overall."""
     deviations = prices.select(
         F.trunc("trade_date", "month").alias("month"),
-        relative_change(F.col("close_price"), F.col("ma20")).alias("deviation"),
+        relative_change("close_price", "ma20").alias("deviation"),
     ).where("deviation IS NOT NULL")
     quantiles = F.percentile_approx("deviation", list(QUANTILES.values()), QUANTILE_ACCURACY)
     return (

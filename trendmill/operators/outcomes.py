@@ -5,12 +5,10 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from trendmill.functions.records import record
-from trendmill.functions.series import by_date, relative_change
+from trendmill.functions.series import BY_DATE, by_date, relative_change
 from trendmill.labels import BUYS
 from trendmill.operators.signals import all_signals, with_leading_signal
 from trendmill.operators.skew import with_running_total
-from trendmill.schemas import SIGNAL_KEY
 
 HORIZONS = (5, 20, 60)
 
@@ -21,22 +19,20 @@ def is_buy() -> Column:
 
 
 def _with_exits(prices: DataFrame, horizons: Sequence[int]) -> DataFrame:
-    exits = (
-        record(
-            horizon_days=days,
-            exit_date=F.lead("trade_date", days).over(by_date()),
-            exit_close=F.lead("close_price", days).over(by_date()),
-        )
+    exits = ", ".join(
+        f"""struct({days} AS horizon_days,
+            lead(trade_date, {days}) OVER ({BY_DATE}) AS exit_date,
+            lead(close_price, {days}) OVER ({BY_DATE}) AS exit_close)"""
         for days in horizons
     )
-    return prices.withColumn("_exits", F.array(*exits))
+    return prices.selectExpr("*", f"array({exits}) AS _exits")
 
 
 def _row_per_exit(rows: DataFrame) -> DataFrame:
     return (
         rows.select("*", F.inline("_exits"))
         .drop("_exits")
-        .withColumn("forward_return", relative_change(F.col("exit_close"), F.col("close_price")))
+        .withColumn("forward_return", relative_change("exit_close", "close_price"))
     )
 
 
@@ -118,5 +114,5 @@ def round_trips(prices: DataFrame) -> DataFrame:
         )
         .where(F.col("entry_signal").isin(*BUYS))
         .withColumn("held_days", F.datediff("exit_date", "entry_date"))
-        .withColumn("trip_return", relative_change(F.col("exit_close"), F.col("entry_close")))
+        .withColumn("trip_return", relative_change("exit_close", "entry_close"))
     )

@@ -7,10 +7,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from trendmill.arguments import MonthRange
-from trendmill.functions.binding import with_columns_once
+from trendmill.functions.columns import with_columns_once
 from trendmill.functions.dates import roc_date
 from trendmill.functions.numbers import FEED
-from trendmill.functions.records import record
 from trendmill.functions.responses import OK, REFUSED, USABLE, data_rows, response_status
 from trendmill.functions.text import is_storable_code, strip, strip_or_empty
 from trendmill.operators.keyed import first_row
@@ -122,11 +121,11 @@ def typed_bars(rows: DataFrame) -> DataFrame:
         rows,
         {
             "stock_code": strip("stock_code"),
-            "trade_date": roc_date(F.get("cells", 0)),
+            "trade_date": roc_date("get(cells, 0)"),
             **{name: FEED.read(cell, VALUE_TYPES[name]) for name, cell in cells.items()},
         },
     )
-    overflow = reduce(or_, (FEED.overflows(cell, F.col(name)) for name, cell in cells.items()))
+    overflow = reduce(or_, (FEED.overflows(cell, name) for name, cell in cells.items()))
     fault = (
         F.when(F.col("trade_date").isNull(), "bad_date")
         .when(overflow, "overflow")
@@ -135,8 +134,8 @@ def typed_bars(rows: DataFrame) -> DataFrame:
     return typed.withColumn("fault", fault)
 
 
-def _value_cells() -> dict[str, Column]:
-    return {name: F.get("cells", position) for position, name in enumerate(BAR_VALUES, 1)}
+def _value_cells() -> dict[str, str]:
+    return {name: f"get(cells, {position})" for position, name in enumerate(BAR_VALUES, 1)}
 
 
 def bar_precedence() -> list[Column]:
@@ -187,15 +186,12 @@ def load_verdicts(responses: DataFrame, offered: DataFrame) -> DataFrame:
 
 def unparsed_cell_profile(bars: DataFrame) -> DataFrame:
     """The cell texts of parsed bars that were read as null, so that a new notation is noticed."""
-    values = F.array(
-        *(
-            record(column_name=name, cell=cell, unparsed=F.col(name).isNull())
-            for name, cell in _value_cells().items()
-        )
-    )
+    values = ", ".join(f"'{name}', {cell}, {name} IS NULL" for name, cell in _value_cells().items())
     return (
-        bars.where(reduce(or_, (F.col(name).isNull() for name in BAR_VALUES)))
-        .select("stock_code", F.inline(values))
+        bars.where(" OR ".join(f"{name} IS NULL" for name in BAR_VALUES))
+        .selectExpr(
+            "stock_code", f"stack({len(BAR_VALUES)}, {values}) AS (column_name, cell, unparsed)"
+        )
         .where("unparsed")
         .groupBy("column_name", strip_or_empty("cell").alias("cell_text"))
         .agg(F.count("*").alias("cell_count"), F.count_distinct("stock_code").alias("symbol_count"))

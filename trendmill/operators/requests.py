@@ -4,9 +4,9 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from trendmill.arguments import AVERAGE_SPANS
-from trendmill.functions.binding import with_columns_once
+from trendmill.functions.columns import with_columns_once
 from trendmill.functions.numbers import small_integer
-from trendmill.functions.series import before, compare
+from trendmill.functions.series import before, compare_sql
 from trendmill.functions.text import strip, strip_or_empty
 from trendmill.operators.averages import row_per_average, with_ma20, with_moving_averages
 from trendmill.operators.signals import DETECTORS, detect, recent_signals
@@ -100,7 +100,7 @@ def trend_answers(checked: DataFrame, bars: DataFrame) -> DataFrame:
         .withColumns(
             {
                 "moving_average": F.concat(F.lit("MA"), "span"),
-                "trend": trend_label(F.col("up_days"), F.col("down_days"), F.col("decision_days")),
+                "trend": trend_label("decision_days"),
             }
         )
         .select("request_id", *TREND_SUMMARY.names)
@@ -131,7 +131,7 @@ def _latest_windows(bars: DataFrame, asked: DataFrame) -> DataFrame:
             }
         )
         .where("total_days <= longest")
-        .withColumn("step", compare(F.col("ma_value"), F.col("older")))
+        .withColumn("step", F.expr(compare_sql("ma_value", "older")))
     )
 
     def later_steps(step: int) -> Column:

@@ -1,36 +1,26 @@
 """Buy and sell signals by Granville's rules 1, 2, 5 and 6.
 
-A row is on side 1 or -1 when its close is strictly above or below `ma20`, and on side 0 when they
-are equal. Each sell rule mirrors a buy rule, so both patterns are stated relative to today's side:
+A row is on side 1 or -1 when its close is strictly above or below `ma20`, and otherwise on side 0.
+Each sell rule mirrors a buy rule, so both patterns are stated relative to today's side:
 
-* Breakout (rules 1 and 5): most recent rows were on the other side, and the trend turns today's way.
-* False break (rules 2 and 6): the trend points today's way, and the close has been back for two
-  rows after a short excursion to the other side.
+* Breakout (rules 1 and 5): most recent rows were on the other side, and the trend turns this way.
+* False break (rules 2 and 6): the trend points this way, and the close has been back for two rows
+  after a short excursion to the other side.
 
 Inputs need `close_price`, `ma20` and `trend`. The label may be a stored or a computed one.
 """
 
 from dataclasses import dataclass
-from functools import reduce
-from operator import add
 
-from pyspark.sql import Column, DataFrame, WindowSpec
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from trendmill.arguments import DEFAULT_TREND, REPORT_ROWS, TrendSettings
-from trendmill.functions.records import record, row_per_record
-from trendmill.functions.series import by_date, compare, earlier
-from trendmill.labels import (
-    BREAKOUT_BUY,
-    BREAKOUT_SELL,
-    BUYS,
-    DOWN,
-    FALSE_BREAK_BUY,
-    FALSE_BREAK_SELL,
-    UP,
-)
+from trendmill.functions.columns import with_sql
+from trendmill.functions.series import BY_DATE, compare_sql, earlier_sql
+from trendmill.labels import BREAKOUT_BUY, BREAKOUT_SELL, FALSE_BREAK_BUY, FALSE_BREAK_SELL
 from trendmill.operators.keyed import for_symbol, top_rows
-from trendmill.operators.trend import BEARISH, BULLISH, turn, with_indicators
+from trendmill.operators.trend import direction_sql, label_sql, with_indicators
 from trendmill.schemas import BAR_KEY, SIGNALS
 
 # A breakout needs the close on the other side on 6 of the previous 8 rows.
@@ -40,8 +30,10 @@ BREAKOUT_MAJORITY = 6
 # The lengths, in rows, that a false break can have.
 TOLERANCES = range(1, 6)
 
-# A false break is framed by one row before it and two after it, the last of which is today.
-_FALSE_BREAK_ROWS_BACK = max(TOLERANCES) + 2
+SIDE = compare_sql("close_price", "ma20")
+
+# Stands for the direction of a row without a proper label. No turn leads away from it.
+_NO_DIRECTION = 9
 
 
 @dataclass(frozen=True)
@@ -84,6 +76,14 @@ class Detector:
         if tolerance not in range(1, self.max_tolerance + 1):
             raise ValueError(f"the tolerance must be from 1 to {self.max_tolerance} days")
 
+    def result(self, detected: DataFrame) -> DataFrame:
+        """This detector's rows from `detect`, in its own columns, each symbol's newest first."""
+        return (
+            detected.where(f"detector = '{self.job_name}'")
+            .sortWithinPartitions("stock_code", F.desc("signal_date"))
+            .selectExpr(*(f"{source} AS {name}" for name, source in self.columns.items()))
+        )
+
 
 RULE1 = Detector("rule1", "breakout_buys", paired=False)
 RULE1_5 = Detector("rule1_5", "breakout_signals", paired=True)
@@ -92,83 +92,69 @@ RULE2_6 = Detector("rule2_6", "false_break_signals", paired=True, max_tolerance=
 DETECTORS = (RULE1, RULE1_5, RULE2, RULE2_6)
 
 
-def side() -> Column:
-    """1 above the 20-day average, -1 below it, 0 on it and null without it."""
-    return compare(F.col("close_price"), F.col("ma20"))
-
-
-def with_price_patterns(prices: DataFrame, included: Column, series: WindowSpec) -> DataFrame:
-    """Add what the rules ask of prices, looking only at `included` rows that have `ma20`.
+def with_price_patterns(prices: DataFrame, included: str, series: str) -> DataFrame:
+    """Add what the rules ask about the past, looking only at `included` rows that have `ma20`.
 
     `_side` is null on all other rows. `_broke_through` says whether the recent majority was on the
     other side. `_break_days` is the length of the false break that the row confirms, if any.
+    `_previous` is the previous row's `_direction`, which the caller supplies and is never null.
     """
-    history = {f"_side{back}": earlier("_side", back, series) for back in range(1, BREAKOUT_ROWS + 1)}
-    today, opposite = F.col("_side"), -F.col("_side")
-    was_here = {back: F.col(name) == today for back, name in enumerate(history, 1)}
-    was_away = {back: F.col(name).eqNullSafe(opposite) for back, name in enumerate(history, 1)}
-
-    lengths, still_away = [], was_here[1]
-    for days in TOLERANCES:
-        still_away &= was_away[days + 1]
-        lengths.append(F.when(still_away & was_here[days + 2], days))
-    days_away = reduce(add, (away.cast("int") for away in was_away.values()))
+    counted = f"{included} AND ma20 IS NOT NULL"
+    previous = earlier_sql(f"CASE WHEN {counted} THEN _direction END", 1, series)
+    # An agreement is 1 if that earlier row was on today's side, and -1 if it was on the other.
+    agreements = {
+        f"_agrees{back}": f"_side * {earlier_sql('_side', back, series)}"
+        for back in range(1, BREAKOUT_ROWS + 1)
+    }
+
+    def matches(days: int) -> str:
+        pattern = [1, *[-1] * days, 1]
+        return " AND ".join(f"{name} = {value}" for name, value in zip(agreements, pattern))
+
+    days_away = " + ".join(f"int({name} <=> -1)" for name in agreements)
+    lengths = " ".join(f"WHEN {matches(days)} THEN {days}" for days in TOLERANCES)
+    patterns = {
+        "_broke_through": f"{days_away} >= {BREAKOUT_MAJORITY}",
+        "_break_days": f"CASE {lengths} END",
+    }
     return (
-        prices.withColumn("_side", F.when(included, side()))
-        .withColumns(history)
-        .withColumns(
-            {"_broke_through": days_away >= BREAKOUT_MAJORITY, "_break_days": F.coalesce(*lengths)}
-        )
-        .drop(*history)
+        with_sql(prices, {"_side": f"CASE WHEN {counted} THEN zeroifnull({SIDE}) END"})
+        .transform(with_sql, {**agreements, "_previous": previous})
+        .transform(with_sql, patterns)
+        .drop(*agreements)
     )
 
 
-def breakout_label(previous_trend: Column, trend: Column) -> Column:
-    """The rule 1 or rule 5 label of a row with price patterns, or null."""
-    direction, today = turn(previous_trend, trend), F.col("_side")
-    return F.when(
-        F.col("_broke_through"),
-        F.when((today > 0) & (direction == BULLISH), BREAKOUT_BUY).when(
-            (today < 0) & (direction == BEARISH), BREAKOUT_SELL
-        ),
-    )
+def is_breakout_sql(previous_direction: str, direction: str) -> str:
+    """Whether a row with price patterns meets rule 1 or 5, given the directions of its trend."""
+    return f"_broke_through AND {direction} - {previous_direction} = _side"
 
 
-def false_break_label(trend: Column) -> Column:
-    """The rule 2 or rule 6 label of a row with price patterns, or null."""
-    today = F.col("_side")
-    return F.when(
-        F.col("_break_days").isNotNull(),
-        F.when((today > 0) & (trend == UP), FALSE_BREAK_BUY).when(
-            (today < 0) & (trend == DOWN), FALSE_BREAK_SELL
-        ),
-    )
+def is_false_break_sql(direction: str) -> str:
+    """Whether a row with price patterns meets rule 2 or 6, given the direction of its trend."""
+    return f"_break_days IS NOT NULL AND {direction} = _side"
 
 
 def with_findings(
-    prices: DataFrame, name: str, paired: bool = True, series: WindowSpec | None = None
+    prices: DataFrame, name: str, paired: bool = True, series: str = BY_DATE
 ) -> DataFrame:
-    """Add a struct of the row's `breakout` and `false_break` labels and what they rest on.
+    """Add a struct of the row's `breakout` and `false_break` labels and its `tolerance_days`.
 
     No row is dropped, so the result still serves work that counts all of a symbol's days.
     """
-    series = series or by_date()
-    included = F.col("trend").isNotNull() if paired else F.lit(True)
-    # Wrapping the label tells an included row without one from a row that is to be looked across.
-    wrapped = F.when(F.col("_side").isNotNull(), F.struct("trend"))
-    trend, previous_trend = F.col("trend"), F.col("_previous")["trend"]
-    findings = record(
-        breakout=breakout_label(previous_trend, trend),
-        false_break=false_break_label(trend),
-        previous_trend=previous_trend,
-        tolerance_days=F.col("_break_days"),
-    )
+    included = "trend IS NOT NULL" if paired else "true"
+    direction = f"coalesce({direction_sql('trend')}, {_NO_DIRECTION})"
+    findings = f"""struct(
+        CASE WHEN {is_breakout_sql("_previous", "_direction")}
+            THEN if(_side > 0, '{BREAKOUT_BUY}', '{BREAKOUT_SELL}') END AS breakout,
+        CASE WHEN {is_false_break_sql("_direction")}
+            THEN if(_side > 0, '{FALSE_BREAK_BUY}', '{FALSE_BREAK_SELL}') END AS false_break,
+        _break_days AS tolerance_days)"""
     return (
-        with_price_patterns(prices, included, series)
-        .withColumn("_previous", wrapped)
-        .withColumn("_previous", earlier("_previous", 1, series))
-        .withColumn(name, findings)
-        .drop("_side", "_broke_through", "_break_days", "_previous")
+        with_sql(prices, {"_direction": direction})
+        .transform(with_price_patterns, included, series)
+        .transform(with_sql, {name: findings})
+        .drop("_side", "_broke_through", "_break_days", "_direction", "_previous")
     )
 
 
@@ -178,20 +164,15 @@ def with_leading_signal(prices: DataFrame) -> DataFrame:
     return with_findings(prices, "_found").withColumn("buy_or_sell", leading).drop("_found")
 
 
-def all_signals(prices: DataFrame, series: WindowSpec | None = None) -> DataFrame:
+def all_signals(prices: DataFrame, series: str = BY_DATE) -> DataFrame:
     """One row per signal of any of the four rules, with the other columns of its day."""
-    found = F.col("_found")
-    signals = (
-        F.when(label.isNotNull(), record(buy_or_sell=label, tolerance_days=days))
-        for label, days in [
-            (found["breakout"], None),
-            (found["false_break"], found["tolerance_days"]),
-        ]
-    )
+    signals = """stack(2, _found.breakout, NULL, _found.false_break, _found.tolerance_days)
+        AS (buy_or_sell, tolerance_days)"""
     return (
         with_findings(prices, "_found", series=series)
-        .where(F.coalesce(found["breakout"], found["false_break"]).isNotNull())
-        .select(*prices.columns, row_per_record(signals))
+        .where("coalesce(_found.breakout, _found.false_break) IS NOT NULL")
+        .selectExpr("* EXCEPT (_found)", signals)
+        .where("buy_or_sell IS NOT NULL")
         .withColumnRenamed("trade_date", "signal_date")
     )
 
@@ -207,52 +188,49 @@ def detect(
 ) -> DataFrame:
     """The signals of several detectors from one pass, told apart by the column `detector`.
 
-    `tolerance` is the exact length of the false breaks wanted; None gives all lengths.
+    `tolerance` is the exact length of the false breaks wanted; None gives all lengths. Breakouts
+    come with their `previous_trend`, and false breaks with their `tolerance_days`.
     """
     labels, signals = [], []
     for detector in detectors:
         detector.check_tolerance(tolerance)
-        name = "_paired" if detector.paired else "_buy_only"
-        if name not in prices.columns:
-            prices = with_findings(prices, name, detector.paired)
-        found = F.col(name)
-        label = _label_of(detector, found, tolerance)
-        signal = record(
-            detector=detector.job_name,
-            buy_or_sell=label,
-            previous_trend=found["previous_trend"],
-            tolerance_days=F.when(F.lit(detector.takes_tolerance), found["tolerance_days"]),
-        )
+        found = "_paired" if detector.paired else "_buy_only"
+        if found not in prices.columns:
+            prices = with_findings(prices, found, detector.paired)
+        label, days = _finding_sql(detector, found, tolerance)
         labels.append(label)
-        signals.append(F.when(label.isNotNull(), signal))
-    return prices.where(F.coalesce(*labels).isNotNull()).select(
-        "stock_code",
-        F.col("trade_date").alias("signal_date"),
-        "close_price",
-        "ma20",
-        "trend",
-        row_per_record(signals),
+        signals.append(f"'{detector.job_name}', {label}, {days}")
+    turned_from = label_sql(f"{direction_sql('trend')} - {SIDE}")
+    return (
+        prices.where(f"coalesce({', '.join(labels)}) IS NOT NULL")
+        .selectExpr(
+            "stock_code",
+            "trade_date AS signal_date",
+            "close_price",
+            "ma20",
+            "trend",
+            f"stack({len(signals)}, {', '.join(signals)}) AS (detector, buy_or_sell, tolerance_days)",
+        )
+        .where("buy_or_sell IS NOT NULL")
+        .selectExpr("*", f"if(tolerance_days IS NULL, {turned_from}, NULL) AS previous_trend")
     )
 
 
-def _label_of(detector: Detector, found: Column, tolerance: int | None) -> Column:
-    label = found["false_break" if detector.takes_tolerance else "breakout"]
-    if not detector.paired:
-        label = F.when(label.isin(*BUYS), label)
-    if detector.takes_tolerance and tolerance is not None:
-        label = F.when(found["tolerance_days"] == tolerance, label)
-    return label
+def _finding_sql(detector: Detector, found: str, tolerance: int | None) -> tuple[str, str]:
+    """The label and the length that a detector reports from a struct of findings."""
+    wanted = "true" if detector.paired else "close_price > ma20"
+    if not detector.takes_tolerance:
+        return f"if({wanted}, {found}.breakout, NULL)", "int(NULL)"
+    if tolerance is not None:
+        wanted += f" AND {found}.tolerance_days = {tolerance}"
+    return f"if({wanted}, {found}.false_break, NULL)", f"{found}.tolerance_days"
 
 
 def run_detector(
     prices: DataFrame, detector: Detector, tolerance: int | None = None, code: str | None = None
 ) -> DataFrame:
-    """One detector's signals in its own columns, each symbol's newest first."""
-    return (
-        detect(for_symbol(prices, code), (detector,), tolerance)
-        .sortWithinPartitions("stock_code", F.desc("signal_date"))
-        .select(*(F.col(source).alias(name) for name, source in detector.columns.items()))
-    )
+    """One detector's signals for one symbol or all, each symbol's newest first."""
+    return detector.result(detect(for_symbol(prices, code), (detector,), tolerance))
 
 
 def breakout_buys(prices: DataFrame, code: str | None = None) -> DataFrame:
@@ -286,22 +264,20 @@ def recent_signals(signals: DataFrame, *variants: str, count: int = REPORT_ROWS)
 
 def signal_evidence(prices: DataFrame) -> DataFrame:
     """The side flags, trailing counts and earlier prices behind the rules, for every day."""
-    series = by_date()
-    trailing = series.rowsBetween(-BREAKOUT_ROWS, -1)
-    flagged = prices.where("ma20 IS NOT NULL").select(
-        *BAR_KEY,
-        "close_price",
-        "ma20",
-        side().eqNullSafe(-1).cast("int").alias("below_flag"),
-        side().eqNullSafe(1).cast("int").alias("above_flag"),
+    sides = {"below": -1, "above": 1}
+    trailing = f"{BY_DATE} ROWS BETWEEN {BREAKOUT_ROWS} PRECEDING AND 1 PRECEDING"
+    flags = (f"int({SIDE} <=> {side}) AS {name}_flag" for name, side in sides.items())
+    counts = (
+        f"int(sum({name}_flag) OVER ({trailing})) AS prev{BREAKOUT_ROWS}_{name}" for name in sides
     )
-    return flagged.select(
-        "*",
-        F.sum("below_flag").over(trailing).cast("int").alias(f"prev{BREAKOUT_ROWS}_below"),
-        F.sum("above_flag").over(trailing).cast("int").alias(f"prev{BREAKOUT_ROWS}_above"),
-        *(
-            F.lag(column, back).over(series).alias(f"prev_{name}_{back}")
-            for back in range(1, _FALSE_BREAK_ROWS_BACK + 1)
-            for name, column in [("close", "close_price"), ("ma20", "ma20")]
-        ),
+    # The longest false break is framed by one row before it and one between it and today.
+    lags = (
+        f"lag({column}, {back}) OVER ({BY_DATE}) AS prev_{name}_{back}"
+        for back in range(1, max(TOLERANCES) + 3)
+        for name, column in [("close", "close_price"), ("ma20", "ma20")]
+    )
+    return (
+        prices.where("ma20 IS NOT NULL")
+        .selectExpr(*BAR_KEY, "close_price", "ma20", *flags)
+        .selectExpr("*", *counts, *lags)
     )

@@ -3,22 +3,25 @@
 from pyspark.sql import DataFrame
 
 from trendmill.functions.text import WHITE_SPACE
-from trendmill.operators.signals import DETECTORS, Detector, run_detector
+from trendmill.operators.signals import DETECTORS, Detector, detect, run_detector
+from trendmill.session import checkpointed
 
 
-def register_detectors(prices: DataFrame) -> None:
+def register_detectors(prices: DataFrame, precompute: bool = False) -> None:
     """Let the session's SQL call the four detectors on `prices`, which must have `ma20`.
 
-        SELECT * FROM breakout_buys('0000777')
+        SELECT * FROM breakout_buys('0050')
         SELECT * FROM false_break_signals(tolerance => 2)
 
     A code that is null or left out means all symbols, and such a tolerance means all lengths. Each
-    function filters a view of the DataFrame detector, so the rules are defined only once, and the
-    symbol filter still reaches the scan.
+    function filters a view of the DataFrame detector, so the rules are defined only once, and a
+    symbol filter still reaches the scan. For many calls, `precompute` finds all signals in one pass.
     """
+    detected = checkpointed(detect(prices)) if precompute else None
     for detector in DETECTORS:
         view = f"all_{detector.function_name}"
-        run_detector(prices, detector).createOrReplaceTempView(view)
+        signals = detector.result(detected) if precompute else run_detector(prices, detector)
+        signals.createOrReplaceTempView(view)
         prices.sparkSession.sql(_definition(detector, view))
 
 

@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from trendmill.functions.binding import with_columns_once
+from trendmill.functions.columns import with_columns_once
 from trendmill.functions.dates import iso_date
 from trendmill.functions.numbers import GROUPED, PLAIN
 from trendmill.functions.text import strip
@@ -22,7 +22,7 @@ def _typed_key() -> dict[str, Column]:
 
 
 def _typed(staged: DataFrame) -> DataFrame:
-    values = {name: _NOTATIONS[name].read(F.col(name), VALUE_TYPES[name]) for name in BAR_VALUES}
+    values = {name: _NOTATIONS[name].read(name, VALUE_TYPES[name]) for name in BAR_VALUES}
     return with_columns_once(
         staged.withColumn("cells", F.struct(*BAR_KEY, *BAR_VALUES)), _typed_key() | values
     )
@@ -33,7 +33,7 @@ def _constraints() -> Sequence[Constraint]:
         Constraint("trade_date", "bad_date", F.col("trade_date").isNull()),
         *code_constraints(),
         *(
-            Constraint(name, "overflow", notation.overflows(F.col("cells")[name], F.col(name)))
+            Constraint(name, "overflow", notation.overflows(f"cells.{name}", name))
             for name, notation in _NOTATIONS.items()
         ),
     ]

@@ -1,23 +1,22 @@
-"""Trend labels from the recent steps of a moving average, and summaries of stored labels."""
+"""Trend labels from the recent steps of a moving average, and summaries of stored labels.
+
+A label's direction is 1 for up, -1 for down and 0 for flat.
+"""
 
 from collections.abc import Sequence
-from functools import reduce
 from itertools import pairwise
-from operator import add
 
-from pyspark.sql import Column, DataFrame, Window, WindowSpec
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from trendmill.arguments import DEFAULT_TREND, TrendSettings
-from trendmill.functions.series import by_date, compare, earlier, so_far
+from trendmill.functions.columns import with_sql
+from trendmill.functions.series import BY_DATE, by_date, compare_sql, earlier_sql, so_far
 from trendmill.functions.text import null_if_empty
 from trendmill.labels import DOWN, FLAT, TRENDS, UP
 from trendmill.operators.averages import with_moving_averages
 from trendmill.schemas import AVERAGES, BAR_KEY, DATE, INT, SPANS, TEXT, schema_of
 
-BULLISH = "bullish"
-BEARISH = "bearish"
-
 TREND_SUMMARY = schema_of(
     stock_code=TEXT,
     moving_average=TEXT,
@@ -32,95 +31,82 @@ TREND_SUMMARY = schema_of(
     trend=TEXT,
 )
 
-_DIRECTIONS = {"up": 1, "down": -1}
 
+def direction_sql(label: str) -> str:
+    """The direction of a label; null for any other text."""
+    return f"CASE {label} WHEN '{UP}' THEN 1 WHEN '{DOWN}' THEN -1 WHEN '{FLAT}' THEN 0 END"
 
-def trend_label(up_days: Column, down_days: Column, decision: Column | int) -> Column:
-    """The label for counts of rises and falls. Rises win if both suffice; null counts give null."""
-    return (
-        F.when(up_days >= decision, UP)
-        .when(down_days >= decision, DOWN)
-        .when(up_days.isNotNull(), FLAT)
-    )
 
+def label_sql(direction: str) -> str:
+    """The label of a direction."""
+    return f"get(array('{DOWN}', '{FLAT}', '{UP}'), {direction} + 1)"
 
-def turn(previous: Column, current: Column) -> Column:
-    """BULLISH or BEARISH for a move to the next label up or down. A direct reversal is neither."""
-    upward = ((previous == DOWN) & (current == FLAT)) | ((previous == FLAT) & (current == UP))
-    downward = ((previous == UP) & (current == FLAT)) | ((previous == FLAT) & (current == DOWN))
-    return F.when(upward, BULLISH).when(downward, BEARISH)
 
+def decide_sql(up_days: str, down_days: str, decision: str | int) -> str:
+    """The direction for counts of rises and falls. Rises win if both suffice. Nulls give null."""
+    return f"""CASE WHEN {up_days} >= {decision} THEN 1
+        WHEN {down_days} >= {decision} THEN -1
+        WHEN {up_days} IS NOT NULL THEN 0 END"""
 
-def with_steps(
-    prices: DataFrame, averages: Sequence[str], series: WindowSpec | None = None
-) -> DataFrame:
+
+def trend_label(decision: str | int) -> Column:
+    """The label for a row's `up_days` and `down_days`."""
+    return F.expr(label_sql(decide_sql("up_days", "down_days", decision)))
+
+
+def with_steps(prices: DataFrame, averages: Sequence[str], series: str = BY_DATE) -> DataFrame:
     """Add `<average>_step`: 1, -1 or 0 as it rose, fell or held since the last row that has it."""
-    series = series or by_date()
-    previous = prices.withColumns({f"{name}_step": earlier(name, 1, series) for name in averages})
-    return previous.withColumns(
-        {f"{name}_step": compare(F.col(name), F.col(f"{name}_step")) for name in averages}
-    )
+    previous = with_sql(prices, {f"{name}_step": earlier_sql(name, 1, series) for name in averages})
+    return with_sql(previous, {f"{name}_step": compare_sql(name, f"{name}_step") for name in averages})
 
 
 def with_step_counts(
-    prices: DataFrame,
-    averages: Sequence[str],
-    lookbacks: Sequence[int],
-    series: WindowSpec | None = None,
+    prices: DataFrame, averages: Sequence[str], lookbacks: Sequence[int], series: str = BY_DATE
 ) -> DataFrame:
     """Add the steps, and `<average>_up<lookback>` and `<average>_down<lookback>`.
 
     These count the rises and falls within the last `lookback` rows that have the average, so among
     `lookback - 1` steps at most. They are null where the average is.
     """
-    series = series or by_date()
     tallies = {
-        f"{name}_{direction}": F.when(
-            F.col(name).isNotNull(), F.count_if(F.col(f"{name}_step") == step).over(so_far(series))
-        )
+        f"{name}_{way}": f"""CASE WHEN {name} IS NOT NULL
+            THEN int(count_if({name}_step = {step}) OVER ({series} ROWS UNBOUNDED PRECEDING)) END"""
         for name in averages
-        for direction, step in _DIRECTIONS.items()
+        for way, step in [("up", 1), ("down", -1)]
     }
     counts = {
-        f"{tally}{lookback}": (
-            F.col(tally) - F.coalesce(earlier(tally, lookback - 1, series), F.lit(0))
-        ).cast("int")
+        f"{tally}{lookback}": f"{tally} - zeroifnull({earlier_sql(tally, lookback - 1, series)})"
         for tally in tallies
         for lookback in lookbacks
     }
     stepped = with_steps(prices, averages, series)
-    return stepped.withColumns(tallies).withColumns(counts).drop(*tallies)
+    return with_sql(with_sql(stepped, tallies), counts).drop(*tallies)
 
 
-def counted_trend(average: str, lookback: int, decision: int) -> Column:
-    """The label given by the counts that `with_step_counts` added."""
-    up_days, down_days = (F.col(f"{average}_{direction}{lookback}") for direction in _DIRECTIONS)
-    return trend_label(up_days, down_days, decision)
+def counted_direction_sql(average: str, lookback: int, decision: int) -> str:
+    """The direction given by the counts that `with_step_counts` added."""
+    return decide_sql(f"{average}_up{lookback}", f"{average}_down{lookback}", decision)
 
 
 def with_trend(
-    prices: DataFrame, settings: TrendSettings = DEFAULT_TREND, series: WindowSpec | None = None
+    prices: DataFrame, settings: TrendSettings = DEFAULT_TREND, series: str = BY_DATE
 ) -> DataFrame:
     """Label every row afresh: set `trend`, and add `ma_step`, `up_days` and `down_days`."""
     average, lookback = settings.column, settings.lookback
-    return (
-        with_step_counts(prices, [average], [lookback], series)
-        .withColumn("trend", counted_trend(average, lookback, settings.decision))
-        .withColumnsRenamed(
-            {
-                f"{average}_step": "ma_step",
-                f"{average}_up{lookback}": "up_days",
-                f"{average}_down{lookback}": "down_days",
-            }
-        )
-    )
+    names = {
+        f"{average}_step": "ma_step",
+        f"{average}_up{lookback}": "up_days",
+        f"{average}_down{lookback}": "down_days",
+    }
+    counted = with_step_counts(prices, [average], [lookback], series).withColumnsRenamed(names)
+    return counted.withColumn("trend", trend_label(settings.decision))
 
 
 def with_indicators(
     bars: DataFrame,
     settings: TrendSettings = DEFAULT_TREND,
     spans: Sequence[int] = SPANS,
-    series: WindowSpec | None = None,
+    series: str = BY_DATE,
 ) -> DataFrame:
     """Set `trend` and the averages from the closes alone: those of `spans` and of `settings`."""
     prices = with_moving_averages(bars, sorted({*spans, settings.span}), series)
@@ -145,16 +131,14 @@ def relabel(bars: DataFrame, settings: TrendSettings, chosen: Column) -> DataFra
 def trend_board(prices: DataFrame, settings: TrendSettings = DEFAULT_TREND) -> DataFrame:
     """Each day's trend on all six averages, and whether they are stacked in order of length."""
     lookback, decision = settings.lookback, settings.decision
-    orders = [compare(F.col(fast), F.col(slow)) for fast, slow in pairwise(AVERAGES)]
-    stacking = F.col("_stacking")
-    counted = with_step_counts(prices, AVERAGES, [lookback])
-    return counted.withColumn("_stacking", reduce(add, orders)).select(
-        *BAR_KEY,
-        *(counted_trend(name, lookback, decision).alias(f"trend_{name}") for name in AVERAGES),
-        F.when(stacking == len(orders), BULLISH)
-        .when(stacking == -len(orders), BEARISH)
-        .when(stacking.isNotNull(), "mixed")
-        .alias("alignment"),
+    trends = (
+        f"{label_sql(counted_direction_sql(name, lookback, decision))} AS trend_{name}"
+        for name in AVERAGES
+    )
+    orders = [compare_sql(fast, slow) for fast, slow in pairwise(AVERAGES)]
+    stacking = f"({' + '.join(orders)}) DIV {len(orders)}"
+    return with_step_counts(prices, AVERAGES, [lookback]).selectExpr(
+        *BAR_KEY, *trends, f"elt(int({stacking}) + 2, 'bearish', 'mixed', 'bullish') AS alignment"
     )
 
 
@@ -193,9 +177,7 @@ def latest_trend(prices: DataFrame, settings: TrendSettings, *latest: Column) ->
             *latest,
         )
     )
-    return counts.withColumn(
-        "trend", trend_label(F.col("up_days"), F.col("down_days"), settings.decision)
-    )
+    return counts.withColumn("trend", trend_label(settings.decision))
 
 
 def trend_summary(prices: DataFrame, settings: TrendSettings) -> DataFrame:
@@ -216,12 +198,17 @@ def trend_summary(prices: DataFrame, settings: TrendSettings) -> DataFrame:
 
 
 def trend_transitions(prices: DataFrame) -> DataFrame:
-    """The days on which the stored label changed, among rows that have `ma20` and a label."""
+    """The days on which the stored label changed, among rows that have `ma20` and a label.
+
+    The `turn` is bullish or bearish for a move to the next label up or down. A direct reversal is
+    neither.
+    """
+    move = f"{direction_sql('trend')} - {direction_sql('previous_trend')}"
     return (
         prices.where("ma20 IS NOT NULL AND trend IS NOT NULL")
         .select(*BAR_KEY, F.lag("trend").over(by_date()).alias("previous_trend"), "trend")
         .where("trend <> previous_trend")
-        .withColumn("turn", turn(F.col("previous_trend"), F.col("trend")))
+        .selectExpr("*", f"CASE {move} WHEN 1 THEN 'bullish' WHEN -1 THEN 'bearish' END AS turn")
     )
 
 

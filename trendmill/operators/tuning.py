@@ -4,145 +4,127 @@ Every candidate is tried in the same pass over the prices.
 """
 
 from collections.abc import Sequence
-from itertools import accumulate
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from trendmill.functions.records import record
-from trendmill.functions.series import before, by_date, whole
-from trendmill.labels import (
-    BREAKOUT_BUY,
-    BREAKOUT_SELL,
-    DOWN,
-    FALSE_BREAK_BUY,
-    FALSE_BREAK_SELL,
-    FLAT,
-    TRENDS,
-    UP,
-)
+from trendmill.functions.columns import record, with_sql
+from trendmill.functions.series import before, by_date, series_sql, whole
+from trendmill.labels import TRENDS
 from trendmill.operators.averages import row_per_average
 from trendmill.operators.keyed import first_row
 from trendmill.operators.outcomes import forward_returns
 from trendmill.operators.signals import (
+    SIDE,
     TOLERANCES,
-    breakout_label,
-    false_break_label,
-    side,
+    is_breakout_sql,
+    is_false_break_sql,
     with_price_patterns,
 )
-from trendmill.operators.trend import counted_trend, trend_label, with_step_counts, with_steps
+from trendmill.operators.trend import (
+    counted_direction_sql,
+    decide_sql,
+    direction_sql,
+    with_step_counts,
+    with_steps,
+)
 from trendmill.schemas import SPANS
 
 # Pairs of lookback and decision days, from quick to slow.
 SWEEP_SETTINGS = ((3, 2), (5, 2), (5, 3), (10, 6), (20, 14))
 
-_LABEL_COUNTS = {"up_rows": UP, "down_rows": DOWN, "flat_rows": FLAT}
-_BREAKOUT_COUNTS = {"rule1_buys": BREAKOUT_BUY, "rule5_sells": BREAKOUT_SELL}
-_FALSE_BREAK_COUNTS = {"rule2_buys": FALSE_BREAK_BUY, "rule6_sells": FALSE_BREAK_SELL}
+_PER_AVERAGE = series_sql("span")
+_SETTING = ("span", "lookback_period", "decision_days")
 
 
 def sweep_trend_settings(
     prices: DataFrame, settings: Sequence[tuple[int, int]] = SWEEP_SETTINGS
 ) -> DataFrame:
-    """For each average and setting, how it labels the market and how many signals follow."""
-    series = by_date("span")
+    """For each average and setting, how it labels the market and how many signals follow.
+
+    Rows are first counted by the few situations they can be in. Only those meet the rules.
+    """
     lookbacks = sorted({lookback for lookback, _ in settings})
-    names = {f"trend_{lookback}_{decision}": (lookback, decision) for lookback, decision in settings}
-    values = row_per_average(prices, "close_price", "ma20")
-    labelled = with_step_counts(values, ["ma_value"], lookbacks, series).withColumns(
-        {name: counted_trend("ma_value", *setting) for name, setting in names.items()}
-    )
-    patterned = with_price_patterns(labelled, F.lit(True), series).withColumns(
-        {
-            f"previous_{name}": F.last(
-                F.when(F.col("ma20").isNotNull(), F.col(name)), ignorenulls=True
-            ).over(before(series))
-            for name in names
-        }
+    directions = ", ".join(counted_direction_sql("ma_value", *setting) for setting in settings)
+    situations = (
+        row_per_average(prices, "close_price", "ma20")
+        .transform(with_step_counts, ["ma_value"], lookbacks, _PER_AVERAGE)
+        .transform(with_sql, {"_direction": f"array({directions})"})
+        .transform(with_price_patterns, "true", _PER_AVERAGE)
+        .groupBy("span", "_direction", "_previous", "_side", "_broke_through", "_break_days")
+        .count()
+        .select("*", F.posexplode("_direction").alias("position", "direction"))
     )
-    outcomes = (
-        record(
-            lookback_period=lookback,
-            decision_days=decision,
-            trend=F.col(name),
-            breakout=breakout_label(F.col(f"previous_{name}"), F.col(name)),
-            false_break=false_break_label(F.col(name)),
-        )
-        for name, (lookback, decision) in names.items()
+    breakout = is_breakout_sql("_previous[position]", "direction")
+    false_break = is_false_break_sql("direction")
+    conditions = {
+        "up_rows": "direction > 0",
+        "down_rows": "direction < 0",
+        "flat_rows": "direction = 0",
+        "rule1_buys": f"{breakout} AND _side > 0",
+        "rule5_sells": f"{breakout} AND _side < 0",
+        "rule2_buys": f"{false_break} AND _side > 0",
+        "rule6_sells": f"{false_break} AND _side < 0",
+    }
+    counts = situations.groupBy("span", "position").agg(
+        *(F.expr(f"sum(if({met}, count, 0)) AS {name}") for name, met in conditions.items())
     )
-    # One blank row per candidate keeps those in the result for which no history is long enough.
-    candidates = (
-        record(span=span, lookback_period=lookback, decision_days=decision)
-        for span in SPANS
-        for lookback, decision in settings
+    days = (
+        record(position=position, lookback_period=lookback, decision_days=decision)
+        for position, (lookback, decision) in enumerate(settings)
     )
-    blanks = prices.sparkSession.range(1).select(F.inline(F.array(*candidates)))
-    counted = {"trend": _LABEL_COUNTS, "breakout": _BREAKOUT_COUNTS, "false_break": _FALSE_BREAK_COUNTS}
     return (
-        patterned.select("span", F.inline(F.array(*outcomes)))
-        .unionByName(blanks, allowMissingColumns=True)
-        .groupBy("span", "lookback_period", "decision_days")
-        .agg(
-            *(
-                F.count_if(F.col(column) == label).alias(name)
-                for column, labels in counted.items()
-                for name, label in labels.items()
-            )
-        )
-        .withColumn("span", F.concat(F.lit("MA"), "span"))
-        .withColumnRenamed("span", "moving_average")
+        prices.sparkSession.tvf.inline(F.array(*days))
+        .withColumn("span", F.explode(F.lit(list(SPANS))))
+        .join(counts, ["span", "position"], "left")
+        .fillna(0)
+        .selectExpr("'MA' || span AS moving_average", *_SETTING[1:], *conditions)
     )
 
 
 def fit_trend_settings(prices: DataFrame, max_lookback: int = 10) -> DataFrame:
-    """Per symbol, the settings that reproduce most of its stored labels; the simplest on a tie."""
-    series = by_date("span")
-    stepped = with_steps(row_per_average(prices, "trend"), ["ma_value"], series)
-    lags = {
-        f"_step{back}": F.lag("ma_value_step", back).over(series) for back in range(max_lookback - 1)
-    }
-    counts = {
-        f"{direction}{lookback}": count
-        for direction, step in [("up", 1), ("down", -1)]
-        for lookback, count in enumerate(
-            accumulate(F.col(name).eqNullSafe(step).cast("int") for name in lags), start=2
-        )
+    """Per symbol, the settings that reproduce most of its stored labels; the simplest on a tie.
+
+    Rows with the same recent steps and label are counted first, and then judged together.
+    """
+    steps = {
+        f"step{back}": f"lag(ma_value_step, {back}) OVER ({_PER_AVERAGE})"
+        for back in range(max_lookback - 1)
     }
-    scores = (
-        record(
-            lookback_period=lookback,
-            decision_days=decision,
-            matched_rows=F.count_if(
-                trend_label(F.col(f"up{lookback}"), F.col(f"down{lookback}"), decision)
-                == F.col("trend")
-            ),
-        )
-        for lookback in range(2, max_lookback + 1)
-        for decision in range(1, lookback)
+
+    def among(lookback: int, step: int) -> str:
+        return " + ".join(f"int({name} <=> {step})" for name in list(steps)[: lookback - 1])
+
+    windows = ", ".join(
+        f"struct({days} AS lookback_period, {among(days, 1)} AS ups, {among(days, -1)} AS downs)"
+        for days in range(2, max_lookback + 1)
     )
-    is_labelled = F.col("trend").isin(*TRENDS)
-    scored = (
-        stepped.withColumns(lags)
-        .where(is_labelled)
-        .withColumns(counts)
-        .groupBy("stock_code", "span")
-        .agg(F.array(*scores).alias("scores"))
-        .select("stock_code", "span", F.inline("scores"))
+    agrees = f"{decide_sql('ups', 'downs', 'decision_days')} = stored"
+    labelled = with_sql(prices, {"stored": direction_sql("trend")})
+    scores = (
+        with_steps(row_per_average(labelled, "stored"), ["ma_value"], _PER_AVERAGE)
+        .transform(with_sql, steps)
+        .where("stored IS NOT NULL")
+        .groupBy("stock_code", "span", "stored", *steps)
+        .count()
+        .selectExpr("*", f"inline(array({windows}))")
+        .groupBy("stock_code", "span", "stored", "lookback_period", "ups", "downs")
+        .agg(F.sum("count").alias("count"))
+        .selectExpr("*", "explode(sequence(1, lookback_period - 1)) AS decision_days")
+        .groupBy("stock_code", *_SETTING)
+        .agg(F.expr(f"sum(if({agrees}, count, 0)) AS matched_rows"))
     )
-    simplest = {"span": min(SPANS), "lookback_period": 2, "decision_days": 1}
-    best = first_row(scored, ["stock_code"], [F.desc("matched_rows"), *simplest])
+    best = first_row(scores, ["stock_code"], [F.desc("matched_rows"), *_SETTING])
     return (
-        prices.where(is_labelled)
+        labelled.where("stored IS NOT NULL")
         .groupBy("stock_code")
         .agg(F.count("*").alias("labelled_rows"))
         .join(best, "stock_code", "left")
-        .fillna({**simplest, "matched_rows": 0})
-        .select(
+        .fillna({"span": min(SPANS), "lookback_period": 2, "decision_days": 1, "matched_rows": 0})
+        .selectExpr(
             "stock_code",
-            F.concat(F.lit("MA"), "span").alias("moving_average"),
-            "lookback_period",
-            "decision_days",
+            "'MA' || span AS moving_average",
+            *_SETTING[1:],
             "labelled_rows",
             "matched_rows",
         )
@@ -154,7 +136,7 @@ def break_length_profile(prices: DataFrame) -> DataFrame:
     series, here = by_date(), F.col("_side")
     starts = (
         prices.where("ma20 IS NOT NULL")
-        .withColumn("_side", side())
+        .withColumn("_side", F.expr(SIDE))
         .withColumns(
             {
                 "_came_from": F.lag("_side").over(series),

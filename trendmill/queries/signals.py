@@ -64,7 +64,7 @@ FROM {sql.DETECTED} WHERE detector = 'rule2_6'
 
 def sql_signals(spark: SparkSession, data_dir: str) -> DataFrame:
     """The four detectors called by name from SQL, the false-break ones with a tolerance of 2."""
-    register_detectors(_prices(spark, data_dir))
+    register_detectors(_prices(spark, data_dir), precompute=True)
     return spark.sql(
         """
         SELECT 'rule1' AS detector, stock_code, buy_date AS signal_date, close_price, ma20,

@@ -24,6 +24,10 @@ class Folder:
     def is_file(self) -> bool:
         return self._files.isFile(self._path)
 
+    def file_count(self) -> int:
+        """The number of files at or below the path."""
+        return self._files.getContentSummary(self._path).getFileCount()
+
     def holds(self, relative_path: str) -> bool:
         return self._files.exists(self._path.suffix(f"/{relative_path}"))
 

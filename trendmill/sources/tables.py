@@ -18,6 +18,7 @@ INPUT_SCHEMAS = {
     "watchlist": schemas.WATCHLIST,
     "analysis_requests": schemas.ANALYSIS_REQUESTS,
 }
+_TEXT_TABLES = ("raw_payload", "staged_bars")
 
 
 def table_path(data_dir: str, name: str) -> str:
@@ -32,7 +33,20 @@ def read_files(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """One table from a folder of input tables."""
-    return read_files(spark, table_path(data_dir, name), INPUT_SCHEMAS[name])
+    return read_input(spark, table_path(data_dir, name), name)
+
+
+def read_input(spark: SparkSession, path: str, name: str) -> DataFrame:
+    """The input table of the given name, stored at `path`.
+
+    Text takes far longer to parse than to read. A table of text that came in too few files to keep
+    every core busy is therefore dealt out first.
+    """
+    rows = read_files(spark, path, INPUT_SCHEMAS[name])
+    cores = spark.sparkContext.defaultParallelism
+    if name in _TEXT_TABLES and Folder(spark, path).file_count() < cores:
+        return rows.repartition(cores)
+    return rows
 
 
 def stream_files(

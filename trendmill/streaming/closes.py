@@ -45,7 +45,7 @@ def changed_histories(
     rows ahead of the first change the consumer needs; None gives the whole history.
     """
     closes = _as_numbers(
-        updates.where(has_key()), epoch_micros(F.col("loaded_at")), F.col("update_id")
+        updates.where(has_key()), epoch_micros("loaded_at"), F.col("update_id")
     )
     if history is not None:
         closes = closes.union(_as_numbers(history, F.lit(_NOTHING), F.lit(_NOTHING)))
@@ -66,7 +66,7 @@ def unpack(histories: DataFrame) -> DataFrame:
     """A batch of `changed_histories` as a corrected history, with the day it `changed_from`."""
 
     def price(cents: str) -> Column:
-        return from_cents(F.nullif(cents, F.lit(_NOTHING)))
+        return from_cents(f"nullif({cents}, {_NOTHING})")
 
     days = F.inline(F.arrays_zip("day", "cents", "former_cents", "was_known"))
     return (
@@ -89,7 +89,7 @@ def _as_numbers(bars: DataFrame, loaded: Column, update_id: Column) -> DataFrame
         F.unix_date("trade_date").alias("day"),
         loaded.alias("loaded"),
         update_id.alias("update_id"),
-        F.coalesce(to_cents(F.col("close_price")), F.lit(_NOTHING)).alias("cents"),
+        F.coalesce(to_cents("close_price"), F.lit(_NOTHING)).alias("cents"),
     )
 
 
