@@ -27,8 +27,10 @@ from trendmill.session import checkpointed
 HORIZON = 20
 MOMENTUM_ROWS = (1, 5, 20, 60)
 
-# Outcomes are mostly noise, so weights are pulled toward zero until many signals speak for them.
-_PENALTY_PER_FIT = 200.0
+# Outcomes are mostly noise, so weights are pulled toward zero until the evidence well exceeds these
+# amounts. Months count apart from signals, because the signals of a month share one market move.
+_PRIOR_SIGNALS = 200
+_PRIOR_MONTHS = 20
 
 # Chances are given to this many places, which hides the order in which tasks summed the fit.
 _PLACES = 8
@@ -51,10 +53,12 @@ def train_outcome_model(
     )
     examples = checkpointed(_with_features(bars).withColumn("data_split", period))
     training = examples.where(split == TRAIN).withColumn("label", hit.cast("double"))
-    rows, hit_rate = training.agg(F.count("*"), F.avg("label")).first()
+    rows, months, hit_rate = training.agg(
+        F.count("*"), F.count_distinct(F.trunc("signal_date", "month")), F.avg("label")
+    ).first()
     model = None
     if rows and 0 < hit_rate < 1:
-        learner = LogisticRegression(regParam=_PENALTY_PER_FIT / rows)
+        learner = LogisticRegression(regParam=_PRIOR_SIGNALS / rows + _PRIOR_MONTHS / months)
         model = fit_and_save(learner, training, location)
 
     def log_loss(chance: Column, part: str) -> Column:
@@ -77,12 +81,14 @@ def score_signals(bars: DataFrame, location: str) -> DataFrame:
 
 
 def _with_features(bars: DataFrame) -> DataFrame:
-    """The kind of signal, and how the price had moved in its direction up to its day."""
+    """The kind of signal, and how the price had moved in its direction up to its day.
+
+    Whether it is a buy or a sell is left out: that would only learn the past drift of the market.
+    """
     moves = {f"_move{rows}": momentum(rows) for rows in MOMENTUM_ROWS}
     moves["_stretch"] = stretch()
     direction = F.when(is_buy(), 1.0).otherwise(-1.0)
     features = F.array(
-        direction,
         F.col("tolerance_days").isNull().cast("double"),
         F.zeroifnull("tolerance_days").cast("double"),
         *(direction * F.col(name) for name in moves),

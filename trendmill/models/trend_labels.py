@@ -57,8 +57,9 @@ def train_label_model(
 
 
 def predict_labels(bars: DataFrame, location: str) -> DataFrame:
-    """Label bars with the model that was saved at `location`."""
-    return _predict(load_model(location), _with_features(bars))
+    """Label bars, from their closes alone, with the model that was saved at `location`."""
+    examples = _with_features(bars.withColumn("trend", F.lit(None)))
+    return _predict(load_model(location), examples).select(*BAR_KEY, "predicted_trend")
 
 
 def _with_features(bars: DataFrame) -> DataFrame:

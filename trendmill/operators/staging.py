@@ -23,9 +23,8 @@ def _typed_key() -> dict[str, Column]:
 
 def _typed(staged: DataFrame) -> DataFrame:
     values = {name: _NOTATIONS[name].read(name, VALUE_TYPES[name]) for name in BAR_VALUES}
-    return with_columns_once(
-        staged.withColumn("cells", F.struct(*BAR_KEY, *BAR_VALUES)), _typed_key() | values
-    )
+    cells = F.struct("trade_date", "stock_code", *BAR_VALUES)
+    return with_columns_once(staged.withColumn("cells", cells), _typed_key() | values)
 
 
 def _constraints() -> Sequence[Constraint]:

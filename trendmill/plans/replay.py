@@ -32,6 +32,11 @@ def load_ledger(store: PriceStore) -> Table:
     return store.table("load_ledger", LEDGER, ["load_id"])
 
 
+def offences(store: PriceStore) -> DataFrame:
+    """The faulty bars and unanswered months for which loads were cancelled."""
+    return store.quarantined("cancelled_loads", all_runs=True).distinct()
+
+
 def replay_loads(store: PriceStore, responses: DataFrame) -> DataFrame:
     """Apply the loads that the ledger doesn't list yet, and return the price table.
 

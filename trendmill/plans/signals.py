@@ -18,24 +18,26 @@ def recompute_signals(store: PriceStore, settings: TrendSettings = DEFAULT_TREND
     return store.signals.publish(fresh_signals(store.prices.read(), settings))
 
 
+def newest_signals(bars: DataFrame, tolerance: int = DEFAULT_TOLERANCE) -> DataFrame:
+    """Each symbol's newest signals from every detector, judged by the stored trends."""
+    return recent_signals(detect(with_ma20(bars), tolerance=tolerance), "detector")
+
+
 def export_signals(bars: DataFrame, location: str, tolerance: int = DEFAULT_TOLERANCE) -> str:
     """Write each symbol's newest signals as JSON Lines, a folder per detector; return the path."""
-    return _write_by_detector(with_signal_json(_newest(bars, tolerance)), "json_text", location)
+    objects = with_signal_json(newest_signals(bars, tolerance))
+    return _write_by_detector(objects, "json_text", location)
 
 
 def write_signal_lines(
     bars: DataFrame, location: str, tolerance: int = DEFAULT_TOLERANCE
 ) -> DataFrame:
     """Write and return each symbol's newest signals as readable lines, a folder per detector."""
-    lines = with_signal_line(_newest(bars, tolerance))
+    lines = with_signal_line(newest_signals(bars, tolerance))
     lines = checkpointed(lines.select("detector", "stock_code", "recency", "report_line"))
     _write_by_detector(lines, "report_line", location)
     return lines
 
 
-def _newest(bars: DataFrame, tolerance: int) -> DataFrame:
-    return recent_signals(detect(with_ma20(bars), tolerance=tolerance), "detector")
-
-
 def _write_by_detector(rows: DataFrame, line: str, location: str) -> str:
     return write_lines(rows, line, location, order=["stock_code", "recency"], folders=["detector"])

@@ -1,6 +1,7 @@
 """Queries that load the landed responses, or say what a load would do."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from trendmill.operators import payloads
 from trendmill.plans import loads, replay
@@ -43,6 +44,24 @@ FROM {sql.averaged(sql.merged(_FEED))}
 """
 
 
+def load_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The faulty bars and unanswered months that a load would set aside, with their reasons."""
+    offered = payloads.load_offers(read_table(spark, data_dir, "raw_payload"), LOAD_MONTHS)
+    return payloads.faults(offered).withColumn("cells", F.array_join("cells", " | ", ""))
+
+
+LOAD_QUARANTINE_SQL = f"""
+SELECT load_id, stock_code, request_date, response_id, row_pos,
+    array_to_string([coalesce(cell, '') FOR cell IN cells], ' | ') AS cells, fault AS reason
+FROM {sql.parsed(sql.CHOSEN)} WHERE fault IS NOT NULL AND {_IN_LOAD_MONTHS}
+UNION ALL
+SELECT load_id, {sql.strip("stock_code")}, request_date,
+    first(response_id ORDER BY endpoint_rank, response_id), NULL, NULL, 'unanswered'
+FROM {sql.RESPONSES} WHERE {_IN_LOAD_MONTHS}
+GROUP BY load_id, stock_code, request_date HAVING NOT bool_or(usable)
+"""
+
+
 def load_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The size of each load, and whether the all-or-nothing rule accepts it."""
     responses = read_table(spark, data_dir, "raw_payload")

@@ -8,6 +8,7 @@ from trendmill.operators.averages import with_ma20
 from trendmill.operators.sql_functions import register_detectors
 from trendmill.plans import signals as jobs
 from trendmill.queries import sql_parts as sql
+from trendmill.schemas import SIGNALS
 from trendmill.session import scratch_folder
 from trendmill.sources.store import PriceStore
 from trendmill.sources.tables import read_table
@@ -124,6 +125,19 @@ _NEWEST = f"""(
     FROM {sql.DETECTED} WHERE coalesce(tolerance_days, 1) = 1 QUALIFY recency <= 10)"""
 
 
+def recent_signals(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each symbol's ten newest signals per detector as typed rows, false breaks lasting one day."""
+    newest = jobs.newest_signals(read_table(spark, data_dir, "daily_price"))
+    return newest.select("detector", "stock_code", "recency", *SIGNALS.names[1:])
+
+
+RECENT_SIGNALS_SQL = f"""
+SELECT detector, stock_code, recency, signal_date, buy_or_sell, close_price, ma20, trend,
+    tolerance_days
+FROM {_NEWEST}
+"""
+
+
 def export_signals_json(spark: SparkSession, data_dir: str) -> DataFrame:
     """Export each symbol's ten newest signals per detector as JSON; gives them as read back."""
     history = read_table(spark, data_dir, "daily_price")

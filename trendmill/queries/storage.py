@@ -18,8 +18,8 @@ def create_price_store(spark: SparkSession, data_dir: str) -> DataFrame:
     """Create the store and move the existing rows in; gives an account of what it holds."""
     store = PriceStore(spark, scratch_folder(spark, "create_price_store"))
     store.create()
-    history = read_table(spark, data_dir, "daily_price")
-    upserts.fill_store(store, history, read_table(spark, data_dir, "constituents"))
+    upserts.fill_table(store.prices, read_table(spark, data_dir, "daily_price"))
+    upserts.fill_table(store.constituents, read_table(spark, data_dir, "constituents"))
     return upserts.store_account(store)
 
 

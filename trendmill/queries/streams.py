@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from trendmill.queries import sql_parts as sql
 from trendmill.session import scratch_folder
-from trendmill.sources.tables import read_table, table_path
+from trendmill.sources.tables import table_path
 from trendmill.streaming.prices import MovingAverages, PriceUpsert, SignalAlerts, TrendSummary
 from trendmill.streaming.responses import FallbackMatches, FetchHealth, PayloadLoad
 
@@ -58,8 +58,8 @@ ORDER BY wait_micros, fallback_id
 
 def stream_price_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored history, kept current from the live feed of bars and corrections."""
-    history = read_table(spark, data_dir, "daily_price")
-    job = PriceUpsert(spark, scratch_folder(spark, "stream_price_upsert"), history)
+    location = scratch_folder(spark, "stream_price_upsert")
+    job = PriceUpsert(spark, location, table_path(data_dir, "daily_price"))
     return job.catch_up(table_path(data_dir, "price_updates")).drop("loaded_at")
 
 

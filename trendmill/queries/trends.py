@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from trendmill.arguments import TrendSettings
+from trendmill.arguments import DEFAULT_TREND, TrendSettings
 from trendmill.operators import trend
 from trendmill.operators.averages import with_ma20, with_moving_averages
 from trendmill.operators.constituents import current_symbols
@@ -34,6 +34,16 @@ def _newest_rows(span: int, count: int) -> str:
         QUALIFY recency <= {count})"""
 
 
+def latest_window(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The five newest 20-day averages behind each symbol's current trend, oldest first."""
+    prices = with_ma20(read_table(spark, data_dir, "daily_price"))
+    window = trend.latest_window(prices, DEFAULT_TREND.column, DEFAULT_TREND.lookback)
+    return window.select(*BAR_KEY, "recency", "ma20", "trend").sortWithinPartitions(*BAR_KEY)
+
+
+LATEST_WINDOW_SQL = f"SELECT stock_code, trade_date, recency, ma20, trend FROM {_newest_rows(20, 5)}"
+
+
 def _summary(span: int, lookback: int, decision: int, preferred_label: str) -> str:
     return f"""
     SELECT stock_code, 'MA{span}' AS moving_average, max(trade_date) AS selected_date,

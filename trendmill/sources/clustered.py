@@ -24,8 +24,8 @@ def write_clustered(bars: DataFrame, table: str, location: str, buckets: int | N
 
 
 def read_symbol(spark: SparkSession, table: str, code: str) -> DataFrame:
-    """One symbol's rows, oldest first."""
-    return for_symbol(spark.table(table), code).orderBy("trade_date")
+    """One symbol's rows, oldest first. They all lie in one bucket, so one task reads them."""
+    return for_symbol(spark.table(table), code).coalesce(1).sortWithinPartitions("trade_date")
 
 
 def with_positions(bars: DataFrame) -> DataFrame:

@@ -24,8 +24,9 @@ def write_staged_files(staged: DataFrame, folder: str) -> None:
 
 def read_staged_files(spark: SparkSession, *folders: str) -> DataFrame:
     """All batches in the folders, appended. A wrong header or a broken line fails the read."""
+    # With a null marker that never occurs, a quoted empty cell stays empty and a bare one is null.
     return (
         spark.read.schema(STAGED_BARS)
-        .options(**_DIALECT, multiLine=True, enforceSchema=False, mode="FAILFAST")
+        .options(**_DIALECT, nullValue="\0", multiLine=True, enforceSchema=False, mode="FAILFAST")
         .csv(list(folders))
     )

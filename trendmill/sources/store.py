@@ -1,6 +1,7 @@
 """The price store: Parquet tables that are replaced whole or not at all."""
 
 from collections.abc import Sequence
+from itertools import islice
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
@@ -106,12 +107,13 @@ class PriceStore:
         self._quarantines(source).add(counted.write.format("parquet"))
         return counts.get["rows"]
 
-    def quarantined(self, source: str) -> DataFrame:
-        """What the last run rejected from one source."""
-        latest = self._quarantines(source).latest()
-        if latest is None:
+    def quarantined(self, source: str, all_runs: bool = False) -> DataFrame:
+        """What the last run, or any run, rejected from one source."""
+        runs = islice(self._quarantines(source).newest_first(), None if all_runs else 1)
+        paths = [version.path for version in runs]
+        if not paths:
             raise LookupError(f"no run has screened {source} in {self.location}")
-        return self.spark.read.parquet(latest.path)
+        return self.spark.read.parquet(*paths)
 
     def _quarantines(self, source: str) -> Versions:
         return Versions(self.spark, self.path(f"quarantine/{source}"))

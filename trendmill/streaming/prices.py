@@ -27,7 +27,7 @@ from trendmill.schemas import (
     schema_of,
 )
 from trendmill.session import cached
-from trendmill.sources.tables import stream_files
+from trendmill.sources.tables import read_files, stream_files
 from trendmill.streaming.changelog import last_batch_wins
 from trendmill.streaming.closes import changed_histories, unpack
 from trendmill.streaming.job import StreamJob
@@ -46,12 +46,13 @@ LIVE_AVERAGES = schema_of(stock_code=TEXT, trade_date=DATE, close_price=PRICE, *
 
 
 class PriceUpsert(StreamJob):
-    """Keeps the price table, which starts as `history`, at the latest delivery of every bar."""
+    """Keeps the price table at the latest delivery of every bar, starting from `history_path`."""
 
     source_schema = PRICE_UPDATES
 
-    def __init__(self, spark: SparkSession, location: str, history: DataFrame | None = None):
+    def __init__(self, spark: SparkSession, location: str, history_path: str | None = None):
         super().__init__(spark, location)
+        history = None if history_path is None else read_files(spark, history_path, DAILY_PRICE)
         self.table = self.change_log("prices", LIVE_PRICES, _latest_with_trend, initial=history)
         self.quarantine = self.change_log("quarantine", schema_of(*PRICE_UPDATES, reason=TEXT))
 
