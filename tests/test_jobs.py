@@ -12,8 +12,9 @@ from trendmill.operators.trend import with_indicators
 from trendmill.plans import loads, replay, requests, signals, trends, upserts
 from trendmill.schemas import AVERAGES, BAR_KEY, DAILY_PRICE, RAW_PAYLOAD, WATCHLIST
 from trendmill.sources.staged_files import write_staged_files
-from trendmill.sources.store import PriceStore, Table
+from trendmill.sources.store import PriceStore
 from trendmill.sources.tables import read_table
+from trendmill.sources.versioned import Table
 
 SOUND = response(1, body(feed_row("113/01/06", "6")))
 FAULTY = response(2, body(feed_row("113/02/30"), feed_row("113/01/06", "7")), load_id=2)
@@ -28,7 +29,7 @@ def stop_at(monkeypatch, table_name):
     publish = Table.publish
 
     def stopping(table, *arguments, **options):
-        if table.versions.location.endswith(table_name):
+        if table.location.endswith(table_name):
             raise Stop
         return publish(table, *arguments, **options)
 
@@ -103,13 +104,13 @@ def test_a_stopped_replay_resumes_and_finished_loads_stay_finished(spark, store,
 
     everything = frame(spark, [SOUND, FAULTY, UNANSWERED, late], RAW_PAYLOAD)
     assert column(replay.replay_loads(store, everything), "close_price") == [6, 9]
-    verdicts = column(replay.load_ledger(store).read(), "verdict", "load_id")
+    verdicts = column(store.load_ledger.read(), "verdict", "load_id")
     assert verdicts == ["accepted", "accepted", "bad_rows", "unreachable"]
     assert tuples(replay.offences(store), "load_id", "reason") == [(2, "bad_date"), (3, "unanswered")]
 
-    writes = version_count(replay.replayed_prices(store))
+    writes = version_count(store.prices)
     replay.replay_loads(store, everything)
-    assert version_count(replay.replayed_prices(store)) == writes
+    assert version_count(store.prices) == writes
 
 
 def test_a_restarted_run_skips_its_finished_tables(spark, store, monkeypatch):
@@ -147,9 +148,10 @@ def test_batches_can_be_imported_in_any_order(spark, awkward_dir, tmp_path):
     write_staged_files(staged.where("batch_id >= 3"), late)
     at_once, piecemeal = (PriceStore(spark, str(tmp_path / name)) for name in "ab")
 
-    expected = tuples(upserts.import_staged_files(at_once, early, late))
-    upserts.import_staged_files(piecemeal, late)
-    assert tuples(upserts.import_staged_files(piecemeal, early)) == expected
+    upserts.import_staged_files(at_once, early, late)
+    for folder in (late, early, early):
+        upserts.import_staged_files(piecemeal, folder)
+    assert tuples(piecemeal.prices.read()) == tuples(at_once.prices.read()) != []
 
     rejected = at_once.quarantined("staged_bars").drop("reason")
     assert tuples(rejected) == tuples(staged.join(rejected, "row_id", "semi")) != []

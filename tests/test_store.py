@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from tests.support import bars, physical_plan, tuples
 from trendmill.operators.averages import with_ma20
-from trendmill.plans.upserts import fill_table
+from trendmill.plans.upserts import fill_table, merge_bars
 from trendmill.schemas import DAILY_PRICE, STORED_PRICES
 from trendmill.sources.clustered import read_symbol, write_clustered
 from trendmill.sources.jdbc import read_jdbc, write_jdbc
@@ -63,7 +63,7 @@ def test_a_failed_write_leaves_the_previous_table(spark, store, spoil):
 
 def test_a_half_written_version_is_never_read(spark, store):
     store.prices.publish(bars(spark, A=[1]))
-    unfinished = Path(store.prices.versions.location, "v000000002")
+    unfinished = Path(store.prices.location, "v000000002")
     unfinished.mkdir()
     # Made-up debris of a writer that died.
     (unfinished / "part-0.parquet").write_bytes(b"PAR1")
@@ -77,6 +77,23 @@ def test_a_reader_keeps_its_version_while_a_new_one_is_published(spark, store):
     assert closes(store) == [("A", 2)]
 
 
+def test_a_bucketed_table_rewrites_only_the_buckets_that_a_merge_touches(spark, store):
+    history = bars(spark, **{code: [1] for code in "ABCDEFGHIJKL"})
+    PriceStore(spark, store.location, buckets=4).prices.publish(history)
+    for code, close in [("A", 2), ("B", 3), ("A", 4), ("NEW", 5)]:
+        assert merge_bars(store, bars(spark, **{code: [close]})).written == 1
+        assert len(list(Path(store.prices.versions.latest().path).glob("bucket*"))) == 1
+    expected = [("A", 4), ("B", 3), *((code, 1) for code in "CDEFGHIJKL"), ("NEW", 5)]
+    assert closes(store) == expected
+
+    merge_bars(PriceStore(spark, store.location, buckets=3), bars(spark, A=[4]))
+    assert not store.prices.versions.latest().is_partial
+    assert closes(store) == expected
+
+    store.create(replace=True)
+    assert closes(store) == []
+
+
 def test_a_clustered_table_reads_one_bucket_and_needs_no_shuffle(spark, sample_dir, tmp_path):
     history, table = read_table(spark, sample_dir, "daily_price"), f"t{uuid.uuid4().hex}"
     write_clustered(history, table, str(tmp_path / "table"), buckets=16)

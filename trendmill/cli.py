@@ -42,6 +42,7 @@ def month(text: str) -> date:
 
 ARGUMENTS = {
     "store": dict(required=True, help="location of the price store"),
+    "buckets": dict(type=int, help="split the rows written into this many buckets of symbols"),
     "responses": dict(required=True, help="Parquet path of landed responses"),
     "updates": dict(required=True, help="Parquet path of delivered bars"),
     "watchlist": dict(required=True, help="Parquet path of the watchlist"),
@@ -95,7 +96,7 @@ def _settings(options: Options) -> TrendSettings:
 
 def _create(spark: SparkSession, options: Options) -> None:
     """Create the store's tables, and move existing rows in."""
-    store = _store(spark, options)
+    store = PriceStore(spark, options.store, buckets=options.buckets)
     store.create(options.replace)
     if options.history:
         upserts.fill_table(store.prices, read_input(spark, options.history, "daily_price"))
@@ -107,7 +108,7 @@ def _create(spark: SparkSession, options: Options) -> None:
 def _load(spark: SparkSession, options: Options) -> None:
     """Load responses and the watchlist, with moving averages."""
     report = loads.load_history(
-        _store(spark, options),
+        PriceStore(spark, options.store, buckets=options.buckets),
         _responses(spark, options),
         read_input(spark, options.watchlist, "watchlist"),
         _months(options),
@@ -154,7 +155,7 @@ def _snapshot(spark: SparkSession, options: Options) -> None:
 
 def _import(spark: SparkSession, options: Options) -> None:
     """Type, check and store back-fill batches."""
-    upserts.import_staged_files(_store(spark, options), *options.folders)
+    print(upserts.import_staged_files(_store(spark, options), *options.folders))
 
 
 def _trend(spark: SparkSession, options: Options) -> None:
@@ -217,8 +218,8 @@ def _print_first(lines: DataFrame) -> None:
 
 _TREND = "average lookback decision"
 COMMANDS: dict[str, tuple[Callable[[SparkSession, Options], None], str]] = {
-    "create": (_create, "store replace history constituents"),
-    "load": (_load, "store responses watchlist months snapshot-date strict"),
+    "create": (_create, "store buckets replace history constituents"),
+    "load": (_load, "store buckets responses watchlist months snapshot-date strict"),
     "reload": (_reload, "store responses months"),
     "replay": (_replay, "store responses"),
     "run-all": (_run_all, f"store responses run-id months {_TREND}"),

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from trendmill.models.components import connected_components, star_edges
 from trendmill.models.returns import as_series, daily_returns
 from trendmill.operators.skew import salted_join, with_running_total
-from trendmill.session import checkpointed, ship_with_tasks
+from trendmill.session import checkpointed, ship_with_tasks, shuffle_partitions
 
 ship_with_tasks(__name__)
 
@@ -71,7 +71,7 @@ def _links(series: DataFrame, min_correlation: float, min_days: int, block_size:
     tiles = (
         series.join(blocks.select("stock_code", "block"), "stock_code")
         .join(_overlapping_blocks(blocks), "block")
-        .repartition(int(series.sparkSession.conf.get("spark.sql.shuffle.partitions")), "tile")
+        .repartition(shuffle_partitions(series.sparkSession), "tile")
     )
 
     def link(tile: pd.DataFrame) -> pd.DataFrame:

@@ -38,7 +38,7 @@ _LARGEST_SCORE = 4.0
 # For fitting, histories are cut into stretches of this length, which are processed side by side.
 _STRETCH_ROWS = 512
 _MAX_PASSES = 15
-_GAIN_PER_ROW = 2e-5
+_GAIN_PER_ROW = 5e-6
 _STATISTICS = "rows double, likelihood double, squares double, counts array<double>"
 
 

@@ -58,8 +58,9 @@ def suspect_scores(
     bars: DataFrame, updates: DataFrame, threshold: float = SUSPECT_SCORE
 ) -> DataFrame:
     """One row per distinct keyed delivery, with its `score`, the measure behind it and a verdict."""
-    deliveries = _measured(updates.where(has_key()), "update_id")
-    days = written(_with_recent_close(_measured(bars), deliveries))
+    keyed = updates.where(has_key())
+    deliveries = _measured(keyed.distinct(), "update_id")
+    days = written(_with_recent_close(_measured(bars), keyed))
     profiles = written(_profiles(days.where("is_stored")))
     typical = ", ".join(
         f"""struct(percentile_approx({name}.centre, 0.5) AS centre,
@@ -87,7 +88,6 @@ def suspect_scores(
             "if(worst.score IS NULL, NULL, worst.measure) AS oddest_measure",
             f"coalesce(worst.score > {float(threshold)}, false) AS is_suspect",
         )
-        .distinct()
     )
 
 

@@ -8,7 +8,7 @@ from dataclasses import dataclass
 from datetime import date
 
 from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
-from pyspark.sql import Column, DataFrame, Observation
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from trendmill.functions.series import BY_DATE
@@ -60,14 +60,15 @@ def fit_and_save(
 
 
 def save_predictions(location: str, predictions: DataFrame, **metrics: Column) -> Training:
-    """Store the predictions and a report of the metrics, which are measured during the write."""
-    spark, measured = predictions.sparkSession, Observation()
-    named = (metric.alias(name) for name, metric in metrics.items())
-    predictions.observe(measured, *named).write.parquet(f"{location}/predictions")
-    figures = (F.lit(value).cast("double").alias(name) for name, value in measured.get.items())
-    spark.range(1, numPartitions=1).select(*figures).write.json(f"{location}/report")
-    log.info("trained %s: %s", location, measured.get)
-    return Training(read_files(spark, f"{location}/predictions", predictions.schema), measured.get)
+    """Store the predictions, and a one-line JSON report of metrics aggregated over them."""
+    spark = predictions.sparkSession
+    predictions.write.parquet(f"{location}/predictions")
+    stored = read_files(spark, f"{location}/predictions", predictions.schema)
+    figures = stored.agg(*(metric.alias(name) for name, metric in metrics.items()))
+    figures.write.json(f"{location}/report")
+    report = spark.read.json(f"{location}/report", figures.schema).first().asDict()
+    log.info("trained %s: %s", location, report)
+    return Training(stored, report)
 
 
 def load_model(location: str) -> LogisticRegressionModel:

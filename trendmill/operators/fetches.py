@@ -25,13 +25,10 @@ HEALTH_COUNTS = {
 }
 
 
-def hourly_health(responses: DataFrame) -> DataFrame:
-    """Per hour and endpoint, the distinct responses by status. Works on a stream as well."""
+def hourly_health(judged: DataFrame) -> DataFrame:
+    """Per hour and endpoint, the number of responses with each `status`."""
     return (
-        with_status(responses)
-        .select("response_id", "fetched_at", "endpoint_rank", "status")
-        .dropDuplicates(["response_id"])
-        .withColumn("hour_start", F.window("fetched_at", "1 hour")["start"])
+        judged.withColumn("hour_start", F.window("fetched_at", "1 hour")["start"])
         .groupBy("hour_start", "endpoint_rank")
         .agg(
             F.count("*").alias("response_count"),

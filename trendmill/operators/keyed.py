@@ -35,11 +35,14 @@ def first_row(rows: DataFrame, key: Sequence[str], order: Sequence[Column | str]
     return top_rows(rows, key, order, 1, "_rank").drop("_rank")
 
 
-def upsert(stored: DataFrame, incoming: DataFrame, key: tuple[str, str]) -> DataFrame:
+def upsert(
+    stored: DataFrame, incoming: DataFrame, key: Sequence[str], seniority: Sequence[str] = ()
+) -> DataFrame:
     """Merge two tables that are each unique on a (symbol, day) key, and add `merge_action`.
 
     An incoming row supplies all the columns it has, nulls included. Columns that only the stored
-    table has keep their value, and are null on inserted rows. Nothing is deleted.
+    table has keep their value, and are null on inserted rows. Nothing is deleted. `seniority` is a
+    list of SQL sort terms; a stored row that sorts after the incoming one by them is kept.
 
     Matching rows are made neighbours instead of being joined. That leaves the result in symbol
     and day order, so the averages and the write that follow need no shuffle or sort of their own.
@@ -49,10 +52,10 @@ def upsert(stored: DataFrame, incoming: DataFrame, key: tuple[str, str]) -> Data
     both = stored.withColumn("_incoming", F.lit(False)).unionByName(
         incoming.withColumn("_incoming", F.lit(True)), allowMissingColumns=True
     )
-    neighbours = f"PARTITION BY {symbol} ORDER BY {day}, _incoming"
+    neighbours = f"PARTITION BY {symbol} ORDER BY {', '.join([day, *seniority])}, _incoming"
     earlier = {f"_earlier_{name}": f"lag({name}) OVER ({neighbours})" for name in retained}
     matches = {
-        "_replaces": f"lag({day}) OVER ({neighbours}) <=> {day}",
+        "_replaces": f"_incoming AND lag({day}) OVER ({neighbours}) <=> {day}",
         "_replaced": f"lead({day}) OVER ({neighbours}) <=> {day}",
     }
     merged = {name: f"if(_replaces, _earlier_{name}, {name})" for name in retained}

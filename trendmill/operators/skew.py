@@ -6,27 +6,32 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from trendmill.functions.series import before, so_far, whole
-from trendmill.session import checkpointed
+from trendmill.session import checkpointed, shuffle_partitions
 
 # A key with more rows than this is hot, and is split over several tasks.
-HOT_KEY_ROWS = 100_000
+HOT_KEY_ROWS = 10_000
 
 # Bounds the broadcast list of hot keys. A key left off the list has under 0.01% of the rows.
 MAX_HOT_KEYS = 10_000
 
+# More parts per shuffle partition than this would spread a key no more evenly.
+_PARTS_PER_PARTITION = 16
+
 
 def hot_keys(rows: DataFrame, key: Sequence[str], hot_rows: int = HOT_KEY_ROWS) -> DataFrame:
     """At most MAX_HOT_KEYS rows of `_key_hash` and the number of `_parts` that the key needs.
 
     Hashes keep the list small whatever the key's width, and give null keys an entry too.
     """
+    most_parts = _PARTS_PER_PARTITION * shuffle_partitions(rows.sparkSession)
+    parts = F.least(F.ceil(F.col("count") / hot_rows), F.lit(most_parts))
     return (
         rows.groupBy(F.xxhash64(*key).alias("_key_hash"))
         .count()
         .where(F.col("count") > hot_rows)
         .orderBy(F.desc("count"), "_key_hash")
         .limit(MAX_HOT_KEYS)
-        .select("_key_hash", F.ceil(F.col("count") / hot_rows).alias("_parts"))
+        .select("_key_hash", parts.alias("_parts"))
     )
 
 
@@ -50,8 +55,8 @@ def salted_join(
 ) -> DataFrame:
     """An inner or left equi-join for `rows` with hot keys and a `lookup` of any size.
 
-    A hot key's rows are dealt out by their `spread_by` value, and only that key's lookup rows are
-    repeated. The deal is a hash, so a task that is run again gets the same rows.
+    A hot key's rows are dealt out by `spread_by`, a column with few rows per value, and only that
+    key's lookup rows are repeated. The deal is a hash, so a task that is run again gets the same rows.
     """
     hot = hot_keys(rows, key, hot_rows)
     dealt = with_parts(rows, key, hot).withColumn("_salt", F.pmod(F.xxhash64(spread_by), "_parts"))

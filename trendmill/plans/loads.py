@@ -5,16 +5,14 @@ from dataclasses import dataclass
 from datetime import date
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from trendmill.arguments import DEFAULT_TREND, MonthRange, TrendSettings
 from trendmill.operators import payloads
-from trendmill.operators.averages import with_moving_averages
 from trendmill.operators.constituents import screen_watchlist, snapshot
 from trendmill.operators.keyed import upsert
 from trendmill.operators.signals import all_signals
 from trendmill.operators.trend import with_indicators
-from trendmill.plans.upserts import WATCHLIST_NOTE, Merge, merge_snapshot, publish_merge
+from trendmill.plans.upserts import WATCHLIST_NOTE, Merge, merge_bars, merge_snapshot
 from trendmill.schemas import BAR_KEY, BAR_VALUES
 from trendmill.session import cached
 from trendmill.sources.store import PriceStore
@@ -35,11 +33,6 @@ class LoadReport:
     quarantined: int
 
 
-def _merged(store: PriceStore, offered: DataFrame) -> DataFrame:
-    bars = payloads.winning_bars(offered).select(*BAR_KEY, *BAR_VALUES)
-    return upsert(store.prices.read(), bars, BAR_KEY)
-
-
 def load_history(
     store: PriceStore,
     responses: DataFrame,
@@ -57,14 +50,15 @@ def load_history(
     entries = screen_watchlist(watchlist)
     symbols = snapshot(entries, snapshot_date, source_note)
     with cached(payloads.load_offers(responses, months)) as offered:
-        quarantined = store.quarantine("raw_payload", payloads.faults(offered))
-        quarantined += store.quarantine("watchlist", entries.where(F.col("reason").isNotNull()))
+        faulty = store.quarantine("raw_payload", payloads.faults(offered))
+        unusable = store.quarantine("watchlist", entries.where("reason IS NOT NULL"))
+        quarantined = faulty.select("reason").union(unusable.select("reason")).count()
         if strict and quarantined:
             raise LoadRejected(f"{quarantined} rows were quarantined in {store.location}")
-        if offered.where(F.col("fault").isNull()).isEmpty():
+        if offered.where("fault IS NULL").isEmpty():
             raise LoadRejected("the responses hold no bars for the months asked for")
         constituents = merge_snapshot(store, symbols)
-        prices = publish_merge(store.prices, with_moving_averages(_merged(store, offered)))
+        prices = merge_bars(store, payloads.winning_bars(offered))
     report = LoadReport(constituents.written, prices.written, quarantined)
     log.info("loaded %s: %s", store.location, report)
     return report
@@ -79,7 +73,7 @@ def reload_history(
     """
     with cached(payloads.load_offers(responses, months)) as offered:
         store.quarantine("raw_payload", payloads.faults(offered))
-        return publish_merge(store.prices, with_moving_averages(_merged(store, offered)))
+        return merge_bars(store, payloads.winning_bars(offered))
 
 
 def payloads_to_signals(
@@ -98,7 +92,9 @@ def payloads_to_signals(
     if not store.prices.was_published(run_id):
         with cached(payloads.load_offers(responses, months)) as offered:
             store.quarantine("raw_payload", payloads.faults(offered))
-            store.prices.publish(with_indicators(_merged(store, offered), settings), run_id)
+            bars = payloads.winning_bars(offered).select(*BAR_KEY, *BAR_VALUES)
+            merged = upsert(store.prices.read(), bars, BAR_KEY)
+            store.prices.publish(with_indicators(merged, settings), run_id)
     if not store.signals.was_published(run_id):
         store.signals.publish(all_signals(store.prices.read()), run_id)
     return store.signals.read()

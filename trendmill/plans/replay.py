@@ -4,65 +4,35 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from trendmill.operators import payloads
-from trendmill.operators.keyed import first_row
 from trendmill.operators.skew import salted_join
-from trendmill.schemas import BAR_KEY, BIGINT, DATE, TEXT, VALUE_TYPES, schema_of
-from trendmill.session import cached, checkpointed
-from trendmill.sources.store import PriceStore, Table
-
-REPLAYED_PRICES = schema_of(stock_code=TEXT, trade_date=DATE, load_id=BIGINT, **VALUE_TYPES)
-LEDGER = schema_of(
-    load_id=BIGINT,
-    symbol_count=BIGINT,
-    month_count=BIGINT,
-    failed_months=BIGINT,
-    faulty_bars=BIGINT,
-    bar_count=BIGINT,
-    verdict=TEXT,
-)
-
-
-def replayed_prices(store: PriceStore) -> Table:
-    """The bars of accepted loads, each with the load that wrote it."""
-    return store.table("replayed_price", REPLAYED_PRICES, BAR_KEY)
-
-
-def load_ledger(store: PriceStore) -> Table:
-    """The finished loads, accepted or cancelled."""
-    return store.table("load_ledger", LEDGER, ["load_id"])
-
-
-def offences(store: PriceStore) -> DataFrame:
-    """The faulty bars and unanswered months for which loads were cancelled."""
-    return store.quarantined("cancelled_loads", all_runs=True).distinct()
+from trendmill.plans.upserts import merge_bars
+from trendmill.session import cached, written
+from trendmill.sources.store import PriceStore
 
 
 def replay_loads(store: PriceStore, responses: DataFrame) -> DataFrame:
-    """Apply the loads that the ledger doesn't list yet, and return the price table.
+    """Apply the loads that the ledger doesn't list yet; return the prices with their `load_id`.
 
     Any unanswered month or faulty bar cancels its whole load, as does having no bars. Applying
     loads in turn leaves each bar as the last accepted load gave it, so all are applied at once.
     The ledger is written last: after a stop before that, the same merge is harmlessly repeated.
     """
-    prices, ledger = replayed_prices(store), load_ledger(store)
-    pending = _unfinished(responses, ledger)
-    if pending.isEmpty():
-        return prices.read()
-
-    with cached(payloads.load_offers(pending)) as offered:
-        store.quarantine("cancelled_loads", payloads.faults(offered))
-        verdicts = checkpointed(payloads.load_verdicts(pending, offered))
-        accepted = verdicts.where(F.col("verdict") == payloads.ACCEPTED).select("load_id")
-        bars = salted_join(offered, accepted, ["load_id"], spread_by="response_id")
-        candidates = bars.unionByName(prices.read(), allowMissingColumns=True)
-        result = prices.publish(first_row(candidates, BAR_KEY, payloads.bar_precedence()))
-    ledger.publish(ledger.read().unionByName(verdicts))
-    return result
+    finished = store.load_ledger.read()
+    unfinished = responses.select("load_id").distinct().join(finished, "load_id", "anti")
+    (first_unfinished,) = unfinished.agg(F.min("load_id")).first()
+    if first_unfinished is not None:
+        recent = responses.where(F.col("load_id") >= first_unfinished)
+        with cached(payloads.load_offers(recent)) as offered:
+            store.quarantine("cancelled_loads", payloads.faults(offered))
+            verdicts = payloads.load_verdicts(recent, offered)
+            verdicts = written(verdicts.join(finished, "load_id", "anti"))
+            accepted = verdicts.where(F.col("verdict") == payloads.ACCEPTED).select("load_id")
+            bars = salted_join(offered, accepted, ["load_id"], spread_by="response_id")
+            merge_bars(store, payloads.winning_bars(bars), seniority=["load_id"])
+        store.load_ledger.publish(finished.unionByName(verdicts))
+    return store.prices.read(notes=[responses.schema["load_id"]])
 
 
-def _unfinished(responses: DataFrame, ledger: Table) -> DataFrame:
-    if not ledger.exists():
-        return responses
-    finished = ledger.read().select("load_id", "verdict")
-    marked = salted_join(responses, finished, ["load_id"], spread_by="response_id", how="left")
-    return marked.where(F.col("verdict").isNull()).drop("verdict")
+def offences(store: PriceStore) -> DataFrame:
+    """The faulty bars and unanswered months for which loads were cancelled."""
+    return store.quarantined("cancelled_loads", all_runs=True).distinct()

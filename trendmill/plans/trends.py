@@ -18,17 +18,18 @@ def update_trend(
 ) -> DataFrame:
     """Relabel the symbols of a table with `stock_code`, one code, or all. Only `trend` changes.
 
-    Returns the stored rows, with whether each was `relabelled` and the `ma_value` it is judged by.
+    Returns the rewritten rows, with whether each was `relabelled` and the `ma_value` behind that.
     """
-    prices = store.prices.read()
-    if isinstance(symbols, DataFrame):
-        listed = symbols.select("stock_code").distinct().withColumn("relabelled", F.lit(True))
-        prices = prices.join(listed, "stock_code", "left").fillna({"relabelled": False})
+    if symbols is None:
+        table, prices = store.prices, store.prices.read().withColumn("relabelled", F.lit(True))
     else:
-        chosen = F.lit(True) if symbols is None else F.col("stock_code") == checked_code(symbols)
-        prices = prices.withColumn("relabelled", chosen)
+        if isinstance(symbols, str):
+            symbols = store.spark.sql("SELECT ? AS stock_code", [checked_code(symbols)])
+        listed = symbols.select("stock_code").distinct().withColumn("relabelled", F.lit(True))
+        table = store.prices.holding(listed)
+        prices = table.read().join(listed, "stock_code", "left").fillna({"relabelled": False})
     labelled = relabel(prices, settings, F.col("relabelled"))
-    return store.prices.publish(labelled, notes=["relabelled", "ma_value"])
+    return table.publish(labelled, notes=["relabelled", "ma_value"])
 
 
 def trend_report(

@@ -90,7 +90,8 @@ FROM asked LEFT JOIN got USING (load_id)
 def replay_loads(spark: SparkSession, data_dir: str) -> DataFrame:
     """Apply each load wholly or not at all; gives the stored prices with the load that wrote them."""
     store = PriceStore(spark, scratch_folder(spark, "replay_loads"))
-    return replay.replay_loads(store, read_table(spark, data_dir, "raw_payload"))
+    prices = replay.replay_loads(store, read_table(spark, data_dir, "raw_payload"))
+    return prices.select(*BAR_KEY, "load_id", *BAR_VALUES)
 
 
 _ACCEPTED = f"load_id IN (SELECT load_id FROM ({LOAD_COUNTS_SQL}) WHERE verdict = 'accepted')"

@@ -30,7 +30,8 @@ def import_staged_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """Hand the staged batches over as CSV files and import them; gives the stored bars."""
     store = PriceStore(spark, scratch_folder(spark, "import_staged_files"))
     write_staged_files(read_table(spark, data_dir, "staged_bars"), store.path("handover"))
-    return upserts.import_staged_files(store, store.path("handover"))
+    merge = upserts.import_staged_files(store, store.path("handover"))
+    return merge.rows.select(*BAR_KEY, "row_id", "batch_id", *BAR_VALUES)
 
 
 IMPORT_STAGED_FILES_SQL = f"""

@@ -95,3 +95,12 @@ SIGNALS = schema_of(
     trend=TEXT,
     tolerance_days=INT,
 )
+LOAD_LEDGER = schema_of(
+    load_id=BIGINT,
+    symbol_count=BIGINT,
+    month_count=BIGINT,
+    failed_months=BIGINT,
+    faulty_bars=BIGINT,
+    bar_count=BIGINT,
+    verdict=TEXT,
+)

@@ -7,6 +7,7 @@ from trendmill.functions.series import by_date
 from trendmill.operators.keyed import for_symbol
 from trendmill.operators.skew import with_running_total
 from trendmill.schemas import BAR_KEY
+from trendmill.session import shuffle_partitions
 
 
 def write_clustered(bars: DataFrame, table: str, location: str, buckets: int | None = None) -> None:
@@ -14,7 +15,7 @@ def write_clustered(bars: DataFrame, table: str, location: str, buckets: int | N
 
     Reading a symbol then opens a single file, and per-symbol windows need no shuffle.
     """
-    buckets = buckets or int(bars.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    buckets = buckets or shuffle_partitions(bars.sparkSession)
     (
         bars.repartition(buckets, "stock_code")
         .write.bucketBy(buckets, "stock_code")

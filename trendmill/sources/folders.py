@@ -10,7 +10,7 @@ from typing import NamedTuple
 
 from pyspark.sql import DataFrameWriter, SparkSession
 
-_VERSION_NAME = re.compile(r"v(\d{9})(?:-([\w.-]+))?")
+_VERSION_NAME = re.compile(r"v(?P<number>\d{9})(?P<partial>p)?(-(?P<tag>[\w.-]+))?")
 _COMPLETE_MARK = "_SUCCESS"
 
 
@@ -38,10 +38,14 @@ class Folder:
 
 
 class Version(NamedTuple):
-    """A complete write. Its tag lets a restarted job recognise work that it has already done."""
+    """A finished write. A partial one adds to the versions before it instead of replacing them.
+
+    The tag lets a restarted job recognise work that it has already done.
+    """
 
     path: str
     tag: str
+    is_partial: bool
 
 
 class Versions:
@@ -56,20 +60,30 @@ class Versions:
         return [match for match in map(_VERSION_NAME.fullmatch, names) if match]
 
     def newest_first(self) -> Iterator[Version]:
-        """The complete versions. Folders left by failed writes are passed over."""
+        """The finished versions. Folders left by failed writes are passed over."""
         for match in self._started():
             if self._folder.holds(f"{match[0]}/{_COMPLETE_MARK}"):
-                yield Version(f"{self.location}/{match[0]}", match[2] or "")
+                path = f"{self.location}/{match[0]}"
+                yield Version(path, match["tag"] or "", bool(match["partial"]))
 
     def latest(self) -> Version | None:
         return next(self.newest_first(), None)
 
-    def add(self, writer: DataFrameWriter, tag: str = "") -> Version:
+    def current(self) -> list[Version]:
+        """The versions that make up the present content, newest first, down to the last full one."""
+        versions = []
+        for version in self.newest_first():
+            versions.append(version)
+            if not version.is_partial:
+                break
+        return versions
+
+    def add(self, writer: DataFrameWriter, tag: str = "", is_partial: bool = False) -> Version:
         """Run the write into the next folder."""
-        number = max((int(match[1]) for match in self._started()), default=0) + 1
-        name = f"v{number:09d}-{tag}" if tag else f"v{number:09d}"
+        number = max((int(match["number"]) for match in self._started()), default=0) + 1
+        name = f"v{number:09d}{'p' if is_partial else ''}{'-' if tag else ''}{tag}"
         if not _VERSION_NAME.fullmatch(name):
             raise ValueError(f"{tag!r} may hold only letters, digits, '_', '.' and '-'")
         path = f"{self.location}/{name}"
         writer.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", True).save(path)
-        return Version(path, tag)
+        return Version(path, tag, is_partial)

@@ -1,111 +1,60 @@
-"""The price store: Parquet tables that are replaced whole or not at all."""
+"""The price store: its tables, and the rows that jobs have set aside."""
 
-from collections.abc import Sequence
 from itertools import islice
 
-from pyspark.sql import Column, DataFrame, Observation, SparkSession
-from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql import DataFrame, SparkSession
 
-from trendmill.operators.keyed import key_checked
 from trendmill.schemas import (
     BAR_KEY,
     CONSTITUENT_KEY,
     CONSTITUENTS,
+    LOAD_LEDGER,
     SIGNAL_KEY,
     SIGNALS,
     STORED_PRICES,
 )
 from trendmill.sources.folders import Versions
-from trendmill.sources.tables import conform, empty_table, read_files
+from trendmill.sources.tables import read_files
+from trendmill.sources.versioned import Table
 
 
-class Table:
-    """A keyed table whose readers always see its last complete version.
+class PriceStore:
+    """The tables under one location.
 
-    Until the first version is published it reads as `initial`, or as empty. An existing table can
-    thus be adopted without being copied first.
+    `prices` and `constituents` adopt existing data. `buckets` splits the price table by symbol, so
+    that a job on a few symbols rewrites only a few buckets; None keeps the table as it is laid out.
     """
 
-    def __init__(
-        self,
-        spark: SparkSession,
-        location: str,
-        schema: StructType,
-        key: Sequence[str],
-        initial: DataFrame | None = None,
-    ):
-        self.spark = spark
-        self.schema = schema
-        self.key = key
-        self.versions = Versions(spark, location)
-        self._initial = initial
-
-    def exists(self) -> bool:
-        return self._initial is not None or self.versions.latest() is not None
-
-    def was_published(self, tag: str) -> bool:
-        return any(version.tag == tag for version in self.versions.newest_first())
-
-    def read(self) -> DataFrame:
-        if latest := self.versions.latest():
-            return read_files(self.spark, latest.path, self.schema)
-        if self._initial is not None:
-            return conform(self._initial, self.schema)
-        return empty_table(self.spark, self.schema)
-
-    def publish(self, rows: DataFrame, tag: str = "", notes: Sequence[str] = ()) -> DataFrame:
-        """Make `rows` the table's content, in key order, and return them as read back.
-
-        A null or repeated key, or a value that doesn't fit its column, fails the write and leaves
-        the table as it was. `notes` are extra columns that say how this version came about; they
-        are stored with it but are no part of the table.
-        """
-        schema = StructType([*self.schema, *(rows.schema[name] for name in notes)])
-        checked = key_checked(conform(rows, schema), self.key)
-        version = self.versions.add(checked.write.format("parquet"), tag)
-        return read_files(self.spark, version.path, schema)
-
-    def clear(self) -> None:
-        """Publish an empty version."""
-        self.versions.add(empty_table(self.spark, self.schema).write.format("parquet"))
-
-
-class PriceStore:
-    """The tables under one location. `prices` and `constituents` adopt existing data."""
-
     def __init__(
         self,
         spark: SparkSession,
         location: str,
         prices: DataFrame | None = None,
         constituents: DataFrame | None = None,
+        buckets: int | None = None,
     ):
         self.spark = spark
         self.location = location
-        self.prices = self.table("daily_price", STORED_PRICES, BAR_KEY, prices)
-        self.constituents = self.table("constituents", CONSTITUENTS, CONSTITUENT_KEY, constituents)
-        self.signals = self.table("signals", SIGNALS, SIGNAL_KEY)
+        self.prices = Table(spark, self.path("daily_price"), STORED_PRICES, BAR_KEY, prices, buckets)
+        self.constituents = Table(
+            spark, self.path("constituents"), CONSTITUENTS, CONSTITUENT_KEY, constituents
+        )
+        self.signals = Table(spark, self.path("signals"), SIGNALS, SIGNAL_KEY)
+        self.load_ledger = Table(spark, self.path("load_ledger"), LOAD_LEDGER, ["load_id"])
 
     def path(self, name: str) -> str:
         return f"{self.location}/{name}"
 
-    def table(
-        self, name: str, schema: StructType, key: Sequence[str], initial: DataFrame | None = None
-    ) -> Table:
-        return Table(self.spark, self.path(name), schema, key, initial)
-
     def create(self, replace: bool = False) -> None:
         """Create the price and constituent tables. Existing ones are emptied only on request."""
         for table in (self.prices, self.constituents):
             if replace or not table.exists():
                 table.clear()
 
-    def quarantine(self, source: str, rejected: DataFrame) -> int:
-        """Keep the rows that a run rejected from one source, and return how many there are."""
-        counted, counts = with_counts(rejected, rows=F.lit(True))
-        self._quarantines(source).add(counted.write.format("parquet"))
-        return counts.get["rows"]
+    def quarantine(self, source: str, rejected: DataFrame) -> DataFrame:
+        """Keep the rows that a run rejected from one source, and return them as stored."""
+        version = self._quarantines(source).add(rejected.write.format("parquet"))
+        return read_files(self.spark, version.path, rejected.schema)
 
     def quarantined(self, source: str, all_runs: bool = False) -> DataFrame:
         """What the last run, or any run, rejected from one source."""
@@ -117,10 +66,3 @@ class PriceStore:
 
     def _quarantines(self, source: str) -> Versions:
         return Versions(self.spark, self.path(f"quarantine/{source}"))
-
-
-def with_counts(rows: DataFrame, /, **conditions: Column) -> tuple[DataFrame, Observation]:
-    """Count the rows that meet each condition as they are written, without a pass of its own."""
-    counts = Observation()
-    metrics = (F.count(F.when(met, 1)).alias(name) for name, met in conditions.items())
-    return rows.observe(counts, *metrics), counts

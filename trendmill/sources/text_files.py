@@ -32,8 +32,12 @@ def write_lines(
 
 def read_signal_json(spark: SparkSession, path: str) -> DataFrame:
     """Exported signals: each line's `detector`, its `json_text` and the fields parsed from it."""
-    lines = spark.read.schema("value string, detector string").text(path, lineSep="\n")
-    parsed = F.from_json("value", SIGNAL_JSON, {"mode": "FAILFAST"})
-    return lines.select("detector", F.col("value").alias("json_text"), parsed.alias("fields")).select(
-        "detector", "json_text", "fields.*"
+    return (
+        spark.read.text(path, lineSep="\n", recursiveFileLookup=True)
+        .select(
+            F.regexp_extract("_metadata.file_path", r"detector=(\w+)/[^/]*$", 1).alias("detector"),
+            F.col("value").alias("json_text"),
+            F.from_json("value", SIGNAL_JSON, {"mode": "FAILFAST"}).alias("fields"),
+        )
+        .select("detector", "json_text", "fields.*")
     )

@@ -2,7 +2,7 @@
 
 from collections.abc import Callable, Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, StructType
 
@@ -16,7 +16,6 @@ COMPACT_AFTER_BATCHES = 50
 # Up to this many values are handed to the Parquet reader as a filter.
 MAX_FILTER_VALUES = 1_000
 
-_COMPACTED = "compacted"
 _BOOKKEEPING = schema_of(batch_no=BIGINT, is_deleted=BooleanType())
 
 Resolver = Callable[[DataFrame], DataFrame]
@@ -56,30 +55,30 @@ class ChangeLog:
 
     def append(self, changes: DataFrame, batch_no: int) -> DataFrame:
         """Store a batch's changes, unless an earlier attempt did, and return them as stored."""
-        parts = self._parts()
+        parts = self._versions.current()
         if parts and parts[0].tag == _tag(batch_no):
             # A repeated batch must still be run to its end for Spark to save the stream's state.
             changes.write.format("noop").mode("append").save()
             return self._read(parts[:1])
         if len(parts) >= self._compact_after:
             self._compact(parts)
-        numbered = changes.withColumn("batch_no", F.lit(batch_no))
-        return self._read([self._write(numbered, _tag(batch_no))])
+        writer = self._writer(changes.withColumn("batch_no", F.lit(batch_no)))
+        return self._read([self._versions.add(writer, _tag(batch_no), is_partial=True)])
 
     def read(self) -> DataFrame:
         """The table as of the last complete batch."""
-        return self._current(self._parts()).drop(*_BOOKKEEPING.names)
+        return self._current(self._versions.current()).drop(*_BOOKKEEPING.names)
 
     def entries(self) -> DataFrame:
         """The rows as they are stored, with their `batch_no`."""
-        return self._entries(self._parts())
+        return self._entries(self._versions.current())
 
     def earlier_entries(self, batch_no: int, wanted: DataFrame) -> DataFrame:
         """At least those rows from before the running batch that have a value of `wanted`'s column.
 
         A short list of values lets the reader skip most files. A long one is not applied at all.
         """
-        parts = [part for part in self._parts() if part.tag != _tag(batch_no)]
+        parts = [part for part in self._versions.current() if part.tag != _tag(batch_no)]
         rows = self._entries(parts)
         if not parts:
             return rows
@@ -88,16 +87,8 @@ class ChangeLog:
             return rows
         return rows.where(F.col(wanted.columns[0]).isin(values))
 
-    def _parts(self) -> list[Version]:
-        parts = []
-        for version in self._versions.newest_first():
-            parts.append(version)
-            if version.tag == _COMPACTED:
-                break
-        return parts
-
     def _entries(self, parts: list[Version]) -> DataFrame:
-        if self._initial is None or any(part.tag == _COMPACTED for part in parts):
+        if self._initial is None or not all(part.is_partial for part in parts):
             return self._read(parts)
         return self._read(parts).union(conform(self._initial, self._schema))
 
@@ -111,15 +102,15 @@ class ChangeLog:
         rows = self._current(parts)
         if self._cluster_by:
             rows = rows.orderBy(*self._cluster_by)
-        self._write(rows, _COMPACTED)
+        self._versions.add(self._writer(rows))
 
     def _read(self, parts: list[Version]) -> DataFrame:
         if not parts:
             return empty_table(self._spark, self._schema)
         return self._spark.read.schema(self._schema).parquet(*(part.path for part in parts))
 
-    def _write(self, rows: DataFrame, tag: str) -> Version:
-        return self._versions.add(conform(rows, self._schema).write.format("parquet"), tag)
+    def _writer(self, rows: DataFrame) -> DataFrameWriter:
+        return conform(rows, self._schema).write.format("parquet")
 
 
 def _tag(batch_no: int | None) -> str:

@@ -111,15 +111,29 @@ class FetchHealth(StreamJob):
 
     def __init__(self, spark: SparkSession, location: str):
         super().__init__(spark, location)
-        self.table = self.change_log(
-            "health", HEALTH, last_batch_wins(["hour_start", "endpoint_rank"])
-        )
+        self.table = self.change_log("health", HEALTH, _summed_counts)
 
     def prepare(self, source: DataFrame) -> DataFrame:
-        return fetches.hourly_health(source)
+        """The responses not seen before.
+
+        Unlike `dropDuplicates`, an aggregation merges copies before the shuffle. In a stream,
+        `current_timestamp` is the batch's own time, and stays the same if the batch is repeated.
+        """
+        return (
+            payloads.with_status(source)
+            .withColumn("seen", F.current_timestamp())
+            .groupBy("response_id", "fetched_at", "endpoint_rank", "status")
+            .agg(F.min("seen").alias("first_seen"))
+            .where(F.col("first_seen") == F.current_timestamp())
+        )
 
     def apply(self, batch: DataFrame, batch_no: int) -> None:
-        self.table.append(batch, batch_no)
+        self.table.append(fetches.hourly_health(batch), batch_no)
+
+
+def _summed_counts(entries: DataFrame) -> DataFrame:
+    key, counts = HEALTH.names[:2], HEALTH.names[2:]
+    return entries.groupBy(*key).agg(*(F.sum(name).alias(name) for name in counts))
 
 
 class FallbackMatches(StreamJob):
