@@ -38,7 +38,8 @@ ODD_NUMBERS = [
 ODD_BODIES = [
     *[None, "", "<html></html>", "null", "[]", '"OK"', "{}", '{"stat":"OK"', '{"stat":"OK"} x'],
     *['{"stat":"OK"}', '{"stat":"OK","data":null}', '{"stat":"OK","data":[]}', '{"stat":"BUSY"}'],
-    *['{"stat":"OK","data":"none"}', '{"stat":"OK","data":[[]]}', '{"stat":"OK "}', "{'stat':'OK'}"],
+    *['{"stat":"OK","data":"none"}', '{"stat":"OK","data":[[]]}'],
+    *['{"stat":"OK "}', "{'stat':'OK'}"],
 ]
 
 START = date(2023, 10, 1)
@@ -98,7 +99,8 @@ def _updates(rng, history):
         bar["close_price"] = _mostly(rng, bar["close_price"], [None, price(1)], 0.01)
         bar["trade_count"] = rng.choice([None, 1])
         bar["stock_code"] = _mostly(rng, bar["stock_code"], [None, "NEW"], 0.05)
-        bar["trade_date"] = _mostly(rng, bar["trade_date"], [None, bar["trade_date"] + timedelta(1)])
+        day = bar["trade_date"]
+        bar["trade_date"] = _mostly(rng, day, [None, day + timedelta(days=1)])
         loaded_at = MOMENT + timedelta(minutes=rng.choice([0, 30, 70, 90, 2000, 50_000]))
         yield {**bar, "update_id": update_id - 100, "loaded_at": loaded_at}
 
@@ -106,7 +108,8 @@ def _updates(rng, history):
 def _feed_row(rng, month, faults):
     written = f"113/{month:02d}/{rng.randint(1, 28):02d}"
     odd_dates = [None, "", "113-01-02", "112/02/29", "113/1/2/3", "小計"]
-    cells = [_mostly(rng, f"{rng.randint(990, 1010):,}.50", ODD_NUMBERS, faults) for _ in BAR_VALUES]
+    amounts = (f"{rng.randint(990, 1010):,}.50" for _ in BAR_VALUES)
+    cells = [_mostly(rng, amount, ODD_NUMBERS, faults) for amount in amounts]
     row = [_mostly(rng, _mostly(rng, written, [" 113/1/9　", "99/12/31"]), odd_dates, faults)]
     row += cells
     return _mostly(rng, row, [row[:8], [*row, "extra"], [*row[:8], 12], [], None, "text"], 0.03)

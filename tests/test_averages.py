@@ -32,7 +32,8 @@ def test_exponential_averages_follow_the_recurrence(spark, request, tables):
     history = read_table(spark, data_dir, "daily_price")
     closes = tuples(history, "stock_code", "trade_date", "close_price")
     levels = {}
-    for (code, day, close), row in zip(closes, tuples(exponential_averages(spark, data_dir)), strict=True):
+    smoothed = tuples(exponential_averages(spark, data_dir))
+    for (code, day, close), row in zip(closes, smoothed, strict=True):
         assert row[:2] == (code, day)
         if close is None or close <= 0:
             assert set(row[2:]) == {None}

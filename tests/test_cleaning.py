@@ -67,7 +67,8 @@ def test_feed_counts_truncate_toward_zero(spark):
 
 def test_staged_commas_are_allowed_in_counts_only(spark):
     cells = ["1,200", "1 200", "▲5"]
-    assert evaluate(spark, GROUPED.read("cell", BIGINT), cells) == dict(zip(cells, [1200, None, None]))
+    counts = evaluate(spark, GROUPED.read("cell", BIGINT), cells)
+    assert counts == dict(zip(cells, [1200, None, None]))
     assert evaluate(spark, PLAIN.read("cell", PRICE), cells) == dict.fromkeys(cells)
 
 
@@ -88,7 +89,9 @@ def exactly(text, kind):
     return Decimal(cents).scaleb(-2) if abs(cents) < 10**kind.precision else None
 
 
-NUMBER_LIKE = st.from_regex(r"[+-]?[0159]{0,21}\.?[0459]{0,25}([eE][+-]?[012]?[0-9])?", fullmatch=True)
+NUMBER_LIKE = st.from_regex(
+    r"[+-]?[0159]{0,21}\.?[0459]{0,25}([eE][+-]?[012]?[0-9])?", fullmatch=True
+)
 
 
 @pytest.mark.parametrize("name", ["capacity", "volume", "close_price"])
@@ -103,7 +106,8 @@ def test_any_number_is_read_exactly(spark, name, texts):
 def test_division_sends_ties_to_the_even_neighbour(spark):
     pairs = [{"top": top, "bottom": bottom} for top in range(30) for bottom in range(1, 9)]
     rows = frame(spark, pairs, schema_of(top=BIGINT, bottom=BIGINT))
-    for top, bottom, quotient in rows.select("*", divide_half_even(rows.top, rows.bottom)).collect():
+    divided = rows.select("*", divide_half_even(rows.top, rows.bottom))
+    for top, bottom, quotient in divided.collect():
         assert quotient == round(Fraction(top, bottom))
 
 
@@ -135,7 +139,8 @@ def test_iso_dates(spark):
 def test_elapsed_time_ignores_daylight_saving(spark):
     moments = [datetime(2024, 3, 10, hour, 30, 0, 1) for hour in (1, 2, 3)]
     micros = evaluate(spark, epoch_micros("cell"), moments, TIMESTAMP)
-    assert [micros[moment] - micros[moments[0]] for moment in moments] == [0, 36 * 10**8, 72 * 10**8]
+    elapsed = [micros[moment] - micros[moments[0]] for moment in moments]
+    assert elapsed == [0, 3_600_000_000, 7_200_000_000]
 
 
 def test_strip_removes_all_unicode_white_space(spark):

@@ -25,10 +25,12 @@ def test_a_working_day(spark, run, tmp_path):
     )
     assert loaded.endswith("quarantined")
 
-    (summary,) = run("trend --store {out}/store --code 0050 --average ma5 --lookback 4 --decision 2")
+    (summary,) = run(
+        "trend --store {out}/store --code 0050 --average ma5 --lookback 4 --decision 2"
+    )
     assert json.loads(summary)["MovingAverage"] == "MA5"
 
-    path, *lines = run("signals --store {out}/store --rule rule1_5 --code 0050 --output {out}/found")
+    path, *lines = run("signals --store {out}/store --rule rule1_5 --code 0050 --output {out}/all")
     days = sorted((row.SignalDate for row in spark.read.json(path).collect()), reverse=True)
     assert [line.split()[1] for line in lines] == [f"{day}," for day in days[:10]] != []
 

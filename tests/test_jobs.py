@@ -106,7 +106,8 @@ def test_a_stopped_replay_resumes_and_finished_loads_stay_finished(spark, store,
     assert column(replay.replay_loads(store, everything), "close_price") == [6, 9]
     verdicts = column(store.load_ledger.read(), "verdict", "load_id")
     assert verdicts == ["accepted", "accepted", "bad_rows", "unreachable"]
-    assert tuples(replay.offences(store), "load_id", "reason") == [(2, "bad_date"), (3, "unanswered")]
+    offences = tuples(replay.offences(store), "load_id", "reason")
+    assert offences == [(2, "bad_date"), (3, "unanswered")]
 
     writes = version_count(store.prices)
     replay.replay_loads(store, everything)
@@ -202,7 +203,8 @@ def test_signal_reports_have_a_folder_per_detector_with_newest_lines_first(awkwa
 
 
 def test_invalid_requests_are_set_aside_with_their_verdict(spark, awkward_dir, awkward_store):
-    requests.answer_trend_requests(awkward_store, read_table(spark, awkward_dir, "analysis_requests"))
+    queue = read_table(spark, awkward_dir, "analysis_requests")
+    requests.answer_trend_requests(awkward_store, queue)
     verdicts = column(awkward_store.quarantined("analysis_requests"), "verdict", "request_id")
     assert set(verdicts) == {
         "unknown_job",

@@ -1,13 +1,13 @@
 """The learned models, judged on held-out rows or on made-up series with a known truth."""
 
-from datetime import datetime
+from datetime import date
 from itertools import groupby, pairwise
 
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from tests.support import bar_rows, bars, frame, price, tuples
+from tests.support import bar_rows, bars, column, frame, price, tuples
 from trendmill.labels import DOWN, FLAT, TRENDS, UP
 from trendmill.models import regimes
 from trendmill.models.signal_outcomes import score_signals, train_outcome_model
@@ -69,7 +69,8 @@ def test_the_outcome_model_is_calibrated_and_blind_to_the_test_period(history, t
 
     chances = tuples(training.predictions, *SIGNAL_KEY, "hit_chance")
     assert all(0 < row[-1] < 1 for row in chances)
-    assert tuples(score_signals(history, str(tmp_path / "first")), *SIGNAL_KEY, "hit_chance") == chances
+    reloaded = score_signals(history, str(tmp_path / "first"))
+    assert tuples(reloaded, *SIGNAL_KEY, "hit_chance") == chances
     tampered = changed_in_test_period(history, "close_price", price(1))
     again = train_outcome_model(tampered, str(tmp_path / "second")).predictions
     earlier = again.where(F.col("signal_date") < DEFAULT_TEST_START)
@@ -80,8 +81,8 @@ def test_the_outcome_model_is_calibrated_and_blind_to_the_test_period(history, t
 
 def test_models_fall_back_when_there_is_nothing_to_learn_from(spark, history, tmp_path):
     labels = train_label_model(bars(spark, A=range(1, 25)), str(tmp_path / "labels")).predictions
-    assert [row[1] for row in tuples(labels, "trade_date", "predicted_trend")] == [FLAT] * 3 + [UP] * 2
-    outcomes = train_outcome_model(history, str(tmp_path / "outcomes"), datetime(2000, 1, 1).date())
+    assert column(labels, "predicted_trend") == [FLAT] * 3 + [UP] * 2
+    outcomes = train_outcome_model(history, str(tmp_path / "outcomes"), date(2000, 1, 1))
     assert tuples(outcomes.predictions.select("hit_chance").distinct()) == [(0.5,)]
 
 
@@ -109,7 +110,8 @@ def test_planted_faults_are_suspect_and_their_neighbours_are_not(spark):
     closes = 100 * np.exp(np.random.default_rng(2).normal(0, 0.015, 90).cumsum())
     stored = [
         row
-        | {"open_price": price(close), "high_price": price(close + 1), "low_price": price(close - 1)}
+        | {"high_price": price(close + 1), "low_price": price(close - 1)}
+        | {"open_price": price(close)}
         | {"capacity": 1000, "volume": price(1000 * close), "trade_count": 20}
         for row, close in zip(bar_rows("A", closes), closes)
     ]

@@ -56,7 +56,8 @@ def test_incomplete_rows_are_skipped_but_keep_their_position(spark):
 
 
 def test_json_numbers_keep_all_their_digits(spark):
-    text = '{"stat":"OK","data":[["113/01/02",7,123456789012345678.91,1,1,1,0.125000000000000001,0,1]]}'
+    cells = '"113/01/02",7,123456789012345678.91,1,1,1,0.125000000000000001,0,1'
+    text = f'{{"stat":"OK","data":[[{cells}]]}}'
     parsed = payloads.parsed_bars(responses_with(spark, [text]))
     assert tuples(parsed, "capacity", "volume", "close_price") == [
         (7, Decimal("123456789012345678.91"), Decimal("0.13"))

@@ -46,7 +46,8 @@ def test_closes_to_signals_sorts_once_and_reads_three_columns(spark, sample_dir)
 def test_a_symbol_filter_reaches_the_scan_from_python_and_sql(spark, sample_dir):
     prices = with_ma20(read_table(spark, sample_dir, "daily_price"))
     register_detectors(prices)
-    for signals in (breakout_signals(prices, "A"), spark.sql("SELECT * FROM breakout_signals('A')")):
+    from_sql = spark.sql("SELECT * FROM breakout_signals('A')")
+    for signals in (breakout_signals(prices, "A"), from_sql):
         assert "EqualTo(stock_code,A)" in physical_plan(signals)
 
 

@@ -81,7 +81,9 @@ def test_breakout_signals(spark):
     found = signals.breakout_signals(prices_of(spark, BREAKOUTS))
     labels = {"Buy": "Buy_Granville1", "Sell": "Sell_Granville5"}
     expected = [
-        (name, day(len(sides)), labels[kind]) for name, (sides, *_, kind) in BREAKOUTS.items() if kind
+        (name, day(len(sides)), labels[kind])
+        for name, (sides, *_, kind) in BREAKOUTS.items()
+        if kind
     ]
     assert tuples(found, "stock_code", "signal_date", "buy_or_sell") == sorted(expected)
 
@@ -94,7 +96,9 @@ def test_a_tolerance_is_the_exact_length_of_the_break(spark, tolerance):
     for position, found in [(2, buy_only), (3, paired)]:
         matches = {name: case[position] for name, case in FALSE_BREAKS.items() if case[position]}
         expected = [
-            (name, day(row), days) for name, (row, days) in matches.items() if tolerance in (None, days)
+            (name, day(row), days)
+            for name, (row, days) in matches.items()
+            if tolerance in (None, days)
         ]
         assert tuples(found, *found.columns[:2], "tolerance_days") == sorted(expected)
 
@@ -137,7 +141,8 @@ def test_sql_calls_equal_python_calls(spark, precompute):
 
 
 @pytest.mark.parametrize(
-    "call", ["false_break_signals('none', 6)", "false_breakdown_buys(NULL, 0)", "breakout_buys(' ')"]
+    "call",
+    ["false_break_signals('none', 6)", "false_breakdown_buys(NULL, 0)", "breakout_buys(' ')"],
 )
 def test_sql_calls_reject_bad_arguments_even_without_rows(spark, call):
     register_detectors(prices_of(spark, {}))

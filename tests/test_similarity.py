@@ -3,7 +3,6 @@
 import random
 
 import numpy as np
-import pandas as pd
 import pytest
 
 from tests.support import bars, frame, run_sql, tuples
@@ -87,7 +86,8 @@ def test_components_of_long_chains_spread_over_many_batches(spark):
         found = tuples(connected_components(links))
     finally:
         spark.conf.unset("spark.sql.execution.arrow.maxRecordsPerBatch")
-    assert found == [(node, root) for node, root, _ in least_reachable(nodes, edges) if node != root]
+    expected = [(node, root) for node, root, _ in least_reachable(nodes, edges) if node != root]
+    assert found == expected
 
 
 @pytest.mark.parametrize("tables", ["sample_dir", "awkward_dir"])
@@ -129,7 +129,7 @@ def test_clusters_describe_symbols_and_are_tight(spark, sample_dir):
 
     centres = points.groupby(clustered.cluster_id).mean()
     assert list(centres.index) == [0, 1, 2, 3]
-    squares = pd.DataFrame({n: ((points - centre) ** 2).sum(axis=1) for n, centre in centres.iterrows()})
+    squares = centres.apply(lambda centre: ((points - centre) ** 2).sum(axis=1), axis=1).T
     assert (squares.idxmin(axis=1) == clustered.cluster_id.sort_index()).mean() >= 0.98
     assert squares.min(axis=1).sum() <= ((points - points.mean()) ** 2).to_numpy().sum() / 2
 

@@ -69,7 +69,8 @@ def test_batching_and_a_stop_do_not_change_the_result(spark, awkward_dir, tmp_pa
     rows = pq.read_table(table_path(awkward_dir, source))
     for part in range(3):
         pq.write_table(rows.take(list(range(part, len(rows), 3))), landing / f"{part}.parquet")
-    history = [table_path(awkward_dir, "daily_price")] if kind in (PriceUpsert, SignalAlerts) else []
+    has_history = kind in (PriceUpsert, SignalAlerts)
+    history = [table_path(awkward_dir, "daily_price")] if has_history else []
 
     with pytest.raises(StreamingQueryException, match="InterruptedError"):
         doomed = stop_after_storing(kind(spark, str(tmp_path / "job"), *history), 1)

@@ -120,7 +120,8 @@ def _load(spark: SparkSession, options: Options) -> None:
 
 def _reload(spark: SparkSession, options: Options) -> None:
     """Apply responses to the stored prices, keeping their trends."""
-    print(loads.reload_history(_store(spark, options), _responses(spark, options), _months(options)))
+    store, responses = _store(spark, options), _responses(spark, options)
+    print(loads.reload_history(store, responses, _months(options)))
 
 
 def _replay(spark: SparkSession, options: Options) -> None:
@@ -131,7 +132,8 @@ def _replay(spark: SparkSession, options: Options) -> None:
 def _run_all(spark: SparkSession, options: Options) -> None:
     """Go from responses to stored prices, trends and signals."""
     store, responses = _store(spark, options), _responses(spark, options)
-    loads.payloads_to_signals(store, responses, options.run_id, _months(options), _settings(options))
+    months, settings = _months(options), _settings(options)
+    loads.payloads_to_signals(store, responses, options.run_id, months, settings)
 
 
 def _upsert(spark: SparkSession, options: Options) -> None:
@@ -160,7 +162,8 @@ def _import(spark: SparkSession, options: Options) -> None:
 
 def _trend(spark: SparkSession, options: Options) -> None:
     """Relabel the stored history and write the trend reports."""
-    summaries = trends.trend_report(_existing_store(spark, options), _settings(options), options.code)
+    store = _existing_store(spark, options)
+    summaries = trends.trend_report(store, _settings(options), options.code)
     if options.code:
         _print_first(json_lines(summaries))
 

@@ -19,7 +19,8 @@ def roc_date(text: str) -> Column:
     well_formed = f"regexp_extract(btrim({text}, '{WHITE_SPACE}'), r'{_ROC_DATE}', 0)"
     return F.expr(
         f"""try_cast(CASE WHEN {text} RLIKE r'{_COMMON_ROC_DATE}'
-            THEN concat(int(left({text}, 3)) + {ROC_YEAR_OFFSET}, replace(substr({text}, 4), '/', '-'))
+            THEN concat(
+                int(left({text}, 3)) + {ROC_YEAR_OFFSET}, replace(substr({text}, 4), '/', '-'))
             ELSE transform(array(try_cast(split({well_formed}, '/') AS ARRAY<INT>)), part ->
                 CASE WHEN part[0] <= {LAST_YEAR - ROC_YEAR_OFFSET}
                     THEN concat(part[0] + {ROC_YEAR_OFFSET}, '-', part[1], '-', part[2]) END)[0]

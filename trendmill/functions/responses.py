@@ -29,7 +29,8 @@ def response_status(http_status: Column, body: Column) -> Column:
 
     def judge(parsed: Column) -> Column:
         answer, following = F.get(parsed, 0), F.get(parsed, 1)
-        is_one_object = (F.size(parsed) == 2) & answer.isNotNull() & (following["stat"] == _END_MARK)
+        ends_there = (F.size(parsed) == 2) & (following["stat"] == _END_MARK)
+        is_one_object = answer.isNotNull() & ends_there
         stated = F.when(answer["stat"] == "OK", OK).otherwise(REFUSED)
         return F.when(is_one_object, stated).otherwise(BAD_BODY)
 

@@ -28,7 +28,10 @@ def behaviour(prices: DataFrame, min_rows: int = MIN_ROWS) -> DataFrame:
     )
     return (
         days.groupBy("stock_code")
-        .agg(*(F.avg(F.col(name).cast("int")).alias(name) for name in SHARES), F.count("*").alias("rows"))
+        .agg(
+            *(F.avg(F.col(name).cast("int")).alias(name) for name in SHARES),
+            F.count("*").alias("rows"),
+        )
         .where(F.col("rows") >= min_rows)
         .drop("rows")
     )

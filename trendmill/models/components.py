@@ -30,7 +30,7 @@ def connected_components(links: DataFrame) -> DataFrame:
 
 
 def star_edges(nodes: np.ndarray, ends: np.ndarray, other_ends: np.ndarray) -> pd.DataFrame:
-    """The components of a task-sized graph as edges. Ends are positions among the sorted `nodes`."""
+    """The components of a task-sized graph as edges. Ends are positions in the sorted `nodes`."""
     roots = np.arange(len(nodes))
     while (roots[ends] != roots[other_ends]).any():
         one, other = roots[ends], roots[other_ends]

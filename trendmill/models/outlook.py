@@ -40,7 +40,8 @@ def _one_step_chances(bars: DataFrame) -> DataFrame:
     """The transition matrix as nine columns. A label that was never left stays as it is."""
 
     def share(start: str, end: str) -> Column:
-        observed = f"avg(int(trend = '{_STATES[end]}')) FILTER (WHERE previous = '{_STATES[start]}')"
+        arrives, left = f"trend = '{_STATES[end]}'", f"previous = '{_STATES[start]}'"
+        observed = f"avg(int({arrives})) FILTER (WHERE {left})"
         return F.expr(f"coalesce({observed}, {int(start == end)}) AS {_chance(1, start, end)}")
 
     return (

@@ -107,7 +107,7 @@ def hidden_regimes(bars: DataFrame) -> DataFrame:
 
 
 def _steps(lengths: np.ndarray) -> list[np.ndarray]:
-    """For sequences laid end to end, the positions of all their first rows, second rows and so on."""
+    """For sequences laid end to end, the positions of their first rows, second rows and so on."""
     longest_first = np.argsort(-lengths)
     starts = (np.cumsum(lengths) - lengths)[longest_first]
     alive = np.searchsorted(-lengths[longest_first], -np.arange(lengths.max()))
@@ -187,6 +187,7 @@ def _filter_series(
         chances, _ = _forward(model, densities, _steps(lengths))
         offsets = np.append(0, np.cumsum(lengths)).astype("int32")
         columns = {
-            name: pa.ListArray.from_arrays(offsets, chance) for name, chance in zip(REGIMES, chances.T)
+            name: pa.ListArray.from_arrays(offsets, chance)
+            for name, chance in zip(REGIMES, chances.T)
         }
         yield pa.record_batch({"stock_code": batch["stock_code"], "days": batch["days"], **columns})

@@ -30,5 +30,5 @@ def as_series(rows: DataFrame, column: str) -> DataFrame:
     return (
         rows.groupBy("stock_code")
         .agg(F.sort_array(F.collect_list(point)).alias("points"))
-        .select("stock_code", F.col("points.day").alias("days"), F.col("points.value").alias("values"))
+        .selectExpr("stock_code", "points.day AS days", "points.value AS values")
     )

@@ -57,7 +57,7 @@ _JUMP = {"close_jump": f"{_log_ratio('close_price', 'recent_close')} / sqrt(days
 def suspect_scores(
     bars: DataFrame, updates: DataFrame, threshold: float = SUSPECT_SCORE
 ) -> DataFrame:
-    """One row per distinct keyed delivery, with its `score`, the measure behind it and a verdict."""
+    """Each distinct keyed delivery with its `score`, the measure behind it and a verdict."""
     keyed = updates.where(has_key())
     deliveries = _measured(keyed.distinct(), "update_id")
     days = written(_with_recent_close(_measured(bars), keyed))
@@ -70,7 +70,8 @@ def suspect_scores(
 
     def miss(name: str) -> str:
         usual = f"coalesce(own.{name}, market.{name})"
-        return f"struct(abs({name} - {usual}.centre) / {usual}.spread AS score, '{name}' AS measure)"
+        score = f"abs({name} - {usual}.centre) / {usual}.spread"
+        return f"struct({score} AS score, '{name}' AS measure)"
 
     recent = days.select(*BAR_KEY, "recent_close", "days_since")
     own = profiles.select("stock_code", F.struct(*MIN_SPREADS).alias("own"))
@@ -103,11 +104,12 @@ def _with_recent_close(stored: DataFrame, deliveries: DataFrame) -> DataFrame:
     """
     delivered = deliveries.groupBy(*BAR_KEY).agg(F.max("close_price").alias("close_price"))
     days = upsert(delivered, stored.withColumn("is_stored", F.lit(True)), BAR_KEY)
-    closes = {f"close{back}": earlier_sql("if(close_price > 0, close_price, NULL)", back) for back in (1, 2, 3)}
-    dates = (earlier_sql("if(close_price > 0, trade_date, NULL)", back) for back in (2, 1))
+    close = "if(close_price > 0, close_price, NULL)"
+    closes = {f"close{back}": earlier_sql(close, back) for back in (1, 2, 3)}
+    dates = ", ".join(earlier_sql("if(close_price > 0, trade_date, NULL)", back) for back in (2, 1))
     median = "greatest(least(close1, close2), least(greatest(close1, close2), close3))"
     return (
-        with_sql(days, {**closes, "days_since": f"datediff(trade_date, coalesce({', '.join(dates)}))"})
+        with_sql(days, {**closes, "days_since": f"datediff(trade_date, coalesce({dates}))"})
         .transform(with_sql, {"recent_close": median})
         .transform(with_sql, _JUMP)
         .drop("merge_action", *closes)

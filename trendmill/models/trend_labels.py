@@ -73,7 +73,8 @@ def _with_features(bars: DataFrame) -> DataFrame:
     ]
     return (
         with_trend(with_ma20(closes))
-        .select(*BAR_KEY, "stored_trend", F.col("trend").alias("rule_trend"), F.array(*features).alias("features"))
+        .withColumnRenamed("trend", "rule_trend")
+        .select(*BAR_KEY, "stored_trend", "rule_trend", F.array(*features).alias("features"))
         .where("rule_trend IS NOT NULL")
     )
 

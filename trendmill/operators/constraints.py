@@ -30,7 +30,7 @@ def code_constraints() -> list[Constraint]:
 
 def with_reason(rows: DataFrame, constraints: Sequence[Constraint]) -> DataFrame:
     """Add `reason`: the first broken constraint as 'column: violation', or null."""
-    reasons = (F.when(broken, f"{column}: {violation}") for column, violation, broken in constraints)
+    reasons = (F.when(broken, f"{column}: {kind}") for column, kind, broken in constraints)
     return rows.withColumn("reason", F.coalesce(*reasons))
 
 
@@ -41,7 +41,7 @@ def violations(
     keyed_rows: DataFrame,
     key: Sequence[str],
 ) -> DataFrame:
-    """One row for each broken constraint of `rows`, and each of `keyed_rows` that shares its key."""
+    """One row for each broken constraint of `rows`, and each of `keyed_rows` with a shared key."""
     source_id = F.col(row_id).alias("source_id")
     broken = rows.select(
         source_id,

@@ -60,7 +60,9 @@ def signal_changes(corrected: DataFrame, settings: TrendSettings = DEFAULT_TREND
     old, new = F.col("old"), F.col("new")
     return (
         signals.groupBy(*SIGNAL_KEY)
-        .agg(F.max(F.when(~is_new, values)).alias("old"), F.max(F.when(is_new, values)).alias("new"))
+        .agg(
+            F.max(F.when(~is_new, values)).alias("old"), F.max(F.when(is_new, values)).alias("new")
+        )
         .where(~old.eqNullSafe(new))
         .withColumn(
             "revision", F.when(old.isNull(), ADDED).when(new.isNull(), WITHDRAWN).otherwise(CHANGED)

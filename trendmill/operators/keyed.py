@@ -59,7 +59,7 @@ def upsert(
         "_replaced": f"lead({day}) OVER ({neighbours}) <=> {day}",
     }
     merged = {name: f"if(_replaces, _earlier_{name}, {name})" for name in retained}
-    action = f"CASE WHEN _replaces THEN '{UPDATED}' WHEN _incoming THEN '{INSERTED}' ELSE '{KEPT}' END"
+    action = f"if(_replaces, '{UPDATED}', if(_incoming, '{INSERTED}', '{KEPT}'))"
     return (
         with_sql(both, earlier | matches)
         .where("NOT _replaced")

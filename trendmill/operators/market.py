@@ -27,11 +27,12 @@ def market_breadth(prices: DataFrame) -> DataFrame:
     change, trend = F.col("price_change"), F.col("trend")
     advancers, decliners = F.count_if(change > 0), F.count_if(change < 0)
     above = F.count_if(F.expr(SIDE) > 0)
+    days_so_far = so_far(Window.orderBy("trade_date"))
     return prices.groupBy("trade_date").agg(
         F.count("*").alias("symbol_count"),
         advancers.alias("advancers"),
         decliners.alias("decliners"),
-        F.sum(advancers - decliners).over(so_far(Window.orderBy("trade_date"))).alias("advance_line"),
+        F.sum(advancers - decliners).over(days_so_far).alias("advance_line"),
         F.count("ma20").alias("with_ma20"),
         above.alias("above_ma20"),
         F.count_if(F.expr(SIDE) < 0).alias("below_ma20"),

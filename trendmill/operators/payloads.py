@@ -217,14 +217,17 @@ def month_coverage(grid: DataFrame, responses: DataFrame) -> DataFrame:
     attempts = (
         with_status(responses)
         .groupBy(strip("stock_code").alias("stock_code"), "request_date")
-        .agg(F.count_distinct("response_id").alias("attempts"), F.max(is_usable()).alias("answered"))
+        .agg(
+            F.count_distinct("response_id").alias("attempts"), F.max(is_usable()).alias("answered")
+        )
     )
     answered = F.col("answered")
+    coverage = F.when(answered, "answered").when(~answered, "failed").otherwise("missing")
     return grid.join(attempts, ["stock_code", "request_date"], "left").select(
         "stock_code",
         "request_date",
         F.coalesce("attempts", F.lit(0)).alias("attempts"),
-        F.when(answered, "answered").when(~answered, "failed").otherwise("missing").alias("coverage"),
+        coverage.alias("coverage"),
     )
 
 

@@ -108,7 +108,7 @@ def trend_answers(checked: DataFrame, bars: DataFrame) -> DataFrame:
 
 
 def _latest_windows(bars: DataFrame, asked: DataFrame) -> DataFrame:
-    """For each symbol and average asked for, the latest window of every length up to the longest."""
+    """Per symbol and average asked for, the latest window of every length up to the longest."""
     wanted = (
         asked.groupBy("stock_code", "span")
         .agg(F.max("lookback_period").alias("longest"))

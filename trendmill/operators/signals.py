@@ -200,6 +200,8 @@ def detect(
         label, days = _finding_sql(detector, found, tolerance)
         labels.append(label)
         signals.append(f"'{detector.job_name}', {label}, {days}")
+    columns = "detector, buy_or_sell, tolerance_days"
+    row_per_detector = f"stack({len(signals)}, {', '.join(signals)}) AS ({columns})"
     turned_from = label_sql(f"{direction_sql('trend')} - {SIDE}")
     return (
         prices.where(f"coalesce({', '.join(labels)}) IS NOT NULL")
@@ -209,7 +211,7 @@ def detect(
             "close_price",
             "ma20",
             "trend",
-            f"stack({len(signals)}, {', '.join(signals)}) AS (detector, buy_or_sell, tolerance_days)",
+            row_per_detector,
         )
         .where("buy_or_sell IS NOT NULL")
         .selectExpr("*", f"if(tolerance_days IS NULL, {turned_from}, NULL) AS previous_trend")

@@ -56,7 +56,7 @@ def salted_join(
     """An inner or left equi-join for `rows` with hot keys and a `lookup` of any size.
 
     A hot key's rows are dealt out by `spread_by`, a column with few rows per value, and only that
-    key's lookup rows are repeated. The deal is a hash, so a task that is run again gets the same rows.
+    key's lookup rows are repeated. The deal is a hash, so a repeated task gets the same rows.
     """
     hot = hot_keys(rows, key, hot_rows)
     dealt = with_parts(rows, key, hot).withColumn("_salt", F.pmod(F.xxhash64(spread_by), "_parts"))
@@ -72,7 +72,8 @@ def with_slices(rows: DataFrame, order: Sequence[str]) -> DataFrame:
     Spark picks range bounds anew each time it plans a query, so the result is checkpointed to
     show every reader the same cut.
     """
-    return checkpointed(rows.repartitionByRange(*order).withColumn("_slice", F.spark_partition_id()))
+    ranged = rows.repartitionByRange(*order)
+    return checkpointed(ranged.withColumn("_slice", F.spark_partition_id()))
 
 
 def with_running_total(

@@ -15,7 +15,7 @@ def register_detectors(prices: DataFrame, precompute: bool = False) -> None:
 
     A code that is null or left out means all symbols, and such a tolerance means all lengths. Each
     function filters a view of the DataFrame detector, so the rules are defined only once, and a
-    symbol filter still reaches the scan. For many calls, `precompute` finds all signals in one pass.
+    symbol filter still reaches the scan. For many calls, `precompute` finds all signals at once.
     """
     detected = checkpointed(detect(prices)) if precompute else None
     for detector in DETECTORS:

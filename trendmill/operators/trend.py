@@ -57,7 +57,8 @@ def trend_label(decision: str | int) -> Column:
 def with_steps(prices: DataFrame, averages: Sequence[str], series: str = BY_DATE) -> DataFrame:
     """Add `<average>_step`: 1, -1 or 0 as it rose, fell or held since the last row that has it."""
     previous = with_sql(prices, {f"{name}_step": earlier_sql(name, 1, series) for name in averages})
-    return with_sql(previous, {f"{name}_step": compare_sql(name, f"{name}_step") for name in averages})
+    steps = {f"{name}_step": compare_sql(name, f"{name}_step") for name in averages}
+    return with_sql(previous, steps)
 
 
 def with_step_counts(

@@ -3,7 +3,13 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from trendmill.arguments import DEFAULT_TREND, REPORT_ROWS, TrendSettings, average_span, checked_code
+from trendmill.arguments import (
+    DEFAULT_TREND,
+    REPORT_ROWS,
+    TrendSettings,
+    average_span,
+    checked_code,
+)
 from trendmill.operators.averages import with_moving_averages
 from trendmill.operators.keyed import for_symbol, top_rows
 from trendmill.operators.reports import json_lines, trend_lines

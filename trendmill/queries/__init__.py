@@ -17,7 +17,8 @@ Query = Callable[[SparkSession, str], DataFrame]
 def catalog() -> dict[str, Query]:
     """Every query in this package, by name."""
     modules = (
-        importlib.import_module(f"{__name__}.{found.name}") for found in pkgutil.iter_modules(__path__)
+        importlib.import_module(f"{__name__}.{found.name}")
+        for found in pkgutil.iter_modules(__path__)
     )
     return {
         name: function

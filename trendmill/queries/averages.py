@@ -44,7 +44,8 @@ def weekly_bars(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 _WEEKS = """(
-    SELECT stock_code, date_trunc('week', trade_date)::DATE AS week_start, count(*)::INT AS day_count,
+    SELECT stock_code, date_trunc('week', trade_date)::DATE AS week_start,
+        count(*)::INT AS day_count,
         arg_min(open_price, trade_date) AS open_price, max(high_price) AS high_price,
         min(low_price) AS low_price, arg_max(close_price, trade_date) AS close_price,
         sum(capacity)::DECIMAL(30, 0) AS capacity, sum(volume)::DECIMAL(30, 2) AS volume,

@@ -37,7 +37,8 @@ numbered AS (
     SELECT *, (sum(is_new::INT) OVER (PARTITION BY stock_code, trade_date ORDER BY n))::INT
         AS version_no
     FROM marked)
-SELECT *, lead(valid_from) OVER (PARTITION BY stock_code, trade_date ORDER BY version_no) AS valid_to
+SELECT *,
+    lead(valid_from) OVER (PARTITION BY stock_code, trade_date ORDER BY version_no) AS valid_to
 FROM (
     SELECT stock_code, trade_date, version_no, {sql.VALUES}, count(*) AS deliveries,
         min(loaded_at) AS valid_from

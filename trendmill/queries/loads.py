@@ -88,7 +88,7 @@ FROM asked LEFT JOIN got USING (load_id)
 
 
 def replay_loads(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Apply each load wholly or not at all; gives the stored prices with the load that wrote them."""
+    """Apply each load wholly or not at all; gives each stored bar with the load that wrote it."""
     store = PriceStore(spark, scratch_folder(spark, "replay_loads"))
     prices = replay.replay_loads(store, read_table(spark, data_dir, "raw_payload"))
     return prices.select(*BAR_KEY, "load_id", *BAR_VALUES)

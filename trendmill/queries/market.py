@@ -40,7 +40,9 @@ def deviation_leaders(spark: SparkSession, data_dir: str) -> DataFrame:
     return market.deviation_leaders(_prices(spark, data_dir))
 
 
-_MILLIONTHS = sql.half_even("((close_price - ma20) * 100)::BIGINT * 1000000", "(ma20 * 100)::BIGINT")
+_MILLIONTHS = sql.half_even(
+    "((close_price - ma20) * 100)::BIGINT * 1000000", "(ma20 * 100)::BIGINT"
+)
 DEVIATION_LEADERS_SQL = f"""
 SELECT trade_date, side,
     (row_number() OVER (

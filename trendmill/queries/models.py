@@ -26,7 +26,7 @@ def comovement_groups(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def similar_chart_patterns(spark: SparkSession, data_dir: str) -> DataFrame:
-    """For each symbol, about the five others whose last 20 days around the average look most alike."""
+    """For each symbol, five others whose last 20 days around the average look nearly the same."""
     return patterns.nearest_patterns(patterns.chart_patterns(with_ma20(_history(spark, data_dir))))
 
 

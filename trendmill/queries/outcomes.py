@@ -64,5 +64,6 @@ SELECT stock_code, entries.signal_date AS entry_date, entries.buy_or_sell AS ent
     exits.buy_or_sell AS exit_signal, exits.close_price AS exit_close,
     (exit_date - entry_date)::INT AS held_days,
     {sql.change("exit_close", "entry_close")} AS trip_return
-FROM entries LEFT JOIN (SELECT * FROM numbered WHERE NOT buys) exits USING (stock_code, sells_before)
+FROM entries
+LEFT JOIN (SELECT * FROM numbered WHERE NOT buys) exits USING (stock_code, sells_before)
 """

@@ -25,7 +25,8 @@ def breakout_buys(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 BREAKOUT_BUYS_SQL = f"""
-SELECT stock_code, signal_date AS buy_date, close_price, ma20, previous_trend, trend AS current_trend
+SELECT stock_code, signal_date AS buy_date, close_price, ma20, previous_trend,
+    trend AS current_trend
 FROM {sql.DETECTED} WHERE detector = 'rule1'
 """
 
@@ -36,7 +37,8 @@ def breakout_signals(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 BREAKOUT_SIGNALS_SQL = f"""
-SELECT stock_code, signal_date, close_price, ma20, previous_trend, trend AS current_trend, buy_or_sell
+SELECT stock_code, signal_date, close_price, ma20, previous_trend, trend AS current_trend,
+    buy_or_sell
 FROM {sql.DETECTED} WHERE detector = 'rule1_5'
 """
 
@@ -106,7 +108,8 @@ def signal_evidence(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 _LAGS = ", ".join(
-    f"lag(close_price, {k}) OVER series AS prev_close_{k}, lag(ma20, {k}) OVER series AS prev_ma20_{k}"
+    f"""lag(close_price, {k}) OVER series AS prev_close_{k},
+    lag(ma20, {k}) OVER series AS prev_ma20_{k}"""
     for k in range(1, 8)
 )
 SIGNAL_EVIDENCE_SQL = f"""

@@ -128,7 +128,8 @@ def fresh_signals(bars: str) -> str:
     """The signal table computed from the closes of `bars`."""
     prices = f"""(SELECT stock_code, trade_date, close_price, ma20, fresh_trend AS trend
         FROM {classified(averaged(bars, (20,)))})"""
-    return f"""(SELECT stock_code, signal_date, buy_or_sell, close_price, ma20, trend, tolerance_days
+    return f"""(
+        SELECT stock_code, signal_date, buy_or_sell, close_price, ma20, trend, tolerance_days
         FROM {signals(prices)})"""
 
 
@@ -217,7 +218,7 @@ def parsed(responses: str) -> str:
     )
     rows = rf"""(
         SELECT *, {texts},
-            try_cast(string_split(regexp_extract({strip("cells[1]")}, '^\d+/\d+/\d+$'), '/') AS INT[])
+            try_cast(split(regexp_extract({strip("cells[1]")}, '^\d+/\d+/\d+$'), '/') AS INT[])
                 AS ymd
         FROM (
             SELECT load_id, request_date, response_id, {strip("stock_code")} AS stock_code,

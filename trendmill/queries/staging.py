@@ -52,7 +52,8 @@ def constraint_violations(spark: SparkSession, data_dir: str) -> DataFrame:
 CONSTRAINT_VIOLATIONS_SQL = f"""
 WITH bars AS (SELECT 'staged_bars' AS table_name, row_id AS source_id, * FROM {sql.STAGED}),
 entries AS (
-    SELECT 'watchlist' AS table_name, entry_id AS source_id, {sql.strip("stock_code")} AS stock_code,
+    SELECT 'watchlist' AS table_name, entry_id AS source_id,
+        {sql.strip("stock_code")} AS stock_code,
         stock_name
     FROM watchlist),
 everything AS (SELECT * FROM bars UNION ALL BY NAME SELECT * FROM entries)

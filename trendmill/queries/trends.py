@@ -41,7 +41,9 @@ def latest_window(spark: SparkSession, data_dir: str) -> DataFrame:
     return window.select(*BAR_KEY, "recency", "ma20", "trend").sortWithinPartitions(*BAR_KEY)
 
 
-LATEST_WINDOW_SQL = f"SELECT stock_code, trade_date, recency, ma20, trend FROM {_newest_rows(20, 5)}"
+LATEST_WINDOW_SQL = f"""
+SELECT stock_code, trade_date, recency, ma20, trend FROM {_newest_rows(20, 5)}
+"""
 
 
 def _summary(span: int, lookback: int, decision: int, preferred_label: str) -> str:
@@ -79,7 +81,7 @@ TREND_REPORT_SQL = _summary(20, 5, 3, "NULL")
 
 
 def update_trend(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Store labels from the 60-day average for the symbols followed now; gives all stored labels."""
+    """Relabel the symbols followed now by their 60-day average; gives all stored labels."""
     settings = TrendSettings("MA60", lookback=10, decision=4)
     history = read_table(spark, data_dir, "daily_price")
     store = PriceStore(spark, scratch_folder(spark, "update_trend"), history)

@@ -57,7 +57,7 @@ def checkpointed(rows: DataFrame) -> DataFrame:
 
 
 def written(rows: DataFrame) -> DataFrame:
-    """Like `checkpointed`, but as Parquet: better for many rows of which later passes read a part."""
+    """Like `checkpointed`, but as Parquet, of which later passes read only what they need."""
     path = scratch_folder(rows.sparkSession, "table")
     rows.write.parquet(path)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
@@ -74,5 +74,5 @@ def cached(rows: DataFrame) -> Iterator[DataFrame]:
 
 
 def ship_with_tasks(module_name: str) -> None:
-    """Send a module's functions along with their tasks, so executors needn't install the package."""
+    """Send a module's functions with their tasks, so executors needn't install the package."""
     cloudpickle.register_pickle_by_value(sys.modules[module_name])

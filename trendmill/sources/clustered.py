@@ -11,7 +11,7 @@ from trendmill.session import shuffle_partitions
 
 
 def write_clustered(bars: DataFrame, table: str, location: str, buckets: int | None = None) -> None:
-    """Create `table` with one sorted file per bucket of symbols; one per shuffle partition if unset.
+    """Create `table` with one sorted file per bucket; by default as many as shuffle partitions.
 
     Reading a symbol then opens a single file, and per-symbol windows need no shuffle.
     """

@@ -70,7 +70,7 @@ class Versions:
         return next(self.newest_first(), None)
 
     def current(self) -> list[Version]:
-        """The versions that make up the present content, newest first, down to the last full one."""
+        """The versions that make up the present content: from the newest to the last full one."""
         versions = []
         for version in self.newest_first():
             versions.append(version)

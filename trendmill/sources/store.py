@@ -35,7 +35,9 @@ class PriceStore:
     ):
         self.spark = spark
         self.location = location
-        self.prices = Table(spark, self.path("daily_price"), STORED_PRICES, BAR_KEY, prices, buckets)
+        self.prices = Table(
+            spark, self.path("daily_price"), STORED_PRICES, BAR_KEY, prices, buckets
+        )
         self.constituents = Table(
             spark, self.path("constituents"), CONSTITUENTS, CONSTITUENT_KEY, constituents
         )

@@ -79,8 +79,8 @@ class Table:
         if count := self.buckets or self._stored_buckets():
             bucket = f"{_BUCKET}{count}"
             rows = key_checked(rows.repartition(count, self.key[0]), self.key)
-            rows = rows.withColumn(bucket, self._bucket(count)).sortWithinPartitions(bucket, *self.key)
-            writer = rows.write.partitionBy(bucket)
+            rows = rows.withColumn(bucket, self._bucket(count))
+            writer = rows.sortWithinPartitions(bucket, *self.key).write.partitionBy(bucket)
         else:
             writer = key_checked(rows, self.key).write
         version = self.versions.add(writer.format("parquet"), tag, self.only_buckets is not None)
