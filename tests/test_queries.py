@@ -1,6 +1,7 @@
 """Every ready-made query against the SQL statement beside it."""
 
 import inspect
+from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 
@@ -15,8 +16,29 @@ STATEMENTS = {
 }
 
 
+def compare(spark, name, data_dir):
+    assert_matches_sql(QUERIES[name](spark, data_dir), STATEMENTS[name], data_dir)
+
+
+@pytest.fixture(scope="module")
+def comparisons(spark, request):
+    """The selected comparisons, run side by side, since each alone leaves most cores idle."""
+    selected = [
+        (item.callspec.params["name"], item.callspec.params["tables"])
+        for item in request.session.items
+        if item.module is request.module
+    ]
+    folders = {tables: request.getfixturevalue(tables) for _, tables in selected}
+    sessions = {tables: spark.newSession() for tables in folders}
+    pool = ThreadPoolExecutor(max_workers=4)
+    yield {
+        (name, tables): pool.submit(compare, sessions[tables], name, folders[tables])
+        for name, tables in selected
+    }
+    pool.shutdown(cancel_futures=True)
+
+
 @pytest.mark.parametrize("tables", ["sample_dir", "awkward_dir"])
 @pytest.mark.parametrize("name", STATEMENTS)
-def test_query_equals_its_sql(spark, request, name, tables):
-    data_dir = request.getfixturevalue(tables)
-    assert_matches_sql(QUERIES[name](spark, data_dir), STATEMENTS[name], data_dir)
+def test_query_equals_its_sql(comparisons, name, tables):
+    comparisons[name, tables].result()

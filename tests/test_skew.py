@@ -39,7 +39,8 @@ def test_only_large_keys_are_hot(skewed):
 @pytest.mark.parametrize("how", ["inner", "left"])
 def test_a_salted_join_equals_a_plain_one_and_spreads_the_hot_key(spark, skewed, how):
     lookup = spark.range(5000).selectExpr("id DIV 2 AS key", "id AS found")
-    joined = salted_join(skewed, lookup, ["key"], "id", how, hot_rows=20)
+    hot = hot_keys(skewed, ["key"], hot_rows=20)
+    joined = salted_join(skewed, lookup, ["key"], "id", how, hot)
     assert tuples(joined) == tuples(skewed.join(lookup, "key", how))
 
     sizes = joined.rdd.glom().map(len).collect()

@@ -10,9 +10,9 @@ from pyspark.sql import functions as F
 from tests.support import bars, physical_plan, tuples
 from trendmill.operators.averages import with_ma20
 from trendmill.plans.upserts import fill_table, merge_bars
-from trendmill.schemas import DAILY_PRICE, STORED_PRICES
+from trendmill.schemas import BAR_KEY, DAILY_PRICE, STORED_PRICES
 from trendmill.sources.clustered import read_symbol, write_clustered
-from trendmill.sources.jdbc import read_jdbc, write_jdbc
+from trendmill.sources.jdbc import read_jdbc, upsert_jdbc, write_jdbc
 from trendmill.sources.staged_files import read_staged_files, write_staged_files
 from trendmill.sources.store import PriceStore
 from trendmill.sources.tables import read_table
@@ -117,9 +117,25 @@ def test_every_staged_cell_survives_the_csv_files(spark, awkward_dir, tmp_path):
     assert tuples(read_staged_files(spark, *folders)) == tuples(staged)
 
 
-def test_prices_survive_a_database(spark, sample_dir):
-    # The Derby that comes with Spark runs inside this process and opens no port.
-    url = f"jdbc:derby:memory:{uuid.uuid4().hex};create=true"
+@pytest.fixture
+def url():
+    """The Derby that comes with Spark runs inside the test's own JVM and opens no port."""
+    return f"jdbc:derby:memory:{uuid.uuid4().hex};create=true"
+
+
+def test_a_database_upsert_overwrites_with_nulls_and_keeps_trends(spark, url):
+    write_jdbc(bars(spark, A=[1, 2]).withColumn("trend", F.lit("old")), url, "prices")
+    incoming = bars(spark, A=[None], B=[3]).drop("trend")
+    with pytest.raises(PySparkException, match="repeated key"):
+        upsert_jdbc(incoming.union(incoming), url, "prices", BAR_KEY)
+    for _ in range(2):
+        upsert_jdbc(incoming, url, "prices", BAR_KEY)
+    stored = read_jdbc(spark, url, "prices", DAILY_PRICE)
+    expected = [("A", 2, "old"), ("A", None, "old"), ("B", 3, None)]
+    assert tuples(stored, "stock_code", "close_price", "trend") == expected
+
+
+def test_prices_survive_a_database(spark, sample_dir, url):
     history = read_table(spark, sample_dir, "daily_price")
     write_jdbc(history, url, "daily_price")
     back = read_jdbc(spark, url, "daily_price", DAILY_PRICE, connections=4)

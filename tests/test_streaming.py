@@ -14,26 +14,25 @@ from tests.support import (
     column,
     day,
     feed_row,
-    frame,
     response,
     tuples,
     write_parquet,
 )
 from trendmill.queries import streams
 from trendmill.schemas import BIGINT, SIGNAL_KEY, schema_of
-from trendmill.sources.tables import table_path
+from trendmill.sources.tables import INPUT_SCHEMAS, table_path
 from trendmill.streaming.changelog import MAX_FILTER_VALUES, ChangeLog, last_batch_wins
 from trendmill.streaming.prices import MovingAverages, PriceUpsert, SignalAlerts, TrendSummary
 from trendmill.streaming.responses import FallbackMatches, FetchHealth, PayloadLoad
 
 JOBS = {
-    PayloadLoad: ("raw_payload", streams.STREAM_PAYLOAD_LOAD_SQL),
-    FetchHealth: ("raw_payload", streams.STREAM_FETCH_HEALTH_SQL),
-    FallbackMatches: ("raw_payload", streams.STREAM_FALLBACK_MATCHES_SQL),
-    PriceUpsert: ("price_updates", streams.STREAM_PRICE_UPSERT_SQL),
-    MovingAverages: ("price_updates", streams.STREAM_MOVING_AVERAGES_SQL),
-    TrendSummary: ("price_updates", streams.STREAM_TREND_SUMMARY_SQL),
-    SignalAlerts: ("price_updates", streams.STREAM_SIGNAL_ALERTS_SQL),
+    PayloadLoad: streams.STREAM_PAYLOAD_LOAD_SQL,
+    FetchHealth: streams.STREAM_FETCH_HEALTH_SQL,
+    FallbackMatches: streams.STREAM_FALLBACK_MATCHES_SQL,
+    PriceUpsert: streams.STREAM_PRICE_UPSERT_SQL,
+    MovingAverages: streams.STREAM_MOVING_AVERAGES_SQL,
+    TrendSummary: streams.STREAM_TREND_SUMMARY_SQL,
+    SignalAlerts: streams.STREAM_SIGNAL_ALERTS_SQL,
 }
 PAIRS = schema_of(key=BIGINT, value=BIGINT)
 
@@ -52,7 +51,8 @@ def stop_after_storing(job, batch_to_repeat):
 
 
 def deliver(job, landing, rows):
-    write_parquet(landing / f"{len(list(landing.glob('*')))}.parquet", rows, job.source_schema)
+    number = len(list(landing.glob("*")))
+    write_parquet(landing / f"{number}.parquet", rows, INPUT_SCHEMAS[job.source])
     return job.catch_up(str(landing))
 
 
@@ -63,10 +63,9 @@ def updates(closes, start=0, hour=1):
 
 @pytest.mark.parametrize("kind", JOBS)
 def test_batching_and_a_stop_do_not_change_the_result(spark, awkward_dir, tmp_path, kind):
-    source, statement = JOBS[kind]
     landing = tmp_path / "landing"
     landing.mkdir()
-    rows = pq.read_table(table_path(awkward_dir, source))
+    rows = pq.read_table(table_path(awkward_dir, kind.source))
     for part in range(3):
         pq.write_table(rows.take(list(range(part, len(rows), 3))), landing / f"{part}.parquet")
     has_history = kind in (PriceUpsert, SignalAlerts)
@@ -77,7 +76,7 @@ def test_batching_and_a_stop_do_not_change_the_result(spark, awkward_dir, tmp_pa
         doomed.catch_up(str(landing), files_per_batch=1)
     job = kind(spark, str(tmp_path / "job"), *history)
     result = job.catch_up(str(landing), files_per_batch=1)
-    assert_matches_sql(result.drop("loaded_at"), statement, awkward_dir)
+    assert_matches_sql(result.drop("loaded_at"), JOBS[kind], awkward_dir)
 
     if kind is SignalAlerts:
         standing = Counter()
@@ -114,16 +113,30 @@ def test_a_summary_goes_when_its_last_average_does(spark, tmp_path):
     assert deliver(job, landing, updates([None], start=7, hour=2)).isEmpty()
 
 
+def log_over(rows, spark, folder):
+    initial = folder / "initial.parquet"
+    write_parquet(initial, rows, PAIRS)
+    resolve = last_batch_wins(["key"])
+    return ChangeLog(spark, str(folder), PAIRS, resolve, str(initial), ["key"], compact_every=2)
+
+
+def test_a_few_changes_do_not_make_a_large_table_compact(spark, tmp_path):
+    log = log_over([{"key": key} for key in range(50_000)], spark, tmp_path)
+    for batch_no in range(3):
+        log.append(spark.range(1).toDF("key"), batch_no)
+    assert (log.entries().count(), log.read().count()) == (50_003, 50_000)
+
+
 def test_compaction_keeps_the_content_and_forgets_deleted_keys(spark, tmp_path):
-    initial = frame(spark, [{"key": 0, "value": -1}, {"key": 9, "value": -1}], PAIRS)
-    log = ChangeLog(spark, str(tmp_path), PAIRS, last_batch_wins(["key"]), initial, ["key"], 2)
+    log = log_over([{"key": 0, "value": -1}, {"key": 9, "value": -1}], spark, tmp_path)
     for batch_no in range(4):
         changes = spark.range(batch_no, batch_no + 2).selectExpr(
             "id AS key", f"{batch_no} AS value", "id = 0 AS is_deleted"
         )
         log.append(changes, batch_no)
     assert tuples(log.read()) == [(1, 1), (2, 2), (3, 3), (4, 3), (9, -1)]
-    assert log.entries().count() == 6
+    compacted = log.entries().where("batch_no IS NULL OR batch_no < 2")
+    assert tuples(compacted, "key", "value") == [(1, 1), (2, 1), (9, -1)]
 
 
 def test_lookups_narrow_by_short_lists_and_lose_nothing_by_long_ones(spark, tmp_path):

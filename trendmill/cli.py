@@ -18,6 +18,7 @@ from trendmill.session import build_session
 from trendmill.sources.store import PriceStore
 from trendmill.sources.tables import read_input
 from trendmill.sources.text_files import write_lines
+from trendmill.streaming.job import FILES_PER_BATCH
 from trendmill.streaming.prices import MovingAverages, PriceUpsert, SignalAlerts, TrendSummary
 from trendmill.streaming.responses import FallbackMatches, FetchHealth, PayloadLoad
 
@@ -65,7 +66,7 @@ ARGUMENTS = {
     "job": dict(required=True, choices=STREAMS),
     "landing": dict(required=True, help="folder in which Parquet files land"),
     "every": dict(help="keep running at this interval, such as '30 seconds'"),
-    "files-per-batch": dict(type=int, help="most files that one micro-batch takes"),
+    "files-per-batch": dict(type=int, default=FILES_PER_BATCH, help="most files in a batch"),
     "name": dict(required=True, help="name of the query"),
     "data": dict(required=True, help="folder of input tables"),
 }

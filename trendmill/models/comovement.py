@@ -104,7 +104,7 @@ def _link_tile(tile: pd.DataFrame, min_correlation: float, min_days: int) -> pd.
 
 def _correlations(left: pd.DataFrame, right: pd.DataFrame, min_days: int) -> np.ndarray:
     """Pearson correlations over each pair's common days; NaN for too few days or a constant."""
-    shared = np.intersect1d(*(np.concatenate(side["days"].to_list()) for side in (left, right)))
+    shared = _shared_days(left, right)
     count, sum_x, sum_y, sum_xx, sum_yy, sum_xy = np.zeros((6, len(left), len(right)))
     for start in range(0, len(shared), _DAYS_PER_PRODUCT):
         days = shared[start : start + _DAYS_PER_PRODUCT]
@@ -126,6 +126,14 @@ def _correlations(left: pd.DataFrame, right: pd.DataFrame, min_days: int) -> np.
     return correlations
 
 
+def _shared_days(left: pd.DataFrame, right: pd.DataFrame) -> np.ndarray:
+    """The days on which a symbol of one block and another symbol of the other have a return."""
+    days, symbols = np.unique(np.concatenate(left["days"].to_list()), return_counts=True)
+    if left.index.equals(right.index):
+        return days[symbols > 1]
+    return np.intersect1d(days, np.concatenate(right["days"].to_list()))
+
+
 def _on_days(series: pd.DataFrame, days: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """A symbol-by-day matrix of returns, zero where missing, and a matrix of ones where present."""
     values, present = np.zeros((2, len(series), len(days)))

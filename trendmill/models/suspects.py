@@ -11,8 +11,8 @@ from pyspark.sql import functions as F
 from trendmill.functions.columns import with_sql
 from trendmill.functions.series import earlier_sql
 from trendmill.operators.deliveries import has_key
-from trendmill.operators.keyed import upsert
-from trendmill.operators.skew import salted_join
+from trendmill.operators.keyed import upsert, without_copies
+from trendmill.operators.skew import hot_keys, salted_join
 from trendmill.schemas import BAR_KEY
 from trendmill.session import written
 
@@ -38,20 +38,26 @@ _QUARTILE_ACCURACY = 100
 
 def _log_ratio(amount: str, base: str) -> str:
     """Amounts below a cent count as a tenth of one, so that zero and negative ones lie far out."""
-    top, bottom = (f"if({value} < 0.01, 0.001D, double({value}))" for value in (amount, base))
+    top, bottom = (f"if({value} < 0.01, 0.001, {value})" for value in (amount, base))
     return f"ln({top} / {bottom})"
 
 
-_OVERSHOOT = """greatest(double(greatest(open_price, close_price)) - double(high_price),
-    double(low_price) - double(least(open_price, close_price)))"""
+_AS_DOUBLES = {
+    "open": "double(open_price)",
+    "high": "double(high_price)",
+    "low": "double(low_price)",
+    "close": "double(close_price)",
+    "paid": "try_divide(double(volume), capacity)",
+}
+_OVERSHOOT = "greatest(greatest(open, close) - high, low - least(open, close), 0)"
 _OWN_MEASURES = {
-    "day_range": _log_ratio("high_price", "low_price"),
-    "outside_range": f"try_divide(greatest({_OVERSHOOT}, 0), abs(double(close_price)))",
-    "money_per_share": _log_ratio("try_divide(double(volume), capacity)", "close_price"),
+    "day_range": _log_ratio("high", "low"),
+    "outside_range": f"try_divide({_OVERSHOOT}, abs(close))",
+    "money_per_share": _log_ratio("paid", "close"),
     "shares": "asinh(nullifzero(capacity))",
     "trades": "asinh(nullifzero(trade_count))",
 }
-_JUMP = {"close_jump": f"{_log_ratio('close_price', 'recent_close')} / sqrt(days_since)"}
+_JUMP = {"close_jump": f"{_log_ratio('close', 'recent_close')} / sqrt(days_since)"}
 
 
 def suspect_scores(
@@ -59,7 +65,7 @@ def suspect_scores(
 ) -> DataFrame:
     """Each distinct keyed delivery with its `score`, the measure behind it and a verdict."""
     keyed = updates.where(has_key())
-    deliveries = _measured(keyed.distinct(), "update_id")
+    deliveries = _measured(without_copies(keyed, "update_id"), "update_id")
     days = written(_with_recent_close(_measured(bars), keyed))
     profiles = written(_profiles(days.where("is_stored")))
     typical = ", ".join(
@@ -74,16 +80,18 @@ def suspect_scores(
         return f"struct({score} AS score, '{name}' AS measure)"
 
     recent = days.select(*BAR_KEY, "recent_close", "days_since")
-    own = profiles.select("stock_code", F.struct(*MIN_SPREADS).alias("own"))
+    symbol = ["stock_code"]
+    own = profiles.select(*symbol, F.struct(*MIN_SPREADS).alias("own"))
     return (
-        salted_join(deliveries, recent.join(own, "stock_code", "left"), BAR_KEY, "update_id")
+        salted_join(deliveries, recent, BAR_KEY, "update_id", hot=hot_keys(keyed, BAR_KEY))
+        .transform(salted_join, own, symbol, "update_id", "left", hot_keys(keyed, symbol))
         .withColumn("market", profiles.selectExpr(f"struct({typical})").scalar())
         .transform(with_sql, _JUMP)
         .transform(with_sql, {"worst": f"greatest({', '.join(map(miss, MIN_SPREADS))})"})
         .selectExpr(
             "update_id",
             *BAR_KEY,
-            "close_price",
+            "close",
             "recent_close",
             "worst.score",
             "if(worst.score IS NULL, NULL, worst.measure) AS oddest_measure",
@@ -93,7 +101,8 @@ def suspect_scores(
 
 
 def _measured(bars: DataFrame, *columns: str) -> DataFrame:
-    return with_sql(bars, _OWN_MEASURES).select(*columns, *BAR_KEY, "close_price", *_OWN_MEASURES)
+    measured = with_sql(with_sql(bars, _AS_DOUBLES), _OWN_MEASURES)
+    return measured.select(*columns, *BAR_KEY, "close", *_OWN_MEASURES)
 
 
 def _with_recent_close(stored: DataFrame, deliveries: DataFrame) -> DataFrame:
@@ -102,11 +111,11 @@ def _with_recent_close(stored: DataFrame, deliveries: DataFrame) -> DataFrame:
     That is the median of the last three closes, so one bad bar doesn't cast doubt on the next.
     Delivered closes stand in only for days that the store lacks.
     """
-    delivered = deliveries.groupBy(*BAR_KEY).agg(F.max("close_price").alias("close_price"))
+    delivered = deliveries.groupBy(*BAR_KEY).agg(F.max("close_price").cast("double").alias("close"))
     days = upsert(delivered, stored.withColumn("is_stored", F.lit(True)), BAR_KEY)
-    close = "if(close_price > 0, close_price, NULL)"
+    close = "if(close > 0, close, NULL)"
     closes = {f"close{back}": earlier_sql(close, back) for back in (1, 2, 3)}
-    dates = ", ".join(earlier_sql("if(close_price > 0, trade_date, NULL)", back) for back in (2, 1))
+    dates = ", ".join(earlier_sql("if(close > 0, trade_date, NULL)", back) for back in (2, 1))
     median = "greatest(least(close1, close2), least(greatest(close1, close2), close3))"
     return (
         with_sql(days, {**closes, "days_since": f"datediff(trade_date, coalesce({dates}))"})

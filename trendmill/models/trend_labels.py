@@ -22,9 +22,9 @@ from trendmill.models.training import (
 from trendmill.operators.averages import with_ma20
 from trendmill.operators.trend import with_trend
 from trendmill.schemas import BAR_KEY
-from trendmill.session import cached
+from trendmill.session import written
 
-MOMENTUM_ROWS = (1, 2, 3, 4, 5, 6, 8, 10, 14, 19)
+MOMENTUM_ROWS = (1, 2, 3, 5, 8, 12, 19)
 
 
 def train_label_model(
@@ -37,23 +37,21 @@ def train_label_model(
     """
     stored, split = F.col("stored_trend"), F.col("data_split")
     period = F.when(F.col("trade_date") < test_start, TRAIN).otherwise(TEST)
-    examples = _with_features(bars).withColumn(
-        "data_split", F.when(stored.isin(*TRENDS), period).otherwise("unlabelled")
-    )
+    part = F.when(stored.isin(*TRENDS), period).otherwise("unlabelled")
+    examples = written(_with_features(bars).withColumn("data_split", part))
+    model = _fit(examples.where(split == TRAIN), location)
 
     def accuracy(label: str) -> Column:
         return F.avg(F.when(split == TEST, (F.col(label) == stored).cast("int")))
 
-    with cached(examples):
-        model = _fit(examples.where(split == TRAIN), location)
-        return save_predictions(
-            location,
-            _predict(model, examples),
-            train_rows=F.count(F.when(split == TRAIN, 1)),
-            test_rows=F.count(F.when(split == TEST, 1)),
-            test_accuracy=accuracy("predicted_trend"),
-            rule_test_accuracy=accuracy("rule_trend"),
-        )
+    return save_predictions(
+        location,
+        _predict(model, examples),
+        train_rows=F.count_if(split == TRAIN),
+        test_rows=F.count_if(split == TEST),
+        test_accuracy=accuracy("predicted_trend"),
+        rule_test_accuracy=accuracy("rule_trend"),
+    )
 
 
 def predict_labels(bars: DataFrame, location: str) -> DataFrame:
@@ -68,8 +66,8 @@ def _with_features(bars: DataFrame) -> DataFrame:
     features = [
         *(momentum(rows) for rows in MOMENTUM_ROWS),
         stretch(),
-        (F.col("trend") == UP).cast("double"),
-        (F.col("trend") == DOWN).cast("double"),
+        (F.col("rule_trend") == UP).cast("double"),
+        (F.col("rule_trend") == DOWN).cast("double"),
     ]
     return (
         with_trend(with_ma20(closes))
@@ -88,7 +86,7 @@ def _fit(examples: DataFrame, location: str) -> LogisticRegressionModel | None:
         return None
     label = F.array_position(F.lit(list(TRENDS)), F.col("stored_trend")) - 1
     learner = LogisticRegression(
-        family="multinomial", maxIter=25, regParam=1e-5, probabilityCol="", rawPredictionCol=""
+        family="multinomial", tol=1e-3, regParam=1e-5, probabilityCol="", rawPredictionCol=""
     )
     return fit_and_save(learner, _as_vectors(examples).withColumn("label", label), location)
 

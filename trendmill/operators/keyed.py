@@ -35,6 +35,11 @@ def first_row(rows: DataFrame, key: Sequence[str], order: Sequence[Column | str]
     return top_rows(rows, key, order, 1, "_rank").drop("_rank")
 
 
+def without_copies(rows: DataFrame, row_id: str) -> DataFrame:
+    """One of each set of equal rows that share an id. Cheaper than comparing wide rows in full."""
+    return first_row(rows, [row_id], [row_id])
+
+
 def upsert(
     stored: DataFrame, incoming: DataFrame, key: Sequence[str], seniority: Sequence[str] = ()
 ) -> DataFrame:

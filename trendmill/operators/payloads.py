@@ -12,7 +12,7 @@ from trendmill.functions.dates import roc_date
 from trendmill.functions.numbers import FEED
 from trendmill.functions.responses import OK, REFUSED, USABLE, data_rows, response_status
 from trendmill.functions.text import is_storable_code, strip, strip_or_empty
-from trendmill.operators.keyed import first_row
+from trendmill.operators.keyed import first_row, without_copies
 from trendmill.schemas import BAR_KEY, BAR_VALUES, MONTH_KEY, VALUE_TYPES
 
 # What the feed prints in place of a number: dashes, ex-rights and ex-dividend marks, and nulls.
@@ -79,13 +79,10 @@ def month_outcomes(responses: DataFrame) -> DataFrame:
 
 def parsed_bars(responses: DataFrame) -> DataFrame:
     """The typed bars of every distinct response, chosen or not, with their `fault` and `cells`."""
-    distinct = first_row(responses.where("http_status < 400"), ["response_id"], ["response_id"])
-    rows = with_status(distinct).select(
-        "response_id",
-        "stock_code",
-        F.posexplode(F.when(F.col("status") == OK, data_rows(F.col("body")))).alias(
-            "row_pos", "cells"
-        ),
+    distinct = without_copies(responses.where("http_status < 400"), "response_id")
+    data = F.when(F.col("status") == OK, data_rows(F.col("body")))
+    rows = _with_stripped_code(with_status(distinct)).select(
+        "response_id", "stock_code", F.posexplode(data).alias("row_pos", "cells")
     )
     return typed_bars(rows.where(F.size("cells") >= _CELLS_PER_BAR))
 
@@ -95,7 +92,7 @@ def offered_bars(chosen: DataFrame) -> DataFrame:
 
     Only rows with a `fault` keep their `cells`.
     """
-    rows = chosen.select(
+    rows = _with_stripped_code(chosen).select(
         *MONTH_KEY,
         "response_id",
         "status",
@@ -120,7 +117,6 @@ def typed_bars(rows: DataFrame) -> DataFrame:
     typed = with_columns_once(
         rows,
         {
-            "stock_code": strip("stock_code"),
             "trade_date": roc_date("get(cells, 0)"),
             **{name: FEED.read(cell, VALUE_TYPES[name]) for name, cell in cells.items()},
         },
@@ -134,6 +130,10 @@ def typed_bars(rows: DataFrame) -> DataFrame:
     return typed.withColumn("fault", fault)
 
 
+def _with_stripped_code(responses: DataFrame) -> DataFrame:
+    return responses.withColumn("stock_code", strip("stock_code"))
+
+
 def _value_cells() -> dict[str, str]:
     return {name: f"get(cells, {position})" for position, name in enumerate(BAR_VALUES, 1)}
 

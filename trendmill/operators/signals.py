@@ -126,12 +126,12 @@ def with_price_patterns(prices: DataFrame, included: str, series: str) -> DataFr
 
 
 def is_breakout_sql(previous_direction: str, direction: str) -> str:
-    """Whether a row with price patterns meets rule 1 or 5, given the directions of its trend."""
+    """Whether a row with price patterns meets rule 1 or 5: its trend moved one step its way."""
     return f"_broke_through AND {direction} - {previous_direction} = _side"
 
 
 def is_false_break_sql(direction: str) -> str:
-    """Whether a row with price patterns meets rule 2 or 6, given the direction of its trend."""
+    """Whether a row with price patterns meets rule 2 or 6: its trend points its way."""
     return f"_break_days IS NOT NULL AND {direction} = _side"
 
 
@@ -202,6 +202,7 @@ def detect(
         signals.append(f"'{detector.job_name}', {label}, {days}")
     columns = "detector, buy_or_sell, tolerance_days"
     row_per_detector = f"stack({len(signals)}, {', '.join(signals)}) AS ({columns})"
+    # A breakout's trend has just moved one step toward today's side, which tells where it was.
     turned_from = label_sql(f"{direction_sql('trend')} - {SIDE}")
     return (
         prices.where(f"coalesce({', '.join(labels)}) IS NOT NULL")

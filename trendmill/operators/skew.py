@@ -51,14 +51,16 @@ def salted_join(
     key: Sequence[str],
     spread_by: str,
     how: str = "inner",
-    hot_rows: int = HOT_KEY_ROWS,
+    hot: DataFrame | None = None,
 ) -> DataFrame:
     """An inner or left equi-join for `rows` with hot keys and a `lookup` of any size.
 
     A hot key's rows are dealt out by `spread_by`, a column with few rows per value, and only that
     key's lookup rows are repeated. The deal is a hash, so a repeated task gets the same rows.
+    `hot` is a `hot_keys` list to use instead of counting `rows`, for when they are costly to make.
     """
-    hot = hot_keys(rows, key, hot_rows)
+    if hot is None:
+        hot = hot_keys(rows, key)
     dealt = with_parts(rows, key, hot).withColumn("_salt", F.pmod(F.xxhash64(spread_by), "_parts"))
     repeated = with_parts(lookup, key, hot).withColumn(
         "_salt", F.explode(F.sequence(F.lit(0), F.col("_parts") - 1))

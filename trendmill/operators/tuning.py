@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from trendmill.functions.columns import record, with_sql
-from trendmill.functions.series import before, by_date, series_sql, whole
+from trendmill.functions.series import before, by_date, earlier_sql, series_sql, whole
 from trendmill.labels import TRENDS
 from trendmill.operators.averages import row_per_average
 from trendmill.operators.keyed import first_row
@@ -28,7 +28,7 @@ from trendmill.operators.trend import (
     with_step_counts,
     with_steps,
 )
-from trendmill.schemas import SPANS
+from trendmill.schemas import AVERAGES, SPANS
 
 # Pairs of lookback and decision days, from quick to slow.
 SWEEP_SETTINGS = ((3, 2), (5, 2), (5, 3), (10, 6), (20, 14))
@@ -36,6 +36,9 @@ SWEEP_SETTINGS = ((3, 2), (5, 2), (5, 3), (10, 6), (20, 14))
 _PER_AVERAGE = series_sql("span")
 _SETTING = ("span", "lookback_period", "decision_days")
 
+# In packed steps, the bits for falls start here.
+_FALL_BITS = 31
+
 
 def sweep_trend_settings(
     prices: DataFrame, settings: Sequence[tuple[int, int]] = SWEEP_SETTINGS
@@ -85,34 +88,43 @@ def sweep_trend_settings(
 def fit_trend_settings(prices: DataFrame, max_lookback: int = 10) -> DataFrame:
     """Per symbol, the settings that reproduce most of its stored labels; the simplest on a tie.
 
-    Rows with the same recent steps and label are counted first, and then judged together.
+    A row's recent steps on an average are packed into one number, with a bit per step for rises and
+    one for falls, newest lowest. Rows with the same number and label are then judged together.
     """
-    steps = {
-        f"step{back}": f"lag(ma_value_step, {back}) OVER ({_PER_AVERAGE})"
-        for back in range(max_lookback - 1)
-    }
-
-    def among(lookback: int, step: int) -> str:
-        return " + ".join(f"int({name} <=> {step})" for name in list(steps)[: lookback - 1])
+    if not 2 <= max_lookback <= _FALL_BITS:
+        raise ValueError(f"the longest lookback must be from 2 to {_FALL_BITS} days")
+    as_bit = f"WHEN 1 THEN 1L WHEN -1 THEN {1 << _FALL_BITS}L WHEN 0 THEN 0L"
+    bits = {f"{name}_step": f"CASE {name}_step {as_bit} END" for name in AVERAGES}
+
+    def packed(average: str) -> str:
+        steps = (
+            f"shiftleft(zeroifnull({earlier_sql(f'{average}_step', back)}), {back})"
+            for back in range(max_lookback - 1)
+        )
+        return f"CASE WHEN {average} IS NOT NULL THEN {' | '.join(steps)} END"
 
-    windows = ", ".join(
-        f"struct({days} AS lookback_period, {among(days, 1)} AS ups, {among(days, -1)} AS downs)"
-        for days in range(2, max_lookback + 1)
-    )
+    in_window = "(shiftleft(1L, lookback_period - 1) - 1)"
+    counts = {
+        "ups": f"bit_count(steps & {in_window})",
+        "downs": f"bit_count(shiftright(steps, {_FALL_BITS}) & {in_window})",
+    }
     agrees = f"{decide_sql('ups', 'downs', 'decision_days')} = stored"
     labelled = with_sql(prices, {"stored": direction_sql("trend")})
     scores = (
-        with_steps(row_per_average(labelled, "stored"), ["ma_value"], _PER_AVERAGE)
-        .transform(with_sql, steps)
+        with_sql(with_steps(labelled, AVERAGES), bits)
+        .transform(with_sql, {name: packed(name) for name in AVERAGES})
         .where("stored IS NOT NULL")
-        .groupBy("stock_code", "span", "stored", *steps)
+        .transform(row_per_average, "stored")
+        .groupBy("stock_code", "span", "stored", F.col("ma_value").alias("steps"))
         .count()
-        .selectExpr("*", f"inline(array({windows}))")
-        .groupBy("stock_code", "span", "stored", "lookback_period", "ups", "downs")
+        .selectExpr("*", f"explode(sequence(2, {max_lookback})) AS lookback_period")
+        .transform(with_sql, counts)
+        .groupBy("stock_code", "span", "stored", "lookback_period", *counts)
         .agg(F.sum("count").alias("count"))
         .selectExpr("*", "explode(sequence(1, lookback_period - 1)) AS decision_days")
+        .where(agrees)
         .groupBy("stock_code", *_SETTING)
-        .agg(F.expr(f"sum(if({agrees}, count, 0)) AS matched_rows"))
+        .agg(F.sum("count").alias("matched_rows"))
     )
     best = first_row(scores, ["stock_code"], [F.desc("matched_rows"), *_SETTING])
     return (

@@ -14,7 +14,7 @@ from trendmill.operators.signals import all_signals
 from trendmill.operators.trend import with_indicators
 from trendmill.plans.upserts import WATCHLIST_NOTE, Merge, merge_bars, merge_snapshot
 from trendmill.schemas import BAR_KEY, BAR_VALUES
-from trendmill.session import cached
+from trendmill.session import written
 from trendmill.sources.store import PriceStore
 
 log = logging.getLogger(__name__)
@@ -49,16 +49,16 @@ def load_history(
     """
     entries = screen_watchlist(watchlist)
     symbols = snapshot(entries, snapshot_date, source_note)
-    with cached(payloads.load_offers(responses, months)) as offered:
-        faulty = store.quarantine("raw_payload", payloads.faults(offered))
-        unusable = store.quarantine("watchlist", entries.where("reason IS NOT NULL"))
-        quarantined = faulty.select("reason").union(unusable.select("reason")).count()
-        if strict and quarantined:
-            raise LoadRejected(f"{quarantined} rows were quarantined in {store.location}")
-        if offered.where("fault IS NULL").isEmpty():
-            raise LoadRejected("the responses hold no bars for the months asked for")
-        constituents = merge_snapshot(store, symbols)
-        prices = merge_bars(store, payloads.winning_bars(offered))
+    offered = written(payloads.load_offers(responses, months))
+    faulty = store.quarantine("raw_payload", payloads.faults(offered))
+    unusable = store.quarantine("watchlist", entries.where("reason IS NOT NULL"))
+    quarantined = faulty.select("reason").union(unusable.select("reason")).count()
+    if strict and quarantined:
+        raise LoadRejected(f"{quarantined} rows were quarantined in {store.location}")
+    if offered.where("fault IS NULL").isEmpty():
+        raise LoadRejected("the responses hold no bars for the months asked for")
+    constituents = merge_snapshot(store, symbols)
+    prices = merge_bars(store, payloads.winning_bars(offered))
     report = LoadReport(constituents.written, prices.written, quarantined)
     log.info("loaded %s: %s", store.location, report)
     return report
@@ -71,9 +71,9 @@ def reload_history(
 
     Averages run over the merged history, so reloading a few months wipes no valid average.
     """
-    with cached(payloads.load_offers(responses, months)) as offered:
-        store.quarantine("raw_payload", payloads.faults(offered))
-        return merge_bars(store, payloads.winning_bars(offered))
+    offered = written(payloads.load_offers(responses, months))
+    store.quarantine("raw_payload", payloads.faults(offered))
+    return merge_bars(store, payloads.winning_bars(offered))
 
 
 def payloads_to_signals(
@@ -90,11 +90,11 @@ def payloads_to_signals(
     if not run_id:
         raise ValueError("the run id must not be empty")
     if not store.prices.was_published(run_id):
-        with cached(payloads.load_offers(responses, months)) as offered:
-            store.quarantine("raw_payload", payloads.faults(offered))
-            bars = payloads.winning_bars(offered).select(*BAR_KEY, *BAR_VALUES)
-            merged = upsert(store.prices.read(), bars, BAR_KEY)
-            store.prices.publish(with_indicators(merged, settings), run_id)
+        offered = written(payloads.load_offers(responses, months))
+        store.quarantine("raw_payload", payloads.faults(offered))
+        bars = payloads.winning_bars(offered).select(*BAR_KEY, *BAR_VALUES)
+        merged = upsert(store.prices.read(), bars, BAR_KEY)
+        store.prices.publish(with_indicators(merged, settings), run_id)
     if not store.signals.was_published(run_id):
         store.signals.publish(all_signals(store.prices.read()), run_id)
     return store.signals.read()

@@ -18,7 +18,7 @@ class Folder:
     """A path, seen through the session's Hadoop file systems."""
 
     def __init__(self, spark: SparkSession, path: str):
-        self._path = spark._jvm.org.apache.hadoop.fs.Path(path)
+        self._path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
         self._files = self._path.getFileSystem(spark._jsc.hadoopConfiguration())
 
     def is_file(self) -> bool:
@@ -28,6 +28,10 @@ class Folder:
         """The number of files at or below the path."""
         return self._files.getContentSummary(self._path).getFileCount()
 
+    def byte_count(self) -> int:
+        """The size of the files at or below the path."""
+        return self._files.getContentSummary(self._path).getLength()
+
     def holds(self, relative_path: str) -> bool:
         return self._files.exists(self._path.suffix(f"/{relative_path}"))
 

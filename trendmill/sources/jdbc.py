@@ -3,10 +3,15 @@
 `options` go to Spark's JDBC source as they are: user, password, fetchsize and so on.
 """
 
+import uuid
+from collections.abc import Sequence
+from contextlib import closing
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from trendmill.operators.keyed import key_checked
 from trendmill.schemas import MAX_CODE_LENGTH
 from trendmill.sources.tables import conform
 
@@ -39,10 +44,53 @@ def write_jdbc(
     rows: DataFrame, url: str, table: str, connections: int = DEFAULT_CONNECTIONS, **options: str
 ) -> None:
     """Append rows in batches over at most `connections` connections, creating the table if new."""
-    rows.write.format("jdbc").mode("append").options(
+    # Spark would declare NOT NULL any column that merely happens to have no nulls in this write.
+    nullable = rows.selectExpr(*(f"if(true, {name}, NULL) AS {name}" for name in rows.columns))
+    nullable.write.format("jdbc").mode("append").options(
         url=url,
         dbtable=table,
         numPartitions=connections,
         createTableColumnTypes=f"stock_code VARCHAR({MAX_CODE_LENGTH})",
         **options,
     ).save()
+
+
+def upsert_jdbc(
+    rows: DataFrame,
+    url: str,
+    table: str,
+    key: Sequence[str],
+    connections: int = DEFAULT_CONNECTIONS,
+    **options: str,
+) -> None:
+    """Update or insert rows by key in an existing table. Columns that `rows` lacks are left alone.
+
+    Executors fill a staging table in parallel, and a single MERGE then applies it all or nothing.
+    """
+    spark, staging = rows.sparkSession, f"staging_{uuid.uuid4().hex}"
+    quote = spark._jvm.org.apache.spark.sql.jdbc.JdbcDialects.get(url).quoteIdentifier
+    columns = {name: quote(name) for name in rows.columns}
+    matches = " AND ".join(f"t.{columns[name]} = s.{columns[name]}" for name in key)
+    updates = ", ".join(f"{each} = s.{each}" for name, each in columns.items() if name not in key)
+    values = ", ".join(f"s.{each}" for each in columns.values())
+    merge = f"""MERGE INTO {table} t USING {staging} s ON ({matches})
+        WHEN MATCHED THEN UPDATE SET {updates}
+        WHEN NOT MATCHED THEN INSERT ({", ".join(columns.values())}) VALUES ({values})"""
+    ending = ";" if url.startswith("jdbc:sqlserver") else ""
+
+    write_jdbc(rows.limit(0), url, staging, connections, **options)
+    try:
+        write_jdbc(key_checked(rows, key), url, staging, connections, **options)
+        _execute(spark, url, merge + ending, options)
+    finally:
+        _execute(spark, url, f"DROP TABLE {staging}", options)
+
+
+def _execute(spark: SparkSession, url: str, statement: str, options: dict[str, str]) -> None:
+    sources = spark._jvm.org.apache.spark.sql
+    settings = sources.execution.datasources.jdbc.JDBCOptions(
+        spark._jvm.PythonUtils.toScalaMap({**options, "url": url, "dbtable": "unused"})
+    )
+    connect = sources.jdbc.JdbcDialects.get(url).createConnectionFactory(settings)
+    with closing(connect.apply(-1)) as connection, closing(connection.createStatement()) as command:
+        command.executeUpdate(statement)

@@ -37,32 +37,32 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 
 
 def read_input(spark: SparkSession, path: str, name: str) -> DataFrame:
-    """The input table of the given name, stored at `path`.
-
-    Text takes far longer to parse than to read. A table of text that came in too few files to keep
-    every core busy is therefore dealt out first.
-    """
-    rows = read_files(spark, path, INPUT_SCHEMAS[name])
-    cores = spark.sparkContext.defaultParallelism
-    if name in _TEXT_TABLES and Folder(spark, path).file_count() < cores:
-        return rows.repartition(cores)
-    return rows
+    """The input table of the given name, stored at `path`."""
+    return _spread_text(read_files(spark, path, INPUT_SCHEMAS[name]), path, name)
 
 
-def stream_files(
-    spark: SparkSession, path: str, schema: StructType, files_per_batch: int | None = None
+def stream_input(
+    spark: SparkSession, path: str, name: str, files_per_batch: int | None = None
 ) -> DataFrame:
-    """The Parquet files that land in the folder `path`, or the single file there, as a stream."""
-    reader = spark.readStream.schema(schema)
-    if files_per_batch is not None:
-        reader = reader.option("maxFilesPerTrigger", files_per_batch)
+    """An input table as a stream: the files that land in the folder `path`, or a single file."""
+    reader = spark.readStream.schema(INPUT_SCHEMAS[name])
     if Folder(spark, path).is_file():
         # A stream takes a folder or a pattern, so a file is named by a pattern that only it fits.
-        folder, name = posixpath.split(path)
-        path = posixpath.join(folder, f"{{{name}}}")
+        folder, file = posixpath.split(path)
+        return _spread_text(reader.parquet(posixpath.join(folder, f"{{{file}}}")), path, name)
+    if files_per_batch is not None:
+        reader = reader.option("maxFilesPerTrigger", files_per_batch)
     return reader.parquet(path)
 
 
+def _spread_text(rows: DataFrame, path: str, name: str) -> DataFrame:
+    """Text takes far longer to parse than to read, so a few files of it are dealt to all cores."""
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    if name in _TEXT_TABLES and Folder(rows.sparkSession, path).file_count() < cores:
+        return rows.repartition(cores)
+    return rows
+
+
 def conform(rows: DataFrame, schema: StructType) -> DataFrame:
     """The rows with exactly the schema's columns and types. Missing columns are null."""
     present = set(rows.columns)

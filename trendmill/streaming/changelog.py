@@ -8,10 +8,13 @@ from pyspark.sql.types import BooleanType, StructType
 
 from trendmill.operators.keyed import first_row
 from trendmill.schemas import BIGINT, schema_of
-from trendmill.sources.folders import Version, Versions
+from trendmill.sources.folders import Folder, Version, Versions
 from trendmill.sources.tables import conform, empty_table
 
-COMPACT_AFTER_BATCHES = 50
+# A table is compacted at every so many batches, provided that its changes have reached this share
+# of its size. The cost of compacting thus stays in proportion to the changes.
+COMPACT_EVERY = 50
+COMPACT_SHARE = 0.1
 
 # Up to this many values are handed to the Parquet reader as a filter.
 MAX_FILTER_VALUES = 1_000
@@ -32,7 +35,7 @@ class ChangeLog:
     A batch holds one row per key, and a row with `is_deleted` removes its key. `resolve` reduces
     the rows of several batches to one per key; without it, rows simply accumulate. Every so often
     the whole table is saved anew, sorted by `cluster_by`, so that readers can start from there.
-    `initial` is the content before the first batch.
+    `initial_path` holds the content before the first batch, and is needed until that happens.
     """
 
     def __init__(
@@ -41,45 +44,45 @@ class ChangeLog:
         location: str,
         schema: StructType,
         resolve: Resolver | None = None,
-        initial: DataFrame | None = None,
+        initial_path: str | None = None,
         cluster_by: Sequence[str] = (),
-        compact_after: int = COMPACT_AFTER_BATCHES,
+        compact_every: int = COMPACT_EVERY,
     ):
         self._spark = spark
         self._versions = Versions(spark, location)
-        self._schema = StructType([*schema, *_BOOKKEEPING])
+        self._schema = schema_of(*schema, *_BOOKKEEPING)
         self._resolve = resolve
-        self._initial = initial
+        self._initial_path = initial_path
         self._cluster_by = cluster_by
-        self._compact_after = compact_after
+        self._compact_every = compact_every
 
     def append(self, changes: DataFrame, batch_no: int) -> DataFrame:
         """Store a batch's changes, unless an earlier attempt did, and return them as stored."""
-        parts = self._versions.current()
-        if parts and parts[0].tag == _tag(batch_no):
+        latest = self._versions.latest()
+        if latest and latest.tag == _tag(batch_no):
             # A repeated batch must still be run to its end for Spark to save the stream's state.
             changes.write.format("noop").mode("append").save()
-            return self._read(parts[:1])
-        if len(parts) >= self._compact_after:
-            self._compact(parts)
+            return self._read([latest])
+        if latest and batch_no % self._compact_every == 0:
+            self._compact_if_due()
         writer = self._writer(changes.withColumn("batch_no", F.lit(batch_no)))
         return self._read([self._versions.add(writer, _tag(batch_no), is_partial=True)])
 
     def read(self) -> DataFrame:
         """The table as of the last complete batch."""
-        return self._current(self._versions.current()).drop(*_BOOKKEEPING.names)
+        return self._current(self._parts()).drop(*_BOOKKEEPING.names)
 
     def entries(self) -> DataFrame:
         """The rows as they are stored, with their `batch_no`."""
-        return self._entries(self._versions.current())
+        return self._read(self._parts())
 
     def earlier_entries(self, batch_no: int, wanted: DataFrame) -> DataFrame:
         """At least those rows from before the running batch that have a value of `wanted`'s column.
 
         A short list of values lets the reader skip most files. A long one is not applied at all.
         """
-        parts = [part for part in self._versions.current() if part.tag != _tag(batch_no)]
-        rows = self._entries(parts)
+        parts = [part for part in self._parts() if part.tag != _tag(batch_no)]
+        rows = self._read(parts)
         if not parts:
             return rows
         values = [value for (value,) in wanted.distinct().take(MAX_FILTER_VALUES + 1)]
@@ -87,18 +90,24 @@ class ChangeLog:
             return rows
         return rows.where(F.col(wanted.columns[0]).isin(values))
 
-    def _entries(self, parts: list[Version]) -> DataFrame:
-        if self._initial is None or not all(part.is_partial for part in parts):
-            return self._read(parts)
-        return self._read(parts).union(conform(self._initial, self._schema))
+    def _parts(self) -> list[Version]:
+        parts = self._versions.current()
+        if self._initial_path and all(part.is_partial for part in parts):
+            parts.append(Version(self._initial_path, tag="", is_partial=False))
+        return parts
 
     def _current(self, parts: list[Version]) -> DataFrame:
-        rows = self._entries(parts)
-        if self._resolve and (len(parts) > 1 or self._initial is not None):
+        rows = self._read(parts)
+        if self._resolve and len(parts) > 1:
             rows = conform(self._resolve(rows), self._schema)
         return rows.where("is_deleted IS NOT TRUE")
 
-    def _compact(self, parts: list[Version]) -> None:
+    def _compact_if_due(self) -> None:
+        parts = self._parts()
+        sizes = {part: Folder(self._spark, part.path).byte_count() for part in parts}
+        changed = sum(size for part, size in sizes.items() if part.is_partial)
+        if changed < COMPACT_SHARE * sum(sizes.values()):
+            return
         rows = self._current(parts)
         if self._cluster_by:
             rows = rows.orderBy(*self._cluster_by)
@@ -113,5 +122,5 @@ class ChangeLog:
         return conform(rows, self._schema).write.format("parquet")
 
 
-def _tag(batch_no: int | None) -> str:
+def _tag(batch_no: int) -> str:
     return f"batch{batch_no}"

@@ -6,18 +6,21 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
-from trendmill.sources.tables import stream_files
+from trendmill.sources.tables import stream_input
 from trendmill.streaming.changelog import ChangeLog, Resolver
 
+# Keeps a backlog from arriving as one huge micro-batch.
+FILES_PER_BATCH = 1_000
+
 
 class StreamJob(ABC):
-    """Follows a landing folder and keeps `table` current.
+    """Follows a landing folder of the input table `source`, and keeps `table` current.
 
     Starting a job again on the same location resumes it. There are no watermarks, because a
     correction counts however late it comes.
     """
 
-    source_schema: StructType
+    source: str
     table: ChangeLog
 
     def __init__(self, spark: SparkSession, location: str):
@@ -39,10 +42,10 @@ class StreamJob(ABC):
         """Store one micro-batch of `prepare`. After a stop, the last batch may come again."""
 
     def start(
-        self, landing: str, every: str | None = None, files_per_batch: int | None = None
+        self, landing: str, every: str | None = None, files_per_batch: int = FILES_PER_BATCH
     ) -> StreamingQuery:
         """Look for new files at an interval such as '30 seconds', or stop once all are done."""
-        source = stream_files(self.spark, landing, self.source_schema, files_per_batch)
+        source = stream_input(self.spark, landing, self.source, files_per_batch)
         return (
             self.prepare(source)
             .writeStream.outputMode("update")
@@ -52,7 +55,7 @@ class StreamJob(ABC):
             .start()
         )
 
-    def catch_up(self, landing: str, files_per_batch: int | None = None) -> DataFrame:
+    def catch_up(self, landing: str, files_per_batch: int = FILES_PER_BATCH) -> DataFrame:
         """Process everything that has landed, and return the table."""
         self.start(landing, files_per_batch=files_per_batch).awaitTermination()
         return self.table.read()

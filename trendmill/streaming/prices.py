@@ -13,7 +13,6 @@ from trendmill.schemas import (
     BAR_KEY,
     BAR_VALUES,
     BIGINT,
-    DAILY_PRICE,
     DATE,
     INT,
     PRICE,
@@ -27,7 +26,7 @@ from trendmill.schemas import (
     schema_of,
 )
 from trendmill.session import cached
-from trendmill.sources.tables import read_files, stream_files
+from trendmill.sources.tables import stream_input
 from trendmill.streaming.changelog import last_batch_wins
 from trendmill.streaming.closes import changed_histories, unpack
 from trendmill.streaming.job import StreamJob
@@ -46,14 +45,18 @@ LIVE_AVERAGES = schema_of(stock_code=TEXT, trade_date=DATE, close_price=PRICE, *
 
 
 class PriceUpsert(StreamJob):
-    """Keeps the price table at the latest delivery of every bar, starting from `history_path`."""
+    """Keeps the price table at the latest delivery of every bar.
 
-    source_schema = PRICE_UPDATES
+    `history_path` holds the stored bars to start from. They are not copied, so always name it.
+    """
+
+    source = "price_updates"
 
     def __init__(self, spark: SparkSession, location: str, history_path: str | None = None):
         super().__init__(spark, location)
-        history = None if history_path is None else read_files(spark, history_path, DAILY_PRICE)
-        self.table = self.change_log("prices", LIVE_PRICES, _latest_with_trend, initial=history)
+        self.table = self.change_log(
+            "prices", LIVE_PRICES, _latest_with_trend, initial_path=history_path
+        )
         self.quarantine = self.change_log("quarantine", schema_of(*PRICE_UPDATES, reason=TEXT))
 
     def apply(self, batch: DataFrame, batch_no: int) -> None:
@@ -74,7 +77,7 @@ def _latest_with_trend(entries: DataFrame) -> DataFrame:
 class MovingAverages(StreamJob):
     """Keeps the six moving averages, rewriting a symbol's rows from its earliest change on."""
 
-    source_schema = PRICE_UPDATES
+    source = "price_updates"
 
     def __init__(self, spark: SparkSession, location: str):
         super().__init__(spark, location)
@@ -91,7 +94,7 @@ class MovingAverages(StreamJob):
 class TrendSummary(StreamJob):
     """Keeps one row per symbol with the trend of its latest window."""
 
-    source_schema = PRICE_UPDATES
+    source = "price_updates"
 
     def __init__(self, spark: SparkSession, location: str, settings: TrendSettings = DEFAULT_TREND):
         super().__init__(spark, location)
@@ -132,7 +135,7 @@ class SignalAlerts(StreamJob):
     `history_path` holds the stored bars to start from. Their signals are raised in the first batch.
     """
 
-    source_schema = PRICE_UPDATES
+    source = "price_updates"
 
     def __init__(
         self,
@@ -150,7 +153,7 @@ class SignalAlerts(StreamJob):
     def prepare(self, source: DataFrame) -> DataFrame:
         if self.history_path is None:
             return changed_histories(source)
-        return changed_histories(source, stream_files(self.spark, self.history_path, DAILY_PRICE))
+        return changed_histories(source, stream_input(self.spark, self.history_path, "daily_price"))
 
     def apply(self, batch: DataFrame, batch_no: int) -> None:
         revision = F.col("revision")

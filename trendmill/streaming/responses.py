@@ -14,7 +14,6 @@ from trendmill.schemas import (
     DATE,
     INT,
     MONTH_KEY,
-    RAW_PAYLOAD,
     TEXT,
     TIMESTAMP,
     VALUE_TYPES,
@@ -52,7 +51,7 @@ class PayloadLoad(StreamJob):
     A batch settles only the days that it offers or withdraws a bar for.
     """
 
-    source_schema = RAW_PAYLOAD
+    source = "raw_payload"
 
     def __init__(self, spark: SparkSession, location: str):
         super().__init__(spark, location)
@@ -107,7 +106,7 @@ def _displaced(choices: DataFrame) -> DataFrame:
 class FetchHealth(StreamJob):
     """Keeps hourly counts of responses by endpoint and status."""
 
-    source_schema = RAW_PAYLOAD
+    source = "raw_payload"
 
     def __init__(self, spark: SparkSession, location: str):
         super().__init__(spark, location)
@@ -139,7 +138,7 @@ def _summed_counts(entries: DataFrame) -> DataFrame:
 class FallbackMatches(StreamJob):
     """Keeps every failed first fetch with the fallback that rescued it, if one has."""
 
-    source_schema = RAW_PAYLOAD
+    source = "raw_payload"
 
     def __init__(self, spark: SparkSession, location: str):
         super().__init__(spark, location)
