@@ -86,7 +86,8 @@ def test_models_fall_back_when_there_is_nothing_to_learn_from(spark, history, tm
     assert tuples(outcomes.predictions.select("hit_chance").distinct()) == [(0.5,)]
 
 
-def test_planted_regimes_are_recovered_on_unseen_symbols(spark):
+def test_planted_regimes_are_recovered_on_unseen_symbols(spark, monkeypatch):
+    monkeypatch.setattr(regimes, "_SYMBOLS_AT_ONCE", 4)
     rng = np.random.default_rng(5)
     truth = rng.integers(-1, 2, size=(24, 16)).repeat(40, axis=1)
     paths = 500 * np.exp((0.01 * (truth + rng.normal(size=truth.shape))).cumsum(axis=1))

@@ -1,13 +1,14 @@
 """The stored tables, and the files and databases that they are exchanged with."""
 
 import uuid
+from datetime import date
 from pathlib import Path
 
 import pytest
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
-from tests.support import bars, physical_plan, tuples
+from tests.support import bars, column, frame, physical_plan, tuples
 from trendmill.operators.averages import with_ma20
 from trendmill.plans.upserts import fill_table, merge_bars
 from trendmill.schemas import BAR_KEY, DAILY_PRICE, STORED_PRICES
@@ -61,6 +62,12 @@ def test_a_failed_write_leaves_the_previous_table(spark, store, spoil):
     assert closes(store) == [("A", 3)]
 
 
+def test_dates_from_any_century_can_be_stored(spark, store):
+    days = [date(1, 1, 1), date(1582, 10, 10), date(9999, 12, 31)]
+    rows = frame(spark, [{"stock_code": "A", "trade_date": day} for day in days], DAILY_PRICE)
+    assert column(store.prices.publish(rows), "trade_date") == days
+
+
 def test_a_half_written_version_is_never_read(spark, store):
     store.prices.publish(bars(spark, A=[1]))
     unfinished = Path(store.prices.location, "v000000002")

@@ -37,6 +37,8 @@ _LARGEST_SCORE = 4.0
 
 # For fitting, histories are cut into stretches of this length, which are processed side by side.
 _STRETCH_ROWS = 512
+_SYMBOLS_AT_ONCE = 1_000
+
 _MAX_PASSES = 15
 _GAIN_PER_ROW = 5e-6
 _STATISTICS = "rows double, likelihood double, squares double, counts array<double>"
@@ -106,6 +108,12 @@ def hidden_regimes(bars: DataFrame) -> DataFrame:
     return label_regimes(series, fit_regimes(series))
 
 
+def _portions(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        for start in range(0, len(batch), _SYMBOLS_AT_ONCE):
+            yield batch.slice(start, _SYMBOLS_AT_ONCE)
+
+
 def _steps(lengths: np.ndarray) -> list[np.ndarray]:
     """For sequences laid end to end, the positions of their first rows, second rows and so on."""
     longest_first = np.argsort(-lengths)
@@ -137,7 +145,7 @@ def _forward(
 def _expect(model: RegimeModel, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Per batch, each regime's expected rows and score total, and the expected moves."""
     transitions = np.array(model.transitions)
-    for batch in batches:
+    for batch in _portions(batches):
         scores = batch["values"].flatten().to_numpy()
         lengths = [
             min(_STRETCH_ROWS, length - start)
@@ -181,7 +189,7 @@ def _maximise(rows: float, squares: float, counts: np.ndarray) -> RegimeModel:
 def _filter_series(
     model: RegimeModel, batches: Iterator[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
+    for batch in _portions(batches):
         lengths = batch["values"].value_lengths().to_numpy()
         densities = _densities(model, batch["values"].flatten().to_numpy())
         chances, _ = _forward(model, densities, _steps(lengths))

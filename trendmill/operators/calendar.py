@@ -11,8 +11,8 @@ from trendmill.functions.series import so_far
 def with_calendar(rows: DataFrame, day: str) -> DataFrame:
     """Add `day_no`, `previous_day` and `next_day`, counted among the table's own distinct days.
 
-    That calendar has at most 366 narrow rows a year, whatever the size of the table, which is
-    what makes it safe to number in one task and to broadcast.
+    That calendar has at most 366 rows of four integers a year, whatever the size of the table,
+    and under four million for all years up to 9999. So one task can number it for a broadcast.
     """
     in_order = Window.orderBy(day)
     calendar = (

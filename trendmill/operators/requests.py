@@ -18,7 +18,8 @@ VALID = "ok"
 
 
 def _lookup(values: dict[str, int], key: Column) -> Column:
-    return F.coalesce(*(F.when(key == name, value) for name, value in values.items()))
+    table = F.create_map(*(F.lit(part) for entry in values.items() for part in entry))
+    return F.try_element_at(table, key)
 
 
 def checked_requests(requests: DataFrame) -> DataFrame:

@@ -16,6 +16,7 @@ def replay_loads(store: PriceStore, responses: DataFrame) -> DataFrame:
     Any unanswered month or faulty bar cancels its whole load, as does having no bars. Applying
     loads in turn leaves each bar as the last accepted load gave it, so all are applied at once.
     The ledger is written last: after a stop before that, the same merge is harmlessly repeated.
+    A load is judged only once, so all of its responses must have landed by then.
     """
     finished = store.load_ledger.read()
     unfinished = responses.select("load_id").distinct().join(finished, "load_id", "anti")

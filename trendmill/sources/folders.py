@@ -18,7 +18,8 @@ class Folder:
     """A path, seen through the session's Hadoop file systems."""
 
     def __init__(self, spark: SparkSession, path: str):
-        self._path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
+        self._jvm = spark._jvm
+        self._path = getattr(self._jvm, "org.apache.hadoop.fs.Path")(path)
         self._files = self._path.getFileSystem(spark._jsc.hadoopConfiguration())
 
     def is_file(self) -> bool:
@@ -35,10 +36,12 @@ class Folder:
     def holds(self, relative_path: str) -> bool:
         return self._files.exists(self._path.suffix(f"/{relative_path}"))
 
-    def names(self) -> list[str]:
+    def names(self, prefix: str) -> list[str]:
+        """The entries that start with the prefix. The others, however many, never reach Python."""
         if not self._files.exists(self._path):
             return []
-        return [entry.getPath().getName() for entry in self._files.listStatus(self._path)]
+        wanted = getattr(self._jvm, "org.apache.hadoop.fs.GlobFilter")(f"{prefix}*")
+        return [entry.getPath().getName() for entry in self._files.listStatus(self._path, wanted)]
 
 
 class Version(NamedTuple):
@@ -60,7 +63,7 @@ class Versions:
         self._folder = Folder(spark, location)
 
     def _started(self) -> list[re.Match]:
-        names = sorted(self._folder.names(), reverse=True)
+        names = sorted(self._folder.names("v"), reverse=True)
         return [match for match in map(_VERSION_NAME.fullmatch, names) if match]
 
     def newest_first(self) -> Iterator[Version]:

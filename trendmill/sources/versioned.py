@@ -99,8 +99,7 @@ class Table:
         return {
             name: f"{version.path}/{name}"
             for version in reversed(self.versions.current())
-            for name in Folder(self.spark, version.path).names()
-            if name.startswith(_BUCKET)
+            for name in Folder(self.spark, version.path).names(_BUCKET)
         }
 
     def _stored_buckets(self) -> int | None:
