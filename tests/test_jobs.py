@@ -142,6 +142,15 @@ def test_a_refreshed_table_equals_a_full_recomputation(spark, awkward_dir, awkwa
     assert upserts.refresh_indicators(awkward_store, updates).isEmpty()
 
 
+def test_an_incremental_refresh_rewrites_less_for_the_same_table(spark, awkward_dir, tmp_path):
+    store = PriceStore(spark, str(tmp_path), buckets=4)
+    store.prices.publish(with_indicators(read_table(spark, awkward_dir, "daily_price")))
+    updates = read_table(spark, awkward_dir, "price_updates").where("stock_code = '50'")
+    assert not upserts.refresh_indicators(store, updates, incremental=True).isEmpty()
+    assert store.prices.versions.latest().is_partial
+    assert tuples(store.prices.read()) == tuples(with_indicators(store.prices.read()))
+
+
 def test_batches_can_be_imported_in_any_order(spark, awkward_dir, tmp_path):
     staged = read_table(spark, awkward_dir, "staged_bars")
     early, late = str(tmp_path / "early"), str(tmp_path / "late")

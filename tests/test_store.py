@@ -36,6 +36,8 @@ def test_creating_again_empties_the_tables_only_on_request(spark, store):
     fill_table(store.prices, bars(spark, A=[1]))
     store.create()
     fill_table(store.prices, bars(spark, B=[2]))
+    with pytest.raises(PySparkException, match="repeated key"):
+        fill_table(store.prices, bars(spark, C=[3]).union(bars(spark, C=[4])))
     assert closes(store) == [("A", 1), ("B", 2)]
 
     store.create(replace=True)

@@ -55,6 +55,7 @@ ARGUMENTS = {
     "snapshot-date": dict(type=date.fromisoformat, default=date.today(), help="default: today"),
     "strict": dict(action="store_true", help="reject the load if anything is quarantined"),
     "replace": dict(action="store_true", help="empty the tables if they exist"),
+    "incremental": dict(action="store_true", help="recompute only the buckets with a delivery"),
     "run-id": dict(required=True, help="name of the run; repeat it to resume"),
     "code": dict(help="one symbol instead of all"),
     "average": dict(default=DEFAULT_TREND.average, help="MA5, MA10, MA20, MA60, MA120 or MA240"),
@@ -146,7 +147,8 @@ def _upsert(spark: SparkSession, options: Options) -> None:
 def _refresh(spark: SparkSession, options: Options) -> None:
     """Merge delivered bars and recompute averages, trends and signals."""
     store, settings = _store(spark, options), _settings(options)
-    upserts.refresh_indicators(store, read_input(spark, options.updates, "price_updates"), settings)
+    updates = read_input(spark, options.updates, "price_updates")
+    upserts.refresh_indicators(store, updates, settings, options.incremental)
     signals.recompute_signals(store, settings)
 
 
@@ -228,7 +230,7 @@ COMMANDS: dict[str, tuple[Callable[[SparkSession, Options], None], str]] = {
     "replay": (_replay, "store responses"),
     "run-all": (_run_all, f"store responses run-id months {_TREND}"),
     "upsert": (_upsert, "store updates"),
-    "refresh": (_refresh, f"store updates {_TREND}"),
+    "refresh": (_refresh, f"store updates incremental {_TREND}"),
     "snapshot": (_snapshot, "store watchlist snapshot-date"),
     "import": (_import, "store folders"),
     "trend": (_trend, f"store code {_TREND}"),
