@@ -55,6 +55,14 @@ def test_running_totals_carry_across_slices(spark):
     assert set(column(totals, "group_total", "id")) == {expected[899], expected[-1]}
 
 
+def test_slices_survive_the_loss_of_every_shuffle_file(spark):
+    totals = with_running_total(spark.range(1000), "id", ["id"]).select("id", "running_total")
+    expected = sorted(totals.collect())
+    environment = spark.sparkContext._jsc.sc().env()
+    environment.mapOutputTracker().removeOutputsOnExecutor(environment.executorId())
+    assert sorted(totals.collect()) == expected == list(enumerate(accumulate(range(1000))))
+
+
 @pytest.mark.parametrize("hot_rows", [1, 50])
 def test_versions_of_a_hot_bar_are_joined_across_slices(spark, awkward_dir, hot_rows):
     history = revision_history(read_table(spark, awkward_dir, "price_updates"), hot_rows)
