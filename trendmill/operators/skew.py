@@ -23,12 +23,21 @@ def hot_keys(rows: DataFrame, key: Sequence[str], hot_rows: int = HOT_KEY_ROWS)
 
     Hashes keep the list small whatever the key's width, and give null keys an entry too.
     """
-    most_parts = _PARTS_PER_PARTITION * shuffle_partitions(rows.sparkSession)
+    return _busiest(rows.groupBy(F.xxhash64(*key).alias("_key_hash")).count(), hot_rows)
+
+
+def counted_hot_keys(
+    counts: DataFrame, key: Sequence[str], hot_rows: int = HOT_KEY_ROWS
+) -> DataFrame:
+    """The `hot_keys` list of rows that have already been grouped by key, with their `count`."""
+    return _busiest(counts.select(F.xxhash64(*key).alias("_key_hash"), "count"), hot_rows)
+
+
+def _busiest(counts: DataFrame, hot_rows: int) -> DataFrame:
+    most_parts = _PARTS_PER_PARTITION * shuffle_partitions(counts.sparkSession)
     parts = F.least(F.ceil(F.col("count") / hot_rows), F.lit(most_parts))
     return (
-        rows.groupBy(F.xxhash64(*key).alias("_key_hash"))
-        .count()
-        .where(F.col("count") > hot_rows)
+        counts.where(F.col("count") > hot_rows)
         .orderBy(F.desc("count"), "_key_hash")
         .limit(MAX_HOT_KEYS)
         .select("_key_hash", parts.alias("_parts"))
