@@ -58,7 +58,7 @@ class FMIndex:
     def __init__(self, text: np.ndarray):
         suffixes = suffix_array(text)
         is_sampled = suffixes % SAMPLE_DISTANCE == 0
-        self._size = len(text)
+        self._size, self._greatest = len(text), text.max()
         self._preceding = WaveletTree(text[suffixes - 1])
         self._is_sampled = BitVector(is_sampled)
         self._samples = suffixes[is_sampled]
@@ -66,14 +66,15 @@ class FMIndex:
     def search(self, symbols: np.ndarray, starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
         """For each phrase `symbols[start:start + length]`, the range of index rows that it begins.
 
-        Gives the first rows and the exclusive last rows. A negative symbol matches nothing.
+        Gives the first rows and the exclusive last rows. A negative symbol stands for an unknown one.
         """
         rows = np.repeat([[0], [self._size]], len(starts), axis=1)
         alive, matched = np.arange(len(starts)), 0
         while len(alive):
             matched += 1
             wanted = symbols[starts[alive] + lengths[alive] - matched]
-            narrowed = np.where(wanted < 0, 0, self._preceding.sorted_rank(rows[:, alive], wanted))
+            may_occur = (wanted >= 0) & (wanted <= self._greatest)
+            narrowed = self._preceding.sorted_rank(rows[:, alive], wanted) * may_occur
             rows[:, alive] = narrowed
             alive = alive[(narrowed[0] < narrowed[1]) & (lengths[alive] > matched)]
         return rows

@@ -167,6 +167,23 @@ def lasso_logistic(holds: np.ndarray, good: np.ndarray, penalty: float) -> tuple
         moved = ahead - step * ((share * _chance(design @ ahead) - good_share) @ design)
         shrunk = np.sign(moved) * np.maximum(np.abs(moved) - step * penalties, 0)
         if np.abs(shrunk - ahead).max() < _LASSO_TOLERANCE * penalty * step:
-            return float(shrunk[0] - means @ shrunk[1:]), shrunk[1:]
+            sparse = _fewest_rules(design[:, 1:], shrunk[1:])
+            return float(shrunk[0] - means @ sparse), sparse
         streak = 0 if (ahead - shrunk) @ (shrunk - weights) > 0 else streak + 1
         weights, ahead = shrunk, shrunk + streak / (streak + 3) * (shrunk - weights)
+
+
+def _fewest_rules(design: np.ndarray, weights: np.ndarray) -> np.ndarray:
+    """The same fit without rules that the others add up to, as a tree node's two children do.
+
+    The lasso is indifferent between such rules, and gradient descent spreads weight over them all.
+    """
+    while len(used := np.flatnonzero(weights)):
+        strengths, directions = np.linalg.eigh(design[:, used].T @ design[:, used])
+        if strengths[0] > 1e-10 * strengths[-1]:
+            break
+        idle = directions[:, 0]
+        first = np.abs(idle / weights[used]).argmax()
+        weights[used] -= idle * weights[used[first]] / idle[first]
+        weights[used[first]] = 0
+    return weights
