@@ -1,5 +1,6 @@
 """Choosing and decoding responses. The broken bodies are made up for the tests."""
 
+import json
 from datetime import date
 from decimal import Decimal
 
@@ -24,6 +25,7 @@ def test_a_body_must_be_exactly_one_json_object(spark):
         **dict.fromkeys(["{}", '{"stat":"ok"}', '{"stat":["OK"]}'], "refused"),
         **dict.fromkeys([None, "", "null", "7", '""', "<p>", GOOD[:-1], f"[{GOOD}]"], "bad_body"),
         **{GOOD + rest: "bad_body" for rest in [" x", "}", "]", GOOD, f",{GOOD}"]},
+        GOOD + ',{"stat":"end of body"}]<html>': "bad_body",
         **dict.fromkeys(["{'stat':'OK'}", '{"stat":"OK",}', '{"stat":"OK","n":NaN}'], "bad_body"),
     }
     judged = payloads.with_status(responses_with(spark, expected))
@@ -87,3 +89,21 @@ def test_month_grid_includes_both_ends_and_is_empty_when_reversed(spark):
     grid = payloads.month_grid(symbols, MonthRange(first, last))
     assert tuples(grid) == [("A", "20231201"), ("A", "20240101"), ("A", "20240201")]
     assert payloads.month_grid(symbols, MonthRange(last, first)).isEmpty()
+
+
+def test_an_unquoted_number_reads_like_the_same_text_in_quotes(spark):
+    numbers = ["123456789012345678e0", "1e400", "-12E-1"]
+    cells = [form % number for number in numbers for form in ("%s", '"%s"')]
+    texts = [GOOD.replace('"1,200"', cell).replace('"34"', r'"34", "\"1e5,"') for cell in cells]
+    bars = payloads.parsed_bars(responses_with(spark, texts))
+    expected = [(123456789012345678, None), (None, "overflow"), (-1, None)]
+    found = [row[1:] for row in tuples(bars, "response_id", "capacity", "fault")]
+    assert found[::2] == found[1::2] == expected
+
+
+def test_one_odd_element_loses_no_other_row(spark):
+    row = feed_row("113/01/02")
+    text = body("odd", json.dumps(row), row, "x" * 100_000).replace('"odd"', '{"a":1,"a":2}')
+    responses = responses_with(spark, [text])
+    assert tuples(payloads.parsed_bars(responses), "row_pos") == [(2,)]
+    assert tuples(payloads.month_outcomes(responses), "outcome") == [("data",)]

@@ -15,26 +15,33 @@ OK = "ok"
 USABLE = (REFUSED, OK)
 
 _STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
-_END_MARK = "end of body"
-_ROWS = "array<array<string>>"
-_UNQUOTED_FRACTION = r"\.\d++[,\]\seE]"
+_STRING = r'"(?:[^"\\]++|\\.)*+"'
+
+# What may be an unquoted number with a fraction or an exponent, which Spark would read as a double.
+_INEXACT_NUMBER = r"(?:\.|\d[eE][+-]?)\d++[,\]\s]"
+
+# Each of these steps over a body's other tokens, group 1, to the next number or text value.
+_NEXT_NUMBER = rf'\G((?:[^"\d-]++|{_STRING})*+)(-?\d[\d.eE+-]*+)'
+_NEXT_TEXT_VALUE = rf'\G((?:[^"]++|{_STRING}\s*+:)*+){_STRING}'
 
 
 def response_status(http_status: Column, body: Column) -> Column:
     """The first that applies of NO_ANSWER, HTTP_ERROR, BAD_BODY, REFUSED and OK.
 
     Spark's JSON reader stops after the first value and would overlook trailing text. The body is
-    therefore parsed inside a list, where it must be followed directly by an end mark.
+    therefore parsed inside a list, where it must be followed directly by an end mark. The mark is a
+    hash of the body, so no body can bring its own.
     """
+    end_mark = F.md5(body)
 
     def judge(parsed: Column) -> Column:
         answer, following = F.get(parsed, 0), F.get(parsed, 1)
-        ends_there = (F.size(parsed) == 2) & (following["stat"] == _END_MARK)
+        ends_there = (F.size(parsed) == 2) & (following["stat"] == end_mark)
         is_one_object = answer.isNotNull() & ends_there
         stated = F.when(answer["stat"] == "OK", OK).otherwise(REFUSED)
         return F.when(is_one_object, stated).otherwise(BAD_BODY)
 
-    listed = F.concat(F.lit("["), body, F.lit(f',{{"stat":"{_END_MARK}"}}]'))
+    listed = F.concat(F.lit("["), body, F.lit(',{"stat":"'), end_mark, F.lit('"}]'))
     return (
         F.when(http_status.isNull(), NO_ANSWER)
         .when(http_status >= 400, HTTP_ERROR)
@@ -45,10 +52,19 @@ def response_status(http_status: Column, body: Column) -> Column:
 def data_rows(body: Column) -> Column:
     """The body's `data` as rows of text cells. An element that is no list becomes a null row.
 
-    Typed parsing is several times faster than going through a variant, but it gives up on the
-    whole list at one odd element and reads unquoted fractions as doubles. Only bodies for which
-    either could matter take the variant.
+    Parsing the whole list at once is fastest, but it gives up at one odd element and reads unquoted
+    fractions as doubles. In bodies for which either could matter, numbers are first put in quotes,
+    and each element is then parsed on its own.
     """
-    typed = F.from_json(body, f"data {_ROWS}", _STRICT_JSON)["data"]
-    lenient = F.try_variant_get(F.from_json(body, "data variant", _STRICT_JSON)["data"], "$", _ROWS)
-    return F.coalesce(F.when(~body.rlike(_UNQUOTED_FRACTION), typed), lenient)
+
+    def data(text: Column, kind: str) -> Column:
+        return F.from_json(text, f"data array<{kind}>", _STRICT_JSON)["data"]
+
+    def cells(element: Column, shape: Column) -> Column:
+        return F.when(shape.startswith("["), F.from_json(element, "array<string>", _STRICT_JSON))
+
+    # With its text values emptied, a body shows which elements are lists, not texts that spell one.
+    shapes = data(F.regexp_replace(body, _NEXT_TEXT_VALUE, '$1""'), "string")
+    elements = data(F.regexp_replace(body, _NEXT_NUMBER, '$1"$2"'), "string")
+    at_once = F.when(~body.rlike(_INEXACT_NUMBER), data(body, "array<string>"))
+    return F.coalesce(at_once, F.zip_with(elements, shapes, cells))
