@@ -92,17 +92,31 @@ def test_planted_regimes_are_recovered_on_unseen_symbols(spark, monkeypatch):
     truth = rng.integers(-1, 2, size=(24, 16)).repeat(40, axis=1)
     paths = 500 * np.exp((0.01 * (truth + rng.normal(size=truth.shape))).cumsum(axis=1))
     closes = [(f"S{number:02d}", path) for number, path in enumerate(paths)]
-    model = regimes.fit_regimes(regimes.return_scores(bars(spark, **dict(closes[:18]))).cache())
+    series = regimes.return_scores(bars(spark, **dict(closes[:18]))).coalesce(2).cache()
+    near, far = (regimes.fit_regimes(series, [start]) for start in [(0.05, 0.995), (1.5, 0.9)])
+    np.testing.assert_allclose(near.model.numbers(), far.model.numbers(), atol=0.01)
+    assert near.converged and far.converged and near.held_out_gain > 0.1
+    assert not regimes.fit_regimes(series, max_passes=2).converged
+    model = near.model
     assert model.drifts[0] < -0.5 and abs(model.drifts[1]) < 0.2 and model.drifts[2] > 0.5
 
     unseen = regimes.label_regimes(regimes.return_scores(bars(spark, **dict(closes[18:]))), model)
     found = [(DOWN, FLAT, UP).index(row[2]) - 1 for row in tuples(unseen)]
-    assert np.mean(found == truth[18:, 1:].ravel()) > 0.75
+    assert np.mean(found == truth[18:].ravel()) > 0.75
+
+
+def test_regimes_in_pure_noise_are_reported_as_no_gain(spark):
+    paths = 500 * np.exp(np.random.default_rng(6).normal(0, 0.01, (20, 150)).cumsum(axis=1))
+    history = bars(spark, **{f"S{number:02d}": path for number, path in enumerate(paths)})
+    series = regimes.return_scores(history).coalesce(1).cache()
+    assert regimes.fit_regimes(series, max_passes=20).held_out_gain < 0.002
 
 
 @pytest.mark.parametrize("tables", ["sample_dir", "awkward_dir"])
 def test_regime_chances_add_up(spark, request, tables):
-    found = models.hidden_trend_regimes(spark, request.getfixturevalue(tables)).toPandas()
+    data_dir = request.getfixturevalue(tables)
+    found = models.hidden_trend_regimes(spark, data_dir).toPandas()
+    assert len(found) == read_table(spark, data_dir, "daily_price").count()
     np.testing.assert_allclose(found[list(regimes.REGIMES)].sum(axis=1), 1)
     assert set(found.regime) <= set(TRENDS) and not found.duplicated(list(BAR_KEY)).any()
 

@@ -2,13 +2,16 @@
 
 Returns are divided by their symbol's volatility so far, which lets one model serve all symbols.
 Its three regimes share a variance and so can differ only in drift. Fitting is by expectation
-maximisation: tasks work out expected counts for their stretches of history, and Spark sums them.
+maximisation over whole histories: tasks work out expected counts for several models side by side,
+and Spark sums them. Steps are lengthened as in Varadhan and Roland's SQUAREM (2008), without which
+the nearly flat likelihood of real returns takes thousands of passes.
 """
 
 import logging
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 from functools import partial
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -18,7 +21,7 @@ from pyspark.sql import functions as F
 from trendmill.functions.numbers import clamp
 from trendmill.functions.series import before, by_date
 from trendmill.labels import DOWN, FLAT, UP
-from trendmill.models.returns import as_series, daily_returns
+from trendmill.models.returns import as_series, with_daily_returns
 from trendmill.session import checkpointed, ship_with_tasks
 
 ship_with_tasks(__name__)
@@ -30,82 +33,185 @@ REGIMES = {"p_down": DOWN, "p_flat": FLAT, "p_up": UP}
 # Moves beyond the exchange's daily limit are splits or faulty prices, and say nothing about drift.
 DAILY_LIMIT = 0.105
 
+# A regime lasts ten days or more on average. Shorter ones would only model single large moves.
+MIN_PERSISTENCE = 0.9
+
+# Each start's distance between drifts, in standard deviations of the scores, and its persistence.
+STARTS = ((0.1, 0.99), (0.8, 0.92))
+
+# One in this many symbols is left out of the fit, to judge it.
+HELD_OUT_ONE_IN = 5
+
 # A symbol's volatility starts out as if it had had ten days of 1.5% moves.
 _PRIOR_DAYS = 10
 _PRIOR_MOVE = 0.015
 _LARGEST_SCORE = 4.0
+_LEAST_VARIANCE = 0.05
+_SYMBOLS_AT_ONCE = 250
+_COUNT = len(REGIMES)
 
-# For fitting, histories are cut into stretches of this length, which are processed side by side.
-_STRETCH_ROWS = 512
-_SYMBOLS_AT_ONCE = 1_000
 
-_MAX_PASSES = 15
-_GAIN_PER_ROW = 5e-6
-_STATISTICS = "rows double, likelihood double, squares double, counts array<double>"
+class RegimeModel(NamedTuple):
+    """Each regime's mean score, their common variance, and the chances of moving between them."""
+
+    drifts: np.ndarray
+    variance: float
+    transitions: np.ndarray
+
+    def numbers(self) -> np.ndarray:
+        return np.concatenate([self.drifts, [self.variance], self.transitions.ravel()])
 
 
 @dataclass(frozen=True)
-class RegimeModel:
-    """Each regime's mean score, their common variance, and the chances of moving between them."""
+class RegimeFit:
+    """The likeliest model found, and how far it can be trusted.
 
-    drifts: tuple[float, ...] = (-0.25, 0.0, 0.25)
-    variance: float = 1.5
-    transitions: tuple[tuple[float, ...], ...] = (
-        (0.96, 0.03, 0.01),
-        (0.02, 0.96, 0.02),
-        (0.01, 0.03, 0.96),
-    )
+    `held_out_gain` is its log-likelihood per held-out return less that of a single regime. Unless it
+    is positive, the regimes explain nothing. It is None if there was nothing to fit or to hold out.
+    """
 
+    model: RegimeModel
+    passes: int
+    converged: bool
+    held_out_gain: float | None
 
-def return_scores(bars: DataFrame) -> DataFrame:
-    """One series per symbol of its returns, each in units of the mean absolute return before it."""
-    change, past = F.col("daily_return"), before(by_date())
-    moved = F.zeroifnull(F.sum(F.abs(change)).over(past)) + _PRIOR_DAYS * _PRIOR_MOVE
-    usual = moved / (F.count("*").over(past) + _PRIOR_DAYS)
-    scores = (
-        daily_returns(bars)
-        .where(F.abs(change) <= DAILY_LIMIT)
-        .withColumn("score", clamp(change / usual, -_LARGEST_SCORE, _LARGEST_SCORE))
-    )
-    return as_series(scores, "score")
 
+class _Expectation(NamedTuple):
+    """Totals over the observed rows: by regime, their number and scores; and the moves."""
 
-def fit_regimes(series: DataFrame, model: RegimeModel = RegimeModel()) -> RegimeModel:
-    """Improve a model on `return_scores` until the likelihood levels off."""
-    totals = [F.sum("rows"), F.sum("likelihood"), F.sum("squares")]
-    counts = F.array(*(F.sum(F.col("counts")[cell]) for cell in range(5 * len(REGIMES))))
-    best = -np.inf
-    for _ in range(_MAX_PASSES):
-        statistics = series.select("values").mapInArrow(partial(_expect, model), _STATISTICS)
-        rows, likelihood, squares, expected = statistics.agg(*totals, counts).first()
-        if not rows or likelihood - best < _GAIN_PER_ROW * rows:
-            break
-        best, model = likelihood, _maximise(rows, squares, np.reshape(expected, (-1, len(REGIMES))))
-    log.info("fitted %s", model)
-    return model
+    likelihood: float
+    squares: float
+    weights: np.ndarray
+    totals: np.ndarray
+    moves: np.ndarray
+
+
+def return_scores(bars: DataFrame) -> DataFrame:
+    """One series per symbol of its returns, each in units of the mean absolute return before it.
+
+    Every bar has an entry, which is null if the bar has no return within the daily limit.
+    """
+    change = F.when(F.abs("daily_return") <= DAILY_LIMIT, F.col("daily_return"))
+    past = before(by_date())
+    moved = F.zeroifnull(F.sum(F.abs(change)).over(past)) + _PRIOR_DAYS * _PRIOR_MOVE
+    usual = moved / (F.count(change).over(past) + _PRIOR_DAYS)
+    score = F.when(change.isNotNull(), clamp(change / usual, -_LARGEST_SCORE, _LARGEST_SCORE))
+    return as_series(with_daily_returns(bars).withColumn("score", score), "score")
+
+
+def fit_regimes(
+    series: DataFrame,
+    starts: Sequence[tuple[float, float]] = STARTS,
+    tolerance: float = 1e-4,
+    max_passes: int = 200,
+) -> RegimeFit:
+    """Fit `return_scores` from each start until a step moves no parameter by `tolerance`."""
+    is_held_out = F.xxhash64("stock_code") % HELD_OUT_ONE_IN == 0
+    training = series.where(~is_held_out)
+    scores = training.select(F.explode("values").alias("score"))
+    mean, variance = scores.agg(F.avg("score"), F.var_pop("score")).first()
+    single = _spread_model(mean or 0, max(variance or 0, _LEAST_VARIANCE), 0, MIN_PERSISTENCE)
+    if mean is None:
+        return RegimeFit(single, passes=0, converged=False, held_out_gain=None)
+
+    # Each start offers a few models to go on from, of which the likeliest is taken.
+    offers = [[_spread_model(mean, single.variance, *start)] for start in starts]
+    passes, converged = 0, False
+    while not converged and passes < max(max_passes, 1):
+        expected = iter(_expectations(training, [model for own in offers for model in own]))
+        judged = [[(next(expected), model) for model in own] for own in offers]
+        best = [max(own, key=lambda pair: pair[0].likelihood) for own in judged]
+        once = [_maximised(expectation) for expectation, _ in best]
+        twice = list(map(_maximised, _expectations(training, once)))
+        offers = [_leaps(model, *steps) for (_, model), *steps in zip(best, once, twice)]
+        moves = (np.abs(one.numbers() - two.numbers()).max() for one, two in zip(once, twice))
+        passes, converged = passes + 2, bool(max(moves) < tolerance)
+
+    model = _by_drift(twice[np.argmax([expectation.likelihood for expectation, _ in best])])
+    fitted, plain = _expectations(series.where(is_held_out), [model, single])
+    rows = fitted.weights.sum()
+    gain = round(float((fitted.likelihood - plain.likelihood) / rows), 8) if rows else None
+    fit = RegimeFit(model, passes, converged, gain)
+    log.log(logging.INFO if converged and (gain or 0) > 0 else logging.WARNING, "fitted %s", fit)
+    return fit
 
 
 def label_regimes(series: DataFrame, model: RegimeModel) -> DataFrame:
-    """For each scored day, the chance of each regime given the days up to it, and the likeliest."""
+    """For each day, the chance of each regime given the days up to it, and the likeliest.
+
+    A day without a score only carries the chances on.
+    """
     fields = ", ".join(f"{name} array<double>" for name in REGIMES)
     chances = series.mapInArrow(
         partial(_filter_series, model), f"stock_code string, days array<int>, {fields}"
     )
     likeliest = F.greatest(*REGIMES)
+    flat_first = sorted(REGIMES.items(), key=lambda regime: regime[1] != FLAT)
+    regime = F.coalesce(*(F.when(F.col(name) == likeliest, label) for name, label in flat_first))
     return chances.select("stock_code", F.inline(F.arrays_zip("days", *REGIMES))).select(
         "stock_code",
         F.date_from_unix_date("days").alias("trade_date"),
-        F.coalesce(
-            *(F.when(F.col(name) == likeliest, label) for name, label in REGIMES.items())
-        ).alias("regime"),
+        regime.alias("regime"),
         *REGIMES,
     )
 
 
 def hidden_regimes(bars: DataFrame) -> DataFrame:
-    """Fit the model on all symbols, and label every day that has a usable return."""
+    """Fit the model and label every bar. `converged` and `held_out_gain` are those of the fit."""
     series = checkpointed(return_scores(bars))
-    return label_regimes(series, fit_regimes(series))
+    fit = fit_regimes(series)
+    return label_regimes(series, fit.model).withColumns(
+        {"converged": F.lit(fit.converged), "held_out_gain": F.lit(fit.held_out_gain).cast("double")}
+    )
+
+
+def _spread_model(mean: float, variance: float, spread: float, persistence: float) -> RegimeModel:
+    drifts = mean + spread * np.sqrt(variance) * np.linspace(-1, 1, _COUNT)
+    leaving = (1 - persistence) / (_COUNT - 1)
+    return RegimeModel(drifts, variance, np.where(np.eye(_COUNT), persistence, leaving))
+
+
+def _valid_model(drifts: np.ndarray, variance: float, moves: np.ndarray) -> RegimeModel:
+    """A model with transitions in proportion to positive `moves`, but for the least persistence."""
+    staying = np.maximum(moves.diagonal() / moves.sum(axis=1), MIN_PERSISTENCE)
+    leaving = moves * (1 - np.eye(_COUNT))
+    transitions = np.diag(staying) + leaving * ((1 - staying) / leaving.sum(axis=1))[:, None]
+    return RegimeModel(drifts, max(float(variance), _LEAST_VARIANCE), transitions)
+
+
+def _by_drift(model: RegimeModel) -> RegimeModel:
+    order = np.argsort(model.drifts, kind="stable")
+    return RegimeModel(model.drifts[order], model.variance, model.transitions[np.ix_(order, order)])
+
+
+def _maximised(expected: _Expectation) -> RegimeModel:
+    """The likeliest model for expected counts. Small additions keep it valid on scant data."""
+    drifts = expected.totals / (expected.weights + 1)
+    scatter = expected.squares - 2 * drifts @ expected.totals + drifts**2 @ expected.weights
+    return _valid_model(drifts, scatter / expected.weights.sum(), expected.moves + 0.01)
+
+
+def _leaps(start: RegimeModel, once: RegimeModel, twice: RegimeModel) -> list[RegimeModel]:
+    """The model after two steps, and models ever further along the curve that those steps began."""
+    origin, first, second = (model.numbers() for model in (start, once, twice))
+    speed, bend = first - origin, second - 2 * first + origin
+    leaps = [twice]
+    for length in (3, 10, 30):
+        numbers = origin + 2 * length * speed + length**2 * bend
+        drifts, (variance,), moves = np.split(numbers, [_COUNT, _COUNT + 1])
+        moves = np.maximum(moves.reshape(_COUNT, _COUNT), twice.transitions / 10)
+        leaps.append(_valid_model(drifts.clip(-_LARGEST_SCORE, _LARGEST_SCORE), variance, moves))
+    return leaps
+
+
+def _expectations(series: DataFrame, models: Sequence[RegimeModel]) -> list[_Expectation]:
+    """One pass over the series, for all the models."""
+    parts = series.select("values").mapInArrow(partial(_expect, models), "cell long, amount double")
+    totals = np.zeros((len(models), 2 + _COUNT * (2 + _COUNT)))
+    for cell, amount in parts.groupBy("cell").sum("amount").collect():
+        totals.flat[cell] = amount
+    tables = totals[:, 2:].reshape(len(models), -1, _COUNT)
+    return [_Expectation(*own[:2], *table[:2], table[2:]) for own, table in zip(totals, tables)]
 
 
 def _portions(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -114,88 +220,75 @@ def _portions(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             yield batch.slice(start, _SYMBOLS_AT_ONCE)
 
 
-def _steps(lengths: np.ndarray) -> list[np.ndarray]:
-    """For sequences laid end to end, the positions of their first rows, second rows and so on."""
+def _side_by_side(series: pa.Array) -> tuple[np.ndarray, np.ndarray, list[slice]]:
+    """The scores by step: all first rows, then all second rows and so on, longest series first.
+
+    Also gives each score's place in the flattened series, and the slice that each step takes.
+    """
+    lengths = series.value_lengths().to_numpy()
     longest_first = np.argsort(-lengths)
     starts = (np.cumsum(lengths) - lengths)[longest_first]
     alive = np.searchsorted(-lengths[longest_first], -np.arange(lengths.max()))
-    return [starts[:count] + step for step, count in enumerate(alive)]
-
-
-def _densities(model: RegimeModel, scores: np.ndarray) -> np.ndarray:
-    exponent = -((scores[:, None] - model.drifts) ** 2) / (2 * model.variance)
-    return np.exp(exponent) / np.sqrt(2 * np.pi * model.variance)
+    places = np.concatenate([starts[:count] + step for step, count in enumerate(alive)])
+    steps = [slice(end - count, end) for count, end in zip(alive, np.cumsum(alive))]
+    return series.flatten().to_numpy(zero_copy_only=False)[places], places, steps
 
 
 def _forward(
-    model: RegimeModel, densities: np.ndarray, steps: list[np.ndarray]
-) -> tuple[np.ndarray, np.ndarray]:
-    """The regime chances after each row, and how likely that row was given the earlier ones."""
-    chances, evidence = np.empty_like(densities), np.empty(len(densities))
-    transitions = np.array(model.transitions)
-    expected = np.full((len(steps[0]), len(REGIMES)), 1 / len(REGIMES))
+    models: Sequence[RegimeModel], scores: np.ndarray, steps: list[slice]
+) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """By model, regime and row: the chances, the score's density, and its density over all regimes."""
+    drifts, variances, transitions = map(np.array, zip(*models))
+    widths = 2 * variances[:, None, None]
+    densities = np.exp(-((scores - drifts[:, :, None]) ** 2) / widths) / np.sqrt(np.pi * widths)
+    densities[:, :, np.isnan(scores)] = 1
+    chances, evidence = np.empty_like(densities), np.empty((len(models), 1, len(scores)))
+    expected = np.full_like(densities[:, :, steps[0]], 1 / _COUNT)
     for rows in steps:
-        joint = expected[: len(rows)] * densities[rows]
-        evidence[rows] = total = joint.sum(axis=1)
-        chances[rows] = current = joint / total[:, None]
-        expected = current @ transitions
-    return chances, evidence
+        joint = expected[:, :, : rows.stop - rows.start] * densities[:, :, rows]
+        evidence[:, :, rows] = total = joint.sum(axis=1, keepdims=True)
+        chances[:, :, rows] = current = joint / total
+        expected = transitions.swapaxes(1, 2) @ current
+    return chances, densities, evidence
 
 
-def _expect(model: RegimeModel, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Per batch, each regime's expected rows and score total, and the expected moves."""
-    transitions = np.array(model.transitions)
+def _expect(
+    models: Sequence[RegimeModel], batches: Iterator[pa.RecordBatch]
+) -> Iterator[pa.RecordBatch]:
+    """The numbered cells of the models' expectations, for one portion of symbols at a time."""
+    transitions = np.array([model.transitions for model in models])
     for batch in _portions(batches):
-        scores = batch["values"].flatten().to_numpy()
-        lengths = [
-            min(_STRETCH_ROWS, length - start)
-            for length in batch["values"].value_lengths().to_pylist()
-            for start in range(0, length, _STRETCH_ROWS)
-        ]
-        steps, densities = _steps(np.array(lengths)), _densities(model, scores)
-        chances, evidence = _forward(model, densities, steps)
-
+        scores, _, steps = _side_by_side(batch["values"])
+        chances, densities, evidence = _forward(models, scores, steps)
+        densities /= evidence
         hindsight, moves = np.ones_like(chances), np.zeros_like(transitions)
-        for rows in reversed(steps[1:]):
-            ahead = densities[rows] * hindsight[rows] / evidence[rows, None]
-            hindsight[rows - 1] = ahead @ transitions.T
-            moves += chances[rows - 1].T @ ahead
-        weights = chances * hindsight
-        counts = np.vstack([weights.sum(axis=0), scores @ weights, moves * transitions])
-        yield pa.record_batch(
-            {
-                "rows": [float(len(scores))],
-                "likelihood": [np.log(evidence).sum()],
-                "squares": [scores @ scores],
-                "counts": [counts.ravel()],
-            }
+        for rows, previous in zip(steps[:0:-1], steps[-2::-1]):
+            earlier = slice(previous.start, previous.start + rows.stop - rows.start)
+            ahead = densities[:, :, rows] * hindsight[:, :, rows]
+            hindsight[:, :, earlier] = transitions @ ahead
+            moves += chances[:, :, earlier] @ ahead.swapaxes(1, 2)
+        weights, observed = chances * hindsight, np.nan_to_num(scores)
+        amounts = np.column_stack(
+            [
+                np.log(evidence).sum(axis=2),
+                np.full(len(models), observed @ observed),
+                weights @ ~np.isnan(scores),
+                weights @ observed,
+                (moves * transitions).reshape(len(models), -1),
+            ]
         )
-
-
-def _maximise(rows: float, squares: float, counts: np.ndarray) -> RegimeModel:
-    """The likeliest model for expected counts. Small additions keep it valid on scant data."""
-    weights, totals, moves = counts[0], counts[1], counts[2:] + 0.01
-    drifts = totals / (weights + 1)
-    variance = max((squares - 2 * drifts @ totals + drifts**2 @ weights) / rows, 0.05)
-    order = np.argsort(drifts, kind="stable")
-    transitions = (moves / moves.sum(axis=1, keepdims=True))[np.ix_(order, order)]
-    return RegimeModel(
-        tuple(drifts[order].round(8).tolist()),
-        round(float(variance), 8),
-        tuple(map(tuple, transitions.round(8).tolist())),
-    )
+        yield pa.record_batch({"cell": np.arange(amounts.size), "amount": amounts.ravel()})
 
 
 def _filter_series(
     model: RegimeModel, batches: Iterator[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
     for batch in _portions(batches):
-        lengths = batch["values"].value_lengths().to_numpy()
-        densities = _densities(model, batch["values"].flatten().to_numpy())
-        chances, _ = _forward(model, densities, _steps(lengths))
-        offsets = np.append(0, np.cumsum(lengths)).astype("int32")
+        scores, places, steps = _side_by_side(batch["values"])
+        (chances,), _, _ = _forward([model], scores, steps)
+        offsets = np.append(0, np.cumsum(batch["values"].value_lengths())).astype("int32")
         columns = {
             name: pa.ListArray.from_arrays(offsets, chance)
-            for name, chance in zip(REGIMES, chances.T)
+            for name, chance in zip(REGIMES, chances[:, np.argsort(places)])
         }
         yield pa.record_batch({"stock_code": batch["stock_code"], "days": batch["days"], **columns})

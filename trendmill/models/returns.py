@@ -8,8 +8,8 @@ from trendmill.functions.series import by_date, relative_change
 from trendmill.schemas import BAR_KEY
 
 
-def daily_returns(bars: DataFrame) -> DataFrame:
-    """`daily_return` for each row whose close and whose previous row's close are both positive.
+def with_daily_returns(bars: DataFrame) -> DataFrame:
+    """Each bar's key and `daily_return`: null unless its close and the one before are positive.
 
     Dividing whole cents gives equal ratios the very same double, so constant series stay constant.
     """
@@ -17,10 +17,14 @@ def daily_returns(bars: DataFrame) -> DataFrame:
         bars.withColumn("_cents", to_cents("close_price"))
         .withColumn("_previous", F.lag("_cents").over(by_date()))
         .select(*BAR_KEY, relative_change("_cents", "_previous").alias("daily_return"))
-        .where("daily_return IS NOT NULL")
     )
 
 
+def daily_returns(bars: DataFrame) -> DataFrame:
+    """The bars that have a `daily_return`."""
+    return with_daily_returns(bars).where("daily_return IS NOT NULL")
+
+
 def as_series(rows: DataFrame, column: str) -> DataFrame:
     """One row per symbol with the arrays `days` (since 1970) and `values`, oldest first.
 
