@@ -59,6 +59,7 @@ def write_tables(folder, seed=7):
         "constituents": _constituents(rng),
         "watchlist": _watchlist(rng),
         "analysis_requests": _with_repeats(rng, _requests(rng)),
+        "corporate_actions": _with_repeats(rng, _actions(rng)),
     }
     for name, rows in tables.items():
         shuffled = list(rows)
@@ -184,3 +185,17 @@ def _requests(rng):
             "decision_days": _mostly(rng, str(rng.randint(1, 3)), odd, 0.2),
             "tolerance_days": _mostly(rng, str(rng.randint(1, 7)), odd, 0.3),
         }
+
+
+def _actions(rng):
+    for action_id in range(150):
+        ratio = rng.choice([None, None, "1", "2", "0.5", "1.03", "0", "-2"])
+        dividend = rng.choice([None, None, "0", "0.01", "0.05", "3", "-1", "9000"])
+        yield {
+            "action_id": action_id,
+            "announced_at": MOMENT + timedelta(hours=rng.randrange(3)),
+            "stock_code": rng.choice([*SYMBOLS, "0050", "50", "UNKNOWN", None]),
+            "ex_date": _mostly(rng, START + timedelta(days=30 * rng.randint(-1, 9)), [None]),
+            "split_ratio": ratio and Decimal(ratio),
+            "cash_dividend": dividend and Decimal(dividend),
+        }

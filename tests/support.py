@@ -90,10 +90,10 @@ def _sorted_tuples(table):
 
 
 def run_sql(statement, data_dir):
-    with duckdb.connect() as database:
+    with duckdb.connect() as connection:
         for name in INPUT_SCHEMAS:
-            database.read_parquet(table_path(data_dir, name)).create_view(name)
-        return pa.table(database.sql(statement))
+            connection.read_parquet(table_path(data_dir, name)).create_view(name)
+        return pa.table(connection.sql(statement))
 
 
 def assert_matches_sql(result, statement, data_dir):

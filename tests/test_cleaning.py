@@ -95,7 +95,7 @@ NUMBER_LIKE = st.from_regex(
 
 
 @pytest.mark.parametrize("name", ["capacity", "volume", "close_price"])
-@settings(max_examples=5, deadline=None, database=None, derandomize=True)
+@settings(max_examples=5, deadline=None, derandomize=True)
 @given(texts=st.sets(NUMBER_LIKE, min_size=40, max_size=60))
 def test_any_number_is_read_exactly(spark, name, texts):
     kind = VALUE_TYPES[name]

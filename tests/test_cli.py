@@ -6,6 +6,7 @@ import pytest
 
 from trendmill.cli import main
 from trendmill.sources.store import PriceStore
+from trendmill.streaming.prices import SignalAlerts
 
 
 @pytest.fixture
@@ -38,6 +39,25 @@ def test_a_working_day(spark, run, tmp_path):
     assert not PriceStore(spark, f"{tmp_path}/store").signals.read().isEmpty()
 
 
+def test_streamed_bars_reach_the_store_that_signals_and_lookups_read(spark, run, tmp_path):
+    run("create --store {out}/store --history {data}/daily_price.parquet --buckets 2")
+    run(
+        "stream --job price-upsert --history {out}/store --relabel "
+        "--landing {data}/price_updates.parquet --output {out}/feed"
+    )
+    run(
+        "stream --job signal-alerts --history {out}/store "
+        "--landing {data}/price_updates.parquet --output {out}/live"
+    )
+    path, *_ = run("signals --store {out}/store --rule rule1_5 --code 0050 --output {out}/found")
+    alerts = SignalAlerts(spark, f"{tmp_path}/live").table.read()
+    breakouts = alerts.where("stock_code = '0050' AND tolerance_days IS NULL").collect()
+    found = {row.SignalDate for row in spark.read.json(path).collect()}
+    assert found == {str(row.signal_date) for row in breakouts} != set()
+    assert any("NEW" in line for line in run("lookup --store {out}/store --symbol NEW"))
+    assert all("month=" in line for line in run("obsolete --store {out}/store"))
+
+
 def test_queries_and_streams_run_by_name(spark, run, tmp_path):
     run("query --name weekly_bars --data {data} --output {out}/weeks")
     assert not spark.read.parquet(f"{tmp_path}/weeks").isEmpty()

@@ -10,6 +10,7 @@ from trendmill.arguments import TrendSettings
 from trendmill.labels import DOWN, UP
 from trendmill.operators.trend import with_indicators
 from trendmill.plans import loads, replay, requests, signals, trends, upserts
+from trendmill.plans.merges import publish_history
 from trendmill.schemas import AVERAGES, BAR_KEY, DAILY_PRICE, RAW_PAYLOAD, WATCHLIST
 from trendmill.sources.staged_files import write_staged_files
 from trendmill.sources.store import PriceStore
@@ -37,7 +38,7 @@ def stop_at(monkeypatch, table_name):
 
 
 def version_count(table):
-    return len(list(table.versions.newest_first()))
+    return table.manifest().number
 
 
 def lines_in(folder):
@@ -144,10 +145,10 @@ def test_a_refreshed_table_equals_a_full_recomputation(spark, awkward_dir, awkwa
 
 def test_an_incremental_refresh_rewrites_less_for_the_same_table(spark, awkward_dir, tmp_path):
     store = PriceStore(spark, str(tmp_path), buckets=4)
-    store.prices.publish(with_indicators(read_table(spark, awkward_dir, "daily_price")))
+    publish_history(store.prices, read_table(spark, awkward_dir, "daily_price"), TrendSettings())
     updates = read_table(spark, awkward_dir, "price_updates").where("stock_code = '50'")
-    assert not upserts.refresh_indicators(store, updates, incremental=True).isEmpty()
-    assert store.prices.versions.latest().is_partial
+    assert not upserts.refresh_indicators(store, updates).isEmpty()
+    assert len({part.bucket for part in store.prices.manifest().written}) == 1
     assert tuples(store.prices.read()) == tuples(with_indicators(store.prices.read()))
 
 

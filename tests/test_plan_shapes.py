@@ -27,6 +27,7 @@ SINGLE_SHUFFLE = [
     "signal_forward_returns",
     "signal_round_trips",
     "bar_quality_audit",
+    "pullback_stretch_signals",
 ]
 
 
@@ -54,3 +55,9 @@ def test_a_symbol_filter_reaches_the_scan_from_python_and_sql(spark, sample_dir)
 def test_repeated_deliveries_are_dropped_before_the_shuffle(spark, sample_dir):
     plan = physical_plan(latest_deliveries(read_table(spark, sample_dir, "price_updates")))
     assert re.search(r"Exchange.*WindowGroupLimit.*Partial", plan, re.DOTALL)
+
+
+@pytest.mark.parametrize("name", ["dedupe_bars", "load_counts"])
+def test_feed_summaries_take_one_scan_and_no_join(spark, sample_dir, name):
+    plan = physical_plan(catalog()[name](spark, sample_dir))
+    assert re.findall("FileScan|Join", plan) == ["FileScan"]

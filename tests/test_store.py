@@ -1,4 +1,4 @@
-"""The stored tables, and the files and databases that they are exchanged with."""
+"""The stored tables, and the files and servers that they are exchanged with."""
 
 import uuid
 from datetime import date
@@ -9,14 +9,18 @@ from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
 from tests.support import bars, column, frame, physical_plan, tuples
-from trendmill.operators.averages import with_ma20
-from trendmill.plans.upserts import fill_table, merge_bars
+from trendmill.operators.averages import with_ma20, with_moving_averages
+from trendmill.plans.accounts import look_up_symbol
+from trendmill.plans.merges import merge_bars, publish_history
+from trendmill.plans.migration import migrate
+from trendmill.plans.upserts import fill_table
 from trendmill.schemas import BAR_KEY, DAILY_PRICE, STORED_PRICES
-from trendmill.sources.clustered import read_symbol, write_clustered
+from trendmill.sources.clustered import attach_clustered, read_symbol, write_clustered
 from trendmill.sources.jdbc import read_jdbc, upsert_jdbc, write_jdbc
+from trendmill.sources.legacy import CONSTITUENT_NAMES, PRICE_NAMES
 from trendmill.sources.staged_files import read_staged_files, write_staged_files
 from trendmill.sources.store import PriceStore
-from trendmill.sources.tables import read_table
+from trendmill.sources.tables import conform, read_table
 
 
 @pytest.fixture
@@ -31,7 +35,7 @@ def closes(store):
 def test_creating_again_empties_the_tables_only_on_request(spark, store):
     store.create()
     assert store.prices.exists() and store.constituents.exists()
-    assert spark.read.parquet(store.prices.versions.latest().path).schema == STORED_PRICES
+    assert PriceStore.open(spark, store.location).prices.read().schema == STORED_PRICES
 
     fill_table(store.prices, bars(spark, A=[1]))
     store.create()
@@ -67,7 +71,7 @@ def test_a_failed_write_leaves_the_previous_table(spark, store, spoil):
 def test_dates_from_any_century_can_be_stored(spark, store):
     days = [date(1, 1, 1), date(1582, 10, 10), date(9999, 12, 31)]
     rows = frame(spark, [{"stock_code": "A", "trade_date": day} for day in days], DAILY_PRICE)
-    assert column(store.prices.publish(rows), "trade_date") == days
+    assert column(store.prices.publish(rows).rows, "trade_date") == days
 
 
 def test_a_half_written_version_is_never_read(spark, store):
@@ -80,7 +84,7 @@ def test_a_half_written_version_is_never_read(spark, store):
 
 
 def test_a_reader_keeps_its_version_while_a_new_one_is_published(spark, store):
-    earlier = store.prices.publish(bars(spark, A=[1]))
+    earlier = store.prices.publish(bars(spark, A=[1])).rows
     store.prices.publish(earlier.withColumn("close_price", F.lit(2)))
     assert tuples(earlier, "close_price") == [(1,)]
     assert closes(store) == [("A", 2)]
@@ -88,24 +92,68 @@ def test_a_reader_keeps_its_version_while_a_new_one_is_published(spark, store):
 
 def test_a_bucketed_table_rewrites_only_the_buckets_that_a_merge_touches(spark, store):
     history = bars(spark, **{code: [1] for code in "ABCDEFGHIJKL"})
-    PriceStore(spark, store.location, buckets=4).prices.publish(history)
+    publish_history(PriceStore(spark, store.location, buckets=4).prices, history)
     for code, close in [("A", 2), ("B", 3), ("A", 4), ("NEW", 5)]:
-        assert merge_bars(store, bars(spark, **{code: [close]})).written == 1
-        assert len(list(Path(store.prices.versions.latest().path).glob("bucket*"))) == 1
+        assert merge_bars(store.prices, bars(spark, **{code: [close]})).written == 1
+        assert len(list(Path(store.prices.location, store.prices.manifest().folder).glob("*/*"))) == 1
     expected = [("A", 4), ("B", 3), *((code, 1) for code in "CDEFGHIJKL"), ("NEW", 5)]
     assert closes(store) == expected
 
-    merge_bars(PriceStore(spark, store.location, buckets=3), bars(spark, A=[4]))
-    assert not store.prices.versions.latest().is_partial
+    PriceStore(spark, store.location, buckets=3).prices.publish(store.prices.read())
+    assert {part.bucket for part in store.prices.manifest().parts} == {0, 1, 2}
     assert closes(store) == expected
 
     store.create(replace=True)
     assert closes(store) == []
 
 
+def test_a_lookup_opens_only_its_symbols_bucket(spark, tmp_path):
+    history = bars(spark, **{code: range(1, 41) for code in "ABCDEFGH"})
+    publish_history(PriceStore(spark, str(tmp_path), buckets=4).prices, history)
+    store = PriceStore.open(spark.newSession(), str(tmp_path))
+    found = look_up_symbol(store, "\u3000A ")
+    assert len({Path(file).parent.name for file in found.inputFiles()}) == 1
+    assert column(found, "ma5", "recency")[:2] == [38, 37]
+    assert look_up_symbol(store, "a").isEmpty()
+    with pytest.raises(ValueError, match="empty"):
+        look_up_symbol(store, " ")
+
+
+def test_columns_match_in_any_case_and_none_is_silently_nulled(spark, store):
+    history = bars(spark, A=[1])
+    fill_table(store.prices, history.toDF(*map(str.upper, history.columns)))
+    fill_table(store.prices, bars(spark, B=[2]).withColumnRenamed("close_price", "Close_Price"))
+    with pytest.raises(ValueError, match="missing: close_price"):
+        fill_table(store.prices, history.drop("close_price"))
+    assert closes(store) == [("A", 1), ("B", 2)]
+
+    legacy = history.drop("trend").withColumnsRenamed(PRICE_NAMES)
+    assert tuples(conform(legacy, DAILY_PRICE, ["trend"], PRICE_NAMES)) == tuples(history)
+
+
+def test_a_migration_checks_every_export_first_and_recomputes_nothing(spark, awkward_dir, store):
+    prices = with_moving_averages(bars(spark, A=[1, 2])).withColumn("ma5", F.lit(7))
+    legacy = prices.withColumnsRenamed(PRICE_NAMES)
+    members = read_table(spark, awkward_dir, "constituents").withColumnsRenamed(CONSTITUENT_NAMES)
+    exports = {"good": legacy, "cut": legacy.drop("MA60"), "members": members}
+    good, cut, snapshots = map(store.path, exports)
+    for name, rows in exports.items():
+        rows.write.parquet(store.path(name))
+    with pytest.raises(ValueError, match="missing: MA60"):
+        migrate(store, [good, cut])
+    with pytest.raises(PySparkException, match="repeated key"):
+        migrate(store, [good], [snapshots, snapshots])
+    assert not store.prices.exists()
+    for _ in range(2):
+        report = migrate(store, [good], [snapshots])
+        assert report == {"prices": (2, 2), "constituents": (members.count(),) * 2}
+    assert tuples(store.prices.read(), *prices.columns) == tuples(prices)
+
+
 def test_a_clustered_table_reads_one_bucket_and_needs_no_shuffle(spark, sample_dir, tmp_path):
     history, table = read_table(spark, sample_dir, "daily_price"), f"t{uuid.uuid4().hex}"
-    write_clustered(history, table, str(tmp_path / "table"), buckets=16)
+    write_clustered(history, f"{table}_as_written", str(tmp_path / "table"), buckets=16)
+    attach_clustered(spark, table, str(tmp_path / "table"))
     assert read_symbol(spark, table, "unknown").isEmpty()
     assert "Exchange" not in physical_plan(with_ma20(spark.table(table)))
 
@@ -132,7 +180,7 @@ def url():
     return f"jdbc:derby:memory:{uuid.uuid4().hex};create=true"
 
 
-def test_a_database_upsert_overwrites_with_nulls_and_keeps_trends(spark, url):
+def test_a_jdbc_upsert_overwrites_with_nulls_and_keeps_trends(spark, url):
     write_jdbc(bars(spark, A=[1, 2]).withColumn("trend", F.lit("old")), url, "prices")
     incoming = bars(spark, A=[None], B=[3]).drop("trend")
     with pytest.raises(PySparkException, match="repeated key"):
@@ -144,7 +192,7 @@ def test_a_database_upsert_overwrites_with_nulls_and_keeps_trends(spark, url):
     assert tuples(stored, "stock_code", "close_price", "trend") == expected
 
 
-def test_prices_survive_a_database(spark, sample_dir, url):
+def test_prices_survive_a_trip_over_jdbc(spark, sample_dir, url):
     history = read_table(spark, sample_dir, "daily_price")
     write_jdbc(history, url, "daily_price")
     back = read_jdbc(spark, url, "daily_price", DAILY_PRICE, connections=4)

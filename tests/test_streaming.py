@@ -5,24 +5,36 @@ from datetime import datetime
 
 import pyarrow.parquet as pq
 import pytest
-from pyspark.errors import StreamingQueryException
+from pyspark.errors import AnalysisException, StreamingQueryException
 
 from tests.support import (
     assert_matches_sql,
     bar_rows,
+    bars,
     body,
     column,
     day,
     feed_row,
+    frame,
     response,
+    run_sql,
     tuples,
     write_parquet,
 )
 from trendmill.queries import streams
 from trendmill.schemas import BIGINT, SIGNAL_KEY, schema_of
-from trendmill.sources.tables import INPUT_SCHEMAS, table_path
-from trendmill.streaming.changelog import MAX_FILTER_VALUES, ChangeLog, last_batch_wins
-from trendmill.streaming.prices import MovingAverages, PriceUpsert, SignalAlerts, TrendSummary
+from trendmill.sources.folders import Versions
+from trendmill.sources.store import PriceStore
+from trendmill.sources.tables import INPUT_SCHEMAS, read_table, table_path
+from trendmill.streaming.changelog import ChangeLog, last_batch_wins
+from trendmill.streaming.prices import (
+    AlertEvents,
+    MovingAverages,
+    PriceUpsert,
+    SignalAlerts,
+    TrendSummary,
+    pinned_history,
+)
 from trendmill.streaming.responses import FallbackMatches, FetchHealth, PayloadLoad
 
 JOBS = {
@@ -33,6 +45,7 @@ JOBS = {
     MovingAverages: streams.STREAM_MOVING_AVERAGES_SQL,
     TrendSummary: streams.STREAM_TREND_SUMMARY_SQL,
     SignalAlerts: streams.STREAM_SIGNAL_ALERTS_SQL,
+    AlertEvents: streams.STREAM_ALERT_EVENTS_SQL,
 }
 PAIRS = schema_of(key=BIGINT, value=BIGINT)
 
@@ -68,19 +81,21 @@ def test_batching_and_a_stop_do_not_change_the_result(spark, awkward_dir, tmp_pa
     rows = pq.read_table(table_path(awkward_dir, kind.source))
     for part in range(3):
         pq.write_table(rows.take(list(range(part, len(rows), 3))), landing / f"{part}.parquet")
-    has_history = kind in (PriceUpsert, SignalAlerts)
-    history = [table_path(awkward_dir, "daily_price")] if has_history else []
+    history = [table_path(awkward_dir, "daily_price")] * (kind in (SignalAlerts, AlertEvents))
+    if kind is PriceUpsert:
+        history = [PriceStore(spark, str(tmp_path), read_table(spark, awkward_dir, "daily_price"))]
 
     with pytest.raises(StreamingQueryException, match="InterruptedError"):
         doomed = stop_after_storing(kind(spark, str(tmp_path / "job"), *history), 1)
         doomed.catch_up(str(landing), files_per_batch=1)
     job = kind(spark, str(tmp_path / "job"), *history)
     result = job.catch_up(str(landing), files_per_batch=1)
-    assert_matches_sql(result.drop("loaded_at"), JOBS[kind], awkward_dir)
+    columns = run_sql(JOBS[kind], awkward_dir).column_names
+    assert_matches_sql(result.select(columns), JOBS[kind], awkward_dir)
 
     if kind is SignalAlerts:
         standing = Counter()
-        for _, *key, event in tuples(job.events.entries(), "batch_no", *SIGNAL_KEY, "event"):
+        for _, *key, event in tuples(job.events.entries(), "batch_no", *SIGNAL_KEY, "alert_event"):
             assert standing[tuple(key)] == (event != "raised")
             standing[tuple(key)] = event != "withdrawn"
         assert sorted(+standing) == tuples(result, *SIGNAL_KEY)
@@ -99,12 +114,12 @@ def test_a_displaced_response_uncovers_the_older_load(spark, tmp_path):
     assert tuples(job.quarantine.read(), "response_id", "reason") == [(3, "bad_date")]
 
 
-def test_a_correction_rewrites_only_the_rows_from_its_day_on(spark, tmp_path):
+def test_a_correction_rewrites_only_the_months_that_it_changes(spark, tmp_path):
     job, landing = MovingAverages(spark, str(tmp_path / "job")), tmp_path / "landing"
     deliver(job, landing, updates([10] * 300, hour=2))
     outdated, correction = updates([99], start=5, hour=1), updates([250], start=298, hour=3)
     assert column(deliver(job, landing, outdated + correction), "ma240")[-3:] == [10, 11, 11]
-    assert column(job.table.entries().where("batch_no = 1"), "trade_date") == [day(298), day(299)]
+    assert [str(part.month) for part in job.table.manifest().written] == [f"{day(298):%Y%m}"]
 
 
 def test_a_summary_goes_when_its_last_average_does(spark, tmp_path):
@@ -114,16 +129,15 @@ def test_a_summary_goes_when_its_last_average_does(spark, tmp_path):
 
 
 def log_over(rows, spark, folder):
-    initial = folder / "initial.parquet"
-    write_parquet(initial, rows, PAIRS)
+    Versions(spark, str(folder)).add(frame(spark, rows, PAIRS).write)
     resolve = last_batch_wins(["key"])
-    return ChangeLog(spark, str(folder), PAIRS, resolve, str(initial), ["key"], compact_every=2)
+    return ChangeLog(spark, str(folder), PAIRS, resolve, ["key"], compact_every=2)
 
 
 def test_a_few_changes_do_not_make_a_large_table_compact(spark, tmp_path):
     log = log_over([{"key": key} for key in range(50_000)], spark, tmp_path)
     for batch_no in range(3):
-        log.append(spark.range(1).toDF("key"), batch_no)
+        log.append(spark.range(1).selectExpr("id AS key", "0 AS value"), batch_no)
     assert (log.entries().count(), log.read().count()) == (50_003, 50_000)
 
 
@@ -139,10 +153,22 @@ def test_compaction_keeps_the_content_and_forgets_deleted_keys(spark, tmp_path):
     assert tuples(compacted, "key", "value") == [(1, 1), (2, 1), (9, -1)]
 
 
-def test_lookups_narrow_by_short_lists_and_lose_nothing_by_long_ones(spark, tmp_path):
+def test_lookups_narrow_to_a_range_however_many_keys_are_wanted(spark, tmp_path):
     log = ChangeLog(spark, str(tmp_path), PAIRS)
-    keys = spark.range(MAX_FILTER_VALUES + 5).toDF("key")
-    log.append(keys, 0)
-    log.append(keys, 1)
-    assert log.earlier_entries(1, keys.where("key < 3")).count() == 3
-    assert log.earlier_entries(1, keys).count() == keys.count()
+    pairs = spark.range(5000).selectExpr("id AS key", "0 AS value")
+    log.append(pairs, 0)
+    log.append(pairs, 1)
+    for count in (0, 3, 2000):
+        assert log.earlier_entries(1, spark.range(7, 7 + count).toDF("key")).count() == count
+
+
+def test_a_job_starts_from_its_store_as_it_first_saw_it_and_never_from_nothing(spark, tmp_path):
+    store, job = PriceStore(spark, str(tmp_path / "store")), str(tmp_path / "job")
+    with pytest.raises(ValueError, match="no price table"):
+        PriceUpsert(spark, job, store)
+    for close in (1, 2):
+        store.prices.publish(bars(spark, A=[close]))
+        assert column(pinned_history(spark, job, store.location), "close_price") == [1]
+    for wrong in (store.prices.location, str(tmp_path / "nowhere")):
+        with pytest.raises((AnalysisException, ValueError)):
+            SignalAlerts(spark, job, wrong)

@@ -9,17 +9,22 @@ from pyspark.sql import DataFrame, SparkSession
 
 from trendmill.arguments import DEFAULT_TREND, REPORT_ROWS, MonthRange, TrendSettings
 from trendmill.operators.averages import with_ma20
-from trendmill.operators.keyed import for_symbol
 from trendmill.operators.reports import json_lines, with_signal_line
 from trendmill.operators.signals import DETECTORS, detect
-from trendmill.plans import loads, replay, requests, signals, trends, upserts
+from trendmill.plans import accounts, loads, migration, replay, requests, signals, trends, upserts
 from trendmill.queries import catalog
 from trendmill.session import build_session
 from trendmill.sources.store import PriceStore
 from trendmill.sources.tables import read_input
 from trendmill.sources.text_files import write_lines
 from trendmill.streaming.job import FILES_PER_BATCH
-from trendmill.streaming.prices import MovingAverages, PriceUpsert, SignalAlerts, TrendSummary
+from trendmill.streaming.prices import (
+    AlertEvents,
+    MovingAverages,
+    PriceUpsert,
+    SignalAlerts,
+    TrendSummary,
+)
 from trendmill.streaming.responses import FallbackMatches, FetchHealth, PayloadLoad
 
 Options = argparse.Namespace
@@ -33,6 +38,7 @@ STREAMS = {
     "moving-averages": MovingAverages,
     "trend-summary": TrendSummary,
     "signal-alerts": SignalAlerts,
+    "alert-events": AlertEvents,
 }
 
 
@@ -43,19 +49,22 @@ def month(text: str) -> date:
 
 ARGUMENTS = {
     "store": dict(required=True, help="location of the price store"),
-    "buckets": dict(type=int, help="split the rows written into this many buckets of symbols"),
+    "buckets": dict(type=int, help="split each month into this many buckets of symbols"),
     "responses": dict(required=True, help="Parquet path of landed responses"),
     "updates": dict(required=True, help="Parquet path of delivered bars"),
     "watchlist": dict(required=True, help="Parquet path of the watchlist"),
     "requests": dict(required=True, help="Parquet path of the queue of calls"),
-    "history": dict(help="Parquet path of existing bars to start from"),
+    "history": dict(help="existing bars to start from: a Parquet path or, for a stream, a store"),
     "constituents": dict(help="Parquet path of existing snapshots to start from"),
     "folders": dict(required=True, nargs="+", help="folders of staged CSV files"),
     "months": dict(nargs=2, type=month, metavar="yyyy-MM", help="first and last month; else all"),
     "snapshot-date": dict(type=date.fromisoformat, default=date.today(), help="default: today"),
     "strict": dict(action="store_true", help="reject the load if anything is quarantined"),
     "replace": dict(action="store_true", help="empty the tables if they exist"),
-    "incremental": dict(action="store_true", help="recompute only the buckets with a delivery"),
+    "relabel": dict(action="store_true", help="renew the trends together with the bars"),
+    "price-exports": dict(required=True, nargs="+", help="Parquet paths of legacy prices"),
+    "constituent-exports": dict(nargs="+", default=[], help="Parquet paths of legacy snapshots"),
+    "symbol": dict(required=True, help="the symbol's code"),
     "run-id": dict(required=True, help="name of the run; repeat it to resume"),
     "code": dict(help="one symbol instead of all"),
     "average": dict(default=DEFAULT_TREND.average, help="MA5, MA10, MA20, MA60, MA120 or MA240"),
@@ -78,10 +87,7 @@ def _store(spark: SparkSession, options: Options) -> PriceStore:
 
 
 def _existing_store(spark: SparkSession, options: Options) -> PriceStore:
-    store = _store(spark, options)
-    if not store.prices.exists():
-        raise ValueError(f"there is no price table in {options.store}")
-    return store
+    return PriceStore.open(spark, options.store)
 
 
 def _responses(spark: SparkSession, options: Options) -> DataFrame:
@@ -96,6 +102,10 @@ def _settings(options: Options) -> TrendSettings:
     return TrendSettings(options.average, options.lookback, options.decision)
 
 
+def _relabelling(options: Options) -> TrendSettings | None:
+    return _settings(options) if options.relabel else None
+
+
 def _create(spark: SparkSession, options: Options) -> None:
     """Create the store's tables, and move existing rows in."""
     store = PriceStore(spark, options.store, buckets=options.buckets)
@@ -139,16 +149,16 @@ def _run_all(spark: SparkSession, options: Options) -> None:
 
 
 def _upsert(spark: SparkSession, options: Options) -> None:
-    """Merge delivered bars, leaving averages and trends as stored."""
+    """Merge delivered bars with their averages, rewriting only the months that change."""
     updates = read_input(spark, options.updates, "price_updates")
-    print(upserts.upsert_prices(_store(spark, options), updates))
+    print(upserts.upsert_prices(_store(spark, options), updates, _relabelling(options)))
 
 
 def _refresh(spark: SparkSession, options: Options) -> None:
     """Merge delivered bars and recompute averages, trends and signals."""
     store, settings = _store(spark, options), _settings(options)
     updates = read_input(spark, options.updates, "price_updates")
-    upserts.refresh_indicators(store, updates, settings, options.incremental)
+    upserts.upsert_prices(store, updates, settings)
     signals.recompute_signals(store, settings)
 
 
@@ -163,6 +173,28 @@ def _import(spark: SparkSession, options: Options) -> None:
     print(upserts.import_staged_files(_store(spark, options), *options.folders))
 
 
+def _migrate(spark: SparkSession, options: Options) -> None:
+    """Move exports with the legacy column names into the store."""
+    store = PriceStore(spark, options.store, buckets=options.buckets)
+    report = migration.migrate(store, options.price_exports, options.constituent_exports)
+    for table, counts in report.items():
+        print(f"{table}: {counts.read} read, {counts.stored} stored")
+
+
+def _lookup(spark: SparkSession, options: Options) -> None:
+    """Print one symbol's newest bars, with their averages, trend and signals."""
+    rows = accounts.look_up_symbol(_existing_store(spark, options), options.symbol)
+    rows.orderBy("recency").show(REPORT_ROWS, truncate=False)
+
+
+def _obsolete(spark: SparkSession, options: Options) -> None:
+    """List the folders of the price table that its newest version no longer needs."""
+    table = _existing_store(spark, options).prices
+    for number in range(1, table.manifest().number + 1):
+        for folder in table.manifest(number).obsolete:
+            print(f"{table.location}/{folder}")
+
+
 def _trend(spark: SparkSession, options: Options) -> None:
     """Relabel the stored history and write the trend reports."""
     store = _existing_store(spark, options)
@@ -174,7 +206,7 @@ def _trend(spark: SparkSession, options: Options) -> None:
 def _signals(spark: SparkSession, options: Options) -> None:
     """Write all of one detector's signals as JSON Lines, and print a single symbol's newest."""
     detector = RULES[options.rule]
-    bars = for_symbol(_existing_store(spark, options).prices.read(), options.code)
+    bars = _existing_store(spark, options).prices.read_symbol(options.code)
     found = detect(with_ma20(bars), (detector,), options.tolerance)
     print(write_lines(json_lines(detector.result(found)), "json_text", options.output))
     if options.code:
@@ -198,15 +230,18 @@ def _answer(spark: SparkSession, options: Options) -> None:
 
 
 def _stream(spark: SparkSession, options: Options) -> None:
-    """Run or resume a streaming job."""
-    job = STREAMS[options.job]
-    if options.history and job not in (PriceUpsert, SignalAlerts):
+    """Run or resume a streaming job. price-upsert writes to the store named by --history."""
+    kind = STREAMS[options.job]
+    if kind is PriceUpsert:
+        arguments = [PriceStore.open(spark, options.history or options.output), _relabelling(options)]
+    elif kind in (SignalAlerts, AlertEvents):
+        arguments = [options.history, _settings(options)]
+    elif options.history:
         raise ValueError(f"{options.job} can't start from a history")
-    history = [options.history] if options.history else []
-    running = job(spark, options.output, *history).start(
-        options.landing, options.every, options.files_per_batch
-    )
-    running.awaitTermination()
+    else:
+        arguments = [_settings(options)] if kind is TrendSummary else []
+    job = kind(spark, options.output, *arguments)
+    job.start(options.landing, options.every, options.files_per_batch).awaitTermination()
 
 
 def _query(spark: SparkSession, options: Options) -> None:
@@ -229,15 +264,18 @@ COMMANDS: dict[str, tuple[Callable[[SparkSession, Options], None], str]] = {
     "reload": (_reload, "store responses months"),
     "replay": (_replay, "store responses"),
     "run-all": (_run_all, f"store responses run-id months {_TREND}"),
-    "upsert": (_upsert, "store updates"),
-    "refresh": (_refresh, f"store updates incremental {_TREND}"),
+    "upsert": (_upsert, f"store updates relabel {_TREND}"),
+    "refresh": (_refresh, f"store updates {_TREND}"),
     "snapshot": (_snapshot, "store watchlist snapshot-date"),
     "import": (_import, "store folders"),
+    "migrate": (_migrate, "store buckets price-exports constituent-exports"),
+    "lookup": (_lookup, "store symbol"),
+    "obsolete": (_obsolete, "store"),
     "trend": (_trend, f"store code {_TREND}"),
     "signals": (_signals, "store rule code tolerance output"),
     "export": (_export, "store tolerance output"),
     "answer": (_answer, "store requests output"),
-    "stream": (_stream, "job landing output history every files-per-batch"),
+    "stream": (_stream, f"job landing output history every files-per-batch relabel {_TREND}"),
     "query": (_query, "name data output"),
 }
 

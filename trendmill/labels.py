@@ -9,6 +9,12 @@ TRENDS = (UP, DOWN, FLAT)
 # Signal labels. The digit is the number of the rule among Granville's eight.
 BREAKOUT_BUY = "Buy_Granville1"
 FALSE_BREAK_BUY = "Buy_Granville2"
+PULLBACK_BUY = "Buy_Granville3"
+STRETCH_BUY = "Buy_Granville4"
 BREAKOUT_SELL = "Sell_Granville5"
 FALSE_BREAK_SELL = "Sell_Granville6"
+PULLBACK_SELL = "Sell_Granville7"
+STRETCH_SELL = "Sell_Granville8"
+
+# The buys among the signals that the detectors and the signal table hold.
 BUYS = (BREAKOUT_BUY, FALSE_BREAK_BUY)

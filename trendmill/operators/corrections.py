@@ -1,9 +1,11 @@
 """What corrected and late bars do to averages, trends and signals.
 
-The functions read a corrected history: the current bars, each with its `merge_action` and the
-`former_close` it had before. Both histories are then in one table and need no join to compare.
+A corrected history holds the current bars, each with its `merge_action` and the `former_close` it
+had before. Both histories are then in one table and need no join to compare.
 """
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -17,6 +19,7 @@ from trendmill.operators.trend import with_indicators
 from trendmill.schemas import AVERAGES, BAR_KEY, BAR_VALUES, SIGNAL_KEY
 
 ADDED = "added"
+RAISED = "raised"
 CHANGED = "changed"
 WITHDRAWN = "withdrawn"
 
@@ -27,39 +30,49 @@ def corrected_history(stored: DataFrame, updates: DataFrame) -> DataFrame:
     return upsert(stored.withColumn("former_close", F.col("close_price")), incoming, BAR_KEY)
 
 
-def indicator_changes(refreshed: DataFrame, settings: TrendSettings = DEFAULT_TREND) -> DataFrame:
-    """The rows of a corrected history with indicators that are new, or whose indicators moved."""
+def indicator_changes(revised: DataFrame, settings: TrendSettings | None = None) -> DataFrame:
+    """The rows that are new, or whose averages or trend differ from those of their `former` row.
+
+    With `settings`, the former indicators are not trusted, but derived from the former closes.
+    """
     indicators = F.struct(*AVERAGES, "trend")
-    current = refreshed.select(*BAR_KEY, "merge_action", "former_close", indicators.alias("now"))
-    inserted = F.col("merge_action") == INSERTED
-    former = current.where(~inserted).withColumnRenamed("former_close", "close_price")
-    revised = with_indicators(former, settings).where(indicators != F.col("now"))
+    current = revised.select(*BAR_KEY, "former", indicators.alias("now"))
+    former = current.where("former IS NOT NULL").select("former.*", "now")
+    if settings:
+        former = with_indicators(former, settings)
+    moved = former.where(indicators != F.col("now"))
     return (
-        current.where(inserted)
+        current.where("former IS NULL")
         .select(*BAR_KEY, "now.*", F.lit("new").alias("change_kind"))
-        .unionByName(revised.select(*BAR_KEY, "now.*", F.lit("revised").alias("change_kind")))
+        .unionByName(moved.select(*BAR_KEY, "now.*", F.lit("revised").alias("change_kind")))
     )
 
 
-def signal_changes(corrected: DataFrame, settings: TrendSettings = DEFAULT_TREND) -> DataFrame:
-    """The signals that the corrections add, change or withdraw.
-
-    `old` and `new` are structs of the signal's values, null on the side that lacks the signal.
-    """
+def signal_changes(
+    corrected: DataFrame, settings: TrendSettings = DEFAULT_TREND, variants: Sequence[str] = ()
+) -> DataFrame:
+    """The `signal_differences` that the corrections cause. `variants` tell histories apart."""
     versions = F.array(
         record(is_new=False, close_price=F.col("former_close")),
         record(is_new=True, close_price=F.col("close_price")),
     )
-    is_new, series = F.col("is_new"), series_sql("is_new")
-    closes = corrected.select(*BAR_KEY, "merge_action", F.inline(versions)).where(
-        is_new | (F.col("merge_action") != INSERTED)
+    series = series_sql(*variants, "is_new")
+    closes = corrected.select(*BAR_KEY, *variants, "merge_action", F.inline(versions)).where(
+        F.col("is_new") | (F.col("merge_action") != INSERTED)
     )
     signals = all_signals(with_indicators(closes, settings, [20], series), series)
+    return signal_differences(signals, variants)
+
 
+def signal_differences(signals: DataFrame, variants: Sequence[str] = ()) -> DataFrame:
+    """The signals that are added, changed or withdrawn between two versions told apart by `is_new`.
+
+    `old` and `new` are structs of the signal's values, null on the side that lacks the signal.
+    """
     values = F.struct("close_price", "ma20", "trend", "tolerance_days")
-    old, new = F.col("old"), F.col("new")
+    old, new, is_new = F.col("old"), F.col("new"), F.col("is_new")
     return (
-        signals.groupBy(*SIGNAL_KEY)
+        signals.groupBy(*SIGNAL_KEY, *variants)
         .agg(
             F.max(F.when(~is_new, values)).alias("old"), F.max(F.when(is_new, values)).alias("new")
         )
@@ -70,6 +83,18 @@ def signal_changes(corrected: DataFrame, settings: TrendSettings = DEFAULT_TREND
     )
 
 
+def as_alert_events(differences: DataFrame) -> DataFrame:
+    """Signal differences as an `alert_event` with the new values, or the last ones if withdrawn."""
+    revision = F.col("revision")
+    events = differences.withColumns(
+        {
+            "alert_event": F.when(revision == ADDED, RAISED).otherwise(revision),
+            "signal": F.coalesce("new", "old"),
+        }
+    )
+    return events.select("*", "signal.*").drop("revision", "old", "new", "signal")
+
+
 def signal_revisions(corrected: DataFrame, settings: TrendSettings = DEFAULT_TREND) -> DataFrame:
     """Signal changes with the old and new figures side by side. A new label alone isn't one."""
     figures = {"close": "close_price", "ma20": "ma20", "tolerance": "tolerance_days"}

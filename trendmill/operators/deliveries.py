@@ -36,12 +36,13 @@ def latest_deliveries(updates: DataFrame) -> DataFrame:
 
 def first_deliveries(updates: DataFrame) -> DataFrame:
     """Each bar as first delivered, with the number of its distinct `deliveries`."""
-    keyed = updates.where(has_key())
-    counts = keyed.groupBy(*BAR_KEY).agg(F.count_distinct("update_id").alias("deliveries"))
+    first = F.min(F.struct(*DELIVERY_ORDER, *BAR_VALUES)).alias("first")
     return (
-        first_row(keyed, BAR_KEY, DELIVERY_ORDER)
-        .join(counts, list(BAR_KEY))
-        .select(*BAR_KEY, "update_id", *BAR_VALUES, "deliveries")
+        updates.where(has_key())
+        .groupBy(*BAR_KEY)
+        .agg(first, F.count_distinct("update_id").alias("deliveries"))
+        .select(*BAR_KEY, "first.*", "deliveries")
+        .drop("loaded_at")
     )
 
 

@@ -156,23 +156,25 @@ def faults(offered: DataFrame) -> DataFrame:
     )
 
 
-def load_verdicts(responses: DataFrame, offered: DataFrame) -> DataFrame:
-    """Each load's size, and whether it passes the rule that any fault cancels a whole load."""
-    requested = (
-        responses.groupBy("load_id", "stock_code")
-        .agg(F.count_distinct("request_date").alias("months"))
-        .groupBy("load_id")
-        .agg(F.count("*").alias("symbol_count"), F.sum("months").alias("month_count"))
-    )
-    fault, copies = F.col("fault"), F.col("count")
-    received = (
-        offered.groupBy("load_id", *BAR_KEY, "fault")
-        .count()
+def load_verdicts(responses: DataFrame) -> DataFrame:
+    """Each load's size, and whether it passes the rule that any fault cancels a whole load.
+
+    One scan serves all counts: every month gives at least one row, and is counted on its first.
+    """
+    chosen = chosen_responses(responses).withColumn("asked_code", F.col("stock_code"))
+    cells = F.posexplode_outer(data_rows(F.col("body"))).alias("row_pos", "cells")
+    rows = _with_stripped_code(chosen).select("load_id", "asked_code", "stock_code", "status", cells)
+    is_month, is_bar = F.zeroifnull("row_pos") == 0, F.size("cells") >= _CELLS_PER_BAR
+    sound_bar = F.when(is_bar & F.isnull("fault"), F.struct(*BAR_KEY))
+    counts = (
+        typed_bars(rows)
         .groupBy("load_id")
         .agg(
-            F.sum(F.when(fault == UNANSWERED, copies)).alias("failed_months"),
-            F.sum(F.when(fault != UNANSWERED, copies)).alias("faulty_bars"),
-            F.count_if(fault.isNull()).alias("bar_count"),
+            F.count_distinct("asked_code").alias("symbol_count"),
+            F.count_if(is_month).alias("month_count"),
+            F.count_if(~is_usable()).alias("failed_months"),
+            F.count(F.when(is_bar, F.col("fault"))).alias("faulty_bars"),
+            F.count_distinct(sound_bar).alias("bar_count"),
         )
     )
     verdict = (
@@ -181,7 +183,7 @@ def load_verdicts(responses: DataFrame, offered: DataFrame) -> DataFrame:
         .when(F.col("bar_count") == 0, "empty")
         .otherwise(ACCEPTED)
     )
-    return requested.join(received, "load_id", "left").fillna(0).withColumn("verdict", verdict)
+    return counts.withColumn("verdict", verdict)
 
 
 def unparsed_cell_profile(bars: DataFrame) -> DataFrame:

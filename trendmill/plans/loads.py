@@ -9,11 +9,9 @@ from pyspark.sql import DataFrame
 from trendmill.arguments import DEFAULT_TREND, MonthRange, TrendSettings
 from trendmill.operators import payloads
 from trendmill.operators.constituents import screen_watchlist, snapshot
-from trendmill.operators.keyed import upsert
 from trendmill.operators.signals import all_signals
-from trendmill.operators.trend import with_indicators
-from trendmill.plans.upserts import WATCHLIST_NOTE, Merge, merge_bars, merge_snapshot
-from trendmill.schemas import BAR_KEY, BAR_VALUES
+from trendmill.plans.merges import Merge, merge_bars, revise
+from trendmill.plans.upserts import WATCHLIST_NOTE, merge_snapshot
 from trendmill.session import written
 from trendmill.sources.store import PriceStore
 
@@ -58,7 +56,7 @@ def load_history(
     if offered.where("fault IS NULL").isEmpty():
         raise LoadRejected("the responses hold no bars for the months asked for")
     constituents = merge_snapshot(store, symbols)
-    prices = merge_bars(store, payloads.winning_bars(offered))
+    prices = merge_bars(store.prices, payloads.winning_bars(offered))
     report = LoadReport(constituents.written, prices.written, quarantined)
     log.info("loaded %s: %s", store.location, report)
     return report
@@ -73,7 +71,7 @@ def reload_history(
     """
     offered = written(payloads.load_offers(responses, months))
     store.quarantine("raw_payload", payloads.faults(offered))
-    return merge_bars(store, payloads.winning_bars(offered))
+    return merge_bars(store.prices, payloads.winning_bars(offered))
 
 
 def payloads_to_signals(
@@ -89,12 +87,10 @@ def payloads_to_signals(
     """
     if not run_id:
         raise ValueError("the run id must not be empty")
-    if not store.prices.was_published(run_id):
+    if store.prices.manifest().tag != run_id:
         offered = written(payloads.load_offers(responses, months))
         store.quarantine("raw_payload", payloads.faults(offered))
-        bars = payloads.winning_bars(offered).select(*BAR_KEY, *BAR_VALUES)
-        merged = upsert(store.prices.read(), bars, BAR_KEY)
-        store.prices.publish(with_indicators(merged, settings), run_id)
-    if not store.signals.was_published(run_id):
-        store.signals.publish(all_signals(store.prices.read()), run_id)
+        revise(store.prices, payloads.winning_bars(offered), settings).publish(run_id)
+    if store.signals.manifest().tag != run_id:
+        store.signals.publish(all_signals(store.prices.read()), tag=run_id)
     return store.signals.read()

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from trendmill.operators import payloads
 from trendmill.operators.skew import salted_join
-from trendmill.plans.upserts import merge_bars
+from trendmill.plans.merges import merge_bars
 from trendmill.session import written
 from trendmill.sources.store import PriceStore
 
@@ -25,13 +25,12 @@ def replay_loads(store: PriceStore, responses: DataFrame) -> DataFrame:
         recent = responses.where(F.col("load_id") >= first_unfinished)
         offered = written(payloads.load_offers(recent))
         store.quarantine("cancelled_loads", payloads.faults(offered))
-        verdicts = payloads.load_verdicts(recent, offered)
-        verdicts = written(verdicts.join(finished, "load_id", "anti"))
+        verdicts = written(payloads.load_verdicts(recent).join(finished, "load_id", "anti"))
         accepted = verdicts.where(F.col("verdict") == payloads.ACCEPTED).select("load_id")
         bars = salted_join(offered, accepted, ["load_id"], spread_by="response_id")
-        merge_bars(store, payloads.winning_bars(bars), seniority=["load_id"])
+        merge_bars(store.prices, payloads.winning_bars(bars))
         store.load_ledger.publish(finished.unionByName(verdicts))
-    return store.prices.read(notes=[responses.schema["load_id"]])
+    return store.prices.read()
 
 
 def offences(store: PriceStore) -> DataFrame:

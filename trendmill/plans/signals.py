@@ -15,7 +15,7 @@ DEFAULT_TOLERANCE = 1
 
 def recompute_signals(store: PriceStore, settings: TrendSettings = DEFAULT_TREND) -> DataFrame:
     """Rebuild the signal table from the stored closes, and return it."""
-    return store.signals.publish(fresh_signals(store.prices.read(), settings))
+    return store.signals.publish(fresh_signals(store.prices.read(), settings)).rows
 
 
 def newest_signals(bars: DataFrame, tolerance: int = DEFAULT_TOLERANCE) -> DataFrame:

@@ -14,6 +14,7 @@ from trendmill.operators.averages import with_moving_averages
 from trendmill.operators.keyed import for_symbol, top_rows
 from trendmill.operators.reports import json_lines, trend_lines
 from trendmill.operators.trend import relabel, trend_summary
+from trendmill.plans.merges import FRESH_AVERAGES
 from trendmill.session import checkpointed
 from trendmill.sources.store import PriceStore
 from trendmill.sources.text_files import write_lines
@@ -35,7 +36,10 @@ def update_trend(
         table = store.prices.holding(listed)
         prices = table.read().join(listed, "stock_code", "left").fillna({"relabelled": False})
     labelled = relabel(prices, settings, F.col("relabelled"))
-    return table.publish(labelled, notes=["relabelled", "ma_value"])
+    fresh = {FRESH_AVERAGES, str(settings)}.intersection(table.manifest().fresh)
+    if symbols is None and FRESH_AVERAGES in fresh:
+        fresh.add(str(settings))
+    return table.publish(labelled, fresh, notes=["relabelled", "ma_value"]).rows
 
 
 def trend_report(

@@ -1,8 +1,8 @@
-"""Queries about moving averages."""
+"""Queries about moving averages and momentum."""
 
 from pyspark.sql import DataFrame, SparkSession
 
-from trendmill.operators import averages, exponential
+from trendmill.operators import averages, exponential, momentum
 from trendmill.queries import sql_parts as sql
 from trendmill.schemas import BAR_KEY
 from trendmill.sources.tables import read_table
@@ -57,3 +57,8 @@ WEEKLY_BARS_SQL = f"SELECT * FROM {sql.averaged(_WEEKS, (5, 10, 20), 'week_start
 def exponential_averages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Exponential averages over the same six spans, which react faster than the simple ones."""
     return exponential.exponential_averages(read_table(spark, data_dir, "daily_price"))
+
+
+def momentum_indicators(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Relative strength, stochastic lines and volatility bands: a second opinion on a signal."""
+    return momentum.momentum_indicators(read_table(spark, data_dir, "daily_price"))

@@ -64,8 +64,7 @@ GROUP BY load_id, stock_code, request_date HAVING NOT bool_or(usable)
 
 def load_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The size of each load, and whether the all-or-nothing rule accepts it."""
-    responses = read_table(spark, data_dir, "raw_payload")
-    return payloads.load_verdicts(responses, payloads.load_offers(responses))
+    return payloads.load_verdicts(read_table(spark, data_dir, "raw_payload"))
 
 
 LOAD_COUNTS_SQL = f"""

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from trendmill.operators import signals
+from trendmill.operators import pullbacks, signals
 from trendmill.operators.averages import with_ma20
 from trendmill.operators.sql_functions import register_detectors
 from trendmill.plans import signals as jobs
@@ -188,3 +188,27 @@ SELECT detector, stock_code, recency,
         if(contains(detector, '_'), ' | 訊號: ' || buy_or_sell, '')) AS report_line
 FROM {_NEWEST}
 """
+
+
+def pullback_stretch_signals(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rules 3 and 7, turns just short of the 20-day average, and 4 and 8, turns far from it."""
+    return pullbacks.pullback_and_stretch_signals(_prices(spark, data_dir))
+
+
+PULLBACK_STRETCH_SIGNALS_SQL = f"""
+SELECT stock_code, trade_date AS signal_date,
+    CASE
+        WHEN trend = {sql.UP} AND trough AND c[2] <= 1.02 * m[2]
+            AND c[1] > m[1] AND c[2] > m[2] AND c[3] > m[3] THEN 'Buy_Granville3'
+        WHEN trend = {sql.DOWN} AND peak AND c[2] >= 0.98 * m[2]
+            AND c[1] < m[1] AND c[2] < m[2] AND c[3] < m[3] THEN 'Sell_Granville7'
+        WHEN trend = {sql.DOWN} AND trough AND c[2] < 0.90 * m[2] THEN 'Buy_Granville4'
+        WHEN trend = {sql.UP} AND peak AND c[2] > 1.10 * m[2] THEN 'Sell_Granville8'
+    END AS buy_or_sell, close_price, ma20, trend
+FROM (
+    SELECT *, list(close_price) OVER three AS c, list(ma20) OVER three AS m,
+        c[2] < least(c[1], c[3]) AS trough, c[2] > greatest(c[1], c[3]) AS peak
+    FROM {sql.PRICES} WHERE ma20 IS NOT NULL AND trend IS NOT NULL
+    WINDOW three AS ({sql.BY_DATE} ROWS 2 PRECEDING))
+WHERE len(c) = 3 AND buy_or_sell IS NOT NULL
+"""

@@ -3,9 +3,17 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from trendmill.queries import sql_parts as sql
+from trendmill.schemas import AVERAGES, BAR_KEY, BAR_VALUES
 from trendmill.session import scratch_folder
-from trendmill.sources.tables import table_path
-from trendmill.streaming.prices import MovingAverages, PriceUpsert, SignalAlerts, TrendSummary
+from trendmill.sources.store import PriceStore
+from trendmill.sources.tables import read_table, table_path
+from trendmill.streaming.prices import (
+    AlertEvents,
+    MovingAverages,
+    PriceUpsert,
+    SignalAlerts,
+    TrendSummary,
+)
 from trendmill.streaming.responses import FallbackMatches, FetchHealth, PayloadLoad
 
 
@@ -59,8 +67,10 @@ ORDER BY wait_micros, fallback_id
 def stream_price_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored history, kept current from the live feed of bars and corrections."""
     location = scratch_folder(spark, "stream_price_upsert")
-    job = PriceUpsert(spark, location, table_path(data_dir, "daily_price"))
-    return job.catch_up(table_path(data_dir, "price_updates")).drop("loaded_at")
+    store = PriceStore(spark, location, read_table(spark, data_dir, "daily_price"))
+    job = PriceUpsert(spark, store.path("feed"), store)
+    prices = job.catch_up(table_path(data_dir, "price_updates"))
+    return prices.select(*BAR_KEY, "update_id", *BAR_VALUES, "trend")
 
 
 STREAM_PRICE_UPSERT_SQL = f"""
@@ -71,7 +81,8 @@ SELECT stock_code, trade_date, update_id, {sql.VALUES}, trend FROM {sql.CORRECTE
 def stream_moving_averages(spark: SparkSession, data_dir: str) -> DataFrame:
     """The six moving averages of the live feed, revised when late or corrected bars arrive."""
     job = MovingAverages(spark, scratch_folder(spark, "stream_moving_averages"))
-    return job.catch_up(table_path(data_dir, "price_updates"))
+    prices = job.catch_up(table_path(data_dir, "price_updates"))
+    return prices.select(*BAR_KEY, "close_price", *AVERAGES)
 
 
 STREAM_MOVING_AVERAGES_SQL = f"""
@@ -103,3 +114,41 @@ def stream_signal_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 STREAM_SIGNAL_ALERTS_SQL = f"SELECT * FROM {sql.fresh_signals(sql.CORRECTED)}"
+
+
+def stream_alert_events(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The log of the alerts that each load day's deliveries raised, changed or withdrew."""
+    location = scratch_folder(spark, "stream_alert_events")
+    job = AlertEvents(spark, location, table_path(data_dir, "daily_price"))
+    return job.catch_up(table_path(data_dir, "price_updates"))
+
+
+# A symbol's whole history just before and just after each of its load days, each as its own symbol.
+_HISTORIES_AROUND_LOAD_DAYS = f"""(
+    WITH sent AS (
+        SELECT *, loaded_at::DATE AS sent_on FROM {sql.DELIVERIES}
+        UNION ALL BY NAME SELECT *, DATE '-infinity' AS sent_on FROM daily_price),
+    moments AS (
+        SELECT DISTINCT stock_code AS code, sent_on AS load_day, unnest([0, 1]) AS is_after
+        FROM sent WHERE update_id IS NOT NULL)
+    SELECT struct_pack(code, load_day, is_after) AS stock_code, trade_date,
+        first(close_price ORDER BY loaded_at DESC NULLS LAST, update_id DESC) AS close_price
+    FROM moments JOIN sent ON sent.stock_code = code AND sent_on < load_day + is_after
+    GROUP BY code, load_day, is_after, trade_date)"""
+
+STREAM_ALERT_EVENTS_SQL = f"""
+SELECT load_day, code AS stock_code, signal_date, buy_or_sell,
+    CASE WHEN earlier IS NULL THEN 'raised' WHEN later IS NULL THEN 'withdrawn' ELSE 'changed' END
+        AS alert_event,
+    unnest(coalesce(later, earlier))
+FROM (
+    SELECT code, load_day, signal_date, buy_or_sell,
+        first(alert) FILTER (WHERE is_after = 0) AS earlier,
+        first(alert) FILTER (WHERE is_after = 1) AS later
+    FROM (
+        SELECT unnest(stock_code), signal_date, buy_or_sell,
+            struct_pack(close_price, ma20, trend, tolerance_days) AS alert
+        FROM {sql.fresh_signals(_HISTORIES_AROUND_LOAD_DAYS)})
+    GROUP BY ALL)
+WHERE earlier IS DISTINCT FROM later
+"""

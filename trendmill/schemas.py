@@ -84,8 +84,25 @@ ANALYSIS_REQUESTS = schema_of(
     decision_days=TEXT,
     tolerance_days=TEXT,
 )
+CORPORATE_ACTIONS = schema_of(
+    action_id=BIGINT,
+    announced_at=TIMESTAMP,
+    stock_code=TEXT,
+    ex_date=DATE,
+    split_ratio=DecimalType(10, 4),
+    cash_dividend=DecimalType(14, 4),
+)
 
-STORED_PRICES = schema_of(*DAILY_PRICE, **AVERAGE_TYPES)
+# Where a stored bar came from: a back-fill batch and its line, a load, or a delivery and its time.
+ORIGIN_TYPES = {
+    "batch_id": BIGINT,
+    "row_id": BIGINT,
+    "load_id": BIGINT,
+    "update_id": BIGINT,
+    "loaded_at": TIMESTAMP,
+}
+SENT_BARS = schema_of(trade_date=DATE, stock_code=TEXT, **VALUE_TYPES, **ORIGIN_TYPES)
+STORED_PRICES = schema_of(*DAILY_PRICE, **AVERAGE_TYPES, **ORIGIN_TYPES)
 SIGNALS = schema_of(
     stock_code=TEXT,
     signal_date=DATE,

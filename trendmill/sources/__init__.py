@@ -1 +1 @@
-"""Readers and writers: input tables, the price store, text files and databases."""
+"""Readers and writers: input tables, the price store, text files and JDBC."""

@@ -1,47 +1,76 @@
-"""Write-once numbered folders, on any file system that Spark can write to.
+"""Write-once folders and their manifests, on any file system that Spark can write to.
 
-Plain Parquet has no transactions. So each write goes to a new folder, and counts only once Spark
-has marked it complete. Nothing is ever overwritten or deleted. A location has one writer at a time.
+Plain Parquet has no transactions. So each write goes to a new folder, and counts only once a small
+manifest names it. Nothing is ever overwritten or deleted. A location has one writer at a time.
 """
 
-import re
+import json
+import uuid
+from bisect import bisect_left
 from collections.abc import Iterator
+from contextlib import closing
 from typing import NamedTuple
 
 from pyspark.sql import DataFrameWriter, SparkSession
 
-_VERSION_NAME = re.compile(r"v(?P<number>\d{9})(?P<partial>p)?(-(?P<tag>[\w.-]+))?")
-_COMPLETE_MARK = "_SUCCESS"
-
 
 class Folder:
     """A path, seen through the session's Hadoop file systems."""
 
     def __init__(self, spark: SparkSession, path: str):
-        self._jvm = spark._jvm
-        self._path = getattr(self._jvm, "org.apache.hadoop.fs.Path")(path)
+        self._path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
         self._files = self._path.getFileSystem(spark._jsc.hadoopConfiguration())
 
     def is_file(self) -> bool:
         return self._files.isFile(self._path)
 
-    def file_count(self) -> int:
-        """The number of files at or below the path."""
-        return self._files.getContentSummary(self._path).getFileCount()
-
     def byte_count(self) -> int:
         """The size of the files at or below the path."""
         return self._files.getContentSummary(self._path).getLength()
 
-    def holds(self, relative_path: str) -> bool:
-        return self._files.exists(self._path.suffix(f"/{relative_path}"))
+    def holds(self, name: str) -> bool:
+        return self._files.exists(self._path.suffix(f"/{name}"))
+
+    def read_text(self, name: str) -> str:
+        with closing(self._files.open(self._path.suffix(f"/{name}"))) as file:
+            return file.readAllBytes().decode()
+
+    def add_text(self, name: str, text: str) -> None:
+        """Create a file that appears whole or not at all."""
+        draft = self._path.suffix(f"/{name}.{uuid.uuid4().hex}")
+        with closing(self._files.create(draft, False)) as file:
+            file.write(text.encode())
+        if self.holds(name) or not self._files.rename(draft, self._path.suffix(f"/{name}")):
+            raise FileExistsError(f"another writer has created {name} in {self._path}")
+
+
+class Manifests:
+    """A location's JSON manifests, numbered from 1 without gaps, so none is found by listing."""
+
+    def __init__(self, spark: SparkSession, location: str):
+        self._folder = Folder(spark, f"{location}/_manifests")
 
-    def names(self, prefix: str) -> list[str]:
-        """The entries that start with the prefix. The others, however many, never reach Python."""
-        if not self._files.exists(self._path):
-            return []
-        wanted = getattr(self._jvm, "org.apache.hadoop.fs.GlobFilter")(f"{prefix}*")
-        return [entry.getPath().getName() for entry in self._files.listStatus(self._path, wanted)]
+    def count(self) -> int:
+        """The number of the newest manifest, by bisection."""
+
+        def is_missing(number: int) -> bool:
+            return not self._folder.holds(f"{number:09d}.json")
+
+        beyond = 1
+        while not is_missing(beyond):
+            beyond *= 2
+        return bisect_left(range(beyond), True, beyond // 2 + 1, key=is_missing) - 1
+
+    def read(self, number: int) -> dict:
+        return json.loads(self._folder.read_text(f"{number:09d}.json"))
+
+    def add(self, number: int, content: dict) -> None:
+        self._folder.add_text(f"{number:09d}.json", json.dumps(content))
+
+
+def folder_name(number: int) -> str:
+    """A name for a version's data that no failed attempt at the same version has used."""
+    return f"v{number:09d}-{uuid.uuid4().hex[:8]}"
 
 
 class Version(NamedTuple):
@@ -60,37 +89,30 @@ class Versions:
 
     def __init__(self, spark: SparkSession, location: str):
         self.location = location
-        self._folder = Folder(spark, location)
+        self._manifests = Manifests(spark, location)
+
+    def _entries(self, number: int) -> list[list]:
+        return self._manifests.read(number)["current"] if number else []
 
-    def _started(self) -> list[re.Match]:
-        names = sorted(self._folder.names("v"), reverse=True)
-        return [match for match in map(_VERSION_NAME.fullmatch, names) if match]
+    def _version(self, name: str, tag: str, is_partial: bool) -> Version:
+        return Version(f"{self.location}/{name}", tag, is_partial)
 
     def newest_first(self) -> Iterator[Version]:
-        """The finished versions. Folders left by failed writes are passed over."""
-        for match in self._started():
-            if self._folder.holds(f"{match[0]}/{_COMPLETE_MARK}"):
-                path = f"{self.location}/{match[0]}"
-                yield Version(path, match["tag"] or "", bool(match["partial"]))
+        for number in range(self._manifests.count(), 0, -1):
+            yield self._version(*self._entries(number)[0])
 
     def latest(self) -> Version | None:
         return next(self.newest_first(), None)
 
     def current(self) -> list[Version]:
         """The versions that make up the present content: from the newest to the last full one."""
-        versions = []
-        for version in self.newest_first():
-            versions.append(version)
-            if not version.is_partial:
-                break
-        return versions
+        return [self._version(*entry) for entry in self._entries(self._manifests.count())]
 
     def add(self, writer: DataFrameWriter, tag: str = "", is_partial: bool = False) -> Version:
         """Run the write into the next folder."""
-        number = max((int(match["number"]) for match in self._started()), default=0) + 1
-        name = f"v{number:09d}{'p' if is_partial else ''}{'-' if tag else ''}{tag}"
-        if not _VERSION_NAME.fullmatch(name):
-            raise ValueError(f"{tag!r} may hold only letters, digits, '_', '.' and '-'")
-        path = f"{self.location}/{name}"
-        writer.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", True).save(path)
-        return Version(path, tag, is_partial)
+        number = self._manifests.count() + 1
+        entry = [folder_name(number), tag, is_partial]
+        writer.save(self._version(*entry).path)
+        earlier = self._entries(number - 1) if is_partial else []
+        self._manifests.add(number, {"current": [entry, *earlier]})
+        return self._version(*entry)

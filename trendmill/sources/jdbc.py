@@ -1,10 +1,10 @@
-"""Exchange of the price and constituent tables with a relational database.
+"""Exchange of the price and constituent tables with a SQL server, over JDBC.
 
 `options` go to Spark's JDBC source as they are: user, password, fetchsize and so on.
 """
 
 import uuid
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from contextlib import closing
 
 from pyspark.sql import DataFrame, SparkSession
@@ -25,9 +25,15 @@ def read_jdbc(
     schema: StructType,
     day: str = "trade_date",
     connections: int = DEFAULT_CONNECTIONS,
+    source_names: Mapping[str, str] | None = None,
     **options: str,
 ) -> DataFrame:
-    """Read a table in the given schema, over parallel connections that each take a date range."""
+    """Read a table in the given schema, over parallel connections that each take a date range.
+
+    `source_names` says what the server calls the columns, as `sources.legacy` does for the old
+    layout. Case does not matter. Only `trend` may be missing.
+    """
+    day = (source_names or {}).get(day, day)
     reader = spark.read.format("jdbc").options(url=url, dbtable=table, **options)
     first, last = reader.load().agg(F.min(day), F.max(day)).first()
     if first is not None:
@@ -37,7 +43,7 @@ def read_jdbc(
             upperBound=last.isoformat(),
             numPartitions=connections,
         )
-    return conform(reader.load(), schema)
+    return conform(reader.load(), schema, ["trend"], source_names)
 
 
 def write_jdbc(

@@ -5,10 +5,12 @@ from itertools import islice
 from pyspark.sql import DataFrame, SparkSession
 
 from trendmill.schemas import (
+    AVERAGES,
     BAR_KEY,
     CONSTITUENT_KEY,
     CONSTITUENTS,
     LOAD_LEDGER,
+    ORIGIN_TYPES,
     SIGNAL_KEY,
     SIGNALS,
     STORED_PRICES,
@@ -21,8 +23,9 @@ from trendmill.sources.versioned import Table
 class PriceStore:
     """The tables under one location.
 
-    `prices` and `constituents` adopt existing data. `buckets` splits the price table by symbol, so
-    that a job on a few symbols rewrites only a few buckets; None keeps the table as it is laid out.
+    `prices` and `constituents` adopt existing data. The price table is stored by month. `buckets`
+    also splits it by symbol, so that a job on a few symbols reads and rewrites only their buckets;
+    None keeps the table as it is laid out.
     """
 
     def __init__(
@@ -36,7 +39,14 @@ class PriceStore:
         self.spark = spark
         self.location = location
         self.prices = Table(
-            spark, self.path("daily_price"), STORED_PRICES, BAR_KEY, prices, buckets
+            spark,
+            self.path("daily_price"),
+            STORED_PRICES,
+            BAR_KEY,
+            prices,
+            optional=("trend", *AVERAGES, *ORIGIN_TYPES),
+            monthly=True,
+            buckets=buckets,
         )
         self.constituents = Table(
             spark, self.path("constituents"), CONSTITUENTS, CONSTITUENT_KEY, constituents
@@ -44,6 +54,14 @@ class PriceStore:
         self.signals = Table(spark, self.path("signals"), SIGNALS, SIGNAL_KEY)
         self.load_ledger = Table(spark, self.path("load_ledger"), LOAD_LEDGER, ["load_id"])
 
+    @classmethod
+    def open(cls, spark: SparkSession, location: str) -> "PriceStore":
+        """The store at a location. It is an error if there is none."""
+        store = cls(spark, location)
+        if not store.prices.exists():
+            raise ValueError(f"there is no price table in {location}")
+        return store
+
     def path(self, name: str) -> str:
         return f"{self.location}/{name}"
 

@@ -1,6 +1,7 @@
 """The input tables, read from Parquet with their declared schemas."""
 
 import posixpath
+from collections.abc import Collection, Mapping
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -17,8 +18,8 @@ INPUT_SCHEMAS = {
     "constituents": schemas.CONSTITUENTS,
     "watchlist": schemas.WATCHLIST,
     "analysis_requests": schemas.ANALYSIS_REQUESTS,
+    "corporate_actions": schemas.CORPORATE_ACTIONS,
 }
-_TEXT_TABLES = ("raw_payload", "staged_bars")
 
 
 def table_path(data_dir: str, name: str) -> str:
@@ -33,12 +34,12 @@ def read_files(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """One table from a folder of input tables."""
-    return read_input(spark, table_path(data_dir, name), name)
+    return read_files(spark, table_path(data_dir, name), INPUT_SCHEMAS[name])
 
 
 def read_input(spark: SparkSession, path: str, name: str) -> DataFrame:
-    """The input table of the given name, stored at `path`."""
-    return _spread_text(read_files(spark, path, INPUT_SCHEMAS[name]), path, name)
+    """The named input table at a path. A path without data, or a missing column, is an error."""
+    return conform(spark.read.parquet(path), INPUT_SCHEMAS[name], optional=["trend"])
 
 
 def stream_input(
@@ -49,27 +50,31 @@ def stream_input(
     if Folder(spark, path).is_file():
         # A stream takes a folder or a pattern, so a file is named by a pattern that only it fits.
         folder, file = posixpath.split(path)
-        return _spread_text(reader.parquet(posixpath.join(folder, f"{{{file}}}")), path, name)
+        return reader.parquet(posixpath.join(folder, f"{{{file}}}"))
     if files_per_batch is not None:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
     return reader.parquet(path)
 
 
-def _spread_text(rows: DataFrame, path: str, name: str) -> DataFrame:
-    """Text takes far longer to parse than to read, so a few files of it are dealt to all cores."""
-    cores = rows.sparkSession.sparkContext.defaultParallelism
-    if name in _TEXT_TABLES and Folder(rows.sparkSession, path).file_count() < cores:
-        return rows.repartition(cores)
-    return rows
-
-
-def conform(rows: DataFrame, schema: StructType) -> DataFrame:
-    """The rows with exactly the schema's columns and types. Missing columns are null."""
-    present = set(rows.columns)
+def conform(
+    rows: DataFrame,
+    schema: StructType,
+    optional: Collection[str] = (),
+    source_names: Mapping[str, str] | None = None,
+) -> DataFrame:
+    """The rows with exactly the schema's columns and types.
+
+    Columns match by name in any case; `source_names` says what the rows call them, if that differs.
+    A missing column is null if it is `optional`, and otherwise raises ValueError.
+    """
+    present = {name.lower(): f"`{name}`" for name in rows.columns}
+    wanted = {name: (source_names or {}).get(name, name) for name in schema.names}
+    found = {name: present.get(source.lower()) for name, source in wanted.items()}
+    if missing := [wanted[name] for name in wanted if not found[name] and name not in optional]:
+        raise ValueError(f"required columns are missing: {', '.join(missing)}")
     return rows.selectExpr(
         *(
-            f"CAST({field.name if field.name in present else 'NULL'} "
-            f"AS {field.dataType.simpleString()}) AS {field.name}"
+            f"CAST({found[field.name] or 'NULL'} AS {field.dataType.simpleString()}) AS {field.name}"
             for field in schema
         )
     )
@@ -77,4 +82,4 @@ def conform(rows: DataFrame, schema: StructType) -> DataFrame:
 
 def empty_table(spark: SparkSession, schema: StructType) -> DataFrame:
     """No rows, in a form that lets Spark drop joins and unions with it from the plan."""
-    return conform(spark.range(0).where(F.lit(False)), schema)
+    return conform(spark.range(0).where(F.lit(False)), schema, schema.names)

@@ -1,19 +1,63 @@
 """Keyed Parquet tables that a job changes completely or not at all."""
 
-from collections.abc import Sequence
-from dataclasses import dataclass, replace
+from collections.abc import Callable, Collection, Mapping, Sequence
+from dataclasses import asdict, dataclass, field, replace
+from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructField, StructType
+from pyspark.sql.types import StructType
 
-from trendmill.operators.keyed import key_checked
+from trendmill.arguments import checked_code
+from trendmill.operators.keyed import for_symbol, key_checked
 from trendmill.schemas import schema_of
-from trendmill.sources.folders import Folder, Versions
+from trendmill.sources.folders import Manifests, folder_name
 from trendmill.sources.tables import conform, empty_table
 
-# A bucket's folder also states the number of buckets, as in bucket_of_64=17.
-_BUCKET = "bucket_of_"
+
+class Part(NamedTuple):
+    """The rows of one month, written yyyyMM, and one bucket of symbols; and where they lie."""
+
+    month: int
+    bucket: int
+    version_folder: str
+
+    @property
+    def folder(self) -> str:
+        return f"{self.version_folder}/month={self.month}/bucket={self.bucket}"
+
+
+@dataclass(frozen=True)
+class Manifest:
+    """A version of a table: the `parts` that it uses, and the folders that it made `obsolete`.
+
+    `folder` holds what the version wrote. `fresh` names the derived columns that agree with the data,
+    and `tag` is the last run that gave itself a name. Version 0 is the table before any write.
+    """
+
+    number: int = 0
+    folder: str = ""
+    parts: list[Part] = field(default_factory=list)
+    obsolete: list[str] = field(default_factory=list)
+    row_count: int = 0
+    buckets: int = 1
+    fresh: list[str] = field(default_factory=list)
+    tag: str = ""
+
+    @property
+    def written(self) -> list[Part]:
+        return [part for part in self.parts if part.version_folder == self.folder]
+
+
+class Publication(NamedTuple):
+    """The rows of a write as read back, and the tallies that were taken while writing them."""
+
+    rows: DataFrame
+    tallies: dict[str, int]
+
+
+def month_of(day: Column | str) -> Column:
+    return F.year(day) * 100 + F.month(day)
 
 
 @dataclass(frozen=True, eq=False)
@@ -21,8 +65,11 @@ class Table:
     """A table whose readers always see its last finished version.
 
     Until the first version is published it reads as `initial`, or as empty, so existing data can
-    be adopted without a copy. `buckets` splits the next version by a hash of the first key column;
-    None keeps the split that the table has.
+    be adopted without a copy. Writers may leave out the `optional` columns.
+
+    A `monthly` table has a symbol and a day as its key, and is stored in parts by month and by a hash
+    of the symbol. `buckets` is the number of such hashes from the next whole write on; None keeps it.
+    The methods that return a table narrow it to some parts, to read and publish on their own.
     """
 
     spark: SparkSession
@@ -30,83 +77,121 @@ class Table:
     schema: StructType
     key: Sequence[str]
     initial: DataFrame | None = None
+    optional: Collection[str] = ()
+    monthly: bool = False
     buckets: int | None = None
-    only_buckets: frozenset[str] | None = None
+    narrowed_by: tuple[Callable[[Part], bool], ...] = ()
 
-    @property
-    def versions(self) -> Versions:
-        return Versions(self.spark, self.location)
+    def manifest(self, number: int | None = None) -> Manifest:
+        """The given version, or the newest."""
+        manifests = Manifests(self.spark, self.location)
+        number = manifests.count() if number is None else number
+        if number == 0:
+            return Manifest()
+        content = manifests.read(number)
+        return Manifest(**content | {"parts": [Part(*part) for part in content["parts"]]})
 
     def exists(self) -> bool:
-        return self.initial is not None or self.versions.latest() is not None
-
-    def was_published(self, tag: str) -> bool:
-        return any(version.tag == tag for version in self.versions.newest_first())
-
-    def holding(self, rows: DataFrame) -> "Table":
-        """The buckets with the symbols of `rows`, as a table to read and publish on its own.
-
-        A table that is not split, or is about to be split anew, can only be had whole.
-        """
-        count = self._stored_buckets()
-        if count is None or self.buckets not in (None, count):
-            return self
-        numbers = rows.select(self._bucket(count)).distinct().collect()
-        return replace(self, only_buckets=frozenset(f"{_BUCKET}{count}={n}" for (n,) in numbers))
-
-    def read(self, notes: Sequence[StructField] = ()) -> DataFrame:
-        """The present rows. Those that were last written without the `notes` have nulls there."""
-        schema = schema_of(*self.schema, *notes)
-        latest = self.versions.latest()
-        if latest is None and self.initial is not None:
-            return conform(self.initial, schema)
-        folders = self._bucket_folders()
-        if self.only_buckets is not None:
-            paths = [path for name, path in folders.items() if name in self.only_buckets]
-        else:
-            paths = list(folders.values()) or ([latest.path] if latest else [])
-        return self._scan(paths, schema)
-
-    def publish(self, rows: DataFrame, tag: str = "", notes: Sequence[str] = ()) -> DataFrame:
-        """Make `rows` the table's content, in key order, and return them as read back.
+        return self.initial is not None or self.manifest().number > 0
+
+    def _narrowed(self, wanted: Callable[[Part], bool]) -> "Table":
+        return replace(self, narrowed_by=(*self.narrowed_by, wanted))
+
+    def _place(self, buckets: int) -> dict[str, Column]:
+        if not self.monthly:
+            return {"month": F.lit(0), "bucket": F.lit(0)}
+        return {"month": month_of(self.key[1]), "bucket": F.pmod(F.hash(self.key[0]), buckets)}
+
+    def holding(self, symbols: DataFrame) -> "Table":
+        """The buckets of the given symbols."""
+        bucket = self._place(self.manifest().buckets)["bucket"]
+        numbers = {number for (number,) in symbols.select(bucket).distinct().collect()}
+        return self._narrowed(lambda part: part.bucket in numbers)
+
+    def covering(self, rows: DataFrame) -> "Table":
+        """The parts to which the given rows belong."""
+        place = self._place(self.manifest().buckets)
+        places = set(map(tuple, rows.select(*place.values()).distinct().collect()))
+        return self._narrowed(lambda part: (part.month, part.bucket) in places)
+
+    def since(self, month: int) -> "Table":
+        return self._narrowed(lambda part: part.month >= month)
+
+    def _own(self, manifest: Manifest) -> list[Part]:
+        return [part for part in manifest.parts if all(test(part) for test in self.narrowed_by)]
+
+    def read(self, version: int | None = None) -> DataFrame:
+        """The rows of the given version, or of the newest."""
+        manifest = self.manifest(version)
+        if manifest.number == 0 and self.initial is not None:
+            return conform(self.initial, self.schema, self.optional)
+        parts = self._own(manifest)
+        if parts and parts == manifest.written:
+            return self._scan([manifest.folder], self.schema)
+        return self._scan([part.folder for part in parts], self.schema)
+
+    def read_symbol(self, code: str | None) -> DataFrame:
+        """One symbol's rows, for which only its bucket is opened; all rows if `code` is None."""
+        if code is None:
+            return self.read()
+        symbol = self.spark.sql(f"SELECT ? AS {self.key[0]}", [checked_code(code)])
+        return for_symbol(self.holding(symbol).read(), code)
+
+    def publish(
+        self,
+        rows: DataFrame,
+        fresh: Collection[str] = (),
+        tag: str = "",
+        notes: Sequence[str] = (),
+        tallies: Mapping[str, Column] | None = None,
+    ) -> Publication:
+        """Make `rows` the content of the table, or of the parts that it was narrowed to.
 
         A null or repeated key, or a value that doesn't fit its column, fails the write and leaves
-        the table as it was. `notes` are extra columns that say how the rows came about; they last
-        until the rows are next rewritten.
+        the table as it was. `notes` are extra columns that only the returned rows have.
         """
+        previous = self.manifest()
+        buckets = previous.buckets if self.narrowed_by else self.buckets or previous.buckets
         schema = schema_of(*self.schema, *(rows.schema[name] for name in notes))
-        rows = conform(rows, schema)
-        if count := self.buckets or self._stored_buckets():
-            bucket = f"{_BUCKET}{count}"
-            rows = key_checked(rows.repartition(count, self.key[0]), self.key)
-            rows = rows.withColumn(bucket, self._bucket(count))
-            writer = rows.sortWithinPartitions(bucket, *self.key).write.partitionBy(bucket)
-        else:
-            writer = key_checked(rows, self.key).write
-        version = self.versions.add(writer.format("parquet"), tag, self.only_buckets is not None)
-        return self._scan([version.path], schema)
+        place, tallies = self._place(buckets), tallies or {}
+        rows = key_checked(conform(rows, schema, self.optional), self.key).withColumns(place)
+        if self.monthly:
+            rows = rows.hint("rebalance", *place)
+        seen, folder = Observation(), folder_name(previous.number + 1)
+        observed = rows.observe(
+            seen,
+            F.count("*").alias("row_count"),
+            F.collect_set(F.array(*place)).alias("places"),
+            *(tally.alias(name) for name, tally in tallies.items()),
+        )
+        in_order = observed.sortWithinPartitions(*place, *self.key)
+        in_order.write.partitionBy(*place).parquet(f"{self.location}/{folder}")
+
+        figures, replaced = seen.get, self._own(previous)
+        kept = sorted(set(previous.parts) - set(replaced))
+        parts = kept + sorted(Part(*where, folder) for where in figures["places"])
+        if len({(part.month, part.bucket) for part in parts}) < len(parts):
+            raise ValueError("some rows belong to parts that the table was not narrowed to")
+        kept_rows = previous.row_count - self.read().count() if kept else 0
+        manifest = Manifest(
+            number=previous.number + 1,
+            folder=folder,
+            parts=parts,
+            obsolete=[part.folder for part in replaced],
+            row_count=kept_rows + figures["row_count"],
+            buckets=buckets,
+            fresh=sorted(fresh),
+            tag=tag or previous.tag,
+        )
+        Manifests(self.spark, self.location).add(manifest.number, asdict(manifest))
+        return Publication(self._scan([folder], schema), {name: figures[name] for name in tallies})
 
     def clear(self) -> None:
         """Publish an empty version."""
-        self.versions.add(empty_table(self.spark, self.schema).write.format("parquet"))
-
-    def _bucket(self, count: int) -> Column:
-        # This is the hash by which Spark repartitions, so each task writes a single bucket.
-        return F.pmod(F.hash(self.key[0]), count)
-
-    def _bucket_folders(self) -> dict[str, str]:
-        """The newest folder of each bucket, by name."""
-        return {
-            name: f"{version.path}/{name}"
-            for version in reversed(self.versions.current())
-            for name in Folder(self.spark, version.path).names(_BUCKET)
-        }
-
-    def _stored_buckets(self) -> int | None:
-        name = next(iter(self._bucket_folders()), None)
-        return None if name is None else int(name.removeprefix(_BUCKET).partition("=")[0])
-
-    def _scan(self, paths: list[str], schema: StructType) -> DataFrame:
-        if not paths:
+        self.publish(empty_table(self.spark, self.schema))
+
+    def _scan(self, folders: list[str], schema: StructType) -> DataFrame:
+        if not folders:
             return empty_table(self.spark, schema)
+        paths = (f"{self.location}/{folder}" for folder in folders)
         return self.spark.read.schema(schema).parquet(*paths, recursiveFileLookup=True)

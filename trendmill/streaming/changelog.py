@@ -16,9 +16,6 @@ from trendmill.sources.tables import conform, empty_table
 COMPACT_EVERY = 50
 COMPACT_SHARE = 0.1
 
-# Up to this many values are handed to the Parquet reader as a filter.
-MAX_FILTER_VALUES = 1_000
-
 _BOOKKEEPING = schema_of(batch_no=BIGINT, is_deleted=BooleanType())
 
 Resolver = Callable[[DataFrame], DataFrame]
@@ -35,7 +32,6 @@ class ChangeLog:
     A batch holds one row per key, and a row with `is_deleted` removes its key. `resolve` reduces
     the rows of several batches to one per key; without it, rows simply accumulate. Every so often
     the whole table is saved anew, sorted by `cluster_by`, so that readers can start from there.
-    `initial_path` holds the content before the first batch, and is needed until that happens.
     """
 
     def __init__(
@@ -44,7 +40,6 @@ class ChangeLog:
         location: str,
         schema: StructType,
         resolve: Resolver | None = None,
-        initial_path: str | None = None,
         cluster_by: Sequence[str] = (),
         compact_every: int = COMPACT_EVERY,
     ):
@@ -52,7 +47,6 @@ class ChangeLog:
         self._versions = Versions(spark, location)
         self._schema = schema_of(*schema, *_BOOKKEEPING)
         self._resolve = resolve
-        self._initial_path = initial_path
         self._cluster_by = cluster_by
         self._compact_every = compact_every
 
@@ -60,8 +54,6 @@ class ChangeLog:
         """Store a batch's changes, unless an earlier attempt did, and return them as stored."""
         latest = self._versions.latest()
         if latest and latest.tag == _tag(batch_no):
-            # A repeated batch must still be run to its end for Spark to save the stream's state.
-            changes.write.format("noop").mode("append").save()
             return self._read([latest])
         if latest and batch_no % self._compact_every == 0:
             self._compact_if_due()
@@ -70,40 +62,35 @@ class ChangeLog:
 
     def read(self) -> DataFrame:
         """The table as of the last complete batch."""
-        return self._current(self._parts()).drop(*_BOOKKEEPING.names)
+        return self._current(self._versions.current()).drop(*_BOOKKEEPING.names)
 
     def entries(self) -> DataFrame:
         """The rows as they are stored, with their `batch_no`."""
-        return self._read(self._parts())
+        return self._read(self._versions.current())
 
     def earlier_entries(self, batch_no: int, wanted: DataFrame) -> DataFrame:
-        """At least those rows from before the running batch that have a value of `wanted`'s column.
+        """The rows from before the running batch that lie in the range of `wanted`'s one column.
 
-        A short list of values lets the reader skip most files. A long one is not applied at all.
+        Ids and days grow with time, and a compacted table is sorted, so the Parquet reader skips
+        most of the log by that range. Callers join the rest to the keys that they want.
         """
-        parts = [part for part in self._parts() if part.tag != _tag(batch_no)]
+        parts = [part for part in self._versions.current() if part.tag != _tag(batch_no)]
         rows = self._read(parts)
         if not parts:
             return rows
-        values = [value for (value,) in wanted.distinct().take(MAX_FILTER_VALUES + 1)]
-        if len(values) > MAX_FILTER_VALUES:
-            return rows
-        return rows.where(F.col(wanted.columns[0]).isin(values))
-
-    def _parts(self) -> list[Version]:
-        parts = self._versions.current()
-        if self._initial_path and all(part.is_partial for part in parts):
-            parts.append(Version(self._initial_path, tag="", is_partial=False))
-        return parts
+        (column,) = wanted.schema
+        ends = wanted.agg(*(end(column.name).cast("string") for end in (F.min, F.max))).first()
+        first, last = (F.lit(end).cast(column.dataType) for end in ends)
+        return rows.where(F.col(column.name).between(first, last))
 
     def _current(self, parts: list[Version]) -> DataFrame:
         rows = self._read(parts)
         if self._resolve and len(parts) > 1:
-            rows = conform(self._resolve(rows), self._schema)
+            rows = conform(self._resolve(rows), self._schema, _BOOKKEEPING.names)
         return rows.where("is_deleted IS NOT TRUE")
 
     def _compact_if_due(self) -> None:
-        parts = self._parts()
+        parts = self._versions.current()
         sizes = {part: Folder(self._spark, part.path).byte_count() for part in parts}
         changed = sum(size for part, size in sizes.items() if part.is_partial)
         if changed < COMPACT_SHARE * sum(sizes.values()):
@@ -119,7 +106,7 @@ class ChangeLog:
         return self._spark.read.schema(self._schema).parquet(*(part.path for part in parts))
 
     def _writer(self, rows: DataFrame) -> DataFrameWriter:
-        return conform(rows, self._schema).write.format("parquet")
+        return conform(rows, self._schema, _BOOKKEEPING.names).write.format("parquet")
 
 
 def _tag(batch_no: int) -> str:

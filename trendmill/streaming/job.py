@@ -7,6 +7,7 @@ from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
 from trendmill.sources.tables import stream_input
+from trendmill.sources.versioned import Table
 from trendmill.streaming.changelog import ChangeLog, Resolver
 
 # Keeps a backlog from arriving as one huge micro-batch.
@@ -21,7 +22,7 @@ class StreamJob(ABC):
     """
 
     source: str
-    table: ChangeLog
+    table: ChangeLog | Table
 
     def __init__(self, spark: SparkSession, location: str):
         self.spark = spark
@@ -33,13 +34,9 @@ class StreamJob(ABC):
         """One of the job's stored tables. `options` are those of ChangeLog."""
         return ChangeLog(self.spark, f"{self.location}/{name}", schema, resolve, **options)
 
-    def prepare(self, source: DataFrame) -> DataFrame:
-        """The streaming part of the job, which may keep state."""
-        return source
-
     @abstractmethod
     def apply(self, batch: DataFrame, batch_no: int) -> None:
-        """Store one micro-batch of `prepare`. After a stop, the last batch may come again."""
+        """Store one micro-batch. After a stop, the last batch may come again."""
 
     def start(
         self, landing: str, every: str | None = None, files_per_batch: int = FILES_PER_BATCH
@@ -47,9 +44,7 @@ class StreamJob(ABC):
         """Look for new files at an interval such as '30 seconds', or stop once all are done."""
         source = stream_input(self.spark, landing, self.source, files_per_batch)
         return (
-            self.prepare(source)
-            .writeStream.outputMode("update")
-            .option("checkpointLocation", f"{self.location}/progress")
+            source.writeStream.option("checkpointLocation", f"{self.location}/progress")
             .trigger(**({"processingTime": every} if every else {"availableNow": True}))
             .foreachBatch(self.apply)
             .start()

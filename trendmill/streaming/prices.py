@@ -1,94 +1,125 @@
-"""Jobs that follow the live feed of typed bars."""
+"""Jobs that follow the live feed of typed bars.
 
-from pyspark.sql import DataFrame, SparkSession
+Each merges its micro-batches into a price table as the batch jobs do, so a batch reads and writes
+only what it can change. A bar remembers its delivery, which makes a repeated batch harmless.
+"""
+
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from trendmill.arguments import DEFAULT_TREND, TrendSettings
-from trendmill.operators.averages import with_moving_averages
-from trendmill.operators.corrections import ADDED, WITHDRAWN, signal_changes
-from trendmill.operators.deliveries import DELIVERY_ORDER, keyless_deliveries, latest_deliveries
+from trendmill.functions.series import series_sql
+from trendmill.operators.alert_history import daily_alert_events, daily_deliveries
+from trendmill.operators.corrections import WITHDRAWN, as_alert_events, signal_differences
+from trendmill.operators.deliveries import keyless_deliveries, latest_deliveries
+from trendmill.operators.signals import all_signals
 from trendmill.operators.trend import latest_trend
+from trendmill.plans.merges import merge_bars, revise
 from trendmill.schemas import (
-    AVERAGE_TYPES,
     BAR_KEY,
-    BAR_VALUES,
     BIGINT,
+    DAILY_PRICE,
     DATE,
     INT,
     PRICE,
     PRICE_UPDATES,
     SIGNAL_KEY,
     SIGNALS,
-    SPANS,
     TEXT,
     TIMESTAMP,
-    VALUE_TYPES,
     schema_of,
 )
-from trendmill.session import cached
-from trendmill.sources.tables import stream_input
+from trendmill.session import written
+from trendmill.sources.folders import Folder, Manifests
+from trendmill.sources.store import PriceStore
+from trendmill.sources.tables import empty_table, read_input
 from trendmill.streaming.changelog import last_batch_wins
-from trendmill.streaming.closes import changed_histories, unpack
 from trendmill.streaming.job import StreamJob
 
-RAISED = "raised"
-
-LIVE_PRICES = schema_of(
+DAILY_DELIVERIES = schema_of(
     stock_code=TEXT,
     trade_date=DATE,
-    update_id=BIGINT,
+    load_day=DATE,
     loaded_at=TIMESTAMP,
-    **VALUE_TYPES,
+    update_id=BIGINT,
+    close_price=PRICE,
+)
+ALERT_EVENTS = schema_of(
+    load_day=DATE,
+    stock_code=TEXT,
+    signal_date=DATE,
+    buy_or_sell=TEXT,
+    alert_event=TEXT,
+    close_price=PRICE,
+    ma20=PRICE,
     trend=TEXT,
+    tolerance_days=INT,
 )
-LIVE_AVERAGES = schema_of(stock_code=TEXT, trade_date=DATE, close_price=PRICE, **AVERAGE_TYPES)
+
+# A store, the location of one, or the Parquet path of stored bars.
+History = PriceStore | str | None
+
+_PINNED_VERSION = "history_version"
+
+
+def pinned_history(spark: SparkSession, location: str, history: History) -> DataFrame:
+    """The bars that the job at `location` starts from.
+
+    A store is read as it was when the job first ran. A path without data is an error.
+    """
+    if history is None:
+        return empty_table(spark, DAILY_PRICE)
+    if isinstance(history, str):
+        if Manifests(spark, history).count():
+            raise ValueError(f"{history} is a table within a store; name the store itself")
+        if not PriceStore(spark, history).prices.exists():
+            return read_input(spark, history, "daily_price")
+        history = PriceStore(spark, history)
+    if not history.prices.exists():
+        raise ValueError(f"there is no price table in {history.location}")
+    folder = Folder(spark, location)
+    if not folder.holds(_PINNED_VERSION):
+        folder.add_text(_PINNED_VERSION, str(history.prices.manifest().number))
+    return history.prices.read(int(folder.read_text(_PINNED_VERSION)))
 
 
 class PriceUpsert(StreamJob):
-    """Keeps the price table at the latest delivery of every bar.
+    """Keeps a store's prices at the latest delivery of every bar, and its averages with them.
 
-    `history_path` holds the stored bars to start from. They are not copied, so always name it.
+    Trends are renewed too if `settings` are given, and otherwise stay as stored.
     """
 
     source = "price_updates"
 
-    def __init__(self, spark: SparkSession, location: str, history_path: str | None = None):
+    def __init__(
+        self,
+        spark: SparkSession,
+        location: str,
+        store: PriceStore,
+        settings: TrendSettings | None = None,
+    ):
         super().__init__(spark, location)
-        self.table = self.change_log(
-            "prices", LIVE_PRICES, _latest_with_trend, initial_path=history_path
-        )
+        if not store.prices.exists():
+            raise ValueError(f"there is no price table in {store.location}")
+        self.table, self.settings = store.prices, settings
         self.quarantine = self.change_log("quarantine", schema_of(*PRICE_UPDATES, reason=TEXT))
 
     def apply(self, batch: DataFrame, batch_no: int) -> None:
         self.quarantine.append(keyless_deliveries(batch), batch_no)
-        self.table.append(latest_deliveries(batch), batch_no)
-
-
-def _latest_with_trend(entries: DataFrame) -> DataFrame:
-    """A starting row has no load time, so any delivery beats it; and only it has a trend."""
-    latest = F.max_by(F.struct(*DELIVERY_ORDER, *BAR_VALUES), F.struct(*DELIVERY_ORDER))
-    return (
-        entries.groupBy(*BAR_KEY)
-        .agg(latest.alias("latest"), F.max("trend").alias("trend"))
-        .select(*BAR_KEY, "latest.*", "trend")
-    )
+        merge_bars(self.table, latest_deliveries(batch), self.settings)
 
 
 class MovingAverages(StreamJob):
-    """Keeps the six moving averages, rewriting a symbol's rows from its earliest change on."""
+    """Keeps the delivered bars with their six moving averages, in a store at its own location."""
 
     source = "price_updates"
 
     def __init__(self, spark: SparkSession, location: str):
         super().__init__(spark, location)
-        self.table = self.change_log("averages", LIVE_AVERAGES, last_batch_wins(BAR_KEY))
-
-    def prepare(self, source: DataFrame) -> DataFrame:
-        return changed_histories(source, rows_before=max(SPANS) - 1)
+        self.table = PriceStore(spark, location).prices
 
     def apply(self, batch: DataFrame, batch_no: int) -> None:
-        revised = with_moving_averages(unpack(batch)).where("trade_date >= changed_from")
-        self.table.append(revised, batch_no)
+        merge_bars(self.table, latest_deliveries(batch))
 
 
 class TrendSummary(StreamJob):
@@ -98,7 +129,7 @@ class TrendSummary(StreamJob):
 
     def __init__(self, spark: SparkSession, location: str, settings: TrendSettings = DEFAULT_TREND):
         super().__init__(spark, location)
-        self.settings = settings
+        self.prices, self.settings = PriceStore(spark, location).prices, settings
         schema = schema_of(
             stock_code=TEXT,
             selected_date=DATE,
@@ -110,29 +141,25 @@ class TrendSummary(StreamJob):
         )
         self.table = self.change_log("summaries", schema, last_batch_wins(["stock_code"]))
 
-    def prepare(self, source: DataFrame) -> DataFrame:
-        return changed_histories(source)
-
     def apply(self, batch: DataFrame, batch_no: int) -> None:
-        average = self.settings.column
-        with cached(batch):
-            prices = with_moving_averages(unpack(batch), [self.settings.span])
-            summaries = latest_trend(
-                prices, self.settings, F.max_by(average, "trade_date").alias(average)
-            )
-            # A correction can leave a symbol without any average, and so without a summary.
-            changes = (
-                batch.select("stock_code")
-                .join(summaries, "stock_code", "left")
-                .withColumn("is_deleted", F.col("selected_date").isNull())
-            )
-            self.table.append(changes, batch_no)
+        revision = revise(self.prices, latest_deliveries(batch), self.settings, reused=True)
+        newest = F.max_by(self.settings.column, "trade_date").alias(self.settings.column)
+        # A correction can leave a symbol without any average, and so without a summary.
+        changes = (
+            revision.rows.select("stock_code")
+            .distinct()
+            .join(latest_trend(revision.rows, self.settings, newest), "stock_code", "left")
+            .withColumn("is_deleted", F.col("selected_date").isNull())
+        )
+        self.table.append(changes, batch_no)
+        revision.publish()
 
 
 class SignalAlerts(StreamJob):
     """Keeps the standing signals, and logs each one as it is raised, changed or withdrawn.
 
-    `history_path` holds the stored bars to start from. Their signals are raised in the first batch.
+    The signals of the `history` are raised in the first batch. The job labels trends by its own
+    settings, so it keeps its prices in a store at its own location and leaves the history alone.
     """
 
     source = "price_updates"
@@ -141,30 +168,65 @@ class SignalAlerts(StreamJob):
         self,
         spark: SparkSession,
         location: str,
-        history_path: str | None = None,
+        history: History = None,
         settings: TrendSettings = DEFAULT_TREND,
     ):
         super().__init__(spark, location)
-        self.history_path = history_path
+        self.prices = PriceStore(spark, location, pinned_history(spark, location, history)).prices
         self.settings = settings
         self.table = self.change_log("alerts", SIGNALS, last_batch_wins(SIGNAL_KEY))
-        self.events = self.change_log("events", schema_of(*SIGNALS, event=TEXT))
+        self.events = self.change_log("events", schema_of(*SIGNALS, alert_event=TEXT))
+
+    def apply(self, batch: DataFrame, batch_no: int) -> None:
+        revision = revise(self.prices, latest_deliveries(batch), self.settings, reused=True)
+        old_and_new = """stack(2, false, former.close_price, former.ma20, former.trend,
+            true, close_price, ma20, trend) AS (is_new, close_price, ma20, trend)"""
+        versions = revision.rows.selectExpr(*BAR_KEY, "is_context", old_and_new)
+        if batch_no == 0:
+            versions = versions.where("is_new")
+        signals = all_signals(versions, series_sql("is_new")).where("NOT is_context")
+        logged = self.events.append(as_alert_events(signal_differences(signals)), batch_no)
+        is_withdrawn = F.col("alert_event") == WITHDRAWN
+        self.table.append(logged.withColumn("is_deleted", is_withdrawn), batch_no)
+        # Prices come last: once they are stored, a repeated batch would find nothing to log.
+        revision.publish()
+
+
+class AlertEvents(StreamJob):
+    """Keeps the log of the alerts that each load day's deliveries raised, changed or withdrew.
+
+    A late delivery counts on its own load day. So the job keeps each bar's last close of every load
+    day, and a batch rewrites a symbol's log from the earliest load day that it brings for it.
+    """
+
+    source = "price_updates"
 
-    def prepare(self, source: DataFrame) -> DataFrame:
-        if self.history_path is None:
-            return changed_histories(source)
-        return changed_histories(source, stream_input(self.spark, self.history_path, "daily_price"))
+    def __init__(
+        self,
+        spark: SparkSession,
+        location: str,
+        history: History = None,
+        settings: TrendSettings = DEFAULT_TREND,
+    ):
+        super().__init__(spark, location)
+        self.history, self.settings = pinned_history(spark, location, history), settings
+        self.deliveries = self.change_log("deliveries", DAILY_DELIVERIES, cluster_by=["stock_code"])
+        self.table = self.change_log("events", ALERT_EVENTS, _last_account_of_each_day)
 
     def apply(self, batch: DataFrame, batch_no: int) -> None:
-        revision = F.col("revision")
-        events = (
-            signal_changes(unpack(batch), self.settings)
-            .withColumn("signal", F.coalesce("new", "old"))
-            .select(
-                *SIGNAL_KEY,
-                "signal.*",
-                F.when(revision == ADDED, RAISED).otherwise(revision).alias("event"),
-            )
-        )
-        logged = self.events.append(events, batch_no)
-        self.table.append(logged.withColumn("is_deleted", F.col("event") == WITHDRAWN), batch_no)
+        fresh = self.deliveries.append(daily_deliveries(batch), batch_no)
+        since = written(fresh.groupBy("stock_code").agg(F.min("load_day").alias("since")))
+        earlier = self.deliveries.earlier_entries(batch_no, since.select("stock_code"))
+        deliveries = daily_deliveries(fresh.union(earlier)).join(since, "stock_code")
+        history = self.history.join(since, "stock_code", "semi")
+        events = daily_alert_events(history, deliveries, self.settings)
+
+        # Every day that was worked out gets a row, so that one left without events loses its old.
+        days = deliveries.where("load_day >= since").select("stock_code", "load_day").distinct()
+        blanks = days.withColumn("is_deleted", F.lit(True))
+        self.table.append(events.unionByName(blanks, allowMissingColumns=True), batch_no)
+
+
+def _last_account_of_each_day(entries: DataFrame) -> DataFrame:
+    newest_first = Window.partitionBy("stock_code", "load_day").orderBy(F.desc("batch_no"))
+    return entries.withColumn("_rank", F.rank().over(newest_first)).where("_rank = 1")

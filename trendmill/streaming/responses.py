@@ -4,7 +4,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
-from trendmill.functions.text import strip
 from trendmill.operators import fetches, payloads
 from trendmill.operators.keyed import first_row
 from trendmill.operators.skew import salted_join
@@ -39,6 +38,7 @@ HEALTH = schema_of(
     response_count=BIGINT,
     **dict.fromkeys(fetches.HEALTH_COUNTS, BIGINT),
 )
+COUNTED = schema_of(response_id=BIGINT, fetched_at=TIMESTAMP, endpoint_rank=INT, status=TEXT)
 ATTEMPTS = schema_of(*_RESPONSE, endpoint_rank=INT, micros=BIGINT)
 MATCHES = schema_of(*_RESPONSE, fallback_id=BIGINT, wait_micros=BIGINT)
 
@@ -58,7 +58,7 @@ class PayloadLoad(StreamJob):
         self.table = self.change_log("prices", LOADED_PRICES, last_batch_wins(BAR_KEY))
         self.quarantine = self.change_log("quarantine", FAULTS)
         self.choices = self.change_log("choices", CHOICES, cluster_by=["load_id", "response_id"])
-        self.offers = self.change_log("offers", OFFERS, cluster_by=["stock_code", "response_id"])
+        self.offers = self.change_log("offers", OFFERS, cluster_by=["response_id"])
 
     def apply(self, batch: DataFrame, batch_no: int) -> None:
         with cached(self._better_choices(batch, batch_no)) as chosen:
@@ -85,13 +85,15 @@ class PayloadLoad(StreamJob):
 
     def _settle(self, choices: DataFrame, offers: DataFrame, batch_no: int) -> DataFrame:
         """The winning bar for each day that the batch touches, or a deletion if none is left."""
-        symbols = choices.select(strip("stock_code").alias("stock_code"))
-        earlier = self.offers.earlier_entries(batch_no, symbols).where("fault IS NULL")
-        withdrawn = earlier.join(_displaced(choices), "response_id")
-        touched = offers.select(*BAR_KEY).union(withdrawn.select(*BAR_KEY)).distinct()
-        rivals = salted_join(earlier, touched, BAR_KEY, spread_by="response_id").join(
-            _displaced(self.choices.entries()), "response_id", "left"
-        )
+        displaced = _displaced(choices)
+        candidates = self.offers.earlier_entries(batch_no, displaced.select("response_id"))
+        withdrawn = candidates.where("fault IS NULL").join(displaced, "response_id")
+        touched = offers.select(*BAR_KEY).union(withdrawn.select(*BAR_KEY))
+        earlier = self.offers.earlier_entries(batch_no, touched.select("trade_date"))
+        beaten = self.choices.earlier_entries(batch_no, earlier.select("load_id")).union(choices)
+        rivals = salted_join(
+            earlier.where("fault IS NULL"), touched.distinct(), BAR_KEY, spread_by="response_id"
+        ).join(_displaced(beaten), "response_id", "left")
         contenders = offers.unionByName(rivals, allowMissingColumns=True)
         order = [F.col("is_displaced").asc_nulls_first(), *payloads.bar_precedence()]
         return first_row(contenders, BAR_KEY, order).withColumn("is_deleted", F.col("is_displaced"))
@@ -104,30 +106,20 @@ def _displaced(choices: DataFrame) -> DataFrame:
 
 
 class FetchHealth(StreamJob):
-    """Keeps hourly counts of responses by endpoint and status."""
+    """Keeps hourly counts of responses by endpoint and status. `counted` tells repeats from news."""
 
     source = "raw_payload"
 
     def __init__(self, spark: SparkSession, location: str):
         super().__init__(spark, location)
         self.table = self.change_log("health", HEALTH, _summed_counts)
-
-    def prepare(self, source: DataFrame) -> DataFrame:
-        """The responses not seen before.
-
-        Unlike `dropDuplicates`, an aggregation merges copies before the shuffle. In a stream,
-        `current_timestamp` is the batch's own time, and stays the same if the batch is repeated.
-        """
-        return (
-            payloads.with_status(source)
-            .withColumn("seen", F.current_timestamp())
-            .groupBy("response_id", "fetched_at", "endpoint_rank", "status")
-            .agg(F.min("seen").alias("first_seen"))
-            .where(F.col("first_seen") == F.current_timestamp())
-        )
+        self.counted = self.change_log("counted", COUNTED, cluster_by=["response_id"])
 
     def apply(self, batch: DataFrame, batch_no: int) -> None:
-        self.table.append(fetches.hourly_health(batch), batch_no)
+        judged = payloads.with_status(batch).select(*COUNTED.names).distinct()
+        earlier = self.counted.earlier_entries(batch_no, batch.select("response_id"))
+        fresh = self.counted.append(judged.join(earlier, "response_id", "anti"), batch_no)
+        self.table.append(fetches.hourly_health(fresh), batch_no)
 
 
 def _summed_counts(entries: DataFrame) -> DataFrame:
