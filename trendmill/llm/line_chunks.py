@@ -60,22 +60,23 @@ class Chunking:
         windows = (range(end - self.reach, end) for end in range(self.reach, len(lines) + 1))
         boundaries = {min(window, key=rolled.__getitem__) for window in windows}
         chunks = list(pairwise(sorted(boundaries | {0, max(len(lines) - 1, 0)})))
-        chunks += [
-            (number, number)
-            for number, line in enumerate(lines)
-            if len(line.split(maxsplit=self.long_line_words)) > self.long_line_words
-        ]
+        chunks += [(number, number) for number in self._long(lines)]
         return self._large_enough(lines, chunks)
 
     def with_fringes(self, lines: list[bytes], repeated: list[Span]) -> list[Span]:
         """Repeated chunks, and the pairs of lines as far around them as their passage may run."""
-        firsts = {
-            line
+        unique = set(self._long(lines)) - {first for first, last in repeated if first == last}
+        pairs = {
+            (line, line + 1)
             for first, last in repeated
             for line in range(max(first - 2 * self.reach, 0), last + 2 * self.reach)
             if line + 1 < len(lines)
         }
-        return self._large_enough(lines, {*repeated, *((line, line + 1) for line in firsts)})
+        return self._large_enough(lines, {*repeated, *filter(unique.isdisjoint, pairs)})
+
+    def _long(self, lines: list[bytes]) -> list[int]:
+        most = self.long_line_words
+        return [number for number, line in enumerate(lines) if len(line.split(None, most)) > most]
 
     def _large_enough(self, lines: list[bytes], spans: Iterable[Span]) -> list[Span]:
         return [
@@ -114,21 +115,17 @@ def _cleaned(docs: DataFrame, chunking: Chunking, count: str) -> DataFrame:
     texts = scanned.repartition(*_DOCUMENT).dropDuplicates(_DOCUMENT)
     repeated = _repeated_digests(scanned, chunking).hint("merge")
     firsts = _first_occurrences(texts.join(repeated, _DOCUMENT), chunking).hint("merge")
+    # The other columns travel apart from the texts, which lets both joins share one shuffle.
+    others = docs.select(*identity, F.struct("*").withField("text", F.lit(None)).alias("row"))
     text = spare_name()
     results = (
-        texts.join(repeated, _DOCUMENT, "left")
+        texts.join(others.hint("merge"), _DOCUMENT)
+        .join(repeated, _DOCUMENT, "left")
         .join(firsts, _DOCUMENT, "left")
         .withColumn("cut", _cut(chunking))
-        .select(
-            *_DOCUMENT,
-            F.coalesce("cut.text", "text").alias(text),
-            F.col("cut.lines").alias(count),
-        )
+        .select("row.*", F.coalesce("cut.text", "text").alias(text), F.col("cut.lines").alias(count))
     )
-    # The other columns travel apart from the texts, which lets both joins share one shuffle.
-    others = docs.select(*identity, F.struct("*").withField("text", F.lit(None)).alias("row"))
-    rejoined = others.join(results.hint("merge"), _DOCUMENT).select("row.*", text, count)
-    return with_text(rejoined, F.col(text), changed=F.col(count) > 0).drop(text)
+    return with_text(results, F.col(text), changed=F.col(count) > 0).drop(text)
 
 
 def _lines(text: bytes) -> list[bytes]:
