@@ -40,7 +40,7 @@ def test_shared_prefixes_get_the_scores_of_a_search_per_text(spark):
 
 def test_counts_equal_a_unigram_tokenizer_and_are_near_the_vocabularys_own(spark, sample_dir):
     texts = by_id(read_corpus_table(spark, sample_dir, "documents"), "text")[:200]
-    texts += [*ODD_TEXTS[2:], "a" * 3000, "def f(x):\n        return x ▁ 12345"]
+    texts += [*ODD_TEXTS[2:], "a" * 300_000, "def f(x):\n        return x ▁ 12345"]
     scores = read_piece_scores()
     counts = by_id(with_token_counts(documents(spark, texts), scores), "n_tokens")
 

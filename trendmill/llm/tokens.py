@@ -33,16 +33,26 @@ _UNKNOWN_PENALTY = 10.0
 
 # Larger shards share more prefixes.
 _SHARD_BYTES = 4 << 20
+
+# With no more pre-tokens than this left in the trie, whole-array steps no longer pay.
+_FEW_PRETOKENS = 16
 _NO_PIECE, _ROOT = 0, 1
 
+# A piece in the making: the matcher's state, and the forward score and token count where it began.
+_OpenPiece = tuple[int, float, int]
+
 
 class _Matcher(NamedTuple):
-    """The pieces as a byte automaton. An edge is `state * 256 + byte`; the edges are sorted."""
+    """The pieces as a byte automaton. An edge is `state * 256 + byte`; the edges are sorted.
+
+    `moves` gives each edge's target and its score once more, for steps taken one at a time.
+    """
 
     edges: np.ndarray
     targets: np.ndarray
     scores: np.ndarray
     neighbours: np.ndarray
+    moves: dict[int, tuple[int, float]]
 
     def step(self, states: np.ndarray, byte: np.ndarray) -> np.ndarray:
         """Advance each row of states by that row's byte."""
@@ -53,6 +63,18 @@ class _Matcher(NamedTuple):
         advanced[live] = np.where(self.edges[found] == wanted, self.targets[found], _NO_PIECE)
         return advanced
 
+    def walk(self, pieces: list[_OpenPiece], text: bytes) -> list[_OpenPiece]:
+        """Follow a single branch of the trie of pre-tokens to its end."""
+        for byte in text:
+            best_score, best_count, advanced = -math.inf, 0, []
+            for state, score, count in pieces:
+                if move := self.moves.get(state * 256 + byte):
+                    advanced.append((move[0], score, count))
+                    if score + move[1] > best_score:
+                        best_score, best_count = score + move[1], count + 1
+            pieces = [(_ROOT, best_score, best_count), *advanced]
+        return pieces
+
 
 def read_piece_scores(model_path: str | None = None) -> dict[str, float]:
     """The log-probability of each piece of a SentencePiece model, by default in TOKENIZER_DIR.
@@ -108,7 +130,8 @@ def _matcher(piece_scores: Mapping[str, float]) -> _Matcher:
         neighbours[list(piece[:-1]), list(piece[1:])] = True
     scores = np.full(len(targets) + 2, -np.inf)
     scores[last_states] = list(pieces.values())
-    return _Matcher(*np.array(sorted(targets.items())).T.copy(), scores, neighbours)
+    moves = {edge: (target, float(scores[target])) for edge, target in targets.items()}
+    return _Matcher(*np.array(sorted(targets.items())).T.copy(), scores, neighbours, moves)
 
 
 def _count_shard(texts: pa.Array, matcher: _Matcher) -> pa.Array:
@@ -130,15 +153,14 @@ def _count_shard(texts: pa.Array, matcher: _Matcher) -> pa.Array:
 def _terminal_counts(pretokens: pa.Array, matcher: _Matcher) -> tuple[np.ndarray, np.ndarray]:
     """The token count and score of each distinct pre-token, one level of their trie at a time.
 
-    A level has a row per node. Its column k follows the piece that began k bytes higher up: the
-    matcher's state, and the forward score and token count at the node where it began.
+    A level has a row per node. Its column k holds the open piece that began k bytes higher up.
     """
     data, bounds = text_bytes(pretokens)
     final_counts, final_scores = np.zeros(len(pretokens), np.int64), np.zeros(len(pretokens))
     walking = pc.sort_indices(pretokens).to_numpy().astype(np.int64)
     node, position = np.zeros(len(walking), np.int64), bounds[walking]
     states, scores, counts = np.full((1, 1), _ROOT), np.zeros((1, 1)), np.zeros((1, 1), np.int32)
-    while len(walking):
+    while len(walking) > _FEW_PRETOKENS:
         edge = node * 256 + data[position]
         is_new = run_heads(edge)
         node = np.cumsum(is_new) - 1
@@ -157,4 +179,8 @@ def _terminal_counts(pretokens: pa.Array, matcher: _Matcher) -> tuple[np.ndarray
         final_counts[walking[ends]] = counts[node[ends], 0]
         final_scores[walking[ends]] = scores[node[ends], 0]
         walking, node, position = walking[~ends], node[~ends], position[~ends] + 1
+    for pretoken, row, start in zip(walking, node, position):
+        pieces = list(zip(states[row].tolist(), scores[row].tolist(), counts[row].tolist()))
+        rest = data[start : bounds[pretoken + 1]].tobytes()
+        _, final_scores[pretoken], final_counts[pretoken] = matcher.walk(pieces, rest)[0]
     return final_counts, final_scores
