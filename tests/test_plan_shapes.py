@@ -28,6 +28,8 @@ SINGLE_SHUFFLE = [
     "signal_round_trips",
     "bar_quality_audit",
     "pullback_stretch_signals",
+    "fit_trend_settings",
+    "tune_tolerance",
 ]
 
 

@@ -6,6 +6,7 @@ import numpy as np
 import pytest
 
 from tests.support import bars, frame, run_sql, tuples
+from trendmill.models import comovement
 from trendmill.models.clusters import SHARES, cluster_symbols
 from trendmill.models.comovement import comovement_groups
 from trendmill.models.components import connected_components
@@ -60,7 +61,8 @@ def pattern_frame(spark, patterns):
 @pytest.mark.parametrize(
     ("tables", "block_size"), [("sample_dir", 1000), ("sample_dir", 3), ("awkward_dir", 2)]
 )
-def test_comovement_groups_are_exact(spark, request, tables, block_size):
+def test_comovement_groups_are_exact(spark, request, monkeypatch, tables, block_size):
+    monkeypatch.setattr(comovement, "_SYMBOLS_PER_STRIP", 2)
     history = read_table(spark, request.getfixturevalue(tables), "daily_price")
     found = comovement_groups(history, block_size=block_size)
     assert tuples(found) == groups_by_brute_force(history)

@@ -3,9 +3,12 @@
 Each pair is correlated over its own common days, so no index can rule a pair out, and the exact
 answer takes arithmetic that is quadratic in the number of symbols alive together. It is spread
 out as matrix products between blocks of symbols. Pairs never become rows: a task compares two
-blocks and returns at most one edge per symbol.
+blocks, a strip of each at a time, and returns a few edges per symbol. A series is shuffled once for
+every block that it lived together with.
 """
 
+from itertools import combinations_with_replacement, product
+
 import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame
@@ -20,8 +23,9 @@ ship_with_tasks(__name__)
 
 MIN_CORRELATION = 0.8
 MIN_COMMON_DAYS = 120
-SYMBOLS_PER_BLOCK = 1_000
+SYMBOLS_PER_BLOCK = 5_000
 
+_SYMBOLS_PER_STRIP = 1_000
 _DAYS_PER_PRODUCT = 2_000
 
 # Below this share of the sum of squares, a variance has lost too many digits to be trusted.
@@ -96,10 +100,22 @@ def _overlapping_blocks(blocks: DataFrame) -> DataFrame:
 
 def _link_tile(tile: pd.DataFrame, min_correlation: float, min_days: int) -> pd.DataFrame:
     tile = tile.sort_values("stock_code", ignore_index=True)
-    left, right = (tile[tile["block"] == block] for block in tile["block"].agg(["min", "max"]))
-    rows, columns = np.nonzero(_correlations(left, right, min_days) >= min_correlation)
-    ends, other_ends = left.index.to_numpy()[rows], right.index.to_numpy()[columns]
-    return star_edges(tile["stock_code"].to_numpy(), ends, other_ends)
+    blocks = [_strips(block) for _, block in tile.groupby("block")]
+    pairs = product(*blocks) if len(blocks) == 2 else combinations_with_replacement(blocks[0], 2)
+    edges = []
+    for left, right in pairs:
+        rows, columns = np.nonzero(_correlations(left, right, min_days) >= min_correlation)
+        ends, other_ends = left.index.to_numpy()[rows], right.index.to_numpy()[columns]
+        edges.append(star_edges(tile["stock_code"].to_numpy(), ends, other_ends))
+    return pd.concat(edges)
+
+
+def _strips(block: pd.DataFrame) -> list[pd.DataFrame]:
+    """Symbols with like lives share a strip, so two strips have few days in common, or all."""
+    lives = np.array([(days[0], len(days)) for days in block["days"]])
+    order = np.lexsort(lives.T[::-1])
+    starts = range(0, len(block), _SYMBOLS_PER_STRIP)
+    return [block.iloc[order[start : start + _SYMBOLS_PER_STRIP]] for start in starts]
 
 
 def _correlations(left: pd.DataFrame, right: pd.DataFrame, min_days: int) -> np.ndarray:
@@ -109,11 +125,11 @@ def _correlations(left: pd.DataFrame, right: pd.DataFrame, min_days: int) -> np.
     for start in range(0, len(shared), _DAYS_PER_PRODUCT):
         days = shared[start : start + _DAYS_PER_PRODUCT]
         (x, has_x), (y, has_y) = _on_days(left, days), _on_days(right, days)
-        count += has_x @ has_y.T
-        sum_x += x @ has_y.T
-        sum_y += has_x @ y.T
-        sum_xx += x**2 @ has_y.T
-        sum_yy += has_x @ y.T**2
+        count += _sums_where(has_x, has_y)
+        sum_x += _sums_where(x, has_y)
+        sum_y += _sums_where(y, has_x).T
+        sum_xx += _sums_where(x**2, has_y)
+        sum_yy += _sums_where(y**2, has_x).T
         sum_xy += x @ y.T
 
     with np.errstate(divide="ignore", invalid="ignore"):
@@ -121,11 +137,21 @@ def _correlations(left: pd.DataFrame, right: pd.DataFrame, min_days: int) -> np.
         correlations = (sum_xy - sum_x * sum_y / count) / np.sqrt(spread_x * spread_y)
     correlations[count < min_days] = np.nan
     doubtful = (spread_x < _CANCELLATION * sum_xx) | (spread_y < _CANCELLATION * sum_yy)
-    for row, column in np.argwhere(doubtful & (count >= min_days)):
-        correlations[row, column] = _centred_correlation(left.iloc[row], right.iloc[column])
+    doubtful &= count >= min_days
+    if doubtful.any():
+        (x, has_x), (y, has_y) = _on_days(left, shared), _on_days(right, shared)
+        for row in np.flatnonzero(doubtful.any(axis=1)):
+            others = doubtful[row]
+            common = has_x[row] * has_y[others] > 0
+            correlations[row, others] = _centred_correlations(x[row], y[others], common)
     return correlations
 
 
+def _sums_where(values: np.ndarray, present: np.ndarray) -> np.ndarray:
+    """Each row of values summed over the days of each row of `present`, which may be all days."""
+    return values.sum(axis=1, keepdims=True) if present.all() else values @ present.T
+
+
 def _shared_days(left: pd.DataFrame, right: pd.DataFrame) -> np.ndarray:
     """The days on which a symbol of one block and another symbol of the other have a return."""
     days, symbols = np.unique(np.concatenate(left["days"].to_list()), return_counts=True)
@@ -145,7 +171,14 @@ def _on_days(series: pd.DataFrame, days: np.ndarray) -> tuple[np.ndarray, np.nda
     return values, present
 
 
-def _centred_correlation(one: pd.Series, other: pd.Series) -> float:
-    _, here, there = np.intersect1d(one["days"], other["days"], return_indices=True)
-    x, y = one["values"][here], other["values"][there]
-    return np.corrcoef(x, y)[0, 1] if np.ptp(x) and np.ptp(y) else np.nan
+def _centred_correlations(one: np.ndarray, others: np.ndarray, common: np.ndarray) -> np.ndarray:
+    """One series against several, by way of their deviations; NaN where either is constant."""
+
+    def deviations(values: np.ndarray) -> np.ndarray:
+        masked = np.where(common, values, np.nan)
+        shifted = masked - np.nanmin(masked, axis=1, keepdims=True)
+        return np.nan_to_num(shifted - np.nanmean(shifted, axis=1, keepdims=True))
+
+    x, y = deviations(one), deviations(others)
+    with np.errstate(invalid="ignore"):
+        return (x * y).sum(axis=1) / np.sqrt((x**2).sum(axis=1) * (y**2).sum(axis=1))

@@ -3,7 +3,8 @@
 Patterns are sorted into cells around pivots. A pattern first searches its own cell, which gives a
 radius within which its neighbours must lie, and then every cell whose border comes close enough.
 The border test is that of Lu et al., "Efficient Processing of k Nearest Neighbor Joins using
-MapReduce" (2012).
+MapReduce" (2012). Within a cell, a task sorts the patterns into small balls of a fixed size, and
+compares a visitor only with the balls that come close enough.
 """
 
 import math
@@ -25,12 +26,14 @@ ship_with_tasks(__name__)
 PATTERN_ROWS = 20
 NEIGHBOURS = 5
 
-# The share of the radius within which other cells are searched. 1 is exact; 0.5 finds about 99%.
+# The share of the radius within which other cells are searched; for balls, its square.
+# 1 is exact; 0.5 finds about 97%.
 REACH = 0.5
 
-# Bounds the pivots and cell sizes, which are broadcast. Fuller cells are split into shards.
-MAX_CELLS = 20_000
-PATTERNS_PER_SHARD = 4_000
+PATTERNS_PER_BALL = 32
+
+# Fuller cells are split into shards.
+PATTERNS_PER_SHARD = 16_000
 
 _ROWS_PER_PRODUCT = 500
 
@@ -60,13 +63,18 @@ def nearest_patterns(
     placed = checkpointed(distinct_enough.withColumn("cell", cells.own()))
     seekers = placed.where("copy_no = 1").withColumnRenamed("stock_code", "seeker")
 
-    at_home = checkpointed(_nearest(_search(seekers, placed, wanted, shard_size), "seeker", wanted))
+    def search(visits: DataFrame) -> DataFrame:
+        return _search(visits, placed, wanted, reach**2, shard_size)
+
+    at_home = search(seekers.withColumn("radius", F.lit(math.inf)))
+    at_home = checkpointed(_nearest(at_home, "seeker", wanted))
     radii = at_home.where(F.col("place") == wanted).select("seeker", "distance")
-    radius = F.coalesce(F.col("distance") * reach, F.lit(math.inf))
-    visits = seekers.join(radii, "seeker", "left").select(
-        "seeker", "pattern", F.explode(cells.others_within(radius)).alias("cell")
+    visits = (
+        seekers.join(radii, "seeker", "left")
+        .withColumn("radius", F.least("distance", cells.pivot_distance(wanted)))
+        .withColumn("cell", F.explode(cells.others_within(F.col("radius") * reach)))
     )
-    found = at_home.drop("place").union(_search(checkpointed(visits), placed, wanted, shard_size))
+    found = at_home.drop("place").union(search(checkpointed(visits)))
 
     answers = _nearest(found, "seeker", wanted).join(seekers, "seeker")
     neighbours = salted_join(patterns, answers, ["pattern"], spread_by="stock_code")
@@ -76,10 +84,13 @@ def nearest_patterns(
 
 
 class _Cells:
-    """About the square root of the number of patterns as pivots, chosen by hash."""
+    """As many cells as a cell has balls, around pivots chosen by hash.
+
+    The pivots are broadcast. Even a trillion patterns would have under 30 MB of them.
+    """
 
     def __init__(self, patterns: DataFrame):
-        count = min(math.isqrt(patterns.count()), MAX_CELLS)
+        count = math.isqrt(patterns.count() // PATTERNS_PER_BALL) + 1
         chosen = patterns.select("pattern").distinct().orderBy(F.xxhash64("pattern")).take(count)
         pivots = np.array([row.pattern for row in chosen])
         self._pivots = patterns.sparkSession.sparkContext.broadcast(pivots)
@@ -94,6 +105,19 @@ class _Cells:
 
         return nearest_pivot("pattern")
 
+    def pivot_distance(self, count: int) -> Column:
+        """A radius that holds `count` pivots and so as many patterns, even if `cell` has fewer."""
+
+        @F.pandas_udf("double")
+        def distance(pattern: pd.Series) -> pd.Series:
+            if len(self._pivots.value) < count:
+                return pd.Series(math.inf, pattern.index)
+            squares = (_squared_distances(part, self._pivots.value) for part in _parts(pattern))
+            reached = [np.partition(part, count - 1)[:, count - 1] for part in squares]
+            return pd.Series(np.sqrt(np.concatenate(reached)))
+
+        return distance("pattern")
+
     def others_within(self, radius: Column) -> Column:
         """The cells whose border with the pattern's own `cell` lies within the radius."""
 
@@ -112,7 +136,9 @@ class _Cells:
         return bordering("pattern", "cell", radius)
 
 
-def _search(visits: DataFrame, placed: DataFrame, count: int, shard_size: int) -> DataFrame:
+def _search(
+    visits: DataFrame, placed: DataFrame, count: int, reach: float, shard_size: int
+) -> DataFrame:
     """The nearest patterns in each visited cell.
 
     A cell's patterns and its visitors are both split by hash into shards, and each task gets one
@@ -126,19 +152,18 @@ def _search(visits: DataFrame, placed: DataFrame, count: int, shard_size: int) -
 
     def dealt(rows: DataFrame, code: str, own: str, other: str) -> DataFrame:
         return (
-            rows.select("cell", code, "pattern")
-            .join(layout, "cell")
+            rows.join(layout, "cell")
             .withColumn(own, F.pmod(F.xxhash64(code), own))
             .withColumn(other, F.explode(F.sequence(F.lit(0), F.col(other) - 1)))
         )
 
     def search_shard(shard: pd.DataFrame) -> pd.DataFrame:
         visiting = shard["seeker"].notna()
-        return _nearest_residents(shard[visiting], shard[~visiting], count)
+        return _nearest_residents(shard[visiting], shard[~visiting], count, reach)
 
-    residents = dealt(placed, "stock_code", "residents", "visitors")
+    residents = dealt(placed.drop("copy_no"), "stock_code", "residents", "visitors")
     return (
-        dealt(visits, "seeker", "visitors", "residents")
+        dealt(visits.select("cell", "seeker", "pattern", "radius"), "seeker", "visitors", "residents")
         .unionByName(residents, allowMissingColumns=True)
         .groupBy("cell", "visitors", "residents")
         .applyInPandas(search_shard, "seeker string, neighbour_code string, distance double")
@@ -149,26 +174,49 @@ def _nearest(found: DataFrame, symbol: str, count: int) -> DataFrame:
     return top_rows(found, [symbol], ["distance", "neighbour_code"], count, "place")
 
 
-def _nearest_residents(visitors: pd.DataFrame, residents: pd.DataFrame, count: int) -> pd.DataFrame:
+def _nearest_residents(
+    visitors: pd.DataFrame, residents: pd.DataFrame, count: int, reach: float
+) -> pd.DataFrame:
+    """Search each visitor's nearest ball, and then those within reach of its shrinking radius."""
     if visitors.empty or residents.empty:
         return pd.DataFrame()
-    count, candidates = min(count, len(residents)), np.stack(residents["pattern"])
-    nearest = np.concatenate(
-        [
-            np.argpartition(_squared_distances(part, candidates), count - 1)[:, :count]
-            for part in _parts(visitors["pattern"])
-        ]
-    )
-    offsets = np.stack(visitors["pattern"])[:, None] - candidates[nearest]
+    points, candidates = np.stack(visitors["pattern"]), np.stack(residents["pattern"])
+    centres, balls = _balls(candidates)
+    to_centres = np.sqrt(_squared_distances(centres, points))
+    first_ball, radius = to_centres.argmin(axis=0), visitors["radius"].to_numpy(copy=True)
+    squares, nearest = np.full((len(points), count), np.inf), np.zeros((len(points), count), int)
+
+    def compare(rows: np.ndarray, ball: np.ndarray) -> None:
+        known = np.hstack([squares[rows], _squared_distances(points[rows], candidates[ball])])
+        owners = np.hstack([nearest[rows], np.tile(ball, (len(rows), 1))])
+        best = np.arange(len(rows))[:, None], np.argpartition(known, count - 1)[:, :count]
+        squares[rows], nearest[rows] = known[best], owners[best]
+        radius[rows] = np.minimum(radius[rows], np.sqrt(squares[rows].max(axis=1)))
+
+    for number, ball in enumerate(balls):
+        compare(np.flatnonzero(first_ball == number), ball)
+    for number, ball in enumerate(balls):
+        gaps = to_centres[number] - np.linalg.norm(candidates[ball] - centres[number], axis=1).max()
+        compare(np.flatnonzero((first_ball != number) & (gaps <= reach * radius)), ball)
+    seekers, found = np.nonzero(squares < np.inf)[0], nearest[squares < np.inf]
     return pd.DataFrame(
         {
-            "seeker": visitors["seeker"].to_numpy().repeat(count),
-            "neighbour_code": residents["stock_code"].to_numpy()[nearest.ravel()],
-            "distance": np.linalg.norm(offsets, axis=2).ravel(),
+            "seeker": visitors["seeker"].to_numpy()[seekers],
+            "neighbour_code": residents["stock_code"].to_numpy()[found],
+            "distance": np.linalg.norm(points[seekers] - candidates[found], axis=1),
         }
     )
 
 
+def _balls(points: np.ndarray) -> tuple[np.ndarray, list[np.ndarray]]:
+    """The centres and members of small clusters, from three steps of k-means."""
+    centres = points[np.argsort(points[:, -1])[::PATTERNS_PER_BALL]]
+    for _ in range(3):
+        clusters = pd.DataFrame(points).groupby(_squared_distances(points, centres).argmin(axis=1))
+        centres = clusters.mean().to_numpy()
+    return centres, [members for _, members in sorted(clusters.indices.items())]
+
+
 def _parts(values: pd.Series) -> list[np.ndarray]:
     return np.array_split(np.stack(values), math.ceil(len(values) / _ROWS_PER_PRODUCT))
 

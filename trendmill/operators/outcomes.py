@@ -36,6 +36,11 @@ def _row_per_exit(rows: DataFrame) -> DataFrame:
     )
 
 
+def daily_moves(prices: DataFrame, horizons: Sequence[int]) -> DataFrame:
+    """Every day once per horizon, with the price that many rows later and its `forward_return`."""
+    return _row_per_exit(_with_exits(prices, horizons))
+
+
 def forward_returns(prices: DataFrame, horizons: Sequence[int] = HORIZONS) -> DataFrame:
     """Each signal with the price some rows later, and whether it moved as signalled (`hit`)."""
     change = F.col("forward_return")
@@ -81,7 +86,7 @@ def scorecard(prices: DataFrame, horizons: Sequence[int] = HORIZONS) -> DataFram
 def _base_rates(prices: DataFrame, horizons: Sequence[int]) -> DataFrame:
     change = F.col("forward_return")
     return (
-        _row_per_exit(_with_exits(prices, horizons))
+        daily_moves(prices, horizons)
         .groupBy(F.year("trade_date").alias("signal_year"), "horizon_days")
         .agg(
             F.avg((change > 0).cast("int")).alias("rise_rate"),

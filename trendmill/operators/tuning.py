@@ -5,20 +5,21 @@ Every candidate is tried in the same pass over the prices.
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from trendmill.functions.columns import record, with_sql
+from trendmill.functions.columns import record, row_per_record, with_sql
 from trendmill.functions.series import before, by_date, earlier_sql, series_sql, whole
 from trendmill.labels import TRENDS
 from trendmill.operators.averages import row_per_average
 from trendmill.operators.keyed import first_row
-from trendmill.operators.outcomes import forward_returns
+from trendmill.operators.outcomes import daily_moves
 from trendmill.operators.signals import (
     SIDE,
     TOLERANCES,
     is_breakout_sql,
     is_false_break_sql,
+    with_findings,
     with_price_patterns,
 )
 from trendmill.operators.trend import (
@@ -105,41 +106,33 @@ def fit_trend_settings(prices: DataFrame, max_lookback: int = 10) -> DataFrame:
 
     in_window = "(shiftleft(1L, lookback_period - 1) - 1)"
     counts = {
+        "has_average": "steps >= 0",
         "ups": f"bit_count(steps & {in_window})",
         "downs": f"bit_count(shiftright(steps, {_FALL_BITS}) & {in_window})",
     }
-    agrees = f"{decide_sql('ups', 'downs', 'decision_days')} = stored"
+    agrees = f"has_average AND {decide_sql('ups', 'downs', 'decision_days')} = stored"
     labelled = with_sql(prices, {"stored": direction_sql("trend")})
+    labelled = labelled.withColumn("labelled_rows", F.count("stored").over(whole(by_date())))
+    symbol = "stock_code", "labelled_rows"
     scores = (
         with_sql(with_steps(labelled, AVERAGES), bits)
         .transform(with_sql, {name: packed(name) for name in AVERAGES})
         .where("stored IS NOT NULL")
-        .transform(row_per_average, "stored")
-        .groupBy("stock_code", "span", "stored", F.col("ma_value").alias("steps"))
+        # Steps that match nothing keep a symbol without any average in the running.
+        .fillna({AVERAGES[0]: -1})
+        .transform(row_per_average, "stored", "labelled_rows")
+        .groupBy(*symbol, "span", "stored", F.col("ma_value").alias("steps"))
         .count()
         .selectExpr("*", f"explode(sequence(2, {max_lookback})) AS lookback_period")
         .transform(with_sql, counts)
-        .groupBy("stock_code", "span", "stored", "lookback_period", *counts)
+        .groupBy(*symbol, "span", "stored", "lookback_period", *counts)
         .agg(F.sum("count").alias("count"))
         .selectExpr("*", "explode(sequence(1, lookback_period - 1)) AS decision_days")
-        .where(agrees)
-        .groupBy("stock_code", *_SETTING)
-        .agg(F.sum("count").alias("matched_rows"))
+        .groupBy(*symbol, *_SETTING)
+        .agg(F.expr(f"sum(if({agrees}, count, 0))").alias("matched_rows"))
     )
-    best = first_row(scores, ["stock_code"], [F.desc("matched_rows"), *_SETTING])
-    return (
-        labelled.where("stored IS NOT NULL")
-        .groupBy("stock_code")
-        .agg(F.count("*").alias("labelled_rows"))
-        .join(best, "stock_code", "left")
-        .fillna({"span": min(SPANS), "lookback_period": 2, "decision_days": 1, "matched_rows": 0})
-        .selectExpr(
-            "stock_code",
-            "'MA' || span AS moving_average",
-            *_SETTING[1:],
-            "labelled_rows",
-            "matched_rows",
-        )
+    return first_row(scores, ["stock_code"], [F.desc("matched_rows"), *_SETTING]).selectExpr(
+        "stock_code", "'MA' || span AS moving_average", *_SETTING[1:], "labelled_rows", "matched_rows"
     )
 
 
@@ -185,25 +178,25 @@ def tune_tolerance(prices: DataFrame, horizon: int = 20) -> DataFrame:
     A signal counts as evidence only from the year after its outcome was known. Hit rates are
     smoothed toward one half, so that a single lucky signal doesn't decide.
     """
-    one, hit = F.lit(1), F.col("hit").cast("int")
-    entries = F.array(
-        record(test_year=F.year("signal_date"), given=one, given_hit=hit, known=0, known_hit=0),
-        record(test_year=F.year("exit_date"), given=0, given_hit=0, known=one, known_hit=hit),
-    )
-    results = (
-        forward_returns(prices, [horizon])
-        .where("tolerance_days IS NOT NULL AND hit IS NOT NULL")
-        .select("stock_code", "tolerance_days", F.inline(entries))
-    )
-    choices = (
-        prices.select("stock_code", F.year("trade_date").alias("test_year"))
-        .distinct()
-        .withColumn("tolerance_days", F.explode(F.lit(list(TOLERANCES))))
-    )
+    year, none = F.year("trade_date"), dict(given=0, given_hit=0, known=0, known_hit=0)
+    hit = (F.sign("forward_return") == F.expr(SIDE)).cast("int")
+    is_scored = F.col("_found.false_break").isNotNull() & hit.isNotNull()
+
+    def entry(when: Column, test_year: Column, tolerance: Column | int, **counts) -> Column:
+        return F.when(when, record(test_year=test_year, tolerance_days=tolerance, **none | counts))
+
+    found = F.col("_found.tolerance_days")
+    entries = [
+        *(entry(F.col("_opens_year"), year, tolerance) for tolerance in TOLERANCES),
+        entry(is_scored, year, found, given=1, given_hit=hit),
+        entry(is_scored, F.year("exit_date"), found, known=1, known_hit=hit),
+    ]
+    marked = prices.withColumn("_opens_year", ~year.eqNullSafe(F.lag(year).over(by_date())))
     earlier_years = before(Window.partitionBy("stock_code", "tolerance_days").orderBy("test_year"))
     tallies = (
-        choices.unionByName(results, allowMissingColumns=True)
-        .repartition("stock_code")
+        daily_moves(with_findings(marked, "_found"), [horizon])
+        .where(is_scored | F.col("_opens_year"))
+        .select("stock_code", row_per_record(entries))
         .groupBy("stock_code", "test_year", "tolerance_days")
         .agg(
             F.sum(F.sum("known")).over(earlier_years).alias("train_signals"),
