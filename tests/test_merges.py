@@ -2,6 +2,7 @@
 
 import random
 from datetime import datetime
+from pathlib import Path
 
 import pytest
 
@@ -54,10 +55,17 @@ def test_a_market_wide_day_reads_a_bounded_past_and_rewrites_one_month(spark, st
     )
     market = conform(market, DAILY_PRICE, DAILY_PRICE.names)
     publish_history(store.prices, market.where(market.trade_date < day(699)), DEFAULT_TREND)
+    old_files = list(Path(store.prices.location).glob("*/month=20240?/*/*.parquet"))
+    contents = [file.read_bytes() for file in old_files]
+    for file in old_files:
+        # Made-up damage, which the merge would trip over if it read the first nine months.
+        file.write_bytes(b"damaged")
     revision = revise(store.prices, market.where(market.trade_date == day(699)), DEFAULT_TREND)
-    assert revision.rows.count() < 1001 * 430
-
+    assert revision.rows.count() == 1001 * 9 and len(old_files) >= 9
     merge = revision.publish()
+    for file, content in zip(old_files, contents):
+        file.write_bytes(content)
+
     assert (merge.updated, merge.inserted, merge.kept) == (0, 1001, 1001 * 699)
     assert months_written(store) == {month(699)}
     assert store.prices.manifest().obsolete == [store.prices.manifest(1).parts[-1].folder]

@@ -1,10 +1,12 @@
 """Where intermediate results go."""
 
+from pathlib import Path
 from types import SimpleNamespace
+from urllib.parse import urlparse
 
 import pytest
 
-from trendmill.session import scratch_folder
+from trendmill.session import scratch_folder, temporary_tables, written
 
 
 def cluster_session(settings):
@@ -21,3 +23,12 @@ def test_scratch_folders_lie_in_the_configured_folder():
 def test_a_cluster_never_falls_back_to_a_local_folder():
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
         scratch_folder(cluster_session({}), "job")
+
+
+def test_only_the_tables_written_within_a_block_are_removed_with_it(spark):
+    before = written(spark.range(1))
+    with temporary_tables(spark):
+        (file, *_) = written(spark.range(2)).inputFiles()
+    after = written(spark.range(3))
+    assert not Path(urlparse(file).path).parent.exists()
+    assert (before.count(), after.count()) == (1, 3)

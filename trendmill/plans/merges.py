@@ -9,11 +9,11 @@ labelled under other settings, is recomputed whole once.
 import logging
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from trendmill.arguments import TrendSettings
-from trendmill.functions.series import by_date, so_far
+from trendmill.functions.series import by_date, so_far, whole
 from trendmill.operators.averages import with_moving_averages
 from trendmill.operators.keyed import INSERTED, KEPT, UPDATED, upsert
 from trendmill.operators.signals import BREAKOUT_ROWS
@@ -53,7 +53,7 @@ class Merge:
         return f"{self.updated} updated, {self.inserted} inserted, {self.kept} kept"
 
 
-def _action_counts() -> dict:
+def _action_counts() -> dict[str, Column]:
     return {name: F.count_if(F.col("merge_action") == name) for name in (UPDATED, INSERTED, KEPT)}
 
 
@@ -140,19 +140,40 @@ def _renewed(settings: TrendSettings | None) -> list[str]:
     return [FRESH_AVERAGES, str(settings)] if settings else [FRESH_AVERAGES]
 
 
+def _look_back(settings: TrendSettings | None) -> tuple[list[str], int]:
+    """The averages that trends and signals look back on, and on how many rows that have them."""
+    if settings is None:
+        return ["ma20"], 0
+    return sorted({"ma20", settings.column}), max(settings.lookback, BREAKOUT_ROWS)
+
+
+def _has_all(averages: list[str]) -> Column:
+    return F.expr(" AND ".join(f"{name} IS NOT NULL" for name in averages))
+
+
 def _from_first_change(rows: DataFrame, settings: TrendSettings | None) -> DataFrame:
-    """Keep the stored indicators before a symbol's first new bar, as their past was not read."""
+    """The rows from a symbol's first new bar on, with their trends, after the few looked back on.
+
+    Those keep their stored indicators, as their own past was not read.
+    """
     is_context = F.count_if(F.col("merge_action") != KEPT).over(so_far(by_date())) == 0
 
-    def restored(*names: str) -> dict:
+    def restored(*names: str) -> dict[str, Column]:
         return {name: F.expr(f"if(is_context, former.{name}, {name})") for name in names}
 
-    rows = rows.withColumn("is_context", is_context).withColumns(restored(*AVERAGES))
+    averages, needed = _look_back(settings)
+    usable = F.count_if(F.col("is_context") & _has_all(averages))
+    rows = (
+        rows.withColumn("is_context", is_context)
+        .withColumns(restored(*AVERAGES))
+        .withColumn("_nearer", usable.over(whole(by_date())) - usable.over(so_far(by_date())))
+        .where(f"NOT is_context OR _nearer < {needed}")
+    )
     return with_trend(rows, settings).withColumns(restored("trend")) if settings else rows
 
 
 def _rows_in_reach(table: Table, bars: DataFrame, settings: TrendSettings | None) -> DataFrame:
-    """The stored rows that the bars can change, and those that these look back on.
+    """The stored rows that the bars can change, and a few columns of those that these look back on.
 
     The look back is counted in rows: as many as the longest average needs, and enough that have an
     average for a trend and a signal. Gaps and null closes therefore lengthen it.
@@ -164,16 +185,16 @@ def _rows_in_reach(table: Table, bars: DataFrame, settings: TrendSettings | None
             month_of(F.add_months(first_day, -_NEAR_MONTHS)).alias("_near_from"),
         )
     )
-    (earliest,) = starts.agg(F.min("_near_from")).first()
+    first_month, near_from = starts.agg(F.min(month_of("_first_day")), F.min("_near_from")).first()
     table, is_near = table.holding(starts), month_of("trade_date") >= F.col("_near_from")
-    near = table.since(earliest or 0).read().join(starts, "stock_code").where(is_near)
-
-    suffices = F.count("*") >= max(SPANS) - 1
-    if settings:
-        averaged = F.count(F.col("ma20") + F.col(settings.column))
-        suffices &= averaged >= max(settings.lookback, BREAKOUT_ROWS)
-    earlier = near.where("trade_date < _first_day").groupBy("stock_code")
-    served = earlier.agg(suffices.alias("suffices")).where("suffices")
+    is_earlier = F.col("trade_date") < F.col("_first_day")
+    onward = table.since(first_month or 0).read().join(starts, "stock_code").where(~is_earlier)
+    near = table.since(near_from or 0).read().join(starts, "stock_code").where(is_near & is_earlier)
+
+    averages, needed = _look_back(settings)
+    suffices = (F.count("*") >= max(SPANS) - 1) & (F.count_if(_has_all(averages)) >= needed)
+    served = near.groupBy("stock_code").agg(suffices.alias("suffices")).where("suffices")
     short = written(starts.join(served, "stock_code", "anti"))
     far = table.holding(short).read().join(short, "stock_code").where(~is_near)
-    return near.unionByName(far).select(*STORED_PRICES.names)
+    past = near.union(far).select(*BAR_KEY, "close_price", "trend", *averages)
+    return onward.select(*STORED_PRICES.names).unionByName(past, allowMissingColumns=True)

@@ -5,6 +5,7 @@ import tempfile
 import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
+from contextvars import ContextVar
 
 from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession
@@ -12,6 +13,9 @@ from pyspark.sql import DataFrame, SparkSession
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 ROCKSDB_STATE = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
+# The tables that `written` has made within the innermost `temporary_tables` block.
+_temporary: ContextVar[list[str]] = ContextVar("temporary_tables")
+
 
 def build_session(app_name: str = "trendmill") -> SparkSession:
     """A session for the command line. Master, memory and partitions come from spark-submit."""
@@ -60,9 +64,22 @@ def written(rows: DataFrame) -> DataFrame:
     """Like `checkpointed`, but as Parquet, of which later passes read only what they need."""
     path = scratch_folder(rows.sparkSession, "table")
     rows.write.parquet(path)
+    _temporary.get([]).append(path)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
+@contextmanager
+def temporary_tables(spark: SparkSession) -> Iterator[None]:
+    """Remove, when the block ends, the folders that `written` itself created within it."""
+    token = _temporary.set(made := [])
+    try:
+        yield
+    finally:
+        _temporary.reset(token)
+        for path in map(getattr(spark._jvm, "org.apache.hadoop.fs.Path"), made):
+            path.getFileSystem(spark._jsc.hadoopConfiguration()).delete(path, True)
+
+
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
     """Keep the rows for the actions of one block. Lost parts are recomputed from their lineage."""

@@ -151,7 +151,8 @@ class Table:
         the table as it was. `notes` are extra columns that only the returned rows have.
         """
         previous = self.manifest()
-        buckets = previous.buckets if self.narrowed_by else self.buckets or previous.buckets
+        is_partial = self.narrowed_by and previous.parts
+        buckets = previous.buckets if is_partial else self.buckets or previous.buckets
         schema = schema_of(*self.schema, *(rows.schema[name] for name in notes))
         place, tallies = self._place(buckets), tallies or {}
         rows = key_checked(conform(rows, schema, self.optional), self.key).withColumns(place)

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
+from trendmill.session import temporary_tables
 from trendmill.sources.tables import stream_input
 from trendmill.sources.versioned import Table
 from trendmill.streaming.changelog import ChangeLog, Resolver
@@ -38,6 +39,10 @@ class StreamJob(ABC):
     def apply(self, batch: DataFrame, batch_no: int) -> None:
         """Store one micro-batch. After a stop, the last batch may come again."""
 
+    def _apply_and_tidy(self, batch: DataFrame, batch_no: int) -> None:
+        with temporary_tables(self.spark):
+            self.apply(batch, batch_no)
+
     def start(
         self, landing: str, every: str | None = None, files_per_batch: int = FILES_PER_BATCH
     ) -> StreamingQuery:
@@ -46,7 +51,7 @@ class StreamJob(ABC):
         return (
             source.writeStream.option("checkpointLocation", f"{self.location}/progress")
             .trigger(**({"processingTime": every} if every else {"availableNow": True}))
-            .foreachBatch(self.apply)
+            .foreachBatch(self._apply_and_tidy)
             .start()
         )
 
