@@ -10,7 +10,8 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from trendmill.operators.skew import counted_hot_keys, salted_join
+from trendmill.operators.skew import counted_hot_keys
+from trendmill.session import shuffle_partitions
 
 # A task works on this much text at a time, which bounds its memory. A longer text is never cut.
 SHARD_BYTES = 2 << 20
@@ -62,9 +63,17 @@ def with_fields(rows: DataFrame, struct: Column) -> DataFrame:
 
 
 def join_groups(rows: DataFrame, groups: DataFrame, key: str, spread_by: str) -> DataFrame:
-    """Join rows to the summaries of their groups, whose `count` tells which groups to split."""
-    hot = counted_hot_keys(groups, [key], HOT_GROUP_ROWS)
-    return salted_join(rows, groups.hint("merge"), [key], spread_by, hot=hot)
+    """Join rows to the summaries of their groups, whose `count` tells which groups to split.
+
+    The rows of the hot groups, of which there is a bounded number, are dealt over all partitions by
+    a hash of `spread_by`, and only those groups' summaries are repeated.
+    """
+    hot = counted_hot_keys(groups, [key], HOT_GROUP_ROWS).collect()
+    is_hot = F.expr(f"xxhash64({key}) IN ({', '.join(str(row[0]) for row in hot) or 'NULL'})")
+    parts = F.when(is_hot, shuffle_partitions(rows.sparkSession)).otherwise(1)
+    dealt = rows.withColumn("salt", F.pmod(F.hash(spread_by), parts))
+    repeated = groups.withColumn("salt", F.explode(F.sequence(F.lit(0), parts - 1)))
+    return dealt.join(repeated.hint("merge"), [key, "salt"]).drop("salt")
 
 
 def blocks(rows: DataFrame, size: Column, block_size: int) -> list[DataFrame]:

@@ -5,8 +5,8 @@ however large the bucket is, yet no row is ever made for a pair:
 
 1. Exact copies collapse into one text before any bucket is formed.
 2. Every candidate follows the most central text of its buckets. The followers are dealt into
-   task-sized blocks, each with a copy of their leader, and each block is linked up in one task. This
-   takes linear time, and settles small groups as well as huge groups of near copies.
+   task-sized blocks, each with a copy of their leader, and each block is linked up in one task.
+   This takes linear time, and settles small groups as well as huge groups of near copies.
 3. A bucket stays open if its texts lie in several blocks and several classes. Counting who else
    holds each k-mer proves most of them, such as texts that share only boilerplate, to be alone.
 4. The rest are compared block by block with the other classes of their bucket.
@@ -24,7 +24,7 @@ from trendmill.llm.arrays import list_array, owners, struct_array
 from trendmill.llm.frames import join_groups, over_shards, readable, shard_slices, spare_name
 from trendmill.llm.order_minhash import SLACK, Similarity, merge_classes, order_sketches, word_kmers
 from trendmill.models.components import connected_components
-from trendmill.session import written
+from trendmill.session import temporary_tables, written
 
 # A block holds about this many texts, where one of more than _TEXT_KMERS counts as several.
 BLOCK_TEXTS = 128
@@ -72,6 +72,13 @@ def _duplicates(docs: DataFrame, similarity: Similarity, block_texts: int) -> Da
     """Each `doc` that is not the least of its class, with that least one as its `label`."""
     named = docs.where(F.col("doc_id").isNotNull())
     corpus = named.select(F.col("doc_id").cast("long").alias("doc"), readable("text").alias("text"))
+    with temporary_tables(docs.sparkSession):
+        classes = connected_components(written(_links(corpus, similarity, block_texts)))
+    return classes.selectExpr("member AS doc", "root AS label")
+
+
+def _links(corpus: DataFrame, similarity: Similarity, block_texts: int) -> DataFrame:
+    """Edges from a `member` to a lesser `root` that connect all exact and near copies."""
     sketched = written(_sketched(corpus, similarity))
     originals = written(
         sketched.groupBy("digest").agg(
@@ -90,7 +97,7 @@ def _duplicates(docs: DataFrame, similarity: Similarity, block_texts: int) -> Da
         wanted = candidates.select("doc").hint("shuffle_hash")
         texts = written(corpus.join(wanted, "doc", "left_semi").distinct())
         links = links.union(_near_links(candidates, texts, similarity))
-    return connected_components(written(links)).selectExpr("member AS doc", "root AS label")
+    return links
 
 
 def _sketched(corpus: DataFrame, similarity: Similarity) -> DataFrame:
@@ -139,15 +146,15 @@ def _near_links(candidates: DataFrame, texts: DataFrame, similarity: Similarity)
     followers = written(_followers(candidates))
     leaders = followers.select(F.col("block.leader").alias("doc"), "block")
     seats = followers.select("doc", "block").union(leaders).distinct()
-    links = connected_components(_linked(seats.withColumn("label", seats.doc), texts, similarity))
+    moved = _linked(seats.select("*", seats.doc.alias("label"), "block.leader"), texts, similarity)
 
-    labels = links.selectExpr("member AS doc", "root AS label")
+    labels = moved.selectExpr("label AS doc", "merged AS label")
     labelled = followers.join(labels, "doc", "left").withColumn("label", F.coalesce("label", "doc"))
     contested = written(_in_open_buckets(_memberships(candidates.join(labelled, "doc"))))
-    if contested.isEmpty():
-        return links
-    hopeful = written(_hopeful(contested, texts, similarity))
-    return links.union(_linked(_seats_across_classes(hopeful), texts, similarity))
+    if not contested.isEmpty():
+        seats = _seats_across_classes(written(_hopeful(contested, texts, similarity)))
+        moved = moved.union(_linked(seats, texts, similarity))
+    return moved.selectExpr("greatest(label, merged) AS member", "least(label, merged) AS root")
 
 
 def _part(parts: Column | str) -> Column:
@@ -162,7 +169,7 @@ def _followers(candidates: DataFrame) -> DataFrame:
         F.max(F.struct("centrality", "doc")).alias("head"), F.count("*").alias("count")
     )
     led = written(
-        join_groups(members.select("bucket", "doc", "load"), heads, "bucket", "doc")
+        join_groups(members.select("bucket", "doc", "load"), written(heads), "bucket", "doc")
         .groupBy("doc", "load")
         .agg(F.max("head")["doc"].alias("leader"))
     )
@@ -170,20 +177,26 @@ def _followers(candidates: DataFrame) -> DataFrame:
         F.ceil(F.sum("load")).alias("parts"), F.count("*").alias("count")
     )
     block = F.struct("leader", _part("parts").alias("part"))
-    return join_groups(led, followings, "leader", "doc").select("doc", block.alias("block"))
+    sized = join_groups(led, written(followings), "leader", "doc")
+    return sized.select("doc", block.alias("block"))
 
 
 def _linked(seats: DataFrame, texts: DataFrame, similarity: Similarity) -> DataFrame:
-    """Edges between labels, from aligning the texts that are seated in the same `block`."""
+    """Each `label` that is `merged` into another when the texts seated in one `block` are aligned.
+
+    Where the label of the block's `leader` is involved, it prevails. So a huge group has one label
+    in all its blocks, and the edges form shallow stars.
+    """
 
     def link(block: pa.Table) -> pa.Table:
-        labels = block["label"].to_numpy()
+        labels, leader = block["label"].to_numpy(), block["leader"][0].as_py()
         merged = merge_classes(block["text"].combine_chunks(), labels, similarity)
+        merged[np.isin(merged, merged[labels == leader])] = leader
         moved = merged != labels
-        return pa.table({"member": labels[moved], "root": merged[moved]})
+        return pa.table({"label": labels[moved], "merged": merged[moved]})
 
-    seated = seats.join(texts.hint("merge"), "doc").select("block", "label", "text")
-    return written(seated.groupBy("block").applyInArrow(link, "member long, root long"))
+    seated = seats.join(texts.hint("merge"), "doc").select("block", "leader", "label", "text")
+    return written(seated.groupBy("block").applyInArrow(link, "label long, merged long"))
 
 
 def _in_open_buckets(members: DataFrame) -> DataFrame:
@@ -194,7 +207,7 @@ def _in_open_buckets(members: DataFrame) -> DataFrame:
         F.min("length").alias("shortest"),
         F.count("*").alias("count"),
     )
-    still_open = buckets.where("is_open").drop("is_open")
+    still_open = written(buckets.where("is_open").drop("is_open"))
     return join_groups(members.drop("shortest"), still_open, "bucket", "doc").drop("count")
 
 
@@ -254,5 +267,5 @@ def _seats_across_classes(members: DataFrame) -> DataFrame:
         .withColumn("part", part)
         .withColumn("partner", F.explode(F.sequence(F.lit(0), partners - 1)))
         .where("part != partner")
-        .select("doc", "label", block.alias("block"))
+        .select("doc", "label", block.alias("block"), F.col("largest").alias("leader"))
     )
