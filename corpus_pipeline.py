@@ -1,10 +1,12 @@
 """From raw documents to a training mix: quality rules, two kinds of dedup, decontamination, mixing.
 
-Each stage takes (spark, docs, sf_dir), where `sf_dir` is the folder of corpus tables, and returns the
-documents that it keeps. `run` writes each result to the shared folder before the next stage reads it,
-so a lost executor costs at most part of one stage.
+Each stage takes (spark, docs, sf_dir), where `sf_dir` is the folder of corpus tables, and returns
+the documents that it keeps. `run` writes each result to the shared folder before the next stage
+reads it, so a lost executor costs at most part of one stage.
 """
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 
 from trendmill.llm.decontamination import decontaminate
@@ -13,11 +15,11 @@ from trendmill.llm.mixing import with_mixing_profile, with_selection
 from trendmill.llm.near_duplicates import drop_near_duplicates
 from trendmill.llm.quality_rules import drop_rejected, learn_rules
 from trendmill.llm.tables import read_corpus_table
-from trendmill.session import written
+from trendmill.session import build_session, written
 
 
 def apply_quality_rules(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop what the base rules, or rules learned from `labels`, reject: null and empty texts too."""
+    """Drop what the base rules or those learned from `labels` reject, such as null texts."""
     return drop_rejected(docs, learn_rules(docs, read_corpus_table(spark, sf_dir, "labels")))
 
 
@@ -37,7 +39,7 @@ def remove_benchmark_passages(spark: SparkSession, docs: DataFrame, sf_dir: str)
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Draw the mix, adding `n_tokens`, `topic` and `probability`. Wordless texts are never drawn."""
+    """Draw the mix, adding `n_tokens`, `topic` and `probability`. No wordless text is drawn."""
     return with_selection(with_mixing_profile(docs)).where("selected").drop("selected")
 
 
@@ -56,3 +58,15 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     for _, stage in STAGES:
         docs = written(stage(spark, docs, sf_dir))
     return docs
+
+
+def main() -> None:
+    parser = argparse.ArgumentParser(description="Make a training mix from raw documents.")
+    parser.add_argument("tables", help="folder with documents, labels and benchmark as Parquet")
+    parser.add_argument("output", help="new folder for the mix")
+    options = parser.parse_args()
+    run(build_session("corpus_pipeline"), options.tables).write.parquet(options.output)
+
+
+if __name__ == "__main__":
+    main()

@@ -27,7 +27,8 @@ _URLS = [
     *(None, "", "example.net/en/", "://", "x://net/", "http://net", "http://a.NET?q=/en/"),
     *("http://Example.net/en/", "http://example.net/EN/", "http://example.net/en", "http://.net/"),
     *("http://badexample.net/en/", "http://a.b.example.com/de/x#y", "http://example.com//de/"),
-    *("http://É.org/fr/é", "http://example.net:80/en/", "a?b://org/fr/\n", "http://x.com/a://y.net/"),
+    *("http://É.org/fr/é", "http://example.net:80/en/", "a?b://org/fr/\n"),
+    "http://x.com/a://y.net/",
 ]
 
 

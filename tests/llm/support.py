@@ -13,7 +13,7 @@ DOCUMENTS = "doc_id long, text string, lang string, source string, n_chars long"
 LABELS = "doc_id long, quality int"
 BENCHMARK = "item_id long, text string"
 
-ODD_TEXTS = [None, "", " \n\t\n", "x", "\x00 \x0b\x1c \u00a0\u2003", "É é 𝒳 漢字 İ\r\n\r\n", "!!! ???"]
+ODD_TEXTS = [None, "", " \n\t\n", "x", "\x00 \x0b\x1c \u00a0\u2003", "É é 𝒳 漢字 İ\r\n\r\n", "!?"]
 
 
 def words(seed, count):

@@ -23,7 +23,7 @@ STATEMENTS = {
     "CC BY-NC-SA 4.0": ["cc-by-nc-sa"],
     "https://creativecommons.org/licenses/by-sa/4.0/": ["cc-by-sa"],
     "Creative Commons Attribution-NonCommercial-NoDerivatives": ["cc-by-nc-nd"],
-    "Text: CC BY 4.0. Code: ISC licence. Tous droits réservés.": ["cc-by", "isc", "rights-reserved"],
+    "CC BY 4.0. Code: ISC licence. Tous droits réservés.": ["cc-by", "isc", "rights-reserved"],
     "Er kam mit dem Apache, ohne license, by the boost of a gnu.": [],
     "submit license, acc by": [],
     "": [],

@@ -1,8 +1,9 @@
 """Removal of repeated passages, against planted ones and a brute-force search."""
 
 import random
+from itertools import pairwise
 
-from tests.llm.support import DOCUMENTS, by_id, documents, prose, table
+from tests.llm.support import DOCUMENTS, by_id, documents, prose, table, words
 from tests.support import physical_plan, tuples
 from trendmill.llm import line_chunks
 from trendmill.llm.line_chunks import Chunking, drop_repeated_chunks, without_repeated_chunks
@@ -19,11 +20,11 @@ def cleaned(spark, texts):
 
 def test_an_insertion_moves_no_boundary_further_on():
     chunking, passage = Chunking(reach=4), [line.encode() for line in lines("passage", 60)]
-    inner = {span for span in chunking.spans(passage) if span[0] > 4}
+    inner = {span for span in pairwise(chunking.boundaries(passage)) if span[0] > 4}
     assert all(1 <= last - first <= 4 for first, last in inner) and len(inner) > 10
     for shift in range(1, 9):
-        shifted = chunking.spans([line.encode() for line in lines(shift, shift)] + passage)
-        assert inner <= {(first - shift, last - shift) for first, last in shifted}
+        shifted = chunking.boundaries([line.encode() for line in lines(shift, shift)] + passage)
+        assert inner <= {(first - shift, last - shift) for first, last in pairwise(shifted)}
 
 
 def test_passages_of_five_lines_or_more_go_whole_wherever_they_stand(spark):
@@ -36,6 +37,19 @@ def test_passages_of_five_lines_or_more_go_whole_wherever_they_stand(spark):
     assert cleaned(spark, texts) == expected
 
 
+def test_passages_of_over_fifty_words_go_however_few_lines_they_take(spark):
+    rng, texts, expected = random.Random(5), [], []
+    for number in range(150):
+        passage = words(number, 51)
+        cuts = [0, *sorted(rng.sample(range(6, 46, 6), number % 4)), 51]
+        wrapped = [" ".join(passage[start:end]) for start, end in pairwise(cuts)]
+        for copy in range(2):
+            before, after = (lines((number, copy, side), rng.randint(1, 3)) for side in "ab")
+            texts.append("\n".join(before + wrapped + after))
+            expected.append("\n".join(before + after) if copy else texts[-1])
+    assert cleaned(spark, texts) == expected
+
+
 def test_single_short_lines_stay_and_long_ones_go(spark):
     texts = [
         "\n".join([prose(f"{number}a"), shared, prose(f"{number}b", 5)])

@@ -62,7 +62,7 @@ def odd_documents(spark, tmp_path_factory):
 
 @pytest.fixture(scope="module")
 def results(spark, odd_documents, sample_dir):
-    """The results for the odd rows and for none, run side by side as each leaves most cores idle."""
+    """The results for the odd rows and for none, run side by side to keep the cores busy."""
 
     def apply(name, docs):
         rows = STAGES[name](spark, docs, sample_dir) if name in STAGES else OPERATORS[name](docs)

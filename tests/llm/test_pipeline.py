@@ -39,7 +39,7 @@ def test_each_stage_removes_its_planted_cases_and_nothing_else(spark, corpus):
         before, docs = docs, written(stage(spark, docs, corpus))
         assert docs.dtypes == before.dtypes
         old, new = (dict(tuples(rows, "doc_id", "text")) for rows in (before, docs))
-        changes[name] = {number: new.get(number) for number in old if old[number] != new.get(number)}
+        changes[name] = {key: new.get(key) for key in old if old[key] != new.get(key)}
     assert changes == {
         "quality_rules": dict.fromkeys(range(300, 310)),
         "line_dedup": {311: prose("second host", 30)},

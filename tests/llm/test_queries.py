@@ -34,7 +34,7 @@ def test_query_equals_its_sql(spark, request, query, tables):
         queries.benchmark_contamination,
     ],
 )
-def test_scans_read_two_columns_and_cross_to_python_once_without_a_shuffle(spark, sample_dir, query):
+def test_scans_read_two_columns_and_run_python_once_without_a_shuffle(spark, sample_dir, query):
     plan = physical_plan(query(spark, sample_dir))
     assert re.findall("Exchange|Join|ArrowEvalPython|BatchEvalPython", plan) == ["ArrowEvalPython"]
     assert "struct<doc_id:bigint,text:string>" in plan

@@ -66,7 +66,8 @@ class FMIndex:
     def search(self, symbols: np.ndarray, starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
         """For each phrase `symbols[start:start + length]`, the range of index rows that it begins.
 
-        Gives the first rows and the exclusive last rows. A negative symbol stands for an unknown one.
+        Gives the first rows and the exclusive last rows. A negative symbol stands for an unknown
+        one.
         """
         rows = np.repeat([[0], [self._size]], len(starts), axis=1)
         alive, matched = np.arange(len(starts)), 0

@@ -85,11 +85,12 @@ def built_in_signatures() -> list[Signature]:
 def with_licenses(docs: DataFrame, signatures: Sequence[Signature]) -> DataFrame:
     """Add `n_words`, the `detections`, the sorted distinct `licenses` that stand, and a `score`.
 
-    Words are runs of letters, digits and non-ASCII characters, with A to Z in lower case. A detection
-    has a `label`, the number of its `signature`, a `priority`, a `first_word`, an exclusive `end_word`
-    and the flag `suppressed`. It is suppressed if it lies within a longer one, or if it overlaps one
-    that stands and ranks higher: by priority, then by the order of the signatures. The score, from
-    0 to 1, is the confidence of the best that stands. Null and empty texts have no detections.
+    Words are runs of letters, digits and non-ASCII characters, with A to Z in lower case. A
+    detection has a `label`, the number of its `signature`, a `priority`, a `first_word`, an
+    exclusive `end_word` and the flag `suppressed`. It is suppressed if it lies within a longer one,
+    or if it overlaps one that stands and ranks higher: by priority, then by the order of the
+    signatures. The score, from 0 to 1, is the confidence of the best that stands. Null and empty
+    texts have no detections.
     """
     by_keyword = defaultdict(list)
     for number, signature in enumerate(signatures):

@@ -1,7 +1,7 @@
-"""Removes passages of several lines that recur anywhere in a corpus, keeping their first occurrence.
+"""Removes passages of several lines that recur anywhere in a corpus, but for the first time.
 
-Texts are cut into chunks at lines that a rolling hash over the line hashes picks (the winnowing rule
-of Schleimer et al., 2003). The choice depends on nearby lines only, so a passage is cut alike
+Texts are cut into chunks at lines that a rolling hash over the line hashes picks (the winnowing
+rule of Schleimer et al., 2003). The choice depends on nearby lines only, so a passage is cut alike
 wherever it stands. A chunk runs from one boundary line through the next.
 
 1. The digests of all chunks are counted, which shuffles a few bytes per chunk.
@@ -12,7 +12,7 @@ wherever it stands. A chunk runs from one boundary line through the next.
 The texts are shuffled once, by document; steps 2 and 3 both read that shuffle.
 """
 
-from collections.abc import Iterable
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 from itertools import pairwise
 
@@ -39,33 +39,37 @@ _SPAN = "first: int, last: int"
 class Chunking:
     """How texts are cut into chunks.
 
-    Any `reach` consecutive lines hold a boundary. So a chunk has 2 to `reach + 1` lines, and a shared
-    passage of `2 * reach + 1` lines always holds a shared chunk; shorter ones often do. A line of
-    more than `long_line_words` words is also a chunk by itself, being a passage that was not
-    wrapped. Chunks of fewer than `min_bytes` bytes recur by chance, and are left alone.
+    Any `reach` consecutive lines hold a boundary. So a chunk has 2 to `reach + 1` lines, and a
+    shared passage of `2 * reach + 1` lines always holds a shared chunk. Fewer lines are also a
+    chunk as soon as they have more than `long_words` words, so no long passage can slip between
+    boundaries. Chunks of fewer than `min_bytes` bytes recur by chance, and are left alone.
     """
 
     reach: int = 2
-    long_line_words: int = 50
+    long_words: int = 50
     min_bytes: int = 40
 
     def __post_init__(self):
         if self.reach < 1:
             raise ValueError("reach must be positive")
 
-    def spans(self, lines: list[bytes]) -> list[Span]:
-        """The chunks of a text with these non-blank lines."""
+    def boundaries(self, lines: list[bytes]) -> list[int]:
+        """The first and last line, and of every `reach` lines that with the least rolling hash."""
         hashes = [0] * (_ROLLING_LINES - 1) + [xxhash.xxh3_64_intdigest(line) for line in lines]
         rolled = window_hashes(np.array(hashes, np.uint64), _ROLLING_LINES).tolist()
         windows = (range(end - self.reach, end) for end in range(self.reach, len(lines) + 1))
-        boundaries = {min(window, key=rolled.__getitem__) for window in windows}
-        chunks = list(pairwise(sorted(boundaries | {0, max(len(lines) - 1, 0)})))
-        chunks += [(number, number) for number in self._long(lines)]
+        picked = {min(window, key=rolled.__getitem__) for window in windows}
+        return sorted(picked | {0, max(len(lines) - 1, 0)})
+
+    def spans(self, lines: list[bytes]) -> list[Span]:
+        """The chunks of a text with these non-blank lines."""
+        chunks = {*pairwise(self.boundaries(lines)), *self._long_runs(lines)}
         return self._large_enough(lines, chunks)
 
     def with_fringes(self, lines: list[bytes], repeated: list[Span]) -> list[Span]:
         """Repeated chunks, and the pairs of lines as far around them as their passage may run."""
-        unique = set(self._long(lines)) - {first for first, last in repeated if first == last}
+        long_lines = {span for span in self._long_runs(lines) if span[0] == span[1]}
+        unique = {line for line, _ in long_lines.difference(repeated)}
         pairs = {
             (line, line + 1)
             for first, last in repeated
@@ -74,9 +78,17 @@ class Chunking:
         }
         return self._large_enough(lines, {*repeated, *filter(unique.isdisjoint, pairs)})
 
-    def _long(self, lines: list[bytes]) -> list[int]:
-        most = self.long_line_words
-        return [number for number, line in enumerate(lines) if len(line.split(None, most)) > most]
+    def _long_runs(self, lines: list[bytes]) -> Iterator[Span]:
+        """The runs of a few lines that have over `long_words` words, and no line to spare."""
+        counts = [len(line.split(maxsplit=self.long_words)) for line in lines]
+        first = total = 0
+        for last, count in enumerate(counts):
+            total += count
+            if total > self.long_words:
+                while total > self.long_words:
+                    total, first = total - counts[first], first + 1
+                if last - first + 2 <= 2 * self.reach:
+                    yield first - 1, last
 
     def _large_enough(self, lines: list[bytes], spans: Iterable[Span]) -> list[Span]:
         return [
@@ -99,7 +111,7 @@ def without_repeated_chunks(docs: DataFrame, chunking: Chunking = Chunking()) ->
 
 
 def drop_repeated_chunks(docs: DataFrame, chunking: Chunking = Chunking()) -> DataFrame:
-    """Like `without_repeated_chunks`, but adds no column, and drops documents that lose all words."""
+    """Like `without_repeated_chunks`, but adds no column and drops the documents it empties."""
     count = spare_name()
     cleaned = _cleaned(docs, chunking, count)
     return cleaned.where((F.col(count) == 0) | F.col("text").rlike(r"\S")).drop(count)
@@ -123,7 +135,7 @@ def _cleaned(docs: DataFrame, chunking: Chunking, count: str) -> DataFrame:
         .join(repeated, _DOCUMENT, "left")
         .join(firsts, _DOCUMENT, "left")
         .withColumn("cut", _cut(chunking))
-        .select("row.*", F.coalesce("cut.text", "text").alias(text), F.col("cut.lines").alias(count))
+        .selectExpr("row.*", f"coalesce(cut.text, text) AS {text}", f"cut.lines AS {count}")
     )
     return with_text(results, F.col(text), changed=F.col(count) > 0).drop(text)
 

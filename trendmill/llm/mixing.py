@@ -72,8 +72,9 @@ class Calibration(NamedTuple):
 def with_mixing_profile(docs: DataFrame, topics: int = 8) -> DataFrame:
     """Add `n_tokens` and `topic`, for corpora that come without them.
 
-    Tokens are taken to be words. The topic is a hash of the text's most frequent long word, so texts
-    with the same keyword share it; the hash also settles ties. It is null without such a word.
+    Tokens are taken to be words. The topic is a hash of the text's most frequent long word, so
+    texts with the same keyword share it; the hash also settles ties. It is null without such a
+    word.
     """
 
     def profile(texts: pa.Array) -> pa.Array:
@@ -98,7 +99,8 @@ def calibrate(docs: DataFrame, mix: Mix, in_memory_cells: int = IN_MEMORY_CELLS)
     cells = written(_cells(docs, mix))
     n_cells, tokens = cells.agg(F.count("*"), F.sum("tokens")).first()
     if not n_cells:
-        return Calibration(cells.select("cell", "count", F.lit(0.0).alias("probability")), True, 0, 0)
+        nothing = cells.select("cell", "count", F.lit(0.0).alias("probability"))
+        return Calibration(nothing, is_small=True, sweeps=0, gap=0.0)
     budget = mix.token_share * tokens
     quotas = _quotas(cells, mix, budget)
     is_small = n_cells <= in_memory_cells

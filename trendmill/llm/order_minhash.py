@@ -3,8 +3,8 @@
 The sketch is that of Marçais et al., "Locality-sensitive hashing for the edit distance" (2019).
 
 The similarity of two texts is the share of matches among the columns of the best alignment of their
-k-mer sequences: `matches / (n + m - matches)`. While the shared k-mers stand in the same order, this
-is the Jaccard similarity of the k-mers, repeats counted. Reordering a text lowers it.
+k-mer sequences: `matches / (n + m - matches)`. While the shared k-mers stand in the same order,
+this is the Jaccard similarity of the k-mers, repeats counted. Reordering a text lowers it.
 """
 
 from collections.abc import Sequence

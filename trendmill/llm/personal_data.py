@@ -1,7 +1,7 @@
 """Finds and redacts personal data and secrets.
 
-For each kind, a regular expression proposes spans, a validator confirms them, and the words around a
-span raise or lower its score. All patterns take time linear in the text. Nothing is shuffled.
+For each kind, a regular expression proposes spans, a validator confirms them, and the words around
+a span raise or lower its score. All patterns take time linear in the text. Nothing is shuffled.
 """
 
 from collections.abc import Callable, Iterator, Sequence

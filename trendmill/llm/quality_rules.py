@@ -1,8 +1,8 @@
 """Quality rules learned as a decision list, by sequential covering.
 
 The learner follows Cohen, "Fast Effective Rule Induction" (1995). It grows a conjunction of
-thresholds on two thirds of the labelled rows, prunes it on the other third, sets aside the rows that
-it covers, and starts again. The list is emitted as one CASE expression that a person can read.
+thresholds on two thirds of the labelled rows, prunes it on the other third, sets aside the rows
+that it covers, and starts again. The list is emitted as one CASE expression that a person can read.
 """
 
 from collections.abc import Sequence

@@ -63,7 +63,8 @@ def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     docs = _texts(spark, data_dir)
     rules = learn_rules(docs, read_corpus_table(spark, data_dir, "labels"))
     counts = "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"
-    return with_verdicts(docs, rules).select("doc_id", *counts, "base_failed", "kept", "rejected_by")
+    judged = with_verdicts(docs, rules)
+    return judged.select("doc_id", *counts, "base_failed", "kept", "rejected_by")
 
 
 BASE_QUALITY_SQL = r"""

@@ -1,8 +1,8 @@
 """Allows or blocks pages by URL, through a broadcast trie of rules.
 
 The trie runs over a host's labels from right to left, and from any host on over the segments of a
-path, so a lookup costs as much as the URL is long, however many rules there are. A list too large for
-one broadcast is split into several tries, which are consulted one pass after the other.
+path, so a lookup costs as much as the URL is long, however many rules there are. A list too large
+for one broadcast is split into several tries, which are consulted one pass after the other.
 """
 
 import string
@@ -49,10 +49,10 @@ def with_url_verdicts(
     goes on up to `?` or `#`. Both are empty for a null URL or one without `://`.
 
     A rule has a `host`, a `path` and a `verdict`; null counts as empty. It fits its host and all
-    subdomains if the path starts with its own. The longest rule wins, then that with the longer host,
-    then a block. If none fits the URL as written, `rule` is null, and the verdict is that for the
-    plain form of the URL: without user, port or closing dot, and with `/` for an empty path. If no
-    rule fits that either, it is the `default`.
+    subdomains if the path starts with its own. The longest rule wins, then that with the longer
+    host, then a block. If none fits the URL as written, `rule` is null, and the verdict is that for
+    the plain form of the URL: without user, port or closing dot, and with `/` for an empty path. If
+    no rule fits that either, it is the `default`.
     """
     if default not in (ALLOW, BLOCK):
         raise ValueError(f"the default must be {ALLOW!r} or {BLOCK!r}")
