@@ -95,7 +95,8 @@ def test_a_bucketed_table_rewrites_only_the_buckets_that_a_merge_touches(spark,
     publish_history(PriceStore(spark, store.location, buckets=4).prices, history)
     for code, close in [("A", 2), ("B", 3), ("A", 4), ("NEW", 5)]:
         assert merge_bars(store.prices, bars(spark, **{code: [close]})).written == 1
-        assert len(list(Path(store.prices.location, store.prices.manifest().folder).glob("*/*"))) == 1
+        version = Path(store.prices.location, store.prices.manifest().folder)
+        assert len(list(version.glob("month*/bucket*"))) == 1
     expected = [("A", 4), ("B", 3), *((code, 1) for code in "CDEFGHIJKL"), ("NEW", 5)]
     assert closes(store) == expected
 

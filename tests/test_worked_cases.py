@@ -41,7 +41,10 @@ def update(update_id, number, close, hours=0, code="A"):
 
 
 def members(*entries):
-    return [{"snapshot_date": day(n), "stock_code": c, "stock_name": name} for n, c, name in entries]
+    return [
+        {"snapshot_date": day(number), "stock_code": code, "stock_name": name}
+        for number, code, name in entries
+    ]
 
 
 def action(action_id, number, ratio=None, dividend=None, code="A"):
@@ -191,7 +194,7 @@ def test_breadth_counts_null_and_zero_changes_as_neither(run):
 def test_equal_deviations_are_ranked_by_code_and_cut_at_ten(run):
     market = [row for code in "aJIHGFEDCBA" for row in bar_rows(code, [100] * 19 + [120])]
     found = run("deviation_leaders", "place stock_code deviation_pct", daily_price=market)
-    assert found == [(place, code, Decimal("18.8119")) for place, code in enumerate("ABCDEFGHIJ", 1)]
+    assert found == [(n, code, Decimal("18.8119")) for n, code in enumerate("ABCDEFGHIJ", 1)]
 
 
 def test_only_the_snapshot_in_force_counts_and_null_names_are_passed_over(run):
@@ -311,7 +314,8 @@ def test_a_rescue_counts_up_to_the_sixtieth_second_and_each_response_once(run):
         fetched(3, body(stat="BUSY"), 60, endpoint_rank=1),
         fetched(5, "<html>", 1, endpoint_rank=1),
     ]
-    found = run("stream_fallback_matches", "response_id fallback_id wait_micros", raw_payload=landed)
+    columns = "response_id fallback_id wait_micros"
+    found = run("stream_fallback_matches", columns, raw_payload=landed)
     assert found == [(1, None, None), (2, 3, 60_000_000)]
     assert run("stream_fetch_health", raw_payload=landed) == [
         (NOON - timedelta(hours=1), 0, 1, 1, 0, 0, 0, 0),

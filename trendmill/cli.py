@@ -233,7 +233,8 @@ def _stream(spark: SparkSession, options: Options) -> None:
     """Run or resume a streaming job. price-upsert writes to the store named by --history."""
     kind = STREAMS[options.job]
     if kind is PriceUpsert:
-        arguments = [PriceStore.open(spark, options.history or options.output), _relabelling(options)]
+        store = PriceStore.open(spark, options.history or options.output)
+        arguments = [store, _relabelling(options)]
     elif kind in (SignalAlerts, AlertEvents):
         arguments = [options.history, _settings(options)]
     elif options.history:

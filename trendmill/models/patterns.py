@@ -162,8 +162,9 @@ def _search(
         return _nearest_residents(shard[visiting], shard[~visiting], count, reach)
 
     residents = dealt(placed.drop("copy_no"), "stock_code", "residents", "visitors")
+    visits = visits.select("cell", "seeker", "pattern", "radius")
     return (
-        dealt(visits.select("cell", "seeker", "pattern", "radius"), "seeker", "visitors", "residents")
+        dealt(visits, "seeker", "visitors", "residents")
         .unionByName(residents, allowMissingColumns=True)
         .groupBy("cell", "visitors", "residents")
         .applyInPandas(search_shard, "seeker string, neighbour_code string, distance double")

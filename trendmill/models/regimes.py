@@ -66,8 +66,9 @@ class RegimeModel(NamedTuple):
 class RegimeFit:
     """The likeliest model found, and how far it can be trusted.
 
-    `held_out_gain` is its log-likelihood per held-out return less that of a single regime. Unless it
-    is positive, the regimes explain nothing. It is None if there was nothing to fit or to hold out.
+    `held_out_gain` is its log-likelihood per held-out return less that of a single regime. Unless
+    it is positive, the regimes explain nothing. It is None if there was nothing to fit or to hold
+    out.
     """
 
     model: RegimeModel
@@ -160,9 +161,9 @@ def hidden_regimes(bars: DataFrame) -> DataFrame:
     """Fit the model and label every bar. `converged` and `held_out_gain` are those of the fit."""
     series = checkpointed(return_scores(bars))
     fit = fit_regimes(series)
-    return label_regimes(series, fit.model).withColumns(
-        {"converged": F.lit(fit.converged), "held_out_gain": F.lit(fit.held_out_gain).cast("double")}
-    )
+    gain = F.lit(fit.held_out_gain).cast("double")
+    labelled = label_regimes(series, fit.model)
+    return labelled.withColumns({"converged": F.lit(fit.converged), "held_out_gain": gain})
 
 
 def _spread_model(mean: float, variance: float, spread: float, persistence: float) -> RegimeModel:
@@ -237,7 +238,7 @@ def _side_by_side(series: pa.Array) -> tuple[np.ndarray, np.ndarray, list[slice]
 def _forward(
     models: Sequence[RegimeModel], scores: np.ndarray, steps: list[slice]
 ) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """By model, regime and row: the chances, the score's density, and its density over all regimes."""
+    """By model, regime and row: the chances, the score's density, and that over all regimes."""
     drifts, variances, transitions = map(np.array, zip(*models))
     widths = 2 * variances[:, None, None]
     densities = np.exp(-((scores - drifts[:, :, None]) ** 2) / widths) / np.sqrt(np.pi * widths)

@@ -13,17 +13,17 @@ from trendmill.schemas import PRICE
 
 def standing_actions(notices: DataFrame) -> DataFrame:
     """The last notice for each symbol and ex-date. It may be one that withdraws the action."""
-    keyed = notices.dropna(subset=["stock_code", "ex_date"])
-    return first_row(keyed, ["stock_code", "ex_date"], [F.desc("announced_at"), F.desc("action_id")])
+    key = ["stock_code", "ex_date"]
+    return first_row(notices.dropna(subset=key), key, [F.desc("announced_at"), F.desc("action_id")])
 
 
 def with_adjusted_closes(bars: DataFrame, notices: DataFrame) -> DataFrame:
     """Add `adjust_factor`, the product of the factors of all later actions, and `adjusted_close`.
 
     With P the last positive close before the ex-date, an action's factor is
-    `(P - dividend) / (P * ratio)`. It is ignored without such a close, with a ratio or a dividend that
-    makes no sense, or if it lies after the symbol's newest bar. Actions and bars are sorted into one
-    timeline per symbol, so there is no join.
+    `(P - dividend) / (P * ratio)`. It is ignored without such a close, with a ratio or a dividend
+    that makes no sense, or if it lies after the symbol's newest bar. Actions and bars are sorted
+    into one timeline per symbol, so there is no join.
     """
     actions = standing_actions(notices).selectExpr(
         "stock_code",
@@ -35,7 +35,8 @@ def with_adjusted_closes(bars: DataFrame, notices: DataFrame) -> DataFrame:
     past = so_far(symbol.orderBy("trade_date", is_bar))
     future = so_far(symbol.orderBy(F.desc("trade_date"), is_bar.desc()))
     positive_close = F.when(F.col("close_price") > 0, F.col("close_price"))
-    factor = F.expr("""CASE WHEN _has_later_bar AND _ratio > 0 AND _dividend >= 0 AND _dividend < _price
+    factor = F.expr("""CASE
+        WHEN _has_later_bar AND _ratio > 0 AND _dividend >= 0 AND _dividend < _price
         THEN double(_price - _dividend) / double(_price * _ratio) ELSE 1 END""")
     return (
         bars.unionByName(actions, allowMissingColumns=True)
@@ -58,12 +59,13 @@ def adjusted_history(bars: DataFrame, notices: DataFrame) -> DataFrame:
 def backtest(bars: DataFrame, notices: DataFrame) -> DataFrame:
     """Per trading day, the mean of all symbols' accounts when following signals and when holding.
 
-    Each account starts at 1 and grows with the adjusted close; that of the strategy only from the day
-    after a buy through the day of the next sell. Signals come from the stored closes and trends.
-    `peak_share` is the strategy's value over its highest so far.
+    Each account starts at 1 and grows with the adjusted close; that of the strategy only from the
+    day after a buy through the day of the next sell. Signals come from the stored closes and
+    trends. `peak_share` is the strategy's value over its highest so far.
 
-    Each bar gives the amounts by which it moves its accounts. Those are summed per day, and only the
-    calendar of sums passes through one task, so no symbol needs a row on days that it did not trade.
+    Each bar gives the amounts by which it moves its accounts. Those are summed per day, and only
+    the calendar of sums passes through one task, so no symbol needs a row on days that it did not
+    trade.
     """
     symbols_past = so_far(by_date())
     price = F.when(F.col("close_price") > 0, F.col("adjusted_close"))
@@ -82,7 +84,9 @@ def backtest(bars: DataFrame, notices: DataFrame) -> DataFrame:
         .withColumn("held", F.when(F.lag("open").over(by_date()) == 1, F.col("growth")))
         .withColumns({"strategy": account(F.col("held")), "holding": account(F.col("growth"))})
         .select(
-            "trade_date", step("listed", 0), step("open", 0), step("strategy", 1), step("holding", 1)
+            "trade_date",
+            *(step(count, start=0) for count in ("listed", "open")),
+            *(step(value, start=1) for value in ("strategy", "holding")),
         )
     )
     days = steps.groupBy("trade_date").agg(*(F.sum(name).alias(name) for name in steps.columns[1:]))

@@ -1,8 +1,9 @@
 """What each load day's deliveries did to a symbol's signals.
 
 Recomputing a whole history for every load day would multiply it by their number. Instead a task
-replays one symbol's load days in turn, which no window function can, and cuts out for each the stretch
-of closes that its changes reach. The usual operators then find the signals before and after.
+replays one symbol's load days in turn, which no window function can, and cuts out for each the
+stretch of closes that its changes reach. The usual operators then find the signals before and
+after.
 """
 
 import numpy as np

@@ -39,8 +39,9 @@ def first_deliveries(updates: DataFrame) -> DataFrame:
     first = F.min(F.struct(*DELIVERY_ORDER, *BAR_VALUES)).alias("first")
     return (
         updates.where(has_key())
+        .distinct()
         .groupBy(*BAR_KEY)
-        .agg(first, F.count_distinct("update_id").alias("deliveries"))
+        .agg(first, F.count("*").alias("deliveries"))
         .select(*BAR_KEY, "first.*", "deliveries")
         .drop("loaded_at")
     )

@@ -163,7 +163,7 @@ def load_verdicts(responses: DataFrame) -> DataFrame:
     """
     chosen = chosen_responses(responses).withColumn("asked_code", F.col("stock_code"))
     cells = F.posexplode_outer(data_rows(F.col("body"))).alias("row_pos", "cells")
-    rows = _with_stripped_code(chosen).select("load_id", "asked_code", "stock_code", "status", cells)
+    rows = _with_stripped_code(chosen).select("*", cells).drop("body")
     is_month, is_bar = F.zeroifnull("row_pos") == 0, F.size("cells") >= _CELLS_PER_BAR
     sound_bar = F.when(is_bar & F.isnull("fault"), F.struct(*BAR_KEY))
     counts = (

@@ -131,9 +131,9 @@ def fit_trend_settings(prices: DataFrame, max_lookback: int = 10) -> DataFrame:
         .groupBy(*symbol, *_SETTING)
         .agg(F.expr(f"sum(if({agrees}, count, 0))").alias("matched_rows"))
     )
-    return first_row(scores, ["stock_code"], [F.desc("matched_rows"), *_SETTING]).selectExpr(
-        "stock_code", "'MA' || span AS moving_average", *_SETTING[1:], "labelled_rows", "matched_rows"
-    )
+    best = first_row(scores, ["stock_code"], [F.desc("matched_rows"), *_SETTING])
+    setting = "'MA' || span AS moving_average", *_SETTING[1:]
+    return best.selectExpr("stock_code", *setting, "labelled_rows", "matched_rows")
 
 
 def break_length_profile(prices: DataFrame) -> DataFrame:

@@ -12,7 +12,8 @@ from trendmill.sources.tables import read_table
 def split_adjusted_prices(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every close adjusted backwards for splits and dividends, so neither causes false signals."""
     closes = read_table(spark, data_dir, "daily_price").select(*BAR_KEY, "close_price")
-    return adjustments.with_adjusted_closes(closes, read_table(spark, data_dir, "corporate_actions"))
+    notices = read_table(spark, data_dir, "corporate_actions")
+    return adjustments.with_adjusted_closes(closes, notices)
 
 
 SPLIT_ADJUSTED_PRICES_SQL = """
@@ -22,7 +23,8 @@ WITH actions AS (
     FROM corporate_actions ORDER BY announced_at DESC, action_id DESC),
 priced AS (
     SELECT actions.*, max(trade_date) AS newest,
-        arg_max(close_price, trade_date) FILTER (WHERE close_price > 0 AND trade_date < ex_date) AS p
+        arg_max(close_price, trade_date)
+            FILTER (WHERE close_price > 0 AND trade_date < ex_date) AS p
     FROM actions JOIN daily_price ON stock_code = code GROUP BY ALL)
 SELECT stock_code, trade_date, close_price,
     coalesce(product((p - dividend) / (p::DOUBLE * ratio)), 1) AS adjust_factor,
@@ -42,7 +44,8 @@ def portfolio_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
 PORTFOLIO_BACKTEST_SQL = f"""
 WITH trips AS ({SIGNAL_ROUND_TRIPS_SQL}),
 growths AS (
-    SELECT stock_code, trade_date, adjusted_close / lag(adjusted_close) OVER ({sql.BY_DATE}) AS growth,
+    SELECT stock_code, trade_date,
+        adjusted_close / lag(adjusted_close) OVER ({sql.BY_DATE}) AS growth,
         EXISTS (
             FROM trips WHERE trips.stock_code = bars.stock_code AND entry_date < trade_date
                 AND trade_date <= coalesce(exit_date, trade_date)) AS held
@@ -54,8 +57,8 @@ accounts AS (
     CROSS JOIN (SELECT DISTINCT trade_date FROM daily_price)
     LEFT JOIN growths USING (stock_code, trade_date))
 SELECT trade_date,
-    (SELECT count(*) FROM trips
-        WHERE entry_date <= trade_date AND coalesce(exit_date > trade_date, true)) AS open_positions,
+    (SELECT count(*) FROM trips WHERE entry_date <= trade_date
+        AND coalesce(exit_date > trade_date, true)) AS open_positions,
     avg(strategy) AS strategy_value, avg(holding) AS holding_value,
     strategy_value / max(strategy_value) OVER (ORDER BY trade_date) AS peak_share
 FROM accounts GROUP BY trade_date

@@ -35,8 +35,9 @@ LEGACY_PRICES = schema_of(*DAILY_PRICE, **AVERAGE_TYPES)
 
 
 def read_legacy_prices(spark: SparkSession, path: str) -> DataFrame:
-    """A Parquet export of the price table. Case and order of columns are free; Trend is optional."""
-    return conform(spark.read.parquet(path, mergeSchema=True), LEGACY_PRICES, ["trend"], PRICE_NAMES)
+    """A Parquet export of the prices, with columns in any case and order. Trend is optional."""
+    export = spark.read.parquet(path, mergeSchema=True)
+    return conform(export, LEGACY_PRICES, ["trend"], PRICE_NAMES)
 
 
 def read_legacy_constituents(spark: SparkSession, path: str) -> DataFrame:

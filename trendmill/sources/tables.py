@@ -72,11 +72,9 @@ def conform(
     found = {name: present.get(source.lower()) for name, source in wanted.items()}
     if missing := [wanted[name] for name in wanted if not found[name] and name not in optional]:
         raise ValueError(f"required columns are missing: {', '.join(missing)}")
+    kinds = {field.name: field.dataType.simpleString() for field in schema}
     return rows.selectExpr(
-        *(
-            f"CAST({found[field.name] or 'NULL'} AS {field.dataType.simpleString()}) AS {field.name}"
-            for field in schema
-        )
+        *(f"CAST({found[name] or 'NULL'} AS {kind}) AS {name}" for name, kind in kinds.items())
     )
 
 

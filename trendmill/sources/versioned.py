@@ -31,8 +31,9 @@ class Part(NamedTuple):
 class Manifest:
     """A version of a table: the `parts` that it uses, and the folders that it made `obsolete`.
 
-    `folder` holds what the version wrote. `fresh` names the derived columns that agree with the data,
-    and `tag` is the last run that gave itself a name. Version 0 is the table before any write.
+    `folder` holds what the version wrote. `fresh` names the derived columns that agree with the
+    data, and `tag` is the last run that gave itself a name. Version 0 is the table before any
+    write.
     """
 
     number: int = 0
@@ -67,9 +68,10 @@ class Table:
     Until the first version is published it reads as `initial`, or as empty, so existing data can
     be adopted without a copy. Writers may leave out the `optional` columns.
 
-    A `monthly` table has a symbol and a day as its key, and is stored in parts by month and by a hash
-    of the symbol. `buckets` is the number of such hashes from the next whole write on; None keeps it.
-    The methods that return a table narrow it to some parts, to read and publish on their own.
+    A `monthly` table has a symbol and a day as its key, and is stored in parts by month and by a
+    hash of the symbol. `buckets` is the number of such hashes from the next whole write on; None
+    keeps it. The methods that return a table narrow it to some parts, to read and publish on their
+    own.
     """
 
     spark: SparkSession

@@ -106,7 +106,7 @@ def _displaced(choices: DataFrame) -> DataFrame:
 
 
 class FetchHealth(StreamJob):
-    """Keeps hourly counts of responses by endpoint and status. `counted` tells repeats from news."""
+    """Keeps hourly counts of responses by endpoint and status, and a log of those `counted`."""
 
     source = "raw_payload"
 
