@@ -9,7 +9,10 @@ however large the bucket is, yet no row is ever made for a pair:
    This takes linear time, and settles small groups as well as huge groups of near copies.
 3. A bucket stays open if its texts lie in several blocks and several classes. Counting who else
    holds each k-mer proves most of them, such as texts that share only boilerplate, to be alone.
-4. The rest are compared block by block with the other classes of their bucket.
+4. The rest are regrouped by the first k-mer that two similar texts would have to share, taking the
+   group's usual ones last (the prefix filter of Xiao et al., 2008). So copies meet by their edits.
+5. Within those groups, texts are compared block by block with the other classes. Only this step can
+   take more than linear time: when a huge group has very many texts just short of the threshold.
 """
 
 from collections.abc import Iterator
@@ -20,15 +23,23 @@ import xxhash
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from trendmill.llm.arrays import list_array, owners, struct_array
+from trendmill.llm.arrays import bounds_of, list_array, owners, struct_array
 from trendmill.llm.frames import join_groups, over_shards, readable, shard_slices, spare_name
-from trendmill.llm.order_minhash import SLACK, Similarity, merge_classes, order_sketches, word_kmers
+from trendmill.llm.order_minhash import (
+    SLACK,
+    Similarity,
+    kmer_prefix,
+    merge_classes,
+    order_sketches,
+    word_kmers,
+)
 from trendmill.models.components import connected_components
 from trendmill.session import temporary_tables, written
 
 # A block holds about this many texts, where one of more than _TEXT_KMERS counts as several.
 BLOCK_TEXTS = 128
 _TEXT_KMERS = 2_000
+_USUAL_TEXTS = 4
 
 
 def with_duplicate_classes(
@@ -93,11 +104,12 @@ def _links(corpus: DataFrame, similarity: Similarity, block_texts: int) -> DataF
     links = copies.where("doc != original").selectExpr("doc AS member", "original AS root")
 
     candidates = written(_candidates(originals, block_texts))
-    if not candidates.isEmpty():
-        wanted = candidates.select("doc").hint("shuffle_hash")
-        texts = written(corpus.join(wanted, "doc", "left_semi").distinct())
-        links = links.union(_near_links(candidates, texts, similarity))
-    return links
+    if candidates.isEmpty():
+        return links
+    wanted = candidates.select("doc").hint("shuffle_hash")
+    texts = written(corpus.join(wanted, "doc", "left_semi").distinct())
+    near = _merged_labels(candidates, texts, similarity)
+    return links.union(near.selectExpr("greatest(label, merged)", "least(label, merged)"))
 
 
 def _sketched(corpus: DataFrame, similarity: Similarity) -> DataFrame:
@@ -141,8 +153,8 @@ def _candidates(originals: DataFrame, block_texts: int) -> DataFrame:
     )
 
 
-def _near_links(candidates: DataFrame, texts: DataFrame, similarity: Similarity) -> DataFrame:
-    """Edges from a `member` to a lesser `root` that connect all similar candidates."""
+def _merged_labels(candidates: DataFrame, texts: DataFrame, similarity: Similarity) -> DataFrame:
+    """Edges between a `label` and the one it is `merged` into that connect all similar texts."""
     followers = written(_followers(candidates))
     leaders = followers.select(F.col("block.leader").alias("doc"), "block")
     seats = followers.select("doc", "block").union(leaders).distinct()
@@ -150,11 +162,14 @@ def _near_links(candidates: DataFrame, texts: DataFrame, similarity: Similarity)
 
     labels = moved.selectExpr("label AS doc", "merged AS label")
     labelled = followers.join(labels, "doc", "left").withColumn("label", F.coalesce("label", "doc"))
-    contested = written(_in_open_buckets(_memberships(candidates.join(labelled, "doc"))))
-    if not contested.isEmpty():
-        seats = _seats_across_classes(written(_hopeful(contested, texts, similarity)))
-        moved = moved.union(_linked(seats, texts, similarity))
-    return moved.selectExpr("greatest(label, merged) AS member", "least(label, merged) AS root")
+    contested = written(_in_open_buckets(_memberships(written(candidates.join(labelled, "doc")))))
+    if contested.isEmpty():
+        return moved
+    hopeful = written(_hopeful(contested, texts, similarity).join(texts.hint("merge"), "doc"))
+    if hopeful.isEmpty():
+        return moved
+    seats = _seats_across_classes(written(_by_first_kmer(hopeful, similarity)))
+    return moved.union(_linked(seats, texts, similarity))
 
 
 def _part(parts: Column | str) -> Column:
@@ -199,20 +214,24 @@ def _linked(seats: DataFrame, texts: DataFrame, similarity: Similarity) -> DataF
     return written(seated.groupBy("block").applyInArrow(link, "label long, merged long"))
 
 
-def _in_open_buckets(members: DataFrame) -> DataFrame:
-    """The members of buckets that span several blocks and classes, with the `shortest` length."""
+def _in_open_buckets(members: DataFrame, **summaries: Column) -> DataFrame:
+    """The members of buckets that span several blocks and classes, with summaries of the bucket."""
     spans = [F.min(name) != F.max(name) for name in ("label", "block.leader", "block.part")]
     buckets = members.groupBy("bucket").agg(
         (spans[0] & (spans[1] | spans[2])).alias("is_open"),
-        F.min("length").alias("shortest"),
         F.count("*").alias("count"),
+        *(summary.alias(name) for name, summary in summaries.items()),
     )
     still_open = written(buckets.where("is_open").drop("is_open"))
-    return join_groups(members.drop("shortest"), still_open, "bucket", "doc").drop("count")
+    return join_groups(members, still_open, "bucket", "doc").drop("count")
 
 
 def _hopeful(contested: DataFrame, texts: DataFrame, similarity: Similarity) -> DataFrame:
-    """The members that may yet find a partner: enough of their k-mers occur in other texts."""
+    """The members that may yet find a partner, as enough of their k-mers occur in other texts.
+
+    A bucket's `anchor` is the leader of its most central member. A text gets a row for each anchor
+    of its open buckets, with the `shortest` length in those.
+    """
 
     def count_kmers(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for shard in (batch[at] for batch in batches for at in shard_slices(batch["text"])):
@@ -236,7 +255,48 @@ def _hopeful(contested: DataFrame, texts: DataFrame, similarity: Similarity) ->
     counted = contested.join(certain, "doc", "left")
     possible = written(counted.where(matchable >= similarity.threshold * F.col("length")))
     needed = similarity.match_share * (F.col("length") + F.col("shortest"))
-    return _in_open_buckets(possible).where(matchable >= needed)
+    anchor = F.max(F.struct("centrality", "block.leader"))["leader"]
+    return (
+        _in_open_buckets(possible, shortest=F.min("length"), anchor=anchor)
+        .where(matchable >= needed)
+        .groupBy("doc", "anchor", "label", "block", "length", "load", "centrality")
+        .agg(F.min("shortest").alias("shortest"))
+    )
+
+
+def _by_first_kmer(hopeful: DataFrame, similarity: Similarity) -> DataFrame:
+    """The members of finer buckets, one of which holds any two similar texts of an anchor.
+
+    That is so whichever k-mers count as usual. Those of a few central texts keep the buckets small.
+    """
+
+    def prefixes(own_texts: pa.Array, usual_texts: pa.Array, shortest: pa.Array) -> pa.Array:
+        distinct = usual_texts.dictionary_encode()
+        own = word_kmers(own_texts, similarity.kmer_words).labelled_by_text()
+        usual = word_kmers(distinct.dictionary, similarity.kmer_words).labelled_by_text()
+        rows = zip(own, distinct.indices.to_numpy(), shortest.to_numpy())
+        found = (kmer_prefix(kmers, usual[at], least, similarity) for kmers, at, least in rows)
+        kmers, longest = zip(*found)
+        entries = struct_array(kmer=np.concatenate(kmers), longest=np.concatenate(longest))
+        return list_array(entries, bounds_of(list(map(len, kmers))))
+
+    central_texts = (
+        F.max(F.when(_part(F.lit(_USUAL_TEXTS)) == part, F.struct("centrality", "text")))["text"]
+        for part in range(_USUAL_TEXTS)
+    )
+    summaries = F.concat_ws(" ", *central_texts).alias("usual"), F.count("*").alias("count")
+    anchors = written(hopeful.groupBy("anchor").agg(*summaries))
+    schema = "array<struct<kmer: long, longest: long>>"
+    members = written(
+        join_groups(hopeful, anchors, "anchor", "doc")
+        .withColumn("prefix", over_shards(prefixes, schema, "text", "usual", "shortest"))
+        .select("doc", "anchor", "label", "block", "length", "load", F.inline("prefix"))
+        .withColumn("bucket", F.xxhash64("anchor", "kmer"))
+    )
+    # A text of the anchor's class is only needed if one outside that class could match its length.
+    is_outside = F.col("label") != F.col("anchor")
+    opened = _in_open_buckets(members, wanted=F.max(F.when(is_outside, F.col("longest"))))
+    return opened.where(is_outside | (F.col("length") <= F.col("wanted")))
 
 
 def _seats_across_classes(members: DataFrame) -> DataFrame:

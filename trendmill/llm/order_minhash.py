@@ -63,6 +63,9 @@ class Kmers(NamedTuple):
     def of_text(self, number: int) -> slice:
         return slice(self.bounds[number], self.bounds[number + 1])
 
+    def labelled_by_text(self) -> list[np.ndarray]:
+        return np.split(self.labelled, self.bounds[1:-1])
+
 
 def word_kmers(texts: pa.Array, width: int) -> Kmers:
     """The k-mers of lower-cased words. A text of fewer words, or none, is one padded k-mer."""
@@ -104,6 +107,22 @@ def order_sketches(kmers: Kmers, sketches: int, sketch_kmers: int) -> np.ndarray
     return result.view(np.int64)
 
 
+def kmer_prefix(
+    own: np.ndarray, usual: np.ndarray, shortest: int, similarity: Similarity
+) -> tuple[np.ndarray, np.ndarray]:
+    """The labelled k-mers that can be the first which a text shares with a similar one.
+
+    K-mers are ordered by hash, with the `usual` ones last. The later the first shared one comes,
+    the fewer matches remain and the shorter the partner must be. So each is given with the length
+    of its longest possible partner, and the prefix ends where that falls below `shortest`.
+    """
+    ordered = own[np.lexsort((own, np.isin(own, usual, assume_unique=True)))]
+    matches = np.arange(len(own), 0, -1) + SLACK
+    longest = (matches / similarity.match_share).astype(np.int64) - len(own)
+    possible = (longest >= shortest) & (matches >= similarity.threshold * len(own))
+    return ordered[possible].view(np.int64), longest[possible]
+
+
 def aligns(first: Sequence[int], second: Sequence[int], matches: int) -> bool:
     """Whether an alignment of the two sequences has at least that many matches.
 
