@@ -50,3 +50,13 @@ def test_each_stage_removes_its_planted_cases_and_nothing_else(spark, corpus):
     mix = corpus_pipeline.run(spark, corpus)
     assert set(tuples(mix, *docs.columns)) < set(tuples(docs))
     assert mix.count() == pytest.approx(docs.count() / 2, rel=0.2)
+
+
+@pytest.mark.parametrize("name", ["line_dedup", "near_dedup"])
+def test_a_stage_gives_the_same_rows_after_every_shuffle_file_is_lost(spark, corpus, name):
+    docs = read_corpus_table(spark, corpus, "documents")
+    kept = dict(corpus_pipeline.STAGES)[name](spark, docs, corpus)
+    expected = sorted(kept.collect())
+    environment = spark.sparkContext._jsc.sc().env()
+    environment.mapOutputTracker().removeOutputsOnExecutor(environment.executorId())
+    assert sorted(kept.collect()) == expected

@@ -111,7 +111,8 @@ def calibrate(docs: DataFrame, mix: Mix, in_memory_cells: int = IN_MEMORY_CELLS)
             break
     else:
         warnings.warn(f"after {sweeps} sweeps, a marginal is off by {gap:.2%}", stacklevel=2)
-    probability = F.least("factor", F.lit(1.0)).alias("probability")
+    # The last digits would depend on the order in which partitions were summed.
+    probability = F.bround(F.least("factor", F.lit(1.0)), 10).alias("probability")
     return Calibration(raking.cells().select("cell", "count", probability), is_small, sweeps, gap)
 
 
