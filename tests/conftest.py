@@ -4,6 +4,7 @@ import pytest
 from pyspark.sql import SparkSession
 
 from tests import awkward
+from trendmill.session import SETTINGS
 
 
 @pytest.fixture(scope="session")
@@ -15,8 +16,7 @@ def spark(tmp_path_factory):
         .config("spark.driver.memory", "4g")
         .config("spark.driver.extraJavaOptions", f"-Dderby.system.home={scratch}")
         .config("spark.sql.warehouse.dir", str(scratch / "warehouse"))
-        .config("spark.python.sql.dataFrameDebugging.enabled", "false")
-        .config("spark.ui.enabled", "false")
+        .config(map=SETTINGS)
         .config("spark.ui.showConsoleProgress", "false")
         # A zone with daylight saving time shows up any dependence on the session's zone.
         .config("spark.sql.session.timeZone", "America/New_York")

@@ -12,18 +12,21 @@ from pyspark.sql import DataFrame, SparkSession
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
+# What the jobs run best with. No result depends on these.
+SETTINGS = {
+    "spark.ui.enabled": "false",
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # No job adds classes to its session, so all sessions and streams can share generated code.
+    "spark.sql.artifact.isolation.enabled": "false",
+}
+
 # The tables that `written` has made within the innermost `temporary_tables` block.
 _temporary: ContextVar[list[str]] = ContextVar("temporary_tables")
 
 
 def build_session(app_name: str = "trendmill") -> SparkSession:
     """A session for the command line. Master, memory and partitions come from spark-submit."""
-    return (
-        SparkSession.builder.appName(app_name)
-        .config("spark.ui.enabled", "false")
-        .config("spark.python.sql.dataFrameDebugging.enabled", "false")
-        .getOrCreate()
-    )
+    return SparkSession.builder.appName(app_name).config(map=SETTINGS).getOrCreate()
 
 
 def shuffle_partitions(spark: SparkSession) -> int:
