@@ -26,6 +26,7 @@ from trendmill.sources.folders import Manifests
 from trendmill.sources.staged_files import write_staged_files
 from trendmill.sources.store import PriceStore
 from trendmill.sources.tables import conform, read_table
+from trendmill.sources.versioned import Table
 
 
 @pytest.fixture
@@ -72,6 +73,33 @@ def test_a_market_wide_day_reads_a_bounded_past_and_rewrites_one_month(spark, st
     assert_equals_a_recomputation(store)
 
 
+def closes(spark, *bars):
+    rows = spark.createDataFrame(bars, "stock_code string, trade_date date, close_price int")
+    return conform(rows, DAILY_PRICE, DAILY_PRICE.names)
+
+
+def test_a_merge_lists_untouched_months_only_when_its_rows_are_read(spark, store, monkeypatch):
+    publish_history(store.prices, closes(spark, *(("A", day(n), 10) for n in range(700))))
+    scan, listed = Table._scan, set()
+
+    def recording(table, folders, schema):
+        listed.update(folders)
+        return scan(table, folders, schema)
+
+    monkeypatch.setattr(Table, "_scan", recording)
+    first = store.prices.manifest()
+    merge = merge_bars(store.prices, closes(spark, ("A", day(700), 20)))
+    assert listed and listed.isdisjoint({first.folder, first.parts[0].folder})
+    store.prices.clear()
+    assert tuples(merge.rows.groupBy("merge_action").count()) == [("inserted", 1), ("kept", 700)]
+
+
+def test_a_merged_bar_without_a_day_publishes_nothing(spark, store):
+    with pytest.raises(Exception, match="null or repeated key"):
+        merge_bars(store.prices, closes(spark, ("A", day(0), 10), ("A", None, 10)))
+    assert not store.prices.exists()
+
+
 def test_old_corrections_null_closes_and_long_gaps_leave_a_full_recomputation(spark, store):
     rng = random.Random(3)
     closes = [rng.uniform(50, 150) for _ in range(1000)]

@@ -81,6 +81,15 @@ def key_checked(rows: DataFrame, key: Sequence[str]) -> DataFrame:
     rest = key[1:] or key
     in_order = f"PARTITION BY {key[0]} ORDER BY {', '.join(rest)}"
     repeated = " AND ".join(f"lag({name}) OVER ({in_order}) <=> {name}" for name in rest)
+    return _refusing(rows, key, repeated)
+
+
+def null_key_checked(rows: DataFrame, key: Sequence[str]) -> DataFrame:
+    """The rows as they lie, without a shuffle; a null in the key fails the job."""
+    return _refusing(rows, key, repeated="false")
+
+
+def _refusing(rows: DataFrame, key: Sequence[str], repeated: str) -> DataFrame:
     incomplete = " OR ".join(f"{name} IS NULL" for name in key)
     complaint = f"'null or repeated key ' || string(struct({', '.join(key)}))"
     return (

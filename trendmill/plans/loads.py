@@ -4,7 +4,8 @@ import logging
 from dataclasses import dataclass
 from datetime import date
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Observation
+from pyspark.sql import functions as F
 
 from trendmill.arguments import DEFAULT_TREND, MonthRange, TrendSettings
 from trendmill.operators import payloads
@@ -47,13 +48,15 @@ def load_history(
     """
     entries = screen_watchlist(watchlist)
     symbols = snapshot(entries, snapshot_date, source_note)
-    offered = written(payloads.load_offers(responses, months))
-    faulty = store.quarantine("raw_payload", payloads.faults(offered))
-    unusable = store.quarantine("watchlist", entries.where("reason IS NOT NULL"))
-    quarantined = faulty.select("reason").union(unusable.select("reason")).count()
+    offers, unusable = Observation(), Observation()
+    rows, faults = F.count("*").alias("rows"), F.count("fault").alias("faults")
+    offered = written(payloads.load_offers(responses, months).observe(offers, rows, faults))
+    store.quarantine("raw_payload", payloads.faults(offered))
+    store.quarantine("watchlist", entries.where("reason IS NOT NULL").observe(unusable, rows))
+    quarantined = offers.get["faults"] + unusable.get["rows"]
     if strict and quarantined:
         raise LoadRejected(f"{quarantined} rows were quarantined in {store.location}")
-    if offered.where("fault IS NULL").isEmpty():
+    if offers.get["rows"] == offers.get["faults"]:
         raise LoadRejected("the responses hold no bars for the months asked for")
     constituents = merge_snapshot(store, symbols)
     prices = merge_bars(store.prices, payloads.winning_bars(offered))

@@ -7,6 +7,7 @@ labelled under other settings, is recomputed whole once.
 """
 
 import logging
+from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
@@ -35,16 +36,24 @@ FRESH_AVERAGES = "averages"
 # The months that usually hold the rows looked back on. Symbols with too few there get all theirs.
 _NEAR_MONTHS = 13
 
+# What it takes of a former row to tell how its indicators and signals changed.
+_FORMER_INDICATORS = (*BAR_KEY, "close_price", *AVERAGES, "trend")
+
 
 @dataclass(frozen=True)
 class Merge:
-    """A published merge: the table's rows, each with its `merge_action`, and their counts."""
+    """A published merge, with the number of rows that each action befell."""
 
-    rows: DataFrame
+    read_back: Callable[[], DataFrame]
     updated: int
     inserted: int
     kept: int
 
+    @property
+    def rows(self) -> DataFrame:
+        """The table as the merge left it, with `merge_action`. Its files are listed only now."""
+        return self.read_back()
+
     @property
     def written(self) -> int:
         return self.updated + self.inserted
@@ -59,8 +68,10 @@ def _action_counts() -> dict[str, Column]:
 
 def publish_merge(table: Table, merged: DataFrame, **labels) -> Merge:
     """Publish the result of an `upsert` as the whole table. `labels` go to `Table.publish`."""
-    done = table.publish(merged, notes=["merge_action"], tallies=_action_counts(), **labels)
-    return Merge(done.rows, **done.tallies)
+    done = table.publish(
+        merged, notes=["merge_action"], tallies=_action_counts(), is_upserted=True, **labels
+    )
+    return Merge(done.read_back, **done.tallies)
 
 
 @dataclass(frozen=True)
@@ -69,7 +80,8 @@ class Revision:
 
     `rows` are stored prices as they will be, with their `merge_action` and the `former` row as a
     struct. They are the whole table, or else stretches that run to the end of a symbol's history.
-    Rows with `is_context` are there only to be looked back on.
+    Rows with `is_context` are there only to be looked back on. In a whole table, which is rewritten
+    without comparing rows, `former` has only the key, the close and the indicators.
     """
 
     table: Table
@@ -89,13 +101,17 @@ class Revision:
         columns = STORED_PRICES.names
         changed = self.rows.where(~F.struct(*columns).eqNullSafe(F.col("former"))).select(*columns)
         parts = self.table.covering(changed)
-        parts.publish(upsert(parts.read(), changed, BAR_KEY), self.fresh, tag)
+        parts.publish(upsert(parts.read(), changed, BAR_KEY), self.fresh, tag, is_upserted=True)
 
         sent = self.rows.where(F.col("merge_action") != KEPT).select(*BAR_KEY, "merge_action")
         updated, inserted, _ = sent.agg(*_action_counts().values()).first()
-        rows = self.table.read().join(sent, list(BAR_KEY), "left").fillna({"merge_action": KEPT})
-        kept = self.table.manifest().row_count - updated - inserted
-        return Merge(rows.select(*columns, "merge_action"), updated, inserted, kept)
+        manifest = self.table.manifest()
+
+        def read_back() -> DataFrame:
+            rows = self.table.read(manifest.number).join(sent, list(BAR_KEY), "left")
+            return rows.fillna({"merge_action": KEPT}).select(*columns, "merge_action")
+
+        return Merge(read_back, updated, inserted, manifest.row_count - updated - inserted)
 
 
 def revise(
@@ -114,7 +130,8 @@ def revise(
     else:
         bars = written(bars)
         stored = _rows_in_reach(table, bars, settings)
-    remembered = stored.withColumn("former", F.struct(*STORED_PRICES.names))
+    former = _FORMER_INDICATORS if is_whole else STORED_PRICES.names
+    remembered = stored.withColumn("former", F.struct(*former))
     rows = with_moving_averages(upsert(remembered, bars, BAR_KEY, SENIORITY))
     if is_whole:
         rows = with_trend(rows, settings) if settings else rows

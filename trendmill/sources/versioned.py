@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from trendmill.arguments import checked_code
-from trendmill.operators.keyed import for_symbol, key_checked
+from trendmill.operators.keyed import for_symbol, key_checked, null_key_checked
 from trendmill.schemas import schema_of
 from trendmill.sources.folders import Manifests, folder_name
 from trendmill.sources.tables import conform, empty_table
@@ -51,11 +51,16 @@ class Manifest:
 
 
 class Publication(NamedTuple):
-    """The rows of a write as read back, and the tallies that were taken while writing them."""
+    """A finished write, with the tallies that were taken during it."""
 
-    rows: DataFrame
+    read_back: Callable[[], DataFrame]
     tallies: dict[str, int]
 
+    @property
+    def rows(self) -> DataFrame:
+        """The rows as stored. Their files are listed only now."""
+        return self.read_back()
+
 
 def month_of(day: Column | str) -> Column:
     return F.year(day) * 100 + F.month(day)
@@ -146,18 +151,21 @@ class Table:
         tag: str = "",
         notes: Sequence[str] = (),
         tallies: Mapping[str, Column] | None = None,
+        is_upserted: bool = False,
     ) -> Publication:
         """Make `rows` the content of the table, or of the parts that it was narrowed to.
 
         A null or repeated key, or a value that doesn't fit its column, fails the write and leaves
         the table as it was. `notes` are extra columns that only the returned rows have.
+        `is_upserted` spares the search for repeated keys, of which `upsert` leaves none.
         """
         previous = self.manifest()
         is_partial = self.narrowed_by and previous.parts
         buckets = previous.buckets if is_partial else self.buckets or previous.buckets
         schema = schema_of(*self.schema, *(rows.schema[name] for name in notes))
         place, tallies = self._place(buckets), tallies or {}
-        rows = key_checked(conform(rows, schema, self.optional), self.key).withColumns(place)
+        checked = null_key_checked if is_upserted else key_checked
+        rows = checked(conform(rows, schema, self.optional), self.key).withColumns(place)
         if self.monthly:
             rows = rows.hint("rebalance", *place)
         seen, folder = Observation(), folder_name(previous.number + 1)
@@ -187,7 +195,8 @@ class Table:
             tag=tag or previous.tag,
         )
         Manifests(self.spark, self.location).add(manifest.number, asdict(manifest))
-        return Publication(self._scan([folder], schema), {name: figures[name] for name in tallies})
+        taken = {name: figures[name] for name in tallies}
+        return Publication(lambda: self._scan([folder], schema), taken)
 
     def clear(self) -> None:
         """Publish an empty version."""
