@@ -10,7 +10,7 @@ from tests.llm.support import DOCUMENTS, by_id, documents, prose, table, words
 from tests.support import tuples
 from trendmill.llm import near_duplicates, order_minhash
 from trendmill.llm.near_duplicates import drop_near_duplicates, with_duplicate_classes
-from trendmill.llm.order_minhash import aligns, order_sketches, word_kmers
+from trendmill.llm.order_minhash import aligns, order_sketches, shared_with_later, word_kmers
 from trendmill.llm.tables import read_corpus_table
 
 
@@ -73,6 +73,16 @@ def test_sketches_agree_as_theory_says_and_feel_order_and_repeats():
     assert reordered < 0.15 and repeated < 0.01
 
 
+@pytest.mark.parametrize("count", [1, 2, 63, 300])
+def test_shared_kmers_are_counted_exactly_be_they_frequent_or_rare(count):
+    rng = random.Random(count)
+    texts = [edited(rng, words("crowd", 90) * 2, 5) + words(n // 3, n % 12) for n in range(count)]
+    kmers = word_kmers(pa.array([*map(" ".join, texts[1:]), ""]), 5)
+    sets = [set(own.tolist()) for own in kmers.labelled_by_text()]
+    counted = [shared for later in shared_with_later(kmers) for shared in later]
+    assert counted == [len(one & other) for one, other in combinations(sets, 2)]
+
+
 def test_the_threshold_is_exact_and_order_matters(spark):
     text, other = words("one", 104), words("other", 104)
     texts = [text, text[:84], other, other[:83], other[52:] + other[:52]]

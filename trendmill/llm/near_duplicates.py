@@ -37,8 +37,8 @@ from trendmill.models.components import connected_components
 from trendmill.session import temporary_tables, written
 
 # A block holds about this many texts, where one of more than _TEXT_KMERS counts as several.
-BLOCK_TEXTS = 128
-_TEXT_KMERS = 2_000
+BLOCK_TEXTS = 1_024
+_TEXT_KMERS = 250
 _USUAL_TEXTS = 4
 
 

@@ -7,7 +7,7 @@ k-mer sequences: `matches / (n + m - matches)`. While the shared k-mers stand in
 this is the Jaccard similarity of the k-mers, repeats counted. Reordering a text lowers it.
 """
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 from typing import NamedTuple
 
@@ -149,6 +149,32 @@ def aligns(first: Sequence[int], second: Sequence[int], matches: int) -> bool:
     return sum(carries) >= matches
 
 
+def shared_with_later(kmers: Kmers) -> Iterator[np.ndarray]:
+    """For each text but the last, how many labelled k-mers it shares with each later text.
+
+    K-mers that many texts hold are compared 64 at a time, as bits. Those that fewer than one in 64
+    hold are looked up one by one instead, so the bits take no more room than the k-mers themselves.
+    """
+    n_texts, owner = len(kmers.bounds) - 1, owners(kmers.bounds)
+    _, ids, holders = np.unique(kmers.labelled, return_inverse=True, return_counts=True)
+    is_frequent = holders > max(n_texts // 64, 1)
+    frequent, rare = is_frequent[ids], ((holders > 1) & ~is_frequent)[ids]
+    word, bit = np.divmod(np.cumsum(is_frequent)[ids[frequent]], 64)
+    bits = np.zeros((is_frequent.sum() // 64 + 1, n_texts), np.uint64)
+    np.add.at(bits, (word, owner[frequent]), np.uint64(1) << bit.astype(np.uint64))
+    rare_ids, rare_owners = ids[rare], owner[rare]
+    rare_bounds = np.searchsorted(rare_owners, np.arange(n_texts))
+    last_holder = np.full(len(holders), -1)
+    for one in range(n_texts - 1):
+        shared = np.bitwise_count(bits[:, one + 1 :] & bits[:, [one]]).sum(axis=0, dtype=np.int64)
+        start, end = rare_bounds[one : one + 2]
+        if start < end:
+            last_holder[rare_ids[start:end]] = one
+            sharers = rare_owners[end:][last_holder[rare_ids[end:]] == one]
+            shared += np.bincount(sharers, minlength=n_texts)[one + 1 :]
+        yield shared
+
+
 def merge_classes(texts: pa.Array, classes: np.ndarray, similarity: Similarity) -> np.ndarray:
     """Merge the classes of every two similar texts of a task-sized block, under the least label.
 
@@ -156,19 +182,13 @@ def merge_classes(texts: pa.Array, classes: np.ndarray, similarity: Similarity)
     """
     kmers = word_kmers(texts, similarity.kmer_words)
     lengths, classes = np.diff(kmers.bounds), classes.copy()
-    _, kmer_ids, holders = np.unique(kmers.labelled, return_inverse=True, return_counts=True)
-    is_shared = holders[kmer_ids] > 1
-    shared_ids, sharers = kmer_ids[is_shared], owners(kmers.bounds)[is_shared]
-    for one in range(len(texts) - 1):
-        if (classes[one + 1 :] == classes[one]).all():
+    for one, shared in enumerate(shared_with_later(kmers)):
+        is_apart = classes[one + 1 :] != classes[one]
+        if not is_apart.any():
             break
-        is_own = np.zeros(len(holders), bool)
-        is_own[kmer_ids[kmers.of_text(one)]] = True
-        later = slice(np.searchsorted(sharers, one + 1), None)
-        common = np.bincount(sharers[later][is_own[shared_ids[later]]], minlength=len(texts))
         needed = np.ceil(similarity.match_share * (lengths + lengths[one]) - SLACK).astype(int)
         own = kmers.plain[kmers.of_text(one)].tolist()
-        for other in np.flatnonzero((common >= needed) & (classes != classes[one])):
+        for other in one + 1 + np.flatnonzero(is_apart & (shared >= needed[one + 1 :])):
             low, high = sorted((classes[one], classes[other]))
             theirs = kmers.plain[kmers.of_text(other)]
             if low != high and aligns(own, theirs.tolist(), int(needed[other])):
