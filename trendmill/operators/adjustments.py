@@ -3,12 +3,15 @@
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from trendmill.functions.series import before, by_date, so_far, whole
+from trendmill.arguments import DEFAULT_TREND, TrendSettings
+from trendmill.functions.columns import record
+from trendmill.functions.series import before, by_date, series_sql, so_far, whole
 from trendmill.operators.averages import with_ma20
 from trendmill.operators.keyed import first_row
 from trendmill.operators.outcomes import is_buy
-from trendmill.operators.signals import with_leading_signal
-from trendmill.schemas import PRICE
+from trendmill.operators.signals import all_signals, with_leading_signal
+from trendmill.operators.trend import with_indicators
+from trendmill.schemas import BAR_KEY, PRICE, SIGNAL_KEY
 
 
 def standing_actions(notices: DataFrame) -> DataFrame:
@@ -52,8 +55,34 @@ def with_adjusted_closes(bars: DataFrame, notices: DataFrame) -> DataFrame:
 def adjusted_history(bars: DataFrame, notices: DataFrame) -> DataFrame:
     """The bars with their adjusted close, in cents, as input for averages, trends and detectors."""
     adjusted = with_adjusted_closes(bars, notices)
-    in_cents = F.bround("adjusted_close", 2).try_cast(PRICE)
-    return adjusted.withColumn("close_price", in_cents).select(*bars.columns)
+    return adjusted.withColumn("close_price", _adjusted_price()).select(*bars.columns)
+
+
+def _adjusted_price() -> Column:
+    return F.bround("adjusted_close", 2).try_cast(PRICE)
+
+
+def adjusted_signals(
+    bars: DataFrame, notices: DataFrame, settings: TrendSettings = DEFAULT_TREND
+) -> DataFrame:
+    """Each signal of the stored or the adjusted closes, with the close of each that gives it.
+
+    `adjustment` says whether adjusting `confirmed`, `removed` or `added` the signal. Averages and
+    trends are computed for both series, within the one shuffle by symbol that adjusts the closes.
+    """
+    versions = F.array(
+        record(is_adjusted=False, close_price=F.col("close_price")),
+        record(is_adjusted=True, close_price=_adjusted_price()),
+    )
+    closes = with_adjusted_closes(bars, notices).select(*BAR_KEY, F.inline(versions))
+    series, is_adjusted = series_sql("is_adjusted"), F.col("is_adjusted")
+    signals = all_signals(with_indicators(closes, settings, [20], series), series)
+    adjustment = F.when(F.every(is_adjusted), "added").when(F.every(~is_adjusted), "removed")
+    return signals.groupBy(*SIGNAL_KEY).agg(
+        F.max(F.when(~is_adjusted, F.col("close_price"))).alias("close_price"),
+        F.max(F.when(is_adjusted, F.col("close_price"))).alias("adjusted_close"),
+        adjustment.otherwise("confirmed").alias("adjustment"),
+    )
 
 
 def backtest(bars: DataFrame, notices: DataFrame) -> DataFrame:

@@ -35,6 +35,12 @@ GROUP BY stock_code, trade_date, close_price
 """
 
 
+def adjusted_signals(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which signals still stand after adjusting for splits and dividends, and which come or go."""
+    closes = read_table(spark, data_dir, "daily_price").select(*BAR_KEY, "close_price")
+    return adjustments.adjusted_signals(closes, read_table(spark, data_dir, "corporate_actions"))
+
+
 def portfolio_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Day by day, what following all signals would have earned against holding every symbol."""
     bars = read_table(spark, data_dir, "daily_price").select(*BAR_KEY, "close_price", "trend")
