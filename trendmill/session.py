@@ -16,8 +16,6 @@ CHECKPOINT_SETTING = "spark.checkpoint.dir"
 SETTINGS = {
     "spark.ui.enabled": "false",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
-    # No job adds classes to its session, so all sessions and streams can share generated code.
-    "spark.sql.artifact.isolation.enabled": "false",
 }
 
 # The tables that `written` has made within the innermost `temporary_tables` block.
