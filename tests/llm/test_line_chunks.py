@@ -3,6 +3,8 @@
 import random
 from itertools import pairwise
 
+import pytest
+
 from tests.llm.support import DOCUMENTS, by_id, documents, prose, table, words
 from tests.support import physical_plan, tuples
 from trendmill.llm import line_chunks
@@ -18,6 +20,19 @@ def cleaned(spark, texts):
     return by_id(without_repeated_chunks(documents(spark, texts)), "text")
 
 
+def assert_second_copies_go_whole(spark, passages):
+    rng, texts, expected = random.Random(6), [], []
+    for number, passage in enumerate(passages):
+        for copy in range(2):
+            before, after = (
+                [prose(f"{number}/{copy}/{side}/{n}", rng.choice([2, 8, 60])) for n in range(count)]
+                for side, count in enumerate(rng.choices(range(5), k=2))
+            )
+            texts.append("\n".join(before + passage + after))
+            expected.append("\n".join(before + after) if copy else texts[-1])
+    assert cleaned(spark, texts) == expected
+
+
 def test_an_insertion_moves_no_boundary_further_on():
     chunking, passage = Chunking(reach=4), [line.encode() for line in lines("passage", 60)]
     inner = {span for span in pairwise(chunking.boundaries(passage)) if span[0] > 4}
@@ -50,6 +65,29 @@ def test_passages_of_over_fifty_words_go_however_few_lines_they_take(spark):
     assert cleaned(spark, texts) == expected
 
 
+@pytest.mark.parametrize("width", [5, 13, 14, 19])
+def test_passages_of_sixty_two_word_lines_go_whole(spark, width):
+    menus = [[f"{menu} {item}".ljust(width, "x") for item in range(60)] for menu in range(20)]
+    assert_second_copies_go_whole(spark, menus)
+
+
+def test_short_lines_at_either_end_of_a_passage_go_with_it(spark):
+    passages = []
+    for number in range(100):
+        head, tail = divmod(number, 10)
+        short = [f"{number}/{n}" for n in range(head + tail)]
+        passages.append([*short[:head], prose(number, 51 - len(short)), *short[head:]])
+    assert_second_copies_go_whole(spark, passages)
+
+
+def test_five_short_lines_go_from_forty_bytes_on(spark):
+    passages = [[f"{number:06}/{n}" for n in range(5)] for number in range(50)]
+    assert_second_copies_go_whole(spark, passages)
+    too_small = "\n".join(passages[0])[:-1]
+    texts = [too_small, too_small, *(f"{prose(n)}\n{too_small}\n{prose(n + 2)}" for n in range(2))]
+    assert cleaned(spark, texts) == texts
+
+
 def test_single_short_lines_stay_and_long_ones_go(spark):
     texts = [
         "\n".join([prose(f"{number}a"), shared, prose(f"{number}b", 5)])

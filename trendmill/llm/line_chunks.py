@@ -2,7 +2,8 @@
 
 Texts are cut into chunks at lines that a rolling hash over the line hashes picks (the winnowing
 rule of Schleimer et al., 2003). The choice depends on nearby lines only, so a passage is cut alike
-wherever it stands. A chunk runs from one boundary line through the next.
+wherever it stands. A chunk runs from one boundary line through the next, and further where the
+lines are short.
 
 1. The digests of all chunks are counted, which shuffles a few bytes per chunk.
 2. Chunks with a repeated digest are fetched, together with the pairs of lines in and around them,
@@ -12,9 +13,10 @@ wherever it stands. A chunk runs from one boundary line through the next.
 The texts are shuffled once, by document; steps 2 and 3 both read that shuffle.
 """
 
+from bisect import bisect_left, bisect_right
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
-from itertools import pairwise
+from itertools import accumulate, pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -42,7 +44,11 @@ class Chunking:
     Any `reach` consecutive lines hold a boundary. So a chunk has 2 to `reach + 1` lines, and a
     shared passage of `2 * reach + 1` lines always holds a shared chunk. Fewer lines are also a
     chunk as soon as they have more than `long_words` words, so no long passage can slip between
-    boundaries. Chunks of fewer than `min_bytes` bytes recur by chance, and are left alone.
+    boundaries.
+
+    Fewer than `min_bytes` bytes, not counting line feeds, recur by chance. So every chunk and every
+    pair of lines that is smaller takes in neighbouring lines until it is a chunk of that size. A
+    passage is too small to be found only if all its lines together are.
     """
 
     reach: int = 2
@@ -64,7 +70,7 @@ class Chunking:
     def spans(self, lines: list[bytes]) -> list[Span]:
         """The chunks of a text with these non-blank lines."""
         chunks = {*pairwise(self.boundaries(lines)), *self._long_runs(lines)}
-        return self._large_enough(lines, chunks)
+        return sorted(self._grown(lines, chunks.union(self._small_pairs(lines))))
 
     def with_fringes(self, lines: list[bytes], repeated: list[Span]) -> list[Span]:
         """Repeated chunks, and the pairs of lines as far around them as their passage may run."""
@@ -76,7 +82,7 @@ class Chunking:
             for line in range(max(first - 2 * self.reach, 0), last + 2 * self.reach)
             if line + 1 < len(lines)
         }
-        return self._large_enough(lines, {*repeated, *filter(unique.isdisjoint, pairs)})
+        return sorted({*repeated, *filter(unique.isdisjoint, self._grown(lines, pairs))})
 
     def _long_runs(self, lines: list[bytes]) -> Iterator[Span]:
         """The runs of a few lines that have over `long_words` words, and no line to spare."""
@@ -90,12 +96,28 @@ class Chunking:
                 if last - first + 2 <= 2 * self.reach:
                     yield first - 1, last
 
-    def _large_enough(self, lines: list[bytes], spans: Iterable[Span]) -> list[Span]:
-        return [
-            (first, last)
-            for first, last in sorted(spans)
-            if sum(map(len, lines[first : last + 1])) >= self.min_bytes
-        ]
+    def _small_pairs(self, lines: list[bytes]) -> Iterator[Span]:
+        """Pairs under `min_bytes`: grown from boundaries only, chunks may overrun their passage."""
+        for first, (line, following) in enumerate(pairwise(lines)):
+            if len(line) + len(following) < self.min_bytes:
+                yield first, first + 1
+
+    def _grown(self, lines: list[bytes], spans: Iterable[Span]) -> set[Span]:
+        """The spans, with each small one grown to `min_bytes` once forwards and once backwards.
+
+        Near either end of a shared passage, only one of the two stays within it.
+        """
+        offsets = [0, *accumulate(map(len, lines))]
+        grown = set()
+        for first, last in spans:
+            if offsets[last + 1] - offsets[first] >= self.min_bytes:
+                grown.add((first, last))
+                continue
+            if (end := offsets[first] + self.min_bytes) <= offsets[-1]:
+                grown.add((first, bisect_left(offsets, end) - 1))
+            if (start := offsets[last + 1] - self.min_bytes) >= 0:
+                grown.add((bisect_right(offsets, start) - 1, last))
+        return grown
 
 
 def without_repeated_chunks(docs: DataFrame, chunking: Chunking = Chunking()) -> DataFrame:
