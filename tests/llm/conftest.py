@@ -41,6 +41,7 @@ def awkward_corpus(tmp_path_factory):
         "labels": ("doc_id quality", [(0, 0), (1, None), (9, 1), (10, 1), (11, 1), (999, 0)]),
         "benchmark": ("item_id text", _ITEMS),
         "pages": ("page_id url", list(enumerate(_URLS))),
+        "conversations": ("conv_id turn role text", [(0, 0, "user", "A made-up turn.")]),
     }
     for name, (columns, rows) in tables.items():
         content = pa.table(dict(zip(columns.split(), map(list, zip(*rows)))))

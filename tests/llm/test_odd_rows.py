@@ -8,8 +8,10 @@ from pyspark.sql import functions as F
 import corpus_pipeline
 from tests.llm.support import DOCUMENTS, ODD_TEXTS, document_rows, prose, table
 from trendmill.llm.decontamination import with_contamination
+from trendmill.llm.fill_in_middle import with_infilling
 from trendmill.llm.licenses import built_in_signatures, with_licenses
 from trendmill.llm.line_chunks import without_repeated_chunks
+from trendmill.llm.main_text import with_main_text
 from trendmill.llm.mixing import with_mixing_profile, with_selection
 from trendmill.llm.near_duplicates import with_duplicate_classes
 from trendmill.llm.personal_data import redact, with_personal_data
@@ -21,7 +23,7 @@ from trendmill.llm.url_filter import rule_table, with_url_verdicts
 
 # Names that the operators use in their own tables or in their results, and awkward ones.
 WORKING_NAMES = "doc version row count bucket digest label cell spans first a.b `".split()
-RESULT_NAMES = "n_words score kept class_id n_tokens probability host item_ids".split()
+RESULT_NAMES = "n_words score kept class_id n_tokens probability host item_ids form output".split()
 
 
 def labels_of(docs):
@@ -43,6 +45,8 @@ OPERATORS = {
     "urls": lambda docs: with_url_verdicts(docs, rule_table(docs.sparkSession, URL_RULES)),
     "contamination": lambda docs: with_contamination(docs, items_of(docs)),
     "classes": with_duplicate_classes,
+    "infilling": with_infilling,
+    "main text": lambda docs: with_main_text(docs.withColumn("html", F.col("text"))),
 }
 STAGES = dict(corpus_pipeline.STAGES)
 

@@ -32,6 +32,7 @@ def test_query_equals_its_sql(spark, request, query, tables):
         queries.license_scan,
         queries.quality_scores,
         queries.benchmark_contamination,
+        queries.fill_in_middle,
     ],
 )
 def test_scans_read_two_columns_and_run_python_once_without_a_shuffle(spark, sample_dir, query):

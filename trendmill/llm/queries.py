@@ -7,8 +7,10 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from trendmill.llm.decontamination import with_contamination
+from trendmill.llm.fill_in_middle import restored, with_infilling
 from trendmill.llm.licenses import Signature, built_in_signatures, with_licenses
 from trendmill.llm.line_chunks import without_repeated_chunks
+from trendmill.llm.main_text import with_main_text
 from trendmill.llm.mixing import with_mixing_profile, with_selection
 from trendmill.llm.near_duplicates import with_duplicate_classes
 from trendmill.llm.personal_data import BASE_RECOGNIZERS, with_personal_data
@@ -235,3 +237,22 @@ def near_duplicate_classes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's class of exact and near copies, named by the one of them that is kept."""
     classed = with_duplicate_classes(_texts(spark, data_dir))
     return classed.selectExpr("doc_id", "class_id", "doc_id <=> class_id AS kept")
+
+
+def fill_in_middle(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's cuts and form, with digests of its output and of the restored text."""
+    return with_infilling(_texts(spark, data_dir)).select(
+        "doc_id",
+        F.col("n_units").alias("n"),
+        "form",
+        "prefix_chars",
+        "middle_chars",
+        F.sha2("output", 256).alias("output_sha256"),
+        F.sha2(restored("output", "form"), 256).alias("restored_sha256"),
+    )
+
+
+def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each page's article as plain text, without the menus, adverts and comments around it."""
+    pages = read_corpus_table(spark, data_dir, "pages")
+    return with_main_text(pages).select("page_id", "url", "text", "n_chars")

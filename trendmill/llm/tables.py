@@ -1,14 +1,15 @@
 """The corpus tables.
 
 `documents` has doc_id, text, lang, source and n_chars. `labels` has doc_id and quality, `benchmark`
-has item_id and text, and `pages` has page_id and url. Each may have further columns.
+has item_id and text, `pages` has page_id, url and html, and `conversations` has conv_id, turn, role
+and text. Each may have further columns.
 """
 
 from pyspark.sql import DataFrame, SparkSession
 
 from trendmill.sources.tables import table_path
 
-CORPUS_TABLES = ("documents", "labels", "benchmark", "pages")
+CORPUS_TABLES = ("documents", "labels", "benchmark", "pages", "conversations")
 
 
 def read_corpus_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
