@@ -21,7 +21,7 @@ from trendmill.llm.words import text_bytes
 
 PATTERNS = {"character": "(?s).", "token": "[A-Za-z]+|[^A-Za-z]", "line": "[^\n]*\n|[^\n]+"}
 
-# The letters' neighbours in ASCII, and characters whose UTF-8 bytes differ from a letter in one bit.
+# The letters' neighbours in ASCII, and characters whose UTF-8 bytes are one bit from a letter.
 EDGES = "@AZ[`az{\n\x0b\x00\x7fÁÚáúኊ𝒳"
 
 

@@ -61,8 +61,9 @@ def test_the_article_comes_out_whole_and_alone(layout):
 
 def test_an_article_in_sections_keeps_those_that_reach_the_threshold():
     blocks = [prose(number, 70) for number in range(7)]
-    sections = f"<div>{paragraphs(blocks[:4])}</div><h2>Next</h2><div>{paragraphs(blocks[4:])}</div>"
-    page = f"<div>{menu(0)}</div><div><h1>Title</h1>{sections}</div><div>{menu(9)}<p>Fine print</div>"
+    first, second = (f"<div>{paragraphs(own)}</div>" for own in (blocks[:4], blocks[4:]))
+    article = f"<div><h1>Title</h1>{first}<h2>Next</h2>{second}</div>"
+    page = f"<div>{menu(0)}</div>{article}<div>{menu(9)}<p>Fine print</div>"
     assert main_text(page) == "\n\n".join(["Title", *blocks[:4], "Next", *blocks[4:]])
 
 
@@ -74,12 +75,12 @@ def test_an_article_in_sections_keeps_those_that_reach_the_threshold():
         ("<nav>only a menu</nav>", ""),
         ("<p>a &amp;amp; b&nbsp;&#233;&#x1D4B3; &lt;i&gt; 1 < 2", "a &amp; b é𝒳 <i> 1 < 2"),
         (f"<p>&#{'0' * 5000}65; &#{'9' * 5000};", "A �"),
-        ("<P>un<B>broken</b> <a href='x>y'>link</a><br>on<br> <br>anew", "unbroken link on\n\nanew"),
+        ("<P>un<B>broken</b> <a href='x>y'>link</a><br>on<br> <br>new", "unbroken link on\n\nnew"),
         ("<div><p><b>one<br><p>two</i></span><p>three</b></div>", "one\n\ntwo\n\nthree"),
         ("<title>t</title><script>a='</p>x'</SCRIPT ><!-- <p>c --><style>p{}</style>b", "b"),
         ("<p>a<span hidden>x</span><i style='display: none'>y</i><i title='is hidden '>b", "ab"),
         ("<div>before<p>within</p>after</div>", "before\n\nwithin\n\nafter"),
-        ("<ul><li>one<ul><li>inner</ul><li>two and some more</ul>", "one\n\ninner\n\ntwo and some more"),
+        ("<ul><li>one<ul><li>inner</ul><li>two and more</ul>", "one\n\ninner\n\ntwo and more"),
         ("<p>kept<script>never closed<p>lost", "kept"),
         ('<p>kept<a href="never closed<p>lost', "kept"),
     ],
@@ -125,7 +126,7 @@ def test_any_soup_of_markup_gives_tidy_text(pieces):
     assert not text or all(block == " ".join(block.split()) != "" for block in text.split("\n\n"))
 
 
-@pytest.mark.parametrize("piece", ["<div>", "<b>", "</i>", "<ul><li>", "<a <", "<!--x-->", "<i a= >"])
+@pytest.mark.parametrize("piece", ["<div>", "<b>", "</i>", "<ul><li>", "<a <", "<!---->", "<i a=>"])
 def test_very_deep_or_broken_pages_are_read_to_the_end(piece):
     assert main_text(piece * 50_000 + "<hr>the end") == "the end"
 
@@ -133,7 +134,8 @@ def test_very_deep_or_broken_pages_are_read_to_the_end(piece):
 def test_odd_pages_each_get_their_row(spark):
     blocks = [prose(number, 400) for number in range(1000)]
     pages = [None, "", "<p>é𝒳", "<p>é𝒳", f"{menu(0)}<div>{paragraphs(blocks)}"]
-    found = with_main_text(table(spark, [(None, page) for page in pages], "url string, html string"))
+    rows = [(None, page) for page in pages]
+    found = with_main_text(table(spark, rows, "url string, html string"))
     texts = sorted(["", "", "é𝒳", "é𝒳", "\n\n".join(blocks)])
     assert tuples(found, "text", "n_chars") == [(text, len(text)) for text in texts]
 

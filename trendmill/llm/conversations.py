@@ -110,15 +110,10 @@ def repair_report(
         while rows := list(islice(reports, _REPORTS_PER_BATCH)):
             yield pa.RecordBatch.from_pylist(rows, arrow_schema)
 
-    reports = (
-        _summaries(segments, legal)
-        .repartition("conversation")
-        .sortWithinPartitions("conversation", "segment")
-        .selectExpr("conversation.conv_id", "* EXCEPT (conversation, segment)")
-        .mapInArrow(add_up, schema)
-        for segments in _parsed(turns.select("conv_id", *_ORDER), parser, segment_turns)
-    )
-    return reduce(DataFrame.union, reports)
+    parsed = _parsed(turns.select("conv_id", *_ORDER), parser, segment_turns)
+    whole, *pieces = (_summaries(segments, legal) for segments in parsed)
+    long = (own.repartition("conv_id").sortWithinPartitions("conv_id", "segment") for own in pieces)
+    return reduce(DataFrame.union, (own.mapInArrow(add_up, schema) for own in (whole, *long)))
 
 
 def _parsed(turns: DataFrame, parser: RoleParser, segment_turns: int) -> Iterator[DataFrame]:
@@ -259,7 +254,7 @@ def _summaries(segments: DataFrame, legal: list[str]) -> DataFrame:
         return F.size(F.filter("turns.fault", lambda own: own == fault)).alias(fault)
 
     return segments.select(
-        "conversation",
+        "conversation.conv_id",
         "segment",
         *map(count_of, FAULTS),
         F.size(F.filter("turns", is_illegal)).alias("illegal"),
