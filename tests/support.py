@@ -1,8 +1,10 @@
 """Builders of small inputs, and comparison of results."""
 
 import json
+from contextlib import contextmanager
 from datetime import date, datetime, timedelta
 from decimal import Decimal
+from pathlib import Path
 
 import duckdb
 import pyarrow as pa
@@ -111,3 +113,22 @@ def _within_rounding(value):
 
 def physical_plan(rows):
     return rows._jdf.queryExecution().executedPlan().toString()
+
+
+@contextmanager
+def unreadable(store, is_spared):
+    """Made-up damage to the parts that are not spared, which any job would trip over."""
+    parts = (part for part in store.prices.manifest().parts if not is_spared(part))
+    folders = (Path(store.prices.location, part.folder) for part in parts)
+    contents = {file: file.read_bytes() for own in folders for file in own.glob("*.parquet")}
+    assert contents
+    for file in contents:
+        file.write_bytes(b"damaged")
+    yield
+    for file, content in contents.items():
+        file.write_bytes(content)
+
+
+def bucket_of(store, code):
+    (bucket,) = store.prices.holding(code).only_buckets
+    return bucket

@@ -69,7 +69,9 @@ def test_a_market_wide_day_reads_a_bounded_past_and_rewrites_one_month(spark, st
 
     assert (merge.updated, merge.inserted, merge.kept) == (0, 1001, 1001 * 699)
     assert months_written(store) == {month(699)}
-    assert store.prices.manifest().obsolete == [store.prices.manifest(1).parts[-1].folder]
+    first = store.prices.manifest(1)
+    replaced = [part for part in first.parts if part.month == month(699)] + first.summaries
+    assert store.prices.manifest().obsolete == [part.folder for part in replaced]
     assert_equals_a_recomputation(store)
 
 

@@ -23,20 +23,58 @@ def with_moving_averages(
     Totals are whole cents, few enough for a double to hold every half cent of the quotient
     exactly. `rint` therefore rounds half-even just as decimal arithmetic would.
     """
-    so_far = f"{series} ROWS UNBOUNDED PRECEDING"
-    totals = {
-        "_cents": f"sum(zeroifnull(bigint(close_price * 100))) OVER ({so_far})",
-        "_closes": f"count(close_price) OVER ({so_far})",
-    }
+    totals = _running_totals(series)
 
     def mean(span: int) -> Column:
-        cents, closes = (f"({name} - lag({name}, {span}, 0) OVER ({series}))" for name in totals)
+        cents, closes = (_within(span, name, series) for name in totals)
         return from_cents(f"CASE WHEN {closes} = {span} THEN rint({cents} / {span}) END")
 
     averages = {f"ma{span}": mean(span) for span in spans}
     return with_sql(bars, totals).withColumns(averages).drop(*totals)
 
 
+def with_continued_averages(bars: DataFrame, earlier: DataFrame) -> DataFrame:
+    """Add all six averages to bars that continue a history, and the other columns of `earlier`.
+
+    `earlier` has a row per symbol with the `closes` before its bars, in cents and newest first. A
+    window that reaches back beyond the bars takes the rest from there, so no old row is needed.
+    """
+    totals, sums = _running_totals(BY_DATE), {}
+    for span in SPANS:
+        cents, closes = (_within(span, name, BY_DATE) for name in totals)
+        sums[f"ma{span}"] = f"CASE WHEN {closes} = least({span}, _rows) THEN {cents} END"
+
+    def mean(span: int) -> Column:
+        lacking = f"greatest({span} - _rows, 0)"
+        cents = f"aggregate(slice(closes, 1, {lacking}), ma{span}, (total, one) -> total + one)"
+        return from_cents(f"CASE WHEN size(closes) >= {lacking} THEN rint({cents} / {span}) END")
+
+    return (
+        with_sql(bars, totals | {"_rows": f"row_number() OVER ({BY_DATE})"})
+        .transform(with_sql, sums)
+        .join(earlier, "stock_code")
+        .withColumns({f"ma{span}": mean(span) for span in SPANS})
+        .drop(*totals, "_rows", "closes")
+    )
+
+
+def _running_totals(series: str) -> dict[str, str]:
+    so_far = f"{series} ROWS UNBOUNDED PRECEDING"
+    return {
+        "_cents": f"sum(zeroifnull(bigint(close_price * 100))) OVER ({so_far})",
+        "_closes": f"count(close_price) OVER ({so_far})",
+    }
+
+
+def _within(span: int, total: str, series: str) -> str:
+    return f"({total} - lag({total}, {span}, 0) OVER ({series}))"
+
+
+def average_sql(span: str) -> str:
+    """The value of the average whose number of rows an SQL expression gives."""
+    return f"CASE {span} {' '.join(f'WHEN {each} THEN ma{each}' for each in SPANS)} END"
+
+
 def with_ma20(bars: DataFrame) -> DataFrame:
     """Add the 20-day average, against which all signals are judged."""
     return with_moving_averages(bars, [20])

@@ -10,12 +10,19 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from trendmill.arguments import DEFAULT_TREND, TrendSettings
-from trendmill.functions.columns import with_sql
-from trendmill.functions.series import BY_DATE, by_date, compare_sql, earlier_sql, so_far
+from trendmill.functions.columns import record, with_sql
+from trendmill.functions.series import (
+    BY_DATE,
+    by_date,
+    compare_sql,
+    earlier_sql,
+    series_sql,
+    so_far,
+)
 from trendmill.functions.text import null_if_empty
 from trendmill.labels import DOWN, FLAT, TRENDS, UP
-from trendmill.operators.averages import with_moving_averages
-from trendmill.schemas import AVERAGES, BAR_KEY, DATE, INT, SPANS, TEXT, schema_of
+from trendmill.operators.averages import average_sql, with_moving_averages
+from trendmill.schemas import AVERAGES, BAR_KEY, DATE, INT, SPANS, TEXT, TREND_SETTINGS, schema_of
 
 TREND_SUMMARY = schema_of(
     stock_code=TEXT,
@@ -114,21 +121,49 @@ def with_indicators(
     return with_trend(prices, settings, series).drop("ma_step", "up_days", "down_days")
 
 
-def relabel(bars: DataFrame, settings: TrendSettings, chosen: Column) -> DataFrame:
-    """Give the chosen rows a fresh `trend`, and add the average that decides it as `ma_value`.
+def settings_column(settings: TrendSettings | None) -> Column:
+    """Trend settings, or the lack of any, as a value that rows can hold."""
+    if settings is None:
+        return F.lit(None).cast(TREND_SETTINGS)
+    return record(span=settings.span, lookback=settings.lookback, decision=settings.decision)
+
+
+def with_own_trend(prices: DataFrame) -> DataFrame:
+    """Set `trend` by each symbol's own `settings`, and add the deciding average as `ma_value`.
 
-    A stored column for that average is left as it is.
+    A symbol whose settings are null keeps its labels. Spark can't look back by a number of rows
+    that varies, so rows are dealt in turn into `lookback - 1` lanes: the row that far back is then
+    simply the previous one in the lane.
     """
-    stored = bars.withColumnsRenamed({"trend": "_trend", settings.column: "_average"})
+    to_date = f"OVER ({BY_DATE} ROWS UNBOUNDED PRECEDING)"
+    tallies = {
+        "up_days": f"count_if(ma_value_step > 0) {to_date}",
+        "down_days": f"count_if(ma_value_step < 0) {to_date}",
+    }
+    lane = f"if(ma_value IS NULL, NULL, try_mod(count(ma_value) {to_date}, settings.lookback - 1))"
+    counts = {
+        name: f"""CASE WHEN _lane IS NOT NULL
+            THEN {name} - lag({name}, 1, 0) OVER ({series_sql("_lane")})
+            WHEN ma_value IS NOT NULL THEN 0 END"""
+        for name in tallies
+    }
+    trend = F.when(F.isnull("settings"), F.col("trend")).otherwise(trend_label("settings.decision"))
     return (
-        with_indicators(stored, settings, spans=())
-        .withColumn("trend", F.when(chosen, F.col("trend")).otherwise(F.col("_trend")))
-        .withColumnRenamed(settings.column, "ma_value")
-        .withColumnRenamed("_average", settings.column)
-        .drop("_trend")
+        with_steps(with_sql(prices, {"ma_value": average_sql("settings.span")}), ["ma_value"])
+        .transform(with_sql, tallies | {"_lane": lane})
+        .transform(with_sql, counts)
+        .withColumn("trend", trend)
+        .drop("ma_value_step", "_lane", *tallies)
     )
 
 
+def relabel(prices: DataFrame) -> DataFrame:
+    """Like `with_own_trend`, but from the closes. The stored averages are left as they are."""
+    averaged = with_moving_averages(prices.withColumn("_stored", F.struct(*AVERAGES)))
+    stored = {name: F.col("_stored")[name] for name in AVERAGES}
+    return with_own_trend(averaged).withColumns(stored).drop("_stored")
+
+
 def trend_board(prices: DataFrame, settings: TrendSettings = DEFAULT_TREND) -> DataFrame:
     """Each day's trend on all six averages, and whether they are stacked in order of length."""
     lookback, decision = settings.lookback, settings.decision

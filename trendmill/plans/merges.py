@@ -1,28 +1,39 @@
-"""Merging bars into the stored prices, at the cost of what they change.
+"""Merging bars into the stored prices, and renewing labels, at the cost of what changes.
 
-While the stored averages are fresh, a merge reads only the delivered symbols' rows from their first
-delivered day on, and the rows before it that averages, trends and signals look back on. It rewrites
-only the parts in which a row comes out different. A table that was adopted or filled as it is, or
-labelled under other settings, is recomputed whole once.
+Every version that a merge writes carries a state per symbol (see `operators.symbol_states`). A bar
+in or after its symbol's newest month is worked out from that state and that month alone. An older
+one reads its own symbol's months, from as far back as its averages and trend reach. Only the parts
+in which a row comes out different are rewritten. A table that was adopted or filled as it is, or
+that gets new settings for the whole market, is recomputed whole once.
 """
 
 import logging
 from collections.abc import Callable
-from dataclasses import dataclass
+from dataclasses import astuple, dataclass
+from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
 from trendmill.arguments import TrendSettings
 from trendmill.functions.series import by_date, so_far, whole
-from trendmill.operators.averages import with_moving_averages
+from trendmill.operators.averages import with_continued_averages, with_moving_averages
 from trendmill.operators.keyed import INSERTED, KEPT, UPDATED, upsert
 from trendmill.operators.signals import BREAKOUT_ROWS
-from trendmill.operators.trend import with_trend
-from trendmill.schemas import AVERAGES, BAR_KEY, ORIGIN_TYPES, SENT_BARS, SPANS, STORED_PRICES
-from trendmill.session import written
-from trendmill.sources.tables import conform
-from trendmill.sources.versioned import Table, month_of
+from trendmill.operators.symbol_states import advanced, rewound, settings_in_force, with_choices
+from trendmill.operators.trend import with_own_trend
+from trendmill.schemas import (
+    AVERAGES,
+    BAR_KEY,
+    INDICATORS,
+    ORIGIN_TYPES,
+    SENT_BARS,
+    STORED_PRICES,
+    SYMBOL_STATES,
+)
+from trendmill.session import temporary_tables, written
+from trendmill.sources.tables import conform, empty_table
+from trendmill.sources.versioned import Publication, Table, Upkeep
 
 log = logging.getLogger(__name__)
 
@@ -30,14 +41,53 @@ log = logging.getLogger(__name__)
 # delivery beats a load, a load beats a back-fill batch, and a batch beats a bar without an origin.
 SENIORITY = ("loaded_at", "update_id", "load_id", "batch_id", "row_id DESC")
 
-# In a manifest's `fresh`, this stands for the six averages. The trend stands there as its settings.
-FRESH_AVERAGES = "averages"
+# What a manifest's `fresh` holds if the averages and the symbols' states agree with the closes.
+_MAINTAINED = "averages and states"
+_MARKET_TREND = "market_trend"
 
-# The months that usually hold the rows looked back on. Symbols with too few there get all theirs.
-_NEAR_MONTHS = 13
 
-# What it takes of a former row to tell how its indicators and signals changed.
-_FORMER_INDICATORS = (*BAR_KEY, "close_price", *AVERAGES, "trend")
+def is_maintained(table: Table) -> bool:
+    """Whether the table has rows, with averages and states that merges can build on."""
+    manifest = table.manifest()
+    return manifest.row_count > 0 and _MAINTAINED in manifest.fresh
+
+
+def market_settings(table: Table) -> TrendSettings | None:
+    """The trend settings of the symbols that have none of their own."""
+    remembered = table.manifest().settings.get(_MARKET_TREND)
+    return remembered and TrendSettings(*remembered)
+
+
+class Labelling(NamedTuple):
+    """Whether a write renews stale labels, and the settings that it changes first.
+
+    `market` replaces the market's settings. `choices` has a row per `stock_code` with its new
+    `own_settings`, which are null to follow the market.
+    """
+
+    renews: bool = True
+    market: TrendSettings | None = None
+    choices: DataFrame | None = None
+
+    @property
+    def remembered(self) -> dict:
+        return {_MARKET_TREND: astuple(self.market)} if self.market else {}
+
+    def settings(self, table: Table) -> Column:
+        """The settings in force for a row that has `own_settings`."""
+        return settings_in_force(self.market or market_settings(table))
+
+    def states(self, table: Table) -> DataFrame:
+        """The stored states, with the choices made."""
+        states = table.read_summaries(SYMBOL_STATES)
+        if self.choices is None:
+            return states
+        return with_choices(states, self.choices, self.market or market_settings(table))
+
+    def blank_states(self, table: Table) -> DataFrame:
+        """States that hold nothing but the symbols' own settings."""
+        own = self.states(table).select("stock_code", "own_settings").dropna()
+        return conform(own, SYMBOL_STATES, SYMBOL_STATES.names)
 
 
 @dataclass(frozen=True)
@@ -80,138 +130,184 @@ class Revision:
 
     `rows` are stored prices as they will be, with their `merge_action` and the `former` row as a
     struct. They are the whole table, or else stretches that run to the end of a symbol's history.
-    Rows with `is_context` are there only to be looked back on. In a whole table, which is rewritten
-    without comparing rows, `former` has only the key, the close and the indicators.
+    Rows with `is_context` are there only to be looked back on. In those, and in a whole table,
+    which is rewritten without comparing rows, `former` has only the key, close and indicators.
     """
 
-    table: Table
     rows: DataFrame
-    fresh: list[str]
     is_whole: bool
+    changes_rows: bool
+    write: Callable[[str], Merge]
 
     def publish(self, tag: str = "") -> Merge:
-        if self.is_whole:
-            merge = publish_merge(self.table, self.rows, fresh=self.fresh, tag=tag)
-        else:
-            merge = self._publish_changes(tag)
-        log.info("merged into %s: %s", self.table.location, merge)
+        merge = self.write(tag)
+        log.info("merged: %s", merge)
         return merge
 
-    def _publish_changes(self, tag: str) -> Merge:
-        columns = STORED_PRICES.names
-        changed = self.rows.where(~F.struct(*columns).eqNullSafe(F.col("former"))).select(*columns)
-        parts = self.table.covering(changed)
-        parts.publish(upsert(parts.read(), changed, BAR_KEY), self.fresh, tag, is_upserted=True)
-
-        sent = self.rows.where(F.col("merge_action") != KEPT).select(*BAR_KEY, "merge_action")
-        updated, inserted, _ = sent.agg(*_action_counts().values()).first()
-        manifest = self.table.manifest()
-
-        def read_back() -> DataFrame:
-            rows = self.table.read(manifest.number).join(sent, list(BAR_KEY), "left")
-            return rows.fillna({"merge_action": KEPT}).select(*columns, "merge_action")
-
-        return Merge(read_back, updated, inserted, manifest.row_count - updated - inserted)
-
 
 def revise(
     table: Table, bars: DataFrame, settings: TrendSettings | None = None, reused: bool = False
 ) -> Revision:
     """Work out the merge of bars, one per symbol and day, with any of the origin columns.
 
-    Averages are always renewed. Trends are if `settings` are given, and otherwise stay as stored.
+    Averages are always renewed. Given `settings` become the market's, and all stale labels are
+    renewed too; otherwise labels stay as stored, and the states note where they have gone stale.
     `reused` says that the caller will read the revision's rows too, so they are worth saving.
     """
-    fresh, manifest = _renewed(settings), table.manifest()
-    is_whole = not manifest.row_count or not set(fresh) <= set(manifest.fresh)
-    bars = conform(bars, SENT_BARS, ORIGIN_TYPES)
-    if is_whole:
-        stored = table.read()
-    else:
-        bars = written(bars)
-        stored = _rows_in_reach(table, bars, settings)
-    former = _FORMER_INDICATORS if is_whole else STORED_PRICES.names
-    remembered = stored.withColumn("former", F.struct(*former))
-    rows = with_moving_averages(upsert(remembered, bars, BAR_KEY, SENIORITY))
-    if is_whole:
-        rows = with_trend(rows, settings) if settings else rows
-        rows = rows.withColumn("is_context", F.lit(False))
-    else:
-        rows = _from_first_change(rows, settings)
-    rows = rows.select(*STORED_PRICES.names, "merge_action", "former", "is_context")
-    return Revision(table, written(rows) if reused or not is_whole else rows, fresh, is_whole)
+    return _revision(table, bars, Labelling(settings is not None, settings), reused)
 
 
 def merge_bars(table: Table, bars: DataFrame, settings: TrendSettings | None = None) -> Merge:
     """Work out a merge and publish it."""
-    return revise(table, bars, settings).publish()
+    with temporary_tables(table.spark):
+        return revise(table, bars, settings).publish()
+
+
+def renew_labels(table: Table, labelling: Labelling = Labelling()) -> None:
+    """Bring all averages and labels into line with the closes and the settings in force."""
+    with temporary_tables(table.spark):
+        _revision(table, empty_table(table.spark, SENT_BARS), labelling, reused=False).publish()
 
 
 def publish_history(table: Table, bars: DataFrame, settings: TrendSettings | None = None) -> None:
     """Make the bars the whole table, with averages, and with trends if `settings` are given."""
-    prices = with_moving_averages(conform(bars, table.schema, table.optional))
-    table.publish(with_trend(prices, settings) if settings else prices, _renewed(settings))
+    labelling = Labelling(settings is not None, settings)
+    table.publish(*_recomputed(table, conform(bars, table.schema, table.optional), labelling))
 
 
-def _renewed(settings: TrendSettings | None) -> list[str]:
-    return [FRESH_AVERAGES, str(settings)] if settings else [FRESH_AVERAGES]
+def _revision(table: Table, bars: DataFrame, labelling: Labelling, reused: bool) -> Revision:
+    bars = conform(bars, SENT_BARS, ORIGIN_TYPES)
+    if is_maintained(table) and labelling.market in (None, market_settings(table)):
+        return _partial_revision(table, bars, labelling)
+    stored = table.read().withColumn("former", F.struct("stock_code", *INDICATORS.names))
+    rows, upkeep = _recomputed(table, upsert(stored, bars, BAR_KEY, SENIORITY), labelling)
+    rows = rows.selectExpr(*STORED_PRICES.names, "merge_action", "former", "false AS is_context")
+    rows = written(rows) if reused else rows
+
+    def write(tag: str) -> Merge:
+        return publish_merge(table, rows, upkeep=upkeep, tag=tag)
+
+    return Revision(rows, is_whole=True, changes_rows=True, write=write)
+
+
+def _recomputed(table: Table, bars: DataFrame, labelling: Labelling) -> tuple[DataFrame, Upkeep]:
+    """Whole histories with their indicators, and what to record with them as the whole table."""
+    states, settings = labelling.blank_states(table), labelling.settings(table)
+
+    def with_settings(rows: DataFrame) -> DataFrame:
+        own = states.select("stock_code", "own_settings")
+        return rows.join(own, "stock_code", "left").withColumn("settings", settings)
+
+    def summarise(done: Publication) -> DataFrame:
+        marks = {"is_carried": F.lit(False), "is_stale": F.lit(not labelling.renews)}
+        return advanced(states, with_settings(done.rows).withColumns(marks))
+
+    prices = with_moving_averages(bars)
+    if labelling.renews:
+        prices = with_own_trend(with_settings(prices))
+    return prices, Upkeep([_MAINTAINED], labelling.remembered, summarise)
+
+
+def _partial_revision(table: Table, bars: DataFrame, labelling: Labelling) -> Revision:
+    sent = written(bars)
+    changes = sent.select(*BAR_KEY)
+    if labelling.renews:
+        changes = changes.union(labelling.states(table).select("stock_code", "stale_from").dropna())
+    concerned = changes.select("stock_code")
+    if labelling.choices is not None:
+        concerned = concerned.union(labelling.choices.select("stock_code"))
+    held = table.holding(concerned)
+    states = labelling.states(held)
+    openings = written(
+        changes.groupBy("stock_code")
+        .agg(F.min("trade_date").alias("first_change"))
+        .join(states, "stock_code", "left")
+        .withColumn("settings", labelling.settings(table))
+        .transform(rewound)
+    )
+
+    columns, seen = STORED_PRICES.names, Observation()
+    differs = ~F.struct(*columns).eqNullSafe(F.col("former"))
+    counts = _action_counts() | {"changed": F.count_if(differs)}
+    stretches = _stretches(_stored_rows(held, openings), sent, openings, labelling.renews)
+    stretches = written(stretches.observe(seen, *(counts[name].alias(name) for name in counts)))
 
+    def summarise(_: Publication) -> DataFrame:
+        no_day = F.lit(None).cast("date")
+        earlier = openings.withColumn("stale_from", no_day) if labelling.renews else openings
+        untouched = states.join(openings.select("stock_code"), "stock_code", "anti")
+        return untouched.unionByName(advanced(earlier, stretches))
 
-def _look_back(settings: TrendSettings | None) -> tuple[list[str], int]:
-    """The averages that trends and signals look back on, and on how many rows that have them."""
-    if settings is None:
-        return ["ma20"], 0
-    return sorted({"ma20", settings.column}), max(settings.lookback, BREAKOUT_ROWS)
+    def write(tag: str) -> Merge:
+        changed = stretches.where(differs).select(*columns)
+        parts, upkeep = held.covering(changed), Upkeep([_MAINTAINED], {}, summarise)
+        parts.publish(upsert(parts.read(), changed, BAR_KEY), upkeep, tag, is_upserted=True)
+        manifest, updated, inserted = table.manifest(), seen.get[UPDATED], seen.get[INSERTED]
 
+        def read_back() -> DataFrame:
+            merged = upsert(table.read(manifest.number - 1), bars, BAR_KEY, SENIORITY)
+            actions = merged.select(*BAR_KEY, "merge_action")
+            rows = table.read(manifest.number).join(actions, list(BAR_KEY))
+            return rows.select(*columns, "merge_action")
 
-def _has_all(averages: list[str]) -> Column:
-    return F.expr(" AND ".join(f"{name} IS NOT NULL" for name in averages))
+        return Merge(read_back, updated, inserted, manifest.row_count - updated - inserted)
 
+    rows = _with_least_context(stretches).select(*columns, "merge_action", "former", "is_context")
+    return Revision(rows, is_whole=False, changes_rows=seen.get["changed"] > 0, write=write)
 
-def _from_first_change(rows: DataFrame, settings: TrendSettings | None) -> DataFrame:
-    """The rows from a symbol's first new bar on, with their trends, after the few looked back on.
 
-    Those keep their stored indicators, as their own past was not read.
+def _stored_rows(table: Table, openings: DataFrame) -> DataFrame:
+    """Each symbol's rows from its `changed_month` on, and the indicators from `read_from` on."""
+    is_onward = F.col("trade_date") >= F.col("changed_month")
+    bounds = openings.select("stock_code", "changed_month", "read_from")
+    months = openings.withColumn("trade_date", F.explode("read_months"))
+
+    def read(wanted: Column) -> DataFrame:
+        rows = table.covering(months.where(wanted)).read().join(bounds, "stock_code")
+        return rows.where(wanted & (F.col("trade_date") >= F.col("read_from")))
+
+    past = read(~is_onward).select("stock_code", *INDICATORS.names)
+    return read(is_onward).select(*STORED_PRICES.names).unionByName(past, allowMissingColumns=True)
+
+
+def _stretches(stored: DataFrame, bars: DataFrame, openings: DataFrame, renews: bool) -> DataFrame:
+    """The stored rows with the bars merged in, after the context that the states carry.
+
+    Rows before a symbol's first change keep their stored indicators, as their own past is not here.
     """
-    is_context = F.count_if(F.col("merge_action") != KEPT).over(so_far(by_date())) == 0
 
     def restored(*names: str) -> dict[str, Column]:
         return {name: F.expr(f"if(is_context, former.{name}, {name})") for name in names}
 
-    averages, needed = _look_back(settings)
-    usable = F.count_if(F.col("is_context") & _has_all(averages))
+    former = F.struct(*STORED_PRICES.names)
+    is_reached = F.count_if(F.col("merge_action") != KEPT).over(so_far(by_date())) > 0
+    is_due = F.expr("(trade_date >= stale_from) IS TRUE") & renews
+    has_moved = F.expr("former IS NULL OR NOT close_price <=> former.close_price")
+    earlier = openings.select("stock_code", "closes", "settings", "stale_from")
     rows = (
-        rows.withColumn("is_context", is_context)
+        upsert(stored.withColumn("former", former), bars, BAR_KEY, SENIORITY)
+        .withColumn("is_context", ~is_reached)
+        .transform(with_continued_averages, earlier)
+        .withColumn("is_context", F.col("is_context") & ~is_due)
         .withColumns(restored(*AVERAGES))
-        .withColumn("_nearer", usable.over(whole(by_date())) - usable.over(so_far(by_date())))
-        .where(f"NOT is_context OR _nearer < {needed}")
+        .withColumns({"is_carried": F.lit(False), "is_stale": has_moved & (not renews)})
+        .drop("stale_from")
     )
-    return with_trend(rows, settings).withColumns(restored("trend")) if settings else rows
 
+    context = openings.select("stock_code", "settings", F.inline("context"))
+    unknown = [field for field in STORED_PRICES if field.name not in context.columns]
+    marks = {"merge_action": KEPT, "is_context": True, "is_carried": True, "is_stale": False}
+    rows = rows.unionByName(
+        context.withColumns({field.name: F.lit(None).cast(field.dataType) for field in unknown})
+        .withColumn("former", former)
+        .withColumns({name: F.lit(mark) for name, mark in marks.items()})
+    )
+    return with_own_trend(rows).withColumns(restored("trend")).drop("ma_value") if renews else rows
 
-def _rows_in_reach(table: Table, bars: DataFrame, settings: TrendSettings | None) -> DataFrame:
-    """The stored rows that the bars can change, and a few columns of those that these look back on.
 
-    The look back is counted in rows: as many as the longest average needs, and enough that have an
-    average for a trend and a signal. Gaps and null closes therefore lengthen it.
-    """
-    first_day = F.min("trade_date")
-    starts = written(
-        bars.groupBy("stock_code").agg(
-            first_day.alias("_first_day"),
-            month_of(F.add_months(first_day, -_NEAR_MONTHS)).alias("_near_from"),
-        )
-    )
-    first_month, near_from = starts.agg(F.min(month_of("_first_day")), F.min("_near_from")).first()
-    table, is_near = table.holding(starts), month_of("trade_date") >= F.col("_near_from")
-    is_earlier = F.col("trade_date") < F.col("_first_day")
-    onward = table.since(first_month or 0).read().join(starts, "stock_code").where(~is_earlier)
-    near = table.since(near_from or 0).read().join(starts, "stock_code").where(is_near & is_earlier)
-
-    averages, needed = _look_back(settings)
-    suffices = (F.count("*") >= max(SPANS) - 1) & (F.count_if(_has_all(averages)) >= needed)
-    served = near.groupBy("stock_code").agg(suffices.alias("suffices")).where("suffices")
-    short = written(starts.join(served, "stock_code", "anti"))
-    far = table.holding(short).read().join(short, "stock_code").where(~is_near)
-    past = near.union(far).select(*BAR_KEY, "close_price", "trend", *averages)
-    return onward.select(*STORED_PRICES.names).unionByName(past, allowMissingColumns=True)
+def _with_least_context(stretches: DataFrame) -> DataFrame:
+    """The stretches without the context that no trend or signal reaches."""
+    usable = F.count_if(F.expr("is_context AND ma20 IS NOT NULL AND trend IS NOT NULL"))
+    nearer = usable.over(whole(by_date())) - usable.over(so_far(by_date()))
+    is_needed = f"NOT is_context OR _nearer < greatest(settings.lookback, {BREAKOUT_ROWS})"
+    return stretches.withColumn("_nearer", nearer).where(is_needed)

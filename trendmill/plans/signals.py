@@ -5,17 +5,54 @@ from pyspark.sql import DataFrame
 from trendmill.arguments import DEFAULT_TREND, TrendSettings
 from trendmill.operators.averages import with_ma20
 from trendmill.operators.reports import with_signal_json, with_signal_line
-from trendmill.operators.signals import detect, fresh_signals, recent_signals
+from trendmill.operators.signals import all_signals, detect, fresh_signals, recent_signals
+from trendmill.plans.merges import Revision
+from trendmill.schemas import BAR_KEY, SIGNALS
 from trendmill.session import checkpointed
 from trendmill.sources.store import PriceStore
 from trendmill.sources.text_files import write_lines
+from trendmill.sources.versioned import Upkeep
 
 DEFAULT_TOLERANCE = 1
 
+# The setting in which the signal table names the version of the prices that it agrees with.
+_PRICE_VERSION = "price_version"
+
 
 def recompute_signals(store: PriceStore, settings: TrendSettings = DEFAULT_TREND) -> DataFrame:
-    """Rebuild the signal table from the stored closes, and return it."""
-    return store.signals.publish(fresh_signals(store.prices.read(), settings)).rows
+    """Rebuild the signal table from the stored closes alone, and return it."""
+    found = fresh_signals(store.prices.read(), settings)
+    return store.signals.publish(found, Upkeep(settings={_PRICE_VERSION: None})).rows
+
+
+def renew_signals(store: PriceStore, revision: Revision | None = None, tag: str = "") -> None:
+    """Bring the signal table into line with the stored prices and labels.
+
+    If it was so before the `revision` that has just been published, only its days are redone.
+    """
+    if revision and not revision.is_whole and _was_in_step(store):
+        store_revised_signals(store, revision, tag)
+    else:
+        upkeep = Upkeep(settings={_PRICE_VERSION: store.prices.manifest().number})
+        store.signals.publish(all_signals(store.prices.read()), upkeep, tag)
+
+
+def store_revised_signals(store: PriceStore, revision: Revision, tag: str = "") -> None:
+    """Replace the signals on the days that a revision has just published, and on no others."""
+    if revision.is_whole:
+        renew_signals(store, tag=tag)
+        return
+    days = revision.rows.where("NOT is_context").select(*BAR_KEY).toDF("stock_code", "signal_date")
+    found = all_signals(revision.rows).where("NOT is_context").select(*SIGNALS.names)
+    parts = store.signals.covering(days)
+    version = store.prices.manifest().number if _was_in_step(store) else None
+    rows = parts.read().join(days, days.columns, "anti").unionByName(found)
+    parts.publish(rows, Upkeep(settings={_PRICE_VERSION: version}), tag)
+
+
+def _was_in_step(store: PriceStore) -> bool:
+    agrees_with = store.signals.manifest().settings.get(_PRICE_VERSION)
+    return agrees_with == store.prices.manifest().number - 1
 
 
 def newest_signals(bars: DataFrame, tolerance: int = DEFAULT_TOLERANCE) -> DataFrame:

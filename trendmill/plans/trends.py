@@ -1,6 +1,6 @@
-"""Storing fresh trend labels, and reporting on them."""
+"""Choosing trend settings, keeping the stored labels in line with them, and reporting on them."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from trendmill.arguments import (
@@ -11,13 +11,16 @@ from trendmill.arguments import (
     checked_code,
 )
 from trendmill.operators.averages import with_moving_averages
-from trendmill.operators.keyed import for_symbol, top_rows
+from trendmill.operators.keyed import key_checked, upsert
 from trendmill.operators.reports import json_lines, trend_lines
-from trendmill.operators.trend import relabel, trend_summary
-from trendmill.plans.merges import FRESH_AVERAGES
-from trendmill.session import checkpointed
+from trendmill.operators.trend import relabel, settings_column, trend_summary
+from trendmill.plans.merges import Labelling, is_maintained, renew_labels
+from trendmill.plans.newest import newest_rows
+from trendmill.schemas import BAR_KEY, SPANS, SYMBOL_STATES, TREND_SETTINGS
+from trendmill.session import checkpointed, temporary_tables, written
 from trendmill.sources.store import PriceStore
 from trendmill.sources.text_files import write_lines
+from trendmill.sources.versioned import Table, Upkeep
 
 
 def update_trend(
@@ -25,21 +28,86 @@ def update_trend(
 ) -> DataFrame:
     """Relabel the symbols of a table with `stock_code`, one code, or all. Only `trend` changes.
 
-    Returns the rewritten rows, with whether each was `relabelled` and the `ma_value` behind that.
+    The store remembers the settings: as the symbols' own, or as the market's in place of all
+    others. Only months in which a label changes are written. Returns the stored rows, with whether
+    each was `relabelled` and the `ma_value` behind that.
     """
+    if isinstance(symbols, str):
+        symbols = store.spark.sql("SELECT ? AS stock_code", [checked_code(symbols)])
+    _apply(store.prices, _labelling(store, settings, symbols))
     if symbols is None:
-        table, prices = store.prices, store.prices.read().withColumn("relabelled", F.lit(True))
+        prices = store.prices.read().withColumn("relabelled", F.lit(True))
     else:
-        if isinstance(symbols, str):
-            symbols = store.spark.sql("SELECT ? AS stock_code", [checked_code(symbols)])
         listed = symbols.select("stock_code").distinct().withColumn("relabelled", F.lit(True))
-        table = store.prices.holding(listed)
-        prices = table.read().join(listed, "stock_code", "left").fillna({"relabelled": False})
-    labelled = relabel(prices, settings, F.col("relabelled"))
-    fresh = {FRESH_AVERAGES, str(settings)}.intersection(table.manifest().fresh)
-    if symbols is None and FRESH_AVERAGES in fresh:
-        fresh.add(str(settings))
-    return table.publish(labelled, fresh, notes=["relabelled", "ma_value"]).rows
+        prices = store.prices.read().join(listed, "stock_code", "left")
+    stored = prices.fillna({"relabelled": False}).withColumnRenamed(settings.column, "_stored")
+    names = {settings.column: "ma_value", "_stored": settings.column}
+    return with_moving_averages(stored, [settings.span]).withColumnsRenamed(names)
+
+
+def choose_trends(store: PriceStore, choices: DataFrame) -> None:
+    """Give symbols their own settings, and relabel those for which that changes anything.
+
+    `choices` has a row per `stock_code`, with the average's `span`, a `lookback` and a `decision`.
+    A symbol without bars keeps its settings for when they come. A bad row fails before any write.
+    """
+    settings = F.struct(*TREND_SETTINGS.names).cast(TREND_SETTINGS)
+    is_valid = F.col("span").isin(*SPANS) & F.col("decision").between(1, F.col("lookback"))
+    check = F.assert_true(is_valid, F.concat(F.lit("bad trend settings for "), "stock_code"))
+    checked = key_checked(choices, ["stock_code"]).where(check.isNull())
+    with temporary_tables(store.spark):
+        chosen = written(checked.select("stock_code", settings.alias("own_settings")))
+        _apply(store.prices, Labelling(choices=chosen))
+
+
+def refresh_trends(spark: SparkSession, location: str) -> None:
+    """Renew the labels that merges have left stale, each by its symbol's remembered settings."""
+    renew_labels(PriceStore.open(spark, location).prices)
+
+
+def symbol_settings(store: PriceStore) -> DataFrame:
+    """Per symbol, the `settings` in force, whether they are its own, and its first stale day."""
+    return store.prices.read_summaries(SYMBOL_STATES).select(
+        "stock_code",
+        Labelling().settings(store.prices).alias("settings"),
+        F.isnotnull("own_settings").alias("is_own"),
+        "stale_from",
+    )
+
+
+def _labelling(store: PriceStore, settings: TrendSettings, symbols: DataFrame | None) -> Labelling:
+    if symbols is None:
+        market, own, symbols = settings, None, symbol_settings(store).where("is_own")
+    else:
+        market, own = None, settings
+    listed = symbols.select("stock_code").dropna().distinct()
+    return Labelling(True, market, listed.withColumn("own_settings", settings_column(own)))
+
+
+def _apply(table: Table, labelling: Labelling) -> None:
+    if is_maintained(table):
+        renew_labels(table, labelling)
+    else:
+        with temporary_tables(table.spark):
+            _relabel_from_closes(table, labelling)
+
+
+def _relabel_from_closes(table: Table, labelling: Labelling) -> None:
+    """Relabel a table whose averages the store doesn't maintain, and leave those as they came."""
+    if labelling.market:
+        prices = table.read().withColumn("settings", settings_column(labelling.market))
+    else:
+        chosen = labelling.choices.withColumnRenamed("own_settings", "settings")
+        prices = table.holding(chosen).read().join(chosen, "stock_code", "left")
+    rows, states = relabel(prices.withColumn("former", prices.trend)), labelling.blank_states(table)
+    upkeep = Upkeep(settings=labelling.remembered)
+    if table.manifest().summaries or not labelling.market:
+        upkeep = upkeep._replace(summarise=lambda _: states)
+    if table.manifest().number:
+        changed = written(rows.where("NOT trend <=> former").select(*BAR_KEY, "trend"))
+        table = table.covering(changed)
+        rows = upsert(table.read(), changed, BAR_KEY)
+    table.publish(rows, upkeep)
 
 
 def trend_report(
@@ -49,12 +117,10 @@ def trend_report(
 
     The files go to `reports/trend_summary` and `reports/trend_lines` in the store.
     """
-    labelled = for_symbol(update_trend(store, settings, code), code).select(
-        "stock_code", "trade_date", F.col("ma_value").alias(settings.column), "trend"
-    )
+    update_trend(store, settings, code)
     needed = max(settings.lookback, REPORT_ROWS)
-    newest = top_rows(labelled.dropna(), ["stock_code"], [F.desc("trade_date")], needed, "recency")
-    newest = checkpointed(newest)
+    with temporary_tables(store.spark):
+        newest = checkpointed(newest_rows(store.prices, settings.average, needed, code))
 
     summaries = trend_summary(newest, settings)
     write_lines(json_lines(summaries), "json_text", store.path("reports/trend_summary"))

@@ -1,6 +1,7 @@
 """Column names, keys and declared schemas of the tables."""
 
 from pyspark.sql.types import (
+    ArrayType,
     DataType,
     DateType,
     DecimalType,
@@ -43,6 +44,7 @@ AVERAGES = tuple(AVERAGE_TYPES)
 BAR_KEY = ("stock_code", "trade_date")
 CONSTITUENT_KEY = ("stock_code", "snapshot_date")
 MONTH_KEY = ("load_id", "stock_code", "request_date")
+LEDGER_KEY = ("source_id", "item_kind", "row_pos")
 SIGNAL_KEY = ("stock_code", "signal_date", "buy_or_sell")
 
 
@@ -103,6 +105,23 @@ ORIGIN_TYPES = {
 }
 SENT_BARS = schema_of(trade_date=DATE, stock_code=TEXT, **VALUE_TYPES, **ORIGIN_TYPES)
 STORED_PRICES = schema_of(*DAILY_PRICE, **AVERAGE_TYPES, **ORIGIN_TYPES)
+
+# What the store knows of each symbol. `operators.symbol_states` explains the columns.
+INDICATORS = schema_of(trade_date=DATE, close_price=PRICE, **AVERAGE_TYPES, trend=TEXT)
+TREND_SETTINGS = schema_of(span=INT, lookback=INT, decision=INT)
+SYMBOL_STATES = schema_of(
+    stock_code=TEXT,
+    first_date=DATE,
+    last_date=DATE,
+    bar_count=BIGINT,
+    averaged_count=BIGINT,
+    months=ArrayType(schema_of(month=DATE, bar_count=BIGINT, averaged_count=BIGINT)),
+    closes=ArrayType(BIGINT),
+    context=ArrayType(INDICATORS),
+    own_settings=TREND_SETTINGS,
+    stale_from=DATE,
+)
+
 SIGNALS = schema_of(
     stock_code=TEXT,
     signal_date=DATE,
@@ -121,3 +140,15 @@ LOAD_LEDGER = schema_of(
     bar_count=BIGINT,
     verdict=TEXT,
 )
+QUARANTINE_LEDGER = schema_of(
+    item_kind=TEXT,
+    source_id=BIGINT,
+    row_pos=INT,
+    delivery_id=BIGINT,
+    stock_code=TEXT,
+    reason=TEXT,
+    settled_by=BIGINT,
+    request_date=TEXT,
+    cells=ArrayType(TEXT),
+    subject=TEXT,
+)

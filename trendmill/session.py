@@ -16,6 +16,9 @@ CHECKPOINT_SETTING = "spark.checkpoint.dir"
 SETTINGS = {
     "spark.ui.enabled": "false",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # One merge generates more classes than the hundred that Spark would keep.
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    "spark.sql.ui.explainMode": "simple",
 }
 
 # The tables that `written` has made within the innermost `temporary_tables` block.

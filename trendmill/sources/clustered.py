@@ -8,6 +8,7 @@ from trendmill.operators.keyed import for_symbol
 from trendmill.operators.skew import with_running_total
 from trendmill.schemas import BAR_KEY
 from trendmill.session import shuffle_partitions
+from trendmill.sources.catalog import quoted
 from trendmill.sources.folders import Folder
 
 # A file beside the data that says into how many buckets it is split.
@@ -32,11 +33,10 @@ def write_clustered(bars: DataFrame, table: str, location: str, buckets: int | N
 def attach_clustered(spark: SparkSession, table: str, location: str) -> None:
     """Enter a history that another session wrote into this session's catalog, as `table`."""
     buckets = int(Folder(spark, location).read_text(_BUCKET_COUNT))
-    quoted = location.replace("\\", "\\\\").replace("'", "\\'")
     spark.sql(f"""
         CREATE TABLE {table} ({spark.read.parquet(location).schema.toDDL()}) USING parquet
         CLUSTERED BY (stock_code) SORTED BY ({", ".join(BAR_KEY)}) INTO {buckets} BUCKETS
-        LOCATION '{quoted}'""")
+        LOCATION {quoted(location)}""")
 
 
 def read_symbol(spark: SparkSession, table: str, code: str) -> DataFrame:

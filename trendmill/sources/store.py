@@ -9,8 +9,10 @@ from trendmill.schemas import (
     BAR_KEY,
     CONSTITUENT_KEY,
     CONSTITUENTS,
+    LEDGER_KEY,
     LOAD_LEDGER,
     ORIGIN_TYPES,
+    QUARANTINE_LEDGER,
     SIGNAL_KEY,
     SIGNALS,
     STORED_PRICES,
@@ -23,9 +25,9 @@ from trendmill.sources.versioned import Table
 class PriceStore:
     """The tables under one location.
 
-    `prices` and `constituents` adopt existing data. The price table is stored by month. `buckets`
-    also splits it by symbol, so that a job on a few symbols reads and rewrites only their buckets;
-    None keeps the table as it is laid out.
+    `prices` and `constituents` adopt existing data. The price table is stored by month and in
+    `buckets` of symbols, so that a job on a few days or a few symbols reads and rewrites only
+    those. None keeps the table as it is laid out, or sizes a new one by its first input.
     """
 
     def __init__(
@@ -51,8 +53,13 @@ class PriceStore:
         self.constituents = Table(
             spark, self.path("constituents"), CONSTITUENTS, CONSTITUENT_KEY, constituents
         )
-        self.signals = Table(spark, self.path("signals"), SIGNALS, SIGNAL_KEY)
+        self.signals = Table(
+            spark, self.path("signals"), SIGNALS, SIGNAL_KEY, monthly=True, buckets=1
+        )
         self.load_ledger = Table(spark, self.path("load_ledger"), LOAD_LEDGER, ["load_id"])
+        self.quarantine_ledger = Table(
+            spark, self.path("quarantine_ledger"), QUARANTINE_LEDGER, LEDGER_KEY
+        )
 
     @classmethod
     def open(cls, spark: SparkSession, location: str) -> "PriceStore":

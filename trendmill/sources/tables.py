@@ -56,28 +56,44 @@ def stream_input(
     return reader.parquet(path)
 
 
-def conform(
+def matched(
     rows: DataFrame,
-    schema: StructType,
+    names: Collection[str],
     optional: Collection[str] = (),
     source_names: Mapping[str, str] | None = None,
-) -> DataFrame:
-    """The rows with exactly the schema's columns and types.
+) -> dict[str, str]:
+    """For each of the named columns that the rows have, the SQL that refers to it.
 
     Columns match by name in any case; `source_names` says what the rows call them, if that differs.
-    A missing column is null if it is `optional`, and otherwise raises ValueError.
+    A missing column that is not `optional` raises ValueError.
     """
     present = {name.lower(): f"`{name}`" for name in rows.columns}
-    wanted = {name: (source_names or {}).get(name, name) for name in schema.names}
+    wanted = {name: (source_names or {}).get(name, name) for name in names}
     found = {name: present.get(source.lower()) for name, source in wanted.items()}
     if missing := [wanted[name] for name in wanted if not found[name] and name not in optional]:
         raise ValueError(f"required columns are missing: {', '.join(missing)}")
+    return {name: column for name, column in found.items() if column}
+
+
+def conform(
+    rows: DataFrame,
+    schema: StructType,
+    optional: Collection[str] = (),
+    source_names: Mapping[str, str] | None = None,
+) -> DataFrame:
+    """The rows with exactly the schema's `matched` columns and types. Missing ones are null."""
+    found = matched(rows, schema.names, optional, source_names)
     kinds = {field.name: field.dataType.simpleString() for field in schema}
     return rows.selectExpr(
-        *(f"CAST({found[name] or 'NULL'} AS {kind}) AS {name}" for name, kind in kinds.items())
+        *(f"CAST({found.get(name, 'NULL')} AS {kind}) AS {name}" for name, kind in kinds.items())
     )
 
 
+def renamed(rows: DataFrame, target_names: Mapping[str, str] | None) -> DataFrame:
+    """The rows, with the columns that the mapping lists under their other names."""
+    return rows.toDF(*((target_names or {}).get(name, name) for name in rows.columns))
+
+
 def empty_table(spark: SparkSession, schema: StructType) -> DataFrame:
     """No rows, in a form that lets Spark drop joins and unions with it from the plan."""
     return conform(spark.range(0).where(F.lit(False)), schema, schema.names)

@@ -1,5 +1,6 @@
 """Keyed Parquet tables that a job changes completely or not at all."""
 
+from collections import Counter
 from collections.abc import Callable, Collection, Mapping, Sequence
 from dataclasses import asdict, dataclass, field, replace
 from typing import NamedTuple
@@ -11,7 +12,9 @@ from pyspark.sql.types import StructType
 from trendmill.arguments import checked_code
 from trendmill.operators.keyed import for_symbol, key_checked, null_key_checked
 from trendmill.schemas import schema_of
-from trendmill.sources.folders import Manifests, folder_name
+from trendmill.session import shuffle_partitions
+from trendmill.sources.catalog import define_table, fitting_buckets, save_bucketed
+from trendmill.sources.folders import Folder, Manifests, folder_name
 from trendmill.sources.tables import conform, empty_table
 
 
@@ -22,27 +25,34 @@ class Part(NamedTuple):
     bucket: int
     version_folder: str
 
+    @property
+    def month_folder(self) -> str:
+        return f"{self.version_folder}/month={self.month}"
+
     @property
     def folder(self) -> str:
-        return f"{self.version_folder}/month={self.month}/bucket={self.bucket}"
+        return f"{self.month_folder}/bucket={self.bucket}"
 
 
 @dataclass(frozen=True)
 class Manifest:
     """A version of a table: the `parts` that it uses, and the folders that it made `obsolete`.
 
-    `folder` holds what the version wrote. `fresh` names the derived columns that agree with the
-    data, and `tag` is the last run that gave itself a name. Version 0 is the table before any
-    write.
+    `folder` holds what the version wrote, and `summaries` a row per symbol. `fresh` names what has
+    been derived from this very version. `settings` are remembered until a writer changes them, and
+    `tag` is the last run that gave itself a name. Version 0 is the table before any write, and 0
+    `buckets` mean that none have been chosen yet.
     """
 
     number: int = 0
     folder: str = ""
     parts: list[Part] = field(default_factory=list)
+    summaries: list[Part] = field(default_factory=list)
     obsolete: list[str] = field(default_factory=list)
     row_count: int = 0
-    buckets: int = 1
+    buckets: int = 0
     fresh: list[str] = field(default_factory=list)
+    settings: dict = field(default_factory=dict)
     tag: str = ""
 
     @property
@@ -50,6 +60,18 @@ class Manifest:
         return [part for part in self.parts if part.version_folder == self.folder]
 
 
+class Upkeep(NamedTuple):
+    """What a version records beside its rows; see Manifest.
+
+    `summarise` is given the publication, and returns the summaries of all buckets that the table
+    was narrowed to. Without it, the former summaries stay.
+    """
+
+    fresh: Collection[str] = ()
+    settings: Mapping = {}
+    summarise: Callable[["Publication"], DataFrame] | None = None
+
+
 class Publication(NamedTuple):
     """A finished write, with the tallies that were taken during it."""
 
@@ -66,6 +88,12 @@ def month_of(day: Column | str) -> Column:
     return F.year(day) * 100 + F.month(day)
 
 
+def _observed(rows: DataFrame, tallies: Mapping[str, Column]) -> tuple[DataFrame, Observation]:
+    figures = {"row_count": F.count("*"), "places": F.collect_set(F.array("month", "bucket"))}
+    seen, named = Observation(), {**figures, **tallies}
+    return rows.observe(seen, *(figure.alias(name) for name, figure in named.items())), seen
+
+
 @dataclass(frozen=True, eq=False)
 class Table:
     """A table whose readers always see its last finished version.
@@ -87,7 +115,8 @@ class Table:
     optional: Collection[str] = ()
     monthly: bool = False
     buckets: int | None = None
-    narrowed_by: tuple[Callable[[Part], bool], ...] = ()
+    only_buckets: Collection[int] | None = None
+    only_places: Collection[tuple[int, int]] | None = None
 
     def manifest(self, number: int | None = None) -> Manifest:
         """The given version, or the newest."""
@@ -96,36 +125,44 @@ class Table:
         if number == 0:
             return Manifest()
         content = manifests.read(number)
-        return Manifest(**content | {"parts": [Part(*part) for part in content["parts"]]})
+        for name in ("parts", "summaries"):
+            content[name] = [Part(*part) for part in content.get(name, [])]
+        return Manifest(**content)
 
     def exists(self) -> bool:
         return self.initial is not None or self.manifest().number > 0
 
-    def _narrowed(self, wanted: Callable[[Part], bool]) -> "Table":
-        return replace(self, narrowed_by=(*self.narrowed_by, wanted))
-
     def _place(self, buckets: int) -> dict[str, Column]:
         if not self.monthly:
             return {"month": F.lit(0), "bucket": F.lit(0)}
-        return {"month": month_of(self.key[1]), "bucket": F.pmod(F.hash(self.key[0]), buckets)}
+        return {"month": month_of(self.key[1]), "bucket": F.pmod(F.hash(self.key[0]), buckets or 1)}
 
-    def holding(self, symbols: DataFrame) -> "Table":
-        """The buckets of the given symbols."""
-        bucket = self._place(self.manifest().buckets)["bucket"]
-        numbers = {number for (number,) in symbols.select(bucket).distinct().collect()}
-        return self._narrowed(lambda part: part.bucket in numbers)
+    def holding(self, symbols: DataFrame | str | None) -> "Table":
+        """The buckets of a table's symbols, of one code, or of all symbols."""
+        if symbols is None:
+            return self
+        if isinstance(symbols, str):
+            symbols = self.spark.sql(f"SELECT ? AS {self.key[0]}", [checked_code(symbols)])
+        numbers = symbols.select(self._place(self.manifest().buckets)["bucket"]).distinct()
+        return replace(self, only_buckets={number for (number,) in numbers.collect()})
 
     def covering(self, rows: DataFrame) -> "Table":
         """The parts to which the given rows belong."""
-        place = self._place(self.manifest().buckets)
-        places = set(map(tuple, rows.select(*place.values()).distinct().collect()))
-        return self._narrowed(lambda part: (part.month, part.bucket) in places)
+        places = rows.select(*self._place(self.manifest().buckets).values()).distinct()
+        return replace(self, only_places=set(map(tuple, places.collect())))
+
+    def changed_since(self, version: int) -> "Table":
+        """The parts that have been written after the given version."""
+        written = set(self.manifest().parts) - set(self.manifest(version).parts)
+        return replace(self, only_places={(part.month, part.bucket) for part in written})
 
-    def since(self, month: int) -> "Table":
-        return self._narrowed(lambda part: part.month >= month)
+    def _held(self, parts: list[Part]) -> list[Part]:
+        wanted = self.only_buckets
+        return [part for part in parts if wanted is None or part.bucket in wanted]
 
     def _own(self, manifest: Manifest) -> list[Part]:
-        return [part for part in manifest.parts if all(test(part) for test in self.narrowed_by)]
+        wanted = self.only_places
+        return [part for part in self._held(manifest.parts) if wanted is None or part[:2] in wanted]
 
     def read(self, version: int | None = None) -> DataFrame:
         """The rows of the given version, or of the newest."""
@@ -135,19 +172,23 @@ class Table:
         parts = self._own(manifest)
         if parts and parts == manifest.written:
             return self._scan([manifest.folder], self.schema)
-        return self._scan([part.folder for part in parts], self.schema)
+        sizes = Counter(part.month_folder for part in parts)
+        whole_months = [folder for folder, size in sizes.items() if size == manifest.buckets]
+        others = [part.folder for part in parts if sizes[part.month_folder] < manifest.buckets]
+        return self._scan(whole_months + others, self.schema)
 
     def read_symbol(self, code: str | None) -> DataFrame:
         """One symbol's rows, for which only its bucket is opened; all rows if `code` is None."""
-        if code is None:
-            return self.read()
-        symbol = self.spark.sql(f"SELECT ? AS {self.key[0]}", [checked_code(code)])
-        return for_symbol(self.holding(symbol).read(), code)
+        return for_symbol(self.holding(code).read(), code)
+
+    def read_summaries(self, schema: StructType) -> DataFrame:
+        """The rows per symbol that the newest version keeps beside its parts."""
+        return self._scan([part.folder for part in self._held(self.manifest().summaries)], schema)
 
     def publish(
         self,
         rows: DataFrame,
-        fresh: Collection[str] = (),
+        upkeep: Upkeep = Upkeep(),
         tag: str = "",
         notes: Sequence[str] = (),
         tallies: Mapping[str, Column] | None = None,
@@ -159,49 +200,95 @@ class Table:
         the table as it was. `notes` are extra columns that only the returned rows have.
         `is_upserted` spares the search for repeated keys, of which `upsert` leaves none.
         """
-        previous = self.manifest()
-        is_partial = self.narrowed_by and previous.parts
-        buckets = previous.buckets if is_partial else self.buckets or previous.buckets
+        previous, tallies = self.manifest(), tallies or {}
+        replaced = self._own(previous)
+        kept = sorted(set(previous.parts) - set(replaced))
+        is_narrowed = previous.parts and (self.only_buckets, self.only_places) != (None, None)
+        chosen = previous.buckets if is_narrowed else self.buckets or previous.buckets
+        buckets = (chosen or fitting_buckets(rows)) if self.monthly else 1
+
         schema = schema_of(*self.schema, *(rows.schema[name] for name in notes))
-        place, tallies = self._place(buckets), tallies or {}
         checked = null_key_checked if is_upserted else key_checked
-        rows = checked(conform(rows, schema, self.optional), self.key).withColumns(place)
-        if self.monthly:
-            rows = rows.hint("rebalance", *place)
-        seen, folder = Observation(), folder_name(previous.number + 1)
-        observed = rows.observe(
-            seen,
-            F.count("*").alias("row_count"),
-            F.collect_set(F.array(*place)).alias("places"),
-            *(tally.alias(name) for name, tally in tallies.items()),
+        rows = checked(conform(rows, schema, self.optional), self.key)
+        folder = folder_name(previous.number + 1)
+        figures = self._write(rows, folder, buckets, tallies)
+        written = sorted(Part(*where, folder) for where in figures["places"])
+        if not {part[:2] for part in kept}.isdisjoint(part[:2] for part in written):
+            raise ValueError("some rows belong to parts that the table was not narrowed to")
+        done = Publication(
+            lambda: self._scan([folder], schema), {name: figures[name] for name in tallies}
         )
-        in_order = observed.sortWithinPartitions(*place, *self.key)
-        in_order.write.partitionBy(*place).parquet(f"{self.location}/{folder}")
 
-        figures, replaced = seen.get, self._own(previous)
-        kept = sorted(set(previous.parts) - set(replaced))
-        parts = kept + sorted(Part(*where, folder) for where in figures["places"])
-        if len({(part.month, part.bucket) for part in parts}) < len(parts):
-            raise ValueError("some rows belong to parts that the table was not narrowed to")
+        summaries = previous.summaries
+        if upkeep.summarise:
+            renewed = self._write_summaries(upkeep.summarise(done), f"summaries/{folder}", buckets)
+            replaced = replaced + self._held(summaries)
+            summaries = sorted({*summaries, *renewed} - set(replaced))
         kept_rows = previous.row_count - self.read().count() if kept else 0
         manifest = Manifest(
             number=previous.number + 1,
             folder=folder,
-            parts=parts,
+            parts=kept + written,
+            summaries=summaries,
             obsolete=[part.folder for part in replaced],
             row_count=kept_rows + figures["row_count"],
-            buckets=buckets,
-            fresh=sorted(fresh),
+            buckets=buckets if written else chosen,
+            fresh=sorted(upkeep.fresh),
+            settings={**previous.settings, **upkeep.settings},
             tag=tag or previous.tag,
         )
         Manifests(self.spark, self.location).add(manifest.number, asdict(manifest))
-        taken = {name: figures[name] for name in tallies}
-        return Publication(lambda: self._scan([folder], schema), taken)
+        if count := self._names().count():
+            self._define(self._names().read(count)["name"])
+        return done
 
     def clear(self) -> None:
         """Publish an empty version."""
         self.publish(empty_table(self.spark, self.schema))
 
+    def attach(self, name: str) -> DataFrame:
+        """Enter the table into the catalog, where every later write keeps it up to date.
+
+        SQL then skips other months when it filters on `month`, and other buckets when it filters on
+        a symbol. Windows and joins by symbol need no shuffle. Returns the catalog's table.
+        """
+        if not self.monthly or self.manifest().number == 0:
+            raise ValueError(f"no monthly table has been written to {self.location}")
+        self._define(name)
+        self._names().add(self._names().count() + 1, {"name": name})
+        return self.spark.table(name)
+
+    def _names(self) -> Manifests:
+        return Manifests(self.spark, f"{self.location}/_catalog")
+
+    def _define(self, name: str) -> None:
+        manifest, location = self.manifest(), Folder(self.spark, self.location).address()
+        folders = {part[:2]: f"{location}/{part.folder}" for part in manifest.parts}
+        buckets, home = manifest.buckets or 1, f"{location}/_catalog"
+        define_table(self.spark, name, self.schema, self.key, buckets, home, folders)
+
+    def _write(self, rows: DataFrame, folder: str, buckets: int, tallies: Mapping) -> dict:
+        """Write rows into their parts, in the order of the key. Gives the figures taken."""
+        place = self._place(buckets)
+        path = Folder(self.spark, f"{self.location}/{folder}").address()
+        rows = rows.withColumns(place)
+        if buckets > 1:
+            rows = rows.repartition(shuffle_partitions(self.spark), *place)
+        elif self.monthly:
+            rows = rows.hint("rebalance", *place)
+        rows, seen = _observed(rows, tallies)
+        if self.monthly:
+            save_bucketed(self.spark, rows.write.partitionBy(*place), path, self.key, buckets)
+        else:
+            rows.sortWithinPartitions(*place, *self.key).write.partitionBy(*place).parquet(path)
+        return seen.get
+
+    def _write_summaries(self, rows: DataFrame, folder: str, buckets: int) -> list[Part]:
+        place = self._place(buckets) | {"month": F.lit(0)}
+        rows, seen = _observed(rows.withColumns(place).hint("rebalance", "bucket"), {})
+        rows.write.partitionBy(*place).parquet(f"{self.location}/{folder}")
+        return [Part(*where, folder) for where in seen.get["places"]]
+
     def _scan(self, folders: list[str], schema: StructType) -> DataFrame:
         if not folders:
             return empty_table(self.spark, schema)
