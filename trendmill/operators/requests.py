@@ -9,12 +9,14 @@ from trendmill.functions.numbers import small_integer
 from trendmill.functions.series import before, compare_sql
 from trendmill.functions.text import strip, strip_or_empty
 from trendmill.operators.averages import row_per_average, with_ma20, with_moving_averages
+from trendmill.operators.keyed import first_row
 from trendmill.operators.signals import DETECTORS, detect, recent_signals
 from trendmill.operators.skew import salted_join
 from trendmill.operators.trend import TREND_SUMMARY, trend_label
 
 TREND_JOB = "trend"
 VALID = "ok"
+CALL_ORDER = ("requested_at", "request_id")
 
 
 def _lookup(values: dict[str, int], key: Column) -> Column:
@@ -27,7 +29,7 @@ def checked_requests(requests: DataFrame) -> DataFrame:
     job = F.col("job_name")
     limits = {each.job_name: each.max_tolerance for each in DETECTORS if each.takes_tolerance}
     typed = with_columns_once(
-        requests.drop("requested_at").distinct(),
+        requests.distinct(),
         {
             "stock_code": strip_or_empty("stock_code"),
             "span": _lookup(AVERAGE_SPANS, F.upper(strip("ma_type"))),
@@ -52,6 +54,14 @@ def checked_requests(requests: DataFrame) -> DataFrame:
     return typed.drop("ma_type").withColumn("verdict", verdict)
 
 
+def latest_trend_choices(checked: DataFrame) -> DataFrame:
+    """Per symbol, the `span`, `lookback` and `decision` of its last valid trend request."""
+    calls = checked.where((F.col("verdict") == VALID) & (F.col("job_name") == TREND_JOB))
+    return first_row(calls, ["stock_code"], [F.desc(name) for name in CALL_ORDER]).selectExpr(
+        "stock_code", "span", "lookback_days AS lookback", "decision_days AS decision"
+    )
+
+
 def signal_answers(checked: DataFrame, bars: DataFrame) -> DataFrame:
     """The newest signals for each valid detector request.
 

@@ -113,3 +113,25 @@ def with_running_total(
         .withColumn("running_total", F.col("_offset") + F.sum(value).over(within_slice))
         .drop("_slice", "_offset")
     )
+
+
+def with_latest(
+    rows: DataFrame, value: str, order: Sequence[str], group: Sequence[str]
+) -> DataFrame:
+    """Fill the nulls in `value` with the last value before them, in non-null groups of any size.
+
+    As with running totals, only one value per slice passes through a window over the whole group.
+    """
+    sliced = with_slices(rows, [*group, *order])
+    slices = Window.partitionBy(*group).orderBy("_slice")
+    inherited = (
+        sliced.groupBy(*group, "_slice")
+        .agg(F.max_by(value, F.when(F.isnotnull(value), F.struct(*order))).alias("_last"))
+        .select(*group, "_slice", F.last("_last", True).over(before(slices)).alias("_inherited"))
+    )
+    within_slice = so_far(Window.partitionBy(*group, "_slice").orderBy(*order))
+    return (
+        sliced.join(inherited, [*group, "_slice"])
+        .withColumn(value, F.coalesce(F.last(value, True).over(within_slice), "_inherited"))
+        .drop("_slice", "_inherited")
+    )

@@ -1,49 +1,147 @@
-"""The signal detectors as SQL table functions."""
+"""The trend procedure and the signal detectors as SQL table functions.
 
-from pyspark.sql import DataFrame
+    SELECT * FROM calculate_trend('0050', 'MA20', 5, 3)
+    SELECT * FROM false_break_signals(tolerance => 2)
+    SELECT * FROM calls, LATERAL breakout_buys(calls.symbol)
 
+Each function joins its arguments to a view of the DataFrame operators. So the rules are defined
+only once, a literal symbol still reaches the scan, and any number of calls with arguments from a
+table take one equi-join, in which a symbol is analysed once.
+"""
+
+from collections.abc import Mapping, Sequence
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from trendmill.arguments import AVERAGE_SPANS, REPORT_ROWS
 from trendmill.functions.text import WHITE_SPACE
 from trendmill.operators.signals import DETECTORS, Detector, detect, run_detector
+from trendmill.operators.trend import decide_sql, label_sql, with_steps
+from trendmill.schemas import AVERAGES
 from trendmill.session import checkpointed
 
+TREND_FUNCTION = "calculate_trend"
+
+# A call meets the signals of its symbol's group, and a call for all symbols those of every group.
+_SYMBOL_GROUPS = 1 << 16
+
+_CODE = f"btrim(code, '{WHITE_SPACE}')"
+_EMPTY_CODE = "the stock code must not be empty"
+
+
+def register_procedures(prices: DataFrame) -> None:
+    """Let the session's SQL call all five functions on `prices`, which must have the averages."""
+    register_detectors(prices)
+    register_trend(prices)
+
 
 def register_detectors(prices: DataFrame, precompute: bool = False) -> None:
     """Let the session's SQL call the four detectors on `prices`, which must have `ma20`.
 
-        SELECT * FROM breakout_buys('0050')
-        SELECT * FROM false_break_signals(tolerance => 2)
-
-    A code that is null or left out means all symbols, and such a tolerance means all lengths. Each
-    function filters a view of the DataFrame detector, so the rules are defined only once, and a
-    symbol filter still reaches the scan. For many calls, `precompute` finds all signals at once.
+    A code that is null or left out means all symbols, and such a tolerance means all lengths. For
+    many separate statements, `precompute` finds all signals at once.
     """
     detected = checkpointed(detect(prices)) if precompute else None
     for detector in DETECTORS:
         view = f"all_{detector.function_name}"
         signals = detector.result(detected) if precompute else run_detector(prices, detector)
         signals.createOrReplaceTempView(view)
-        prices.sparkSession.sql(_definition(detector, view))
+        _define_detector(prices.sparkSession, detector, view)
 
 
-def _definition(detector: Detector, view: str) -> str:
-    stripped = f"btrim(code, '{WHITE_SPACE}')"
-    parameters = ["code STRING DEFAULT NULL"]
-    filters = [f"(code IS NULL OR stock_code = {stripped})"]
-    mistakes = [f"WHEN {stripped} = '' THEN raise_error('the stock code must not be empty')"]
-    if detector.takes_tolerance:
-        parameters.append("tolerance INT DEFAULT NULL")
-        filters.append("(tolerance IS NULL OR tolerance_days = tolerance)")
-        mistakes.append(
-            f"WHEN tolerance < 1 OR tolerance > {detector.max_tolerance} "
-            f"THEN raise_error('the tolerance must be from 1 to {detector.max_tolerance} days')"
+def register_trend(prices: DataFrame) -> None:
+    """Let SQL call `calculate_trend(code, average, lookback, decision)`. It stores nothing.
+
+    It gives the symbol's ten newest rows that have the average, each with its `recency`, the
+    `up_days` and `down_days` of the window that ends with it, and the `trend` that these make.
+    """
+    _recent_steps(prices).createOrReplaceTempView("all_recent_steps")
+    average = f"upper(btrim(average, '{WHITE_SPACE}'))"
+    up_days, down_days = (
+        f"regexp_count(substr(steps, newest.place + 1, asked.length - 1), '{step}')"
+        for step in "UD"
+    )
+    columns = [
+        "newest.place + 1 AS recency",
+        "stock_code",
+        "moving_average",
+        "newest.row.trade_date",
+        "newest.row.ma_value",
+        f"{up_days} AS up_days",
+        f"{down_days} AS down_days",
+        f"{label_sql(decide_sql(up_days, down_days, 'asked.enough'))} AS trend",
+    ]
+    source = f"""(SELECT {_CODE}, {average}, lookback, decision) asked(symbol, name, length, enough)
+        JOIN all_recent_steps ON stock_code = asked.symbol AND moving_average = asked.name
+        LATERAL VIEW posexplode(newest_rows) newest AS place, row"""
+    rules = {
+        f"{_CODE} <> ''": _EMPTY_CODE,
+        f"{average} IN {tuple(AVERAGE_SPANS)}": f"choose an average of {', '.join(AVERAGE_SPANS)}",
+        "decision > 0 AND decision <= lookback": "days must satisfy 0 < decision <= lookback",
+    }
+    parameters = ["code STRING", "average STRING", "lookback INT", "decision INT"]
+    _define(prices.sparkSession, TREND_FUNCTION, parameters, columns, source, rules)
+
+
+def _recent_steps(prices: DataFrame) -> DataFrame:
+    """Per symbol and average, its `newest_rows`, and a letter for each of its `steps` back."""
+    fields = ", ".join(f"{name}, {name}_step" for name in AVERAGES)
+    days = F.expr(f"sort_array(collect_list(struct(trade_date, {fields})), false) AS days")
+    series = ", ".join(
+        f"""'{name.upper()}', transform(filter(days, day -> day.{name} IS NOT NULL), day -> struct(
+            day.trade_date AS trade_date, day.{name} AS ma_value, day.{name}_step AS step))"""
+        for name in AVERAGES
+    )
+    letters = "transform(own.step, step -> decode(step, 1, 'U', -1, 'D', '-'))"
+    return (
+        with_steps(prices, AVERAGES)
+        .groupBy("stock_code")
+        .agg(days)
+        .selectExpr("stock_code", f"stack({len(AVERAGES)}, {series}) AS (moving_average, own)")
+        .selectExpr(
+            "* EXCEPT (own)",
+            f"slice(own, 1, {REPORT_ROWS}) AS newest_rows",
+            f"array_join({letters}, '') AS steps",
         )
-    # The second branch has no rows. It checks the arguments even if there is no signal to filter.
-    return f"""
-        CREATE OR REPLACE TEMPORARY FUNCTION {detector.function_name}({", ".join(parameters)})
+    )
+
+
+def _define_detector(spark: SparkSession, detector: Detector, view: str) -> None:
+    parameters, rules = ["code STRING DEFAULT NULL"], {f"NOT {_CODE} <=> ''": _EMPTY_CODE}
+    own_group = f"array(pmod(hash({_CODE}), {_SYMBOL_GROUPS}))"
+    groups = f"explode(if(code IS NULL, sequence(0, {_SYMBOL_GROUPS - 1}), {own_group}))"
+    arguments = [f"{_CODE} AS symbol", f"{groups} AS symbol_group"]
+    matches = [
+        f"pmod(hash(stock_code), {_SYMBOL_GROUPS}) = asked.symbol_group",
+        "(asked.symbol IS NULL OR stock_code = asked.symbol)",
+    ]
+    if most := detector.max_tolerance:
+        parameters.append("tolerance INT DEFAULT NULL")
+        arguments.append("tolerance AS days")
+        matches.append("(asked.days IS NULL OR tolerance_days = asked.days)")
+        fits = f"tolerance IS NULL OR (tolerance >= 1 AND tolerance <= {most})"
+        rules[fits] = f"the tolerance must be from 1 to {most} days"
+    source = f"(SELECT {', '.join(arguments)}) asked JOIN {view} ON {' AND '.join(matches)}"
+    _define(spark, detector.function_name, parameters, list(detector.columns), source, rules)
+
+
+def _define(
+    spark: SparkSession,
+    name: str,
+    parameters: Sequence[str],
+    columns: Sequence[str],
+    source: str,
+    rules: Mapping[str, str],
+) -> None:
+    """Create a function that raises a rule's message unless the arguments meet its condition."""
+    checks = (f"WHEN ({rule}) IS NOT TRUE THEN raise_error('{rules[rule]}')" for rule in rules)
+    # The second branch has no rows. It checks the arguments even if the first finds nothing.
+    spark.sql(f"""
+        CREATE OR REPLACE TEMPORARY FUNCTION {name}({", ".join(parameters)})
         RETURNS TABLE
         RETURN
-            SELECT * FROM {view} WHERE {" AND ".join(filters)}
+            SELECT {", ".join(columns)} FROM {source}
             UNION ALL
-            SELECT {", ".join("NULL" for _ in detector.columns)}
-            WHERE CASE {" ".join(mistakes)} ELSE false END
-    """
+            SELECT {", ".join("NULL" for _ in columns)}
+            WHERE CASE {" ".join(checks)} ELSE false END""")

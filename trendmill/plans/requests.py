@@ -1,9 +1,14 @@
 """Answering queues of analysis calls from the store."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from trendmill.operators import requests
+from trendmill.operators.averages import with_moving_averages
+from trendmill.operators.call_replay import replayed_answers
+from trendmill.operators.sql_functions import register_procedures
+from trendmill.plans.merges import is_maintained
+from trendmill.plans.trends import choose_trends
 from trendmill.session import checkpointed
 from trendmill.sources.store import PriceStore
 
@@ -18,6 +23,27 @@ def answer_trend_requests(store: PriceStore, queue: DataFrame) -> DataFrame:
     return requests.trend_answers(_screened(store, queue), store.prices.read())
 
 
+def replay_calls(spark: SparkSession, location: str, queue: DataFrame) -> DataFrame:
+    """Serve the queue as if in time order, where a trend call relabels its symbol for later calls.
+
+    Invalid calls are quarantined. The store is written once, with each symbol's last settings.
+    """
+    store = PriceStore.open(spark, location)
+    checked = _screened(store, queue)
+    answers = replayed_answers(checked, store.prices.read())
+    choose_trends(store, requests.latest_trend_choices(checked))
+    return answers
+
+
+def open_to_sql(store: PriceStore, table_name: str) -> None:
+    """Let SQL read the live prices under a name, and call the five procedures on them.
+
+    Both follow later writes. Call this again only if the number of buckets changes.
+    """
+    prices = store.prices.attach(table_name)
+    register_procedures(prices if is_maintained(store.prices) else with_moving_averages(prices))
+
+
 def _screened(store: PriceStore, queue: DataFrame) -> DataFrame:
     checked = checkpointed(requests.checked_requests(queue))
     store.quarantine("analysis_requests", checked.where(F.col("verdict") != requests.VALID))
