@@ -17,7 +17,7 @@ from trendmill.plans.upserts import fill_table
 from trendmill.schemas import BAR_KEY, DAILY_PRICE, STORED_PRICES
 from trendmill.sources.clustered import attach_clustered, read_symbol, write_clustered
 from trendmill.sources.jdbc import read_jdbc, upsert_jdbc, write_jdbc
-from trendmill.sources.legacy import CONSTITUENT_NAMES, PRICE_NAMES
+from trendmill.sources.legacy import CONSTITUENT_NAMES, EXPORTED_NAMES, PRICE_NAMES
 from trendmill.sources.staged_files import read_staged_files, write_staged_files
 from trendmill.sources.store import PriceStore
 from trendmill.sources.tables import conform, read_table
@@ -199,3 +199,12 @@ def test_prices_survive_a_trip_over_jdbc(spark, sample_dir, url):
     back = read_jdbc(spark, url, "daily_price", DAILY_PRICE, connections=4)
     assert back.rdd.getNumPartitions() == 4
     assert tuples(back) == tuples(history)
+
+
+def test_a_server_is_written_and_read_under_its_own_column_names(spark, url):
+    names = EXPORTED_NAMES["prices"]
+    write_jdbc(bars(spark, A=[1, 2]), url, "legacy", target_names=names)
+    upsert_jdbc(bars(spark, A=[5], B=[3]), url, "legacy", BAR_KEY, target_names=names)
+    assert spark.read.jdbc(url, "legacy").columns == list(names.values())[:10]
+    stored = read_jdbc(spark, url, "legacy", DAILY_PRICE, source_names=names)
+    assert tuples(stored, "stock_code", "close_price") == [("A", 2), ("A", 5), ("B", 3)]

@@ -53,6 +53,10 @@ class Notation:
         """Whether `value`, as read from `cell`, is null only because the number is too large."""
         return F.expr(f"{value} IS NULL AND {self._cleaned(cell)} RLIKE r'{_NUMBER}'")
 
+    def number_text(self, cell: str) -> Column:
+        """The cleaned cell if it is a number, of whatever size; else null."""
+        return F.expr(f"nullif(regexp_extract({self._cleaned(cell)}, r'{_NUMBER}', 0), '')")
+
     def _cleaned(self, cell: str) -> str:
         return f"translate(btrim({cell}, '{WHITE_SPACE}'), '{self.marks}', '{self.replacements}')"
 

@@ -5,10 +5,14 @@ from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import DataType, DecimalType, NumericType, StructType
 
 from trendmill.functions.columns import record, row_per_record
 from trendmill.operators.skew import salted_join
-from trendmill.schemas import MAX_CODE_LENGTH
+from trendmill.schemas import MAX_CODE_LENGTH, TEXT
+
+# Holds every whole number that a stored column can, with as many places as then fit.
+_WRITTEN_NUMBER = DecimalType(38, 19)
 
 
 class Constraint(NamedTuple):
@@ -56,3 +60,32 @@ def violations(
         source_id, F.lit(key[0]).alias("column_name"), F.lit("repeated_key").alias("violation")
     )
     return broken.unionByName(repeated)
+
+
+def cast_losses(rows: DataFrame, schema: StructType, ids: Sequence[str]) -> DataFrame:
+    """Each typed value that would not come back from its column in the schema as it went in.
+
+    Gives the row's `ids`, the `column_name`, the `loss`, and as text the `export_value` and the
+    `stored_value`. A value is 'rounded' or 'truncated', or has no stored value for 'overflow' or
+    as 'unreadable'. Numbers compare as numbers, even if they are written as text. Nulls survive.
+    """
+
+    def loss(name: str, source: DataType, target: DataType) -> Column:
+        given = value = F.col(name)
+        if source == TEXT and isinstance(target, NumericType):
+            value, source = given.try_cast(_WRITTEN_NUMBER), _WRITTEN_NUMBER
+        is_decimal = isinstance(target, DecimalType)
+        stored = (F.bround(value, target.scale) if is_decimal else value).try_cast(target)
+        is_number = value.isNotNull() & isinstance(source, NumericType)
+        kind = (
+            F.when(stored.isNull(), F.when(is_number, "overflow").otherwise("unreadable"))
+            .when(stored.try_cast(source).eqNullSafe(value), None)
+            .otherwise("rounded" if is_decimal else "truncated")
+        )
+        texts = {"export_value": given.cast(TEXT), "stored_value": stored.cast(TEXT)}
+        is_lost = given.isNotNull() & kind.isNotNull() & (source != target)
+        return F.when(is_lost, record(column_name=name, loss=kind, **texts))
+
+    shared = (field for field in rows.schema if field.name in schema.names)
+    losses = (loss(field.name, field.dataType, schema[field.name].dataType) for field in shared)
+    return rows.select(*ids, row_per_record(losses))

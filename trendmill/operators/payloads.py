@@ -87,15 +87,16 @@ def parsed_bars(responses: DataFrame) -> DataFrame:
     return typed_bars(rows.where(F.size("cells") >= _CELLS_PER_BAR))
 
 
-def offered_bars(chosen: DataFrame) -> DataFrame:
+def offered_bars(chosen: DataFrame, *kept: str) -> DataFrame:
     """The typed bars of chosen responses, and one UNANSWERED row for each month that failed.
 
-    Only rows with a `fault` keep their `cells`.
+    Only rows with a `fault` keep their `cells`. `kept` are further columns of the responses.
     """
     rows = _with_stripped_code(chosen).select(
         *MONTH_KEY,
         "response_id",
         "status",
+        *kept,
         F.posexplode_outer(data_rows(F.col("body"))).alias("row_pos", "cells"),
     )
     return (
@@ -156,6 +157,23 @@ def faults(offered: DataFrame) -> DataFrame:
     )
 
 
+def contributions(chosen: DataFrame, offered: DataFrame, winners: DataFrame) -> DataFrame:
+    """Per chosen response, how many of its bars were parsed, were faulty and won; and their sum."""
+    parsed = offered.groupBy("response_id").agg(
+        F.count("*").alias("parsed_bars"), F.count("fault").alias("faulty_bars")
+    )
+    stored = winners.groupBy("response_id").agg(
+        F.count("*").alias("stored_bars"), F.sum("close_price").alias("close_sum")
+    )
+    counts = "parsed_bars", "faulty_bars", "stored_bars"
+    return (
+        chosen.where(is_usable())
+        .join(parsed, "response_id", "left")
+        .join(stored, "response_id", "left")
+        .selectExpr("response_id", "true AS chosen", *counts, "CAST(close_sum AS DECIMAL(30, 2))")
+    )
+
+
 def load_verdicts(responses: DataFrame) -> DataFrame:
     """Each load's size, and whether it passes the rule that any fault cancels a whole load.
 

@@ -1,6 +1,8 @@
 """Typing and checking of bars that arrive as loose text."""
 
 from collections.abc import Sequence
+from functools import reduce
+from operator import or_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -8,13 +10,13 @@ from pyspark.sql import functions as F
 from trendmill.functions.columns import with_columns_once
 from trendmill.functions.dates import iso_date
 from trendmill.functions.numbers import GROUPED, PLAIN
-from trendmill.functions.text import strip
+from trendmill.functions.text import is_storable_code, strip
 from trendmill.operators.constraints import Constraint, code_constraints, violations, with_reason
 from trendmill.operators.keyed import first_row
 from trendmill.schemas import BAR_KEY, BAR_VALUES, BIGINT, VALUE_TYPES
 
 # Counts may be written with thousands separators. A comma in an amount makes it unreadable.
-_NOTATIONS = {name: GROUPED if kind == BIGINT else PLAIN for name, kind in VALUE_TYPES.items()}
+NOTATIONS = {name: GROUPED if kind == BIGINT else PLAIN for name, kind in VALUE_TYPES.items()}
 
 
 def _typed_key() -> dict[str, Column]:
@@ -22,7 +24,7 @@ def _typed_key() -> dict[str, Column]:
 
 
 def _typed(staged: DataFrame) -> DataFrame:
-    values = {name: _NOTATIONS[name].read(name, VALUE_TYPES[name]) for name in BAR_VALUES}
+    values = {name: NOTATIONS[name].read(name, VALUE_TYPES[name]) for name in BAR_VALUES}
     cells = F.struct("trade_date", "stock_code", *BAR_VALUES)
     return with_columns_once(staged.withColumn("cells", cells), _typed_key() | values)
 
@@ -33,7 +35,7 @@ def _constraints() -> Sequence[Constraint]:
         *code_constraints(),
         *(
             Constraint(name, "overflow", notation.overflows(f"cells.{name}", name))
-            for name, notation in _NOTATIONS.items()
+            for name, notation in NOTATIONS.items()
         ),
     ]
 
@@ -46,6 +48,18 @@ def screen_staged(staged: DataFrame) -> DataFrame:
     return with_reason(_typed(staged), _constraints())
 
 
+def with_faults(staged: DataFrame) -> DataFrame:
+    """Every row's typed key and its `fault`, named as for loads. Faulty rows keep their `cells`."""
+    overflows = (each.is_broken for each in _constraints() if each.violation == "overflow")
+    fault = (
+        F.when(F.isnull("trade_date"), "bad_date")
+        .when(reduce(or_, overflows), "overflow")
+        .when(~is_storable_code("stock_code"), "bad_code")
+    )
+    judged = _typed(staged).select("row_id", "batch_id", *BAR_KEY, "cells", fault.alias("fault"))
+    return judged.withColumn("cells", F.when(F.isnotnull("fault"), F.col("cells")))
+
+
 def storable_rows(screened: DataFrame) -> DataFrame:
     """The screened rows that fit the price table. Repeated keys stay."""
     return screened.where(F.col("reason").isNull()).drop("reason", "cells")

@@ -10,10 +10,12 @@ from pyspark.sql import functions as F
 from trendmill.arguments import DEFAULT_TREND, MonthRange, TrendSettings
 from trendmill.operators import payloads
 from trendmill.operators.constituents import screen_watchlist, snapshot
-from trendmill.operators.signals import all_signals
 from trendmill.plans.merges import Merge, merge_bars, revise
+from trendmill.plans.signals import renew_signals
 from trendmill.plans.upserts import WATCHLIST_NOTE, merge_snapshot
-from trendmill.session import written
+from trendmill.schemas import MONTH_KEY
+from trendmill.session import temporary_tables, written
+from trendmill.sources.response_files import read_response_files
 from trendmill.sources.store import PriceStore
 
 log = logging.getLogger(__name__)
@@ -77,6 +79,32 @@ def reload_history(
     return merge_bars(store.prices, payloads.winning_bars(offered))
 
 
+def load_response_files(
+    store: PriceStore, folder: str, months: MonthRange | None = None
+) -> DataFrame:
+    """Merge a folder of saved responses into the store, and account for what each file gave.
+
+    The many small files are read once. Faulty bars, months without a usable file, and files whose
+    path says nothing go to quarantine.
+    """
+    files = written(read_response_files(store.spark, folder).hint("rebalance", "path"))
+    strays = files.where("is_stray").select("path", F.lit("unknown_path").alias("reason"))
+    store.quarantine("response_files", strays)
+    responses = files.where("NOT is_stray")
+    chosen = written(payloads.chosen_responses(responses))
+    offered = written(payloads.offered_bars(chosen))
+    wanted = payloads.in_months(offered, months)
+    store.quarantine("raw_payload", payloads.faults(wanted))
+    winners = payloads.winning_bars(wanted)
+    merge_bars(store.prices, winners)
+    return (
+        responses.select("response_id", *MONTH_KEY, "endpoint_rank", "http_status", "byte_count")
+        .join(payloads.contributions(chosen, offered, winners), "response_id", "left")
+        .fillna(False)
+        .fillna(0, ["parsed_bars", "faulty_bars", "stored_bars", "close_sum"])
+    )
+
+
 def payloads_to_signals(
     store: PriceStore,
     responses: DataFrame,
@@ -90,10 +118,13 @@ def payloads_to_signals(
     """
     if not run_id:
         raise ValueError("the run id must not be empty")
-    if store.prices.manifest().tag != run_id:
-        offered = written(payloads.load_offers(responses, months))
-        store.quarantine("raw_payload", payloads.faults(offered))
-        revise(store.prices, payloads.winning_bars(offered), settings).publish(run_id)
-    if store.signals.manifest().tag != run_id:
-        store.signals.publish(all_signals(store.prices.read()), tag=run_id)
+    revision = None
+    with temporary_tables(store.spark):
+        if store.prices.manifest().tag != run_id:
+            offered = written(payloads.load_offers(responses, months))
+            store.quarantine("raw_payload", payloads.faults(offered))
+            revision = revise(store.prices, payloads.winning_bars(offered), settings)
+            revision.publish(run_id)
+        if store.signals.manifest().tag != run_id:
+            renew_signals(store, revision, run_id)
     return store.signals.read()

@@ -5,12 +5,16 @@ from collections.abc import Sequence
 from functools import reduce
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
+from trendmill.operators.constraints import cast_losses
 from trendmill.operators.keyed import key_checked
 from trendmill.plans.upserts import fill_table
+from trendmill.schemas import BAR_KEY, STORED_PRICES
 from trendmill.sources.legacy import read_legacy_constituents, read_legacy_prices
 from trendmill.sources.store import PriceStore
+from trendmill.sources.tables import conform
+from trendmill.sources.versioned import Table
 
 log = logging.getLogger(__name__)
 
@@ -22,22 +26,37 @@ class Migrated(NamedTuple):
     stored: int
 
 
+def audit_price_exports(spark: SparkSession, price_exports: Sequence[str]) -> DataFrame:
+    """Every value in the exports that the price table would not hold unchanged, by its key."""
+    exports = (read_legacy_prices(spark, path) for path in price_exports)
+    return reduce(DataFrame.union, (cast_losses(rows, STORED_PRICES, BAR_KEY) for rows in exports))
+
+
 def migrate(
     store: PriceStore, price_exports: Sequence[str], constituent_exports: Sequence[str] = ()
 ) -> dict[str, Migrated]:
     """Store the exports' values as they are, averages included, and report on each table.
 
-    A missing column, or a null or repeated key, in any export stops the job before it writes.
+    A missing column, a null or repeated key, or a value that its column would change, in any
+    export, stops the job before it writes. Migrating again undoes no correction made since.
     """
     exports = {
         "prices": [read_legacy_prices(store.spark, path) for path in price_exports],
         "constituents": [read_legacy_constituents(store.spark, at) for at in constituent_exports],
     }
     tables = {"prices": store.prices, "constituents": store.constituents}
-    rows = {name: reduce(DataFrame.union, parts) for name, parts in exports.items() if parts}
-    counts = {name: key_checked(rows[name], tables[name].key).count() for name in rows}
-    for name in rows:
-        fill_table(tables[name], rows[name])
-    report = {name: Migrated(counts[name], tables[name].manifest().row_count) for name in rows}
+    counts = {name: _checked_count(tables[name], own) for name, own in exports.items() if own}
+    for name in counts:
+        fill_table(tables[name], *exports[name])
+    report = {name: Migrated(counts[name], tables[name].manifest().row_count) for name in counts}
     log.info("migrated into %s: %s", store.location, report)
     return report
+
+
+def _checked_count(table: Table, exports: Sequence[DataFrame]) -> int:
+    for export in exports:
+        if lost := cast_losses(export, table.schema, table.key).first():
+            key = ", ".join(str(lost[name]) for name in table.key)
+            raise ValueError(f"{lost.column_name} {lost.export_value} of {key}: {lost.loss}")
+    typed = (conform(export, table.schema, table.optional) for export in exports)
+    return key_checked(reduce(DataFrame.union, typed), table.key).count()

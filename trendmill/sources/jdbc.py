@@ -47,16 +47,25 @@ def read_jdbc(
 
 
 def write_jdbc(
-    rows: DataFrame, url: str, table: str, connections: int = DEFAULT_CONNECTIONS, **options: str
+    rows: DataFrame,
+    url: str,
+    table: str,
+    connections: int = DEFAULT_CONNECTIONS,
+    target_names: Mapping[str, str] | None = None,
+    **options: str,
 ) -> None:
-    """Append rows in batches over at most `connections` connections, creating the table if new."""
+    """Append rows in batches over at most `connections` connections, creating the table if new.
+
+    `target_names` says what the server calls the columns. Only those that it lists are written.
+    """
+    names = server_names(rows.columns, target_names)
     # Spark would declare NOT NULL any column that merely happens to have no nulls in this write.
-    nullable = rows.selectExpr(*(f"if(true, {name}, NULL) AS {name}" for name in rows.columns))
+    nullable = rows.selectExpr(*(f"if(true, {name}, NULL) AS `{names[name]}`" for name in names))
     nullable.write.format("jdbc").mode("append").options(
         url=url,
         dbtable=table,
         numPartitions=connections,
-        createTableColumnTypes=f"stock_code VARCHAR({MAX_CODE_LENGTH})",
+        createTableColumnTypes=f"`{names['stock_code']}` VARCHAR({MAX_CODE_LENGTH})",
         **options,
     ).save()
 
@@ -67,6 +76,7 @@ def upsert_jdbc(
     table: str,
     key: Sequence[str],
     connections: int = DEFAULT_CONNECTIONS,
+    target_names: Mapping[str, str] | None = None,
     **options: str,
 ) -> None:
     """Update or insert rows by key in an existing table. Columns that `rows` lacks are left alone.
@@ -74,22 +84,44 @@ def upsert_jdbc(
     Executors fill a staging table in parallel, and a single MERGE then applies it all or nothing.
     """
     spark, staging = rows.sparkSession, f"staging_{uuid.uuid4().hex}"
+    names = server_names(rows.columns, target_names)
+    merge = merge_statement(spark, url, table, staging, names, key)
+    write_jdbc(rows.limit(0), url, staging, connections, names, **options)
+    try:
+        write_jdbc(key_checked(rows, key), url, staging, connections, names, **options)
+        _execute(spark, url, merge, options)
+    finally:
+        _execute(spark, url, f"DROP TABLE {staging}", options)
+
+
+def server_names(columns: Sequence[str], target_names: Mapping[str, str] | None) -> dict[str, str]:
+    """The columns to write, in the server's order, each with its name there."""
+    names = target_names or dict(zip(columns, columns))
+    return {name: target for name, target in names.items() if name in columns}
+
+
+def merge_statement(
+    spark: SparkSession,
+    url: str,
+    table: str,
+    staging: str,
+    names: Mapping[str, str],
+    key: Sequence[str],
+) -> str:
+    """The MERGE of a staging table, quoted for the URL's kind of server. Nothing is connected."""
+    if missing := [name for name in key if name not in names]:
+        raise ValueError(f"the key is not among the written columns: {', '.join(missing)}")
     quote = spark._jvm.org.apache.spark.sql.jdbc.JdbcDialects.get(url).quoteIdentifier
-    columns = {name: quote(name) for name in rows.columns}
+    columns = {name: quote(target) for name, target in names.items()}
     matches = " AND ".join(f"t.{columns[name]} = s.{columns[name]}" for name in key)
     updates = ", ".join(f"{each} = s.{each}" for name, each in columns.items() if name not in key)
     values = ", ".join(f"s.{each}" for each in columns.values())
-    merge = f"""MERGE INTO {table} t USING {staging} s ON ({matches})
-        WHEN MATCHED THEN UPDATE SET {updates}
-        WHEN NOT MATCHED THEN INSERT ({", ".join(columns.values())}) VALUES ({values})"""
-    ending = ";" if url.startswith("jdbc:sqlserver") else ""
-
-    write_jdbc(rows.limit(0), url, staging, connections, **options)
-    try:
-        write_jdbc(key_checked(rows, key), url, staging, connections, **options)
-        _execute(spark, url, merge + ending, options)
-    finally:
-        _execute(spark, url, f"DROP TABLE {staging}", options)
+    return (
+        f"MERGE INTO {table} t USING {staging} s ON ({matches})"
+        + (f" WHEN MATCHED THEN UPDATE SET {updates}" if updates else "")
+        + f" WHEN NOT MATCHED THEN INSERT ({', '.join(columns.values())}) VALUES ({values})"
+        + (";" if url.startswith("jdbc:sqlserver") else "")
+    )
 
 
 def _execute(spark: SparkSession, url: str, statement: str, options: dict[str, str]) -> None:

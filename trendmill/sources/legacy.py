@@ -1,9 +1,18 @@
 """Files in the legacy layout: the tables under the column names that they had before this store."""
 
+from collections.abc import Mapping
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
-from trendmill.schemas import AVERAGE_TYPES, CONSTITUENTS, DAILY_PRICE, schema_of
-from trendmill.sources.tables import conform
+from trendmill.schemas import (
+    CONSTITUENTS,
+    MAX_CODE_LENGTH,
+    MAX_NAME_LENGTH,
+    STORED_PRICES,
+    schema_of,
+)
+from trendmill.sources.tables import matched
 
 # What the legacy tables call each column, in their order.
 PRICE_NAMES = {
@@ -31,15 +40,39 @@ CONSTITUENT_NAMES = {
     "stock_name": "StockName",
     "source_note": "Source",
 }
-LEGACY_PRICES = schema_of(*DAILY_PRICE, **AVERAGE_TYPES)
+
+# What an export hands over. The legacy price table was declared without a trend.
+EXPORTED_NAMES = {
+    "prices": {name: legacy for name, legacy in PRICE_NAMES.items() if name != "trend"},
+    "constituents": CONSTITUENT_NAMES,
+}
+
+# The code points that the legacy text columns hold.
+TEXT_LENGTHS = {
+    "stock_code": MAX_CODE_LENGTH,
+    "stock_name": MAX_NAME_LENGTH,
+    "source_note": MAX_NAME_LENGTH,
+}
+
+
+def legacy_schema(table: str) -> StructType:
+    """The names, order and types of the legacy 'prices' or 'constituents'."""
+    types = {field.name: field.dataType for field in [*STORED_PRICES, *CONSTITUENTS]}
+    return schema_of(**{legacy: types[name] for name, legacy in EXPORTED_NAMES[table].items()})
 
 
 def read_legacy_prices(spark: SparkSession, path: str) -> DataFrame:
     """A Parquet export of the prices, with columns in any case and order. Trend is optional."""
-    export = spark.read.parquet(path, mergeSchema=True)
-    return conform(export, LEGACY_PRICES, ["trend"], PRICE_NAMES)
+    return _read(spark, path, PRICE_NAMES)
 
 
 def read_legacy_constituents(spark: SparkSession, path: str) -> DataFrame:
     """A Parquet export of the constituent table."""
-    return conform(spark.read.parquet(path, mergeSchema=True), CONSTITUENTS, (), CONSTITUENT_NAMES)
+    return _read(spark, path, CONSTITUENT_NAMES)
+
+
+def _read(spark: SparkSession, path: str, names: Mapping[str, str]) -> DataFrame:
+    """An export under the store's names, but still in its own types."""
+    export = spark.read.parquet(path, mergeSchema=True)
+    found = matched(export, names, ["trend"], names)
+    return export.selectExpr(*(f"{column} AS {name}" for name, column in found.items()))
