@@ -58,6 +58,19 @@ def test_streamed_bars_reach_the_store_that_signals_and_lookups_read(spark, run,
     assert all("month=" in line for line in run("obsolete --store {out}/store"))
 
 
+def test_analysts_and_auditors_read_a_store(spark, run, tmp_path):
+    run("create --store {out}/store --history {data}/daily_price.parquet --buckets 2")
+    run("newest --store {out}/store --average ma5 --rows 3 --code 50 --output {out}/newest")
+    run("sql --store {out}/store --table cli --statement FROM`cli` --output {out}/all")
+    run("match --store {out}/store --patterns up=X{{9}} --conditions X=ma20>0 --output {out}/runs")
+    outputs = (f"{tmp_path}/{name}" for name in ("newest", "all", "runs"))
+    newest, stored, runs = map(spark.read.parquet, outputs)
+    assert newest.count() == 3 and 0 < runs.count() < stored.count()
+    prices, _ = run("export-legacy --store {out}/store --output {out}/copy")
+    fitting = stored.where("length(stock_code) <= 10").count()
+    assert prices.startswith(f"prices: {fitting} to insert, 0 to update")
+
+
 def test_queries_and_streams_run_by_name(spark, run, tmp_path):
     run("query --name weekly_bars --data {data} --output {out}/weeks")
     assert not spark.read.parquet(f"{tmp_path}/weeks").isEmpty()

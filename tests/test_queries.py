@@ -29,10 +29,15 @@ def comparisons(spark, request):
         if item.module is request.module
     ]
     folders = {tables: request.getfixturevalue(tables) for _, tables in selected}
-    sessions = {tables: spark.newSession() for tables in folders}
+    shared = {tables: spark.newSession() for tables in folders}
+
+    def session_for(name, tables):
+        """Queries that define SQL functions would replace each other's within one session."""
+        return spark.newSession() if name.startswith("sql_") else shared[tables]
+
     pool = ThreadPoolExecutor(max_workers=4)
     yield {
-        (name, tables): pool.submit(compare, sessions[tables], name, folders[tables])
+        (name, tables): pool.submit(compare, session_for(name, tables), name, folders[tables])
         for name, tables in selected
     }
     pool.shutdown(cancel_futures=True)

@@ -9,13 +9,28 @@ from pyspark.sql import DataFrame, SparkSession
 
 from trendmill.arguments import DEFAULT_TREND, REPORT_ROWS, MonthRange, TrendSettings
 from trendmill.operators.averages import with_ma20
+from trendmill.operators.deliveries import keyless_deliveries, latest_deliveries
 from trendmill.operators.reports import json_lines, with_signal_line
+from trendmill.operators.row_patterns import SIDE_CONDITIONS, match_patterns
 from trendmill.operators.signals import DETECTORS, detect
-from trendmill.plans import accounts, loads, migration, replay, requests, signals, trends, upserts
+from trendmill.plans import (
+    accounts,
+    end_of_day,
+    ledger,
+    legacy_export,
+    loads,
+    migration,
+    newest,
+    replay,
+    requests,
+    signals,
+    trends,
+    upserts,
+)
 from trendmill.queries import catalog
 from trendmill.session import build_session
 from trendmill.sources.store import PriceStore
-from trendmill.sources.tables import read_input
+from trendmill.sources.tables import read_input, table_path
 from trendmill.sources.text_files import write_lines
 from trendmill.streaming.job import FILES_PER_BATCH
 from trendmill.streaming.prices import (
@@ -47,6 +62,12 @@ def month(text: str) -> date:
     return date.fromisoformat(f"{text}-01")
 
 
+def definition(text: str) -> tuple[str, str]:
+    """The two sides of NAME=VALUE."""
+    name, value = text.split("=", 1)
+    return name, value
+
+
 ARGUMENTS = {
     "store": dict(required=True, help="location of the price store"),
     "buckets": dict(type=int, help="split each month into this many buckets of symbols"),
@@ -77,6 +98,13 @@ ARGUMENTS = {
     "landing": dict(required=True, help="folder in which Parquet files land"),
     "every": dict(help="keep running at this interval, such as '30 seconds'"),
     "files-per-batch": dict(type=int, default=FILES_PER_BATCH, help="most files in a batch"),
+    "choices": dict(required=True, help="Parquet path of stock_code, span, lookback and decision"),
+    "rows": dict(type=int, default=REPORT_ROWS, help="rows per symbol"),
+    "table": dict(default="prices", help="name of the live prices in SQL"),
+    "statement": dict(required=True, help="the SQL to run"),
+    "patterns": dict(required=True, nargs="+", type=definition, metavar="NAME=PATTERN"),
+    "conditions": dict(nargs="+", default=[], type=definition, metavar="NAME=SQL"),
+    "folder": dict(required=True, help="folder of responses, saved one to a file"),
     "name": dict(required=True, help="name of the query"),
     "data": dict(required=True, help="folder of input tables"),
 }
@@ -155,11 +183,42 @@ def _upsert(spark: SparkSession, options: Options) -> None:
 
 
 def _refresh(spark: SparkSession, options: Options) -> None:
-    """Merge delivered bars and recompute averages, trends and signals."""
-    store, settings = _store(spark, options), _settings(options)
+    """Merge delivered bars and renew the averages, trends and signals that they reach."""
     updates = read_input(spark, options.updates, "price_updates")
-    upserts.upsert_prices(store, updates, settings)
-    signals.recompute_signals(store, settings)
+    print(upserts.upsert_with_signals(_store(spark, options), updates, _settings(options)))
+
+
+def _close_day(spark: SparkSession, options: Options) -> None:
+    """Store one day's delivered bars with their indicators and signals, and write its sheet."""
+    updates = read_input(spark, options.updates, "price_updates")
+    _existing_store(spark, options).quarantine("price_updates", keyless_deliveries(updates))
+    sheet = end_of_day.run_end_of_day(spark, options.store, latest_deliveries(updates))
+    print(f"{sheet.count()} symbols on the closing sheet")
+
+
+def _choose_trends(spark: SparkSession, options: Options) -> None:
+    """Give symbols their own trend settings, and relabel them."""
+    trends.choose_trends(_existing_store(spark, options), spark.read.parquet(options.choices))
+
+
+def _refresh_trends(spark: SparkSession, options: Options) -> None:
+    """Renew the labels that merges have left stale, by the remembered settings."""
+    trends.refresh_trends(spark, options.store)
+
+
+def _load_files(spark: SparkSession, options: Options) -> None:
+    """Load a folder of saved responses, and write what each file contributed as Parquet."""
+    account = loads.load_response_files(_store(spark, options), options.folder, _months(options))
+    account.write.parquet(options.output)
+
+
+def _ledger(spark: SparkSession, options: Options) -> None:
+    """Enter what the input tables set aside in the ledger, and print what is open and settled."""
+    names = "raw_payload", "staged_bars", "price_updates"
+    inputs = (read_input(spark, table_path(options.data, name), name) for name in names)
+    report = ledger.record_deliveries(_store(spark, options), *inputs)
+    for kind, reason, still_open, settled in sorted(report.collect()):
+        print(f"{kind} {reason}: {still_open} open, {settled} settled")
 
 
 def _snapshot(spark: SparkSession, options: Options) -> None:
@@ -181,6 +240,44 @@ def _migrate(spark: SparkSession, options: Options) -> None:
         print(f"{table}: {counts.read} read, {counts.stored} stored")
 
 
+def _audit(spark: SparkSession, options: Options) -> None:
+    """Write every value that a migration of the exports would change or reject, as Parquet."""
+    migration.audit_price_exports(spark, options.price_exports).write.parquet(options.output)
+
+
+def _export_legacy(spark: SparkSession, options: Options) -> None:
+    """Export, under the legacy column names, what has changed since the last such export."""
+    for table, counts in legacy_export.export_changes(spark, options.store, options.output).items():
+        print("{}: {} to insert, {} to update, {} set aside".format(table, *counts))
+
+
+def _newest(spark: SparkSession, options: Options) -> None:
+    """Write each symbol's newest values of an average with their labels, as Parquet."""
+    table = _existing_store(spark, options).prices
+    rows = newest.newest_rows(table, options.average, options.rows, options.code)
+    rows.write.parquet(options.output)
+
+
+def _sql(spark: SparkSession, options: Options) -> None:
+    """Run SQL over the live prices and the five procedures, and write its result as Parquet."""
+    requests.open_to_sql(_existing_store(spark, options), options.table)
+    spark.sql(options.statement).write.parquet(options.output)
+
+
+def _match(spark: SparkSession, options: Options) -> None:
+    """Find row patterns of the conditions A, B, E, U, D and your own; write them as Parquet."""
+    prices = with_ma20(_existing_store(spark, options).prices.read_symbol(options.code))
+    conditions = SIDE_CONDITIONS | dict(options.conditions)
+    matches = match_patterns(prices.where("ma20 IS NOT NULL"), conditions, dict(options.patterns))
+    matches.write.parquet(options.output)
+
+
+def _replay_calls(spark: SparkSession, options: Options) -> None:
+    """Serve a queue of calls in time order, where trend calls relabel the store; write answers."""
+    queue = read_input(spark, options.requests, "analysis_requests")
+    requests.replay_calls(spark, options.store, queue).write.parquet(options.output)
+
+
 def _lookup(spark: SparkSession, options: Options) -> None:
     """Print one symbol's newest bars, with their averages, trend and signals."""
     rows = accounts.look_up_symbol(_existing_store(spark, options), options.symbol)
@@ -267,9 +364,20 @@ COMMANDS: dict[str, tuple[Callable[[SparkSession, Options], None], str]] = {
     "run-all": (_run_all, f"store responses run-id months {_TREND}"),
     "upsert": (_upsert, f"store updates relabel {_TREND}"),
     "refresh": (_refresh, f"store updates {_TREND}"),
+    "close-day": (_close_day, "store updates"),
+    "choose-trends": (_choose_trends, "store choices"),
+    "refresh-trends": (_refresh_trends, "store"),
+    "load-files": (_load_files, "store folder months output"),
+    "ledger": (_ledger, "store data"),
     "snapshot": (_snapshot, "store watchlist snapshot-date"),
     "import": (_import, "store folders"),
     "migrate": (_migrate, "store buckets price-exports constituent-exports"),
+    "audit": (_audit, "price-exports output"),
+    "export-legacy": (_export_legacy, "store output"),
+    "newest": (_newest, "store average rows code output"),
+    "sql": (_sql, "store table statement output"),
+    "match": (_match, "store patterns conditions code output"),
+    "replay-calls": (_replay_calls, "store requests output"),
     "lookup": (_lookup, "store symbol"),
     "obsolete": (_obsolete, "store"),
     "trend": (_trend, f"store code {_TREND}"),

@@ -1,54 +1,46 @@
 """Queries that check and answer the queue of analysis calls."""
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 
-from trendmill.operators.requests import checked_requests
+from trendmill.arguments import REPORT_ROWS
+from trendmill.operators.requests import TREND_JOB, VALID, checked_requests
+from trendmill.operators.signals import DETECTORS
 from trendmill.plans import requests
+from trendmill.plans.merges import publish_history
 from trendmill.queries import sql_parts as sql
-from trendmill.session import scratch_folder
+from trendmill.session import scratch_folder, written
 from trendmill.sources.store import PriceStore
 from trendmill.sources.tables import read_table
 
 
-def _integer(column: str) -> str:
-    return rf"try_cast(regexp_extract({sql.strip(column)}, '^[+-]?\d{{1,9}}$') AS INT)"
-
-
-_CHECKED = f"""(
-    SELECT *, CASE
-        WHEN coalesce(job_name, '') NOT IN ('trend', 'rule1', 'rule1_5', 'rule2', 'rule2_6')
-            THEN 'unknown_job'
-        WHEN job_name = 'trend' AND (lookback_period IS NULL OR decision_days IS NULL)
-            THEN 'not_integer'
-        WHEN stock_code = '' THEN 'empty_code'
-        WHEN job_name = 'trend'
-            AND moving_average NOT IN ('MA5', 'MA10', 'MA20', 'MA60', 'MA120', 'MA240')
-            THEN 'bad_average'
-        WHEN job_name = 'trend' AND decision_days NOT BETWEEN 1 AND lookback_period THEN 'bad_days'
-        WHEN job_name = 'rule2' AND tolerance NOT BETWEEN 1 AND 6 THEN 'bad_tolerance'
-        WHEN job_name = 'rule2_6' AND tolerance NOT BETWEEN 1 AND 5 THEN 'bad_tolerance'
-        ELSE 'ok' END AS verdict
-    FROM (
-        SELECT DISTINCT request_id, job_name, coalesce({sql.strip("stock_code")}, '') AS stock_code,
-            coalesce(upper({sql.strip("ma_type")}), '') AS moving_average,
-            {_integer("lookback_days")} AS lookback_period,
-            {_integer("decision_days")} AS decision_days,
-            coalesce({_integer("tolerance_days")}, 0) AS tolerance
-        FROM analysis_requests))"""
-
-
 def _store(spark: SparkSession, data_dir: str) -> PriceStore:
     history = read_table(spark, data_dir, "daily_price")
     return PriceStore(spark, scratch_folder(spark, "requests"), history)
 
 
+def _written_store(spark: SparkSession, data_dir: str) -> PriceStore:
+    store = PriceStore(spark, scratch_folder(spark, "requests"))
+    publish_history(store.prices, read_table(spark, data_dir, "daily_price"))
+    return store
+
+
+def _valid_calls_in_sql(spark: SparkSession, data_dir: str) -> DataFrame:
+    requests.open_to_sql(_written_store(spark, data_dir), f"prices_{uuid.uuid4().hex}")
+    checked = checked_requests(read_table(spark, data_dir, "analysis_requests"))
+    return written(checked.where(checked.verdict == VALID))
+
+
 def validate_requests(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each analysis call with its verdict: 'ok', or the first rule that its arguments break."""
     checked = checked_requests(read_table(spark, data_dir, "analysis_requests"))
     return checked.select("request_id", "job_name", "stock_code", "verdict")
 
 
-VALIDATE_REQUESTS_SQL = f"SELECT request_id, job_name, stock_code, verdict FROM {_CHECKED}"
+VALIDATE_REQUESTS_SQL = f"""
+SELECT request_id, job_name, stock_code, verdict FROM {sql.CHECKED_REQUESTS}
+"""
 
 
 def answer_signal_requests(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -61,7 +53,7 @@ ANSWER_SIGNAL_REQUESTS_SQL = f"""
 SELECT request_id,
     (row_number() OVER (PARTITION BY request_id ORDER BY signal_date DESC))::INT AS recency,
     stock_code, signal_date, close_price, ma20, trend, buy_or_sell
-FROM {_CHECKED} JOIN {sql.DETECTED} USING (stock_code)
+FROM {sql.CHECKED_REQUESTS} JOIN {sql.DETECTED} USING (stock_code)
 WHERE verdict = 'ok' AND job_name = detector AND coalesce(tolerance_days, tolerance) = tolerance
 QUALIFY recency <= 10
 """
@@ -85,7 +77,91 @@ SELECT request_id, stock_code, moving_average, max(trade_date) AS selected_date,
     ({sql.count_where("step < 0 AND recency < lookback_period")})::INT AS down_days,
     ({sql.count_where("step = 0 AND recency < lookback_period")})::INT AS no_change_days,
     {sql.label("up_days", "down_days", "decision_days")} AS trend
-FROM {_CHECKED} JOIN steps USING (stock_code, moving_average)
+FROM {sql.CHECKED_REQUESTS} JOIN steps USING (stock_code, moving_average)
 WHERE verdict = 'ok' AND job_name = 'trend' AND recency <= lookback_period
 GROUP BY request_id, stock_code, moving_average, lookback_period, decision_days
 """
+
+
+def replay_analysis_calls(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every call answered in time order, where detector calls see the last trend call's labels."""
+    queue = read_table(spark, data_dir, "analysis_requests")
+    return requests.replay_calls(spark, _written_store(spark, data_dir).location, queue)
+
+
+_BY_CALL = "PARTITION BY request_id ORDER BY trade_date"
+
+REPLAY_ANALYSIS_CALLS_SQL = f"""
+WITH calls AS (
+    SELECT request_id, job_name, stock_code, tolerance,
+        last_value(if(job_name = 'trend', request_id, NULL) IGNORE NULLS)
+            OVER (PARTITION BY stock_code ORDER BY requested_at, request_id) AS labels_from
+    FROM {sql.VALID_CALLS}),
+histories AS (
+    SELECT calls.*, moving_average, lookback_period, decision_days, prices.* EXCLUDE (stock_code)
+    FROM calls JOIN {sql.averaged("daily_price")} prices USING (stock_code)
+    LEFT JOIN {sql.TREND_CALLS} labeller ON labeller.request_id = labels_from),
+seen AS (
+    SELECT * FROM (
+        SELECT * REPLACE (if(labels_from IS NULL, trend, fresh_trend) AS trend)
+        FROM {sql.classified_by_call("histories", "request_id")})
+    WHERE trend IS NOT NULL OR job_name IN ('rule1', 'rule2')),
+results AS (
+    SELECT request_id, trade_date, trend AS label FROM seen WHERE job_name = 'trend'
+    UNION ALL
+    SELECT request_id, trade_date, buy_or_sell FROM {sql.breakouts("seen", _BY_CALL)}
+    WHERE job_name = 'rule1_5' OR (job_name = 'rule1' AND buy_or_sell LIKE 'Buy%')
+    UNION ALL
+    SELECT request_id, trade_date, buy_or_sell FROM {sql.false_breaks("seen", _BY_CALL)}
+    WHERE (job_name = 'rule2_6' OR (job_name = 'rule2' AND buy_or_sell LIKE 'Buy%'))
+        AND tolerance_days = tolerance)
+SELECT request_id, job_name, stock_code, labels_from, count(label) AS result_count,
+    max(trade_date) AS newest_date, arg_max(label, trade_date) AS newest_label
+FROM calls LEFT JOIN results USING (request_id) GROUP BY ALL
+"""
+
+
+def sql_trend_calls(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One SQL statement calls the trend procedure on the live store for every trend request."""
+    return spark.sql(
+        f"""SELECT request_id, answer.*
+        FROM (SELECT * FROM {{calls}} WHERE job_name = '{TREND_JOB}') calls, LATERAL
+            calculate_trend(calls.stock_code, 'MA' || span, lookback_days, decision_days) answer""",
+        calls=_valid_calls_in_sql(spark, data_dir),
+    )
+
+
+_CALLED_HISTORIES = f"""(
+    SELECT * FROM {sql.TREND_CALLS} JOIN {sql.averaged("daily_price")} USING (stock_code))"""
+
+SQL_TREND_CALLS_SQL = f"""
+SELECT request_id, (row_number() OVER ({_BY_CALL} DESC))::INT AS recency, stock_code,
+    moving_average, trade_date, ma_value, up_days, down_days, fresh_trend AS trend
+FROM {sql.classified_by_call(_CALLED_HISTORIES, "request_id")} WHERE ma_value IS NOT NULL
+QUALIFY recency <= 10
+"""
+
+
+def sql_signal_calls(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One SQL statement calls the detectors on the live store; gives each request's ten newest."""
+    calls = " UNION ALL ".join(
+        f"""SELECT request_id, job_name, answer.stock_code, close_price, ma20,
+            {"signal_date" if detector.paired else "buy_date"} AS signal_date
+        FROM (SELECT * FROM {{calls}} WHERE job_name = '{detector.job_name}') calls,
+            LATERAL {detector.function_name}(
+                calls.stock_code{", calls.tolerance_days" * detector.takes_tolerance}) answer"""
+        for detector in DETECTORS
+    )
+    return spark.sql(
+        f"""SELECT request_id, recency, job_name, stock_code, signal_date, close_price, ma20 FROM (
+            SELECT *, row_number() OVER (PARTITION BY request_id ORDER BY signal_date DESC) recency
+            FROM ({calls}))
+        WHERE recency <= {REPORT_ROWS}""",
+        calls=_valid_calls_in_sql(spark, data_dir),
+    )
+
+
+SQL_SIGNAL_CALLS_SQL = f"""
+SELECT request_id, recency, job_name, stock_code, signal_date, close_price, ma20
+FROM ({ANSWER_SIGNAL_REQUESTS_SQL}) JOIN {sql.VALID_CALLS} USING (request_id, stock_code)
+"""

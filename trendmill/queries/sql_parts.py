@@ -71,6 +71,27 @@ def classified(prices: str, average: str = "ma20", lookback: int = 5, decision:
             WINDOW steps AS ({series} ROWS {lookback - 2} PRECEDING)))"""
 
 
+def with_indicators(bars: str) -> str:
+    """`bars` with all averages, and with `trend` computed by the default settings."""
+    return f"(SELECT * REPLACE (fresh_trend AS trend) FROM {classified(averaged(bars))})"
+
+
+def classified_by_call(prices: str, series: str = "stock_code") -> str:
+    """Like `classified`, for rows that hold a trend call's arguments. Also adds `ma_value`."""
+    value = " ".join(f"WHEN 'MA{span}' THEN ma{span}" for span in SPANS)
+    in_order = f"PARTITION BY {series}, ma_value IS NULL ORDER BY trade_date"
+    return f"""(
+        SELECT *, if(ma_value IS NULL, NULL, {label("up_days", "down_days", "decision_days")})
+            AS fresh_trend
+        FROM (
+            SELECT *, ({count_where("step > 0 AND lookback_period > 1")} OVER w)::INT AS up_days,
+                ({count_where("step < 0 AND lookback_period > 1")} OVER w)::INT AS down_days
+            FROM (
+                SELECT *, ma_value - lag(ma_value) OVER ({in_order}) AS step
+                FROM (SELECT *, CASE moving_average {value} END AS ma_value FROM {prices}))
+            WINDOW w AS ({in_order} ROWS greatest(lookback_period - 2, 0) PRECEDING)))"""
+
+
 PRICES = averaged("daily_price", (20,))
 
 AVERAGE_ROWS = f"""(
@@ -255,3 +276,34 @@ def _staged() -> str:
 
 
 STAGED = _staged()
+
+
+def _integer(column: str) -> str:
+    return rf"try_cast(regexp_extract({strip(column)}, '^[+-]?\d{{1,9}}$') AS INT)"
+
+
+CHECKED_REQUESTS = f"""(
+    SELECT *, CASE
+        WHEN coalesce(job_name, '') NOT IN ('trend', 'rule1', 'rule1_5', 'rule2', 'rule2_6')
+            THEN 'unknown_job'
+        WHEN job_name = 'trend' AND (lookback_period IS NULL OR decision_days IS NULL)
+            THEN 'not_integer'
+        WHEN stock_code = '' THEN 'empty_code'
+        WHEN job_name = 'trend'
+            AND moving_average NOT IN ('MA5', 'MA10', 'MA20', 'MA60', 'MA120', 'MA240')
+            THEN 'bad_average'
+        WHEN job_name = 'trend' AND decision_days NOT BETWEEN 1 AND lookback_period THEN 'bad_days'
+        WHEN job_name = 'rule2' AND tolerance NOT BETWEEN 1 AND 6 THEN 'bad_tolerance'
+        WHEN job_name = 'rule2_6' AND tolerance NOT BETWEEN 1 AND 5 THEN 'bad_tolerance'
+        ELSE 'ok' END AS verdict
+    FROM (
+        SELECT DISTINCT request_id, requested_at, job_name,
+            coalesce({strip("stock_code")}, '') AS stock_code,
+            coalesce(upper({strip("ma_type")}), '') AS moving_average,
+            {_integer("lookback_days")} AS lookback_period,
+            {_integer("decision_days")} AS decision_days,
+            coalesce({_integer("tolerance_days")}, 0) AS tolerance
+        FROM analysis_requests))"""
+
+VALID_CALLS = f"(SELECT * FROM {CHECKED_REQUESTS} WHERE verdict = 'ok')"
+TREND_CALLS = f"(SELECT * FROM {VALID_CALLS} WHERE job_name = 'trend')"
