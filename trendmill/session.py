@@ -3,9 +3,10 @@
 import sys
 import tempfile
 import uuid
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
+from functools import partial
 
 from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession
@@ -64,18 +65,26 @@ def checkpointed(rows: DataFrame) -> DataFrame:
 
 def written(rows: DataFrame) -> DataFrame:
     """Like `checkpointed`, but as Parquet, of which later passes read only what they need."""
+    return _written(_temporary.get([]), rows)
+
+
+def _written(made: list[str], rows: DataFrame) -> DataFrame:
     path = scratch_folder(rows.sparkSession, "table")
     rows.write.parquet(path)
-    _temporary.get([]).append(path)
+    made.append(path)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
 @contextmanager
-def temporary_tables(spark: SparkSession) -> Iterator[None]:
-    """Remove, when the block ends, the folders that `written` itself created within it."""
+def temporary_tables(spark: SparkSession) -> Iterator[Callable[[DataFrame], DataFrame]]:
+    """Remove, when the block ends, the folders that `written` itself created within it.
+
+    Gives a function like `written` for the block's result, which lasts as long as the outer block.
+    """
+    keep = partial(_written, _temporary.get([]))
     token = _temporary.set(made := [])
     try:
-        yield
+        yield keep
     finally:
         _temporary.reset(token)
         for path in map(getattr(spark._jvm, "org.apache.hadoop.fs.Path"), made):
