@@ -1,6 +1,8 @@
 """Sketches, banded alignment and classes against brute force."""
 
 import random
+from bisect import bisect_left
+from collections import Counter, defaultdict
 from itertools import combinations
 
 import pyarrow as pa
@@ -23,18 +25,46 @@ def most_matches(first, second):
     return row[-1]
 
 
-def plain_classes(texts):
-    """The classes that comparing all pairs gives."""
+def most_matches_by_places(first, second):
+    """The same, as a longest rising run of places, which is quick where few items are equal."""
+    places, ends = defaultdict(list), []
+    for place, item in reversed(list(enumerate(second))):
+        places[item].append(place)
+    for place in (place for item in first for place in places[item]):
+        at = bisect_left(ends, place)
+        ends[at : at + 1] = [place]
+    return len(ends)
+
+
+def labelled_kmers(own):
+    seen, places = Counter(), {}
+    for place in range(max(len(own) - 4, 1)):
+        seen[kmer := tuple(own[place : place + 5])] += 1
+        places[hash((kmer, seen[kmer]))] = place
+    return places
+
+
+def aligned_pairs(texts):
+    """Every two texts that share a k-mer and most words, with their matches and whether seeded."""
     split = [text.encode().lower().split() for text in texts]
-    kmers = [[hash(tuple(own[n : n + 5])) for n in range(max(len(own) - 4, 1))] for own in split]
-    sets, classes = list(map(set, kmers)), list(range(len(texts)))
+    kmers, bags = list(map(labelled_kmers, split)), list(map(Counter, split))
+    sets = list(map(set, kmers))
     for one, other in combinations(range(len(texts)), 2):
-        if classes[one] == classes[other] or sets[one].isdisjoint(sets[other]):
+        sizes = len(split[one]), len(split[other])
+        if 2 * min(sizes) < max(sizes) or sets[one].isdisjoint(sets[other]):
             continue
-        needed = 4 * (len(kmers[one]) + len(kmers[other])) / 9
-        first = [kmer for kmer in kmers[one] if kmer in sets[other]]
-        second = [kmer for kmer in kmers[other] if kmer in sets[one]]
-        if len(first) >= needed and (first == second or most_matches(first, second) >= needed):
+        if 2 * (bags[one] & bags[other]).total() >= max(sizes):
+            shared = sets[one] & sets[other]
+            covers = ({kmers[own][k] + n for k in shared for n in range(5)} for own in (one, other))
+            seeded = all(5 * len(cover) >= 4 * size for cover, size in zip(covers, sizes))
+            yield one, other, sizes, most_matches_by_places(split[one], split[other]), seeded
+
+
+def plain_classes(texts):
+    """The classes that comparing all pairs gives."""
+    classes = list(range(len(texts)))
+    for one, other, sizes, matches, seeded in aligned_pairs(texts):
+        if seeded and 9 * matches >= 4 * sum(sizes):
             low, high = sorted((classes[one], classes[other]))
             classes = [low if label == high else label for label in classes]
     return classes
@@ -56,6 +86,7 @@ def test_the_band_holds_the_best_alignment(monkeypatch, strip):
         first = rng.choices("abc", k=rng.randint(9, 40))
         second = edited(rng, first[rng.randint(0, 4) :], 4) if rng.random() < 0.7 else first[::-1]
         best = most_matches(first, second)
+        assert most_matches_by_places(first, second) == best
         assert aligns(first, second, best) and not aligns(first, second, best + 1)
 
 
@@ -90,10 +121,10 @@ def test_the_threshold_is_exact_and_order_matters(spark):
     assert by_id(classed, "class_id") == [0, 0, 2, 3, 4]
 
 
-@pytest.mark.parametrize("block_texts", [3, 128])
-def test_crowds_chains_and_boilerplate_equal_all_pairs_at_any_block_size(spark, block_texts):
+@pytest.mark.parametrize(("block_texts", "edits"), [(3, 5), (128, 5), (3, 18)])
+def test_crowds_chains_and_boilerplate_equal_all_pairs_in_any_blocks(spark, block_texts, edits):
     rng = random.Random(10)
-    crowd = [edited(rng, words("crowd", 90), rng.randint(1, 5)) for _ in range(70)]
+    crowd = [edited(rng, words("crowd", 90), rng.randint(1, edits)) for _ in range(70)]
     chain = [words("chain", 300)[start : start + 70] for start in range(0, 220, 6)]
     boilerplate = [words("footer", 50) + words(n, rng.randint(3, 25)) for n in range(50)]
     texts = [" ".join(text) for text in crowd + chain + boilerplate + crowd[:9]]
@@ -102,9 +133,24 @@ def test_crowds_chains_and_boilerplate_equal_all_pairs_at_any_block_size(spark,
     assert by_id(classed, "class_id") == plain_classes(texts)
 
 
-def test_the_sample_corpus_equals_all_pairs(spark, sample_dir):
+def test_the_sample_corpus_equals_all_pairs_and_few_edited_copies_escape(spark, sample_dir):
     docs = read_corpus_table(spark, sample_dir, "documents")
-    assert by_id(with_duplicate_classes(docs), "class_id") == plain_classes(by_id(docs, "text"))
+    texts, classes = by_id(docs, "text"), by_id(with_duplicate_classes(docs), "class_id")
+    assert classes == plain_classes(texts)
+    caught = [
+        classes[one] == classes[other]
+        for one, other, sizes, matches, _ in aligned_pairs(texts)
+        if 0.9 * max(sizes) <= matches < max(sizes)
+    ]
+    assert sum(caught) >= 0.9 * len(caught) > 20
+
+
+def test_the_remains_of_a_cut_copy_go_but_an_unrelated_uncut_text_plays_no_part(spark):
+    lines = [prose(number, 12) for number in range(40)]
+    copy = [f"{line} edited" if number % 13 == 5 else line for number, line in enumerate(lines)]
+    uncut = documents(spark, map("\n".join, [lines, copy, copy]))
+    docs = documents(spark, map("\n".join, [lines, copy[5::13], [prose("another text")]]))
+    assert tuples(drop_near_duplicates(docs, uncut=uncut), "doc_id") == [(0,), (2,)]
 
 
 def test_huge_groups_take_linear_work_in_small_blocks(spark, monkeypatch):

@@ -9,8 +9,8 @@ however large the bucket is, yet no row is ever made for a pair:
    This takes linear time, and settles small groups as well as huge groups of near copies.
 3. A bucket stays open if its texts lie in several blocks and several classes. Counting who else
    holds each k-mer proves most of them, such as texts that share only boilerplate, to be alone.
-4. The rest are regrouped by the first k-mer that two similar texts would have to share, taking the
-   group's usual ones last (the prefix filter of Xiao et al., 2008). So copies meet by their edits.
+4. The rest are regrouped by each k-mer that is unusual in their group, so copies meet by their
+   edits. Only texts that the usual k-mers alone could seed also stay together in one group.
 5. Within those groups, texts are compared block by block with the other classes. Only this step can
    take more than linear time: when a huge group has very many texts just short of the threshold.
 """
@@ -28,7 +28,7 @@ from trendmill.llm.frames import join_groups, over_shards, readable, shard_slice
 from trendmill.llm.order_minhash import (
     SLACK,
     Similarity,
-    kmer_prefix,
+    is_seeded,
     merge_classes,
     order_sketches,
     word_kmers,
@@ -41,6 +41,9 @@ BLOCK_TEXTS = 1_024
 _TEXT_KMERS = 250
 _USUAL_TEXTS = 4
 
+# Followers need only meet their leader, so their blocks hold at most about this many texts.
+_FOLLOWER_TEXTS = 128
+
 
 def with_duplicate_classes(
     docs: DataFrame, similarity: Similarity = Similarity(), block_texts: int = BLOCK_TEXTS
@@ -60,14 +63,24 @@ def with_duplicate_classes(
 
 
 def drop_near_duplicates(
-    docs: DataFrame, similarity: Similarity = Similarity(), block_texts: int = BLOCK_TEXTS
+    docs: DataFrame,
+    similarity: Similarity = Similarity(),
+    block_texts: int = BLOCK_TEXTS,
+    uncut: DataFrame | None = None,
 ) -> DataFrame:
     """One row of each class of `with_duplicate_classes`, and all rows with a null id.
 
     The row with the least id stays, and of rows that repeat that id, one with the least text.
+
+    Cutting shared lines out of a near copy leaves little but its edits. `uncut` are the documents
+    from before such a step. Where a text consists of some of the lines that its id has there, the
+    document also matches through that whole text. Other rows of `uncut` play no part.
     """
     key, turn = spare_name(), spare_name()
-    duplicates = _duplicates(docs, similarity, block_texts).select(F.col("doc").alias(key))
+    texts = docs.select("doc_id", "text")
+    if uncut is not None:
+        texts = texts.union(written(_whole_texts(texts, uncut.select("doc_id", "text"))))
+    duplicates = _duplicates(texts, similarity, block_texts).select(F.col("doc").alias(key))
     named = docs.where(F.col("doc_id").isNotNull())
     firsts = named.join(duplicates.hint("shuffle_hash"), F.col("doc_id") == F.col(key), "left_anti")
     repeats = Window.partitionBy("doc_id").orderBy("text")
@@ -75,6 +88,15 @@ def drop_near_duplicates(
     return single.drop(turn).union(_nameless(docs))
 
 
+def _whole_texts(texts: DataFrame, uncut: DataFrame) -> DataFrame:
+    """The uncut texts of the documents that have lost lines since, found by line hashes."""
+    lines = F.transform(F.split("text", "\n"), lambda line: F.xxhash64(line))
+    now, before = (rows.select("doc_id", lines).distinct() for rows in (texts, uncut))
+    both = now.toDF("doc_id", "now").join(before.toDF("doc_id", "before").hint("merge"), "doc_id")
+    cut = both.where("size(now) < size(before) AND size(array_except(now, before)) = 0")
+    return uncut.join(cut.select("doc_id").hint("shuffle_hash"), "doc_id", "left_semi")
+
+
 def _nameless(docs: DataFrame) -> DataFrame:
     return docs.where(F.col("doc_id").isNull())
 
@@ -108,7 +130,7 @@ def _links(corpus: DataFrame, similarity: Similarity, block_texts: int) -> DataF
         return links
     wanted = candidates.select("doc").hint("shuffle_hash")
     texts = written(corpus.join(wanted, "doc", "left_semi").distinct())
-    near = _merged_labels(candidates, texts, similarity)
+    near = _merged_labels(candidates, texts, similarity, block_texts)
     return links.union(near.selectExpr("greatest(label, merged)", "least(label, merged)"))
 
 
@@ -140,12 +162,13 @@ def _candidates(originals: DataFrame, block_texts: int) -> DataFrame:
     `centrality` adds up the sizes of those buckets. `load` is the share of a block that one takes.
     """
     members = _memberships(originals.selectExpr("original AS doc", "length", "buckets"))
-    shared = written(members.groupBy("bucket").count().where("count > 1"))
+    is_shared = (F.min("doc") != F.max("doc")).alias("is_shared")
+    sizes = members.groupBy("bucket").agg(F.count("*").alias("count"), is_shared)
+    shared = written(sizes.where("is_shared").drop("is_shared"))
     return (
         join_groups(members, shared, "bucket", "doc")
         .groupBy("doc")
         .agg(
-            F.min("length").alias("length"),
             F.collect_set("bucket").alias("buckets"),
             F.sum("count").alias("centrality"),
             (F.ceil(F.max("length") / _TEXT_KMERS) / block_texts).alias("load"),
@@ -153,9 +176,11 @@ def _candidates(originals: DataFrame, block_texts: int) -> DataFrame:
     )
 
 
-def _merged_labels(candidates: DataFrame, texts: DataFrame, similarity: Similarity) -> DataFrame:
+def _merged_labels(
+    candidates: DataFrame, texts: DataFrame, similarity: Similarity, block_texts: int
+) -> DataFrame:
     """Edges between a `label` and the one it is `merged` into that connect all similar texts."""
-    followers = written(_followers(candidates))
+    followers = written(_followers(candidates, block_texts))
     leaders = followers.select(F.col("block.leader").alias("doc"), "block")
     seats = followers.select("doc", "block").union(leaders).distinct()
     moved = _linked(seats.select("*", seats.doc.alias("label"), "block.leader"), texts, similarity)
@@ -168,7 +193,7 @@ def _merged_labels(candidates: DataFrame, texts: DataFrame, similarity: Similari
     hopeful = written(_hopeful(contested, texts, similarity).join(texts.hint("merge"), "doc"))
     if hopeful.isEmpty():
         return moved
-    seats = _seats_across_classes(written(_by_first_kmer(hopeful, similarity)))
+    seats = _seats_across_classes(written(_by_unusual_kmers(hopeful, similarity)))
     return moved.union(_linked(seats, texts, similarity))
 
 
@@ -177,7 +202,7 @@ def _part(parts: Column | str) -> Column:
     return F.pmod(F.xxhash64("doc"), parts)
 
 
-def _followers(candidates: DataFrame) -> DataFrame:
+def _followers(candidates: DataFrame, block_texts: int) -> DataFrame:
     """Each candidate's `block`: its leader, and a part of that leader's following."""
     members = _memberships(candidates)
     heads = members.groupBy("bucket").agg(
@@ -189,7 +214,8 @@ def _followers(candidates: DataFrame) -> DataFrame:
         .agg(F.max("head")["doc"].alias("leader"))
     )
     followings = led.groupBy("leader").agg(
-        F.ceil(F.sum("load")).alias("parts"), F.count("*").alias("count")
+        F.ceil(F.sum("load") * max(block_texts / _FOLLOWER_TEXTS, 1)).alias("parts"),
+        F.count("*").alias("count"),
     )
     block = F.struct("leader", _part("parts").alias("part"))
     sized = join_groups(led, written(followings), "leader", "doc")
@@ -227,58 +253,73 @@ def _in_open_buckets(members: DataFrame, **summaries: Column) -> DataFrame:
 
 
 def _hopeful(contested: DataFrame, texts: DataFrame, similarity: Similarity) -> DataFrame:
-    """The members that may yet find a partner, as enough of their k-mers occur in other texts.
+    """The members that may yet find a partner, with a row for each `anchor` of their open buckets.
 
-    A bucket's `anchor` is the leader of its most central member. A text gets a row for each anchor
-    of its open buckets, with the `shortest` length in those.
+    A bucket's anchor is the leader of its most central member.
     """
+    wanted = texts.join(contested.select("doc").distinct().hint("merge"), "doc", "left_semi")
+    possible = written(contested.join(_alone(wanted, similarity).hint("merge"), "doc", "left_anti"))
+    anchor = F.max(F.struct("centrality", "block.leader"))["leader"]
+    members = _in_open_buckets(possible, anchor=anchor)
+    return members.select("doc", "anchor", "label", "block", "load", "centrality").distinct()
 
-    def count_kmers(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+
+def _alone(texts: DataFrame, similarity: Similarity) -> DataFrame:
+    """The documents of which no text is seeded even by the k-mers of all other ones together."""
+
+    def list_kmers(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for shard in (batch[at] for batch in batches for at in shard_slices(batch["text"])):
             kmers = word_kmers(shard["text"], similarity.kmer_words)
-            kmer, first, holders = np.unique(kmers.labelled, return_index=True, return_counts=True)
-            doc = shard["doc"].take(owners(kmers.bounds)[first])
-            yield pa.record_batch({"kmer": kmer.view(np.int64), "doc": doc, "holders": holders})
-
-    wanted = texts.join(contested.select("doc").distinct().hint("merge"), "doc", "left_semi")
-    private = (
-        wanted.mapInArrow(count_kmers, "kmer long, doc long, holders long")
-        .groupBy("kmer")
-        .agg(F.min("doc").alias("doc"), F.sum("holders").alias("holders"))
-        .where("holders = 1")
-        .groupBy("doc")
-        .agg(F.count("*").alias("private"))
-    )
-    # The count proves nothing about an id that stands for several different texts.
-    certain = private.join(texts.groupBy("doc").count().where("count > 1"), "doc", "left_anti")
-    matchable = F.col("length") - F.zeroifnull("private") + SLACK
-    counted = contested.join(certain, "doc", "left")
-    possible = written(counted.where(matchable >= similarity.threshold * F.col("length")))
-    needed = similarity.match_share * (F.col("length") + F.col("shortest"))
-    anchor = F.max(F.struct("centrality", "block.leader"))["leader"]
-    return (
-        _in_open_buckets(possible, shortest=F.min("length"), anchor=anchor)
-        .where(matchable >= needed)
-        .groupBy("doc", "anchor", "label", "block", "length", "load", "centrality")
-        .agg(F.min("shortest").alias("shortest"))
+            text = owners(kmers.bounds)
+            docs = shard["doc"].to_numpy()[text]
+            _, first, ids = np.unique(kmers.labelled, return_index=True, return_inverse=True)
+            is_common = np.bincount(ids, docs != docs[first][ids])[ids] > 0
+            # One row is enough for a k-mer that several documents of this shard hold.
+            kept = np.flatnonzero(~is_common | (first[ids] == np.arange(len(ids))))
+            text, kmer = text[kept], kmers.labelled[kept].view(np.int64)
+            place = kept - kmers.bounds[text], np.diff(kmers.bounds)[text]
+            columns = [kmer, is_common[kept], docs[kept], shard["version"].take(text), *place]
+            yield pa.record_batch(columns, "kmer is_common doc version place length".split())
+
+    # A word is bare if no other document has any of the k-mers that it lies in.
+    overlap = similarity.kmer_words - 1
+    bare = f"""size(filter(places, (place, n) -> n = place
+            OR get(places, n - {overlap}) = place - {overlap}))
+        + size(filter(places, (place, n) -> size(places) - n = length - place
+            AND length - place <= {overlap}))"""
+    versions = texts.withColumn("version", F.xxhash64("text"))
+    schema = "kmer long, is_common boolean, doc long, version long, place long, length long"
+    holders = "OVER (PARTITION BY kmer)"
+    is_private = f"NOT max(is_common) {holders} AND min(doc) {holders} = max(doc) {holders}"
+    unseeded = (
+        versions.mapInArrow(list_kmers, schema)
+        .withColumn("is_private", F.expr(is_private))
+        .where("is_private")
+        .groupBy("doc", "version", "length")
+        .agg(F.sort_array(F.collect_list("place")).alias("places"))
+        .where(f"{bare} > {1 - similarity.threshold}D * (length + {overlap}) + {SLACK}")
     )
+    all_texts = texts.groupBy("doc").count()
+    return unseeded.groupBy("doc").count().join(all_texts.hint("merge"), ["doc", "count"])
 
 
-def _by_first_kmer(hopeful: DataFrame, similarity: Similarity) -> DataFrame:
+def _by_unusual_kmers(hopeful: DataFrame, similarity: Similarity) -> DataFrame:
     """The members of finer buckets, one of which holds any two similar texts of an anchor.
 
-    That is so whichever k-mers count as usual. Those of a few central texts keep the buckets small.
+    Such texts either share an unusual k-mer, or are both seeded by usual ones. That is so whichever
+    k-mers count as usual. Those of a few central texts keep the buckets small.
     """
 
-    def prefixes(own_texts: pa.Array, usual_texts: pa.Array, shortest: pa.Array) -> pa.Array:
+    def finer_keys(own_texts: pa.Array, usual_texts: pa.Array) -> pa.Array:
         distinct = usual_texts.dictionary_encode()
         own = word_kmers(own_texts, similarity.kmer_words).labelled_by_text()
         usual = word_kmers(distinct.dictionary, similarity.kmer_words).labelled_by_text()
-        rows = zip(own, distinct.indices.to_numpy(), shortest.to_numpy())
-        found = (kmer_prefix(kmers, usual[at], least, similarity) for kmers, at, least in rows)
-        kmers, longest = zip(*found)
-        entries = struct_array(kmer=np.concatenate(kmers), longest=np.concatenate(longest))
-        return list_array(entries, bounds_of(list(map(len, kmers))))
+        keys = []
+        for kmers, at in zip(own, distinct.indices.to_numpy()):
+            is_usual = np.isin(kmers, usual[at], assume_unique=True)
+            common_key = np.zeros(int(is_seeded(is_usual, similarity)), np.uint64)
+            keys.append(np.append(kmers[~is_usual], common_key))
+        return list_array(np.concatenate(keys).view(np.int64), bounds_of(list(map(len, keys))))
 
     central_texts = (
         F.max(F.when(_part(F.lit(_USUAL_TEXTS)) == part, F.struct("centrality", "text")))["text"]
@@ -286,17 +327,13 @@ def _by_first_kmer(hopeful: DataFrame, similarity: Similarity) -> DataFrame:
     )
     summaries = F.concat_ws(" ", *central_texts).alias("usual"), F.count("*").alias("count")
     anchors = written(hopeful.groupBy("anchor").agg(*summaries))
-    schema = "array<struct<kmer: long, longest: long>>"
     members = written(
         join_groups(hopeful, anchors, "anchor", "doc")
-        .withColumn("prefix", over_shards(prefixes, schema, "text", "usual", "shortest"))
-        .select("doc", "anchor", "label", "block", "length", "load", F.inline("prefix"))
-        .withColumn("bucket", F.xxhash64("anchor", "kmer"))
+        .withColumn("keys", over_shards(finer_keys, "array<long>", "text", "usual"))
+        .select("doc", "anchor", "label", "block", "load", F.explode("keys").alias("key"))
+        .select("doc", "label", "block", "load", F.xxhash64("anchor", "key").alias("bucket"))
     )
-    # A text of the anchor's class is only needed if one outside that class could match its length.
-    is_outside = F.col("label") != F.col("anchor")
-    opened = _in_open_buckets(members, wanted=F.max(F.when(is_outside, F.col("longest"))))
-    return opened.where(is_outside | (F.col("length") <= F.col("wanted")))
+    return _in_open_buckets(members).distinct()
 
 
 def _seats_across_classes(members: DataFrame) -> DataFrame:

@@ -3,8 +3,9 @@
 The sketch is that of Marçais et al., "Locality-sensitive hashing for the edit distance" (2019).
 
 The similarity of two texts is the share of matches among the columns of the best alignment of their
-k-mer sequences: `matches / (n + m - matches)`. While the shared k-mers stand in the same order,
-this is the Jaccard similarity of the k-mers, repeats counted. Reordering a text lowers it.
+words: `matches / (n + m - matches)`. So an edit costs its own word, not every k-mer around it, and
+reordering a text lowers it. To be near duplicates, two texts must also be `seeded`: in each, as
+large a share of the words must lie in k-mers that the other has too.
 """
 
 from collections.abc import Iterator, Sequence
@@ -29,14 +30,15 @@ _TAKEN = np.iinfo(np.uint64).max
 class Similarity:
     """When two texts are near duplicates, and how hard to look for them.
 
-    Texts of similarity s share one of the `sketches` with a chance of about `s ** sketch_kmers`.
-    With the defaults, a pair right at the threshold shares none about three times in a million.
+    Texts whose k-mers have a Jaccard similarity of j share each of the `sketches` with a chance of
+    about `j ** sketch_kmers`. With the defaults, a copy with one word in twenty changed at random
+    shares none about once in ten million, and one with a word in ten, twice in a thousand.
     """
 
     kmer_words: int = 5
     threshold: float = 0.8
-    sketches: int = 24
-    sketch_kmers: int = 4
+    sketches: int = 32
+    sketch_kmers: int = 2
 
     def __post_init__(self):
         if min(self.kmer_words, self.sketches, self.sketch_kmers) < 1:
@@ -46,7 +48,7 @@ class Similarity:
 
     @property
     def match_share(self) -> float:
-        """The matches that two texts need, as a share of their k-mers together."""
+        """The matches that two texts need, as a share of their words together."""
         return self.threshold / (1 + self.threshold)
 
 
@@ -107,20 +109,10 @@ def order_sketches(kmers: Kmers, sketches: int, sketch_kmers: int) -> np.ndarray
     return result.view(np.int64)
 
 
-def kmer_prefix(
-    own: np.ndarray, usual: np.ndarray, shortest: int, similarity: Similarity
-) -> tuple[np.ndarray, np.ndarray]:
-    """The labelled k-mers that can be the first which a text shares with a similar one.
-
-    K-mers are ordered by hash, with the `usual` ones last. The later the first shared one comes,
-    the fewer matches remain and the shorter the partner must be. So each is given with the length
-    of its longest possible partner, and the prefix ends where that falls below `shortest`.
-    """
-    ordered = own[np.lexsort((own, np.isin(own, usual, assume_unique=True)))]
-    matches = np.arange(len(own), 0, -1) + SLACK
-    longest = (matches / similarity.match_share).astype(np.int64) - len(own)
-    possible = (longest >= shortest) & (matches >= similarity.threshold * len(own))
-    return ordered[possible].view(np.int64), longest[possible]
+def is_seeded(is_shared: np.ndarray, similarity: Similarity) -> bool:
+    """Whether the flagged ones among a text's k-mers cover enough of its words."""
+    holders = np.convolve(is_shared, np.ones(similarity.kmer_words))
+    return np.count_nonzero(holders) + SLACK >= similarity.threshold * len(holders)
 
 
 def aligns(first: Sequence[int], second: Sequence[int], matches: int) -> bool:
@@ -178,19 +170,25 @@ def shared_with_later(kmers: Kmers) -> Iterator[np.ndarray]:
 def merge_classes(texts: pa.Array, classes: np.ndarray, similarity: Similarity) -> np.ndarray:
     """Merge the classes of every two similar texts of a task-sized block, under the least label.
 
-    Two texts are aligned only if they are still in different classes and share enough k-mers.
+    Two texts are aligned only if they are still in different classes, share enough words in any
+    order, and are seeded.
     """
-    kmers = word_kmers(texts, similarity.kmer_words)
-    lengths, classes = np.diff(kmers.bounds), classes.copy()
-    for one, shared in enumerate(shared_with_later(kmers)):
+    words, kmers = word_kmers(texts, 1), word_kmers(texts, similarity.kmer_words).labelled_by_text()
+    lengths, classes = np.diff(words.bounds), classes.copy()
+
+    def are_alike(one: int, other: int, matches: int) -> bool:
+        pairs = (kmers[one], kmers[other]), (kmers[other], kmers[one])
+        if not all(is_seeded(np.isin(*pair, assume_unique=True), similarity) for pair in pairs):
+            return False
+        return aligns(*(words.plain[words.of_text(own)].tolist() for own in (one, other)), matches)
+
+    for one, shared in enumerate(shared_with_later(words)):
         is_apart = classes[one + 1 :] != classes[one]
         if not is_apart.any():
             break
         needed = np.ceil(similarity.match_share * (lengths + lengths[one]) - SLACK).astype(int)
-        own = kmers.plain[kmers.of_text(one)].tolist()
         for other in one + 1 + np.flatnonzero(is_apart & (shared >= needed[one + 1 :])):
             low, high = sorted((classes[one], classes[other]))
-            theirs = kmers.plain[kmers.of_text(other)]
-            if low != high and aligns(own, theirs.tolist(), int(needed[other])):
+            if low != high and are_alike(one, other, int(needed[other])):
                 classes[classes == high] = low
     return classes
