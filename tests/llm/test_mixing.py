@@ -62,7 +62,25 @@ def test_contradictory_targets_are_reported(spark):
     docs = corpus(spark, {("a", "en", "art"): 50, ("b", "fr", "art"): 50})
     mix = Mix({"source": {"a": 1, "b": 1}, "lang": {"en": 3, "fr": 1}}, max_sweeps=20)
     with pytest.warns(UserWarning, match="after 20 sweeps, a marginal is off by 50"):
-        assert set(by_id(with_selection(docs, mix), "probability")) == {0.25, 0.75}
+        drawn = with_selection(docs, mix)
+    assert set(by_id(drawn, "probability")) == {0.25, 0.75}
+    assert set(by_id(drawn, "target_gap")) == {0.5}
+
+
+def test_given_topics_and_counts_are_raked_as_a_plain_loop_would(spark):
+    cells = list(product("abc", ["en", "fr"], ["art", "law"]))
+    sizes = {cell: 3 + number * 7 % 11 for number, cell in enumerate(cells)}
+    factors, budget = dict.fromkeys(cells, 1.0), sum(sizes.values()) / 2
+    for _, (column, power) in product(range(300), enumerate([0.5, 0.7, 0.7])):
+        present, drawn = Counter(), Counter()
+        for cell, size in sizes.items():
+            present[cell[column]] += size
+            drawn[cell[column]] += size * min(factors[cell], 1)
+        for cell in cells:
+            share = present[cell[column]] ** power / sum(n**power for n in present.values())
+            factors[cell] *= budget * share / drawn[cell[column]]
+    rows = with_selection(with_mixing_profile(corpus(spark, sizes)), Mix(tolerance=1e-9)).collect()
+    assert {row[1:4]: row.probability for row in rows} == pytest.approx(factors)
 
 
 def test_raking_in_spark_equals_raking_in_memory_however_rows_are_spread(spark):

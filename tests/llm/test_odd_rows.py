@@ -60,7 +60,8 @@ def odd_documents(spark, tmp_path_factory):
     corrupt = spark.sql("SELECT 99L, string(X'61FF20C3'), 'en', 'source0', 4L")
     docs = table(spark, rows, DOCUMENTS).union(corrupt).withColumn("url", F.col("text"))
     path = str(tmp_path_factory.mktemp("odd") / "documents")
-    docs.withColumns(dict.fromkeys(WORKING_NAMES + RESULT_NAMES, F.lit("own"))).write.parquet(path)
+    clashing = dict.fromkeys(WORKING_NAMES + RESULT_NAMES, F.lit("own"))
+    docs.withColumns(clashing | {"topic": F.lit("law")}).write.parquet(path)
     return spark.read.parquet(path)
 
 
@@ -95,4 +96,5 @@ def test_a_stage_passes_its_columns_on(odd_documents, results, name):
     assert 0 < len(full) <= odd_documents.count() and len(empty) == 0
     untouched = WORKING_NAMES if name == "mixing" else WORKING_NAMES + RESULT_NAMES
     assert {value for column in untouched for value in full[column].to_pylist()} == {"own"}
-    assert full.schema.names == odd_documents.columns + ["topic"] * (name == "mixing")
+    assert full.schema.names == odd_documents.columns + ["target_gap"] * (name == "mixing")
+    assert set(full["topic"].to_pylist()) == {"law"}

@@ -1,17 +1,20 @@
 """The stages together, on a corpus with one planted case for each."""
 
+from pathlib import Path
+
 import pytest
 
 import corpus_pipeline
 from tests.llm.support import BENCHMARK, LABELS, documents, prose, table, words
 from tests.support import tuples
 from trendmill.llm.tables import read_corpus_table
-from trendmill.session import written
+from trendmill.session import shared_folder, written
 from trendmill.sources.tables import table_path
 
 CLEAN = [prose(number, 48) for number in range(300)]
 FOOTER = "\n".join(prose(f"footer {line}", 11) for line in range(5))
 ITEM = prose("item", 20)
+LINES = [prose(f"line {number}", 12) for number in range(40)]
 PLANTED = {
     300: "too short",
     **{number: " ### ".join(words(f"junk {number}", 30)) for number in range(301, 310)},
@@ -20,6 +23,8 @@ PLANTED = {
     312: CLEAN[0],
     313: f"{CLEAN[1]} more",
     314: f"{prose('leak', 25)} {ITEM}",
+    315: "\n".join(LINES),
+    316: "\n".join(f"{line} edited" if n % 7 == 3 else line for n, line in enumerate(LINES)),
 }
 
 
@@ -43,11 +48,14 @@ def test_each_stage_removes_its_planted_cases_and_nothing_else(spark, corpus):
     assert changes == {
         "quality_rules": dict.fromkeys(range(300, 310)),
         "line_dedup": {311: prose("second host", 30)},
-        "near_dedup": {312: None, 313: None},
+        "near_dedup": {312: None, 313: None, 316: None},
         "decontamination": {314: None},
     }
 
+    scratch = Path(shared_folder(spark).removeprefix("file:"))
+    earlier_tables = set(scratch.glob("table-*"))
     mix = corpus_pipeline.run(spark, corpus)
+    assert len(set(scratch.glob("table-*")) - earlier_tables) == 1
     assert set(tuples(mix, *docs.columns)) < set(tuples(docs))
     assert mix.count() == pytest.approx(docs.count() / 2, rel=0.2)
 

@@ -2,11 +2,11 @@
 
 Each task builds an FM-index over the words of one shard of documents at a time, searches it
 backwards for every benchmark window, locates the occurrences and merges them into removal spans.
-The benchmark is broadcast in blocks of a checked size. One block, the usual case, takes a single
-scan and no shuffle; each further block takes another scan.
+The benchmark is broadcast in blocks of a checked size, which an index meets one after the other. So
+the corpus is scanned once and never shuffled, however large the benchmark is.
 """
 
-from functools import reduce
+from collections.abc import Iterable
 from typing import NamedTuple
 
 import numpy as np
@@ -21,6 +21,7 @@ from trendmill.llm.fm_index import FMIndex
 from trendmill.llm.frames import (
     SHARD_BYTES,
     blocks,
+    one_by_one,
     over_shards,
     readable,
     spare_name,
@@ -28,8 +29,6 @@ from trendmill.llm.frames import (
     with_text,
 )
 from trendmill.llm.words import ALPHANUMERIC, Words, split_words, text_bytes
-from trendmill.operators.skew import salted_join
-from trendmill.session import written
 
 WINDOW_WORDS = 13
 BLOCK_BYTES = 8 << 20
@@ -73,32 +72,22 @@ def with_contamination(
         raise ValueError("a window needs at least one word")
     items = benchmark.select(F.col("item_id").cast("string"), readable("text").alias("text"))
     size = F.octet_length(F.concat_ws(" ", "item_id", "text"))
-    *earlier_blocks, last_block = blocks(items.distinct(), size, block_bytes)
-    no_spans = F.array().cast(_SPANS)
-
-    def search(block: DataFrame, known_spans: Column) -> Column:
-        shared = docs.sparkSession.sparkContext.broadcast(tuple(_windows(block, window_words)))
-        return over_shards(
-            lambda texts, known: _search_shard(texts, known, _Windows(*shared.value)),
-            _FOUND,
-            "text",
-            known_spans,
-            shard_bytes=shard_bytes,
-        )
-
-    spans, ids = spare_name(), spare_name()
-    hits = [_written_hits(docs, search(block, no_spans)) for block in earlier_blocks]
-    known = _with_earlier_hits(docs, hits, spans, ids)
-    found = with_fields(known, search(last_block, F.coalesce(spans, no_spans)))
+    shared = [
+        docs.sparkSession.sparkContext.broadcast(tuple(_windows(block, window_words)))
+        for block in blocks(items.distinct(), size, block_bytes)
+    ]
+
+    def search(texts: pa.Array) -> pa.Array:
+        return _search_shard(texts, (_Windows(*block) for block in one_by_one(shared)))
+
+    found = with_fields(docs, over_shards(search, _FOUND, "text", shard_bytes=shard_bytes))
     n_hit, n_words = F.col("n_hit"), F.col("n_words")
     return found.withColumns(
         {
-            "item_ids": F.array_sort(
-                F.array_compact(F.array_union("item_ids", F.coalesce(ids, F.array())))
-            ),
+            "item_ids": F.array_sort(F.array_distinct(F.array_compact("item_ids"))),
             "contaminated": (n_hit > 0) & (100 * n_hit >= contaminated_percent * n_words),
         }
-    ).drop(spans, ids)
+    )
 
 
 def decontaminate(docs: DataFrame, benchmark: DataFrame, **settings: int) -> DataFrame:
@@ -125,34 +114,6 @@ def _text_without(spans: Column) -> Column:
     return F.when(F.size(spans) > 0, cut).otherwise(F.col("text"))
 
 
-def _text_digest() -> Column:
-    return F.sha2(readable("text"), 256)
-
-
-def _written_hits(docs: DataFrame, found: Column) -> DataFrame:
-    """What one block finds in each distinct text that it hits."""
-    hit = with_fields(docs.select("text"), found).where("n_hit > 0")
-    hits = hit.select(_text_digest().alias("digest"), "removal_spans", "item_ids")
-    return written(hits.dropDuplicates(["digest"]))
-
-
-def _with_earlier_hits(docs: DataFrame, hits: list[DataFrame], spans: str, ids: str) -> DataFrame:
-    """Add the spans and item ids that earlier blocks found, under the given names."""
-    if not hits:
-        return docs.withColumns({spans: F.lit(None), ids: F.lit(None)})
-    row = spare_name()
-    merged = (
-        reduce(DataFrame.union, hits)
-        .groupBy("digest")
-        .agg(
-            F.flatten(F.collect_list("removal_spans")).alias(spans),
-            F.flatten(F.collect_list("item_ids")).alias(ids),
-        )
-    )
-    packed = docs.select(_text_digest().alias("digest"), "doc_id", F.struct("*").alias(row))
-    return salted_join(packed, merged, ["digest"], "doc_id", "left").select(f"{row}.*", spans, ids)
-
-
 def _windows(block: DataFrame, window_words: int) -> _Windows:
     item_ids, texts = (column.combine_chunks() for column in block.toArrow().columns)
     words = split_words(texts, ALPHANUMERIC)
@@ -162,34 +123,29 @@ def _windows(block: DataFrame, window_words: int) -> _Windows:
     return _Windows(words.vocabulary, words.ids, starts, lengths[items], items, item_ids)
 
 
-def _search_shard(texts: pa.Array, known_spans: pa.Array, windows: _Windows) -> pa.Array:
-    words = split_words(texts, ALPHANUMERIC)
-    occurrences, phrase_items = _occurrences(words, windows)
-    known = known_spans.flatten()
-    offsets = np.repeat(words.bounds[:-1], known_spans.value_lengths().to_numpy())
-    is_hit = covered(
-        np.append(occurrences["start"], known.field("first_word").to_numpy() + offsets),
-        np.append(occurrences["end"], known.field("end_word").to_numpy() + offsets),
-        len(words.ids),
-    )
-    found = occurrences[["text", "phrase"]].drop_duplicates().merge(phrase_items)
-    text, item = np.unique(found[["text", "item"]].to_numpy(), axis=0).T
-    item_bounds = np.searchsorted(text, np.arange(len(texts) + 1))
+def _search_shard(texts: pa.Array, benchmark: Iterable[_Windows]) -> pa.Array:
+    """Every text is closed by a symbol of its own, so that no match runs on into the next text."""
+    words, n_texts = split_words(texts, ALPHANUMERIC), len(texts)
+    index = FMIndex(np.insert(words.ids + n_texts, words.bounds[1:], np.arange(n_texts)))
+    is_hit, holders = np.zeros(len(words.ids), bool), []
+    for windows in benchmark:
+        occurrences, phrase_items = _occurrences(words, index, windows)
+        is_hit |= covered(occurrences["start"], occurrences["end"], len(is_hit))
+        found = occurrences[["text", "phrase"]].drop_duplicates().merge(phrase_items)
+        text, item = np.unique(found[["text", "item"]].to_numpy(), axis=0).T
+        holders.append(pa.table({"text": text, "item_id": windows.item_ids.take(item)}))
+    text, item_id = pa.concat_tables(holders).sort_by("text").columns
     return struct_array(
         n_words=np.diff(words.bounds),
         n_hit=list_sums(is_hit, words.bounds),
-        item_ids=list_array(windows.item_ids.take(item), item_bounds),
+        item_ids=list_array(item_id.combine_chunks(), np.searchsorted(text, range(n_texts + 1))),
         removal_spans=_merged_spans(texts, words, is_hit),
     )
 
 
-def _occurrences(words: Words, windows: _Windows) -> tuple[pd.DataFrame, pd.DataFrame]:
-    """Where each phrase stands among the shard's words, and the items that hold each phrase.
-
-    Every text is closed by a symbol of its own, so that no match runs on into the next text.
-    """
+def _occurrences(words: Words, index: FMIndex, windows: _Windows) -> tuple[pd.DataFrame, ...]:
+    """Where each phrase stands among the shard's words, and the items that hold each phrase."""
     n_texts, owner = len(words.bounds) - 1, owners(words.bounds)
-    index = FMIndex(np.insert(words.ids + n_texts, words.bounds[1:], np.arange(n_texts)))
     symbols = pc.add(pc.index_in(windows.vocabulary, words.vocabulary), n_texts).fill_null(-1)
     first, end = index.search(symbols.to_numpy()[windows.word_ids], windows.starts, windows.lengths)
 

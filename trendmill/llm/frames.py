@@ -1,12 +1,13 @@
 """What the corpus operators share on the Spark side."""
 
 import uuid
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterator, Sequence
 from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -91,10 +92,19 @@ def blocks(rows: DataFrame, size: Column, block_size: int) -> list[DataFrame]:
         count = count * largest // block_size + 1
 
 
+def one_by_one(shared: Sequence[Broadcast]) -> Iterator:
+    """The values of broadcasts. Of several, a worker holds one at a time, and rereads its disk."""
+    for block in shared:
+        yield block.value
+        if len(shared) > 1:
+            vars(block).pop("_value", None)
+
+
 def with_text(docs: DataFrame, text: Column, changed: Column) -> DataFrame:
     """Replace `text`, and renew `n_chars` on the changed rows if the documents have that column."""
     rewritten = docs.withColumn("text", text)
-    if "n_chars" not in docs.columns:
-        return rewritten
-    length = F.length("text").cast(docs.schema["n_chars"].dataType)
-    return rewritten.withColumn("n_chars", F.when(changed, length).otherwise(F.col("n_chars")))
+    for field in docs.schema:
+        if field.name.lower() == "n_chars":
+            length = F.when(changed, F.length("text").cast(field.dataType))
+            rewritten = rewritten.withColumn(field.name, length.otherwise(F.col(field.name)))
+    return rewritten

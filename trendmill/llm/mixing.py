@@ -19,12 +19,13 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import DataType, NumericType
 
 from trendmill.llm.arrays import struct_array
 from trendmill.llm.frames import over_shards, spare_name, with_fields
 from trendmill.llm.words import ALPHANUMERIC, split_words, stable_hashes, word_frequencies
 from trendmill.operators.skew import counted_hot_keys, salted_join
-from trendmill.session import written
+from trendmill.session import temporary_tables, written
 
 # Either a weight for each value of a column, or the power to which the present shares are raised:
 # 1 keeps them as they are and 0 makes them equal.
@@ -70,7 +71,7 @@ class Calibration(NamedTuple):
 
 
 def with_mixing_profile(docs: DataFrame, topics: int = 8) -> DataFrame:
-    """Add `n_tokens` and `topic`, for corpora that come without them.
+    """Add `n_tokens` and `topic` where a corpus has none. A count that isn't numeric is none.
 
     Tokens are taken to be words. The topic is a hash of the text's most frequent long word, so
     texts with the same keyword share it; the hash also settles ties. It is null without such a
@@ -87,7 +88,13 @@ def with_mixing_profile(docs: DataFrame, topics: int = 8) -> DataFrame:
         topic = pa.array(keyword % 2**32 % topics, mask=keyword == 0)
         return struct_array(n_tokens=np.diff(words.bounds), topic=topic)
 
-    return with_fields(docs, over_shards(profile, "n_tokens long, topic long", "text"))
+    kinds = {field.name.lower(): field.dataType for field in docs.schema}
+    usable = {"n_tokens": NumericType, "topic": DataType}
+    given = [name for name, kind in usable.items() if isinstance(kinds.get(name), kind)]
+    if len(given) == 2:
+        return docs
+    found = over_shards(profile, "n_tokens long, topic long", "text")
+    return with_fields(docs, found.dropFields(*given) if given else found)
 
 
 def calibrate(docs: DataFrame, mix: Mix, in_memory_cells: int = IN_MEMORY_CELLS) -> Calibration:
@@ -119,7 +126,10 @@ def calibrate(docs: DataFrame, mix: Mix, in_memory_cells: int = IN_MEMORY_CELLS)
 def with_selection(
     docs: DataFrame, mix: Mix = Mix(), seed: int = 0, in_memory_cells: int = IN_MEMORY_CELLS
 ) -> DataFrame:
-    """Add each document's calibrated `probability`, and whether it is `selected`.
+    """Add each document's calibrated `probability`, whether it is `selected`, and the `target_gap`.
+
+    The gap is the share of the kept tokens by which a marginal was still off when raking ended. It
+    is at least the mix's tolerance only if the targets could not be met together.
 
     Documents with zero or null `n_tokens` get no chance. Every repeated row counts towards the
     totals; rows of one cell with the same `doc_id`, or with none, are all drawn or all left.
@@ -136,7 +146,7 @@ def with_selection(
     probability = F.when(F.col("n_tokens") > 0, F.zeroifnull(chance)).otherwise(0.0)
     draw = F.shiftrightunsigned(F.xxhash64(F.lit(seed), "doc_id"), 11) / 2**53
     drawn = joined.withColumns({"probability": probability, "selected": draw < probability})
-    return drawn.drop(cell, chance)
+    return drawn.withColumn("target_gap", F.lit(round(calibration.gap, 10))).drop(cell, chance)
 
 
 def _levels(mix: Mix) -> Iterator[Column]:
@@ -161,7 +171,7 @@ def _cells(docs: DataFrame, mix: Mix) -> DataFrame:
     return (
         docs.where(F.col("n_tokens") > 0)
         .groupBy(F.array(*_levels(mix)).alias("levels"), F.array(*weights).alias("weights"))
-        .agg(F.sum("n_tokens").alias("tokens"), F.count("*").alias("count"))
+        .agg(F.sum("n_tokens").cast("double").alias("tokens"), F.count("*").alias("count"))
         .where(F.forall("weights", lambda weight: weight > 0))
         .withColumn("cell", F.xxhash64(*(F.col("levels")[n] for n in range(len(mix.targets)))))
     )
@@ -224,12 +234,13 @@ class _SparkRaking:
         """Scale the cells to one column's quotas. Gives the tokens by which those were missed."""
         cells = self._cells.withColumn("level", F.col("levels")[column])
         drawn = F.sum(F.col("tokens") * F.least("factor", F.lit(1.0))).alias("drawn")
-        marginal = written(cells.groupBy("level").agg(drawn).join(self._quotas, "level"))
         least, most = map(F.lit, _FACTOR_RANGE)
         factor = F.least(F.greatest(F.expr("factor * (quota / drawn)"), least), most)
-        scaled = salted_join(cells, marginal, ["level"], "cell").withColumn("factor", factor)
-        self._cells = written(scaled.select(self._cells.columns))
-        return marginal.selectExpr("sum(abs(quota - drawn))").first()[0]
+        with temporary_tables(cells.sparkSession) as keep:
+            marginal = written(cells.groupBy("level").agg(drawn).join(self._quotas, "level"))
+            scaled = salted_join(cells, marginal, ["level"], "cell").withColumn("factor", factor)
+            self._cells = keep(scaled.select(self._cells.columns))
+            return marginal.selectExpr("sum(abs(quota - drawn))").first()[0]
 
     def cells(self) -> DataFrame:
         return self._cells

@@ -57,7 +57,7 @@ def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's chance, and whether it is drawn, in a more even mix of half the tokens."""
     docs = with_mixing_profile(read_corpus_table(spark, data_dir, "documents"))
     columns = "doc_id", "source", "lang", "topic", "n_tokens", "probability", "selected"
-    return with_selection(docs).select(*columns)
+    return with_selection(docs).select(*columns, "target_gap")
 
 
 def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -82,6 +82,8 @@ def read_piece_scores(model_path: str | None = None) -> dict[str, float]:
     A unigram model brings its own. A byte-pair model has only whole-numbered ranks, to which Zipf's
     law is applied; counts are then close to that tokenizer's own, but not equal to them.
     """
+    if not model_path and "TOKENIZER_DIR" not in os.environ:
+        raise ValueError(f"name a model, or set TOKENIZER_DIR to a folder with {DEFAULT_MODEL}")
     path = model_path or os.path.join(os.environ["TOKENIZER_DIR"], DEFAULT_MODEL)
     model = sentencepiece.SentencePieceProcessor(model_file=path)
     special = (model.is_control, model.is_unknown, model.is_byte, model.is_unused)

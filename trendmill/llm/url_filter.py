@@ -1,38 +1,43 @@
 """Allows or blocks pages by URL, through a broadcast trie of rules.
 
 The trie runs over a host's labels from right to left, and from any host on over the segments of a
-path, so a lookup costs as much as the URL is long, however many rules there are. A list too large
-for one broadcast is split into several tries, which are consulted one pass after the other.
+path, so a lookup costs as much as the URL is long, however many rules there are. It is packed into
+flat arrays, in which a node is a hash of the steps that lead to it. A list too large for one
+broadcast becomes several tries, which a batch of URLs meets in turn, within the same single pass.
 """
 
 import string
+from array import array
+from bisect import bisect_left
 from collections.abc import Iterable, Iterator
+from itertools import takewhile
+from typing import NamedTuple
 
 import pyarrow as pa
-from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
+from xxhash import xxh3_128_intdigest
 
-from trendmill.llm.frames import blocks, over_shards, readable, spare_name
-from trendmill.session import written
+from trendmill.llm.frames import blocks, one_by_one, over_shards, readable, with_fields
 
 ALLOW, BLOCK = "allow", "block"
 RULES_SCHEMA = "host string, path string, verdict string"
 
-# The rule text in one trie. As Python objects it takes some twenty times as much.
+# The rule text in one trie. Packed, it takes two to three times as much.
 TRIE_BYTES = 4 << 20
 
-# A node is a dict from the next label or segment to a node. These keys, which no label or segment
-# can equal, lead from a host to its paths, and from a path to the rules by their last segment.
+# These steps, which no label or segment can equal, lead from a host to its paths, and from a path
+# to the rules by their last segment.
 _PATHS, _RULES = "/", "//"
+_ROOT = 0
 
-# A rule that fits. The greater one takes precedence, and this one loses against all.
-_Match = tuple[int, int, str | None, str | None]
-_NO_MATCH: _Match = (-1, -1, None, None)
-_MATCH = "length long, host_length long, verdict string, rule string"
-_MATCH_TYPE = pa.struct(
-    {"length": pa.int64(), "host_length": pa.int64(), "verdict": pa.string(), "rule": pa.string()}
-)
+# What a node says, in rising order of precedence.
+_VERDICTS = (None, ALLOW, BLOCK)
+
+# A rule that fits: its length, its host's length, its verdict's number, and its text. The greater
+# one takes precedence, and this one loses against all.
+_Match = tuple[int, int, int, str | None]
+_NO_MATCH: _Match = (-1, -1, 0, None)
 
 
 def rule_table(spark: SparkSession, rules: Iterable[tuple[str, str, str]]) -> DataFrame:
@@ -60,67 +65,89 @@ def with_url_verdicts(
     judged = pages.withColumns({"host": _lower(host), "path": path})
     plain_host = F.regexp_replace(F.substring_index("host", "@", -1), r"\.?(:[0-9]*)?\z", "")
     plain_path = F.when(F.col("path") == "", "/").otherwise(F.col("path"))
-    as_written, plain = spare_name(), spare_name()
-    forms = {as_written: (F.col("host"), F.col("path")), plain: (plain_host, plain_path)}
-
     entries = rules.select(
         _lower(readable("host")).alias("host"), readable("path").alias("path"), "verdict"
     )
     size = F.octet_length(F.concat_ws(" ", *entries.columns))
-    for number, block in enumerate(blocks(entries.distinct(), size, trie_bytes)):
-        trie = pages.sparkSession.sparkContext.broadcast(_trie(block.collect()))
-        matches = {name: _lookup(trie, *form) for name, form in forms.items()}
-        if number:
-            judged = written(judged)
-            matches = {name: F.greatest(name, match) for name, match in matches.items()}
-        judged = judged.withColumns(matches)
-    verdict = F.coalesce(f"{as_written}.verdict", f"{plain}.verdict", F.lit(default))
-    return judged.withColumns({"rule": F.col(as_written)["rule"], "verdict": verdict}).drop(*forms)
+    shared = [
+        pages.sparkSession.sparkContext.broadcast(tuple(_packed(block.collect())))
+        for block in blocks(entries.distinct(), size, trie_bytes)
+    ]
+
+    def judge(*parts: pa.Array) -> pa.Array:
+        hosts, paths, plain_hosts, plain_paths = (part.to_pylist() for part in parts)
+        as_written, plain = list(zip(hosts, paths)), list(zip(plain_hosts, plain_paths))
+        best = dict.fromkeys([*as_written, *plain], _NO_MATCH)
+        for trie in (_Trie(*block) for block in one_by_one(shared)):
+            best = {url: max([match, *trie.fitting(*url)]) for url, match in best.items()}
+        results = [
+            (best[url][3], _VERDICTS[best[url][2] or best[plain_url][2]] or default)
+            for url, plain_url in zip(as_written, plain)
+        ]
+        return pa.array(results, pa.struct({"rule": pa.string(), "verdict": pa.string()}))
+
+    forms = "host", "path", plain_host, plain_path
+    return with_fields(judged, over_shards(judge, "rule string, verdict string", *forms))
 
 
 def _lower(text: Column) -> Column:
     return F.translate(text, string.ascii_uppercase, string.ascii_lowercase)
 
 
-def _trie(rules: Iterable[Row]) -> dict:
-    root: dict = {}
-    for host, path, verdict in rules:
-        if verdict not in (ALLOW, BLOCK) or "/" in host:
-            raise ValueError(f"not a rule: host {host!r}, path {path!r}, verdict {verdict!r}")
-        *segments, last = path.split("/")
-        node = root
-        for step in [*reversed(host.split(".")), _PATHS, *segments, _RULES]:
-            node = node.setdefault(step, {})
-        match = len(host + path), len(host), verdict, host + path
-        node[last] = max(node.get(last, _NO_MATCH), match)
-    return root
-
-
-def _descend(node: dict, steps: Iterable[str]) -> Iterator[dict]:
-    """The node, and those below it for as long as the trie has the steps."""
-    yield node
-    for step in steps:
-        if (node := node.get(step)) is None:
-            return
-        yield node
+def _child(node: int, step: str) -> int:
+    return xxh3_128_intdigest(node.to_bytes(16, "big") + step.encode())
 
 
-def _fitting(trie: dict, host: str, path: str) -> Iterator[_Match]:
-    """The rules that fit. A rule's last segment need only be the start of the path's."""
-    segments = path.split("/")
-    for domain in _descend(trie, reversed(host.split("."))):
-        for folder, segment in zip(_descend(domain.get(_PATHS, {}), segments), segments):
-            rules = folder.get(_RULES, {})
-            if len(rules) <= len(segment):
-                yield from (rules[last] for last in rules if segment.startswith(last))
-            else:
-                yield from (rules.get(segment[:end], _NO_MATCH) for end in range(len(segment) + 1))
+class _Trie(NamedTuple):
+    """The sorted nodes, as two halves and a verdict, and the lengths of the last segments."""
 
+    highs: array
+    lows: array
+    verdicts: bytes
+    last_lengths: list[int]
 
-def _lookup(trie: Broadcast, host: Column, path: Column) -> Column:
-    def best_matches(hosts: pa.Array, paths: pa.Array) -> pa.Array:
-        urls = zip(hosts.to_pylist(), paths.to_pylist())
-        best = [max(_fitting(trie.value, *url), default=_NO_MATCH) for url in urls]
-        return pa.array(best, _MATCH_TYPE)
+    def verdict(self, node: int) -> int | None:
+        """The number of the node's verdict, or None if the trie has no such node."""
+        high, low = divmod(node, 1 << 64)
+        place = bisect_left(self.highs, high)
+        while place < len(self.highs) and self.highs[place] == high:
+            if self.lows[place] == low:
+                return self.verdicts[place]
+            place += 1
+        return None
 
-    return over_shards(best_matches, _MATCH, host, path)
+    def descend(self, node: int, steps: list[str]) -> Iterator[int]:
+        """The node, and those below it for as long as the trie has the steps."""
+        yield node
+        for step in steps:
+            if self.verdict(node := _child(node, step)) is None:
+                return
+            yield node
+
+    def fitting(self, host: str, path: str) -> Iterator[_Match]:
+        """The rules that fit. A rule's last segment need only be the start of the path's."""
+        labels, segments = host.split("."), path.split("/")
+        for n_labels, domain in enumerate(self.descend(_ROOT, labels[::-1])):
+            for depth, folder in enumerate(self.descend(_child(domain, _PATHS), segments[:-1])):
+                segment = segments[depth]
+                for length in takewhile(len(segment).__ge__, self.last_lengths):
+                    if verdict := self.verdict(_child(folder, _RULES + segment[:length])):
+                        own_host = ".".join(labels[-n_labels:])
+                        rule = own_host + "/".join([*segments[:depth], segment[:length]])
+                        yield len(rule), len(own_host), verdict, rule
+
+
+def _packed(rules: Iterable[Row]) -> _Trie:
+    nodes, last_lengths = {}, set()
+    for host, path, verdict in rules:
+        if verdict not in (ALLOW, BLOCK) or "/" in host:
+            raise ValueError(f"not a rule: host {host!r}, path {path!r}, verdict {verdict!r}")
+        *segments, last = path.split("/")
+        node = _ROOT
+        for step in [*reversed(host.split(".")), _PATHS, *segments, _RULES + last]:
+            nodes.setdefault(node := _child(node, step), 0)
+        nodes[node] = max(nodes[node], _VERDICTS.index(verdict))
+        last_lengths.add(len(last))
+    ordered = sorted(nodes)
+    highs, lows = (array("Q", (node >> by & 2**64 - 1 for node in ordered)) for by in (64, 0))
+    return _Trie(highs, lows, bytes(map(nodes.get, ordered)), sorted(last_lengths))
