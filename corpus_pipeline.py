@@ -1,8 +1,11 @@
 """From raw documents to a training mix: quality rules, two kinds of dedup, decontamination, mixing.
 
 Each stage takes (spark, docs, sf_dir), where `sf_dir` is the folder of corpus tables, and returns
-the documents that it keeps. `run` writes each result to the shared folder before the next stage
-reads it, so a lost executor costs at most part of one stage.
+the documents that it keeps. Every stage reads each text whole, however long, passes further columns
+on untouched, whatever they are called, and turns an empty table into an empty one.
+
+`run` writes each result to the shared folder before the next stage reads it, so a lost executor
+costs at most part of one stage. A stage's input and scratch tables go once its result is written.
 """
 
 import argparse
@@ -15,31 +18,49 @@ from trendmill.llm.mixing import with_mixing_profile, with_selection
 from trendmill.llm.near_duplicates import drop_near_duplicates
 from trendmill.llm.quality_rules import drop_rejected, learn_rules
 from trendmill.llm.tables import read_corpus_table
-from trendmill.session import build_session, written
+from trendmill.session import build_session, temporary_tables
 
 
 def apply_quality_rules(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop what the base rules or those learned from `labels` reject, such as null texts."""
+    """Drop what the base rules or those learned from `labels` reject.
+
+    Null and empty texts go, for having too few words. Repeated rows stay or go together.
+    """
     return drop_rejected(docs, learn_rules(docs, read_corpus_table(spark, sf_dir, "labels")))
 
 
 def remove_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Cut passages that stand earlier in the corpus, and drop the documents that this empties."""
+    """Cut passages that stand earlier in the corpus, and drop the documents that this empties.
+
+    The least id keeps a passage, and a null id comes last. Null and empty texts stay as they are,
+    and repeated rows are not cut for repeating each other.
+    """
     return drop_repeated_chunks(docs)
 
 
 def remove_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the row with the least id of each group of repeated rows, copies and near copies."""
-    return drop_near_duplicates(docs)
+    """Keep the row with the least id of each group of repeated rows, copies and near copies.
+
+    A text that has lost lines is also compared as it stands in `documents`, so that the remains of
+    a near copy go too. Null and empty texts form one group. Rows with a null id all stay.
+    """
+    return drop_near_duplicates(docs, uncut=read_corpus_table(spark, sf_dir, "documents"))
 
 
 def remove_benchmark_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop documents that `benchmark` contaminates, and cut its passages out of the others."""
+    """Drop documents that `benchmark` contaminates, and cut its passages out of the others.
+
+    Null and empty texts match nothing, and stay. Repeated rows are treated alike.
+    """
     return decontaminate(docs, read_corpus_table(spark, sf_dir, "benchmark"))
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Draw the mix, adding `n_tokens`, `topic` and `probability`. No wordless text is drawn."""
+    """Draw the mix, setting `probability` and `target_gap`; and `n_tokens` and `topic` if missing.
+
+    A null source, language or topic is a value like any other. No text without tokens is drawn, and
+    repeated rows are drawn together or not at all.
+    """
     return with_selection(with_mixing_profile(docs)).where("selected").drop("selected")
 
 
@@ -54,10 +75,15 @@ STAGES = [
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The training mix made from the folder's `documents`. No documents give an empty mix."""
-    docs = read_corpus_table(spark, sf_dir, "documents")
-    for _, stage in STAGES:
-        docs = written(stage(spark, docs, sf_dir))
-    return docs
+    return _after_stages(spark, sf_dir, len(STAGES))
+
+
+def _after_stages(spark: SparkSession, sf_dir: str, count: int) -> DataFrame:
+    if not count:
+        return read_corpus_table(spark, sf_dir, "documents")
+    _, stage = STAGES[count - 1]
+    with temporary_tables(spark) as keep:
+        return keep(stage(spark, _after_stages(spark, sf_dir, count - 1), sf_dir))
 
 
 def main() -> None:
