@@ -47,7 +47,10 @@ def test_each_stage_removes_its_planted_cases_and_nothing_else(spark, corpus):
         changes[name] = {key: new.get(key) for key in old if old[key] != new.get(key)}
     assert changes == {
         "quality_rules": dict.fromkeys(range(300, 310)),
-        "line_dedup": {311: prose("second host", 30)},
+        "line_dedup": {
+            311: prose("second host", 30),
+            316: "\n".join(f"{line} edited" for line in LINES[3::7]),
+        },
         "near_dedup": {312: None, 313: None, 316: None},
         "decontamination": {314: None},
     }
