@@ -32,8 +32,7 @@ def update_trend(
     others. Only months in which a label changes are written. Returns the stored rows, with whether
     each was `relabelled` and the `ma_value` behind that.
     """
-    if isinstance(symbols, str):
-        symbols = store.spark.sql("SELECT ? AS stock_code", [checked_code(symbols)])
+    symbols = _as_table(store, symbols)
     _apply(store.prices, _labelling(store, settings, symbols))
     if symbols is None:
         prices = store.prices.read().withColumn("relabelled", F.lit(True))
@@ -75,6 +74,12 @@ def symbol_settings(store: PriceStore) -> DataFrame:
     )
 
 
+def _as_table(store: PriceStore, symbols: DataFrame | str | None) -> DataFrame | None:
+    if isinstance(symbols, str):
+        return store.spark.sql("SELECT ? AS stock_code", [checked_code(symbols)])
+    return symbols
+
+
 def _labelling(store: PriceStore, settings: TrendSettings, symbols: DataFrame | None) -> Labelling:
     if symbols is None:
         market, own, symbols = settings, None, symbol_settings(store).where("is_own")
@@ -117,7 +122,7 @@ def trend_report(
 
     The files go to `reports/trend_summary` and `reports/trend_lines` in the store.
     """
-    update_trend(store, settings, code)
+    _apply(store.prices, _labelling(store, settings, _as_table(store, code)))
     needed = max(settings.lookback, REPORT_ROWS)
     with temporary_tables(store.spark):
         newest = checkpointed(newest_rows(store.prices, settings.average, needed, code))
