@@ -24,7 +24,7 @@ PLANTED = {
     313: f"{CLEAN[1]} more",
     314: f"{prose('leak', 25)} {ITEM}",
     315: "\n".join(LINES),
-    316: "\n".join(f"{line} edited" if n % 7 == 3 else line for n, line in enumerate(LINES)),
+    316: "\n".join(f"{line} edited" if n % 13 == 0 else line for n, line in enumerate(LINES)),
 }
 
 
@@ -49,7 +49,7 @@ def test_each_stage_removes_its_planted_cases_and_nothing_else(spark, corpus):
         "quality_rules": dict.fromkeys(range(300, 310)),
         "line_dedup": {
             311: prose("second host", 30),
-            316: "\n".join(f"{line} edited" for line in LINES[3::7]),
+            316: "\n".join(f"{line} edited" for line in LINES[::13]),
         },
         "near_dedup": {312: None, 313: None, 316: None},
         "decontamination": {314: None},
