@@ -7,8 +7,8 @@ however large the bucket is, yet no row is ever made for a pair:
 2. Every candidate follows the most central text of its buckets. The followers are dealt into
    task-sized blocks, each with a copy of their leader, and each block is linked up in one task.
    This takes linear time, and settles small groups as well as huge groups of near copies.
-3. A bucket stays open if its texts lie in several blocks and several classes. Counting who else
-   holds each k-mer proves most of them, such as texts that share only boilerplate, to be alone.
+3. A bucket stays open if its texts lie in several blocks and several classes. Counting which other
+   classes hold each k-mer proves most texts, such as those sharing only boilerplate, to be settled.
 4. The rest are regrouped by each k-mer that is unusual in their group, so copies meet by their
    edits. Only texts that the usual k-mers alone could seed also stay together in one group.
 5. Within those groups, texts are compared block by block with the other classes. Only this step can
@@ -23,7 +23,7 @@ import xxhash
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from trendmill.llm.arrays import bounds_of, list_array, owners, struct_array
+from trendmill.llm.arrays import bounds_of, list_array, owners, scrambled, struct_array
 from trendmill.llm.frames import join_groups, over_shards, readable, shard_slices, spare_name
 from trendmill.llm.order_minhash import (
     SLACK,
@@ -187,10 +187,10 @@ def _merged_labels(
 
     labels = moved.selectExpr("label AS doc", "merged AS label")
     labelled = followers.join(labels, "doc", "left").withColumn("label", F.coalesce("label", "doc"))
-    contested = written(_in_open_buckets(_memberships(written(candidates.join(labelled, "doc")))))
+    contested = written(_contested(_memberships(written(candidates.join(labelled, "doc")))))
     if contested.isEmpty():
         return moved
-    hopeful = written(_hopeful(contested, texts, similarity).join(texts.hint("merge"), "doc"))
+    hopeful = written(_hopeful(contested, texts, similarity))
     if hopeful.isEmpty():
         return moved
     seats = _seats_across_classes(written(_by_unusual_kmers(hopeful, similarity)))
@@ -252,74 +252,71 @@ def _in_open_buckets(members: DataFrame, **summaries: Column) -> DataFrame:
     return join_groups(members, still_open, "bucket", "doc").drop("count")
 
 
-def _hopeful(contested: DataFrame, texts: DataFrame, similarity: Similarity) -> DataFrame:
-    """The members that may yet find a partner, with a row for each `anchor` of their open buckets.
+def _contested(members: DataFrame) -> DataFrame:
+    """The members of open buckets, once for each `anchor`: the leader of the most central one."""
+    opened = _in_open_buckets(members, anchor=F.max(F.struct("centrality", "block.leader")).leader)
+    return opened.select("doc", "anchor", "label", "block", "load", "centrality").distinct()
 
-    A bucket's anchor is the leader of its most central member.
-    """
-    wanted = texts.join(contested.select("doc").distinct().hint("merge"), "doc", "left_semi")
-    possible = written(contested.join(_alone(wanted, similarity).hint("merge"), "doc", "left_anti"))
-    anchor = F.max(F.struct("centrality", "block.leader"))["leader"]
-    members = _in_open_buckets(possible, anchor=anchor)
-    return members.select("doc", "anchor", "label", "block", "load", "centrality").distinct()
 
+def _hopeful(contested: DataFrame, texts: DataFrame, similarity: Similarity) -> DataFrame:
+    """The contested texts that the k-mers of their anchor's other classes together could seed.
 
-def _alone(texts: DataFrame, similarity: Similarity) -> DataFrame:
-    """The documents of which no text is seeded even by the k-mers of all other ones together."""
+    `shared` lists those k-mers by `place`, each with a `roster`: a hash of the texts that hold it.
+    """
 
     def list_kmers(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for shard in (batch[at] for batch in batches for at in shard_slices(batch["text"])):
             kmers = word_kmers(shard["text"], similarity.kmer_words)
             text = owners(kmers.bounds)
-            docs = shard["doc"].to_numpy()[text]
-            _, first, ids = np.unique(kmers.labelled, return_index=True, return_inverse=True)
-            is_common = np.bincount(ids, docs != docs[first][ids])[ids] > 0
-            # One row is enough for a k-mer that several documents of this shard hold.
-            kept = np.flatnonzero(~is_common | (first[ids] == np.arange(len(ids))))
-            text, kmer = text[kept], kmers.labelled[kept].view(np.int64)
-            place = kept - kmers.bounds[text], np.diff(kmers.bounds)[text]
-            columns = [kmer, is_common[kept], docs[kept], shard["version"].take(text), *place]
-            yield pa.record_batch(columns, "kmer is_common doc version place length".split())
-
-    # A word is bare if no other document has any of the k-mers that it lies in.
-    overlap = similarity.kmer_words - 1
-    bare = f"""size(filter(places, (place, n) -> n = place
-            OR get(places, n - {overlap}) = place - {overlap}))
-        + size(filter(places, (place, n) -> size(places) - n = length - place
-            AND length - place <= {overlap}))"""
-    versions = texts.withColumn("version", F.xxhash64("text"))
-    schema = "kmer long, is_common boolean, doc long, version long, place long, length long"
-    holders = "OVER (PARTITION BY kmer)"
-    is_private = f"NOT max(is_common) {holders} AND min(doc) {holders} = max(doc) {holders}"
-    unseeded = (
-        versions.mapInArrow(list_kmers, schema)
-        .withColumn("is_private", F.expr(is_private))
-        .where("is_private")
-        .groupBy("doc", "version", "length")
-        .agg(F.sort_array(F.collect_list("place")).alias("places"))
-        .where(f"{bare} > {1 - similarity.threshold}D * (length + {overlap}) + {SLACK}")
+            keys = kmers.labelled ^ scrambled(shard["anchor"].to_numpy())[text]
+            yield pa.record_batch(
+                {
+                    "kmer": keys.view(np.int64),
+                    "label": shard["label"].take(text),
+                    "seat": shard["seat"].take(text),
+                    "length": np.diff(kmers.bounds)[text],
+                    "place": np.arange(len(text)) - kmers.bounds[text],
+                }
+            )
+
+    members = contested.join(texts.hint("merge"), "doc")
+    members = written(members.withColumn("seat", F.monotonically_increasing_id()))
+    schema = "kmer long, label long, seat long, length long, place long"
+    held = written(members.select("seat", "anchor", "label", "text").mapInArrow(list_kmers, schema))
+    roster = F.when(F.min("label") != F.max("label"), F.bit_xor(F.xxhash64("seat")))
+    holders = held.groupBy("kmer").agg(roster.alias("roster"), F.count("*").alias("count"))
+    width = similarity.kmer_words
+    new_words = f"(own, n) -> least(own.place - get(shared, n - 1).place, {width})"
+    covered = f"aggregate(transform(shared, {new_words}), 0L, (total, words) -> total + words)"
+    seeded = (
+        join_groups(held, written(holders.dropna()), "kmer", "seat")
+        .groupBy("seat", "length")
+        .agg(F.sort_array(F.collect_list(F.struct("place", "roster"))).alias("shared"))
+        .where(F.expr(covered) + SLACK >= similarity.threshold * (F.col("length") + width - 1))
     )
-    all_texts = texts.groupBy("doc").count()
-    return unseeded.groupBy("doc").count().join(all_texts.hint("merge"), ["doc", "count"])
+    return members.join(seeded.hint("merge"), "seat")
 
 
 def _by_unusual_kmers(hopeful: DataFrame, similarity: Similarity) -> DataFrame:
     """The members of finer buckets, one of which holds any two similar texts of an anchor.
 
     Such texts either share an unusual k-mer, or are both seeded by usual ones. That is so whichever
-    k-mers count as usual. Those of a few central texts keep the buckets small.
+    k-mers count as usual. Those of a few central texts keep the buckets small. All k-mers with the
+    same roster, such as those of one passage, make a single bucket.
     """
 
-    def finer_keys(own_texts: pa.Array, usual_texts: pa.Array) -> pa.Array:
+    def finer_keys(own_texts: pa.Array, usual_texts: pa.Array, shared: pa.Array) -> pa.Array:
         distinct = usual_texts.dictionary_encode()
         own = word_kmers(own_texts, similarity.kmer_words).labelled_by_text()
         usual = word_kmers(distinct.dictionary, similarity.kmer_words).labelled_by_text()
-        keys = []
-        for kmers, at in zip(own, distinct.indices.to_numpy()):
-            is_usual = np.isin(kmers, usual[at], assume_unique=True)
-            common_key = np.zeros(int(is_seeded(is_usual, similarity)), np.uint64)
-            keys.append(np.append(kmers[~is_usual], common_key))
-        return list_array(np.concatenate(keys).view(np.int64), bounds_of(list(map(len, keys))))
+        cuts, keys = np.cumsum(shared.value_lengths().to_numpy())[:-1], []
+        lists = (np.split(field.to_numpy(), cuts) for field in shared.flatten().flatten())
+        for kmers, at, places, rosters in zip(own, distinct.indices.to_numpy(), *lists):
+            is_usual = np.zeros(len(kmers), bool)
+            is_usual[places] = np.isin(kmers[places], usual[at], assume_unique=True)
+            common_key = np.zeros(int(is_seeded(is_usual, similarity)), np.int64)
+            keys.append(np.union1d(rosters[~is_usual[places]], common_key))
+        return list_array(np.concatenate(keys), bounds_of(list(map(len, keys))))
 
     central_texts = (
         F.max(F.when(_part(F.lit(_USUAL_TEXTS)) == part, F.struct("centrality", "text")))["text"]
@@ -329,7 +326,7 @@ def _by_unusual_kmers(hopeful: DataFrame, similarity: Similarity) -> DataFrame:
     anchors = written(hopeful.groupBy("anchor").agg(*summaries))
     members = written(
         join_groups(hopeful, anchors, "anchor", "doc")
-        .withColumn("keys", over_shards(finer_keys, "array<long>", "text", "usual"))
+        .withColumn("keys", over_shards(finer_keys, "array<long>", "text", "usual", "shared"))
         .select("doc", "anchor", "label", "block", "load", F.explode("keys").alias("key"))
         .select("doc", "label", "block", "load", F.xxhash64("anchor", "key").alias("bucket"))
     )
