@@ -1,14 +1,12 @@
 """The stages together, on a corpus with one planted case for each."""
 
-from pathlib import Path
-
 import pytest
 
 import corpus_pipeline
 from tests.llm.support import BENCHMARK, LABELS, documents, prose, table, words
 from tests.support import tuples
 from trendmill.llm.tables import read_corpus_table
-from trendmill.session import shared_folder, written
+from trendmill.session import written
 from trendmill.sources.tables import table_path
 
 CLEAN = [prose(number, 48) for number in range(300)]
@@ -38,7 +36,9 @@ def corpus(spark, tmp_path_factory):
     return folder
 
 
-def test_each_stage_removes_its_planted_cases_and_nothing_else(spark, corpus):
+def test_each_stage_removes_its_planted_cases_and_nothing_else(
+    spark, corpus, monkeypatch, tmp_path
+):
     docs, changes = read_corpus_table(spark, corpus, "documents"), {}
     for name, stage in corpus_pipeline.STAGES[:-1]:
         before, docs = docs, written(stage(spark, docs, corpus))
@@ -55,10 +55,9 @@ def test_each_stage_removes_its_planted_cases_and_nothing_else(spark, corpus):
         "decontamination": {314: None},
     }
 
-    scratch = Path(shared_folder(spark).removeprefix("file:"))
-    earlier_tables = set(scratch.glob("table-*"))
+    monkeypatch.setattr("trendmill.session.shared_folder", lambda _: str(tmp_path))
     mix = corpus_pipeline.run(spark, corpus)
-    assert len(set(scratch.glob("table-*")) - earlier_tables) == 1
+    assert len(list(tmp_path.iterdir())) == 1
     assert set(tuples(mix, *docs.columns)) < set(tuples(docs))
     assert mix.count() == pytest.approx(docs.count() / 2, rel=0.2)
 
