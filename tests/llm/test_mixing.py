@@ -6,7 +6,8 @@ from itertools import product
 import pytest
 
 from tests.llm.support import by_id, documents, table
-from trendmill.llm.mixing import Mix, with_mixing_profile, with_selection
+from trendmill.llm import mixing
+from trendmill.llm.mixing import Mix, calibrate, with_mixing_profile, with_selection
 
 PROFILES = "doc_id long, source string, lang string, topic string, n_tokens long"
 
@@ -83,19 +84,38 @@ def test_given_topics_and_counts_are_raked_as_a_plain_loop_would(spark):
     assert {row[1:4]: row.probability for row in rows} == pytest.approx(factors)
 
 
-def test_raking_in_spark_equals_raking_in_memory_however_rows_are_spread(spark):
+def test_the_draw_is_the_same_however_rows_are_spread_and_joined(spark):
     cells = product("ab", ["en", None], ["art"])
     docs = corpus(spark, dict(zip(cells, [60, 20, 14, 6])))
     mix = Mix({"source": 0.5, "lang": 0.5}, tolerance=0.02)
-    in_memory, in_spark = with_selection(docs, mix), with_selection(docs.repartition(5), mix, 0, 3)
-    assert by_id(in_spark, "probability") == pytest.approx(by_id(in_memory, "probability"))
-    assert by_id(in_spark, "selected") == by_id(in_memory, "selected")
-
-
-def test_texts_with_one_keyword_share_a_topic_and_wordless_ones_are_never_drawn(spark):
-    texts = ["Zebras, the the the zebras gallop", "zebras", "a b c", "", None]
-    profiled = with_mixing_profile(documents(spark, texts), topics=1000)
+    broadcast, salted = with_selection(docs, mix), with_selection(docs.repartition(5), mix, 0, 3)
+    assert by_id(salted, "probability") == pytest.approx(by_id(broadcast, "probability"))
+    assert by_id(salted, "selected") == by_id(broadcast, "selected")
+
+
+def test_many_sources_are_raked_in_the_tasks_and_only_strata_are_bounded(spark, monkeypatch):
+    monkeypatch.setattr(mixing, "MAX_STRATA", 2)
+    docs = spark.range(90_000).selectExpr(
+        "id AS doc_id",
+        "id % 30000 AS source",
+        "if(id < 30000, 'fr', 'en') AS lang",
+        "id % 7 AS topic",
+        "10 + id % 11 AS n_tokens",
+    )
+    rows = with_selection(docs, Mix({"source": 0.0, "lang": 0.0}, 0.2)).collect()
+    budget = 0.2 * sum(row.n_tokens for row in rows)
+    assert list(tokens_by(rows, "source").values()) == pytest.approx([budget / 30_000] * 30_000)
+    assert list(tokens_by(rows, "lang").values()) == pytest.approx([budget / 2] * 2, rel=1e-4)
+    with pytest.raises(ValueError, match="at most 2 combinations"):
+        calibrate(docs, Mix())
+
+
+def test_a_profile_counts_the_model_s_tokens_and_tokenless_texts_are_never_drawn(spark):
+    texts = ["zebras gallop zebras", "zebras", "a b c", "", None]
+    docs = documents(spark, texts).selectExpr("*", "'own' AS n_pretokens")
+    profiled = with_mixing_profile(docs, piece_scores={"▁zebra": -1, "s": -1, "▁gallop": -1})
     first, second, *others = by_id(profiled, "topic")
     assert first == second is not None and others == [None] * 3
-    assert by_id(profiled, "n_tokens") == [6, 1, 3, 0, 0]
+    assert by_id(profiled, "n_tokens") == [5, 2, 6, 0, 0]
+    assert by_id(profiled, "n_pretokens") == ["own"] * 5
     assert by_id(with_selection(profiled, Mix(token_share=1)), "selected") == [1, 1, 1, 0, 0]

@@ -5,13 +5,16 @@ Stephan, 1940) scales the cells' sampling probabilities to one marginal after th
 hold together. A probability never exceeds one, so no document is repeated. Each document is then
 drawn with its cell's probability, by a hash of its id, so a repeated task draws the same ones.
 
-Only cell totals are shuffled. A small table of cells is raked in memory and broadcast; a large one
-is raked and joined in Spark, by the same arithmetic.
+Only cell totals are shuffled. They are written once, in a row per value of the column that has the
+most values, usually the source, and a sweep is one pass over that table. Tasks scale each row to
+its quota, so there may be any number of sources. What they draw is summed by stratum, a combination
+of the other columns' values, and the strata's factors are then scaled to those columns' quotas.
 """
 
 import warnings
 from collections.abc import Iterator, Mapping
 from dataclasses import dataclass, field
+from functools import partial
 from typing import NamedTuple
 
 import numpy as np
@@ -19,11 +22,11 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import DataType, NumericType
+from pyspark.sql.types import NumericType
 
-from trendmill.llm.arrays import struct_array
-from trendmill.llm.frames import over_shards, spare_name, with_fields
-from trendmill.llm.words import ALPHANUMERIC, split_words, stable_hashes, word_frequencies
+from trendmill.llm.frames import spare_name
+from trendmill.llm.tokens import read_piece_scores, with_token_counts
+from trendmill.llm.topics import fit_topics, with_topics
 from trendmill.operators.skew import counted_hot_keys, salted_join
 from trendmill.session import temporary_tables, written
 
@@ -31,10 +34,17 @@ from trendmill.session import temporary_tables, written
 # 1 keeps them as they are and 0 makes them equal.
 Target = Mapping[str | None, float] | float
 
-IN_MEMORY_CELLS = 500_000
+# More cells than this reach the documents by a salted join instead of a broadcast.
+BROADCAST_CELLS = 500_000
 
-# Shorter words are mostly function words, which say nothing about a topic.
-_KEYWORD_BYTES = 6
+# Every task gets a factor for each stratum, such as a language and topic; these take 16 MB.
+MAX_STRATA = 1_000_000
+
+# A value that has to give all it has starts from this factor, instead of creeping up to it.
+_TAKE_ALL = 1e12
+
+# Targets count as contradictory once this many sweeps narrow the gap by less than a hundredth.
+_PATIENCE = 20
 
 # Keeps the factors finite while targets that contradict each other pull them apart.
 _FACTOR_RANGE = 1e-100, 1e100
@@ -65,66 +75,60 @@ class Calibration(NamedTuple):
     """Each `cell` with its `count` of documents and `probability`, and how well the raking went."""
 
     cells: DataFrame
-    is_small: bool
+    n_cells: int
     sweeps: int
     gap: float
 
 
-def with_mixing_profile(docs: DataFrame, topics: int = 8) -> DataFrame:
+def with_mixing_profile(
+    docs: DataFrame, topics: int = 8, piece_scores: Mapping[str, float] | None = None
+) -> DataFrame:
     """Add `n_tokens` and `topic` where a corpus has none. A count that isn't numeric is none.
 
-    Tokens are taken to be words. The topic is a hash of the text's most frequent long word, so
-    texts with the same keyword share it; the hash also settles ties. It is null without such a
-    word.
+    Tokens are counted under a unigram model, by default that of `read_piece_scores`, and each
+    language's texts are clustered into up to `topics` topics. Null and empty texts have no tokens
+    and a null topic. Both cost a pass over the texts, so save the result before using it twice.
     """
-
-    def profile(texts: pa.Array) -> pa.Array:
-        words = split_words(texts, ALPHANUMERIC)
-        text, word, count = word_frequencies(words)
-        is_long = pc.binary_length(words.vocabulary).to_numpy()[word] >= _KEYWORD_BYTES
-        hashes = (stable_hashes(words.vocabulary) >> 32).astype(np.int64)
-        keyword = np.zeros(len(texts), np.int64)
-        np.maximum.at(keyword, text, (count << 32 | hashes[word]) * is_long)
-        topic = pa.array(keyword % 2**32 % topics, mask=keyword == 0)
-        return struct_array(n_tokens=np.diff(words.bounds), topic=topic)
-
     kinds = {field.name.lower(): field.dataType for field in docs.schema}
-    usable = {"n_tokens": NumericType, "topic": DataType}
-    given = [name for name, kind in usable.items() if isinstance(kinds.get(name), kind)]
-    if len(given) == 2:
-        return docs
-    found = over_shards(profile, "n_tokens long, topic long", "text")
-    return with_fields(docs, found.dropFields(*given) if given else found)
+    profiled = docs
+    if not isinstance(kinds.get("n_tokens"), NumericType):
+        row, count = spare_name(), spare_name()
+        packed = docs.select(F.struct("*").alias(row), "text")
+        counted = with_token_counts(packed, piece_scores or read_piece_scores())
+        unpacked = counted.select(f"{row}.*", F.col("n_tokens").alias(count))
+        profiled = unpacked.withColumn("n_tokens", F.col(count)).drop(count)
+    return profiled if "topic" in kinds else with_topics(profiled, fit_topics(docs, topics))
 
 
-def calibrate(docs: DataFrame, mix: Mix, in_memory_cells: int = IN_MEMORY_CELLS) -> Calibration:
+def calibrate(docs: DataFrame, mix: Mix) -> Calibration:
     """Rake the cells of documents that have `n_tokens` and the target columns.
 
-    Targets may contradict each other, as when a source has only one language. The last sweep's
-    probabilities are then returned, with a warning that names the gap.
+    Targets may contradict each other, as when a source has only one language. The column with the
+    most values then meets its own, and a warning names the gap of the others. It is an error if
+    those others' values occur in more than `MAX_STRATA` combinations.
     """
-    cells = written(_cells(docs, mix))
-    n_cells, tokens = cells.agg(F.count("*"), F.sum("tokens")).first()
-    if not n_cells:
-        nothing = cells.select("cell", "count", F.lit(0.0).alias("probability"))
-        return Calibration(nothing, is_small=True, sweeps=0, gap=0.0)
-    budget = mix.token_share * tokens
-    quotas = _quotas(cells, mix, budget)
-    is_small = n_cells <= in_memory_cells
-    raking = (_MemoryRaking if is_small else _SparkRaking)(cells, quotas)
-    for sweeps in range(1, mix.max_sweeps + 1):
-        gap = max([raking.scale_to(column) for column in range(len(mix.targets))]) / budget
-        if gap < mix.tolerance:
-            break
-    else:
-        warnings.warn(f"after {sweeps} sweeps, a marginal is off by {gap:.2%}", stacklevel=2)
-    # The last digits would depend on the order in which partitions were summed.
-    probability = F.bround(F.least("factor", F.lit(1.0)), 10).alias("probability")
-    return Calibration(raking.cells().select("cell", "count", probability), is_small, sweeps, gap)
+    with temporary_tables(docs.sparkSession) as keep:
+        cells = written(_cells(docs, mix))
+        n_cells, tokens = cells.agg(F.count("*"), F.sum("tokens")).first()
+        if not n_cells:
+            nothing = cells.select("cell", "count", F.lit(0.0).alias("probability"))
+            return Calibration(keep(nothing), n_cells, sweeps=0, gap=0.0)
+        budget = mix.token_share * tokens
+        raking = _Raking(cells, _quotas(cells, mix, budget))
+        gaps = [raking.draw() / budget]
+        while gaps[-1] >= mix.tolerance:
+            is_stuck = len(gaps) > _PATIENCE and gaps[-1] > 0.99 * gaps[-1 - _PATIENCE]
+            if is_stuck or len(gaps) == mix.max_sweeps:
+                complaint = f"after {len(gaps)} sweeps, a marginal is off by {gaps[-1]:.2%}"
+                warnings.warn(complaint, stacklevel=2)
+                break
+            raking.scale()
+            gaps.append(raking.draw() / budget)
+        return Calibration(keep(raking.cells()), n_cells, len(gaps), gaps[-1])
 
 
 def with_selection(
-    docs: DataFrame, mix: Mix = Mix(), seed: int = 0, in_memory_cells: int = IN_MEMORY_CELLS
+    docs: DataFrame, mix: Mix = Mix(), seed: int = 0, broadcast_cells: int = BROADCAST_CELLS
 ) -> DataFrame:
     """Add each document's calibrated `probability`, whether it is `selected`, and the `target_gap`.
 
@@ -134,11 +138,11 @@ def with_selection(
     Documents with zero or null `n_tokens` get no chance. Every repeated row counts towards the
     totals; rows of one cell with the same `doc_id`, or with none, are all drawn or all left.
     """
-    calibration = calibrate(docs, mix, in_memory_cells)
+    calibration = calibrate(docs, mix)
     cell, chance = spare_name(), spare_name()
     keyed = docs.withColumn(cell, F.xxhash64(*_levels(mix)))
     chances = calibration.cells.select("cell", "probability").toDF(cell, chance)
-    if calibration.is_small:
+    if calibration.n_cells <= broadcast_cells:
         joined = keyed.join(F.broadcast(chances), cell, "left")
     else:
         hot = counted_hot_keys(calibration.cells, ["cell"])
@@ -196,51 +200,98 @@ def _quotas(cells: DataFrame, mix: Mix, budget: float) -> DataFrame:
         found = dict(levels.groupBy(column).agg(rate).collect())
         previous, rates = rates, np.maximum(rates, [found[n] for n in range(len(rates))])
         if np.allclose(rates, previous, rtol=1e-9, atol=0):
-            return levels.select("level", F.least(wanted, available).alias("quota"))
+            quota = F.least(wanted, available).alias("quota")
+            return levels.select(column, "level", quota, (wanted >= available).alias("gives_all"))
 
 
-class _MemoryRaking:
-    """Raking of at most `in_memory_cells` cells."""
+class _Raking:
+    """A factor per stratum, over a fixed table with a row per level of the widest column."""
 
     def __init__(self, cells: DataFrame, quotas: DataFrame):
-        self._spark = cells.sparkSession
-        self._cells = cells.select("cell", "count", "tokens", "levels").toArrow().sort_by("cell")
-        self._levels = pc.list_flatten(self._cells["levels"]).to_numpy()
-        self._quotas = quotas.toArrow().to_pandas().set_index("level")["quota"]
-        self._factors = np.ones(len(self._cells))
-
-    def scale_to(self, column: int) -> float:
-        """Scale the cells to one column's quotas. Gives the tokens by which those were missed."""
-        own_levels = self._levels.reshape(len(self._cells), -1)[:, column]
-        levels, level = np.unique(own_levels, return_inverse=True)
-        quotas = self._quotas[levels].to_numpy()
-        drawn = np.bincount(level, self._cells["tokens"].to_numpy() * np.minimum(self._factors, 1))
-        self._factors = np.clip(self._factors * (quotas / drawn)[level], *_FACTOR_RANGE)
-        return float(np.abs(quotas - drawn).sum())
+        widths = dict(quotas.groupBy("column").count().collect())
+        widest = max(widths, key=lambda column: (widths[column], column))
+        others = F.filter("levels", lambda _, column: column != widest)
+        cells = cells.withColumns({"others": others, "stratum": F.xxhash64(others)})
+
+        strata = cells.select("stratum", "others").distinct()
+        if strata.count() > MAX_STRATA:
+            raise ValueError(f"all targets but one must make at most {MAX_STRATA} combinations")
+        strata = strata.toArrow().sort_by("stratum")
+        levels = quotas.where(F.col("column") != widest).toArrow().sort_by("level")
+        places = np.searchsorted(levels["level"], pc.list_flatten(strata["others"]))
+        self._strata = strata["stratum"].to_numpy()
+        self._columns = places.reshape(len(strata), len(widths) - 1).T
+        self._quotas = levels["quota"].to_numpy()
+        gives_all = levels["gives_all"].to_numpy()[self._columns].any(axis=0)
+        self._factors = np.where(gives_all, _TAKE_ALL, 1.0)
+        self._drawn = np.zeros(len(strata))
+
+        # A level has at most one cell per stratum, which bounds its row.
+        own_cells = F.sort_array(F.collect_list(F.struct("stratum", "tokens", "cell", "count")))
+        rows = cells.groupBy(F.col("levels")[widest].alias("level")).agg(own_cells.alias("cells"))
+        self._rows = written(rows.join(quotas, "level").select("quota", "cells"))
+
+    def draw(self) -> float:
+        """Sum the tokens that the factors draw. Gives those by which the worst marginal is off."""
+        task = partial(_drawn_by_stratum, self._strata, self._factors)
+        drawn = self._rows.mapInArrow(task, "place long, tokens double")
+        totals = drawn.groupBy("place").agg(F.sum("tokens").alias("tokens")).toArrow()
+        self._drawn = totals.sort_by("place")["tokens"].to_numpy()
+        misses = ((self._quotas - self._marginal(own))[np.unique(own)] for own in self._columns)
+        return float(max((np.abs(miss).sum() for miss in misses), default=0))
+
+    def scale(self) -> None:
+        """Scale the strata to the quotas of one column after the other."""
+        for levels in self._columns:
+            ratios = self._quotas[levels] / self._marginal(levels)[levels]
+            self._factors = np.clip(self._factors * ratios, *_FACTOR_RANGE)
+            self._drawn = self._drawn * ratios
 
     def cells(self) -> DataFrame:
-        raked = self._cells.select(["cell", "count"]).append_column("factor", [self._factors])
-        return self._spark.createDataFrame(raked)
+        """Each `cell` with its `count` and its `probability` under the present factors."""
+        task = partial(_cell_probabilities, self._strata, self._factors)
+        cells = self._rows.mapInArrow(task, "cell long, count long, probability double")
+        # The last digits would depend on the order in which partitions were summed.
+        return cells.withColumn("probability", F.bround("probability", 10))
 
+    def _marginal(self, levels: np.ndarray) -> np.ndarray:
+        return np.bincount(levels, self._drawn, len(self._quotas))
 
-class _SparkRaking:
-    """Raking of any number of cells."""
 
-    def __init__(self, cells: DataFrame, quotas: DataFrame):
-        self._cells = cells.select("cell", "count", "tokens", "levels", F.lit(1.0).alias("factor"))
-        self._quotas = quotas
-
-    def scale_to(self, column: int) -> float:
-        """Scale the cells to one column's quotas. Gives the tokens by which those were missed."""
-        cells = self._cells.withColumn("level", F.col("levels")[column])
-        drawn = F.sum(F.col("tokens") * F.least("factor", F.lit(1.0))).alias("drawn")
-        least, most = map(F.lit, _FACTOR_RANGE)
-        factor = F.least(F.greatest(F.expr("factor * (quota / drawn)"), least), most)
-        with temporary_tables(cells.sparkSession) as keep:
-            marginal = written(cells.groupBy("level").agg(drawn).join(self._quotas, "level"))
-            scaled = salted_join(cells, marginal, ["level"], "cell").withColumn("factor", factor)
-            self._cells = keep(scaled.select(self._cells.columns))
-            return marginal.selectExpr("sum(abs(quota - drawn))").first()[0]
+def _scaled_rows(
+    rows: pa.RecordBatch, strata: np.ndarray, factors: np.ndarray
+) -> tuple[pa.StructArray, np.ndarray, np.ndarray]:
+    """The rows' cells, their places among the strata, and probabilities that meet each row's quota.
 
-    def cells(self) -> DataFrame:
-        return self._cells
+    What a cell can't give without exceeding one is passed on to the row's other cells.
+    """
+    cells, row = rows["cells"].flatten(), pc.list_parent_indices(rows["cells"]).to_numpy()
+    place = np.searchsorted(strata, cells.field("stratum"))
+    quotas, tokens = rows["quota"].to_numpy(), cells.field("tokens").to_numpy()
+    is_full = np.zeros(len(cells), bool)
+    while True:
+        weights = np.where(is_full, 0, factors[place])
+        left = np.maximum(quotas - np.bincount(row, tokens * is_full), quotas * np.finfo(float).eps)
+        offered = np.bincount(row, tokens * weights)
+        chances = weights * (left / np.where(offered > 0, offered, 1))[row]
+        if not (chances > 1).any():
+            return cells, place, np.where(is_full, 1, chances)
+        is_full |= chances > 1
+
+
+def _drawn_by_stratum(
+    strata: np.ndarray, factors: np.ndarray, batches: Iterator[pa.RecordBatch]
+) -> Iterator[pa.RecordBatch]:
+    for rows in batches:
+        cells, place, chances = _scaled_rows(rows, strata, factors)
+        drawn = cells.field("tokens").to_numpy() * chances
+        yield pa.record_batch({"place": place, "tokens": drawn})
+
+
+def _cell_probabilities(
+    strata: np.ndarray, factors: np.ndarray, batches: Iterator[pa.RecordBatch]
+) -> Iterator[pa.RecordBatch]:
+    for rows in batches:
+        cells, _, chances = _scaled_rows(rows, strata, factors)
+        kept = {name: cells.field(name) for name in ("cell", "count")}
+        yield pa.record_batch(kept | {"probability": chances})
