@@ -18,7 +18,7 @@ from trendmill.llm.mixing import with_mixing_profile, with_selection
 from trendmill.llm.near_duplicates import drop_near_duplicates
 from trendmill.llm.quality_rules import drop_rejected, learn_rules
 from trendmill.llm.tables import read_corpus_table
-from trendmill.session import build_session, temporary_tables
+from trendmill.session import build_session, temporary_tables, written
 
 
 def apply_quality_rules(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -61,7 +61,7 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     A null source, language or topic is a value like any other. No text without tokens is drawn, and
     repeated rows are drawn together or not at all.
     """
-    return with_selection(with_mixing_profile(docs)).where("selected").drop("selected")
+    return with_selection(written(with_mixing_profile(docs))).where("selected").drop("selected")
 
 
 STAGES = [
