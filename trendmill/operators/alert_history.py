@@ -4,6 +4,9 @@ Recomputing a whole history for every load day would multiply it by their number
 replays one symbol's load days in turn, which no window function can, and cuts out for each the
 stretch of closes that its changes reach. The usual operators then find the signals before and
 after.
+
+Nor is the whole history needed. An outline of each month says which of its bars have a close, and
+when the last of them came. That is enough to tell where the replay of some load days has to begin.
 """
 
 import numpy as np
@@ -12,7 +15,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from trendmill.arguments import DEFAULT_TREND, TrendSettings
+from trendmill.functions.columns import with_sql
 from trendmill.functions.numbers import from_cents, to_cents
+from trendmill.functions.series import series_sql
 from trendmill.operators.corrections import as_alert_events, signal_changes
 from trendmill.operators.deliveries import DELIVERY_ORDER, has_key
 from trendmill.operators.keyed import INSERTED, UPDATED, first_row
@@ -37,19 +42,70 @@ def daily_deliveries(updates: DataFrame) -> DataFrame:
     return first_row(dated, [*BAR_KEY, "load_day"], [F.desc(name) for name in DELIVERY_ORDER])
 
 
+def versioned_bars(closes: DataFrame) -> DataFrame:
+    """One row per bar, whose `versions` are its last close of each load day, oldest first.
+
+    The closes are `daily_deliveries` and earlier versions, so the calendar bounds their number. One
+    without a load day was there from the start.
+    """
+    version = F.struct("load_day", *DELIVERY_ORDER, "close_price")
+    is_last = "place + 1 = size(versions) OR NOT get(versions, place + 1).load_day <=> own.load_day"
+    return (
+        closes.groupBy(*BAR_KEY)
+        .agg(F.sort_array(F.collect_list(version)).alias("versions"))
+        .withColumn("versions", F.expr(f"filter(versions, (own, place) -> {is_last})"))
+    )
+
+
+def row_per_version(bars: DataFrame) -> DataFrame:
+    """The closes that `versioned_bars` holds."""
+    return bars.select(*BAR_KEY, F.inline("versions"))
+
+
+def month_outlines(bars: DataFrame) -> DataFrame:
+    """For whole months of `versioned_bars`, the `last_load_day` and `marks`: 1 for each close."""
+    newest = F.element_at("versions", -1)
+    mark = newest["close_price"].isNotNull().cast("int").alias("mark")
+    marks = F.sort_array(F.collect_list(F.struct("trade_date", mark)))["mark"]
+    return bars.groupBy("stock_code", F.trunc("trade_date", "month").alias("first_day")).agg(
+        F.max(newest["load_day"]).alias("last_load_day"), F.array_join(marks, "").alias("marks")
+    )
+
+
+def replay_starts(deliveries: DataFrame) -> DataFrame:
+    """For each symbol of new deliveries, the load day `since` and the bar at which they begin."""
+    firsts = F.min("load_day").alias("since"), F.min("trade_date").alias("first_change")
+    return deliveries.groupBy("stock_code").agg(*firsts)
+
+
+def months_to_replay(outlines: DataFrame, starts: DataFrame, settings: TrendSettings) -> DataFrame:
+    """The stored months that `replay_starts` need, each with its first day as `trade_date`.
+
+    They run from the first month that changes on any of the load days in question. The closes
+    before it stand still, so the marks tell how many more months its signals look back on.
+    """
+    span, look_back = _horizon(settings)
+    revised = "min(if(last_load_day >= since, first_day, NULL)) OVER (PARTITION BY stock_code)"
+    is_past = f"first_day < least(trunc(first_change, 'month'), {revised})"
+    later = f"{series_sql(order='first_day')} ROWS BETWEEN 1 FOLLOWING AND UNBOUNDED FOLLOWING"
+    nearer = f"array_join(collect_list(if(_is_past, marks, NULL)) OVER ({later}), '')"
+    return (
+        outlines.join(starts, "stock_code")
+        .transform(with_sql, {"_is_past": is_past})
+        .transform(with_sql, {"_nearer": nearer})
+        .where(F.regexp_count("_nearer", F.lit(f"1(?=1{{{span - 1}}})")) < look_back)
+        .select("stock_code", F.col("first_day").alias("trade_date"))
+    )
+
+
 def daily_alert_events(
-    history: DataFrame, deliveries: DataFrame, settings: TrendSettings = DEFAULT_TREND
+    bars: DataFrame, starts: DataFrame, settings: TrendSettings = DEFAULT_TREND
 ) -> DataFrame:
-    """The alert events of each `load_day`, from `daily_deliveries` on top of a stored history.
+    """The alert events of each `load_day` from a symbol's `replay_starts` on.
 
-    The deliveries' column `since` is their symbol's first load day whose events are wanted.
+    `bars` are `versioned_bars`: whole histories, or at least their `months_to_replay`.
     """
-    span, look_back = max(settings.span, 20), settings.lookback + BREAKOUT_ROWS
-
-    def as_numbers(bars: DataFrame, load_day: Column, is_wanted: Column) -> DataFrame:
-        cents = F.coalesce(to_cents("close_price"), F.lit(_NO_CLOSE))
-        numbers = bars.select("stock_code", F.unix_date("trade_date"), cents, load_day, is_wanted)
-        return numbers.toDF("stock_code", "day", "cents", "load_day", "is_wanted")
+    span, look_back = _horizon(settings)
 
     def price(cents: str) -> Column:
         return from_cents(f"if({cents} > {_NO_CLOSE}, {cents}, NULL)")
@@ -57,13 +113,18 @@ def daily_alert_events(
     def replay(closes: pa.Table) -> pa.Table:
         return _stretches(closes, span, look_back)
 
-    closes = as_numbers(history, F.lit(_BEFORE_ALL), F.lit(False)).union(
-        as_numbers(deliveries, F.unix_date("load_day"), F.expr("load_day >= since"))
+    versions = row_per_version(bars).join(starts, "stock_code")
+    closes = versions.select(
+        "stock_code",
+        F.unix_date("trade_date").alias("day"),
+        F.coalesce(to_cents("close_price"), F.lit(_NO_CLOSE)).alias("cents"),
+        F.coalesce(F.unix_date("load_day"), F.lit(_BEFORE_ALL)).alias("load_day"),
+        F.expr("(load_day >= since) IS TRUE AS is_wanted"),
     )
     stretches = closes.groupBy("stock_code").applyInArrow(replay, _STRETCHES)
     # Stretches are many times larger unpacked, which Spark can't know when it sizes partitions.
     corrected = (
-        stretches.repartition(shuffle_partitions(history.sparkSession), "stock_code", "load_day")
+        stretches.repartition(shuffle_partitions(bars.sparkSession), "stock_code", "load_day")
         .select("stock_code", "load_day", F.inline(F.arrays_zip("day", "old", "new")))
         .select(
             "stock_code",
@@ -78,6 +139,11 @@ def daily_alert_events(
     return events.withColumn("load_day", F.date_from_unix_date("load_day"))
 
 
+def _horizon(settings: TrendSettings) -> tuple[int, int]:
+    """The closes in the longest average used, and the averaged rows that a signal looks back on."""
+    return max(settings.span, 20), settings.lookback + BREAKOUT_ROWS
+
+
 def _stretches(closes: pa.Table, span: int, look_back: int) -> pa.Table:
     """For each wanted load day of a symbol, the days in reach with their old and new closes."""
     closes = closes.sort_by("load_day")

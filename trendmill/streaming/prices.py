@@ -6,12 +6,22 @@ only what it can change. A bar remembers its delivery, which makes a repeated ba
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType
 
 from trendmill.arguments import DEFAULT_TREND, TrendSettings
 from trendmill.functions.series import series_sql
-from trendmill.operators.alert_history import daily_alert_events, daily_deliveries
+from trendmill.operators.alert_history import (
+    daily_alert_events,
+    daily_deliveries,
+    month_outlines,
+    months_to_replay,
+    replay_starts,
+    row_per_version,
+    versioned_bars,
+)
 from trendmill.operators.corrections import WITHDRAWN, as_alert_events, signal_differences
 from trendmill.operators.deliveries import keyless_deliveries, latest_deliveries
+from trendmill.operators.keyed import upsert
 from trendmill.operators.signals import all_signals
 from trendmill.operators.trend import latest_trend
 from trendmill.plans.merges import merge_bars, revise
@@ -33,17 +43,13 @@ from trendmill.session import written
 from trendmill.sources.folders import Folder, Manifests
 from trendmill.sources.store import PriceStore
 from trendmill.sources.tables import empty_table, read_input
+from trendmill.sources.versioned import Table, Upkeep
 from trendmill.streaming.changelog import last_batch_wins
 from trendmill.streaming.job import StreamJob
 
-DAILY_DELIVERIES = schema_of(
-    stock_code=TEXT,
-    trade_date=DATE,
-    load_day=DATE,
-    loaded_at=TIMESTAMP,
-    update_id=BIGINT,
-    close_price=PRICE,
-)
+CLOSE_VERSION = schema_of(load_day=DATE, loaded_at=TIMESTAMP, update_id=BIGINT, close_price=PRICE)
+VERSIONED_BARS = schema_of(stock_code=TEXT, trade_date=DATE, versions=ArrayType(CLOSE_VERSION))
+MONTH_OUTLINES = schema_of(stock_code=TEXT, first_day=DATE, last_load_day=DATE, marks=TEXT)
 ALERT_EVENTS = schema_of(
     load_day=DATE,
     stock_code=TEXT,
@@ -197,6 +203,7 @@ class AlertEvents(StreamJob):
 
     A late delivery counts on its own load day. So the job keeps each bar's last close of every load
     day, and a batch rewrites a symbol's log from the earliest load day that it brings for it.
+    Only the first batch reads the history. Later ones open the months that those load days reach.
     """
 
     source = "price_updates"
@@ -210,21 +217,44 @@ class AlertEvents(StreamJob):
     ):
         super().__init__(spark, location)
         self.history, self.settings = pinned_history(spark, location, history), settings
-        self.deliveries = self.change_log("deliveries", DAILY_DELIVERIES, cluster_by=["stock_code"])
+        self.closes = Table(spark, f"{location}/closes", VERSIONED_BARS, BAR_KEY, monthly=True)
         self.table = self.change_log("events", ALERT_EVENTS, _last_account_of_each_day)
 
     def apply(self, batch: DataFrame, batch_no: int) -> None:
-        fresh = self.deliveries.append(daily_deliveries(batch), batch_no)
-        since = written(fresh.groupBy("stock_code").agg(F.min("load_day").alias("since")))
-        earlier = self.deliveries.earlier_entries(batch_no, since.select("stock_code"))
-        deliveries = daily_deliveries(fresh.union(earlier)).join(since, "stock_code")
-        history = self.history.join(since, "stock_code", "semi")
-        events = daily_alert_events(history, deliveries, self.settings)
-
-        # Every day that was worked out gets a row, so that one left without events loses its old.
-        days = deliveries.where("load_day >= since").select("stock_code", "load_day").distinct()
-        blanks = days.withColumn("is_deleted", F.lit(True))
-        self.table.append(events.unionByName(blanks, allowMissingColumns=True), batch_no)
+        is_first = not self.closes.exists()
+        if is_first and batch_no:
+            raise ValueError(f"{self.location} lacks its earlier closes; start at a new location")
+        fresh = written(daily_deliveries(batch))
+        starts = written(replay_starts(fresh))
+        held = self.closes.holding(starts)
+        outlines = held.read_summaries(MONTH_OUTLINES)
+        if is_first:
+            earlier = self.history.select(*BAR_KEY, "close_price")
+        else:
+            earlier = _closes_in(held, written(months_to_replay(outlines, starts, self.settings)))
+        bars = written(versioned_bars(fresh.unionByName(earlier, allowMissingColumns=True)))
+        self.table.append(self._accounts(bars, starts), batch_no)
+
+        renewed = upsert(outlines, month_outlines(bars), ["stock_code", "first_day"])
+        upkeep = Upkeep(summarise=lambda _: renewed.drop("merge_action"))
+        if not is_first:
+            held = held.covering(fresh)
+            bars = upsert(held.read(), bars.join(fresh, list(BAR_KEY), "semi"), BAR_KEY)
+        held.publish(bars, upkeep, is_upserted=True)
+
+    def _accounts(self, bars: DataFrame, starts: DataFrame) -> DataFrame:
+        """The events, and a blank for each replayed day: one left without events loses its old."""
+        replayed = row_per_version(bars).join(starts, "stock_code").where("load_day >= since")
+        blanks = replayed.selectExpr("stock_code", "load_day", "true AS is_deleted").distinct()
+        events = daily_alert_events(bars, starts, self.settings)
+        return events.unionByName(blanks, allowMissingColumns=True)
+
+
+def _closes_in(table: Table, months: DataFrame) -> DataFrame:
+    """Every version of each symbol's bars in the given months, which run to its newest."""
+    firsts = months.groupBy("stock_code").agg(F.min("trade_date").alias("read_from"))
+    bars = table.covering(months).read().join(firsts, "stock_code")
+    return row_per_version(bars.where("trade_date >= read_from"))
 
 
 def _last_account_of_each_day(entries: DataFrame) -> DataFrame:
