@@ -2,11 +2,11 @@
 
 import random
 
-import numpy as np
 import pytest
 
 from tests.llm.support import ODD_TEXTS, by_id, documents, prose, table, words
-from trendmill.llm.topics import fit_topics, with_topics
+from trendmill.llm.topics import with_topics, word_vectors
+from trendmill.session import written
 
 SUBJECT_SIZES = 400, 200, 100, 50
 
@@ -25,18 +25,24 @@ def planted(spark):
     return table(spark, rows, "doc_id long, text string, lang string, subject long")
 
 
-def test_planted_subjects_become_the_topics_of_their_language_however_rows_are_spread(planted):
-    model, spread = fit_topics(planted, topics=4), fit_topics(planted.repartition(7), topics=4)
-    assert by_id(with_topics(planted, model), "topic") == by_id(planted, "subject")
-    np.testing.assert_equal(tuple(spread), tuple(model))
+def topics_of(docs, **options):
+    saved = written(docs.withColumn("words", word_vectors(docs)))
+    return by_id(with_topics(saved, "words", **options), "topic")
+
+
+def test_planted_subjects_become_the_topics_of_their_language(planted):
+    assert topics_of(planted, topics=4) == by_id(planted, "subject")
+
+
+def test_even_arbitrary_splits_are_the_same_however_rows_are_spread(planted):
+    assert topics_of(planted.repartition(7), topics=9) == topics_of(planted, topics=9)
 
 
 def test_odd_texts_have_no_topic_and_a_long_one_is_read_to_its_end(spark):
     first, second = prose("first"), prose("second")
     docs = documents(spark, [*ODD_TEXTS, *[first] * 3, second, "." * 3_000_000 + second])
-    topics = by_id(with_topics(docs.drop("lang"), fit_topics(docs.drop("lang"))), "topic")
-    assert topics == [None] * len(ODD_TEXTS) + [0, 0, 0, 1, 1]
+    assert topics_of(docs.drop("lang")) == [None] * len(ODD_TEXTS) + [0, 0, 0, 1, 1]
 
 
-def test_a_model_of_no_texts_knows_no_topics(planted):
-    assert set(by_id(with_topics(planted, fit_topics(planted.limit(0))), "topic")) == {None}
+def test_no_texts_have_no_topics(planted):
+    assert topics_of(planted.limit(0)) == []

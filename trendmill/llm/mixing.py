@@ -25,8 +25,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import NumericType
 
 from trendmill.llm.frames import spare_name
-from trendmill.llm.tokens import read_piece_scores, with_token_counts
-from trendmill.llm.topics import fit_topics, with_topics
+from trendmill.llm.tokens import read_piece_scores, segmentation
+from trendmill.llm.topics import with_topics, word_vectors
 from trendmill.operators.skew import counted_hot_keys, salted_join
 from trendmill.session import temporary_tables, written
 
@@ -81,23 +81,26 @@ class Calibration(NamedTuple):
 
 
 def with_mixing_profile(
-    docs: DataFrame, topics: int = 8, piece_scores: Mapping[str, float] | None = None
+    docs: DataFrame,
+    topics: int = 8,
+    piece_scores: Mapping[str, float] | None = None,
+    keep_text: bool = True,
 ) -> DataFrame:
     """Add `n_tokens` and `topic` where a corpus has none. A count that isn't numeric is none.
 
     Tokens are counted under a unigram model, by default that of `read_piece_scores`, and each
     language's texts are clustered into up to `topics` topics. Null and empty texts have no tokens
-    and a null topic. Both cost a pass over the texts, so save the result before using it twice.
+    and a null topic. Clustering saves the rows, which takes far less room without `keep_text`.
     """
     kinds = {field.name.lower(): field.dataType for field in docs.schema}
-    profiled = docs
+    added, vector = {}, spare_name()
     if not isinstance(kinds.get("n_tokens"), NumericType):
-        row, count = spare_name(), spare_name()
-        packed = docs.select(F.struct("*").alias(row), "text")
-        counted = with_token_counts(packed, piece_scores or read_piece_scores())
-        unpacked = counted.select(f"{row}.*", F.col("n_tokens").alias(count))
-        profiled = unpacked.withColumn("n_tokens", F.col(count)).drop(count)
-    return profiled if "topic" in kinds else with_topics(profiled, fit_topics(docs, topics))
+        pieces = piece_scores or read_piece_scores()
+        added["n_tokens"] = segmentation(docs.sparkSession, pieces)["n_tokens"]
+    if "topic" not in kinds:
+        added[vector] = word_vectors(docs)
+    rows = docs.withColumns(added) if keep_text else docs.withColumns(added).drop("text")
+    return with_topics(written(rows), vector, topics).drop(vector) if vector in added else rows
 
 
 def calibrate(docs: DataFrame, mix: Mix) -> Calibration:

@@ -19,7 +19,6 @@ from trendmill.llm.quality_rules import learn_rules, with_verdicts
 from trendmill.llm.tables import read_corpus_table
 from trendmill.llm.tokens import read_piece_scores, with_token_counts
 from trendmill.llm.url_filter import ALLOW, BLOCK, rule_table, with_url_verdicts
-from trendmill.session import written
 
 # Plain phrases whose every place `license_scan` counts, even inside a longer statement.
 BASE_SIGNATURES = (
@@ -56,8 +55,8 @@ def token_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's chance, and whether it is drawn, in a more even mix of half the tokens."""
-    docs = with_mixing_profile(read_corpus_table(spark, data_dir, "documents"))
-    return with_selection(written(docs.select("doc_id", "source", "lang", "topic", "n_tokens")))
+    docs = with_mixing_profile(read_corpus_table(spark, data_dir, "documents"), keep_text=False)
+    return with_selection(docs.select("doc_id", "source", "lang", "topic", "n_tokens"))
 
 
 def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:

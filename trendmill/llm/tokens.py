@@ -18,7 +18,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import sentencepiece
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from trendmill.llm.arrays import list_sums, owners, run_heads, struct_array
@@ -105,15 +105,19 @@ def with_token_counts(docs: DataFrame, piece_scores: Mapping[str, float]) -> Dat
     token per byte. Texts are not normalised. Of equally good segmentations, that with the shorter
     last piece counts. Null and empty texts give zeros.
     """
-    shared = docs.sparkSession.sparkContext.broadcast(tuple(_matcher(piece_scores)))
+    return with_fields(docs, segmentation(docs.sparkSession, piece_scores))
+
+
+def segmentation(spark: SparkSession, piece_scores: Mapping[str, float]) -> Column:
+    """What `with_token_counts` adds, as one struct."""
+    shared = spark.sparkContext.broadcast(tuple(_matcher(piece_scores)))
     spaced = F.concat(F.lit(" "), F.replace("text", F.lit(_SPACE_MARK), F.lit(" ")))
-    counts = over_shards(
+    return over_shards(
         lambda texts: _count_shard(texts, _Matcher(*shared.value)),
         "n_pretokens long, n_tokens long, log_probability double",
         F.when(F.col("text") != "", spaced),
         shard_bytes=_SHARD_BYTES,
     )
-    return with_fields(docs, counts)
 
 
 def _matcher(piece_scores: Mapping[str, float]) -> _Matcher:

@@ -11,7 +11,6 @@ numbers of buckets. Languages in one bucket share their centres.
 
 from collections.abc import Iterator
 from functools import partial
-from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -26,7 +25,6 @@ from trendmill.llm.words import (
     text_bytes,
     word_frequencies,
 )
-from trendmill.session import temporary_tables, written
 
 _WORD_BUCKETS = 1 << 18
 _LANGUAGE_BUCKETS = 512
@@ -43,54 +41,44 @@ _SEED_PASSES = 5
 Centres = dict[int, np.ndarray]
 
 
-class TopicModel(NamedTuple):
-    """The weight of each bucket of words, and the centres of each bucket of languages."""
+def word_vectors(docs: DataFrame) -> Column:
+    """The vector of each whole `text`, after one pass that counts the words of all these documents.
 
-    rarities: np.ndarray
-    centres: Centres
-
-
-def fit_topics(docs: DataFrame, topics: int = 8, passes: int = 4) -> TopicModel:
-    """Find up to `topics` topics for each `lang`, or for the whole corpus if it has no such column.
-
-    The texts are read twice, and their vectors once per pass. Every row counts, repeated or not. A
-    language with few different texts gets fewer topics, and an empty table gives none.
+    It is null for a text none of whose words stands in two rows, such as a null or empty one.
     """
-    if topics < 1 or passes < 1:
-        raise ValueError("topics and passes must be positive")
-    rarities = _rarities(docs)
-    shared = docs.sparkSession.sparkContext.broadcast(rarities)
+    rarities = docs.sparkSession.sparkContext.broadcast(_rarities(docs))
 
     def packed(texts: pa.Array) -> pa.Array:
-        vectors = _vectors(texts, shared.value).astype(np.int8)
+        vectors = _vectors(texts, rarities.value).astype(np.int8)
         return pa.array([row.tobytes() for row in vectors], pa.binary(), mask=~vectors.any(axis=1))
 
-    with temporary_tables(docs.sparkSession):
-        vector = over_shards(packed, "binary", "text").alias("vector")
-        vectors = written(docs.select(_language(docs), vector).dropna())
-        centres = _first_centres(vectors, topics)
-        for _ in range(passes):
-            centres = _moved(vectors, centres)
-    return TopicModel(rarities, centres)
+    return over_shards(packed, "binary", "text")
 
 
-def with_topics(docs: DataFrame, model: TopicModel) -> DataFrame:
-    """Set `topic` to the nearest centre of each whole text; of equally near ones, the larger topic.
+def with_topics(docs: DataFrame, vector: str, topics: int = 8, passes: int = 4) -> DataFrame:
+    """Set `topic` from a column of `word_vectors`, which should be saved: every pass reads it.
 
-    It is null for a language that the model has not seen, and for a text none of whose words stood
-    in two texts, such as a null or empty one. A null language is a language like any other.
+    Each `lang`, null included, gets up to `topics` topics, and fewer if it has few different texts.
+    Without that column, the corpus is one language. Repeated rows each count. Of equally near
+    centres, the larger topic's wins. A null vector gives a null topic.
     """
-    shared = docs.sparkSession.sparkContext.broadcast(tuple(model))
-
-    def nearest(texts: pa.Array, languages: pa.Array) -> pa.Array:
-        rarities, centres = shared.value
-        vectors, topic = _vectors(texts, rarities), np.full(len(texts), -1)
-        for language, rows in _rows_by_value(languages):
-            if language in centres:
-                topic[rows] = (vectors[rows] @ centres[language].T).argmax(axis=1)
-        return pa.array(topic, mask=(topic < 0) | ~vectors.any(axis=1))
-
-    return docs.withColumn("topic", over_shards(nearest, "long", "text", _language(docs)))
+    if topics < 1 or passes < 1:
+        raise ValueError("topics and passes must be positive")
+    known = docs.select(_language(docs), F.col(vector).alias("vector")).dropna()
+    centres = _first_centres(known, topics)
+    for _ in range(passes):
+        centres = _moved(known, centres)
+
+    @F.arrow_udf("long")
+    def nearest(packed: pa.Array, languages: pa.Array) -> pa.Array:
+        is_known = packed.is_valid().to_numpy(zero_copy_only=False)
+        vectors, places = _unpacked(packed.drop_null()), np.flatnonzero(is_known)
+        topic = np.zeros(len(packed), np.int64)
+        for language, rows in _rows_by_value(languages.take(places)):
+            topic[places[rows]] = (vectors[rows] @ centres[language].T).argmax(axis=1)
+        return pa.array(topic, mask=~is_known)
+
+    return docs.withColumn("topic", nearest(vector, _language(docs)))
 
 
 def _language(docs: DataFrame) -> Column:
