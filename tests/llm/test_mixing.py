@@ -119,3 +119,19 @@ def test_a_profile_counts_the_model_s_tokens_and_tokenless_texts_are_never_drawn
     assert by_id(profiled, "n_tokens") == [5, 2, 6, 0, 0]
     assert by_id(profiled, "n_pretokens") == ["own"] * 5
     assert by_id(with_selection(profiled, Mix(token_share=1)), "selected") == [1, 1, 1, 0, 0]
+
+
+def test_odd_rows_without_a_topic_keep_their_own_columns(spark):
+    own = ["language", "vector", "stratum", "others", "level", "cells"]
+    # Made-up corruption: bytes that are not UTF-8.
+    texts = "(1, 'a b', 'en'), (1, 'a b', 'en'), (2, string(X'61FF20C3'), NULL), (NULL, NULL, NULL)"
+    docs = spark.sql(f"SELECT *, lang AS source FROM VALUES {texts} AS docs(doc_id, text, lang)")
+    docs = docs.selectExpr("*", *(f"'own' AS {name}" for name in own))
+    rows = with_selection(with_mixing_profile(docs), Mix(token_share=1)).collect()
+    assert Counter((row.doc_id, row.selected) for row in rows) == {
+        (1, True): 2,
+        (2, True): 1,
+        (None, False): 1,
+    }
+    assert {row[name] for row in rows for name in own} == {"own"}
+    assert with_selection(with_mixing_profile(docs.limit(0))).isEmpty()
