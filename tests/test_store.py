@@ -15,6 +15,7 @@ from trendmill.plans.merges import merge_bars, publish_history
 from trendmill.plans.migration import migrate
 from trendmill.plans.upserts import fill_table
 from trendmill.schemas import BAR_KEY, DAILY_PRICE, STORED_PRICES
+from trendmill.sources import catalog
 from trendmill.sources.clustered import attach_clustered, read_symbol, write_clustered
 from trendmill.sources.jdbc import read_jdbc, upsert_jdbc, write_jdbc
 from trendmill.sources.legacy import CONSTITUENT_NAMES, EXPORTED_NAMES, PRICE_NAMES
@@ -63,6 +64,7 @@ def test_a_failed_write_leaves_the_previous_table(spark, store, spoil):
     with pytest.raises(PySparkException):
         store.prices.publish(spoil(bars(spark, A=[2])))
     assert closes(store) == [("A", 1)]
+    assert spark.sql("SHOW TABLES LIKE 'trendmill_draft_*'").isEmpty()
 
     store.prices.publish(bars(spark, A=[3]))
     assert closes(store) == [("A", 3)]
@@ -108,6 +110,16 @@ def test_a_bucketed_table_rewrites_only_the_buckets_that_a_merge_touches(spark,
     assert closes(store) == []
 
 
+def test_an_input_that_outgrows_the_buckets_spreads_each_part_over_tasks(spark, store, monkeypatch):
+    monkeypatch.setattr(catalog, "BUCKET_BYTES", 16)
+    history = bars(spark, **{code: [1] for code in "ABCDEFGHIJKL"})
+    PriceStore(spark, store.location, buckets=2).prices.publish(history)
+    assert len(store.prices.read().inputFiles()) > len(store.prices.manifest().parts) == 2
+    assert closes(store) == [(code, 1) for code in "ABCDEFGHIJKL"]
+    attached = store.prices.attach(f"prices_{uuid.uuid4().hex}")
+    assert tuples(attached.where("stock_code = 'C'"), "stock_code") == [("C",)]
+
+
 def test_a_lookup_opens_only_its_symbols_bucket(spark, tmp_path):
     history = bars(spark, **{code: range(1, 41) for code in "ABCDEFGH"})
     publish_history(PriceStore(spark, str(tmp_path), buckets=4).prices, history)

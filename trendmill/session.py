@@ -19,6 +19,8 @@ SETTINGS = {
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     # One merge generates more classes than the hundred that Spark would keep.
     "spark.sql.codegen.cache.maxEntries": "2000",
+    # A shuffled megabyte holds some 70,000 closes: too much work to leave cores idle for.
+    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "256k",
     "spark.sql.ui.explainMode": "simple",
 }
 

@@ -6,7 +6,7 @@ All tables here are external, so dropping one removes no file.
 import uuid
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 # A new table gets a bucket for about this much input, in a power of two within these bounds.
@@ -24,21 +24,34 @@ def quoted(text: str) -> str:
     return "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"
 
 
-def fitting_buckets(rows: DataFrame) -> int:
+def fitting_buckets(rows: DataFrame, at_least: int = MIN_BUCKETS) -> int:
     """The number of buckets for a table that starts with these rows, by the size of their input."""
     inputs = rows._jdf.queryExecution().analyzed().collectLeaves()
     sizes = (inputs.apply(number).stats().sizeInBytes() for number in range(inputs.size()))
     wanted = sum(size for size in sizes if size < _UNKNOWN_SIZE) // BUCKET_BYTES
-    return min(max(1 << wanted.bit_length(), MIN_BUCKETS), MAX_BUCKETS)
+    return min(max(1 << wanted.bit_length(), at_least), MAX_BUCKETS)
 
 
-def save_bucketed(
-    spark: SparkSession, writer: DataFrameWriter, path: str, key: Sequence[str], buckets: int
-) -> None:
-    """Write sorted files that are named for their bucket, which Spark does only for a table."""
-    draft = f"trendmill_draft_{uuid.uuid4().hex}"
-    writer.bucketBy(buckets, key[0]).sortBy(*key).saveAsTable(draft, format="parquet", path=path)
-    spark.sql(f"DROP TABLE {draft}")
+def save_bucketed(rows: DataFrame, path: str, key: Sequence[str], buckets: int) -> None:
+    """Write sorted files that are named for their bucket, which Spark does only for a table.
+
+    The rows end in `month` and `bucket`. They are inserted into an empty table, because after
+    `saveAsTable` Spark would list all the new folders twice.
+    """
+    spark, draft = rows.sparkSession, f"trendmill_draft_{uuid.uuid4().hex}"
+    spark.sql(_creation(draft, rows.schema.toNullable().toDDL(), key, buckets, path))
+    try:
+        rows.write.insertInto(draft)
+    finally:
+        spark.sql(f"DROP TABLE {draft}")
+
+
+def _creation(name: str, columns: str, key: Sequence[str], buckets: int, location: str) -> str:
+    return f"""
+        CREATE TABLE {name} ({columns}) USING parquet
+        PARTITIONED BY (month, bucket)
+        CLUSTERED BY ({key[0]}) SORTED BY ({", ".join(key)}) INTO {buckets} BUCKETS
+        LOCATION {quoted(location)} COMMENT {quoted(_DESCRIPTION)}"""
 
 
 def define_table(
@@ -60,11 +73,7 @@ def define_table(
         if (present.tableType, present.description) != ("EXTERNAL", _DESCRIPTION):
             raise ValueError(f"the name {name} is taken by another table or view")
     draft = f"{name}_{uuid.uuid4().hex}"
-    spark.sql(f"""
-        CREATE TABLE {draft} ({schema.toDDL()}, month INT, bucket INT) USING parquet
-        PARTITIONED BY (month, bucket)
-        CLUSTERED BY ({key[0]}) SORTED BY ({", ".join(key)}) INTO {buckets} BUCKETS
-        LOCATION {quoted(location)} COMMENT {quoted(_DESCRIPTION)}""")
+    spark.sql(_creation(draft, f"{schema.toDDL()}, month INT, bucket INT", key, buckets, location))
     partitions = " ".join(
         f"PARTITION (month = {month}, bucket = {bucket}) LOCATION {quoted(folder)}"
         for (month, bucket), folder in folders.items()

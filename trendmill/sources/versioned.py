@@ -3,6 +3,7 @@
 from collections import Counter
 from collections.abc import Callable, Collection, Mapping, Sequence
 from dataclasses import asdict, dataclass, field, replace
+from functools import cache
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
@@ -80,7 +81,7 @@ class Publication(NamedTuple):
 
     @property
     def rows(self) -> DataFrame:
-        """The rows as stored. Their files are listed only now."""
+        """The rows as stored. Their files are listed on first use."""
         return self.read_back()
 
 
@@ -216,7 +217,7 @@ class Table:
         if not {part[:2] for part in kept}.isdisjoint(part[:2] for part in written):
             raise ValueError("some rows belong to parts that the table was not narrowed to")
         done = Publication(
-            lambda: self._scan([folder], schema), {name: figures[name] for name in tallies}
+            cache(lambda: self._scan([folder], schema)), {name: figures[name] for name in tallies}
         )
 
         summaries = previous.summaries
@@ -268,17 +269,20 @@ class Table:
         define_table(self.spark, name, self.schema, self.key, buckets, home, folders)
 
     def _write(self, rows: DataFrame, folder: str, buckets: int, tallies: Mapping) -> dict:
-        """Write rows into their parts, in the order of the key. Gives the figures taken."""
+        """Write rows into their parts, in the order of the key. Gives the figures taken.
+
+        Where the input has outgrown the buckets, several tasks share the symbols of each part.
+        """
         place = self._place(buckets)
         path = Folder(self.spark, f"{self.location}/{folder}").address()
         rows = rows.withColumns(place)
-        if buckets > 1:
-            rows = rows.repartition(shuffle_partitions(self.spark), *place)
-        elif self.monthly:
-            rows = rows.hint("rebalance", *place)
+        if self.monthly:
+            files_per_part = fitting_buckets(rows, at_least=1) // buckets or 1
+            file = F.pmod(F.xxhash64(self.key[0]), files_per_part)
+            rows = rows.repartition(shuffle_partitions(self.spark), *place, file)
         rows, seen = _observed(rows, tallies)
         if self.monthly:
-            save_bucketed(self.spark, rows.write.partitionBy(*place), path, self.key, buckets)
+            save_bucketed(rows, path, self.key, buckets)
         else:
             rows.sortWithinPartitions(*place, *self.key).write.partitionBy(*place).parquet(path)
         return seen.get
