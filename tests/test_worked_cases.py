@@ -10,6 +10,7 @@ from pytest import approx
 from tests.support import bar_rows, body, day, feed_row, price, response, tuples, write_parquet
 from trendmill.labels import BREAKOUT_BUY, DOWN, FALSE_BREAK_BUY, FLAT, UP
 from trendmill.queries import catalog
+from trendmill.queries.defaults import LOOKUP_CODE
 from trendmill.sources.tables import INPUT_SCHEMAS
 
 # Day     0-19  20  21  22  23  24  25   26  27   28   29   30  31
@@ -237,6 +238,48 @@ def test_the_id_decides_between_deliveries_of_one_moment_and_nulls_stand(run):
     assert found[:3] == [(day(0), 1, 6, FLAT), (day(1), 8, None, FLAT), (day(2), None, 100, FLAT)]
 
 
+def test_a_lookup_counts_from_the_newest_row_and_shows_both_kinds_of_signal(run):
+    history = HISTORY + [row | {"stock_code": LOOKUP_CODE} for row in HISTORY]
+    columns = "recency trade_date ma5 ma20 breakout_signal false_break_signal tolerance_days"
+    rows = run("symbol_lookup", columns, daily_price=history)
+    assert rows[:7] == [
+        (1, day(31), 96, 94, None, None, None),
+        (2, day(30), 108, 96, None, None, None),
+        (3, day(29), 104, 96, None, FALSE_BREAK_BUY, 1),
+        (4, day(28), 96, 95, None, None, None),
+        (5, day(27), 88, 94, None, None, None),
+        (6, day(26), 88, 95, BREAKOUT_BUY, None, None),
+        (7, day(25), 80, 94, None, None, None),
+    ]
+    assert [row[4:] for row in rows[7:]] == [(None, None, None)] * 25
+
+
+def test_in_a_shared_store_the_oldest_batch_and_load_undo_nothing_when_resent(run):
+    batches = [(1, 1, "20"), (1, 2, "20"), (1, 3, "20"), (1, 5, "20"), (2, 1, "21")]
+    staged = [
+        {"row_id": row, "batch_id": batch, "stock_code": "A"}
+        | {"trade_date": str(day(number)), "close_price": close}
+        for row, (batch, number, close) in enumerate(batches)
+    ]
+    first_load = body(*(feed_row(f"113/01/0{number}", "30.00") for number in (3, 4, 5)))
+    second_load = body(feed_row("113/01/03", "31.00"))
+    assert run(
+        "run_shared_store",
+        "trade_date origin origin_id close_price ma5",
+        daily_price=bar_rows("A", [10] * 5),
+        staged_bars=staged,
+        raw_payload=[response(1, first_load), response(2, second_load, load_id=2)],
+        price_updates=[update(7, 3, 40), update(6, 3, 43, hours=1)],
+    ) == [
+        (day(0), "initial", None, 10, None),
+        (day(1), "batch", 2, 21, None),
+        (day(2), "load", 2, 31, None),
+        (day(3), "update", 6, 43, None),
+        (day(4), "load", 1, 30, 27),
+        (day(5), "batch", 1, 20, 29),
+    ]
+
+
 def test_repeats_count_towards_heavy_senders(run):
     copies = {"A": 2996, "B": 3, "C": 1, None: 50}
     feed = [update(0, 0, 1, code=code) for code, count in copies.items() for _ in range(count)]
