@@ -32,6 +32,8 @@ def test_a_default_store_skips_other_symbols_and_detects_without_a_shuffle(store
         assert store.spark.sql("SELECT * FROM live_prices WHERE stock_code = 'A'").count() == 9
         assert store.spark.sql("SELECT * FROM calculate_trend('A', 'MA5', 2, 1)").count() == 5
         assert store.spark.sql("SELECT * FROM breakout_signals('A')").count() == 0
+    # Spark has cached the sizes that the files had while they were damaged.
+    store.spark.catalog.refreshTable("live_prices")
     assert "Exchange" not in physical_plan(breakout_signals(store.spark.table("live_prices")))
 
 
