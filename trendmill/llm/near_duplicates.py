@@ -15,18 +15,16 @@ however large the bucket is, yet no row is ever made for a pair:
    take more than linear time: when a huge group has very many texts just short of the threshold.
 """
 
-from collections.abc import Iterator
-
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import xxhash
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from trendmill.llm.arrays import bounds_of, list_array, owners, scrambled, struct_array
-from trendmill.llm.frames import join_groups, over_shards, readable, shard_slices, spare_name
+from trendmill.llm.frames import join_groups, over_shards, readable, spare_name
 from trendmill.llm.order_minhash import (
-    SLACK,
     Similarity,
     is_seeded,
     merge_classes,
@@ -44,6 +42,9 @@ _USUAL_TEXTS = 4
 # Followers need only meet their leader, so their blocks hold at most about this many texts.
 _FOLLOWER_TEXTS = 128
 
+# The k-mers of at most about this many texts are tallied together.
+_PACK_TEXTS = 128
+
 
 def with_duplicate_classes(
     docs: DataFrame, similarity: Similarity = Similarity(), block_texts: int = BLOCK_TEXTS
@@ -190,7 +191,7 @@ def _merged_labels(
     contested = written(_contested(_memberships(written(candidates.join(labelled, "doc")))))
     if contested.isEmpty():
         return moved
-    hopeful = written(_hopeful(contested, texts, similarity))
+    hopeful = written(_hopeful(contested, texts, similarity, block_texts))
     if hopeful.isEmpty():
         return moved
     seats = _seats_across_classes(written(_by_unusual_kmers(hopeful, similarity)))
@@ -258,43 +259,72 @@ def _contested(members: DataFrame) -> DataFrame:
     return opened.select("doc", "anchor", "label", "block", "load", "centrality").distinct()
 
 
-def _hopeful(contested: DataFrame, texts: DataFrame, similarity: Similarity) -> DataFrame:
+def _hopeful(
+    contested: DataFrame, texts: DataFrame, similarity: Similarity, block_texts: int
+) -> DataFrame:
     """The contested texts that the k-mers of their anchor's other classes together could seed.
 
     `shared` lists those k-mers by `place`, each with a `roster`: a hash of the texts that hold it.
+    An anchor's texts are dealt into packs, and a k-mer makes one row for each pack that has it. So
+    what a large group has in common is counted and looked up by the pack, not by the text.
     """
 
-    def list_kmers(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for shard in (batch[at] for batch in batches for at in shard_slices(batch["text"])):
-            kmers = word_kmers(shard["text"], similarity.kmer_words)
-            text = owners(kmers.bounds)
-            keys = kmers.labelled ^ scrambled(shard["anchor"].to_numpy())[text]
-            yield pa.record_batch(
-                {
-                    "kmer": keys.view(np.int64),
-                    "label": shard["label"].take(text),
-                    "seat": shard["seat"].take(text),
-                    "length": np.diff(kmers.bounds)[text],
-                    "place": np.arange(len(text)) - kmers.bounds[text],
-                }
-            )
-
-    members = contested.join(texts.hint("merge"), "doc")
-    members = written(members.withColumn("seat", F.monotonically_increasing_id()))
-    schema = "kmer long, label long, seat long, length long, place long"
-    held = written(members.select("seat", "anchor", "label", "text").mapInArrow(list_kmers, schema))
-    roster = F.when(F.min("label") != F.max("label"), F.bit_xor(F.xxhash64("seat")))
+    def kmers_of(pack: pa.Table) -> tuple[np.ndarray, np.ndarray]:
+        kmers = word_kmers(pack["text"].combine_chunks(), similarity.kmer_words)
+        keys = kmers.labelled ^ scrambled(pack["anchor"].to_numpy())[owners(kmers.bounds)]
+        return keys.view(np.int64), kmers.bounds
+
+    def tally(pack: pa.Table) -> pa.Table:
+        keys, bounds = kmers_of(pack)
+        order = np.argsort(keys)
+        distinct, starts = np.unique(keys[order], return_index=True)
+        text = owners(bounds)[order]
+        labels, marks = (pack[name].to_numpy()[text] for name in ("label", "mark"))
+        return pa.table(
+            {
+                "kmer": distinct,
+                "pack": pack["pack"].take(text[starts]),
+                "low": np.minimum.reduceat(labels, starts),
+                "high": np.maximum.reduceat(labels, starts),
+                "marks": np.bitwise_xor.reduceat(marks, starts),
+            }
+        )
+
+    def look_up(pack: pa.Table, found: pa.Table) -> pa.Table:
+        keys, bounds = kmers_of(pack)
+        rows = pc.index_in(keys, found["kmer"].combine_chunks()).fill_null(-1).to_numpy()
+        flags = np.split(rows >= 0, bounds[1:-1])
+        places = [np.flatnonzero(own) for own in flags]
+        rosters = found["roster"].to_numpy()[rows[rows >= 0]]
+        entries = struct_array(place=np.concatenate(places), roster=rosters)
+        shared = list_array(entries, bounds_of(list(map(len, places))))
+        listed = pa.table({"seat": pack["seat"], "shared": shared})
+        return listed.filter([bool(is_seeded(own, similarity)) for own in flags])
+
+    anchors = contested.groupBy("anchor").agg(
+        F.ceil(F.sum("load") * max(block_texts / _PACK_TEXTS, 1)).alias("packs"),
+        F.count("*").alias("count"),
+    )
+    members = written(
+        join_groups(contested, written(anchors), "anchor", "doc")
+        .withColumn("pack", F.xxhash64("anchor", _part("packs")))
+        .drop("packs", "count")
+        .join(texts.hint("merge"), "doc")
+        .withColumn("seat", F.monotonically_increasing_id())
+    )
+    marked = members.select("pack", "anchor", "label", "text", F.xxhash64("seat").alias("mark"))
+    schema = "kmer long, pack long, low long, high long, marks long"
+    held = written(marked.groupBy("pack").applyInArrow(tally, schema))
+    roster = F.when(F.min("low") != F.max("high"), F.bit_xor("marks"))
     holders = held.groupBy("kmer").agg(roster.alias("roster"), F.count("*").alias("count"))
-    width = similarity.kmer_words
-    new_words = f"(own, n) -> least(own.place - get(shared, n - 1).place, {width})"
-    covered = f"aggregate(transform(shared, {new_words}), 0L, (total, words) -> total + words)"
+    found = join_groups(held.select("kmer", "pack"), written(holders.dropna()), "kmer", "pack")
     seeded = (
-        join_groups(held, written(holders.dropna()), "kmer", "seat")
-        .groupBy("seat", "length")
-        .agg(F.sort_array(F.collect_list(F.struct("place", "roster"))).alias("shared"))
-        .where(F.expr(covered) + SLACK >= similarity.threshold * (F.col("length") + width - 1))
+        members.select("pack", "anchor", "seat", "text")
+        .groupBy("pack")
+        .cogroup(found.select("pack", "kmer", "roster").groupBy("pack"))
+        .applyInArrow(look_up, "seat long, shared array<struct<place: long, roster: long>>")
     )
-    return members.join(seeded.hint("merge"), "seat")
+    return members.drop("pack").join(seeded.hint("merge"), "seat")
 
 
 def _by_unusual_kmers(hopeful: DataFrame, similarity: Similarity) -> DataFrame:
