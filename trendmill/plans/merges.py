@@ -5,6 +5,8 @@ in or after its symbol's newest month is worked out from that state and that mon
 one reads its own symbol's months, from as far back as its averages and trend reach. Only the parts
 in which a row comes out different are rewritten. A table that was adopted or filled as it is, or
 that gets new settings for the whole market, is recomputed whole once.
+
+The rows of a merge are shuffled once, by symbol, and stay so dealt until their parts are written.
 """
 
 import logging
@@ -18,7 +20,7 @@ from pyspark.sql import functions as F
 from trendmill.arguments import TrendSettings
 from trendmill.functions.series import by_date, so_far, whole
 from trendmill.operators.averages import with_continued_averages, with_moving_averages
-from trendmill.operators.keyed import INSERTED, KEPT, UPDATED, upsert
+from trendmill.operators.keyed import INSERTED, KEPT, UPDATED, null_key_checked, upsert
 from trendmill.operators.signals import BREAKOUT_ROWS
 from trendmill.operators.symbol_states import advanced, rewound, settings_in_force, with_choices
 from trendmill.operators.trend import with_own_trend
@@ -32,6 +34,7 @@ from trendmill.schemas import (
     SYMBOL_STATES,
 )
 from trendmill.session import temporary_tables, written
+from trendmill.sources.catalog import written_by
 from trendmill.sources.tables import conform, empty_table
 from trendmill.sources.versioned import Publication, Table, Upkeep
 
@@ -45,6 +48,12 @@ SENIORITY = ("loaded_at", "update_id", "load_id", "batch_id", "row_id DESC")
 _MAINTAINED = "averages and states"
 _MARKET_TREND = "market_trend"
 
+# The months at which a merge opens each symbol are broadcast for up to this many symbols.
+BROADCAST_SYMBOLS = 500_000
+
+# About how many rows of context and of its newest month a symbol brings into a merge.
+_ROWS_PER_OPENING = 40
+
 
 def is_maintained(table: Table) -> bool:
     """Whether the table has rows, with averages and states that merges can build on."""
@@ -130,8 +139,8 @@ class Revision:
 
     `rows` are stored prices as they will be, with their `merge_action` and the `former` row as a
     struct. They are the whole table, or else stretches that run to the end of a symbol's history.
-    Rows with `is_context` are there only to be looked back on. In those, and in a whole table,
-    which is rewritten without comparing rows, `former` has only the key, close and indicators.
+    Rows with `is_context` are there only to be looked back on. `former` has only the key, close and
+    indicators.
     """
 
     rows: DataFrame
@@ -172,7 +181,9 @@ def renew_labels(table: Table, labelling: Labelling = Labelling()) -> None:
 def publish_history(table: Table, bars: DataFrame, settings: TrendSettings | None = None) -> None:
     """Make the bars the whole table, with averages, and with trends if `settings` are given."""
     labelling = Labelling(settings is not None, settings)
-    table.publish(*_recomputed(table, conform(bars, table.schema, table.optional), labelling))
+    bars, tasks = conform(bars, table.schema, table.optional), table.tasks_to_fill(bars)
+    dealt = bars.repartition(tasks, "stock_code") if tasks else bars
+    table.publish(*_recomputed(table, dealt, labelling), tasks=tasks)
 
 
 def _revision(table: Table, bars: DataFrame, labelling: Labelling, reused: bool) -> Revision:
@@ -226,11 +237,30 @@ def _partial_revision(table: Table, bars: DataFrame, labelling: Labelling) -> Re
         .transform(rewound)
     )
 
-    columns, seen = STORED_PRICES.names, Observation()
-    differs = ~F.struct(*columns).eqNullSafe(F.col("former"))
+    bounds, symbols = openings.select("stock_code", "changed_month", "read_from"), openings.count()
+    bounds = F.broadcast(bounds) if symbols <= BROADCAST_SYMBOLS else bounds
+    months = openings.withColumn("trade_date", F.explode("read_months"))
+    onward, past = (held.covering(months.where(wanted)) for wanted in (_is_onward(), ~_is_onward()))
+    least_rows = max(sent.count(), symbols * _ROWS_PER_OPENING)
+    tasks = max(parts.tasks_to_rewrite(least_rows) for parts in (onward, past))
+
+    columns, seen, differs = STORED_PRICES.names, Observation(), F.col("differs")
     counts = _action_counts() | {"changed": F.count_if(differs)}
-    stretches = _stretches(_stored_rows(held, openings), sent, openings, labelling.renews)
-    stretches = written(stretches.observe(seen, *(counts[name].alias(name) for name in counts)))
+    figures = ["stock_code", *(name for name in INDICATORS.names if name != "trend")]
+    now, before = (F.struct(*(f"{of}{name}" for name in figures)) for of in ("", "former."))
+    has_moved, former = F.col("has_moved"), F.col("former")
+    inputs = _stored_rows(onward, past, bounds), sent, openings
+    stretches = (
+        _stretches(*(rows.repartition(tasks, "stock_code") for rows in inputs), labelling.renews)
+        .withColumn("differs", ~F.struct(*columns).eqNullSafe(former))
+        # Figures that stay as they were are saved only once.
+        .withColumns({"has_moved": ~now.eqNullSafe(before), "former_trend": former["trend"]})
+        .withColumn("former", F.when(has_moved & former.isNotNull(), before))
+        .observe(seen, *(counts[name].alias(name) for name in counts))
+        .transform(written_by, "stock_code", tasks)
+        .withColumn("former", F.when(has_moved, former).otherwise(now))
+        .withColumn("former", former.withField("trend", F.col("former_trend")))
+    )
 
     def summarise(_: Publication) -> DataFrame:
         no_day = F.lit(None).cast("date")
@@ -239,9 +269,11 @@ def _partial_revision(table: Table, bars: DataFrame, labelling: Labelling) -> Re
         return untouched.unionByName(advanced(earlier, stretches))
 
     def write(tag: str) -> Merge:
-        changed = stretches.where(differs).select(*columns)
-        parts, upkeep = held.covering(changed), Upkeep([_MAINTAINED], {}, summarise)
-        parts.publish(upsert(parts.read(), changed, BAR_KEY), upkeep, tag, is_upserted=True)
+        parts = held.covering(null_key_checked(stretches.where(differs), BAR_KEY))
+        others = parts.read().join(bounds, "stock_code", "left").where(~_is_onward())
+        revised = parts.within(stretches.where(_is_onward())).select(*columns)
+        rows = revised.unionByName(others.select(*columns).repartition(tasks, "stock_code"))
+        parts.publish(rows, Upkeep([_MAINTAINED], {}, summarise), tag, tasks=tasks)
         manifest, updated, inserted = table.manifest(), seen.get[UPDATED], seen.get[INSERTED]
 
         def read_back() -> DataFrame:
@@ -256,18 +288,21 @@ def _partial_revision(table: Table, bars: DataFrame, labelling: Labelling) -> Re
     return Revision(rows, is_whole=False, changes_rows=seen.get["changed"] > 0, write=write)
 
 
-def _stored_rows(table: Table, openings: DataFrame) -> DataFrame:
+def _is_onward() -> Column:
+    """Whether a row is in or after its symbol's `changed_month`, where stretches hold it whole."""
+    return F.expr("(trade_date >= changed_month) IS TRUE")
+
+
+def _stored_rows(onward: Table, past: Table, bounds: DataFrame) -> DataFrame:
     """Each symbol's rows from its `changed_month` on, and the indicators from `read_from` on."""
-    is_onward = F.col("trade_date") >= F.col("changed_month")
-    bounds = openings.select("stock_code", "changed_month", "read_from")
-    months = openings.withColumn("trade_date", F.explode("read_months"))
 
-    def read(wanted: Column) -> DataFrame:
-        rows = table.covering(months.where(wanted)).read().join(bounds, "stock_code")
+    def read(parts: Table, wanted: Column) -> DataFrame:
+        rows = parts.read().join(bounds, "stock_code")
         return rows.where(wanted & (F.col("trade_date") >= F.col("read_from")))
 
-    past = read(~is_onward).select("stock_code", *INDICATORS.names)
-    return read(is_onward).select(*STORED_PRICES.names).unionByName(past, allowMissingColumns=True)
+    indicators = read(past, ~_is_onward()).select("stock_code", *INDICATORS.names)
+    rows = read(onward, _is_onward()).select(*STORED_PRICES.names)
+    return rows.unionByName(indicators, allowMissingColumns=True)
 
 
 def _stretches(stored: DataFrame, bars: DataFrame, openings: DataFrame, renews: bool) -> DataFrame:
@@ -283,7 +318,7 @@ def _stretches(stored: DataFrame, bars: DataFrame, openings: DataFrame, renews:
     is_reached = F.count_if(F.col("merge_action") != KEPT).over(so_far(by_date())) > 0
     is_due = F.expr("(trade_date >= stale_from) IS TRUE") & renews
     has_moved = F.expr("former IS NULL OR NOT close_price <=> former.close_price")
-    earlier = openings.select("stock_code", "closes", "settings", "stale_from")
+    earlier = openings.select("stock_code", "closes", "settings", "stale_from", "changed_month")
     rows = (
         upsert(stored.withColumn("former", former), bars, BAR_KEY, SENIORITY)
         .withColumn("is_context", ~is_reached)
@@ -294,7 +329,7 @@ def _stretches(stored: DataFrame, bars: DataFrame, openings: DataFrame, renews:
         .drop("stale_from")
     )
 
-    context = openings.select("stock_code", "settings", F.inline("context"))
+    context = openings.select("stock_code", "settings", "changed_month", F.inline("context"))
     unknown = [field for field in STORED_PRICES if field.name not in context.columns]
     marks = {"merge_action": KEPT, "is_context": True, "is_carried": True, "is_stale": False}
     rows = rows.unionByName(

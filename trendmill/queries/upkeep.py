@@ -64,9 +64,8 @@ def maintain_symbol_trends(spark: SparkSession, data_dir: str) -> DataFrame:
     stale = store.prices.read().selectExpr(*BAR_KEY, "trend AS stale_trend")
     trends.refresh_trends(spark, store.location)
     return (
-        store.prices.read()
+        upsert(stale, store.prices.read(), BAR_KEY)
         .join(trends.symbol_settings(store), "stock_code")
-        .join(stale, list(BAR_KEY))
         .selectExpr(
             *BAR_KEY,
             "'MA' || settings.span AS moving_average",

@@ -70,6 +70,13 @@ def written(rows: DataFrame) -> DataFrame:
     return _written(_temporary.get([]), rows)
 
 
+def table_folder(spark: SparkSession) -> str:
+    """An unused path for a table that is to last as long as those of `written`."""
+    path = scratch_folder(spark, "table")
+    _temporary.get([]).append(path)
+    return path
+
+
 def _written(made: list[str], rows: DataFrame) -> DataFrame:
     path = scratch_folder(rows.sparkSession, "table")
     rows.write.parquet(path)
@@ -79,7 +86,7 @@ def _written(made: list[str], rows: DataFrame) -> DataFrame:
 
 @contextmanager
 def temporary_tables(spark: SparkSession) -> Iterator[Callable[[DataFrame], DataFrame]]:
-    """Remove, when the block ends, the folders that `written` itself created within it.
+    """Remove, when the block ends, the folders of `written` and `table_folder` made within it.
 
     Gives a function like `written` for the block's result, which lasts as long as the outer block.
     """

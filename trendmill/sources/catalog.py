@@ -9,13 +9,14 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+from trendmill.session import table_folder
+from trendmill.sizing import input_sizes
+from trendmill.sources.folders import Folder
+
 # A new table gets a bucket for about this much input, in a power of two within these bounds.
 BUCKET_BYTES = 1 << 30
 MIN_BUCKETS, MAX_BUCKETS = 4, 1024
 
-# Spark reports a size of at least this for an input whose size it doesn't know.
-_UNKNOWN_SIZE = 1 << 62
-
 _DESCRIPTION = "The newest version of a trendmill table"
 
 
@@ -26,9 +27,7 @@ def quoted(text: str) -> str:
 
 def fitting_buckets(rows: DataFrame, at_least: int = MIN_BUCKETS) -> int:
     """The number of buckets for a table that starts with these rows, by the size of their input."""
-    inputs = rows._jdf.queryExecution().analyzed().collectLeaves()
-    sizes = (inputs.apply(number).stats().sizeInBytes() for number in range(inputs.size()))
-    wanted = sum(size for size in sizes if size < _UNKNOWN_SIZE) // BUCKET_BYTES
+    wanted = sum(size or 0 for size in input_sizes(rows)) // BUCKET_BYTES
     return min(max(1 << wanted.bit_length(), at_least), MAX_BUCKETS)
 
 
@@ -46,9 +45,21 @@ def save_bucketed(rows: DataFrame, path: str, key: Sequence[str], buckets: int)
         spark.sql(f"DROP TABLE {draft}")
 
 
+def written_by(rows: DataFrame, column: str, tasks: int) -> DataFrame:
+    """Like `written`, but dealt to that many tasks by a column, and read back without a shuffle."""
+    spark, draft = rows.sparkSession, f"trendmill_draft_{uuid.uuid4().hex}"
+    path = Folder(spark, table_folder(spark)).address()
+    writer = rows.repartition(tasks, column).write.bucketBy(tasks, column)
+    try:
+        writer.saveAsTable(draft, "parquet", path=path, compression="zstd")
+        return spark.table(draft)
+    finally:
+        spark.sql(f"DROP TABLE IF EXISTS {draft}")
+
+
 def _creation(name: str, columns: str, key: Sequence[str], buckets: int, location: str) -> str:
     return f"""
-        CREATE TABLE {name} ({columns}) USING parquet
+        CREATE TABLE {name} ({columns}) USING parquet OPTIONS (compression 'zstd')
         PARTITIONED BY (month, bucket)
         CLUSTERED BY ({key[0]}) SORTED BY ({", ".join(key)}) INTO {buckets} BUCKETS
         LOCATION {quoted(location)} COMMENT {quoted(_DESCRIPTION)}"""

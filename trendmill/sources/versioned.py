@@ -4,6 +4,7 @@ from collections import Counter
 from collections.abc import Callable, Collection, Mapping, Sequence
 from dataclasses import asdict, dataclass, field, replace
 from functools import cache
+from math import ceil
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
@@ -14,10 +15,14 @@ from trendmill.arguments import checked_code
 from trendmill.operators.keyed import for_symbol, key_checked, null_key_checked
 from trendmill.schemas import schema_of
 from trendmill.session import shuffle_partitions
+from trendmill.sizing import estimated_bars, task_count
 from trendmill.sources.catalog import define_table, fitting_buckets, save_bucketed
 from trendmill.sources.folders import Folder, Manifests, folder_name
 from trendmill.sources.tables import conform, empty_table
 
+# A task that works through whole symbols and writes their months takes about this many rows.
+TASK_ROWS = 600_000
+
 
 class Part(NamedTuple):
     """The rows of one month, written yyyyMM, and one bucket of symbols; and where they lie."""
@@ -157,6 +162,32 @@ class Table:
         written = set(self.manifest().parts) - set(self.manifest(version).parts)
         return replace(self, only_places={(part.month, part.bucket) for part in written})
 
+    def within(self, rows: DataFrame) -> DataFrame:
+        """Those of the rows that belong to the parts which `covering` chose."""
+        buckets = self.manifest().buckets or 1
+        month, bucket = self._place(buckets).values()
+        listed = ", ".join(str(where[0] * buckets + where[1]) for where in self.only_places)
+        placed = rows.withColumn("_place", month.cast("long") * buckets + bucket)
+        return placed.where(f"_place IN ({listed or 'NULL'})").drop("_place")
+
+    def tasks_to_fill(self, rows: DataFrame) -> int | None:
+        """The `tasks` to publish the rows as the whole table; None if their size is unknown."""
+        count = estimated_bars(rows)
+        buckets = self.buckets or self.manifest().buckets or fitting_buckets(rows)
+        return None if count is None else self._tasks(count, buckets)
+
+    def tasks_to_rewrite(self, least_rows: int) -> int:
+        """The `tasks` to publish the parts that the table was narrowed to, or that many rows."""
+        manifest = self.manifest()
+        stored = manifest.row_count * len(self._own(manifest)) // len(manifest.parts)
+        # Only the tasks of the buckets that are held get any rows.
+        share = len(self.only_buckets or range(manifest.buckets)) / manifest.buckets
+        return self._tasks(ceil(max(stored, least_rows) / share), manifest.buckets)
+
+    def _tasks(self, row_count: int, buckets: int) -> int:
+        """A multiple of the buckets, so that all the symbols of a task fall into one of them."""
+        return ceil(task_count(self.spark, row_count, TASK_ROWS) / buckets) * buckets
+
     def _held(self, parts: list[Part]) -> list[Part]:
         wanted = self.only_buckets
         return [part for part in parts if wanted is None or part.bucket in wanted]
@@ -194,12 +225,14 @@ class Table:
         notes: Sequence[str] = (),
         tallies: Mapping[str, Column] | None = None,
         is_upserted: bool = False,
+        tasks: int | None = None,
     ) -> Publication:
         """Make `rows` the content of the table, or of the parts that it was narrowed to.
 
         A null or repeated key, or a value that doesn't fit its column, fails the write and leaves
         the table as it was. `notes` are extra columns that only the returned rows have.
-        `is_upserted` spares the search for repeated keys, of which `upsert` leaves none.
+        `is_upserted` spares the search for repeated keys, of which `upsert` leaves none. Rows that
+        are already dealt by symbol to a number of `tasks` are written by those, without a shuffle.
         """
         previous, tallies = self.manifest(), tallies or {}
         replaced = self._own(previous)
@@ -212,7 +245,7 @@ class Table:
         checked = null_key_checked if is_upserted else key_checked
         rows = checked(conform(rows, schema, self.optional), self.key)
         folder = folder_name(previous.number + 1)
-        figures = self._write(rows, folder, buckets, tallies)
+        figures = self._write(rows, folder, buckets, tallies, tasks)
         written = sorted(Part(*where, folder) for where in figures["places"])
         if not {part[:2] for part in kept}.isdisjoint(part[:2] for part in written):
             raise ValueError("some rows belong to parts that the table was not narrowed to")
@@ -268,7 +301,9 @@ class Table:
         buckets, home = manifest.buckets or 1, f"{location}/_catalog"
         define_table(self.spark, name, self.schema, self.key, buckets, home, folders)
 
-    def _write(self, rows: DataFrame, folder: str, buckets: int, tallies: Mapping) -> dict:
+    def _write(
+        self, rows: DataFrame, folder: str, buckets: int, tallies: Mapping, tasks: int | None
+    ) -> dict:
         """Write rows into their parts, in the order of the key. Gives the figures taken.
 
         Where the input has outgrown the buckets, several tasks share the symbols of each part.
@@ -276,7 +311,9 @@ class Table:
         place = self._place(buckets)
         path = Folder(self.spark, f"{self.location}/{folder}").address()
         rows = rows.withColumns(place)
-        if self.monthly:
+        if tasks:
+            rows = rows.repartition(tasks, self.key[0])
+        elif self.monthly:
             files_per_part = fitting_buckets(rows, at_least=1) // buckets or 1
             file = F.pmod(F.xxhash64(self.key[0]), files_per_part)
             rows = rows.repartition(shuffle_partitions(self.spark), *place, file)
