@@ -30,6 +30,7 @@ from trendmill.operators.trend import (
     with_steps,
 )
 from trendmill.schemas import AVERAGES, SPANS
+from trendmill.sizing import unfolding_tasks
 
 # Pairs of lookback and decision days, from quick to slow.
 SWEEP_SETTINGS = ((3, 2), (5, 2), (5, 3), (10, 6), (20, 14))
@@ -91,6 +92,7 @@ def fit_trend_settings(prices: DataFrame, max_lookback: int = 10) -> DataFrame:
 
     A row's recent steps on an average are packed into one number, with a bit per step for rises and
     one for falls, newest lowest. Rows with the same number and label are then judged together.
+    Those tallies outweigh the prices many times, so the number of tasks follows the input's size.
     """
     if not 2 <= max_lookback <= _FALL_BITS:
         raise ValueError(f"the longest lookback must be from 2 to {_FALL_BITS} days")
@@ -111,7 +113,8 @@ def fit_trend_settings(prices: DataFrame, max_lookback: int = 10) -> DataFrame:
         "downs": f"bit_count(shiftright(steps, {_FALL_BITS}) & {in_window})",
     }
     agrees = f"has_average AND {decide_sql('ups', 'downs', 'decision_days')} = stored"
-    labelled = with_sql(prices, {"stored": direction_sql("trend")})
+    dealt = prices.repartition(unfolding_tasks(prices), "stock_code")
+    labelled = with_sql(dealt, {"stored": direction_sql("trend")})
     labelled = labelled.withColumn("labelled_rows", F.count("stored").over(whole(by_date())))
     symbol = "stock_code", "labelled_rows"
     scores = (

@@ -5,6 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from trendmill.operators import tuning
 from trendmill.operators.averages import with_ma20, with_moving_averages
 from trendmill.queries import sql_parts as sql
+from trendmill.sizing import unfolding_tasks
 from trendmill.sources.tables import read_table
 
 
@@ -56,7 +57,8 @@ FROM settings LEFT JOIN found USING ({_SETTING}) GROUP BY ALL
 def fit_trend_settings(spark: SparkSession, data_dir: str) -> DataFrame:
     """The average, lookback and decision that best reproduce each symbol's stored labels."""
     history = read_table(spark, data_dir, "daily_price")
-    return tuning.fit_trend_settings(with_moving_averages(history))
+    dealt = history.repartition(unfolding_tasks(history), "stock_code")
+    return tuning.fit_trend_settings(with_moving_averages(dealt))
 
 
 FIT_TREND_SETTINGS_SQL = f"""

@@ -16,6 +16,9 @@ BAR_BYTES = 20
 # A core is worth a task of its own from this many bars on.
 LEAST_TASK_BARS = 50_000
 
+# The bars of a task that makes a row for each of their averages.
+UNFOLDED_TASK_BARS = 150_000
+
 # Spark reports a size of at least this for an input whose size it doesn't know.
 _UNKNOWN_SIZE = 1 << 62
 
@@ -37,3 +40,11 @@ def task_count(spark: SparkSession, bars: int, task_bars: int) -> int:
     """Enough tasks to give each at most about `task_bars`, and to keep the cores busy."""
     busy = min(ceil(bars / LEAST_TASK_BARS), spark.sparkContext.defaultParallelism)
     return max(ceil(bars / task_bars), busy, 1)
+
+
+def unfolding_tasks(bars: DataFrame) -> int:
+    """The number of tasks for work that makes a row for every average of every bar."""
+    spark, count = bars.sparkSession, estimated_bars(bars)
+    if count is None:
+        return shuffle_partitions(spark)
+    return max(ceil(count / UNFOLDED_TASK_BARS), spark.sparkContext.defaultParallelism, 2)
