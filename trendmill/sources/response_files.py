@@ -10,6 +10,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from trendmill.schemas import RAW_PAYLOAD
+from trendmill.sources.whole_files import read_whole_files
 
 _NUMBERS = dict(load="load_id", rank="endpoint_rank", status="http_status", id="response_id")
 _TEXTS = "request_date", "stock_code"
@@ -50,6 +51,6 @@ def read_response_files(spark: SparkSession, folder: str) -> DataFrame:
         "byte_count": F.col("length"),
     }
     is_stray = " OR ".join(f"{name} IS NULL" for name in spelled if name != "http_status")
-    files = spark.read.format("binaryFile").load(folder, recursiveFileLookup=True)
+    files = read_whole_files(spark, folder)
     columns = *RAW_PAYLOAD.names, "path", "byte_count", f"{is_stray} AS is_stray"
     return files.withColumns(values).selectExpr(*columns)
