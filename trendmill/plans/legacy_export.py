@@ -6,7 +6,7 @@ once a manifest names it, with the store's versions that it reaches.
 """
 
 import logging
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, Observation, SparkSession
@@ -14,7 +14,6 @@ from pyspark.sql import functions as F
 
 from trendmill.operators.constraints import Constraint, with_reason
 from trendmill.schemas import TEXT, schema_of
-from trendmill.session import temporary_tables, written
 from trendmill.sources.folders import Manifests, folder_name
 from trendmill.sources.legacy import EXPORTED_NAMES, TEXT_LENGTHS, legacy_schema
 from trendmill.sources.store import PriceStore
@@ -49,11 +48,9 @@ def export_changes(spark: SparkSession, store_location: str, location: str) -> d
 
     folder, report = folder_name(number + 1), {}
     versions = {name: table.manifest() for name, table in tables.items()}
-    with temporary_tables(spark):
-        for name, table in tables.items():
-            names = EXPORTED_NAMES[name]
-            changes = _changes(table, names, reached[name][0], versions[name].number)
-            report[name] = _write(changes, names, f"{location}/{folder}", name)
+    for name, table in tables.items():
+        old, new = _versions(table, EXPORTED_NAMES[name], reached[name][0], versions[name].number)
+        report[name] = _write(old, new, table.key, f"{location}/{folder}", name)
     reached = {name: (version.number, version.folder) for name, version in versions.items()}
     exports.add(number + 1, {"folder": folder, "reached": reached})
     log.info("exported to %s: %s", location, report)
@@ -70,29 +67,38 @@ def read_export(
     return read_files(spark, f"{location}/{folder}/{table}", schema)
 
 
-def _changes(table: Table, names: Mapping[str, str], since: int, until: int) -> DataFrame:
-    """The rows that differ between two versions, with `sync_action` and any `reason` against."""
+def _versions(table: Table, names: Mapping[str, str], since: int, until: int) -> list[DataFrame]:
+    """The parts that differ between two versions, old and new, with any `reason` against a row."""
     limits = [
         Constraint(name, "too_long", F.length(name) > length)
         for name, length in TEXT_LENGTHS.items()
         if name in names
     ]
-    parts, row = table.changed_since(since), F.struct(*names)
-    old, new = (with_reason(parts.read(number).select(*names), limits) for number in (since, until))
-    former = old.select(*table.key, row.alias("former"), F.isnull("reason").alias("was_exported"))
+    parts = table.changed_since(since)
+    return [with_reason(parts.read(number).select(*names), limits) for number in (since, until)]
+
+
+def _changes(old: DataFrame, new: DataFrame, key: Sequence[str], names: Sequence[str]) -> DataFrame:
+    """The rows that are new or differ in the named columns, with their `sync_action`."""
+    values = F.struct(*(name for name in names if name not in key))
+    former = old.select(*key, values.alias("former"), F.isnull("reason").alias("was_exported"))
     return (
-        new.join(former, list(table.key), "left")
-        .where(~row.eqNullSafe(F.col("former")))
+        new.join(former, list(key), "left")
+        .where(~values.eqNullSafe(F.col("former")))
         .withColumn("sync_action", F.when(F.col("was_exported"), UPDATE).otherwise(INSERT))
         .drop("former", "was_exported")
     )
 
 
-def _write(changes: DataFrame, names: Mapping[str, str], folder: str, table: str) -> Exported:
-    fits, seen = F.isnull("reason"), Observation()
+def _write(old: DataFrame, new: DataFrame, key: Sequence[str], folder: str, table: str) -> Exported:
+    """Write the changes as they are found. A row that doesn't fit can only equal another such."""
+    names, fits, seen = EXPORTED_NAMES[table], F.isnull("reason"), Observation()
     counts = (F.count_if(fits & (F.col("sync_action") == it)).alias(it) for it in (INSERT, UPDATE))
-    changes = written(changes.observe(seen, *counts, F.count("reason").alias("set_aside")))
+    changes = _changes(old, new, key, list(names))
+    changes = changes.observe(seen, *counts, F.count("reason").alias("set_aside"))
     rows = renamed(changes.where(fits).select(*names, "sync_action"), names)
     rows.write.partitionBy("sync_action").parquet(f"{folder}/{table}")
-    changes.where(~fits).drop("sync_action").write.parquet(f"{folder}/set_aside/{table}")
+    is_unfit = ~fits & F.lit(seen.get["set_aside"] > 0)
+    unfit = _changes(old.where(is_unfit), new.where(is_unfit), key, list(names))
+    unfit.drop("sync_action").write.parquet(f"{folder}/set_aside/{table}")
     return Exported(seen.get[INSERT], seen.get[UPDATE], seen.get["set_aside"])
