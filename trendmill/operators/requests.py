@@ -13,6 +13,7 @@ from trendmill.operators.keyed import first_row
 from trendmill.operators.signals import DETECTORS, detect, recent_signals
 from trendmill.operators.skew import salted_join
 from trendmill.operators.trend import TREND_SUMMARY, trend_label
+from trendmill.sizing import unfolding_tasks
 
 TREND_JOB = "trend"
 VALID = "ok"
@@ -120,13 +121,15 @@ def trend_answers(checked: DataFrame, bars: DataFrame) -> DataFrame:
 
 def _latest_windows(bars: DataFrame, asked: DataFrame) -> DataFrame:
     """Per symbol and average asked for, the latest window of every length up to the longest."""
+    tasks = unfolding_tasks(bars)
     wanted = (
         asked.groupBy("stock_code", "span")
         .agg(F.max("lookback_period").alias("longest"))
+        .repartition(tasks, "stock_code")
         .groupBy("stock_code")
         .agg(F.map_from_entries(F.collect_list(F.struct("span", "longest"))).alias("longest"))
     )
-    prices = with_moving_averages(bars.join(wanted, "stock_code"))
+    prices = with_moving_averages(bars.repartition(tasks, "stock_code").join(wanted, "stock_code"))
     values = (
         row_per_average(prices, "longest")
         .withColumn("longest", F.try_element_at("longest", "span"))
