@@ -3,7 +3,7 @@
 Recomputing a whole history for every load day would multiply it by their number. Instead a task
 replays one symbol's load days in turn, which no window function can, and cuts out for each the
 stretch of closes that its changes reach. The usual operators then find the signals before and
-after.
+after. Every signal needs the close to cross its average, so stretches without that are left out.
 
 Nor is the whole history needed. An outline of each month says which of its bars have a close, and
 when the last of them came. That is enough to tell where the replay of some load days has to begin.
@@ -21,7 +21,7 @@ from trendmill.functions.series import series_sql
 from trendmill.operators.corrections import as_alert_events, signal_changes
 from trendmill.operators.deliveries import DELIVERY_ORDER, has_key
 from trendmill.operators.keyed import INSERTED, UPDATED, first_row
-from trendmill.operators.signals import BREAKOUT_ROWS
+from trendmill.operators.signals import BREAKOUT_MAJORITY, BREAKOUT_ROWS
 from trendmill.schemas import BAR_KEY
 from trendmill.session import ship_with_tasks, shuffle_partitions
 
@@ -157,13 +157,32 @@ def _stretches(closes: pa.Table, span: int, look_back: int) -> pa.Table:
         if len(changed) and is_wanted[rows[0]]:
             starts, ends = zip(*(_reach(each, changed, span, look_back) for each in (old, new)))
             stretch = min(starts) + np.flatnonzero(new[min(starts) : max(ends)] != _NO_BAR)
-            found.append((load_days[rows[0]], days[stretch], old[stretch], new[stretch]))
+            versions, unchanged = (old[stretch], new[stretch]), stretch.searchsorted(changed[0])
+            if any(_may_signal(version, unchanged) for version in versions):
+                found.append((load_days[rows[0]], days[stretch], *versions))
     numbers, prices = pa.list_(pa.int32()), pa.list_(pa.int64())
     kinds = pa.struct({"load_day": pa.int32(), "day": numbers, "old": prices, "new": prices})
     table = pa.Table.from_struct_array(pa.array(found, kinds))
     return table.add_column(0, "stock_code", closes["stock_code"][: len(found)])
 
 
+def _may_signal(closes: np.ndarray, start: int) -> bool:
+    """Whether a close from that place on has crossed `ma20` as a breakout or a false break must."""
+    places = (closes != _NO_BAR).nonzero()[0]
+    if len(places) < 20 or places[-1] < start:
+        return False
+    bars, window = closes[places], np.ones(20, np.int64)
+    is_known = bars != _NO_CLOSE
+    cents = bars * is_known
+    has_average = np.correlate(is_known, window) == 20
+    sides = np.sign(cents[19:] - np.rint(np.correlate(cents, window) / 20))[has_average].tolist()
+    for row in range(places[19:][has_average].searchsorted(start), len(sides)):
+        side, earlier = sides[row], sides[max(row - BREAKOUT_ROWS, 0) : row]
+        if side and (earlier.count(-side) >= BREAKOUT_MAJORITY or earlier[-2:] == [-side, side]):
+            return True
+    return False
+
+
 def _reach(closes: np.ndarray, changed: np.ndarray, span: int, look_back: int) -> tuple[int, int]:
     """The range of places that holds every signal that the changes can touch, with its past.
 
