@@ -17,3 +17,20 @@ def test_boilerplate_is_looked_up_once_a_pack_and_not_once_a_text(spark, monkeyp
     docs = documents(spark, [f"{prose('footer', 60)} {prose(n, 20)}" for n in range(600)])
     assert by_id(near_duplicates.with_duplicate_classes(docs), "class_id") == list(range(600))
     assert 0 < sum(sizes) < 600
+
+
+def test_a_passage_is_looked_up_whole_and_not_by_its_kmers(spark, monkeypatch):
+    join_groups, sizes = near_duplicates.join_groups, []
+
+    def counting(rows, groups, key, spread_by):
+        joined = join_groups(rows, groups, key, spread_by)
+        if key == "kmer":
+            sizes.append(joined.count())
+        return joined
+
+    monkeypatch.setattr(near_duplicates, "join_groups", counting)
+    passages = [f"{prose('footer', 60)} {prose(n, 40)}" for n in range(150)]
+    docs = documents(spark, [f"{passage} {end}" for passage in passages for end in ("one", "two")])
+    classes = by_id(near_duplicates.with_duplicate_classes(docs), "class_id")
+    assert classes == [n - n % 2 for n in range(300)]
+    assert 0 < sum(sizes) < 600

@@ -266,7 +266,8 @@ def _hopeful(
 
     `shared` lists those k-mers by `place`, each with a `roster`: a hash of the texts that hold it.
     An anchor's texts are dealt into packs, and a k-mer makes one row for each pack that has it. So
-    what a large group has in common is counted and looked up by the pack, not by the text.
+    what a large group has in common is counted by the pack, not by the text. K-mers with the same
+    roster, such as those of one passage, lie in the same packs, and return to each in a single row.
     """
 
     def kmers_of(pack: pa.Table) -> tuple[np.ndarray, np.ndarray]:
@@ -292,11 +293,12 @@ def _hopeful(
 
     def look_up(pack: pa.Table, found: pa.Table) -> pa.Table:
         keys, bounds = kmers_of(pack)
-        rows = pc.index_in(keys, found["kmer"].combine_chunks()).fill_null(-1).to_numpy()
+        kmers = found["kmers"].combine_chunks()
+        rows = pc.index_in(keys, kmers.flatten()).fill_null(-1).to_numpy()
         flags = np.split(rows >= 0, bounds[1:-1])
         places = [np.flatnonzero(own) for own in flags]
-        rosters = found["roster"].to_numpy()[rows[rows >= 0]]
-        entries = struct_array(place=np.concatenate(places), roster=rosters)
+        rosters = np.repeat(found["roster"].to_numpy(), kmers.value_lengths().to_numpy())
+        entries = struct_array(place=np.concatenate(places), roster=rosters[rows[rows >= 0]])
         shared = list_array(entries, bounds_of(list(map(len, places))))
         listed = pa.table({"seat": pack["seat"], "shared": shared})
         return listed.filter([bool(is_seeded(own, similarity)) for own in flags])
@@ -316,12 +318,19 @@ def _hopeful(
     schema = "kmer long, pack long, low long, high long, marks long"
     held = written(marked.groupBy("pack").applyInArrow(tally, schema))
     roster = F.when(F.min("low") != F.max("high"), F.bit_xor("marks"))
-    holders = held.groupBy("kmer").agg(roster.alias("roster"), F.count("*").alias("count"))
-    found = join_groups(held.select("kmer", "pack"), written(holders.dropna()), "kmer", "pack")
+    passages = written(
+        held.groupBy("kmer")
+        .agg(roster.alias("roster"), F.bit_xor("pack").alias("packs"), F.count("*").alias("count"))
+        .dropna()
+        .groupBy("roster", "packs", "count")
+        .agg(F.min("kmer").alias("kmer"), F.collect_list("kmer").alias("kmers"))
+        .drop("packs")
+    )
+    found = join_groups(held.select("kmer", "pack"), passages, "kmer", "pack")
     seeded = (
         members.select("pack", "anchor", "seat", "text")
         .groupBy("pack")
-        .cogroup(found.select("pack", "kmer", "roster").groupBy("pack"))
+        .cogroup(found.select("pack", "kmers", "roster").groupBy("pack"))
         .applyInArrow(look_up, "seat long, shared array<struct<place: long, roster: long>>")
     )
     return members.drop("pack").join(seeded.hint("merge"), "seat")
