@@ -46,7 +46,8 @@ def with_continued_averages(bars: DataFrame, earlier: DataFrame) -> DataFrame:
 
     def mean(span: int) -> Column:
         lacking = f"greatest({span} - _rows, 0)"
-        cents = f"aggregate(slice(closes, 1, {lacking}), ma{span}, (total, one) -> total + one)"
+        filled = f"aggregate(slice(closes, 1, {lacking}), ma{span}, (total, one) -> total + one)"
+        cents = f"if(_rows >= {span}, ma{span}, {filled})"
         return from_cents(f"CASE WHEN size(closes) >= {lacking} THEN rint({cents} / {span}) END")
 
     return (

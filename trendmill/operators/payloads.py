@@ -195,6 +195,25 @@ def load_verdicts(responses: DataFrame) -> DataFrame:
             F.count_distinct(sound_bar).alias("bar_count"),
         )
     )
+    return _with_verdict(counts)
+
+
+def offer_verdicts(responses: DataFrame, offered: DataFrame) -> DataFrame:
+    """The `load_verdicts` of responses whose `load_offers` are saved, so no bar is typed again."""
+    months = chosen_responses(responses).select("load_id", "stock_code", "status")
+    asked = months.groupBy("load_id").agg(
+        F.count_distinct("stock_code").alias("symbol_count"),
+        F.count("*").alias("month_count"),
+        F.count_if(~is_usable()).alias("failed_months"),
+    )
+    given = offered.groupBy("load_id").agg(
+        F.count_if(F.col("fault") != UNANSWERED).alias("faulty_bars"),
+        F.count_distinct(F.when(F.isnull("fault"), F.struct(*BAR_KEY))).alias("bar_count"),
+    )
+    return _with_verdict(asked.join(given, "load_id", "left").fillna(0, given.columns[1:]))
+
+
+def _with_verdict(counts: DataFrame) -> DataFrame:
     verdict = (
         F.when(F.col("failed_months") > 0, "unreachable")
         .when(F.col("faulty_bars") > 0, "bad_rows")

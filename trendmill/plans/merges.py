@@ -27,6 +27,7 @@ from trendmill.operators.trend import with_own_trend
 from trendmill.schemas import (
     AVERAGES,
     BAR_KEY,
+    BAR_VALUES,
     INDICATORS,
     ORIGIN_TYPES,
     SENT_BARS,
@@ -54,6 +55,10 @@ BROADCAST_SYMBOLS = 500_000
 # About how many rows of context and of its newest month a symbol brings into a merge.
 _ROWS_PER_OPENING = 40
 
+# What a merge works with. The rest of a row passes through its windows packed, as the struct `bar`.
+_FIGURES = ("stock_code", *INDICATORS.names)
+_PACKED = tuple(name for name in (*BAR_VALUES, *ORIGIN_TYPES) if name not in _FIGURES)
+
 
 def is_maintained(table: Table) -> bool:
     """Whether the table has rows, with averages and states that merges can build on."""
@@ -82,6 +87,9 @@ class Labelling(NamedTuple):
     def remembered(self) -> dict:
         return {_MARKET_TREND: astuple(self.market)} if self.market else {}
 
+    def changes_market(self, table: Table) -> bool:
+        return self.market not in (None, market_settings(table))
+
     def settings(self, table: Table) -> Column:
         """The settings in force for a row that has `own_settings`."""
         return settings_in_force(self.market or market_settings(table))
@@ -174,6 +182,11 @@ def merge_bars(table: Table, bars: DataFrame, settings: TrendSettings | None = N
 
 def renew_labels(table: Table, labelling: Labelling = Labelling()) -> None:
     """Bring all averages and labels into line with the closes and the settings in force."""
+    if is_maintained(table) and labelling.changes_market(table):
+        tasks = table.tasks_to_rewrite(least_rows=0)
+        prices = table.read().repartition(tasks, "stock_code")
+        table.publish(*_relabelled(table, prices, labelling), is_upserted=True, tasks=tasks)
+        return
     with temporary_tables(table.spark):
         _revision(table, empty_table(table.spark, SENT_BARS), labelling, reused=False).publish()
 
@@ -183,15 +196,16 @@ def publish_history(table: Table, bars: DataFrame, settings: TrendSettings | Non
     labelling = Labelling(settings is not None, settings)
     bars, tasks = conform(bars, table.schema, table.optional), table.tasks_to_fill(bars)
     dealt = bars.repartition(tasks, "stock_code") if tasks else bars
-    table.publish(*_recomputed(table, dealt, labelling), tasks=tasks)
+    table.publish(*_relabelled(table, with_moving_averages(dealt), labelling), tasks=tasks)
 
 
 def _revision(table: Table, bars: DataFrame, labelling: Labelling, reused: bool) -> Revision:
     bars = conform(bars, SENT_BARS, ORIGIN_TYPES)
-    if is_maintained(table) and labelling.market in (None, market_settings(table)):
+    if is_maintained(table) and not labelling.changes_market(table):
         return _partial_revision(table, bars, labelling)
-    stored = table.read().withColumn("former", F.struct("stock_code", *INDICATORS.names))
-    rows, upkeep = _recomputed(table, upsert(stored, bars, BAR_KEY, SENIORITY), labelling)
+    stored = table.read().withColumn("former", F.struct(*_FIGURES))
+    prices = with_moving_averages(upsert(stored, bars, BAR_KEY, SENIORITY))
+    rows, upkeep = _relabelled(table, prices, labelling)
     rows = rows.selectExpr(*STORED_PRICES.names, "merge_action", "former", "false AS is_context")
     rows = written(rows) if reused else rows
 
@@ -201,8 +215,8 @@ def _revision(table: Table, bars: DataFrame, labelling: Labelling, reused: bool)
     return Revision(rows, is_whole=True, changes_rows=True, write=write)
 
 
-def _recomputed(table: Table, bars: DataFrame, labelling: Labelling) -> tuple[DataFrame, Upkeep]:
-    """Whole histories with their indicators, and what to record with them as the whole table."""
+def _relabelled(table: Table, prices: DataFrame, labelling: Labelling) -> tuple[DataFrame, Upkeep]:
+    """Whole averaged histories with their labels, and what to record with them as the table."""
     states, settings = labelling.blank_states(table), labelling.settings(table)
 
     def with_settings(rows: DataFrame) -> DataFrame:
@@ -213,7 +227,6 @@ def _recomputed(table: Table, bars: DataFrame, labelling: Labelling) -> tuple[Da
         marks = {"is_carried": F.lit(False), "is_stale": F.lit(not labelling.renews)}
         return advanced(states, with_settings(done.rows).withColumns(marks))
 
-    prices = with_moving_averages(bars)
     if labelling.renews:
         prices = with_own_trend(with_settings(prices))
     return prices, Upkeep([_MAINTAINED], labelling.remembered, summarise)
@@ -246,13 +259,13 @@ def _partial_revision(table: Table, bars: DataFrame, labelling: Labelling) -> Re
 
     columns, seen, differs = STORED_PRICES.names, Observation(), F.col("differs")
     counts = _action_counts() | {"changed": F.count_if(differs)}
-    figures = ["stock_code", *(name for name in INDICATORS.names if name != "trend")]
+    figures = [name for name in _FIGURES if name != "trend"]
     now, before = (F.struct(*(f"{of}{name}" for name in figures)) for of in ("", "former."))
     has_moved, former = F.col("has_moved"), F.col("former")
     inputs = _stored_rows(onward, past, bounds), sent, openings
     stretches = (
         _stretches(*(rows.repartition(tasks, "stock_code") for rows in inputs), labelling.renews)
-        .withColumn("differs", ~F.struct(*columns).eqNullSafe(former))
+        .withColumn("differs", differs | ~F.struct(*_FIGURES).eqNullSafe(former))
         # Figures that stay as they were are saved only once.
         .withColumns({"has_moved": ~now.eqNullSafe(before), "former_trend": former["trend"]})
         .withColumn("former", F.when(has_moved & former.isNotNull(), before))
@@ -309,18 +322,22 @@ def _stretches(stored: DataFrame, bars: DataFrame, openings: DataFrame, renews:
     """The stored rows with the bars merged in, after the context that the states carry.
 
     Rows before a symbol's first change keep their stored indicators, as their own past is not here.
+    `differs` marks the rows that are new, or have changed in more than their close and indicators.
     """
 
     def restored(*names: str) -> dict[str, Column]:
         return {name: F.expr(f"if(is_context, former.{name}, {name})") for name in names}
 
-    former = F.struct(*STORED_PRICES.names)
+    former, bar = F.struct(*_FIGURES), F.struct(*_PACKED)
+    stored = stored.select(*SENT_BARS.names, former.alias("former"), bar.alias("bar"))
     is_reached = F.count_if(F.col("merge_action") != KEPT).over(so_far(by_date())) > 0
     is_due = F.expr("(trade_date >= stale_from) IS TRUE") & renews
     has_moved = F.expr("former IS NULL OR NOT close_price <=> former.close_price")
     earlier = openings.select("stock_code", "closes", "settings", "stale_from", "changed_month")
     rows = (
-        upsert(stored.withColumn("former", former), bars, BAR_KEY, SENIORITY)
+        upsert(stored, bars, BAR_KEY, SENIORITY)
+        .withColumns({"differs": ~bar.eqNullSafe(F.col("bar")), "bar": bar})
+        .select(*BAR_KEY, "close_price", "former.trend", "former", "bar", "differs", "merge_action")
         .withColumn("is_context", ~is_reached)
         .transform(with_continued_averages, earlier)
         .withColumn("is_context", F.col("is_context") & ~is_due)
@@ -330,14 +347,15 @@ def _stretches(stored: DataFrame, bars: DataFrame, openings: DataFrame, renews:
     )
 
     context = openings.select("stock_code", "settings", "changed_month", F.inline("context"))
-    unknown = [field for field in STORED_PRICES if field.name not in context.columns]
     marks = {"merge_action": KEPT, "is_context": True, "is_carried": True, "is_stale": False}
     rows = rows.unionByName(
-        context.withColumns({field.name: F.lit(None).cast(field.dataType) for field in unknown})
-        .withColumn("former", former)
+        context.withColumns({"former": former, "differs": F.lit(False)})
+        .withColumn("bar", F.lit(None))
         .withColumns({name: F.lit(mark) for name, mark in marks.items()})
     )
-    return with_own_trend(rows).withColumns(restored("trend")).drop("ma_value") if renews else rows
+    if renews:
+        rows = with_own_trend(rows).withColumns(restored("trend")).drop("ma_value")
+    return rows.select("*", "bar.*").drop("bar")
 
 
 def _with_least_context(stretches: DataFrame) -> DataFrame:
