@@ -116,17 +116,19 @@ def advanced(states: DataFrame, rows: DataFrame) -> DataFrame:
         return f"sort_array(collect_list(if({condition}, struct({', '.join(columns)}), NULL)))"
 
     is_recent = f"NOT is_carried AND bar_count <= {_EARLIER_CLOSES + _DAYS_IN_MONTH}"
+    is_due = "is_stale AND settings IS NOT NULL"
     summary = f"""struct(
         min(trade_date) AS first_date, max(trade_date) AS last_date,
         {", ".join(f"max(if(is_carried, 0, {name})) AS {name}" for name in _COUNTS)},
         {listed("_opens_month", "month", *_COUNTS)} AS months,
         {listed(is_recent, "trade_date", "bigint(close_price * 100) AS cents")}.cents AS closes,
         {listed("_is_needed", *INDICATORS.names)} AS context,
-        min(if(is_stale AND settings IS NOT NULL, trade_date, NULL)) AS stale_from)"""
+        min(if({is_due}, trade_date, NULL)) AS stale_from)"""
     added = (
         rows.withColumn("month", F.trunc("trade_date", "month"))
         .transform(with_sql, places)
         .transform(with_sql, {"_is_needed": is_needed})
+        .where(f"is_carried OR _opens_month OR _is_needed OR ({is_recent}) OR ({is_due})")
         .groupBy("stock_code")
         .agg(F.expr(summary).alias("added"))
     )

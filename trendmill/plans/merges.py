@@ -23,7 +23,7 @@ from trendmill.operators.averages import with_continued_averages, with_moving_av
 from trendmill.operators.keyed import INSERTED, KEPT, UPDATED, null_key_checked, upsert
 from trendmill.operators.signals import BREAKOUT_ROWS
 from trendmill.operators.symbol_states import advanced, rewound, settings_in_force, with_choices
-from trendmill.operators.trend import with_own_trend
+from trendmill.operators.trend import with_own_trend, with_trend
 from trendmill.schemas import (
     AVERAGES,
     BAR_KEY,
@@ -227,7 +227,10 @@ def _relabelled(table: Table, prices: DataFrame, labelling: Labelling) -> tuple[
         marks = {"is_carried": F.lit(False), "is_stale": F.lit(not labelling.renews)}
         return advanced(states, with_settings(done.rows).withColumns(marks))
 
-    if labelling.renews:
+    if labelling.renews and labelling.market and states.isEmpty():
+        # One lookback for all symbols needs no sort of its own.
+        prices = with_trend(prices, labelling.market)
+    elif labelling.renews:
         prices = with_own_trend(with_settings(prices))
     return prices, Upkeep([_MAINTAINED], labelling.remembered, summarise)
 

@@ -1,11 +1,11 @@
 """Queries that keep a live store current, and read it, at the cost of what they touch."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from trendmill.arguments import DEFAULT_TREND, REPORT_ROWS
 from trendmill.operators.averages import average_sql
-from trendmill.operators.deliveries import latest_deliveries
+from trendmill.operators.deliveries import has_key, latest_deliveries
 from trendmill.operators.keyed import upsert
 from trendmill.operators.requests import checked_requests, latest_trend_choices
 from trendmill.plans import end_of_day, trends, upserts
@@ -14,7 +14,7 @@ from trendmill.plans.newest import newest_rows
 from trendmill.queries import sql_parts as sql
 from trendmill.queries.defaults import CLOSED_DAYS
 from trendmill.schemas import BAR_KEY
-from trendmill.session import scratch_folder, temporary_tables, written
+from trendmill.session import scratch_folder, shuffle_partitions, temporary_tables, written
 from trendmill.sources.store import PriceStore
 from trendmill.sources.tables import empty_table, read_table
 
@@ -22,14 +22,23 @@ from trendmill.sources.tables import empty_table, read_table
 def run_end_of_day(spark: SparkSession, data_dir: str) -> DataFrame:
     """Close the three newest trading days one night at a time; gives their closing sheets."""
     location = scratch_folder(spark, "run_end_of_day")
-    delivered = latest_deliveries(read_table(spark, data_dir, "price_updates"))
+    table, history = PriceStore(spark, location).prices, read_table(spark, data_dir, "daily_price")
+    updates = read_table(spark, data_dir, "price_updates")
+    dates = history.select("trade_date").union(updates.where(has_key()).select("trade_date"))
+    newest = dates.distinct().orderBy(F.desc("trade_date"))
+    days = sorted(day for (day,) in newest.take(CLOSED_DAYS))
+    is_run_day = F.col("trade_date").isin(days)
+    # The tasks that merge the deliveries go on to write the store, without another shuffle.
+    tasks = table.tasks_to_fill(dates) or shuffle_partitions(spark)
+
+    def merged(wanted: Column) -> DataFrame:
+        sides = history.where(wanted), latest_deliveries(updates.where(wanted))
+        return upsert(*(rows.repartition(tasks, "stock_code") for rows in sides), BAR_KEY)
+
+    publish_history(table, merged(~is_run_day), DEFAULT_TREND)
     sheets = empty_table(spark, end_of_day.CLOSING_SHEET)
     with temporary_tables(spark):
-        bars = written(upsert(read_table(spark, data_dir, "daily_price"), delivered, BAR_KEY))
-        newest = bars.select("trade_date").distinct().orderBy(F.desc("trade_date"))
-        days = sorted(day for (day,) in newest.take(CLOSED_DAYS))
-        earlier = bars.where(~bars.trade_date.isin(days))
-        publish_history(PriceStore(spark, location).prices, earlier, DEFAULT_TREND)
+        bars = written(merged(is_run_day))
         for day in days:
             sheet = end_of_day.run_end_of_day(spark, location, bars.where(bars.trade_date == day))
             sheets = sheets.union(sheet)
