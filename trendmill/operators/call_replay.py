@@ -22,7 +22,9 @@ from trendmill.operators.signals import (
 )
 from trendmill.operators.skew import salted_join, with_latest
 from trendmill.operators.trend import decide_sql, direction_sql, label_sql, with_steps
+from trendmill.schemas import BAR_KEY
 from trendmill.session import written
+from trendmill.sizing import unfolding_tasks
 
 # All that an answer depends on. Zeros stand for no tolerance, and for the labels as first stored.
 _QUESTION = ["stock_code", "span", "lookback_days", "decision_days", "job_name", "tolerance_days"]
@@ -58,6 +60,8 @@ def replayed_answers(checked: DataFrame, bars: DataFrame) -> DataFrame:
 def _evidence(bars: DataFrame, calls: DataFrame) -> DataFrame:
     """Per symbol and average: its `labelled` rows, and the candidates of both kinds of detector."""
     spans = calls.groupBy("stock_code").agg(F.collect_set("span").alias("spans"))
+    closes = bars.select(*BAR_KEY, "close_price", "trend")
+    dealt = closes.repartition(unfolding_tasks(bars), "stock_code")
     series = series_sql("span")
     so_far = f"OVER ({series} ROWS UNBOUNDED PRECEDING)"
     # The rules compare the directions of two rows. Here a row's place in `labelled` stands in.
@@ -67,7 +71,7 @@ def _evidence(bars: DataFrame, calls: DataFrame) -> DataFrame:
         "falls": f"int(count_if(ma_value_step < 0) {so_far})",
     }
     rows = (
-        with_moving_averages(bars.join(spans, "stock_code"))
+        with_moving_averages(dealt.join(spans, "stock_code"))
         .withColumn("span", F.explode("spans"))
         .transform(with_sql, {"ma_value": average_sql("span")})
         .transform(with_sql, {"has_label": "if(span = 0, trend IS NOT NULL, ma_value IS NOT NULL)"})

@@ -225,7 +225,8 @@ def _relabelled(table: Table, prices: DataFrame, labelling: Labelling) -> tuple[
 
     def summarise(done: Publication) -> DataFrame:
         marks = {"is_carried": F.lit(False), "is_stale": F.lit(not labelling.renews)}
-        return advanced(states, with_settings(done.rows).withColumns(marks))
+        rows = done.rows.repartition(table.tasks_to_fill(done.rows), "stock_code")
+        return advanced(states, with_settings(rows).withColumns(marks))
 
     if labelling.renews and labelling.market and states.isEmpty():
         # One lookback for all symbols needs no sort of its own.
